@@ -29,11 +29,3 @@ def covers(start: Value, end: Value, day: Value) -> Column:
     """Whether the period includes the day. Never null: only a period open at both ends covers an unknown day."""
     start, end, day = column(start), column(end), column(day)
     return ((start.isNull() | (start <= day)) & (end.isNull() | (end >= day))).eqNullSafe(True)
-
-
-def whole_years(born: Value, day: Value) -> Column:
-    """Birthdays reached by ``day``. Outside leap years, a 29 February birthday is reached on 1 March."""
-    def month_and_day(value: Value) -> Column:
-        return F.month(value) * 100 + F.dayofmonth(value)
-
-    return F.year(day) - F.year(born) - (month_and_day(day) < month_and_day(born)).cast("int")

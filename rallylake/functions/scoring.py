@@ -35,6 +35,17 @@ def comparable_measure(measure: Value) -> Column:
     return F.round(measure, MEASURE_DECIMALS)
 
 
+def score_gap(score: Value, other: Value) -> Column:
+    """The distance between two scores, exactly 0 if they are tied."""
+    tied = comparable_score(score) == comparable_score(other)
+    return F.when(tied, 0.0).otherwise(F.abs(column(score) - column(other)))
+
+
+def discounted(score: Value, confidence: Value) -> Column:
+    """A score that counts half with no confidence and in full with a confidence of 100."""
+    return column(score) * (0.5 + column(confidence) / 200.0)
+
+
 def without_noise(value: Column) -> Column:
     """Zero for a difference that is only floating-point residue."""
     return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)

@@ -1,0 +1,165 @@
+"""Match facts: which matches are sound, and their sides and players.
+
+Slots, sides and games are each reduced to one row per parent before they are joined, so every join here is one to
+one. A judged match holds both of its sides, and the side and player facts are unfolded from it without a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rallylake.functions.scoring import win_chance
+from rallylake.operators.joins import attach
+from rallylake.silver.entities import CLOSE_GAME_MARGIN
+
+_SIDE_FIELDS = ("side_id", "team_id", "team_rating", "player_one", "player_two", "rating_one", "rating_two")
+
+
+def side_lineups(sides: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every side with its number of distinct players, and the smallest and largest of them with their ratings."""
+    players = (
+        slots.where("side_id IS NOT NULL AND player_id IS NOT NULL")
+        .groupBy("side_id", "player_id")
+        .agg(F.max("player_rating").alias("rating"))
+        .groupBy("side_id")
+        .agg(
+            F.expr("count(*) AS player_count"),
+            F.expr("min(player_id) AS player_one"),
+            F.expr("max(player_id) AS player_two"),
+            F.expr("min_by(rating, player_id) AS rating_one"),
+            F.expr("max_by(rating, player_id) AS rating_two"),
+        )
+    )
+    described = sides.selectExpr("id AS side_id", "match_id", "team_number", "team_id", "team_rating")
+    return attach(described, "side_id", players)
+
+
+def judge_matches(matches: DataFrame, lineups: DataFrame, games: DataFrame) -> DataFrame:
+    """Every match with its ``status``: PLAYED, or the first reason why analytics leave it out.
+
+    A played match has a ``winner`` and its two sides in the structs ``one`` and ``two``. The winner is the stated
+    one or else the side that won more games; ``winner_stated`` tells which.
+    """
+    sides = lineups.where("player_count > 0").groupBy("match_id").agg(
+        F.expr("count(*) AS side_count"),
+        F.expr("every(player_count = 2) AS in_pairs"),
+        *(
+            F.expr(f"max(if(team_number = {number}, {name}, NULL)) AS {name}_{number}")
+            for number in (1, 2)
+            for name in _SIDE_FIELDS
+        ),
+    )
+
+    def side(number: int) -> str:
+        return f"struct({', '.join(f'{name}_{number} AS {name}' for name in (*_SIDE_FIELDS, 'games', 'points'))})"
+
+    return (
+        attach(matches, "match_id", sides, _game_totals(games))
+        .selectExpr(
+            "*",
+            """CASE
+                WHEN team_id_1 <=> team_id_2 THEN NULL
+                WHEN team_id_1 = winning_team_id THEN 1
+                WHEN team_id_2 = winning_team_id THEN 2
+            END AS stated_winner""",
+            "CASE WHEN games_1 > games_2 THEN 1 WHEN games_2 > games_1 THEN 2 END AS game_winner",
+            """player_one_1 IN (player_one_2, player_two_2)
+                OR player_two_1 IN (player_one_2, player_two_2) AS plays_both_sides""",
+        )
+        .selectExpr(
+            "match_id",
+            "match_date",
+            "batch_id",
+            """CASE
+                WHEN match_date IS NULL THEN 'NO_DATE'
+                WHEN side_id_1 IS NULL OR side_id_2 IS NULL OR side_count <> 2 THEN 'BAD_SIDES'
+                WHEN NOT in_pairs OR plays_both_sides THEN 'BAD_PLAYERS'
+                WHEN game_count IS NULL THEN 'NO_GAMES'
+                WHEN stated_winner IS NULL AND game_winner IS NULL THEN 'NO_WINNER'
+                WHEN stated_winner <> game_winner THEN 'WINNER_CONFLICT'
+                ELSE 'PLAYED'
+            END AS status""",
+            "if(status = 'PLAYED', coalesce(stated_winner, game_winner), NULL) AS winner",
+            "if(status = 'PLAYED', stated_winner IS NOT NULL, NULL) AS winner_stated",
+            "close_games",
+            "game_count >= 3 AND games_1 > 0 AND games_2 > 0 AS deciding_game",
+            f"{side(1)} AS one",
+            f"{side(2)} AS two",
+        )
+    )
+
+
+def match_sides(played: DataFrame) -> DataFrame:
+    """Two mirrored rows per played match, each with its players, opponent, result, games and points."""
+    return _sides(played).drop("rating_one", "rating_two")
+
+
+def player_matches(played: DataFrame) -> DataFrame:
+    """Four rows per played match, each with the player's partner, result and delivered ratings."""
+    return _sides(played).selectExpr("*", "explode(array(true, false)) AS is_first").selectExpr(
+        "match_id",
+        "if(is_first, player_one, player_two) AS player_id",
+        "if(is_first, player_two, player_one) AS partner_id",
+        "side_id",
+        "team_number",
+        "match_date",
+        "won",
+        "games_won",
+        "games_lost",
+        "point_share",
+        "points_for - points_against AS point_difference",
+        "opponent_rating",
+        "expected",
+        "if(is_first, rating_one, rating_two) AS player_rating",
+        "if(is_first, rating_two, rating_one) AS partner_rating",
+    )
+
+
+def _game_totals(games: DataFrame) -> DataFrame:
+    """Totals over the games that count: those without a winner, and those whose winner scored more."""
+    counted = games.where(
+        """winning_team_number IS NULL
+        OR (winning_team_number = 1 AND team_one_score > team_two_score)
+        OR (winning_team_number = 2 AND team_two_score > team_one_score)"""
+    )
+    return counted.groupBy("match_id").agg(
+        F.expr("count(*) AS game_count"),
+        F.expr("count_if(winning_team_number = 1) AS games_1"),
+        F.expr("count_if(winning_team_number = 2) AS games_2"),
+        F.expr("coalesce(sum(team_one_score), 0) AS points_1"),
+        F.expr("coalesce(sum(team_two_score), 0) AS points_2"),
+        F.expr(f"count_if(abs(bigint(team_one_score) - team_two_score) <= {CLOSE_GAME_MARGIN}) AS close_games"),
+    )
+
+
+def _sides(played: DataFrame) -> DataFrame:
+    def own(name: str, alias: str | None = None) -> str:
+        return f"if(team_number = 1, one.{name}, two.{name}) AS {alias or name}"
+
+    def other(name: str, alias: str) -> str:
+        return f"if(team_number = 1, two.{name}, one.{name}) AS {alias}"
+
+    sides = played.selectExpr("*", "explode(array(1, 2)) AS team_number").selectExpr(
+        "match_id",
+        "team_number",
+        own("side_id"),
+        "match_date",
+        own("team_id"),
+        own("team_rating"),
+        other("team_id", "opponent_team_id"),
+        other("team_rating", "opponent_rating"),
+        own("player_one"),
+        own("player_two"),
+        own("rating_one"),
+        own("rating_two"),
+        "winner = team_number AS won",
+        own("games", "games_won"),
+        other("games", "games_lost"),
+        own("points", "points_for"),
+        other("points", "points_against"),
+        "try_divide(points_for, points_for + points_against) AS point_share",
+        "close_games",
+        "deciding_game",
+    )
+    return sides.withColumn("expected", win_chance("team_rating", "opponent_rating"))

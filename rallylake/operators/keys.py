@@ -20,15 +20,26 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def sample_keys(rows: DataFrame, key: Sequence[str]) -> str:
+    """The ten smallest keys as text, as evidence for a finding."""
+    smallest = rows.select(*key).orderBy(*key).limit(SAMPLE_SIZE).collect()
+    return ",".join(":".join(map(str, row)) for row in smallest)
+
+
 def faulty_key_samples(rows: DataFrame, key: Sequence[str]) -> str:
-    """The smallest null or repeated keys, as evidence for a finding."""
-    faulty = _key_counts(rows, key).where("incomplete OR copies > 1").orderBy(*key).limit(SAMPLE_SIZE)
-    return ",".join(":".join(map(str, row)) for row in faulty.select(*key).collect())
+    """The smallest null or repeated keys."""
+    return sample_keys(_key_counts(rows, key).where("incomplete OR copies > 1"), key)
 
 
-def orphan_counts(children: DataFrame, columns: Sequence[str], parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``checked_rows`` with a complete reference, the ``orphan_rows`` among them and their ``orphan_keys``."""
-    references = children.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("_rows"))
+def orphan_counts(
+    children: DataFrame, columns: Sequence[str], parents: DataFrame, key: Sequence[str], skip_nulls: bool = True
+) -> DataFrame:
+    """One row: ``checked_rows``, the ``orphan_rows`` among them that match no parent, and their ``orphan_keys``.
+
+    A reference with a null in it is skipped or, without ``skip_nulls``, is an orphan.
+    """
+    checked = children.dropna(subset=list(columns)) if skip_nulls else children
+    references = checked.groupBy(*columns).agg(F.count("*").alias("_rows"))
     known = parents.select(*key).toDF(*columns).distinct().withColumn("_known", F.lit(True))
     return references.join(known, list(columns), "left").selectExpr(
         "coalesce(sum(_rows), 0) AS checked_rows",

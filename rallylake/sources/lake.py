@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +42,7 @@ class Version:
     properties: Mapping[str, object] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
-class Offer:
+class Offer(NamedTuple):
     """What key validation found in staged rows, and whether they replaced the table."""
 
     staged_rows: int
@@ -131,11 +131,18 @@ class Lake:
     def paths(self, version: Version) -> list[str]:
         return [self.folder.child(f"{version.table}/{name}") for name in version.folders]
 
-    def append_log(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder.child(f"logs/{name}"))
+    def append_log(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
+        """Add a run's summary rows to a log that is partitioned by ``run_id``, and return that run's part of it."""
+        path = self.folder.child(f"logs/{name}/run_id={run_id}")
+        rows.hint("rebalance").write.mode("append").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def has_log(self, name: str) -> bool:
+        return self.folder.exists(f"logs/{name}")
 
     def read_log(self, name: str) -> DataFrame:
-        if not self.folder.exists(f"logs/{name}"):
+        """The rows of all runs, with their ``run_id``."""
+        if not self.has_log(name):
             raise MissingTableError(f"Nothing was logged to {name} in {self.folder.path}")
         return self.spark.read.parquet(self.folder.child(f"logs/{name}"))
 

@@ -31,6 +31,10 @@ class RawRelease:
         """The table with its own columns and types."""
         return self._load(name)
 
+    def open(self, *layouts: Layout) -> list[DataFrame]:
+        """Several stored tables, whose files are listed side by side."""
+        return map_concurrently(self.spark, self.stored, (layout.name for layout in layouts))
+
     @once
     def rows(self, layout: Layout) -> DataFrame:
         """Untouched values under the layout's column names."""

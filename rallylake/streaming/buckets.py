@@ -1,0 +1,62 @@
+"""A lake table that a stream updates in part, so that the cost follows the delivery and not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rallylake.sources.lake import Lake
+
+BUCKETS = 1024
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """Rows are kept in folders by ``span`` consecutive values of the integer SQL expression ``position``.
+
+    Deliveries mostly hold recent ids or days, so they touch few buckets. Each version records the stream batch that
+    made it, and a batch that is delivered again after a stop changes nothing.
+    """
+
+    lake: Lake
+    name: str
+    position: str
+    span: int
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The folders that the rows belong in; there are at most :data:`BUCKETS`."""
+        return {f"bucket={row.bucket}" for row in self._bucketed(rows).select("bucket").distinct().collect()}
+
+    def read(self, buckets: set[str]) -> DataFrame | None:
+        """The stored rows of these buckets, or ``None`` before the first batch."""
+        current = self.lake.version(self.name)
+        if current is None:
+            return None
+        return self.lake.scan(replace(current, folders=[name for name in current.folders if _bucket(name) in buckets]))
+
+    def replace(self, buckets: set[str], rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the content of these buckets, and leave all other buckets as they are."""
+        current = self.lake.version(self.name)
+        if current and current.properties["batch_id"] >= batch_id:
+            return
+        staged = self.lake.stage(self.name, self._bucketed(rows).hint("rebalance", "bucket"), partition_by="bucket")
+        untouched = [name for name in current.folders if _bucket(name) not in buckets] if current else []
+        merged = replace(staged, folders=[*untouched, *staged.folders])
+        self.lake.publish(merged, after=current.number if current else 0, batch_id=batch_id)
+
+    def merge(self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> set[str]:
+        """Upsert a delivery: ``combine`` reduces stored and arriving rows to one per key. Returns the buckets."""
+        buckets = self.buckets_of(delivery)
+        stored = self.read(buckets)
+        self.replace(buckets, combine(delivery if stored is None else stored.unionByName(delivery)), batch_id)
+        return buckets
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(f"pmod(({self.position}) DIV {self.span}, {BUCKETS})"))
+
+
+def _bucket(folder: str) -> str:
+    return folder.rpartition("/")[2]
