@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.gold import hindsight, monitoring, predictions, ratings, resolution, roster
+from rallylake.gold import hindsight, monitoring, predictions, ratings, registry, resolution, roster
 from rallylake.gold.analytics import Analytics
 from rallylake.gold.products import PRODUCTS, log_model_metrics, publish_product, read_product
 from rallylake.sources.lake import Lake
@@ -108,6 +108,11 @@ def partnership_effectiveness(spark: SparkSession, source_dir: str, lake: Lake |
     return _publish(spark, source_dir, lake, "partnership_effectiveness")
 
 
+def feature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each player, team and partnership feature means, and how many rows have a value for it."""
+    return registry.feature_coverage(_analytics(spark, source_dir))
+
+
 def player_data_confidence(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """How complete and trustworthy the data behind each player is."""
     return _publish(spark, source_dir, lake, "player_data_confidence")

@@ -14,6 +14,7 @@ from rallylake.sources.lake import Lake
 from rallylake.sources.scratch import small_table
 
 CERTIFY_JOB = "certify"
+FINDINGS = "certification_findings"
 
 
 def certify(
@@ -47,7 +48,7 @@ def certify(
         outputs = [
             lambda: run.log("certification_scores", decision.score_pillars(results, strict)),
             lambda: run.log("certification_rules", results),
-            lambda: run.log("certification_findings", findings),
+            lambda: run.log(FINDINGS, findings),
             lambda: _write_csv(findings, lake.folder.child(f"{artifacts}/findings")),
         ]
         if lake.folder.names(f"{artifacts}/snapshot"):

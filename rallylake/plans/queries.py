@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rallylake.plans.audits import audit_gold, audit_silver
 from rallylake.plans.bronze import ingest
-from rallylake.plans.certify import certify
+from rallylake.plans.certify import FINDINGS, certify
 from rallylake.plans.diagnose import diagnose_team_identity
 from rallylake.plans.drill import rehearse_recovery
 from rallylake.plans.gold import build_gold
@@ -39,6 +39,13 @@ def certify_raw_release(
     return certify(Lake(spark, output_dir, release), source_dir)
 
 
+def certification_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Certify the delivery in a scratch lake, and list the rules that failed or warned with their evidence."""
+    lake = Lake(spark)
+    certify(lake, source_dir)
+    return lake.read_log(FINDINGS).drop("run_id")
+
+
 def build_silver_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:

@@ -86,6 +86,11 @@ def active_player_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return _view(spark, source_dir, views.active_players, views.current_memberships)
 
 
+def current_team_memberships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team memberships that cover the release date."""
+    return _view(spark, source_dir, views.current_memberships)
+
+
 def team_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every team with its current roster."""
     return _view(spark, source_dir, views.team_rosters)

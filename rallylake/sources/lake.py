@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rallylake.errors import ConcurrentPublishError, MissingTableError, PublishError
+from rallylake.errors import ConcurrentPublishError, MissingTableError, PublishError, RallylakeError
 from rallylake.operators.keys import key_health
 from rallylake.sources.files import Folder
 from rallylake.sources.scratch import scratch_location
@@ -59,7 +59,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, location: str | None = None, release: str = DEFAULT_RELEASE):
         if not is_release_name(release):
-            raise ValueError(f"Release name {release!r} may hold only letters, digits and underscores.")
+            raise RallylakeError(f"Release name {release!r} may hold only letters, digits and underscores.")
         self.spark = spark
         self.release = release
         self.folder = Folder(spark, f"{location or scratch_location(spark, 'lake')}/{release}")

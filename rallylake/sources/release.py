@@ -26,6 +26,11 @@ class RawRelease:
         """Each table is ``<name>.parquet`` in the folder, either one file or a folder of files."""
         return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: str, prefix: str = "") -> RawRelease:
+        """Each table is the catalog table or view ``<database>.<prefix><name>``."""
+        return cls(spark, lambda name: spark.table(f"{database}.{prefix}{name}"))
+
     @once
     def stored(self, name: str) -> DataFrame:
         """The table with its own columns and types."""
