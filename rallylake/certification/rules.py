@@ -46,7 +46,8 @@ def inventory_rules(release: str, inventory: Inventory, manifest: Mapping[str, i
         "sources_not_empty": inventory.empty,
     }
     if manifest is not None:
-        offenders["manifest"] = [name for name in manifest if inventory.status(name, manifest[name]) == "COUNT_MISMATCH"]
+        statuses = {name: inventory.status(name, claimed) for name, claimed in manifest.items()}
+        offenders["manifest"] = [name for name, status in statuses.items() if status == "COUNT_MISMATCH"]
     results = [_result(rule, "INVENTORY", not names, ", ".join(names)) for rule, names in offenders.items()]
     return results if manifest is not None else [*results, _absent("manifest", "INVENTORY", "manifest")]
 

@@ -56,7 +56,9 @@ def describe_schemas(spark: SparkSession, schemas: Mapping[str, StructType]) ->
 def check_primary_keys(raw: RawRelease, layouts: Sequence[Layout] = SOURCES) -> DataFrame:
     """Null and repeated keys of every source, with the smallest repeated ones as evidence."""
     raw.open(*layouts)
-    keys = union_all(raw.rows(item).selectExpr(f"'{item.name}' AS source_table", f"{item.key} AS key") for item in layouts)
+    keys = union_all(
+        raw.rows(layout).selectExpr(f"'{layout.name}' AS source_table", f"{layout.key} AS key") for layout in layouts
+    )
     counts = keys.groupBy("source_table", "key").agg(F.count("*").alias("copies"))
     totals = counts.groupBy("source_table").agg(
         F.expr("sum(copies) AS row_count"),

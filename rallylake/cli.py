@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     def run_refresh(lake: Lake, o: argparse.Namespace) -> DataFrame:
         return refresh(lake, o.source, o.as_of, Method(o.scenario))
 
-    job("inventory", "compare a delivery with its manifest", [source], run_inventory, "status NOT IN ('OK', 'UNEXPECTED')")
+    job("inventory", "check a delivery's files", [source], run_inventory, "status NOT IN ('OK', 'UNEXPECTED')")
     job("certify", "judge a delivery and apply the release gate", [source, rules], run_certify, "NOT gate_open")
     job("bronze", "load a delivery", [source], lambda lake, o: ingest(lake, o.source))
     job("silver", "conform the loaded tables", [], lambda lake, o: build_silver(lake))

@@ -127,9 +127,13 @@ class Analytics:
     def lineups(self):
         return matches.side_lineups(*self.inputs("match_sides", "match_players"))
 
+    @shared
+    def game_totals(self):
+        return matches.game_totals(self.release.table("match_games"))
+
     @lazy
     def judged_matches(self):
-        return matches.judge_matches(*self.inputs(self.matches, self.lineups, "match_games"))
+        return matches.judge_matches(*self.inputs(self.matches, self.lineups, self.game_totals))
 
     @shared
     def played_matches(self):
@@ -291,13 +295,10 @@ class Analytics:
         signals = self.team_form, self.team_data_confidence, self.resolve_side_teams
         return team_scores.team_signals(*self.inputs(*measures, *signals, self.as_of))
 
-    @shared
-    def team_measures(self):
-        return team_scores.with_player_signals(*self.inputs(self.team_signals, self.player_scorecards, self.as_of))
-
     @shared
     def placed_teams(self):
-        return team_scores.place_among_peers(self.team_measures(), self.as_of())
+        measured = team_scores.with_player_signals(*self.inputs(self.team_signals, self.player_scorecards, self.as_of))
+        return team_scores.place_among_peers(measured, self.as_of())
 
     @lazy
     def team_score_components(self):

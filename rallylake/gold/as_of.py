@@ -87,11 +87,12 @@ def window_grid(entities: DataFrame, key: str, as_of: AsOf) -> DataFrame:
 
 def career_with_recent(features: DataFrame, key: list[str]) -> DataFrame:
     """Each entity's career features, plus ``recent_match_count`` and ``recent_win_rate``."""
-    measures = [name for name in features.columns if name not in (*key, "evidence_window")]
-    picks = [(name, CAREER, name) for name in measures] + [
-        (name, RECENT, f"recent_{name}") for name in ("match_count", "win_rate")
-    ]
-    columns = (F.expr(f"max(if(evidence_window = '{window}', {name}, NULL)) AS {alias}") for name, window, alias in picks)
+
+    def pick(name: str, window: str) -> Column:
+        return F.expr(f"max(if(evidence_window = '{window}', {name}, NULL))")
+
+    columns = [pick(name, CAREER).alias(name) for name in features.columns if name not in (*key, "evidence_window")]
+    columns += [pick(name, RECENT).alias(f"recent_{name}") for name in ("match_count", "win_rate")]
     return features.where(F.col("evidence_window").isin(CAREER, RECENT)).groupBy(*key).agg(*columns)
 
 

@@ -54,7 +54,7 @@ def player_confidence(
 ) -> DataFrame:
     """Score each player. An incomplete identity or mostly unresolved sides make the band CRITICAL."""
     key = as_of.key("player_id")
-    appearances = as_of.known(sides, "match_date").withColumn("player_id", F.explode(F.array("player_one", "player_two")))
+    appearances = as_of.known(sides, "match_date").selectExpr("*", "explode(array(player_one, player_two)) player_id")
     evidence = appearances.groupBy(*key).agg(
         F.expr("count(*) AS match_count"),
         F.expr("count(point_share) / count(*) AS scored_share"),

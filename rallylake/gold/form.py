@@ -30,7 +30,7 @@ def duration_days() -> Column:
 
 
 def point_share_spread(matches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: ``match_count``, ``win_rate``, ``share_stddev``, and the mean share in the ``worst_quartile`` of matches.
+    """Per key: ``match_count``, ``win_rate``, ``share_stddev`` and the mean share of the ``worst_quartile``.
 
     Matches are first counted per distinct point share. A share is a ratio of two small point totals, so this
     histogram stays short for any number of matches, and only the histogram is sorted.

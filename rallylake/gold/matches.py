@@ -35,7 +35,24 @@ def side_lineups(sides: DataFrame, slots: DataFrame) -> DataFrame:
     return attach(described, "side_id", players)
 
 
-def judge_matches(matches: DataFrame, lineups: DataFrame, games: DataFrame) -> DataFrame:
+def game_totals(games: DataFrame) -> DataFrame:
+    """Per match, totals over the games that count: those without a winner, and those whose winner scored more."""
+    counted = games.where(
+        """winning_team_number IS NULL
+        OR (winning_team_number = 1 AND team_one_score > team_two_score)
+        OR (winning_team_number = 2 AND team_two_score > team_one_score)"""
+    )
+    return counted.groupBy("match_id").agg(
+        F.expr("count(*) AS game_count"),
+        F.expr("count_if(winning_team_number = 1) AS games_1"),
+        F.expr("count_if(winning_team_number = 2) AS games_2"),
+        F.expr("coalesce(sum(team_one_score), 0) AS points_1"),
+        F.expr("coalesce(sum(team_two_score), 0) AS points_2"),
+        F.expr(f"count_if(abs(bigint(team_one_score) - team_two_score) <= {CLOSE_GAME_MARGIN}) AS close_games"),
+    )
+
+
+def judge_matches(matches: DataFrame, lineups: DataFrame, totals: DataFrame) -> DataFrame:
     """Every match with its ``status``: PLAYED, or the first reason why analytics leave it out.
 
     A played match has a ``winner`` and its two sides in the structs ``one`` and ``two``. The winner is the stated
@@ -55,7 +72,7 @@ def judge_matches(matches: DataFrame, lineups: DataFrame, games: DataFrame) -> D
         return f"struct({', '.join(f'{name}_{number} AS {name}' for name in (*_SIDE_FIELDS, 'games', 'points'))})"
 
     return (
-        attach(matches, "match_id", sides, _game_totals(games))
+        attach(matches, "match_id", sides, totals)
         .selectExpr(
             "*",
             """CASE
@@ -116,23 +133,6 @@ def player_matches(played: DataFrame) -> DataFrame:
     )
 
 
-def _game_totals(games: DataFrame) -> DataFrame:
-    """Totals over the games that count: those without a winner, and those whose winner scored more."""
-    counted = games.where(
-        """winning_team_number IS NULL
-        OR (winning_team_number = 1 AND team_one_score > team_two_score)
-        OR (winning_team_number = 2 AND team_two_score > team_one_score)"""
-    )
-    return counted.groupBy("match_id").agg(
-        F.expr("count(*) AS game_count"),
-        F.expr("count_if(winning_team_number = 1) AS games_1"),
-        F.expr("count_if(winning_team_number = 2) AS games_2"),
-        F.expr("coalesce(sum(team_one_score), 0) AS points_1"),
-        F.expr("coalesce(sum(team_two_score), 0) AS points_2"),
-        F.expr(f"count_if(abs(bigint(team_one_score) - team_two_score) <= {CLOSE_GAME_MARGIN}) AS close_games"),
-    )
-
-
 def _sides(played: DataFrame) -> DataFrame:
     def own(name: str, alias: str | None = None) -> str:
         return f"if(team_number = 1, one.{name}, two.{name}) AS {alias or name}"

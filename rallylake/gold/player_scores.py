@@ -73,6 +73,7 @@ def scorecards(placed: DataFrame, confidence: DataFrame, as_of: AsOf, method: Me
     blended = components.withColumns(
         {"raw_score": blend(method.player_weights), "potential": blend(method.potential_weights)}
     )
+    best_first = names_by_score(list(method.player_weights), descending=True)
     return blended.select(
         *key,
         "country",
@@ -82,7 +83,7 @@ def scorecards(placed: DataFrame, confidence: DataFrame, as_of: AsOf, method: Me
         discounted("raw_score", "confidence").alias("current_score"),
         "potential",
         (comparable_score("potential") >= DEVELOPMENT_CANDIDATE_POTENTIAL).alias("development_candidate"),
-        F.array_join(F.slice(names_by_score(list(method.player_weights), descending=True), 1, 3), ",").alias("strengths"),
+        F.array_join(F.slice(best_first, 1, 3), ",").alias("strengths"),
     )
 
 

@@ -15,6 +15,7 @@ from rallylake.gold.products import PRODUCTS, log_model_metrics, publish_product
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
+from rallylake.sources.scratch import scratch_scope
 
 
 def match_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,5 +239,6 @@ def _publish(spark: SparkSession, source_dir: str, lake: Lake | None, name: str)
         return read_product(lake, product)
 
     analytics = Analytics(CleanRelease.from_folder(spark, source_dir), sinks={name: publish})
-    published, _ = analytics.inputs(getattr(analytics, name), analytics.as_of)
+    with scratch_scope(spark):
+        published, _ = analytics.inputs(getattr(analytics, name), analytics.as_of)
     return published

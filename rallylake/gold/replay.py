@@ -12,13 +12,14 @@ result is the same as that of one sequential pass.
 
 from __future__ import annotations
 
-import bisect
+from bisect import bisect
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.concurrency import concurrently
 from rallylake.functions.scoring import RATING_SCALE
 from rallylake.gold.method import RatingRules
 from rallylake.operators.components import connected_components
@@ -44,7 +45,7 @@ def replay_matches(matches: DataFrame, rules: RatingRules) -> DataFrame:
     the ``match_counts`` including this match.
     """
     spark = matches.sparkSession
-    grouped, steps = _plan_steps(matches, rules.matches_per_task)
+    grouped, steps = plan_steps(matches, rules.matches_per_task)
     folder = scratch_location(spark, "ratings")
     standings = None
     for step in steps:
@@ -62,28 +63,31 @@ def linked_players(matches: DataFrame) -> DataFrame:
     return connected_components(links).toDF("step", "player_id", "group")
 
 
-def _plan_steps(matches: DataFrame, limit: int) -> tuple[DataFrame, list[int]]:
+def plan_steps(matches: DataFrame, limit: int) -> tuple[DataFrame, list[int]]:
     """Give each match a ``step`` and a ``group`` of at most ``limit`` matches. Also returns the steps in order."""
-    pending = matches.withColumn("step", F.lit(0).cast("long"))
-    if matches.count() <= limit:
-        return _with_groups(pending), [0]
+    whole_history = matches.withColumn("step", F.lit(0).cast("long"))
+    grouped, match_count = concurrently(matches.sparkSession, lambda: _with_groups(whole_history), matches.count)
+    if match_count <= limit:
+        return grouped, [0]
 
     ready, width = [], _STEP_RANGE
     while True:
-        grouped = materialize(_with_groups(pending), "match-groups")
+        grouped = materialize(grouped, "match-groups")
         sizes = grouped.groupBy("step", "group").agg(F.count("*").alias("size"))
         oversized = materialize(sizes.where(F.col("size") > limit), "oversized-groups")
-        ready.append(lookup(grouped, oversized, ["step", "group"], "left_anti"))
         if oversized.isEmpty():
             break
+        ready.append(lookup(grouped, oversized, ["step", "group"], "left_anti"))
         # A step owns the numbers up to the next one, so its parts stay between the same neighbours.
         width //= _CUTS
         crowded = lookup(grouped, oversized, ["step", "group"], "inner")
         placed = ordered_window(crowded, ["step", "group"], PLAY_ORDER, place=RowNumber())
         part = F.expr(f"(place - 1) * least({_CUTS}, ceil(size / {limit})) DIV size")
-        pending = placed.withColumn("step", F.col("step") + part * width).drop("group", "size", "place")
+        grouped = _with_groups(placed.withColumn("step", F.col("step") + part * width).drop("group", "size", "place"))
 
-    planned = materialize(union_all(ready), "rating-steps", partition_by="step")
+    if not ready:
+        return grouped, [0]
+    planned = materialize(union_all([*ready, grouped]), "rating-steps", partition_by="step")
     return planned, sorted(row.step for row in planned.select("step").distinct().collect())
 
 
@@ -118,48 +122,52 @@ def _replay_task(rules: RatingRules):
     """The task function. It is a closure over plain values so that executors do not need this package installed."""
     newcomer, floor, ceiling, k_factor = (rules.initial, 0), rules.floor, rules.ceiling, rules.k_factor
     levels, multipliers = zip(*sorted(rules.experience))
-    veteran = levels[-1]
-    multiplier = [multipliers[bisect.bisect_right(levels, count) - 1] for count in range(veteran + 1)]
-    passed_through = [*PLAY_ORDER, "winner", "players"]
 
-    def per_player(values: list, kind: pa.DataType) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, 4, dtype=np.int32), pa.array(values, kind))
+    def per_player(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 4, dtype=np.int32), values.ravel())
+
+    def rate(standings: dict, players: list[int], winner: int) -> list[float]:
+        """Update the standings. Returns the chance and the factor, then per player: before, after and count."""
+        (a, _), (b, _), (c, _), (d, _) = before = [standings.get(player, newcomer) for player in players]
+        chance = 1 / (1 + 10 ** (((c + d) / 2 - (a + b) / 2) / RATING_SCALE))
+        factor = k_factor * sum([multipliers[bisect(levels, count) - 1] for _, count in before]) / 4
+        gain = factor * ((winner == 1) - chance)
+        result = [chance, factor]
+        for player, (rating, count), delta in zip(players, before, (gain, gain, -gain, -gain)):
+            standings[player] = after = min(max(rating + delta, floor), ceiling), count + 1
+            result += rating, *after
+        return result
 
     def replay(batches):
         standings, current_group = {}, None
         for batch in batches:
-            chances, factors, before, after, counts = [], [], [], [], []
-            columns = ("group", "players", "winner", "player_id", "rating", "match_count")
-            for group, players, winner, entrant, *standing in zip(*(batch[name].to_pylist() for name in columns)):
+            is_match = batch["players"].is_valid()
+            matches, entrants = batch.filter(is_match), batch.filter(batch["players"].is_null())
+            lineups = zip(matches["players"].flatten().to_numpy().reshape(-1, 4).tolist(), values(matches["winner"]))
+            entries = zip(*(values(entrants[name]) for name in ("player_id", "rating", "match_count")))
+            results = []
+            for group, played in zip(values(batch["group"]), values(is_match)):
                 if group != current_group:
                     standings, current_group = {}, group
-                if players is None:
-                    standings[entrant] = standing
-                    continue
-                ratings, played = zip(*[standings.get(player, newcomer) for player in players])
-                lead = (ratings[0] + ratings[1]) / 2 - (ratings[2] + ratings[3]) / 2
-                chance = 1 / (1 + 10 ** (-lead / RATING_SCALE))
-                factor = k_factor * sum([multiplier[min(count, veteran)] for count in played]) / 4
-                gain = factor * ((winner == 1) - chance)
-                for player, rating, count, delta in zip(players, ratings, played, (gain, gain, -gain, -gain)):
-                    rating = min(max(rating + delta, floor), ceiling)
-                    standings[player] = rating, count + 1
-                    after.append(rating)
-                    counts.append(count + 1)
-                before.extend(ratings)
-                chances.append(chance)
-                factors.append(factor)
-
-            rated = batch.filter(batch["players"].is_valid())
+                if played:
+                    results += rate(standings, *next(lineups))
+                else:
+                    player, *standing = next(entries)
+                    standings[player] = standing
+
+            table = np.array(results).reshape(-1, 14)
             yield pa.RecordBatch.from_pydict(
                 {
-                    **{name: rated[name] for name in passed_through},
-                    "expected": pa.array(chances, pa.float64()),
-                    "k_factor": pa.array(factors, pa.float64()),
-                    "pre_ratings": per_player(before, pa.float64()),
-                    "post_ratings": per_player(after, pa.float64()),
-                    "match_counts": per_player(counts, pa.int64()),
+                    **{name: matches[name] for name in (*PLAY_ORDER, "winner", "players")},
+                    "expected": table[:, 0],
+                    "k_factor": table[:, 1],
+                    "pre_ratings": per_player(table[:, 2::3]),
+                    "post_ratings": per_player(table[:, 3::3]),
+                    "match_counts": per_player(table[:, 4::3].astype(np.int64)),
                 }
             )
 
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
     return replay

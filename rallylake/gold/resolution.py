@@ -38,8 +38,10 @@ def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
     )
     dates = matches.where("match_date IS NOT NULL").select("match_id", "match_date")
     is_direct = F.col("attributable").isNotNull() & covers("formation_date", "dissolution_date", "match_date")
-    dated = lookup(lookup(lineups, dates, "match_id", "inner"), teams, "team_id").select(
-        "side_id", "match_id", "match_date", "team_id", "attributable", "player_count", *_PAIR, is_direct.alias("direct")
+    dated = (
+        lookup(lookup(lineups, dates, "match_id", "inner"), teams, "team_id")
+        .withColumn("direct", is_direct)
+        .select("side_id", "match_id", "match_date", "team_id", "direct", "attributable", "player_count", *_PAIR)
     )
     sides, spells = concurrently(
         lineups.sparkSession,

@@ -64,8 +64,9 @@ def partnership_effectiveness(sides: DataFrame, activity: DataFrame, as_of: AsOf
             F.min(as_of.age("match_date")).alias("idle_days"),
         )
     )
+    career_rates = activity.selectExpr(*as_of.key("player_id"), "try_divide(wins, match_count) AS rate")
     for player in ("player_one", "player_two"):
-        rates = activity.selectExpr(*as_of.key(f"player_id AS {player}"), f"try_divide(wins, match_count) {player}_rate")
+        rates = career_rates.withColumnsRenamed({"player_id": player, "rate": f"{player}_rate"})
         partnerships = lookup(partnerships, rates, as_of.key(player))
     own_rate = blend({"player_one_rate": 1.0, "player_two_rate": 1.0})
     return partnerships.select(

@@ -40,9 +40,8 @@ def eligibility(
         | F.expr("formation_date IS NULL AND dissolution_date IS NULL AND NOT team_status <=> 'ACTIVE'")
     )
     living = as_of.each(teams.dropna(subset=["country", "category"])).where(~gone.eqNullSafe(True))
-    facts = attach(
-        living.select(*key, "country", "category"), key, _rosters(memberships, as_of), team_form.select(*key, "match_count")
-    ).fillna({"member_count": 0, "has_overlap": False})
+    facts = attach(living, key, _rosters(memberships, as_of), team_form.select(*key, "match_count"))
+    facts = facts.fillna({"member_count": 0, "has_overlap": False})
     for player in _PLAYERS:
         bands = reliability.selectExpr(*as_of.key(f"player_id AS {player}"), f"band AS {player}_band")
         facts = lookup(facts, bands, as_of.key(player))
@@ -147,8 +146,7 @@ def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf
 def place_among_peers(measured: DataFrame, as_of: AsOf) -> DataFrame:
     """Replace the three measures by their percentiles within the team's country and category."""
     measures = [name for name in TEAM_COMPONENTS if name != "confidence"]
-    placed = rank_percentiles(measured, as_of.key("country", "category"), "team_id", measures)
-    return measured.drop(*measures).join(placed.drop("country", "category"), as_of.key("team_id"))
+    return rank_percentiles(measured, as_of.key("country", "category"), "team_id", measures)
 
 
 def final_score(weights: Mapping[str, float | Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rallylake.concurrency import map_concurrently
 from rallylake.functions.calendar import day_literal
 from rallylake.modeling.features import FEATURES
-from rallylake.modeling.learners import LOGISTIC, count_ratings, fit, training_facts
+from rallylake.modeling.learners import LOGISTIC, count_ratings, training_facts
 from rallylake.operators.metrics import brier_score, log_loss
 from rallylake.sources.scratch import materialize, small_table
 
@@ -46,8 +46,8 @@ def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     def fit_before(month):
         facts = folds[month]
-        model = fit(LOGISTIC, matches.where(F.col("month") < day_literal(month)), facts)
-        return month, facts.rows, facts.rating_fill, model.fitted.intercept, model.weights
+        model = LOGISTIC.fit(matches.where(F.col("month") < day_literal(month)), facts)
+        return month, facts.rows, facts.rating_fill, model.intercept, model.weights
 
     models = small_table(
         spark,

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +19,6 @@ SEED = 42
 _ROWS_PER_TASK = 100_000
 
 
-@dataclass(frozen=True)
-class Learner:
-    name: str
-    estimator: type
-    settings: Mapping[str, object]
-
-
-LOGISTIC = Learner("logistic_regression", LogisticRegression, {"regParam": 0.0, "maxIter": 100, "tol": 1e-7})
-TREES = Learner(
-    "boosted_trees",
-    GBTClassifier,
-    {"maxIter": 10, "maxDepth": 3, "stepSize": 0.15, "minInstancesPerNode": 50, "seed": SEED},
-)
-
-
 @dataclass(frozen=True)
 class TrainingFacts:
     """What is learned from the training rows before a fit. ``rating_fill`` stands in for a null ``rating_diff``."""
@@ -45,10 +30,15 @@ class TrainingFacts:
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """``fitted`` is ``None`` if training saw only one outcome, which is then predicted for every match."""
+    """``weights`` holds each feature's coefficient or importance.
+
+    ``fitted`` is ``None`` if training saw only one outcome, which is then predicted for every match.
+    """
 
     facts: TrainingFacts
     fitted: Model | None
+    weights: Sequence[float]
+    intercept: float | None = None
 
     def score(self, matches: DataFrame) -> DataFrame:
         """Add side 1's ``probability`` and the ``predicted_winner``."""
@@ -59,25 +49,38 @@ class OutcomeModel:
             scored = predicted.select(*matches.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
         return scored.selectExpr("*", "if(probability >= 0.5, 1, 2) AS predicted_winner")
 
+
+@dataclass(frozen=True)
+class Learner:
+    name: str
+    estimator: type
+    settings: Mapping[str, object]
+
     @property
-    def weights(self) -> list[float]:
-        """Per feature, the coefficient of a regression or the importance in the trees."""
-        if self.fitted is None:
-            return [0.0] * len(FEATURES)
-        linear = isinstance(self.fitted, LogisticRegressionModel)
-        return (self.fitted.coefficients if linear else self.fitted.featureImportances).toArray().tolist()
-
-
-def fit(learner: Learner, training: DataFrame, facts: TrainingFacts) -> OutcomeModel:
-    """Fit on exactly these rows. Standardization, where it applies, is learned from them too."""
-    if facts.wins in (0, facts.rows):
-        return OutcomeModel(facts, None)
-    if "seed" in learner.settings:
-        # Split points come from a seeded sample, which only repeats if the rows are laid out the same way.
-        tasks = math.ceil(facts.rows / _ROWS_PER_TASK)
-        training = training.repartition(tasks, "match_id").sortWithinPartitions("match_id")
-    labelled = _with_vectors(training, facts.rating_fill).selectExpr("features", "double(side_one_won) AS label")
-    return OutcomeModel(facts, learner.estimator(**learner.settings).fit(labelled))
+    def linear(self) -> bool:
+        return self.estimator is LogisticRegression
+
+    def fit(self, training: DataFrame, facts: TrainingFacts) -> OutcomeModel:
+        """Fit on exactly these rows. Standardization, where it applies, is learned from them too."""
+        if facts.wins in (0, facts.rows):
+            return OutcomeModel(facts, None, [0.0] * len(FEATURES))
+        if not self.linear:
+            # Trees take their split points from a seeded sample, which only repeats if the rows lie the same way.
+            tasks = math.ceil(facts.rows / _ROWS_PER_TASK)
+            training = training.repartition(tasks, "match_id").sortWithinPartitions("match_id")
+        labelled = _with_vectors(training, facts.rating_fill).selectExpr("features", "double(side_one_won) AS label")
+        fitted = self.estimator(**self.settings).fit(labelled)
+        if self.linear:
+            return OutcomeModel(facts, fitted, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        return OutcomeModel(facts, fitted, fitted.featureImportances.toArray().tolist())
+
+
+LOGISTIC = Learner("logistic_regression", LogisticRegression, {"regParam": 0.0, "maxIter": 100, "tol": 1e-7})
+TREES = Learner(
+    "boosted_trees",
+    GBTClassifier,
+    {"maxIter": 10, "maxDepth": 3, "stepSize": 0.15, "minInstancesPerNode": 50, "seed": SEED},
+)
 
 
 def training_facts(rating_counts: DataFrame, fold: str) -> dict[object, TrainingFacts]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,15 @@ from rallylake.concurrency import concurrently
 from rallylake.gold.method import METHOD_VERSION
 from rallylake.gold.predictions import BASELINE_MODEL, TRAIN, model_metrics
 from rallylake.gold.products import log_model_metrics
+from rallylake.modeling import learners
 from rallylake.modeling.features import FEATURES
-from rallylake.modeling.learners import (
-    LOGISTIC,
-    SEED,
-    Learner,
-    OutcomeModel,
-    TrainingFacts,
-    count_ratings,
-    fit,
-    training_facts,
-)
+from rallylake.modeling.learners import Learner, TrainingFacts
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
-from rallylake.sources.scratch import materialize, small_table
+from rallylake.sources.scratch import materialize, scratch_scope, small_table
+
+_PREDICTION_COLUMNS = ("match_id", "split_name", "side_one_won", "probability", "predicted_winner")
+_WEIGHTS_SCHEMA = "feature string, weight double, size double, direction string, size_rank int"
 
 
 def train_and_publish(lake: Lake, learner: Learner, features: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -32,49 +29,54 @@ def train_and_publish(lake: Lake, learner: Learner, features: DataFrame, baselin
     training cutoff and seed as table properties. Its metrics go to the ``model_metrics`` log beside the baseline's.
     """
     lineage = Lineage(learner.name, lake.release)
-
-    def train() -> DataFrame:
-        matches = materialize(features, "model-features")
-        training = matches.where(F.col("split_name") == TRAIN)
-        facts = training_facts(count_ratings(training, "split_name"), "split_name").get(TRAIN, TrainingFacts(0, 0, 0.0))
-        model, (cutoff, *spreads) = concurrently(
+    with scratch_scope(lake.spark):
+        predictions, _ = concurrently(
             lake.spark,
-            lambda: fit(learner, training, facts),
-            training.fillna(facts.rating_fill, ["rating_diff"]).agg(F.max("match_date"), *map(F.std, FEATURES)).first,
+            lambda: _train(lake, learner, materialize(features, "model-features"), lineage),
+            lambda: log_model_metrics(lake, BASELINE_MODEL, model_metrics(baseline), lineage.run_id),
         )
-        card = {
-            **lineage.properties(),
-            "model_version": METHOD_VERSION,
-            "settings": dict(learner.settings),
-            "features": FEATURES,
-            "rating_fill": facts.rating_fill,
-            "intercept": getattr(model.fitted, "intercept", None),
-            "training_rows": facts.rows,
-            "training_cutoff": cutoff and cutoff.isoformat(),
-            "seed": SEED,
-        }
-        scored = model.score(matches).select("match_id", "split_name", "side_one_won", "probability", "predicted_winner")
-        weights = _rank_weights(lake, model, spreads if learner is LOGISTIC else None)
-        published, _ = concurrently(
-            lake.spark,
-            lambda: lake.replace(f"models/{learner.name}_predictions", scored, "Side 1's chance per match", **card),
-            lambda: lake.replace(f"models/{learner.name}_weights", weights, "What the model relies on", **card),
-        )
-        return published
+        log_model_metrics(lake, learner.name, model_metrics(predictions), lineage.run_id)
+    return predictions
 
-    predictions, _ = concurrently(
-        lake.spark, train, lambda: log_model_metrics(lake, BASELINE_MODEL, model_metrics(baseline), lineage.run_id)
+
+def _train(lake: Lake, learner: Learner, matches: DataFrame, lineage: Lineage) -> DataFrame:
+    training = matches.where(F.col("split_name") == TRAIN)
+    by_split = learners.training_facts(learners.count_ratings(training, "split_name"), "split_name")
+    facts = by_split.get(TRAIN, TrainingFacts(rows=0, wins=0, rating_fill=0.0))
+    described = training.fillna(facts.rating_fill, ["rating_diff"]).agg(F.max("match_date"), *map(F.std, FEATURES))
+    model, (cutoff, *spreads) = concurrently(lake.spark, lambda: learner.fit(training, facts), described.first)
+
+    card = {
+        **lineage.properties(),
+        "model_version": METHOD_VERSION,
+        "settings": dict(learner.settings),
+        "features": FEATURES,
+        "rating_fill": facts.rating_fill,
+        "intercept": model.intercept,
+        "training_rows": facts.rows,
+        "training_cutoff": cutoff and cutoff.isoformat(),
+        "seed": learners.SEED,
+    }
+    scored = model.score(matches).select(*_PREDICTION_COLUMNS)
+    effects = _coefficients(model.weights, spreads) if learner.linear else _importances(model.weights)
+    ranked = [(*effect, rank) for rank, effect in enumerate(sorted(effects, key=lambda row: -row[2]), start=1)]
+    weights = small_table(lake.spark, ranked, _WEIGHTS_SCHEMA)
+    published, _ = concurrently(
+        lake.spark,
+        lambda: lake.replace(f"models/{learner.name}_predictions", scored, "Side 1's chance per match", **card),
+        lambda: lake.replace(f"models/{learner.name}_weights", weights, "What the model relies on", **card),
     )
-    log_model_metrics(lake, learner.name, model_metrics(predictions), lineage.run_id)
-    return predictions
+    return published
+
+
+def _coefficients(weights: Sequence[float], spreads: Sequence[float | None]) -> list[tuple]:
+    """A coefficient's size is its effect per standard deviation of its feature."""
+    directions = {1: "FAVORS_SIDE_ONE", -1: "FAVORS_SIDE_TWO", 0: "NONE"}
+    return [
+        (feature, weight, abs(weight) * (spread or 0.0), directions[(weight > 0) - (weight < 0)])
+        for feature, weight, spread in zip(FEATURES, weights, spreads)
+    ]
 
 
-def _rank_weights(lake: Lake, model: OutcomeModel, spreads: list[float | None] | None) -> DataFrame:
-    """Features by the size of their effect. Coefficients are sized per standard deviation and have a direction."""
-    rows = []
-    for index, (feature, weight) in enumerate(zip(FEATURES, model.weights)):
-        direction = "FAVOURS_SIDE_ONE" if weight > 0 else "FAVOURS_SIDE_TWO" if weight < 0 else "NONE"
-        size = abs(weight) * (spreads[index] or 0.0) if spreads else weight
-        rows.append((feature, weight, size, direction if spreads else None))
-    ranked = ((*row, rank) for rank, row in enumerate(sorted(rows, key=lambda row: -row[2]), start=1))
-    return small_table(lake.spark, ranked, "feature string, weight double, size double, direction string, size_rank int")
+def _importances(weights: Sequence[float]) -> list[tuple]:
+    return [(feature, weight, weight, None) for feature, weight in zip(FEATURES, weights)]

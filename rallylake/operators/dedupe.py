@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 _SALTS_PER_PARTITION = 4
 
 
-def best_rows(rows: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
-    """The best row for each non-null key, judged on the ``compared`` columns.
+def best_rows(rows: DataFrame, key: str, compared: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """The best row for each non-null key, judged on the ``compared`` columns. ``summed`` columns add up over the key.
 
-    Spark applies the top-one filter before the shuffle as well, so a hot key sends one row per input partition.
+    This is an aggregation, so a hot key sends only one row per input partition into the shuffle.
     """
-    ranked = rows.where(f"{key} IS NOT NULL").withColumn("_place", _place([key], compared))
-    return ranked.where("_place = 1").drop("_place")
+    carried = [name for name in rows.columns if name not in (key, *compared, *summed)]
+    best = F.expr(f"min(struct({', '.join([_preference(compared), *carried])})) AS _best")
+    grouped = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(best, *(F.sum(name).alias(name) for name in summed))
+    return grouped.selectExpr(*(name if name in (key, *summed) else f"_best.{name}" for name in rows.columns))
 
 
 def flag_best_rows(rows: DataFrame, key: str, compared: Sequence[str], eligible: Column, flag: str) -> DataFrame:
@@ -30,16 +32,20 @@ def flag_best_rows(rows: DataFrame, key: str, compared: Sequence[str], eligible:
     or null key is therefore spread over all tasks in both passes.
     """
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def wins(groups: str) -> Column:
+        return F.expr(f"row_number() OVER (PARTITION BY {groups} ORDER BY {_preference(compared)}) = 1")
+
     return (
-        rows.withColumns({"_eligible": eligible, "_salt": F.pmod(F.xxhash64(*compared), F.lit(salts))})
-        .withColumn("_finalist", F.col("_eligible") & (_place([key, "_eligible", "_salt"], compared) == 1))
+        rows.withColumns({"_eligible": eligible, "_salt": F.expr(f"pmod(xxhash64({', '.join(compared)}), {salts})")})
+        .withColumn("_finalist", F.col("_eligible") & wins(f"{key}, _eligible, _salt"))
         .withColumn("_salt", F.expr("if(_finalist, -1, _salt)"))
-        .withColumn(flag, F.col("_finalist") & (_place([key, "_salt"], compared) == 1))
+        .withColumn(flag, F.col("_finalist") & wins(f"{key}, _salt"))
         .drop("_eligible", "_salt", "_finalist")
     )
 
 
-def _place(groups: Sequence[str], compared: Sequence[str]) -> Column:
+def _preference(compared: Sequence[str]) -> str:
+    """SQL values that sort the best row first."""
     null_count = " + ".join(f"int({name} IS NULL)" for name in compared)
-    values = ", ".join(f"{name} NULLS LAST" for name in compared)
-    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {null_count}, {values})")
+    return ", ".join([null_count, *(f"{name} IS NULL, {name}" for name in compared)])

@@ -204,6 +204,19 @@ class DenseRank(_TiedRank):
         return local + F.zeroifnull(carry)
 
 
+class DistinctCount(_TiedRank):
+    """The number of distinct values in the whole group, which is its last dense rank."""
+
+    def local(self, rows, ties):
+        return F.max(F.dense_rank().over(ties)).over(_whole(ties))
+
+    def carry(self, summary, slices):
+        return F.sum(summary["last_rank"] - self.continues_tie(summary, slices).cast("int")).over(_whole(slices))
+
+    def combine(self, local, carry):
+        return F.coalesce(carry, local)
+
+
 class Rank(_TiedRank):
     """One more than the number of rows with an earlier value."""
 

@@ -8,33 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import comparable_measure
-from rallylake.operators.joins import lookup
-from rallylake.operators.ordering import DenseRank, GroupSum, Measure, Rank, SumBefore, ordered_window
+from rallylake.operators.ordering import DenseRank, DistinctCount, GroupSum, Rank, SumBefore, ordered_window
 
 
 def distinct_percentiles(rows: DataFrame, groups: Sequence[str], key: str, measures: Sequence[str]) -> DataFrame:
-    """Place each measure from 0 to 100 among the *distinct* non-null values of its group.
+    """Replace each measure by its place, from 0 to 100, among the *distinct* non-null values of its group.
 
-    Many rows sharing one value count as one step. A sole value gets 100 and null stays null. Returns the groups, the
-    key and one column per measure.
+    Many rows sharing one value count as one step. A sole value gets 100 and null stays null.
     """
-    peers = [*groups, "measure"]
-    placed = _place(rows, groups, key, measures, F.asc_nulls_last("value"), step=DenseRank("value"))
-    steps = placed.where("value IS NOT NULL").groupBy(*peers).agg(F.max("step").alias("steps"))
-    percentile = "CASE WHEN value IS NULL THEN NULL WHEN steps = 1 THEN 100D ELSE 100D * (step - 1) / (steps - 1) END"
-    return _one_row_per_key(lookup(placed, steps, peers), [*groups, key], measures, percentile)
+    placed = ordered_window(
+        _unpivot(rows, measures).withColumn("_known", F.isnotnull("_value")),
+        [*groups, "_measure", "_known"],
+        ["_value", key],
+        _step=DenseRank("_value"),
+        _steps=DistinctCount("_value"),
+    )
+    percentile = "CASE WHEN NOT _known THEN NULL WHEN _steps = 1 THEN 100D ELSE 100D * (_step - 1) / (_steps - 1) END"
+    return _pivot(placed, rows.columns, measures, percentile)
 
 
 def rank_percentiles(rows: DataFrame, groups: Sequence[str], key: str, measures: Sequence[str]) -> DataFrame:
-    """Place each measure from 0 to 100 by the share of the group's other *rows* with a lower or null value.
+    """Replace each measure by the percentage of the group's other *rows* that have a lower or null value.
 
     Null stays null, except that the only row of a group always gets 100.
     """
-    placed = _place(
-        rows, groups, key, measures, F.asc_nulls_first("value"), place=Rank("value"), peers=GroupSum(F.lit(1))
+    placed = ordered_window(
+        _unpivot(rows, measures),
+        [*groups, "_measure"],
+        [F.asc_nulls_first("_value"), key],
+        _place=Rank("_value"),
+        _peers=GroupSum(F.lit(1)),
     )
-    percentile = "CASE WHEN peers = 1 THEN 100D WHEN value IS NOT NULL THEN 100D * (place - 1) / (peers - 1) END"
-    return _one_row_per_key(placed, [*groups, key], measures, percentile)
+    percentile = "CASE WHEN _peers = 1 THEN 100D WHEN _value IS NOT NULL THEN 100D * (_place - 1) / (_peers - 1) END"
+    return _pivot(placed, rows.columns, measures, percentile)
 
 
 def weighted_medians(counts: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -44,13 +50,13 @@ def weighted_medians(counts: DataFrame, groups: Sequence[str], value: str, weigh
     return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
-def _place(rows, groups, key, measures, direction, **ranks: Measure) -> DataFrame:
-    """Rank all measures in one pass over their unpivoted values."""
-    values = rows.unpivot([*groups, key], list(measures), "measure", "value")
-    rounded = values.withColumn("value", comparable_measure("value") + 0.0)
-    return ordered_window(rounded, [*groups, "measure"], [direction, key], **ranks)
+def _unpivot(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per measure, so that all measures are ranked in a single pass."""
+    values = F.posexplode(F.array(*measures)).alias("_measure", "_value")
+    return rows.select("*", values).drop(*measures).withColumn("_value", comparable_measure("_value"))
 
 
-def _one_row_per_key(placed: DataFrame, keys: Sequence[str], measures: Sequence[str], percentile: str) -> DataFrame:
-    columns = (F.expr(f"max(if(measure = '{name}', percentile, NULL)) AS {name}") for name in measures)
-    return placed.withColumn("percentile", F.expr(percentile)).groupBy(*keys).agg(*columns)
+def _pivot(placed: DataFrame, columns: Sequence[str], measures: Sequence[str], percentile: str) -> DataFrame:
+    picks = (F.expr(f"max(if(_measure = {index}, _percentile, NULL)) AS {name}") for index, name in enumerate(measures))
+    others = [name for name in columns if name not in measures]
+    return placed.withColumn("_percentile", F.expr(percentile)).groupBy(*others).agg(*picks).select(*columns)

@@ -19,6 +19,13 @@ def statement_files(*roots: Path) -> dict[str, Path]:
 
 def statement(name: str, accepted_only: bool = False, roots: Sequence[Path] = ()) -> str:
     """One self-contained query. With ``accepted_only``, the rows that silver accepts stand in for the kept rows."""
+    parts = statement_parts(name, accepted_only, roots)
+    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text}\n)" for part, text in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def statement_parts(name: str, accepted_only: bool = False, roots: Sequence[Path] = ()) -> dict[str, str]:
+    """The SQL of a statement and of all that it uses, each after the ones that it needs."""
     files = statement_files(*roots)
     parts: dict[str, str] = {}
 
@@ -30,8 +37,7 @@ def statement(name: str, accepted_only: bool = False, roots: Sequence[Path] = ()
             parts[part] = template.substitute({needed: needed for needed in template.get_identifiers()})
 
     include(name)
-    definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text}\n)" for part, text in parts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    return parts
 
 
 def _text(name: str, files: Mapping[str, Path], accepted_only: bool) -> str:

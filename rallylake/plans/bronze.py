@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rallylake.concurrency import concurrently, map_concurrently
+from rallylake.concurrency import map_concurrently
 from rallylake.errors import DeliveryError, ReconciliationError
 from rallylake.functions.reading import quoted
 from rallylake.plans.runs import Run
@@ -22,8 +24,20 @@ from rallylake.sources.scratch import small_table
 log = logging.getLogger(__name__)
 
 BRONZE_JOB = "bronze"
+MATCHED = "MATCHED"
 
-_RECONCILIATION_SCHEMA = (
+
+class LoadResult(NamedTuple):
+    source_table: str
+    raw_rows: int
+    source_columns: int
+    bronze_rows: int
+    bronze_columns: int
+    distinct_rows: int
+    status: str
+
+
+_RESULT_SCHEMA = (
     "source_table string, raw_rows bigint, source_columns int, "
     "bronze_rows bigint, bronze_columns int, distinct_rows bigint, status string"
 )
@@ -40,26 +54,22 @@ def ingest(lake: Lake, source_dir: str, sources: Sequence[Layout] = SOURCES) ->
         run.details.update(source_dir=source_dir, unexpected_files=inventory.unexpected)
         _require_complete(inventory, source_dir)
         traced = {layout: with_file_lineage(inventory.raw.stored(layout.name), run.lineage) for layout in sources}
-        results = []
+        results: list[LoadResult] = []
 
         def load(layout: Layout) -> int:
-            columns, raw_rows = inventory.raw.stored(layout.name).columns, inventory.row_counts[layout.file_name]
             staged = lake.stage(_table(layout.name), traced[layout])
-            written = lake.spark.read.parquet(*lake.paths(staged))
-            copies = written.selectExpr(f"struct({', '.join(map(quoted, columns))}) AS record").groupBy("record").count()
-            rows, distinct_rows = copies.selectExpr("sum(count)", "count(*)").first()
-            if rows != raw_rows or written.columns != [*columns, *BRONZE_COLUMNS]:
-                raise ReconciliationError(f"{layout.name}: wrote {rows} of {raw_rows} rows, as {written.columns}")
+            result = _compare(layout, inventory, written=lake.spark.read.parquet(*lake.paths(staged)))
+            results.append(result)
+            if result.status != MATCHED:
+                raise ReconciliationError(f"The written rows differ from the source: {result}")
             lake.publish(staged, f"{layout.file_name} as delivered, with lineage", **run.lineage.properties())
-            results.append((layout.name, raw_rows, len(columns), rows, len(written.columns), distinct_rows, "MATCHED"))
-            return rows
-
-        map_concurrently(lake.spark, lambda layout: run.build(_table(layout.name), lambda: load(layout)), sources)
-        reconciliation, _ = concurrently(
-            lake.spark,
-            lambda: run.log("bronze_reconciliation", small_table(lake.spark, sorted(results), _RECONCILIATION_SCHEMA)),
-            run.log_schemas,
-        )
+            return result.bronze_rows
+
+        try:
+            map_concurrently(lake.spark, lambda layout: run.build(_table(layout.name), lambda: load(layout)), sources)
+            run.log_schemas()
+        finally:
+            reconciliation = run.log("bronze_reconciliation", small_table(lake.spark, sorted(results), _RESULT_SCHEMA))
         return reconciliation
 
 
@@ -68,6 +78,14 @@ def bronze_release(lake: Lake, run_id: str) -> RawRelease:
     return RawRelease(lake.spark, lambda name: lake.read(_table(name), run_id).drop(*BRONZE_COLUMNS))
 
 
+def _compare(layout: Layout, inventory: Inventory, written: DataFrame) -> LoadResult:
+    columns, raw_rows = inventory.raw.stored(layout.name).columns, inventory.row_counts[layout.file_name]
+    copies = written.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))
+    rows, distinct_rows = copies.selectExpr("coalesce(sum(_copies), 0)", "count(*)").first()
+    status = MATCHED if rows == raw_rows and written.columns == [*columns, *BRONZE_COLUMNS] else "FAILED"
+    return LoadResult(layout.name, raw_rows, len(columns), rows, len(written.columns), distinct_rows, status)
+
+
 def _require_complete(inventory: Inventory, source_dir: str) -> None:
     if inventory.unexpected:
         log.info("Not loaded from %s: %s", source_dir, ", ".join(inventory.unexpected))

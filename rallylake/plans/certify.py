@@ -11,7 +11,7 @@ from rallylake.concurrency import concurrently
 from rallylake.plans.runs import Run
 from rallylake.sources.inventory import read_manifest, take_inventory
 from rallylake.sources.lake import Lake
-from rallylake.sources.scratch import small_table
+from rallylake.sources.scratch import scratch_scope, small_table
 
 CERTIFY_JOB = "certify"
 FINDINGS = "certification_findings"
@@ -30,7 +30,7 @@ def certify(
     ``certification/<run id>``. A rejected release is a successful run: the caller acts on ``gate_open``.
     """
     spark = lake.spark
-    with Run(lake, CERTIFY_JOB) as run:
+    with Run(lake, CERTIFY_JOB) as run, scratch_scope(spark):
         artifacts = f"certification/{run.lineage.run_id}"
         snapshot_path = lake.folder.child(f"{artifacts}/snapshot")
         run.details.update(source_dir=source_dir, snapshot=snapshot_path)

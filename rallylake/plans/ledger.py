@@ -48,7 +48,7 @@ def record_runs(lake: Lake, records: DataFrame) -> DataFrame:
     aligned = align_to_ledger(records)
     while True:
         current = lake.version(LEDGER)
-        merged = merge_records(lake.scan(current), aligned) if current else aligned.withColumn("outcome", F.lit("INSERTED"))
+        merged = merge_records(lake.scan(current) if current else aligned.limit(0), aligned)
         try:
             return lake.scan(lake.publish(lake.stage(LEDGER, merged), "Runs", after=current.number if current else 0))
         except ConcurrentPublishError:

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A full build has several hundred distinct stages; the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

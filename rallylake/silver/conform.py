@@ -21,9 +21,10 @@ from rallylake.sources.catalog import ENTITIES
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease, RawRelease
-from rallylake.sources.scratch import materialize
+from rallylake.sources.scratch import materialize, scratch_scope
 
-QUALITY_STATUSES = (ACCEPTED, "WARNING")
+WARNING = "WARNING"
+QUALITY_STATUSES = (ACCEPTED, WARNING)
 SILVER_COLUMNS = (
     "_run_id",
     "_job",
@@ -73,7 +74,7 @@ def conform(spec: ConformSpec, raw: RawRelease, parents: CleanRelease) -> Confor
     if spec.finish:
         accepted = spec.finish.apply(accepted, *parents.tables(*spec.finish.reads))
     if spec.final_rules:
-        final = materialize(accepted.withColumn("verdict", verdict(spec.final_rules)), spec.job)
+        final = accepted.withColumn("verdict", verdict(spec.final_rules))
         accepted, rejected = final.where(is_accepted()), rejected.union(final.where(~is_accepted()).select(*evidence))
     return Conformed(accepted.drop(*(name for name in accepted.columns if name.startswith("_"))), rejected)
 
@@ -84,7 +85,7 @@ def accepted_entities(raw: RawRelease) -> CleanRelease:
     def load(entity: str) -> DataFrame:
         spec = SPECS[entity]
         if spec.final_rules:
-            return conform(spec, raw, parents).accepted
+            raise ValueError(f"{entity} are only accepted by a full conform, because they have final rules")
         passing = _judge(spec, raw.tidied(spec.layout), raw, parents).where(is_accepted())
         return _derive(spec, _typed(spec, best_rows(passing, spec.layout.key, spec.layout.columns[1:])))
 
@@ -96,26 +97,14 @@ def publish_entity(
     lake: Lake, spec: ConformSpec, raw: RawRelease, parents: CleanRelease, lineage: Lineage
 ) -> Reconciliation:
     """Stage an entity's silver and quarantine tables, and publish them only if they account for every source row."""
-    conformed = conform(spec, raw, parents)
-    tracing = {
-        **lineage.columns(),
-        "_source_table": F.lit(spec.layout.name),
-        "_record_hash": record_hash(spec.layout.columns, inside="source"),
-        "_copies": F.col("copies"),
-    }
-    status = F.expr(f"if({spec.warning}, '{QUALITY_STATUSES[1]}', '{ACCEPTED}')")
-    silver = conformed.accepted.withColumns(
-        {spec.surrogate_key: surrogate_key(spec.layout.key), **tracing, "_quality_status": status}
-    )
-    quarantine = conformed.rejected.withColumns(
-        {"source_values": F.to_json("source", {"ignoreNullFields": "false"}), **tracing}
-    )
-    staged_silver, staged_quarantine, source_rows = concurrently(
-        lake.spark,
-        lambda: lake.stage(spec.silver_table, silver.drop("source", "copies", "verdict")),
-        lambda: lake.stage(spec.quarantine_table, quarantine.drop("source", "copies")),
-        raw.rows(spec.layout).count,
-    )
+    with scratch_scope(lake.spark):
+        silver, quarantine = _with_lineage(spec, conform(spec, raw, parents), lineage)
+        staged_silver, staged_quarantine, source_rows = concurrently(
+            lake.spark,
+            lambda: lake.stage(spec.silver_table, silver),
+            lambda: lake.stage(spec.quarantine_table, quarantine),
+            raw.rows(spec.layout).count,
+        )
 
     counts = reconcile(spec.job, source_rows, lake.scan(staged_silver), lake.scan(staged_quarantine))
     if counts.difference:
@@ -145,6 +134,24 @@ def verdict_report(lake: Lake, spec: ConformSpec) -> DataFrame:
     return accepted.unionByName(lake.read(spec.quarantine_table).select(key, "verdict"), allowMissingColumns=True)
 
 
+def _with_lineage(spec: ConformSpec, conformed: Conformed, lineage: Lineage) -> tuple[DataFrame, DataFrame]:
+    """The rows of the silver table and of the quarantine."""
+    tracing = {
+        **lineage.columns(),
+        "_source_table": F.lit(spec.layout.name),
+        "_record_hash": record_hash(spec.layout.columns, inside="source"),
+        "_copies": F.col("copies"),
+    }
+    status = F.expr(f"if({spec.warning}, '{WARNING}', '{ACCEPTED}')")
+    silver = conformed.accepted.withColumns(
+        {spec.surrogate_key: surrogate_key(spec.layout.key), **tracing, "_quality_status": status}
+    )
+    quarantine = conformed.rejected.withColumns(
+        {"source_values": F.to_json("source", {"ignoreNullFields": "false"}), **tracing}
+    )
+    return silver.drop("source", "copies", "verdict"), quarantine.drop("source", "copies")
+
+
 def _judge(spec: ConformSpec, rows: DataFrame, raw: RawRelease, parents: CleanRelease) -> DataFrame:
     """Add parent values and a verdict to tidied rows. Typed values are not kept, so shuffles carry each value once."""
     parents.tables(*spec.needs)

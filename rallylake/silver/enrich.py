@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers
-from rallylake.operators.joins import lookup
+from rallylake.operators.joins import attach, lookup
 from rallylake.operators.ordering import RowNumber, ordered_window
 from rallylake.operators.periods import flag_overlaps, gather_periods
+from rallylake.sources.scratch import materialize
 
 COURT_SIDE = "CASE player_position WHEN 1 THEN 'LEFT' WHEN 2 THEN 'RIGHT' END"
 WARNING_DEDUCTION = 5
@@ -63,16 +64,23 @@ def check_lineups(slots: DataFrame, memberships: DataFrame) -> DataFrame:
 
     ``history_warning`` means that the player has periods in the team, but none on the day of the match.
     """
+
     def repeats(scope: str, name: str) -> DataFrame:
         return slots.groupBy(scope, "player_id").agg(F.count("*").alias(name)).where(f"{name} > 1")
 
+    # The checks shuffle a few columns, and only the slots that they flag are joined back to the full rows.
+    checked = slots.select("id", "side_id", "match_id", "team_id", "player_id", "match_date")
+    checked = lookup(checked, repeats("side_id", "_slots_on_side"), ["side_id", "player_id"])
+    checked = lookup(checked, repeats("match_id", "_slots_in_match"), ["match_id", "player_id"])
     history = gather_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date")
-    counted = lookup(slots, repeats("side_id", "_slots_on_side"), ["side_id", "player_id"])
-    counted = lookup(counted, repeats("match_id", "_slots_in_match"), ["match_id", "player_id"])
     member = F.exists("periods", lambda period: covers(period["start"], period["end"], "match_date"))
+    flagged = (
+        lookup(checked, history, ["team_id", "player_id"])
+        .select("id", "_slots_on_side", "_slots_in_match", (~member).alias("history_warning"))
+        .where("_slots_in_match > 1 OR history_warning")
+    )
     return (
-        lookup(counted, history, ["team_id", "player_id"])
-        .withColumn("history_warning", member.eqNullSafe(False))
+        attach(slots, "id", materialize(flagged, "flagged-slots"))
+        .fillna({"history_warning": False})
         .withColumn("quality_score", quality_score(F.col("history_warning").cast("int")))
-        .drop("periods")
     )

@@ -103,7 +103,7 @@ def player_match_history(release: CleanRelease) -> DataFrame:
         )
     )
     described = _described_matches(matches, sides, regions).join(leading_sides, "match_id")
-    results = lookup(sides.select("id", "match_id", "team_id", "team_number"), described, "match_id", "inner").selectExpr(
+    results = lookup(sides, described, "match_id", "inner").selectExpr(
         "id AS side_id",
         "match_id",
         "match_date",

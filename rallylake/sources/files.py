@@ -48,19 +48,18 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(self.child(name))
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a uniquely named subfolder. That subfolder alone is removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        made = self._at(name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return self.child(name)
-
     def _at(self, name: str = ""):
         return self._hadoop_path(self.child(name))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of one small text file."""
-    parent, slash, name = str(path).rpartition("/")
-    return Folder(spark, parent if slash else ".").read_text(name)
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is the only kind of folder that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._at())
+        self._files.deleteOnExit(self._at())
+
+    def discard(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._at(), True)

@@ -12,6 +12,7 @@ from rallylake import __version__
 from rallylake.errors import DeliveryError
 from rallylake.functions.hashing import record_hash
 from rallylake.operators.joins import lookup
+from rallylake.sources.scratch import materialize
 
 BRONZE_COLUMNS = (
     "_run_id",
@@ -69,7 +70,7 @@ def with_file_lineage(source: DataFrame, lineage: Lineage) -> DataFrame:
 
 def record_versions(rows: DataFrame, key: str) -> DataFrame:
     """One row per distinct record with its ``copies``, and the number of ``versions`` that share its non-null key."""
-    records = rows.groupBy(record_hash(rows.columns).alias("record_hash"), key).agg(F.count("*").alias("copies"))
-    # Counting through `copies` keeps both uses of the records identical, so Spark hashes and shuffles them once.
-    versions = records.groupBy(key).agg(F.count_if(F.col("copies") > 0).alias("versions"))
+    copies = rows.groupBy(record_hash(rows.columns).alias("record_hash"), key).agg(F.count("*").alias("copies"))
+    records = materialize(copies, "records")
+    versions = records.groupBy(key).agg(F.count("*").alias("versions"))
     return lookup(records, versions, key).select("record_hash", key, "copies", "versions")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +14,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rallylake.errors import RallylakeError
-from rallylake.sources.files import Folder
+from rallylake.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _checkpoint_root(spark)).new_temporary_folder(f"rallylake-{label}")
+    """A new folder under ``spark.checkpoint.dir``, kept until its :func:`scratch_scope` or the application ends."""
+    scope = _scope.get()
+    return TemporaryFolder(spark, scope.path if scope else _checkpoint_root(spark), f"rallylake-{label}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses when the block ends. Its results must be published by then."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), "rallylake-run")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

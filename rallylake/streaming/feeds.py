@@ -47,7 +47,8 @@ class Feed:
 
     def _start(self, table: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.lake.folder.child(f"{table}/progress")).trigger(**trigger).start()
+        progress = self.lake.folder.child(f"{table}/progress")
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

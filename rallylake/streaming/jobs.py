@@ -70,8 +70,7 @@ def upsert_matches(feed: Feed, ids_per_bucket: int = IDS_PER_BUCKET) -> list[Str
     table = BucketedTable(feed.lake, BEST_MATCHES, "id", ids_per_bucket)
 
     def best_with_count(versions: DataFrame) -> DataFrame:
-        seen = versions.groupBy("id").agg(F.sum("times_seen").alias("times_seen"))
-        return best_rows(versions.drop("times_seen"), "id", MATCHES.columns[1:]).join(seen, "id")
+        return best_rows(versions, "id", MATCHES.columns[1:], summed=["times_seen"])
 
     arriving = feed.read(MATCHES)
     identified = MATCHES.tidy(arriving.where("id IS NOT NULL")).selectExpr("*", "1L AS times_seen")
@@ -97,7 +96,7 @@ def track_weekly_activity(feed: Feed, batches: DataFrame) -> list[StreamingQuery
         BucketedTable(feed.lake, name, "unix_date(week_start)", DAYS_PER_BUCKET)
         for name in (WEEKLY_MATCHES, WEEKLY_ACTIVITY)
     )
-    months = materialize(batches.selectExpr("id AS batch_id", "trunc(batch_date, 'month') AS delivered"), "batch-months")
+    months = materialize(batches.selectExpr("id AS batch_id", "trunc(batch_date, 'month') AS delivered"), "months")
     placed = MATCHES.read(MATCHES.tidy(feed.read(MATCHES))).dropna(subset=["id", "region_id", "match_date"])
     sightings = lookup(placed, months, "batch_id").selectExpr(
         "region_id",
@@ -106,8 +105,11 @@ def track_weekly_activity(feed: Feed, batches: DataFrame) -> list[StreamingQuery
         "(delivered > match_date) IS TRUE AS late",
     )
 
+    def once_per_week(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*week, "id").agg(F.bool_or("late").alias("late"))
+
     def recount(delivery: DataFrame, batch_id: int) -> None:
-        buckets = seen.merge(delivery, lambda rows: rows.groupBy(*week, "id").agg(F.expr("any(late) AS late")), batch_id)
+        buckets = seen.merge(delivery, once_per_week, batch_id)
         counts = seen.read(buckets).groupBy(*week).agg(
             F.count("*").alias("match_count"), F.count_if("late").alias("late_matches")
         )

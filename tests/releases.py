@@ -88,9 +88,10 @@ def sound_release(seed: int, players: int = 48, teams: int = 60, matches: int =
     for match in range(1, matches + 1):
         one = rng.choice(list(pairs))
         two = rng.choice([team for team in pairs if not set(pairs[team]) & set(pairs[one])])
-        winner = rng.choice([1, 2])
+        winner, played = rng.choice([1, 2]), day(0, 420)
+        batch = next(batch[0] for batch in tables["monthly_batches"] if played.startswith(batch[1]))
         tables["match_records"].append(
-            (match, day(0, 420), rng.randint(1, 12), "league", "indoor", "best_of_3", (one, two)[winner - 1], match % 14 + 1)
+            (match, played, rng.randint(1, 12), "league", "indoor", "best_of_3", (one, two)[winner - 1], batch)
         )
         for number, team in enumerate((one, two), start=1):
             side = 2 * match + number
@@ -111,7 +112,7 @@ def messy_release(seed: int) -> dict[str, list[dict]]:
     tables = sound_release(seed)
     days = [None, None, "2024-02-01", "2024-06-15", "2024-06-16", "2024-11-30", "2025-02-01", "2025-09-01"]
     for team in range(100, 130):
-        kind, division = rng.choice([("ad hoc", "OPEN"), ("WOMENS_DOUBLES", None), ("competitive", "MENS"), (None, None)])
+        kind, division = rng.choice([("ad hoc", "OPEN"), ("WOMENS_DOUBLES", None), ("competitive", "MENS"), ("", "")])
         status = rng.choice(["active", "active", "dormant", "retired"])
         tables["teams"].append((team, kind, division, status, "US", rng.choice(days), rng.choice(days)))
         first = 2 * rng.randrange(20)
@@ -140,6 +141,7 @@ def messy_release(seed: int) -> dict[str, list[dict]]:
         table = arrow_table(layout, tables[layout.name])
         columns = table.to_pydict()
         rows = [spoiled(layout, row, columns, 0.012) for row in table.to_pylist()]
-        rows += [spoiled(layout, row, columns, rng.choice([0, 0.3])) for row in rng.choices(rows, k=40 + len(rows) // 30)]
+        repeated = rng.choices(rows, k=40 + len(rows) // 30)
+        rows += [spoiled(layout, row, columns, rng.choice([0, 0.3])) for row in repeated]
         messy[layout.name] = rng.sample(rows, len(rows))
     return messy

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,17 +20,34 @@ def records(frame: DataFrame) -> list[dict]:
 
 
 def run_sql(source_dir: str, sql: str) -> list[dict]:
-    with duckdb.connect() as database:
-        for layout in SOURCES:
-            database.read_parquet(f"{source_dir}/{layout.file_name}").create_view(layout.name)
-        result = database.execute(sql)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+    with _connect(source_dir) as database:
+        return _fetch(database, sql)
 
 
 def stated(source_dir: str, name: str, accepted_only: bool = False) -> list[dict]:
-    """The rows of one of the library's plain SQL statements."""
-    return run_sql(source_dir, plain_sql.statement(name, accepted_only))
+    """The rows of one of the library's plain SQL statements. Parts that statements share are computed once."""
+    database = _shared_database(source_dir, accepted_only)
+    for part, sql in plain_sql.statement_parts(name, accepted_only).items():
+        database.execute(f"CREATE TABLE IF NOT EXISTS {part} AS\n{sql}")
+    return _fetch(database, f"FROM {name}")
+
+
+@functools.cache
+def _shared_database(source_dir: str, accepted_only: bool) -> duckdb.DuckDBPyConnection:
+    return _connect(source_dir)
+
+
+def _connect(source_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect(config={"threads": 1})
+    for layout in SOURCES:
+        database.read_parquet(f"{source_dir}/{layout.file_name}").create_view(layout.name)
+    return database
+
+
+def _fetch(database: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
+    result = database.execute(sql)
+    names = [column[0] for column in result.description]
+    return [dict(zip(names, row)) for row in result.fetchall()]
 
 
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping], ignore: Sequence[str] = ()) -> None:
