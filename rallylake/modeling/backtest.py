@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.concurrency import map_concurrently
 from rallylake.functions.calendar import day_literal
 from rallylake.modeling.features import FEATURES
-from rallylake.modeling.learners import LOGISTIC, count_ratings, training_facts
+from rallylake.modeling.folds import fit_folds
+from rallylake.modeling.learners import count_ratings, training_facts
 from rallylake.operators.metrics import brier_score, log_loss
 from rallylake.sources.scratch import materialize, small_table
 
 MIN_TRAINING_MATCHES = 200
-_CONCURRENT_FITS = 6
 
 
 def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -21,15 +20,8 @@ def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     A month is tested if enough earlier matches, with both outcomes, exist. The row with a null month sums up all.
     """
-    spark = features.sparkSession
-    baseline = forecasts.selectExpr("match_id", "probability AS baseline")
-    # Stored in date order, so that each fit reads only the files before its month.
-    matches = materialize(
-        features.join(baseline, "match_id")
-        .withColumn("month", F.trunc("match_date", "month"))
-        .repartitionByRange("month", "match_id"),
-        "backtest",
-    )
+    baseline = forecasts.selectExpr("match_id", "probability AS baseline", "trunc(match_date, 'month') AS month")
+    matches = materialize(features.join(baseline, "match_id"), "backtest")
     months = F.array(*(day_literal(row.month) for row in matches.select("month").distinct().collect()))
     history = (
         count_ratings(matches, "month")
@@ -43,23 +35,19 @@ def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
         for month, facts in training_facts(history, "test_month").items()
         if facts.rows >= MIN_TRAINING_MATCHES and 0 < facts.wins < facts.rows
     }
-
-    def fit_before(month):
-        facts = folds[month]
-        model = LOGISTIC.fit(matches.where(F.col("month") < day_literal(month)), facts)
-        return month, facts.rows, facts.rating_fill, model.intercept, model.weights
-
+    weights = fit_folds(matches, {month: facts.rating_fill for month, facts in folds.items()})
     models = small_table(
-        spark,
-        map_concurrently(spark, fit_before, sorted(folds, reverse=True), _CONCURRENT_FITS),
-        "month date, train_rows bigint, rating_fill double, intercept double, weights array<double>",
+        features.sparkSession,
+        ((month, facts.rows, facts.rating_fill, weights[month]) for month, facts in folds.items()),
+        "month date, train_rows bigint, rating_fill double, weights array<double>",
     )
+
     # With the coefficients joined to their month, one scan scores every month.
-    margin = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(FEATURES))
+    margin = " + ".join(f"weights[{index}] * {term}" for index, term in enumerate(("1", *FEATURES)))
     scored = (
         matches.join(models, "month")
         .withColumn("rating_diff", F.coalesce("rating_diff", "rating_fill"))
-        .withColumn("probability", F.expr(f"1 / (1 + exp(-(intercept + {margin})))"))
+        .withColumn("probability", F.expr(f"1 / (1 + exp(-({margin})))"))
     )
     return (
         scored.rollup("month")
