@@ -108,17 +108,24 @@ def check_pathway(raw: RawRelease, thresholds: Thresholds = Thresholds()) -> Dat
         .groupBy("country_code")
         .agg(F.count("*").alias("rated"), F.count("confidence_score").alias("selectable"))
     )
+    country_count, cohort_count = len(TARGET_COUNTRIES), len(TARGET_COUNTRIES) * len(TARGET_DIVISIONS)
+
+    def depth(rule: str, size: str, enough: int, targets: int) -> Criterion:
+        if thresholds.require_every_cohort:
+            return Criterion(rule, "PATHWAY", f"{targets} - count_if({size} >= {enough})", "<=", 0)
+        return _no_thin_cohort(rule, "PATHWAY", size, enough)
+
     return union_all(
         [
             _judge(
                 countries,
-                _no_thin_cohort("ranking", "PATHWAY", "rated", thresholds.min_ranked_players),
-                _no_thin_cohort("player_selection", "PATHWAY", "selectable", thresholds.min_selectable_players),
+                depth("ranking", "rated", thresholds.min_ranked_players, country_count),
+                depth("player_selection", "selectable", thresholds.min_selectable_players, country_count),
             ),
             _judge(
                 candidate_team_depth(raw, thresholds).where("is_target"),
-                _no_thin_cohort("team_selection", "PATHWAY", "candidate_teams", thresholds.min_candidate_teams),
-                _no_thin_cohort("tournament", "PATHWAY", "active_teams", thresholds.min_candidate_teams),
+                depth("team_selection", "candidate_teams", thresholds.min_candidate_teams, cohort_count),
+                depth("tournament", "active_teams", thresholds.min_candidate_teams, cohort_count),
             ),
             _judge(
                 complete_teams(raw),

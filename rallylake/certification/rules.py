@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +17,7 @@ from rallylake.certification.thresholds import Thresholds
 from rallylake.concurrency import concurrently
 from rallylake.errors import RallylakeError
 from rallylake.sources.catalog import RELATIONS, SOURCES
-from rallylake.sources.inventory import Inventory
+from rallylake.sources.inventory import Inventory, read_manifest
 from rallylake.sources.lake import is_release_name
 from rallylake.sources.release import RawRelease
 
@@ -35,21 +35,18 @@ class Baselines:
     peers: Sequence[str] = ()
 
 
-def inventory_rules(release: str, inventory: Inventory, manifest: Mapping[str, int] | None) -> list[RuleResult]:
+def inventory_rules(release: str, inventory: Inventory) -> list[RuleResult]:
     """Is the delivery complete and as its manifest describes it?"""
     offenders = {
         "release_name": [] if is_release_name(release) else [release],
-        "folder_exists": [] if inventory.folder_exists else ["the delivery folder is missing"],
+        "folder_exists": [] if inventory.folder.exists() else [inventory.folder.path],
         "sources_present": inventory.missing,
         "sources_single": inventory.delivered_twice,
         "sources_readable": inventory.unreadable,
         "sources_not_empty": inventory.empty,
     }
-    if manifest is not None:
-        statuses = {name: inventory.status(name, claimed) for name, claimed in manifest.items()}
-        offenders["manifest"] = [name for name, status in statuses.items() if status == "COUNT_MISMATCH"]
     results = [_result(rule, "INVENTORY", not names, ", ".join(names)) for rule, names in offenders.items()]
-    return results if manifest is not None else [*results, _absent("manifest", "INVENTORY", "manifest")]
+    return results + _guarded("manifest", ["INVENTORY"], lambda: [_manifest_rule(inventory)])
 
 
 def content_rules(inventory: Inventory, thresholds: Thresholds) -> list[RuleResult]:
@@ -119,6 +116,14 @@ def regression_rules(
     return _guarded("snapshot", ["REGRESSION"], evaluate)
 
 
+def _manifest_rule(inventory: Inventory) -> RuleResult:
+    manifest = read_manifest(inventory.folder)
+    if manifest is None:
+        return _absent("manifest", "INVENTORY", "manifest")
+    wrong = [name for name, claimed in manifest.items() if inventory.status(name, claimed) == "COUNT_MISMATCH"]
+    return _result("manifest", "INVENTORY", not wrong, ", ".join(wrong))
+
+
 def _quality_signal(results: Iterable[RuleResult], thresholds: Thresholds) -> RuleResult:
     """A release should be dirty enough to exercise the conform rules, but not broken throughout."""
     outcomes = [result.status == "FAIL" for result in results if result.pillar == "STRUCTURE"]

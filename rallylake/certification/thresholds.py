@@ -24,6 +24,8 @@ class Thresholds:
     min_selectable_players: int = 7
     min_repeat_partnerships: int = 5
     min_candidate_teams: int = 3
+    # Whether a target cohort with nobody in it fails the pathway rules, as a thin one does.
+    require_every_cohort: bool = False
 
     # Share of structure rules that may fail while the faults still count as ordinary dirt.
     max_structure_failure_rate: float = 0.25

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -31,65 +32,92 @@ log = logging.getLogger("rallylake")
 JOB_FAILED, CHECK_FAILED = 1, 3
 _SHOWN_ROWS = 200
 
+_OPTIONS = {
+    "--output": {"required": True, "help": "folder or URI that holds the tables of all releases"},
+    "--release": {"default": DEFAULT_RELEASE, "help": "name of the release (default: %(default)s)"},
+    "--database": {"help": "afterwards, register the release's tables in this catalog database"},
+    "--source": {"required": True, "help": "folder with the delivered Parquet files"},
+    "--as-of": {"type": date.fromisoformat, "help": "leave out matches after this day"},
+    "--scenario": {"choices": SCENARIOS, "default": Method().scenario, "help": "weights of the team components"},
+    "--details": {"action": "store_true", "help": "also publish the workings behind the scores"},
+    "--profile": {"choices": PROFILES, "default": "development", "help": "which thresholds apply"},
+    "--source-snapshot": {"help": "the sender's own snapshot of this release"},
+    "--prior-snapshot": {"help": "snapshot of the release before"},
+    "--peer-snapshot": {"action": "append", "default": [], "help": "a snapshot whose schemas must match"},
+    "--strict": {"action": "store_true", "help": "close the gate on warnings too"},
+}
+_LAKE_OPTIONS = ("--output", "--release", "--database")
+_GOLD_OPTIONS = ("--as-of", "--scenario", "--details")
+_RULE_OPTIONS = ("--profile", "--source-snapshot", "--prior-snapshot", "--peer-snapshot", "--strict")
+
+
+class Job(NamedTuple):
+    """``fails_when`` is SQL for the rows of the job's summary that make it a failed check."""
+
+    purpose: str
+    run: Callable[[Lake, Namespace], DataFrame]
+    options: tuple[str, ...] = ()
+    fails_when: str = "false"
+
+
+def _certify(lake: Lake, given: Namespace) -> DataFrame:
+    baselines = Baselines(given.source_snapshot, given.prior_snapshot, given.peer_snapshot)
+    return certify(lake, given.source, baselines, PROFILES[given.profile], given.strict)
+
+
+def _gold(lake: Lake, given: Namespace) -> DataFrame:
+    return build_gold(lake, given.as_of, Method(given.scenario), given.details)
+
+
+def _refresh(lake: Lake, given: Namespace) -> DataFrame:
+    return refresh(lake, given.source, given.as_of, Method(given.scenario), given.details)
+
+
+def _inventory(lake: Lake, given: Namespace) -> DataFrame:
+    return check_inventory(lake.spark, given.source)
+
+
+def _diagnose(lake: Lake, given: Namespace) -> DataFrame:
+    return diagnose_team_identity(lake, given.source)
+
+
+JOBS = {
+    "inventory": Job("check a delivery's files", _inventory, ("--source",), "status NOT IN ('OK', 'UNEXPECTED')"),
+    "certify": Job("judge a delivery and apply the gate", _certify, ("--source", *_RULE_OPTIONS), "NOT gate_open"),
+    "bronze": Job("load a delivery", lambda lake, given: ingest(lake, given.source), ("--source",)),
+    "silver": Job("conform the loaded tables", lambda lake, _: build_silver(lake)),
+    "gold": Job("build the analytical products", _gold, _GOLD_OPTIONS),
+    "refresh": Job("run bronze, silver and gold", _refresh, ("--source", *_GOLD_OPTIONS)),
+    "audit-silver": Job("audit the silver tables", lambda lake, _: audit_silver(lake), fails_when="finding = 'ERROR'"),
+    "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR'"),
+    "diagnose": Job("trace lost team ids", _diagnose, ("--source",)),
+    "status": Job("list the finished runs", lambda lake, _: run_statuses(lake)),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print its summary. Returns 0, :data:`JOB_FAILED`, or :data:`CHECK_FAILED` for a failed check."""
-    options = _parser().parse_args(arguments)
+    """Run one job and print its summary. Returns 0, :data:`JOB_FAILED` or :data:`CHECK_FAILED`."""
+    given = _parser().parse_args(arguments)
+    job = JOBS[given.job]
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        lake = Lake(build_session(), options.output, options.release)
-        summary: DataFrame = options.run(lake, options)
+        lake = Lake(build_session(), given.output, given.release)
+        summary = job.run(lake, given)
     except RallylakeError as error:
         log.error("%s", error)
         return JOB_FAILED
-    if options.database:
-        register_tables(lake, options.database)
+    if given.database:
+        register_tables(lake, given.database)
     summary.show(_SHOWN_ROWS, truncate=False)
-    return 0 if summary.where(options.fails_when).isEmpty() else CHECK_FAILED
-
-
-def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--output", required=True, help="folder or URI that holds the tables of all releases")
-    lake.add_argument("--release", default=DEFAULT_RELEASE, help="name of the release (default: %(default)s)")
-    lake.add_argument("--database", help="afterwards, register the release's tables in this catalog database")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder with the delivered Parquet files")
-    method = argparse.ArgumentParser(add_help=False)
-    method.add_argument("--as-of", type=date.fromisoformat, help="leave out matches after this day")
-    method.add_argument("--scenario", choices=SCENARIOS, default=Method().scenario)
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--profile", choices=PROFILES, default="development", help="which thresholds apply")
-    rules.add_argument("--source-snapshot", help="the sender's own snapshot of this release")
-    rules.add_argument("--prior-snapshot", help="snapshot of the release before")
-    rules.add_argument("--peer-snapshot", action="append", default=[], help="snapshot whose schemas must match")
-    rules.add_argument("--strict", action="store_true", help="close the gate on warnings too")
-
-    parser = argparse.ArgumentParser(prog="rallylake")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def job(name: str, summary: str, groups: list, run, fails_when: str = "false") -> None:
-        jobs.add_parser(name, help=summary, parents=[lake, *groups]).set_defaults(run=run, fails_when=fails_when)
-
-    def run_certify(lake: Lake, o: argparse.Namespace) -> DataFrame:
-        baselines = Baselines(o.source_snapshot, o.prior_snapshot, o.peer_snapshot)
-        return certify(lake, o.source, baselines, PROFILES[o.profile], o.strict)
-
-    def run_inventory(lake: Lake, o: argparse.Namespace) -> DataFrame:
-        return check_inventory(lake.spark, o.source)
-
-    def run_refresh(lake: Lake, o: argparse.Namespace) -> DataFrame:
-        return refresh(lake, o.source, o.as_of, Method(o.scenario))
-
-    job("inventory", "check a delivery's files", [source], run_inventory, "status NOT IN ('OK', 'UNEXPECTED')")
-    job("certify", "judge a delivery and apply the release gate", [source, rules], run_certify, "NOT gate_open")
-    job("bronze", "load a delivery", [source], lambda lake, o: ingest(lake, o.source))
-    job("silver", "conform the loaded tables", [], lambda lake, o: build_silver(lake))
-    job("gold", "build the products", [method], lambda lake, o: build_gold(lake, o.as_of, Method(o.scenario)))
-    job("refresh", "run bronze, silver and gold", [source, method], run_refresh)
-    job("audit-silver", "audit the silver tables", [], lambda lake, o: audit_silver(lake), "finding = 'ERROR'")
-    job("audit-gold", "audit the products", [], lambda lake, o: audit_gold(lake), "finding = 'ERROR'")
-    job("diagnose", "trace lost team ids", [source], lambda lake, o: diagnose_team_identity(lake, o.source))
-    job("status", "list the finished runs", [], lambda lake, o: run_statuses(lake))
+    return 0 if summary.where(job.fails_when).isEmpty() else CHECK_FAILED
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rallylake")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=job.purpose)
+        for option in (*_LAKE_OPTIONS, *job.options):
+            command.add_argument(option, **_OPTIONS[option])
     return parser

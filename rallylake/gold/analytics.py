@@ -95,194 +95,198 @@ class Analytics:
     # Entities
 
     @shared
-    def matches(self):
+    def matches(self) -> DataFrame:
         rows = self.release.table("matches").selectExpr("id AS match_id", "match_date", "batch_id", "winning_team_id")
         if self._cutoff:
             return rows.where(F.isnull("match_date") | (F.col("match_date") <= day_literal(self._cutoff.day)))
         return rows
 
     @shared
-    def players(self):
+    def players(self) -> DataFrame:
         return self.release.table("players").select(
             "player_id", "name", "gender", "country", "home_region_id", "rating", "confidence_score", "player_status"
         )
 
     @lazy
-    def located_players(self):
+    def located_players(self) -> DataFrame:
         return with_home_region(*self.inputs(self.players, "regions"))
 
     @shared
-    def teams(self):
+    def teams(self) -> DataFrame:
         return self.release.table("teams").selectExpr(
             "id AS team_id", "country", "category", "team_type", "team_status", "formation_date", "dissolution_date"
         )
 
     @lazy
-    def membership_overlaps(self):
+    def membership_overlaps(self) -> DataFrame:
         return views.membership_overlaps(self.release)
 
     # Match facts
 
     @shared
-    def lineups(self):
+    def lineups(self) -> DataFrame:
         return matches.side_lineups(*self.inputs("match_sides", "match_players"))
 
     @shared
-    def game_totals(self):
+    def game_totals(self) -> DataFrame:
         return matches.game_totals(self.release.table("match_games"))
 
     @lazy
-    def judged_matches(self):
+    def judged_matches(self) -> DataFrame:
         return matches.judge_matches(*self.inputs(self.matches, self.lineups, self.game_totals))
 
     @shared
-    def played_matches(self):
+    def played_matches(self) -> DataFrame:
         return self.judged_matches().where("status = 'PLAYED'").drop("status")
 
     @lazy
-    def match_sides(self):
+    def match_sides(self) -> DataFrame:
         return matches.match_sides(self.played_matches())
 
     @lazy
-    def player_matches(self):
+    def player_matches(self) -> DataFrame:
         return matches.player_matches(self.played_matches())
 
     @shared
-    def resolve_side_teams(self):
+    def resolve_side_teams(self) -> DataFrame:
         return resolution.resolve_side_teams(*self.inputs(self.lineups, self.matches, self.teams, "team_memberships"))
 
     @shared
-    def resolved_sides(self):
+    def resolved_sides(self) -> DataFrame:
         sides, resolved = self.inputs(self.match_sides, self.resolve_side_teams)
         return sides.join(resolved.select("side_id", "resolved_team_id", "attributable"), "side_id")
 
     # Ratings
 
     @lazy
-    def rated_matches(self):
+    def rated_matches(self) -> DataFrame:
         return ratings.rate_matches(*self.inputs(self.played_matches, "batches"), self.method.ratings)
 
     @lazy
-    def rating_events(self):
+    def rating_events(self) -> DataFrame:
         return ratings.rating_events(self.rated_matches())
 
     @shared
-    def rating_history(self):
+    def rating_history(self) -> DataFrame:
         return ratings.rating_history(self.rated_matches())
 
     @lazy
-    def standings(self):
+    def standings(self) -> DataFrame:
         players, history, as_of = self.inputs(self.players, self.rating_history, self.as_of)
         return ratings.player_standings(players, history, as_of, self.method.ratings)
 
     @lazy
-    def current_ratings(self):
+    def current_ratings(self) -> DataFrame:
         return ratings.current_ratings(self.standings())
 
     @shared
-    def player_activity(self):
+    def player_activity(self) -> DataFrame:
         return ratings.player_activity(*self.inputs(self.players, self.player_matches, self.as_of))
 
     @lazy
-    def rating_reliability(self):
+    def rating_reliability(self) -> DataFrame:
         return ratings.rating_reliability(*self.inputs(self.player_activity, self.as_of))
 
     # Features
 
     @lazy
-    def player_form_features(self):
+    def player_form_features(self) -> DataFrame:
         return player_features.form_features(*self.inputs(self.players, self.player_matches, self.as_of))
 
     @lazy
-    def player_consistency(self):
+    def player_consistency(self) -> DataFrame:
         return player_features.consistency(*self.inputs(self.players, self.player_matches, self.as_of))
 
     @lazy
-    def player_partner_context(self):
+    def player_partner_context(self) -> DataFrame:
         return player_features.partner_context(*self.inputs(self.players, self.player_matches, self.as_of))
 
     @shared
-    def assessment_trends(self):
+    def assessment_trends(self) -> DataFrame:
         return player_features.assessment_trends(*self.inputs(self.players, "assessments", self.as_of))
 
     @lazy
-    def player_development(self):
+    def player_development(self) -> DataFrame:
         return player_features.development(
             *self.inputs(self.assessment_trends, self.rating_history, "registrations", self.as_of)
         )
 
     @lazy
-    def team_form_features(self):
+    def team_form_features(self) -> DataFrame:
         return team_features.form_features(*self.inputs(self.teams, self.resolved_sides, self.as_of))
 
     @shared
-    def team_form(self):
+    def team_form(self) -> DataFrame:
         return career_with_recent(self.team_form_features(), self.as_of().key("team_id"))
 
     @lazy
-    def partnership_effectiveness(self):
+    def partnership_effectiveness(self) -> DataFrame:
         return team_features.partnership_effectiveness(
             *self.inputs(self.resolved_sides, self.player_activity, self.as_of)
         )
 
     @shared
-    def player_data_confidence(self):
+    def player_data_confidence(self) -> DataFrame:
         needed = self.located_players, self.resolved_sides, "registrations", self.assessment_trends
         return confidence.player_confidence(*self.inputs(*needed, self.as_of, self.release_date))
 
     @lazy
-    def team_data_confidence(self):
+    def team_data_confidence(self) -> DataFrame:
         needed = self.teams, self.resolved_sides, self.membership_overlaps, self.team_form
         return confidence.team_confidence(*self.inputs(*needed, self.as_of, self.release_date))
 
     # Predictions
 
     @lazy
-    def forecasts(self):
+    def forecasts(self) -> DataFrame:
         return predictions.rating_forecasts(self.played_matches(), self.method)
 
     @lazy
-    def split_forecasts(self):
+    def split_forecasts(self) -> DataFrame:
         return predictions.split_by_time(*self.inputs(self.forecasts, "batches"), self.method.train_fraction)
 
     @lazy
-    def baseline_predictions(self):
+    def baseline_predictions(self) -> DataFrame:
         return self.split_forecasts().drop("rating_diff")
 
     @lazy
-    def match_training_set(self):
+    def match_training_set(self) -> DataFrame:
         return predictions.training_set(*self.inputs(self.split_forecasts, self.team_form))
 
     @lazy
-    def model_metrics(self):
+    def model_metrics(self) -> DataFrame:
         return predictions.model_metrics(self.baseline_predictions())
 
+    @lazy
+    def calibration_bands(self) -> DataFrame:
+        return predictions.calibration_bands(self.baseline_predictions())
+
     # Player scores
 
     @shared
-    def match_measures(self):
+    def match_measures(self) -> DataFrame:
         needed = self.player_form_features, self.player_consistency, self.rating_reliability
         return player_scores.match_measures(*self.inputs(*needed, self.as_of))
 
     @lazy
-    def player_percentiles(self):
+    def player_percentiles(self) -> DataFrame:
         needed = self.located_players, self.standings, self.player_development, self.match_measures
         return player_scores.percentiles(*self.inputs(*needed, self.as_of))
 
     @shared
-    def player_scorecards(self):
+    def player_scorecards(self) -> DataFrame:
         needed = self.player_percentiles, self.player_data_confidence
         return player_scores.scorecards(*self.inputs(*needed, self.as_of), self.method)
 
     @lazy
-    def national_rankings(self):
+    def national_rankings(self) -> DataFrame:
         needed = self.player_scorecards, self.players, self.standings
         return player_scores.national_rankings(*self.inputs(*needed, self.as_of))
 
     # Team selection
 
     @shared
-    def team_eligibility(self):
+    def team_eligibility(self) -> DataFrame:
         teams, memberships, form, reliability, players = self.inputs(
             self.teams, self.membership_overlaps, self.team_form, self.rating_reliability, self.located_players
         )
@@ -290,37 +294,37 @@ class Analytics:
         return team_scores.eligibility(teams, memberships, form, selectable, self.as_of())
 
     @shared
-    def team_signals(self):
+    def team_signals(self) -> DataFrame:
         measures = self.team_eligibility, self.partnership_effectiveness, self.forecasts
         signals = self.team_form, self.team_data_confidence, self.resolve_side_teams
         return team_scores.team_signals(*self.inputs(*measures, *signals, self.as_of))
 
     @shared
-    def placed_teams(self):
-        measured = team_scores.with_player_signals(*self.inputs(self.team_signals, self.player_scorecards, self.as_of))
-        return team_scores.place_among_peers(measured, self.as_of())
+    def placed_teams(self) -> DataFrame:
+        signals, cards, as_of = self.inputs(self.team_signals, self.player_scorecards, self.as_of)
+        return team_scores.place_among_peers(team_scores.with_player_signals(signals, cards, as_of, self.method), as_of)
 
     @lazy
-    def team_score_components(self):
+    def team_score_components(self) -> DataFrame:
         return self.placed_teams().select(*self.as_of().key("team_id"), *TEAM_COMPONENTS)
 
     @lazy
-    def team_scorecards(self):
+    def team_scorecards(self) -> DataFrame:
         return team_scores.scorecards(self.placed_teams(), self.as_of(), self.method)
 
     @lazy
-    def team_candidates(self):
+    def team_candidates(self) -> DataFrame:
         return selection.candidates(self.team_scorecards(), self.as_of(), self.method.seats)
 
     @lazy
-    def team_recommendations(self):
+    def team_recommendations(self) -> DataFrame:
         return selection.recommendations(self.team_scorecards(), self.as_of(), self.method.seats)
 
     @lazy
-    def selection_sensitivity(self):
+    def selection_sensitivity(self) -> DataFrame:
         return selection.sensitivity(self.placed_teams(), self.as_of(), self.method.seats)
 
     @lazy
-    def recommendation_explanations(self):
+    def recommendation_explanations(self) -> DataFrame:
         needed = self.team_recommendations, self.placed_teams, self.selection_sensitivity
         return selection.explanations(*self.inputs(*needed, self.as_of))

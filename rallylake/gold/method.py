@@ -63,10 +63,18 @@ class Seats:
 
 @dataclass(frozen=True)
 class Method:
+    """Everything that a run may vary.
+
+    Attributes:
+        side_confidence_scale: factor on the confidence of a team's side attribution. That runs from 0 to 1 while the
+            other confidence signals run to 100, so by default it lowers every team's blend; 100 levels them.
+    """
+
     scenario: str = "BALANCED"
     ratings: RatingRules = RatingRules()
     seats: Seats = Seats()
     train_fraction: float = 0.8
+    side_confidence_scale: float = 1.0
     player_weights: Mapping[str, float] = field(default_factory=PLAYER_WEIGHTS.copy)
     potential_weights: Mapping[str, float] = field(default_factory=POTENTIAL_WEIGHTS.copy)
 

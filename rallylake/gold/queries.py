@@ -143,7 +143,7 @@ def model_metrics(spark: SparkSession, source_dir: str, lake: Lake | None = None
 
 def calibration_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the baseline's win chances match the observed win rates."""
-    return predictions.calibration_bands(_analytics(spark, source_dir).baseline_predictions())
+    return _analytics(spark, source_dir).calibration_bands()
 
 
 def rating_baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,13 +232,13 @@ def _analytics(spark: SparkSession, source_dir: str) -> Analytics:
 
 
 def _publish(spark: SparkSession, source_dir: str, lake: Lake | None, name: str) -> DataFrame:
-    lake, product = lake or Lake(spark), PRODUCTS[name]
+    analytics, lake, product = _analytics(spark, source_dir), lake or Lake(spark), PRODUCTS[name]
 
     def publish(rows: DataFrame) -> DataFrame:
         publish_product(lake, product, rows, analytics, Lineage(name, lake.release))
         return read_product(lake, product)
 
-    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), sinks={name: publish})
+    analytics.sinks[name] = publish
     with scratch_scope(spark):
         published, _ = analytics.inputs(getattr(analytics, name), analytics.as_of)
     return published

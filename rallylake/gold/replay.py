@@ -6,8 +6,8 @@ and each group is replayed in order by one task while the other groups run besid
 
 Over a long history most players end up linked. A group that is too large for one task is cut into consecutive
 stretches of time, called *steps*. Within a short stretch play is local and falls apart into many small groups again.
-Steps run one after another, each starting from the standings that the earlier ones wrote. However the work is cut, the
-result is the same as that of one sequential pass.
+Steps run one after another, and each hands its players' standings on to the step in which they play next. However the
+work is cut, the result is the same as that of one sequential pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from bisect import bisect
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.concurrency import concurrently
@@ -25,12 +25,15 @@ from rallylake.gold.method import RatingRules
 from rallylake.operators.components import connected_components
 from rallylake.operators.joins import lookup, union_all
 from rallylake.operators.ordering import RowNumber, ordered_window
-from rallylake.sources.scratch import materialize, scratch_location
+from rallylake.sources.files import Folder
+from rallylake.sources.scratch import materialize, scratch_location, small_table
 
 PLAY_ORDER = ["match_date", "batch_sequence", "batch_id", "match_id"]
 
 _CUTS = 8
 _STEP_RANGE = _CUTS**20
+_MATCH_COLUMNS = [*PLAY_ORDER, "winner", "players"]
+_STANDING_SCHEMA = "group long, player_id long, rating double, match_count long"
 _MATCH_SCHEMA = "match_date date, batch_sequence int, batch_id long, match_id long, winner int, players array<long>"
 _RATED_SCHEMA = (
     f"{_MATCH_SCHEMA}, expected double, k_factor double, "
@@ -46,15 +49,21 @@ def replay_matches(matches: DataFrame, rules: RatingRules) -> DataFrame:
     """
     spark = matches.sparkSession
     grouped, steps = plan_steps(matches, rules.matches_per_task)
-    folder = scratch_location(spark, "ratings")
-    standings = None
+    folder = Folder(spark, scratch_location(spark, "ratings"))
+    routes = materialize(_routes(grouped), "rating-routes", partition_by="step") if len(steps) > 1 else None
+
+    def read(schema: str, *names: str) -> DataFrame:
+        paths = [folder.child(name) for name in names if folder.exists(name)]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
     for step in steps:
-        due = grouped.where(F.col("step") == step)
-        _replay_step(due, standings, rules).write.parquet(f"{folder}/step-{step}")
+        is_due = F.col("step") == step
+        standings = read(_STANDING_SCHEMA, f"standings/next_step={step}")
+        _replay_step(grouped.where(is_due), standings, rules).write.parquet(folder.child(f"step-{step}"))
         if step != steps[-1]:
-            rated = spark.read.schema(_RATED_SCHEMA).parquet(f"{folder}/step-{step}")
-            standings = materialize(_standings_after(rated, standings), "standings")
-    return spark.read.schema(_RATED_SCHEMA).parquet(*(f"{folder}/step-{step}" for step in steps))
+            handed_over = _hand_over(read(_RATED_SCHEMA, f"step-{step}"), routes.where(is_due))
+            handed_over.write.partitionBy("next_step").mode("append").parquet(folder.child("standings"))
+    return read(_RATED_SCHEMA, *(f"step-{step}" for step in steps))
 
 
 def linked_players(matches: DataFrame) -> DataFrame:
@@ -96,25 +105,27 @@ def _with_groups(matches: DataFrame) -> DataFrame:
     return lookup(keyed, linked_players(matches), ["player_id", "step"], "inner").drop("player_id")
 
 
-def _standings_after(rated: DataFrame, before: DataFrame | None) -> DataFrame:
-    results = rated.selectExpr("inline(arrays_zip(players, post_ratings, match_counts))")
-    known = results.toDF("player_id", "rating", "match_count")
-    if before is not None:
-        known = known.unionByName(before)
-    return known.groupBy("player_id").agg(
-        F.max_by("rating", "match_count").alias("rating"), F.max("match_count").alias("match_count")
+def _routes(grouped: DataFrame) -> DataFrame:
+    """For each player and step, the step and group in which they play next."""
+    visits = grouped.select("step", "group", F.explode("players").alias("player_id")).distinct()
+    career = Window.partitionBy("player_id").orderBy("step")
+    onward = visits.withColumns({"next_step": F.lead("step").over(career), "group": F.lead("group").over(career)})
+    return onward.where("next_step IS NOT NULL")
+
+
+def _hand_over(rated: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each player's standing after a step, addressed to where they play next. No step reads idle players."""
+    results = rated.selectExpr("inline(arrays_zip(players, post_ratings, match_counts)) AS (player_id, after, played)")
+    standings = results.groupBy("player_id").agg(
+        F.max_by("after", "played").alias("rating"), F.max("played").alias("match_count")
     )
+    return standings.join(routes.drop("step"), "player_id").hint("rebalance", "next_step")
 
 
-def _replay_step(due: DataFrame, standings: DataFrame | None, rules: RatingRules) -> DataFrame:
+def _replay_step(due: DataFrame, standings: DataFrame, rules: RatingRules) -> DataFrame:
     """Send each group to one task: first the standings of its players, which have no date, then its matches."""
-    if standings is None:
-        rows = due.selectExpr("*", "bigint(NULL) AS player_id", "double(NULL) AS rating", "bigint(NULL) AS match_count")
-    else:
-        entrants = due.select("group", F.explode("players").alias("player_id")).distinct()
-        rows = due.unionByName(entrants.join(standings, "player_id"), allowMissingColumns=True)
-    columns = [*PLAY_ORDER, "winner", "players", "group", "player_id", "rating", "match_count"]
-    ordered = rows.select(*columns).repartition("group").sortWithinPartitions("group", *PLAY_ORDER)
+    rows = due.select("group", *_MATCH_COLUMNS).unionByName(standings, allowMissingColumns=True)
+    ordered = rows.repartition("group").sortWithinPartitions("group", *PLAY_ORDER)
     return ordered.mapInArrow(_replay_task(rules), _RATED_SCHEMA)
 
 
@@ -158,7 +169,7 @@ def _replay_task(rules: RatingRules):
             table = np.array(results).reshape(-1, 14)
             yield pa.RecordBatch.from_pydict(
                 {
-                    **{name: matches[name] for name in (*PLAY_ORDER, "winner", "players")},
+                    **{name: matches[name] for name in _MATCH_COLUMNS},
                     "expected": table[:, 0],
                     "k_factor": table[:, 1],
                     "pre_ratings": per_player(table[:, 2::3]),

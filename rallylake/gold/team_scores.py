@@ -15,8 +15,7 @@ from rallylake.gold.team_features import MIN_TEAM_MATCHES
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.percentiles import rank_percentiles
 
-# Weights of the signals behind a team's confidence. The last one runs from 0 to 1 and the others from 0 to 100, so
-# having resolved sides lowers the blend; the method defines it that way.
+# Weights of the signals behind a team's confidence.
 CONFIDENCE_WEIGHTS = {"reliability": 0.30, "player_confidence": 0.25, "data_confidence": 0.25, "side_confidence": 0.20}
 
 MAX_PENALTY = 40.0
@@ -112,14 +111,15 @@ def team_signals(
     )
 
 
-def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf) -> DataFrame:
+def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
     """Add the pair's mean ``player_strength``, the team's blended ``confidence`` and its ``penalty`` for risks."""
     for player in _PLAYERS:
         card = player_cards.selectExpr(
             *as_of.key(f"player_id AS {player}"), f"current_score AS {player}_score", f"confidence AS {player}_trust"
         )
         signals = lookup(signals, card, as_of.key(player))
-    means = {
+    prepared = {
+        "side_confidence": F.col("side_confidence") * method.side_confidence_scale,
         "player_strength": blend({f"{player}_score": 1.0 for player in _PLAYERS}),
         "player_confidence": blend({f"{player}_trust": 1.0 for player in _PLAYERS}),
     }
@@ -130,7 +130,7 @@ def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf
         F.expr("if(member_count = 2 AND NOT has_overlap AND evidence <> 'NONE' AND attributable, 0, 15)"),
     )
     return (
-        signals.withColumns(means)
+        signals.withColumns(prepared)
         .withColumn("confidence", blend(CONFIDENCE_WEIGHTS))
         .select(
             *as_of.key("team_id"),

@@ -9,7 +9,7 @@ from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import Thresholds
 from rallylake.concurrency import concurrently
 from rallylake.plans.runs import Run
-from rallylake.sources.inventory import read_manifest, take_inventory
+from rallylake.sources.inventory import take_inventory
 from rallylake.sources.lake import Lake
 from rallylake.sources.scratch import scratch_scope, small_table
 
@@ -38,7 +38,7 @@ def certify(
         inventory = take_inventory(spark, source_dir)
         families = concurrently(
             spark,
-            lambda: rules.inventory_rules(lake.release, inventory, read_manifest(spark, source_dir)),
+            lambda: rules.inventory_rules(lake.release, inventory),
             lambda: rules.content_rules(inventory, thresholds),
             lambda: rules.regression_rules(inventory.raw, snapshot_path, baselines, thresholds),
         )

@@ -11,7 +11,12 @@ GENDERS = {"M": ("MALE",), "F": ("FEMALE",)}
 HANDS = {"LEFT": ("L",), "RIGHT": ("R",), "AMBIDEXTROUS": ("BOTH",)}
 PLAYER_STATUSES = {"ACTIVE": ("TRUE", "T", "YES", "Y", "1"), "INACTIVE": ("FALSE", "F", "NO", "N", "0")}
 TEAM_STATUSES = {"ACTIVE": (), "INACTIVE": ("DORMANT",), "DISSOLVED": ("RETIRED",)}
-DIVISIONS = {name: (f"{name}_DOUBLES",) for name in ("MENS", "WOMENS", "MIXED", "OPEN")}
+DIVISIONS = {
+    "MENS": ("MENS_DOUBLES",),
+    "WOMENS": ("WOMENS_DOUBLES",),
+    "MIXED": ("MIXED_DOUBLES",),
+    "OPEN": ("OPEN_DOUBLES",),
+}
 TEAM_TYPES = {"COMPETITIVE": (), "AD_HOC": ("AD HOC",), **DIVISIONS}
 
 _ID = Field("id", Kind.ID)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rallylake.certification import decision, snapshots, structure
+from rallylake.certification import decision, fitness, snapshots, structure
 from rallylake.certification.decision import RuleResult
 from rallylake.certification.queries import release_drift
 from rallylake.certification.rules import Baselines
@@ -62,12 +62,13 @@ def test_a_sound_release_agrees_with_its_manifest_and_snapshots(spark, lake, tmp
 def test_other_rules_still_run_without_a_source(lake, tmp_path):
     folder = Path(write_release(tmp_path / "delivery", sound_release(seed=4)))
     (folder / "match_games.parquet").rename(folder / "games.parquet")
+    (folder / "manifest.json").write_text("made up for the test: this is not JSON")
 
     pillars = records(certify(lake, str(folder)))
 
     statuses = rule_statuses(lake)
     assert len(pillars) == 8 and pillars[0]["decision"] == "REJECTED"
-    assert [statuses[rule] for rule in ("sources_present", "match_structure")] == ["FAIL", "FAIL"]
+    assert [statuses[rule] for rule in ("sources_present", "manifest", "match_structure")] == ["FAIL"] * 3
     assert [statuses[rule] for rule in ("primary_key:teams", "active_rate")] == ["PASS", "PASS"]
 
 
@@ -86,6 +87,13 @@ def test_decision_and_gate(spark, status, blocking, strict, outcome):
     assert scores.select("decision", "gate_open").collect() == [outcome] * 2
 
 
+def test_absent_cohorts_fail_only_if_every_cohort_is_required(spark, tmp_path):
+    without_womens_teams = RawRelease.from_folder(spark, write_release(tmp_path, sound_release(seed=4)))
+    for required, outcome in ((False, (0, "PASS")), (True, (2, "FAIL"))):
+        results = fitness.check_pathway(without_womens_teams, Thresholds(require_every_cohort=required))
+        assert results.where("rule = 'tournament'").select("observed", "status").collect() == [outcome]
+
+
 def test_schemas_may_widen_but_not_lose_or_retype_columns(spark):
     teams = spark.createDataFrame([], TEAMS.ddl).drop("team_type").withColumns(
         {"id": F.lit(1), "formation_date": F.current_date(), "team_status": F.lit(True), "extra": F.lit(0)}

@@ -1,43 +1,35 @@
 """Every analytical product against its plain SQL statement."""
 
 from collections import defaultdict
+from contextlib import nullcontext
 from functools import partial
 
 import pytest
 
-from rallylake.gold import monitoring, predictions, ratings, registry, resolution
+from rallylake import plain_sql
+from rallylake.gold import monitoring, queries
 from rallylake.gold.analytics import Analytics
-from rallylake.gold.products import PRODUCTS
-from rallylake.modeling.features import pre_match_features
+from rallylake.modeling.queries import pre_match_features
 from rallylake.sources.release import CleanRelease
 from tests.support import assert_same_rows, compute_all, records, stated
 
-UNPUBLISHED = (
-    "rating_reliability",
-    "player_consistency",
-    "player_partner_context",
-    "assessment_trends",
-    "player_percentiles",
-    "team_eligibility",
-    "team_score_components",
-)
-BUILDERS = {
-    **{name: getattr(Analytics, name) for name in (*reversed(PRODUCTS), *UNPUBLISHED)},
-    "resolve_side_teams": lambda a: a.resolve_side_teams().drop("match_date"),
-    "match_eligibility": lambda a: a.judged_matches().select("match_id", "status", "winner", "winner_stated"),
-    "team_resolution_summary": lambda a: resolution.resolution_summary(a.resolve_side_teams()),
-    "player_pools": lambda a: ratings.player_pools(a.played_matches()),
-    "monthly_rating_snapshots": lambda a: ratings.monthly_snapshots(a.rating_history(), a.as_of()),
-    "calibration_bands": lambda a: predictions.calibration_bands(a.baseline_predictions()),
-    "rating_baseline_comparison": lambda a: predictions.compare_rating_sources(a.split_forecasts(), a.rated_matches()),
-    "pre_match_features": lambda a: pre_match_features(a.split_forecasts(), a.player_matches()),
-}
 # Products with a column of free text, and the statement that gives their other columns.
 WITH_FREE_TEXT = {
     "player_data_confidence": ("player_confidence_scores", "limitations"),
     "team_data_confidence": ("team_confidence_scores", "limitations"),
     "recommendation_explanations": ("explanation_facts", "explanation"),
 }
+STATED = {
+    **{name: getattr(queries, name) for name in WITH_FREE_TEXT},
+    **{name: getattr(queries, name) for name in sorted(plain_sql.statement_files()) if hasattr(queries, name)},
+    "pre_match_features": pre_match_features,
+}
+OTHERS = (
+    queries.feature_coverage,
+    queries.approx_rating_quantiles,
+    queries.approx_active_players,
+    queries.constrained_roster_selection,
+)
 
 
 @pytest.fixture(scope="module", params=["small_dir", "messy_dir", "blank_dir"])
@@ -46,16 +38,17 @@ def source_dir(request):
 
 
 @pytest.fixture(scope="module")
-def analytics(spark, source_dir):
-    return Analytics(CleanRelease.from_folder(spark, source_dir))
-
-
-@pytest.fixture(scope="module")
-def results(analytics):
-    return compute_all({name: partial(build, analytics) for name, build in BUILDERS.items()})
+def results(spark, source_dir):
+    """Every query's rows. The queries share their intermediate tables here, instead of each building its own."""
+    shared = Analytics(CleanRelease.from_folder(spark, source_dir))
+    every_query = STATED | {query.__name__: query for query in OTHERS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "Analytics", lambda release: shared)
+        patch.setattr(queries, "scratch_scope", nullcontext)
+        return compute_all({name: partial(query, spark, source_dir) for name, query in every_query.items()})
 
 
-@pytest.mark.parametrize("name", BUILDERS)
+@pytest.mark.parametrize("name", STATED)
 def test_product_equals_its_statement(results, source_dir, name):
     statement, free_text = WITH_FREE_TEXT.get(name, (name, None))
     assert_same_rows(results[name].result(), stated(source_dir, statement), ignore=[free_text])
@@ -74,8 +67,8 @@ def test_critical_issues_are_described(results):
             assert row["limitations"] != "none" or row["critical_issues"] == 0
 
 
-def test_feature_coverage_counts_the_values_of_each_product(analytics, results):
-    for row in records(registry.feature_coverage(analytics)):
+def test_feature_coverage_counts_the_values_of_each_product(results):
+    for row in results["feature_coverage"].result():
         values = [
             entity[row["feature"]]
             for entity in results[row["product"]].result()
@@ -88,13 +81,13 @@ def test_feature_coverage_counts_the_values_of_each_product(analytics, results):
         assert row["null_when"] != "never" or present == values
 
 
-def test_rating_quantiles_are_within_their_rank_error(analytics, source_dir):
+def test_rating_quantiles_are_within_their_rank_error(results, source_dir):
     months = defaultdict(list)
     for slot in stated(source_dir, "dated_slots"):
         if slot["rating"] is not None:
             months[slot["match_date"].replace(day=1)].append(slot["rating"])
 
-    rows = records(monitoring.rating_quantiles(monitoring.dated_slots(analytics.release)))
+    rows = results["approx_rating_quantiles"].result()
 
     assert {row["match_month"] for row in rows} == set(months)
     for row in rows:
@@ -106,17 +99,33 @@ def test_rating_quantiles_are_within_their_rank_error(analytics, source_dir):
             assert sum(value <= row[name] for value in values) >= (quantile - 0.005) * len(values) - 1
 
 
-def test_active_player_estimates_are_close(analytics, source_dir):
+def test_active_player_estimates_are_close(results, source_dir):
     spans = defaultdict(list)
     for slot in stated(source_dir, "dated_slots"):
         if slot["player_id"] is not None and slot["region_id"] is not None:
             for span in (slot["match_date"].isoformat()[:7], "ALL"):
                 spans[slot["region_id"], span].append(slot["player_id"])
 
-    rows = records(monitoring.active_players(monitoring.dated_slots(analytics.release)))
+    rows = results["approx_active_players"].result()
 
     assert {(row["region_id"], row["time_span"]) for row in rows} == set(spans)
     for row in rows:
         players = spans[row["region_id"], row["time_span"]]
         assert row["slot_count"] == len(players)
         assert row["approx_players"] == pytest.approx(len(set(players)), rel=0.05)
+
+
+def test_the_roster_seats_recommended_teams_and_no_player_twice(results):
+    ranks = {row["team_id"]: row["team_rank"] for row in results["team_recommendations"].result()}
+    seated = [row for row in results["constrained_roster_selection"].result() if row["team_id"] is not None]
+    players = [row[name] for row in seated for name in ("player_one", "player_two")]
+    assert bool(seated) == bool(ranks) and len(set(players)) == len(players)
+    assert all(row["unconstrained_rank"] == ranks[row["team_id"]] for row in seated)
+
+
+def test_a_single_product_is_published_with_its_provenance(spark, small_dir, lake):
+    assert_same_rows(records(queries.match_sides(spark, small_dir, lake)), stated(small_dir, "match_sides"))
+
+    (as_of,) = stated(small_dir, "as_of_day")
+    provenance = {"release": "spring", "as_of_date": as_of["as_of_date"].isoformat(), "method_version": "1.0"}
+    assert provenance.items() <= lake.version("gold/match_sides").properties.items()
