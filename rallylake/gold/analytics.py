@@ -1,18 +1,20 @@
-"""How the analytical products of one release depend on each other."""
+"""Which function builds each analytical product, and from what."""
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.concurrency import concurrently, once
+from rallylake.concurrency import map_concurrently, once
 from rallylake.functions.calendar import day_literal
 from rallylake.gold import (
     confidence,
-    matches,
+    facts,
     player_features,
     player_scores,
     predictions,
@@ -22,309 +24,198 @@ from rallylake.gold import (
     team_features,
     team_scores,
 )
-from rallylake.gold.as_of import AsOf, career_with_recent
-from rallylake.gold.method import TEAM_COMPONENTS, Method
+from rallylake.gold.as_of import AsOf
+from rallylake.gold.method import Method
 from rallylake.silver import views
 from rallylake.silver.enrich import with_home_region
 from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import materialize
 
-Sink = Callable[[DataFrame], DataFrame]
-"""Stores a product's rows and returns them as stored."""
 
+class View:
+    """A result of ``build(*inputs)`` that is cheap to repeat, and so stays part of each reader's plan."""
 
-def _product(shared: bool):
-    def decorate(build: Callable[[Analytics], DataFrame]) -> Callable[[Analytics], DataFrame]:
-        @once
-        @functools.wraps(build)
-        def built(self: Analytics) -> DataFrame:
-            rows, name = build(self), build.__name__
-            if name in self.sinks:
-                return self.sinks[name](rows)
-            return materialize(rows, name) if shared else rows
+    def __init__(self, build: Callable, *inputs: View | Callable[[Analytics], object]):
+        self.build, self.inputs = build, inputs
 
-        return built
+    def __set_name__(self, owner, name: str):
+        self.name = name
 
-    return decorate
+    def __get__(self, analytics: Analytics | None, owner):
+        return self if analytics is None else partial(analytics.get, self)
 
 
-lazy = _product(shared=False)
-shared = _product(shared=True)
+class Costly(View):
+    """Written to scratch space if it has several readers."""
 
 
-class Analytics:
-    """One method per product. Calling it builds the product, and whatever it needs, once.
+class Stored(View):
+    """Always written: its reader scans it repeatedly, or would otherwise not start it until the ratings are done."""
 
-    A ``shared`` product has several readers and is written to scratch space; a ``lazy`` one stays part of its reader's
-    plan. Inputs that do not depend on each other are built side by side.
 
-    Args:
-        release: the entities to analyse.
-        as_of: leaves out later matches. By default, the day of the latest match.
-        sinks: where to store products, by name. Dependents then read the stored rows.
-    """
+class Settled(View):
+    """Computed by the time ``build`` returns."""
 
-    def __init__(
-        self,
-        release: CleanRelease,
-        as_of: AsOf | None = None,
-        method: Method = Method(),
-        sinks: Mapping[str, Sink] | None = None,
-    ):
-        self.release = release
-        self.method = method
-        self.sinks = dict(sinks or {})
-        self._cutoff = as_of
 
-    def inputs(self, *needed: Callable | str) -> list:
-        """Build products, and open entities given by name, side by side."""
-        actions = (functools.partial(self.release.table, item) if isinstance(item, str) else item for item in needed)
-        return concurrently(self.release.spark, *actions)
+def _entity(name: str) -> Callable[[Analytics], DataFrame]:
+    return lambda analytics: analytics.release.table(name)
 
-    @once
-    def as_of(self) -> AsOf:
-        return self._cutoff or AsOf(self.matches().agg(F.max("match_date")).first()[0])
 
-    @once
-    def release_date(self) -> Column:
-        """The month of the latest batch; with a chosen as-of day, of the latest batch by then."""
-        if self._cutoff:
-            return self._cutoff.latest(self.release.table("batches"), "batch_date")
-        return day_literal(self.release.release_date())
-
-    # Entities
-
-    @shared
-    def matches(self) -> DataFrame:
-        rows = self.release.table("matches").selectExpr("id AS match_id", "match_date", "batch_id", "winning_team_id")
-        if self._cutoff:
-            return rows.where(F.isnull("match_date") | (F.col("match_date") <= day_literal(self._cutoff.day)))
-        return rows
-
-    @shared
-    def players(self) -> DataFrame:
-        return self.release.table("players").select(
-            "player_id", "name", "gender", "country", "home_region_id", "rating", "confidence_score", "player_status"
-        )
-
-    @lazy
-    def located_players(self) -> DataFrame:
-        return with_home_region(*self.inputs(self.players, "regions"))
-
-    @shared
-    def teams(self) -> DataFrame:
-        return self.release.table("teams").selectExpr(
-            "id AS team_id", "country", "category", "team_type", "team_status", "formation_date", "dissolution_date"
-        )
-
-    @lazy
-    def membership_overlaps(self) -> DataFrame:
-        return views.membership_overlaps(self.release)
+def _as_of(matches: DataFrame, cutoff: AsOf | None) -> AsOf:
+    return cutoff or AsOf(matches.agg(F.max("match_date")).first()[0])
 
-    # Match facts
 
-    @shared
-    def lineups(self) -> DataFrame:
-        return matches.side_lineups(*self.inputs("match_sides", "match_players"))
+def _release_date(release: CleanRelease, cutoff: AsOf | None) -> Column:
+    """The month of the latest batch; with a chosen as-of day, of the latest batch by then."""
+    return cutoff.latest(release.table("batches"), "batch_date") if cutoff else day_literal(release.release_date())
 
-    @shared
-    def game_totals(self) -> DataFrame:
-        return matches.game_totals(self.release.table("match_games"))
 
-    @lazy
-    def judged_matches(self) -> DataFrame:
-        return matches.judge_matches(*self.inputs(self.matches, self.lineups, self.game_totals))
+_RELEASE, _CUTOFF, _METHOD = attrgetter("release"), attrgetter("cutoff"), attrgetter("method")
+_RATING_RULES, _SEATS = attrgetter("method.ratings"), attrgetter("method.seats")
 
-    @shared
-    def played_matches(self) -> DataFrame:
-        return self.judged_matches().where("status = 'PLAYED'").drop("status")
 
-    @lazy
-    def match_sides(self) -> DataFrame:
-        return matches.match_sides(self.played_matches())
+class Analytics:
+    """The products of one release. Calling one, as in ``analytics.team_scorecards()``, builds it and its inputs once.
 
-    @lazy
-    def player_matches(self) -> DataFrame:
-        return matches.player_matches(self.played_matches())
+    Args:
+        release: the entities to analyse.
+        cutoff: an as-of day that leaves out later matches. By default it is the day of the latest match.
+        wanted: the products that will be asked for, if known. Results with a single reader are then not written.
+        sinks: functions that store a product and return its stored rows, which its dependents then read.
+    """
 
-    @shared
-    def resolve_side_teams(self) -> DataFrame:
-        return resolution.resolve_side_teams(*self.inputs(self.lineups, self.matches, self.teams, "team_memberships"))
+    matches = Costly(facts.matches_until, _entity("matches"), _CUTOFF)
+    players = Costly(facts.player_attributes, _entity("players"))
+    located_players = View(with_home_region, players, _entity("regions"))
+    teams = Stored(facts.team_attributes, _entity("teams"))
+    memberships = Settled(views.membership_overlaps, _RELEASE)
+    as_of = Settled(_as_of, matches, _CUTOFF)
+    release_date = Settled(_release_date, _RELEASE, _CUTOFF)
 
-    @shared
-    def resolved_sides(self) -> DataFrame:
-        sides, resolved = self.inputs(self.match_sides, self.resolve_side_teams)
-        return sides.join(resolved.select("side_id", "resolved_team_id", "attributable"), "side_id")
+    # Match facts
+    lineups = Costly(facts.side_lineups, _entity("match_sides"), _entity("match_players"))
+    judged_matches = View(facts.judge_matches, matches, lineups, _entity("match_games"))
+    played_matches = Costly(facts.played_matches, judged_matches)
+    match_sides = View(facts.match_sides, played_matches)
+    player_matches = View(facts.player_matches, played_matches)
+    resolve_side_teams = Costly(resolution.resolve_side_teams, lineups, matches, teams, _entity("team_memberships"))
+    resolved_sides = Stored(resolution.with_resolved_teams, match_sides, resolve_side_teams)
 
     # Ratings
-
-    @lazy
-    def rated_matches(self) -> DataFrame:
-        return ratings.rate_matches(*self.inputs(self.played_matches, "batches"), self.method.ratings)
-
-    @lazy
-    def rating_events(self) -> DataFrame:
-        return ratings.rating_events(self.rated_matches())
-
-    @shared
-    def rating_history(self) -> DataFrame:
-        return ratings.rating_history(self.rated_matches())
-
-    @lazy
-    def standings(self) -> DataFrame:
-        players, history, as_of = self.inputs(self.players, self.rating_history, self.as_of)
-        return ratings.player_standings(players, history, as_of, self.method.ratings)
-
-    @lazy
-    def current_ratings(self) -> DataFrame:
-        return ratings.current_ratings(self.standings())
-
-    @shared
-    def player_activity(self) -> DataFrame:
-        return ratings.player_activity(*self.inputs(self.players, self.player_matches, self.as_of))
-
-    @lazy
-    def rating_reliability(self) -> DataFrame:
-        return ratings.rating_reliability(*self.inputs(self.player_activity, self.as_of))
+    foursomes = Stored(ratings.foursomes, played_matches)
+    rated_matches = Settled(ratings.rate_matches, foursomes, _entity("batches"), _RATING_RULES)
+    rating_events = Settled(ratings.rating_events, rated_matches)
+    rating_history = Costly(ratings.rating_history, rated_matches)
+    standings = View(ratings.player_standings, players, rating_history, as_of, _RATING_RULES)
+    current_ratings = Settled(ratings.current_ratings, standings)
+    monthly_rating_snapshots = Settled(ratings.monthly_snapshots, rating_history, as_of)
+    player_pools = Settled(ratings.player_pools, foursomes)
+    player_activity = Costly(ratings.player_activity, players, player_matches, as_of)
+    rating_reliability = View(ratings.rating_reliability, player_activity, as_of)
 
     # Features
-
-    @lazy
-    def player_form_features(self) -> DataFrame:
-        return player_features.form_features(*self.inputs(self.players, self.player_matches, self.as_of))
-
-    @lazy
-    def player_consistency(self) -> DataFrame:
-        return player_features.consistency(*self.inputs(self.players, self.player_matches, self.as_of))
-
-    @lazy
-    def player_partner_context(self) -> DataFrame:
-        return player_features.partner_context(*self.inputs(self.players, self.player_matches, self.as_of))
-
-    @shared
-    def assessment_trends(self) -> DataFrame:
-        return player_features.assessment_trends(*self.inputs(self.players, "assessments", self.as_of))
-
-    @lazy
-    def player_development(self) -> DataFrame:
-        return player_features.development(
-            *self.inputs(self.assessment_trends, self.rating_history, "registrations", self.as_of)
-        )
-
-    @lazy
-    def team_form_features(self) -> DataFrame:
-        return team_features.form_features(*self.inputs(self.teams, self.resolved_sides, self.as_of))
-
-    @shared
-    def team_form(self) -> DataFrame:
-        return career_with_recent(self.team_form_features(), self.as_of().key("team_id"))
-
-    @lazy
-    def partnership_effectiveness(self) -> DataFrame:
-        return team_features.partnership_effectiveness(
-            *self.inputs(self.resolved_sides, self.player_activity, self.as_of)
-        )
-
-    @shared
-    def player_data_confidence(self) -> DataFrame:
-        needed = self.located_players, self.resolved_sides, "registrations", self.assessment_trends
-        return confidence.player_confidence(*self.inputs(*needed, self.as_of, self.release_date))
-
-    @lazy
-    def team_data_confidence(self) -> DataFrame:
-        needed = self.teams, self.resolved_sides, self.membership_overlaps, self.team_form
-        return confidence.team_confidence(*self.inputs(*needed, self.as_of, self.release_date))
+    player_form_features = Costly(player_features.form_features, players, player_matches, as_of)
+    player_consistency = Costly(player_features.consistency, players, player_matches, as_of)
+    player_partner_context = Costly(player_features.partner_context, players, player_matches, as_of)
+    assessment_trends = Costly(player_features.assessment_trends, players, _entity("assessments"), as_of)
+    player_development = Costly(
+        player_features.development, assessment_trends, rating_history, _entity("registrations"), as_of
+    )
+    team_form_features = Costly(team_features.form_features, teams, resolved_sides, as_of)
+    team_form = Stored(team_features.career_form, team_form_features, as_of)
+    partnership_effectiveness = Costly(team_features.partnership_effectiveness, resolved_sides, player_activity, as_of)
+    player_data_confidence = Stored(
+        confidence.player_confidence,
+        located_players,
+        resolved_sides,
+        _entity("registrations"),
+        assessment_trends,
+        as_of,
+        release_date,
+    )
+    team_data_confidence = Costly(
+        confidence.team_confidence, teams, resolved_sides, memberships, team_form, as_of, release_date
+    )
 
     # Predictions
-
-    @lazy
-    def forecasts(self) -> DataFrame:
-        return predictions.rating_forecasts(self.played_matches(), self.method)
-
-    @lazy
-    def split_forecasts(self) -> DataFrame:
-        return predictions.split_by_time(*self.inputs(self.forecasts, "batches"), self.method.train_fraction)
-
-    @lazy
-    def baseline_predictions(self) -> DataFrame:
-        return self.split_forecasts().drop("rating_diff")
-
-    @lazy
-    def match_training_set(self) -> DataFrame:
-        return predictions.training_set(*self.inputs(self.split_forecasts, self.team_form))
-
-    @lazy
-    def model_metrics(self) -> DataFrame:
-        return predictions.model_metrics(self.baseline_predictions())
-
-    @lazy
-    def calibration_bands(self) -> DataFrame:
-        return predictions.calibration_bands(self.baseline_predictions())
+    forecasts = View(predictions.rating_forecasts, played_matches, _METHOD)
+    split_forecasts = Settled(predictions.split_by_time, forecasts, _entity("batches"), _METHOD)
+    baseline_predictions = View(predictions.baseline_predictions, split_forecasts)
+    match_training_set = Costly(predictions.training_set, split_forecasts, team_form)
+    model_metrics = View(predictions.model_metrics, baseline_predictions)
+    calibration_bands = View(predictions.calibration_bands, baseline_predictions)
+    rating_baseline_comparison = View(predictions.compare_rating_sources, baseline_predictions, rated_matches)
 
     # Player scores
+    match_measures = Stored(
+        player_scores.match_measures, player_form_features, player_consistency, rating_reliability, as_of
+    )
+    player_percentiles = Settled(
+        player_scores.percentiles, located_players, standings, player_development, match_measures, as_of
+    )
+    player_scorecards = Stored(player_scores.scorecards, player_percentiles, player_data_confidence, as_of, _METHOD)
+    national_rankings = Settled(player_scores.national_rankings, player_scorecards, players, standings, as_of)
 
-    @shared
-    def match_measures(self) -> DataFrame:
-        needed = self.player_form_features, self.player_consistency, self.rating_reliability
-        return player_scores.match_measures(*self.inputs(*needed, self.as_of))
-
-    @lazy
-    def player_percentiles(self) -> DataFrame:
-        needed = self.located_players, self.standings, self.player_development, self.match_measures
-        return player_scores.percentiles(*self.inputs(*needed, self.as_of))
+    # Team selection
+    team_eligibility = Costly(
+        team_scores.eligibility, teams, memberships, team_form, located_players, rating_reliability, as_of
+    )
+    team_signals = Stored(
+        team_scores.team_signals,
+        team_eligibility,
+        partnership_effectiveness,
+        forecasts,
+        team_form,
+        team_data_confidence,
+        resolve_side_teams,
+        as_of,
+    )
+    placed_teams = Costly(team_scores.place_among_peers, team_signals, player_scorecards, as_of, _METHOD)
+    team_score_components = View(team_scores.components, placed_teams, as_of)
+    team_scorecards = View(team_scores.scorecards, placed_teams, as_of, _METHOD)
+    team_candidates = View(selection.candidates, team_scorecards, as_of, _SEATS)
+    team_recommendations = Settled(selection.recommendations, team_scorecards, as_of, _SEATS)
+    selection_sensitivity = Settled(selection.sensitivity, placed_teams, as_of, _SEATS)
+    recommendation_explanations = View(
+        selection.explanations, team_recommendations, placed_teams, selection_sensitivity, as_of
+    )
 
-    @shared
-    def player_scorecards(self) -> DataFrame:
-        needed = self.player_percentiles, self.player_data_confidence
-        return player_scores.scorecards(*self.inputs(*needed, self.as_of), self.method)
+    def __init__(
+        self,
+        release: CleanRelease,
+        cutoff: AsOf | None = None,
+        method: Method = Method(),
+        wanted: Iterable[View] = (),
+        sinks: Mapping[View, Callable[[DataFrame], DataFrame]] | None = None,
+    ):
+        self.release, self.cutoff, self.method = release, cutoff, method
+        self.sinks = dict(sinks or {})
+        self._readers: Counter[View] = Counter()
+        for product in (*wanted, *self.sinks):
+            self._count_reader(product)
 
-    @lazy
-    def national_rankings(self) -> DataFrame:
-        needed = self.player_scorecards, self.players, self.standings
-        return player_scores.national_rankings(*self.inputs(*needed, self.as_of))
+    def needs(self, product: View) -> bool:
+        """Whether the wanted products depend on this one."""
+        return self._readers[product] > 0
 
-    # Team selection
+    def get_all(self, *products: View) -> list:
+        """Build several products side by side."""
+        return map_concurrently(self.release.spark, self.get, products)
 
-    @shared
-    def team_eligibility(self) -> DataFrame:
-        teams, memberships, form, reliability, players = self.inputs(
-            self.teams, self.membership_overlaps, self.team_form, self.rating_reliability, self.located_players
-        )
-        selectable = reliability.join(player_scores.selectable(players), "player_id", "left_semi")
-        return team_scores.eligibility(teams, memberships, form, selectable, self.as_of())
-
-    @shared
-    def team_signals(self) -> DataFrame:
-        measures = self.team_eligibility, self.partnership_effectiveness, self.forecasts
-        signals = self.team_form, self.team_data_confidence, self.resolve_side_teams
-        return team_scores.team_signals(*self.inputs(*measures, *signals, self.as_of))
-
-    @shared
-    def placed_teams(self) -> DataFrame:
-        signals, cards, as_of = self.inputs(self.team_signals, self.player_scorecards, self.as_of)
-        return team_scores.place_among_peers(team_scores.with_player_signals(signals, cards, as_of, self.method), as_of)
-
-    @lazy
-    def team_score_components(self) -> DataFrame:
-        return self.placed_teams().select(*self.as_of().key("team_id"), *TEAM_COMPONENTS)
-
-    @lazy
-    def team_scorecards(self) -> DataFrame:
-        return team_scores.scorecards(self.placed_teams(), self.as_of(), self.method)
-
-    @lazy
-    def team_candidates(self) -> DataFrame:
-        return selection.candidates(self.team_scorecards(), self.as_of(), self.method.seats)
-
-    @lazy
-    def team_recommendations(self) -> DataFrame:
-        return selection.recommendations(self.team_scorecards(), self.as_of(), self.method.seats)
-
-    @lazy
-    def selection_sensitivity(self) -> DataFrame:
-        return selection.sensitivity(self.placed_teams(), self.as_of(), self.method.seats)
-
-    @lazy
-    def recommendation_explanations(self) -> DataFrame:
-        needed = self.team_recommendations, self.placed_teams, self.selection_sensitivity
-        return selection.explanations(*self.inputs(*needed, self.as_of))
+    @once
+    def get(self, product: View | Callable[[Analytics], object]):
+        if not isinstance(product, View):
+            return product(self)
+        result = product.build(*self.get_all(*product.inputs))
+        if product in self.sinks:
+            return self.sinks[product](result)
+        written = isinstance(product, Stored) or (isinstance(product, Costly) and self._readers[product] != 1)
+        return materialize(result, product.name) if written else result
+
+    def _count_reader(self, product: View) -> None:
+        """Every reader of a plain view reads that view's inputs again. All other products read theirs once."""
+        self._readers[product] += 1
+        if self._readers[product] == 1 or (type(product) is View and product not in self.sinks):
+            for needed in product.inputs:
+                if isinstance(needed, View):
+                    self._count_reader(needed)

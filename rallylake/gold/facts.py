@@ -9,13 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.functions.calendar import day_literal
 from rallylake.functions.scoring import win_chance
+from rallylake.gold.as_of import AsOf
 from rallylake.operators.joins import attach
 from rallylake.silver.entities import CLOSE_GAME_MARGIN
 
 _SIDE_FIELDS = ("side_id", "team_id", "team_rating", "player_one", "player_two", "rating_one", "rating_two")
 
 
+def matches_until(matches: DataFrame, cutoff: AsOf | None) -> DataFrame:
+    """The columns of matches that analytics use, without the matches after the cutoff."""
+    rows = matches.selectExpr("id AS match_id", "match_date", "batch_id", "winning_team_id")
+    return rows.where(F.isnull("match_date") | (F.col("match_date") <= day_literal(cutoff.day))) if cutoff else rows
+
+
+def player_attributes(players: DataFrame) -> DataFrame:
+    return players.select(
+        "player_id", "name", "gender", "country", "home_region_id", "rating", "confidence_score", "player_status"
+    )
+
+
+def team_attributes(teams: DataFrame) -> DataFrame:
+    return teams.selectExpr(
+        "id AS team_id", "country", "category", "team_type", "team_status", "formation_date", "dissolution_date"
+    )
+
+
 def side_lineups(sides: DataFrame, slots: DataFrame) -> DataFrame:
     """Every side with its number of distinct players, and the smallest and largest of them with their ratings."""
     players = (
@@ -35,24 +55,7 @@ def side_lineups(sides: DataFrame, slots: DataFrame) -> DataFrame:
     return attach(described, "side_id", players)
 
 
-def game_totals(games: DataFrame) -> DataFrame:
-    """Per match, totals over the games that count: those without a winner, and those whose winner scored more."""
-    counted = games.where(
-        """winning_team_number IS NULL
-        OR (winning_team_number = 1 AND team_one_score > team_two_score)
-        OR (winning_team_number = 2 AND team_two_score > team_one_score)"""
-    )
-    return counted.groupBy("match_id").agg(
-        F.expr("count(*) AS game_count"),
-        F.expr("count_if(winning_team_number = 1) AS games_1"),
-        F.expr("count_if(winning_team_number = 2) AS games_2"),
-        F.expr("coalesce(sum(team_one_score), 0) AS points_1"),
-        F.expr("coalesce(sum(team_two_score), 0) AS points_2"),
-        F.expr(f"count_if(abs(bigint(team_one_score) - team_two_score) <= {CLOSE_GAME_MARGIN}) AS close_games"),
-    )
-
-
-def judge_matches(matches: DataFrame, lineups: DataFrame, totals: DataFrame) -> DataFrame:
+def judge_matches(matches: DataFrame, lineups: DataFrame, games: DataFrame) -> DataFrame:
     """Every match with its ``status``: PLAYED, or the first reason why analytics leave it out.
 
     A played match has a ``winner`` and its two sides in the structs ``one`` and ``two``. The winner is the stated
@@ -72,7 +75,7 @@ def judge_matches(matches: DataFrame, lineups: DataFrame, totals: DataFrame) ->
         return f"struct({', '.join(f'{name}_{number} AS {name}' for name in (*_SIDE_FIELDS, 'games', 'points'))})"
 
     return (
-        attach(matches, "match_id", sides, totals)
+        attach(matches, "match_id", sides, _game_totals(games))
         .selectExpr(
             "*",
             """CASE
@@ -107,6 +110,10 @@ def judge_matches(matches: DataFrame, lineups: DataFrame, totals: DataFrame) ->
     )
 
 
+def played_matches(judged: DataFrame) -> DataFrame:
+    return judged.where("status = 'PLAYED'").drop("status")
+
+
 def match_sides(played: DataFrame) -> DataFrame:
     """Two mirrored rows per played match, each with its players, opponent, result, games and points."""
     return _sides(played).drop("rating_one", "rating_two")
@@ -133,6 +140,23 @@ def player_matches(played: DataFrame) -> DataFrame:
     )
 
 
+def _game_totals(games: DataFrame) -> DataFrame:
+    """Per match, totals over the games that count: those without a winner, and those whose winner scored more."""
+    counted = games.where(
+        """winning_team_number IS NULL
+        OR (winning_team_number = 1 AND team_one_score > team_two_score)
+        OR (winning_team_number = 2 AND team_two_score > team_one_score)"""
+    )
+    return counted.groupBy("match_id").agg(
+        F.expr("count(*) AS game_count"),
+        F.expr("count_if(winning_team_number = 1) AS games_1"),
+        F.expr("count_if(winning_team_number = 2) AS games_2"),
+        F.expr("coalesce(sum(team_one_score), 0) AS points_1"),
+        F.expr("coalesce(sum(team_two_score), 0) AS points_2"),
+        F.expr(f"count_if(abs(bigint(team_one_score) - team_two_score) <= {CLOSE_GAME_MARGIN}) AS close_games"),
+    )
+
+
 def _sides(played: DataFrame) -> DataFrame:
     def own(name: str, alias: str | None = None) -> str:
         return f"if(team_number = 1, one.{name}, two.{name}) AS {alias or name}"

@@ -48,16 +48,21 @@ def rating_forecasts(played: DataFrame, method: Method) -> DataFrame:
     )
 
 
-def split_by_time(forecasts: DataFrame, batches: DataFrame, train_fraction: float) -> DataFrame:
+def split_by_time(forecasts: DataFrame, batches: DataFrame, method: Method) -> DataFrame:
     """Number the matches in time order and give the earlier share to training, so validation never precedes it."""
     sequenced = lookup(forecasts, batches.selectExpr("id AS batch_id", "batch_sequence"), "batch_id").drop("batch_id")
     order = ["match_date", F.asc_nulls_last("batch_sequence"), "match_id"]
     numbered, matches = number_rows(sequenced, order, "match_number")
-    training = max(1, math.floor(matches * Fraction(str(train_fraction))))
+    training = max(1, math.floor(matches * Fraction(str(method.train_fraction))))
     split = F.when(F.col("match_number") <= training, TRAIN).otherwise(VALIDATION)
     return numbered.drop("batch_sequence").withColumn("split_name", split)
 
 
+def baseline_predictions(split_forecasts: DataFrame) -> DataFrame:
+    """The split forecasts without the rating difference, which only feature tables need."""
+    return split_forecasts.drop("rating_diff")
+
+
 def training_set(forecasts: DataFrame, team_form: DataFrame) -> DataFrame:
     """One labelled row per match, with side 1's team features less side 2's.
 

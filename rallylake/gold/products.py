@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.gold.analytics import Analytics
+from rallylake.gold.analytics import Analytics, View
+from rallylake.gold.as_of import AsOf
 from rallylake.gold.method import METHOD_VERSION
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
@@ -17,8 +18,6 @@ STAMPS = ("_run_id", "_as_of_date", "_scenario")
 
 
 class Product(NamedTuple):
-    """``name`` is the :class:`Analytics` method that builds it."""
-
     name: str
     key: tuple[str, ...]
     comment: str
@@ -27,6 +26,10 @@ class Product(NamedTuple):
     def table(self) -> str:
         return f"gold/{self.name}"
 
+    @property
+    def source(self) -> View:
+        return getattr(Analytics, self.name)
+
 
 def _by_name(products: Iterable[Product]) -> dict[str, Product]:
     return {product.name: product for product in products}
@@ -74,9 +77,8 @@ DETAILS = (
 """The workings behind the scores, published on request."""
 
 
-def publish_product(lake: Lake, product: Product, rows: DataFrame, analytics: Analytics, lineage: Lineage) -> int:
+def publish_product(lake: Lake, product: Product, rows: DataFrame, lineage: Lineage, as_of: AsOf, scenario: str) -> int:
     """Stamp and publish a product, refusing null or repeated keys. Returns the row count read back from the table."""
-    as_of, scenario = analytics.as_of(), analytics.method.scenario
     return lake.replace_keyed(
         product.table,
         rows.withColumns(dict(zip(STAMPS, (F.lit(lineage.run_id), as_of.column, F.lit(scenario))))),

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.gold import hindsight, monitoring, predictions, ratings, registry, resolution, roster
-from rallylake.gold.analytics import Analytics
+from rallylake.gold import hindsight, monitoring, predictions, registry, resolution, roster
+from rallylake.gold.analytics import Analytics, View
+from rallylake.gold.as_of import AsOf
 from rallylake.gold.products import PRODUCTS, log_model_metrics, publish_product, read_product
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
@@ -20,7 +21,7 @@ from rallylake.sources.scratch import scratch_scope
 
 def match_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which matches are sound enough for analytics, who won them, and why the others are left out."""
-    return _analytics(spark, source_dir).judged_matches().select("match_id", "status", "winner", "winner_stated")
+    return _build(spark, source_dir, Analytics.judged_matches).select("match_id", "status", "winner", "winner_stated")
 
 
 def match_sides(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def resolve_side_teams(spark: SparkSession, source_dir: str, lake: Lake | None =
 
 def team_resolution_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many sides each method attributes to a team."""
-    return resolution.resolution_summary(_analytics(spark, source_dir).resolve_side_teams())
+    return resolution.resolution_summary(_build(spark, source_dir, Analytics.resolve_side_teams))
 
 
 def rating_events(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -60,18 +61,17 @@ def current_ratings(spark: SparkSession, source_dir: str, lake: Lake | None = No
 
 def rating_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each player's rating can be trusted."""
-    return _analytics(spark, source_dir).rating_reliability()
+    return _build(spark, source_dir, Analytics.rating_reliability)
 
 
 def player_pools(spark: SparkSession, source_dir: str) -> DataFrame:
     """The groups of players linked by chains of matches, within which ratings are comparable."""
-    return ratings.player_pools(_analytics(spark, source_dir).played_matches())
+    return _build(spark, source_dir, Analytics.player_pools)
 
 
 def monthly_rating_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every rated player's standing at each month's end."""
-    analytics = _analytics(spark, source_dir)
-    return ratings.monthly_snapshots(*analytics.inputs(analytics.rating_history, analytics.as_of))
+    return _build(spark, source_dir, Analytics.monthly_rating_snapshots)
 
 
 def player_form_features(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -81,17 +81,17 @@ def player_form_features(spark: SparkSession, source_dir: str, lake: Lake | None
 
 def player_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How steady each player is, per window."""
-    return _analytics(spark, source_dir).player_consistency()
+    return _build(spark, source_dir, Analytics.player_consistency)
 
 
 def player_partner_context(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each player's results rest on one partner, per window."""
-    return _analytics(spark, source_dir).player_partner_context()
+    return _build(spark, source_dir, Analytics.player_partner_context)
 
 
 def assessment_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's latest skill assessment and its recent trend."""
-    return _analytics(spark, source_dir).assessment_trends()
+    return _build(spark, source_dir, Analytics.assessment_trends)
 
 
 def player_development(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -111,7 +111,8 @@ def partnership_effectiveness(spark: SparkSession, source_dir: str, lake: Lake |
 
 def feature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each player, team and partnership feature means, and how many rows have a value for it."""
-    return registry.feature_coverage(_analytics(spark, source_dir))
+    products = _build_all(spark, source_dir, *(getattr(Analytics, name) for name in registry.FEATURES))
+    return registry.feature_coverage(dict(zip(registry.FEATURES, products)))
 
 
 def player_data_confidence(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -137,26 +138,23 @@ def match_training_set(spark: SparkSession, source_dir: str, lake: Lake | None =
 def model_metrics(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Quality of the baseline predictions per split, added to the lake's ``model_metrics`` log."""
     lake = lake or Lake(spark)
-    metrics = _analytics(spark, source_dir).model_metrics()
+    metrics = _build(spark, source_dir, Analytics.model_metrics)
     return log_model_metrics(lake, predictions.BASELINE_MODEL, metrics, Lineage("model_metrics", lake.release).run_id)
 
 
 def calibration_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the baseline's win chances match the observed win rates."""
-    return _analytics(spark, source_dir).calibration_bands()
+    return _build(spark, source_dir, Analytics.calibration_bands)
 
 
 def rating_baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well computed and delivered ratings predict the same matches."""
-    analytics = _analytics(spark, source_dir)
-    return predictions.compare_rating_sources(
-        *analytics.inputs(analytics.baseline_predictions, analytics.rated_matches)
-    )
+    return _build(spark, source_dir, Analytics.rating_baseline_comparison)
 
 
 def player_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight measures of every active player, from 0 to 100 within their country."""
-    return _analytics(spark, source_dir).player_percentiles()
+    return _build(spark, source_dir, Analytics.player_percentiles)
 
 
 def player_scorecards(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -171,12 +169,12 @@ def national_rankings(spark: SparkSession, source_dir: str, lake: Lake | None =
 
 def team_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which living teams may be selected, which need review, and why the others are ruled out."""
-    return _analytics(spark, source_dir).team_eligibility()
+    return _build(spark, source_dir, Analytics.team_eligibility)
 
 
 def team_score_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each living team's percentiles among its peers, and its combined confidence."""
-    return _analytics(spark, source_dir).team_score_components()
+    return _build(spark, source_dir, Analytics.team_score_components)
 
 
 def team_scorecards(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -206,9 +204,8 @@ def recommendation_explanations(spark: SparkSession, source_dir: str, lake: Lake
 
 def constrained_roster_selection(spark: SparkSession, source_dir: str, teams_per_player: int = 1) -> DataFrame:
     """Primary and alternate teams for all categories, using no player in more than ``teams_per_player`` of them."""
-    analytics = _analytics(spark, source_dir)
-    teams = roster.with_players(analytics.team_recommendations(), analytics.team_eligibility())
-    return roster.select_roster(teams, analytics.method.seats, teams_per_player)
+    teams = _build_all(spark, source_dir, Analytics.team_recommendations, Analytics.team_eligibility)
+    return roster.select_roster(roster.with_players(*teams), teams_per_player=teams_per_player)
 
 
 def monthly_scorecard_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,18 +224,23 @@ def approx_active_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.active_players(monitoring.dated_slots(CleanRelease.from_folder(spark, source_dir)))
 
 
-def _analytics(spark: SparkSession, source_dir: str) -> Analytics:
-    return Analytics(CleanRelease.from_folder(spark, source_dir))
+def _build(spark: SparkSession, source_dir: str, product: View) -> DataFrame:
+    return _build_all(spark, source_dir, product)[0]
+
+
+def _build_all(spark: SparkSession, source_dir: str, *products: View) -> list[DataFrame]:
+    return Analytics(CleanRelease.from_folder(spark, source_dir), wanted=products).get_all(*products)
 
 
 def _publish(spark: SparkSession, source_dir: str, lake: Lake | None, name: str) -> DataFrame:
-    analytics, lake, product = _analytics(spark, source_dir), lake or Lake(spark), PRODUCTS[name]
+    """A product that does not depend on the as-of day is stamped with none."""
+    lake, product = lake or Lake(spark), PRODUCTS[name]
 
     def publish(rows: DataFrame) -> DataFrame:
-        publish_product(lake, product, rows, analytics, Lineage(name, lake.release))
+        as_of = analytics.as_of() if analytics.needs(Analytics.as_of) else AsOf(None)
+        publish_product(lake, product, rows, Lineage(name, lake.release), as_of, analytics.method.scenario)
         return read_product(lake, product)
 
-    analytics.sinks[name] = publish
+    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), sinks={product.source: publish})
     with scratch_scope(spark):
-        published, _ = analytics.inputs(getattr(analytics, name), analytics.as_of)
-    return published
+        return analytics.get(product.source)

@@ -15,14 +15,17 @@ from rallylake.sources.scratch import materialize
 
 RELIABILITY_BANDS = {"VERY_HIGH": 90, "HIGH": 75, "MODERATE": 50, "LOW": 25}
 
-_PLAYERS = "array(one.player_one, one.player_two, two.player_one, two.player_two) AS players"
 
+def foursomes(played: DataFrame) -> DataFrame:
+    """Each played match with its winner and its four ``players``, side 1 first."""
+    players = "array(one.player_one, one.player_two, two.player_one, two.player_two) AS players"
+    return played.selectExpr("match_id", "match_date", "batch_id", "winner", players)
 
-def rate_matches(played: DataFrame, batches: DataFrame, rules: RatingRules) -> DataFrame:
-    """Replay the played matches by date and, within a day, in the order of their delivery."""
-    sequenced = lookup(played, batches.selectExpr("id AS batch_id", "batch_sequence"), "batch_id")
-    matches = sequenced.fillna(0, ["batch_sequence"]).selectExpr(*PLAY_ORDER, "winner", _PLAYERS)
-    return replay_matches(matches, rules)
+
+def rate_matches(matches: DataFrame, batches: DataFrame, rules: RatingRules) -> DataFrame:
+    """Replay the foursomes by date and, within a day, in the order of their delivery."""
+    sequenced = lookup(matches, batches.selectExpr("id AS batch_id", "batch_sequence"), "batch_id")
+    return replay_matches(sequenced.fillna(0, ["batch_sequence"]), rules)
 
 
 def rating_events(rated: DataFrame) -> DataFrame:
@@ -122,12 +125,12 @@ def rating_reliability(activity: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
-def player_pools(played: DataFrame) -> DataFrame:
+def player_pools(matches: DataFrame) -> DataFrame:
     """The pool of every player who played: all players linked to them by chains of matches.
 
     Ratings are only comparable within a pool. A pool is named after its smallest player id.
     """
-    matches = played.selectExpr("0L AS step", _PLAYERS)
+    matches = matches.selectExpr("0L AS step", "players")
     # Each match is counted once, at its first player.
     opened = matches.groupBy(F.col("players")[0].alias("player_id")).count()
     members = materialize(attach(linked_players(matches), "player_id", opened), "pool-members")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.gold.analytics import Analytics
 from rallylake.gold.as_of import CAREER
 from rallylake.operators.joins import union_all
 from rallylake.sources.scratch import small_table
@@ -57,15 +57,10 @@ FEATURES = {
 }
 
 
-def feature_coverage(analytics: Analytics) -> DataFrame:
+def feature_coverage(products: Mapping[str, DataFrame]) -> DataFrame:
     """One row per feature and evidence window: its definition, the rows that have a value, and their distribution."""
-    registry = small_table(
-        analytics.release.spark,
-        ((product, *feature) for product, features in FEATURES.items() for feature in features),
-        "product string, feature string, meaning string, null_when string, higher_is_better boolean",
-    )
     values = []
-    for product, rows in zip(FEATURES, analytics.inputs(*(getattr(analytics, name) for name in FEATURES))):
+    for product, rows in products.items():
         window = F.col("evidence_window") if "evidence_window" in rows.columns else F.lit(CAREER)
         labels = [F.lit(product).alias("product"), window.alias("evidence_window")]
         values.append(rows.unpivot(labels, [feature.name for feature in FEATURES[product]], "feature", "value"))
@@ -76,4 +71,9 @@ def feature_coverage(analytics: Analytics) -> DataFrame:
         F.expr("avg(value) AS mean_value"),
         F.expr("max(value) AS max_value"),
     )
+    registry = small_table(
+        measured.sparkSession,
+        ((product, *feature) for product, features in FEATURES.items() for feature in features),
+        "product string, feature string, meaning string, null_when string, higher_is_better boolean",
+    )
     return measured.join(registry, ["product", "feature"])

@@ -63,6 +63,11 @@ def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
     )
 
 
+def with_resolved_teams(sides: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Match sides with their ``resolved_team_id`` and whether they are ``attributable`` to it."""
+    return sides.join(resolved.select("side_id", "resolved_team_id", "attributable"), "side_id")
+
+
 def resolution_summary(resolved: DataFrame) -> DataFrame:
     """Sides and teams per method, and the share of all sides that have a team."""
     methods = small_table(resolved.sparkSession, [(method,) for method in METHODS], "method string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import blend, shrunk_win_rate, without_noise
 from rallylake.gold import form
-from rallylake.gold.as_of import AsOf, in_windows, window_grid
+from rallylake.gold.as_of import AsOf, career_with_recent, in_windows, window_grid
 from rallylake.operators.joins import attach, lookup
 
 MIN_TEAM_MATCHES = 3
@@ -47,6 +47,11 @@ def form_features(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
+def career_form(features: DataFrame, as_of: AsOf) -> DataFrame:
+    """One row per team: its career features and its recent record."""
+    return career_with_recent(features, as_of.key("team_id"))
+
+
 def partnership_effectiveness(sides: DataFrame, activity: DataFrame, as_of: AsOf) -> DataFrame:
     """How well two players do together; ``synergy`` is their win rate less the mean of their own win rates.
 

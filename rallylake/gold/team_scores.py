@@ -11,6 +11,7 @@ from rallylake.functions.calendar import covers
 from rallylake.functions.scoring import blend, clamp, comparable_score, discounted, labels_where, total
 from rallylake.gold.as_of import AsOf
 from rallylake.gold.method import TEAM_COMPONENTS, Method
+from rallylake.gold.player_scores import selectable
 from rallylake.gold.team_features import MIN_TEAM_MATCHES
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.percentiles import rank_percentiles
@@ -26,11 +27,16 @@ _PLAYERS = ("player_one", "player_two")
 
 
 def eligibility(
-    teams: DataFrame, memberships: DataFrame, team_form: DataFrame, reliability: DataFrame, as_of: AsOf
+    teams: DataFrame,
+    memberships: DataFrame,
+    team_form: DataFrame,
+    players: DataFrame,
+    reliability: DataFrame,
+    as_of: AsOf,
 ) -> DataFrame:
     """Whether each living team may be selected, needs review or is ruled out, and why.
 
-    ``reliability`` must hold the selectable players only; any other member counts as unknown.
+    A member who is not a selectable player counts as unknown.
     """
     key = as_of.key("team_id")
     gone = (
@@ -41,8 +47,9 @@ def eligibility(
     living = as_of.each(teams.dropna(subset=["country", "category"])).where(~gone.eqNullSafe(True))
     facts = attach(living, key, _rosters(memberships, as_of), team_form.select(*key, "match_count"))
     facts = facts.fillna({"member_count": 0, "has_overlap": False})
+    known = reliability.join(selectable(players), "player_id", "left_semi")
     for player in _PLAYERS:
-        bands = reliability.selectExpr(*as_of.key(f"player_id AS {player}"), f"band AS {player}_band")
+        bands = known.selectExpr(*as_of.key(f"player_id AS {player}"), f"band AS {player}_band")
         facts = lookup(facts, bands, as_of.key(player))
 
     evidence = f"""CASE
@@ -111,7 +118,39 @@ def team_signals(
     )
 
 
-def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
+def place_among_peers(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
+    """Each team's confidence and penalty, and its other components as percentiles within country and category."""
+    measured = _with_player_signals(signals, player_cards, as_of, method)
+    measures = [name for name in TEAM_COMPONENTS if name != "confidence"]
+    return rank_percentiles(measured, as_of.key("country", "category"), "team_id", measures)
+
+
+def components(placed: DataFrame, as_of: AsOf) -> DataFrame:
+    return placed.select(*as_of.key("team_id"), *TEAM_COMPONENTS)
+
+
+def final_score(weights: Mapping[str, float | Column]) -> Column:
+    """The weighted components, discounted by confidence, less the penalty."""
+    return discounted(blend(weights), "confidence") - F.col("penalty")
+
+
+def scorecards(placed: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
+    """Every living team's selection score under the method's scenario, and the components that stand out."""
+    strengths = labels_where({name: comparable_score(name) >= STRENGTH_FLOOR for name in TEAM_COMPONENTS})
+    return placed.select(
+        *as_of.key("team_id"),
+        "country",
+        "category",
+        "eligibility",
+        "confidence",
+        blend(method.team_weights).alias("raw_score"),
+        "penalty",
+        final_score(method.team_weights).alias("final_score"),
+        strengths.alias("strengths"),
+    )
+
+
+def _with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
     """Add the pair's mean ``player_strength``, the team's blended ``confidence`` and its ``penalty`` for risks."""
     for player in _PLAYERS:
         card = player_cards.selectExpr(
@@ -143,33 +182,6 @@ def with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf
     )
 
 
-def place_among_peers(measured: DataFrame, as_of: AsOf) -> DataFrame:
-    """Replace the three measures by their percentiles within the team's country and category."""
-    measures = [name for name in TEAM_COMPONENTS if name != "confidence"]
-    return rank_percentiles(measured, as_of.key("country", "category"), "team_id", measures)
-
-
-def final_score(weights: Mapping[str, float | Column]) -> Column:
-    """The weighted components, discounted by confidence, less the penalty."""
-    return discounted(blend(weights), "confidence") - F.col("penalty")
-
-
-def scorecards(placed: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
-    """Every living team's selection score under the method's scenario, and the components that stand out."""
-    strengths = labels_where({name: comparable_score(name) >= STRENGTH_FLOOR for name in TEAM_COMPONENTS})
-    return placed.select(
-        *as_of.key("team_id"),
-        "country",
-        "category",
-        "eligibility",
-        "confidence",
-        blend(method.team_weights).alias("raw_score"),
-        "penalty",
-        final_score(method.team_weights).alias("final_score"),
-        strengths.alias("strengths"),
-    )
-
-
 def _rosters(memberships: DataFrame, as_of: AsOf) -> DataFrame:
     """Per team on the as-of day: its number of members, the two smallest ids, and whether periods overlap."""
     key = as_of.key("team_id")

@@ -11,6 +11,8 @@ from rallylake.modeling.training import train_and_publish
 from rallylake.sources.lake import Lake
 from rallylake.sources.release import CleanRelease
 
+_INPUTS = Analytics.split_forecasts, Analytics.player_matches
+
 
 def pre_match_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five differences between the sides of each completed match, known before its day."""
@@ -35,6 +37,6 @@ def rolling_backtest(spark: SparkSession, source_dir: str, lake: Lake | None = N
 
 
 def _features_and_baseline(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    analytics = Analytics(CleanRelease.from_folder(spark, source_dir))
-    forecasts, player_matches = analytics.inputs(analytics.split_forecasts, analytics.player_matches)
+    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), wanted=_INPUTS)
+    forecasts, player_matches = analytics.get_all(*_INPUTS)
     return features.pre_match_features(forecasts, player_matches), forecasts

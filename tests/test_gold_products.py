@@ -3,12 +3,13 @@
 from collections import defaultdict
 from contextlib import nullcontext
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from rallylake import plain_sql
 from rallylake.gold import monitoring, queries
-from rallylake.gold.analytics import Analytics
+from rallylake.gold.analytics import Analytics, View
 from rallylake.modeling.queries import pre_match_features
 from rallylake.sources.release import CleanRelease
 from tests.support import assert_same_rows, compute_all, records, stated
@@ -42,8 +43,9 @@ def results(spark, source_dir):
     """Every query's rows. The queries share their intermediate tables here, instead of each building its own."""
     shared = Analytics(CleanRelease.from_folder(spark, source_dir))
     every_query = STATED | {query.__name__: query for query in OTHERS}
+    products = {name: member for name, member in vars(Analytics).items() if isinstance(member, View)}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(queries, "Analytics", lambda release: shared)
+        patch.setattr(queries, "Analytics", Mock(return_value=shared, **products))
         patch.setattr(queries, "scratch_scope", nullcontext)
         return compute_all({name: partial(query, spark, source_dir) for name, query in every_query.items()})
 
@@ -124,8 +126,9 @@ def test_the_roster_seats_recommended_teams_and_no_player_twice(results):
 
 
 def test_a_single_product_is_published_with_its_provenance(spark, small_dir, lake):
-    assert_same_rows(records(queries.match_sides(spark, small_dir, lake)), stated(small_dir, "match_sides"))
+    published = queries.player_form_features(spark, small_dir, lake)
+    assert_same_rows(records(published), stated(small_dir, "player_form_features"))
 
     (as_of,) = stated(small_dir, "as_of_day")
     provenance = {"release": "spring", "as_of_date": as_of["as_of_date"].isoformat(), "method_version": "1.0"}
-    assert provenance.items() <= lake.version("gold/match_sides").properties.items()
+    assert provenance.items() <= lake.version("gold/player_form_features").properties.items()
