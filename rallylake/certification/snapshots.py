@@ -19,22 +19,25 @@ from rallylake.sources.scratch import small_table
 SNAPSHOT_SCHEMA = "metric string, amount double, source_table string, schema_hash string"
 
 
-def release_metrics(raw: RawRelease) -> DataFrame:
+def release_metrics(raw: RawRelease, mean_over_players: bool = False) -> DataFrame:
     """``metric`` and ``amount``: row counts, player status shares, rating level and size of the candidate pool.
 
-    ``mean_rating`` weighs every status equally, so that a shift between statuses does not pass for rating drift.
+    ``mean_rating`` weighs every status equally, so that a shift between statuses does not pass for rating drift. With
+    ``mean_over_players`` it weighs every player equally instead.
     """
     tables = row_counts(raw).selectExpr("concat('rows:', source_table) AS metric", "double(row_count) AS amount")
     players = raw.tidied(PLAYERS)
     statuses = players.groupBy(F.expr("coalesce(player_status, 'UNKNOWN') AS status")).agg(
         F.expr(f"try_divide(count(*), {players.count()}L) AS share"),
         F.expr("count(rating) AS rated"),
+        F.expr(f"count({read_number('rating')}) AS readable"),
         F.expr(f"avg({read_number('rating')}) AS mean_rating"),
     )
+    mean = "try_divide(sum(mean_rating * readable), sum(readable))" if mean_over_players else "avg(mean_rating)"
     overall = statuses.selectExpr(
         "coalesce(max(share) FILTER (WHERE status = 'ACTIVE'), 0) AS active_rate",
         "double(coalesce(sum(rated), 0)) AS rated_players",
-        "avg(mean_rating) AS mean_rating",
+        f"{mean} AS mean_rating",
     )
     candidates = active_teams(raw).where("sides > 0")
     return union_all(

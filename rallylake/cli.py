@@ -22,6 +22,7 @@ from rallylake.plans.gold import build_gold
 from rallylake.plans.refresh import refresh
 from rallylake.plans.runs import run_statuses
 from rallylake.plans.silver import build_silver
+from rallylake.plans.studies import publish_monthly_scorecards, publish_roster, train_models
 from rallylake.session import build_session
 from rallylake.sources.inventory import check_inventory
 from rallylake.sources.lake import DEFAULT_RELEASE, Lake
@@ -40,6 +41,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "leave out matches after this day"},
     "--scenario": {"choices": SCENARIOS, "default": Method().scenario, "help": "weights of the team components"},
     "--details": {"action": "store_true", "help": "also publish the workings behind the scores"},
+    "--teams-per-player": {"type": int, "default": 1, "help": "how many seated teams one player may be in"},
     "--profile": {"choices": PROFILES, "default": "development", "help": "which thresholds apply"},
     "--source-snapshot": {"help": "the sender's own snapshot of this release"},
     "--prior-snapshot": {"help": "snapshot of the release before"},
@@ -81,6 +83,14 @@ def _diagnose(lake: Lake, given: Namespace) -> DataFrame:
     return diagnose_team_identity(lake, given.source)
 
 
+def _roster(lake: Lake, given: Namespace) -> DataFrame:
+    return publish_roster(lake, given.teams_per_player)
+
+
+def _replay(lake: Lake, given: Namespace) -> DataFrame:
+    return publish_monthly_scorecards(lake, Method(given.scenario))
+
+
 JOBS = {
     "inventory": Job("check a delivery's files", _inventory, ("--source",), "status NOT IN ('OK', 'UNEXPECTED')"),
     "certify": Job("judge a delivery and apply the gate", _certify, ("--source", *_RULE_OPTIONS), "NOT gate_open"),
@@ -90,6 +100,9 @@ JOBS = {
     "refresh": Job("run bronze, silver and gold", _refresh, ("--source", *_GOLD_OPTIONS)),
     "audit-silver": Job("audit the silver tables", lambda lake, _: audit_silver(lake), fails_when="finding = 'ERROR'"),
     "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR'"),
+    "models": Job("train and backtest the outcome models", lambda lake, _: train_models(lake)),
+    "roster": Job("fill all seats within a player limit", _roster, ("--teams-per-player",), "NOT roster_complete"),
+    "replay": Job("rebuild the scorecards of every month's end", _replay, ("--scenario",)),
     "diagnose": Job("trace lost team ids", _diagnose, ("--source",)),
     "status": Job("list the finished runs", lambda lake, _: run_statuses(lake)),
 }
@@ -109,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return JOB_FAILED
     if given.database:
         register_tables(lake, given.database)
-    summary.show(_SHOWN_ROWS, truncate=False)
+    summary.orderBy(*summary.columns).show(_SHOWN_ROWS, truncate=False)
     return 0 if summary.where(job.fails_when).isEmpty() else CHECK_FAILED
 
 

@@ -24,6 +24,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def snake_case(column: str) -> str:
     """``'Team ID'``, ``'teamId'`` and ``'team-id'`` all become ``'team_id'``."""
     return re.sub(r"[\W_]+|(?<=[a-z])(?=[A-Z])", "_", column).strip("_").lower()
@@ -67,7 +72,7 @@ def read_number(value: str) -> str:
 def read_code(value: str, domain: Domain) -> str:
     """The listed value that a code or its synonym stands for."""
     branches = (
-        f"WHEN {value} IN ({', '.join(map(repr, (code, *synonyms)))}) THEN {code!r}"
+        f"WHEN {value} IN ({', '.join(map(text_literal, (code, *synonyms)))}) THEN {text_literal(code)}"
         for code, synonyms in domain.items()
     )
     return f"CASE {' '.join(branches)} END"

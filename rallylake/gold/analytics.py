@@ -98,7 +98,8 @@ class Analytics:
     played_matches = Costly(facts.played_matches, judged_matches)
     match_sides = View(facts.match_sides, played_matches)
     player_matches = View(facts.player_matches, played_matches)
-    resolve_side_teams = Costly(resolution.resolve_side_teams, lineups, matches, teams, _entity("team_memberships"))
+    spells = Stored(resolution.membership_spells, _entity("team_memberships"))
+    resolve_side_teams = Costly(resolution.resolve_side_teams, lineups, matches, teams, spells)
     resolved_sides = Stored(resolution.with_resolved_teams, match_sides, resolve_side_teams)
 
     # Ratings

@@ -14,6 +14,7 @@ from rallylake.gold.method import METHOD_VERSION
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 
+MODEL_METRICS = "model_metrics"
 STAMPS = ("_run_id", "_as_of_date", "_scenario")
 
 
@@ -99,5 +100,5 @@ def read_product(lake: Lake, product: Product, run_id: str | None = None) -> Dat
 def log_model_metrics(lake: Lake, model: str, metrics: DataFrame, run_id: str) -> DataFrame:
     """Add a model's metrics to the log that all models share, and return the run's rows for that model."""
     labelled = metrics.select(F.lit(model).alias("model"), F.lit(METHOD_VERSION).alias("model_version"), "*")
-    logged = lake.append_log("model_metrics", labelled, run_id)
+    logged = lake.append_log(MODEL_METRICS, labelled, run_id)
     return logged.where(F.col("model") == model).drop("model", "model_version")

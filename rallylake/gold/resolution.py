@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.concurrency import concurrently
 from rallylake.functions.calendar import covers
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.periods import merge_periods, owners_on_days
@@ -23,7 +22,12 @@ METHODS = {
 _PAIR = ["player_one", "player_two"]
 
 
-def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame, memberships: DataFrame) -> DataFrame:
+def membership_spells(memberships: DataFrame) -> DataFrame:
+    """The disjoint spans of days that each player spent in each team."""
+    return merge_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date")
+
+
+def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame, spells: DataFrame) -> DataFrame:
     """The ``resolved_team_id`` of every side of a dated match, and the ``method`` that found it.
 
     A side's own team id counts if that team existed on the day. Otherwise its two players are traced to the only team
@@ -43,11 +47,7 @@ def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
         .withColumn("direct", is_direct)
         .select("side_id", "match_id", "match_date", "team_id", "direct", "attributable", "player_count", *_PAIR)
     )
-    sides, spells = concurrently(
-        lineups.sparkSession,
-        lambda: materialize(dated, "dated-sides"),
-        lambda: materialize(merge_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date"), "spells"),
-    )
+    sides = materialize(dated, "dated-sides")
 
     direct = sides.where("direct").selectExpr("*", "'DIRECT_VALID_TEAM_ID' AS method", "team_id AS resolved_team_id")
     traced = _trace_pairs(sides.where("NOT direct").drop("attributable"), spells, teams)

@@ -10,11 +10,20 @@ from rallylake.modeling.features import FEATURES
 from rallylake.modeling.folds import fit_folds
 from rallylake.modeling.learners import count_ratings, training_facts
 from rallylake.operators.metrics import brier_score, log_loss
-from rallylake.sources.scratch import materialize, small_table
+from rallylake.sources.lake import Lake
+from rallylake.sources.lineage import Lineage
+from rallylake.sources.scratch import materialize, scratch_scope, small_table
 
+BACKTEST_TABLE = "models/backtest"
 MIN_TRAINING_MATCHES = 200
 
 
+def publish_backtest(lake: Lake, features: DataFrame, forecasts: DataFrame, lineage: Lineage) -> DataFrame:
+    with scratch_scope(lake.spark):
+        metrics = rolling_backtest(features, forecasts)
+        return lake.replace(BACKTEST_TABLE, metrics, "Metrics per test month; null is overall", **lineage.properties())
+
+
 def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Log loss and Brier score of the logistic model beside the baseline's, per ``test_month``.
 

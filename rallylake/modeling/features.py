@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import shrunk_win_rate, without_noise
+from rallylake.gold.analytics import Analytics
 from rallylake.operators.joins import lookup
+from rallylake.sources.release import CleanRelease
 
 FEATURES = ("rating_diff", "experience_diff", "win_rate_diff", "form_diff", "together_diff")
 FORM_DAYS = 90
 
 
+def features_and_baseline(release: CleanRelease) -> tuple[DataFrame, DataFrame]:
+    """The features of a release's completed matches, and the rating baseline's predictions for the same matches."""
+    inputs = Analytics.split_forecasts, Analytics.player_matches
+    forecasts, player_matches = Analytics(release, wanted=inputs).get_all(*inputs)
+    return pre_match_features(forecasts, player_matches), forecasts
+
+
 def pre_match_features(forecasts: DataFrame, player_matches: DataFrame) -> DataFrame:
     """Side 1's rating, experience, win rate, recent form and time together, each less side 2's."""
     appearances = lookup(player_matches, _player_histories(player_matches), ["player_id", "match_date"], "inner")

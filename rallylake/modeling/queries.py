@@ -4,39 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.gold.analytics import Analytics
-from rallylake.modeling import backtest, features
-from rallylake.modeling.learners import LOGISTIC, TREES
+from rallylake.modeling.backtest import publish_backtest
+from rallylake.modeling.features import features_and_baseline
+from rallylake.modeling.learners import LOGISTIC, TREES, Learner
 from rallylake.modeling.training import train_and_publish
 from rallylake.sources.lake import Lake
+from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
-
-_INPUTS = Analytics.split_forecasts, Analytics.player_matches
+from rallylake.sources.scratch import materialize, scratch_scope
 
 
 def pre_match_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five differences between the sides of each completed match, known before its day."""
-    return _features_and_baseline(spark, source_dir)[0]
+    features, _ = features_and_baseline(CleanRelease.from_folder(spark, source_dir))
+    return features
 
 
 def outcome_logistic_model(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every match scored by a logistic regression that was fitted on the earlier matches."""
-    return train_and_publish(lake or Lake(spark), LOGISTIC, *_features_and_baseline(spark, source_dir))
+    return _train(lake or Lake(spark), source_dir, LOGISTIC)
 
 
 def outcome_tree_challenger(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every match scored by gradient-boosted trees that were fitted on the earlier matches."""
-    return train_and_publish(lake or Lake(spark), TREES, *_features_and_baseline(spark, source_dir))
+    return _train(lake or Lake(spark), source_dir, TREES)
 
 
 def rolling_backtest(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """The logistic model's metrics on each month after training on all before it. The table adds an overall row."""
-    metrics = backtest.rolling_backtest(*_features_and_baseline(spark, source_dir))
-    published = (lake or Lake(spark)).replace("models/backtest", metrics, "Metrics per test month; null is overall")
-    return published.where("test_month IS NOT NULL")
+    lake = lake or Lake(spark)
+    with scratch_scope(spark):
+        inputs = features_and_baseline(CleanRelease.from_folder(spark, source_dir))
+        return publish_backtest(lake, *inputs, Lineage("backtest", lake.release)).where("test_month IS NOT NULL")
 
 
-def _features_and_baseline(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), wanted=_INPUTS)
-    forecasts, player_matches = analytics.get_all(*_INPUTS)
-    return features.pre_match_features(forecasts, player_matches), forecasts
+def _train(lake: Lake, source_dir: str, learner: Learner) -> DataFrame:
+    with scratch_scope(lake.spark):
+        features, baseline = features_and_baseline(CleanRelease.from_folder(lake.spark, source_dir))
+        stored = materialize(features, "features")
+        return train_and_publish(lake, [learner], stored, baseline, Lineage(learner.name, lake.release))[0]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.concurrency import concurrently
+from rallylake.concurrency import concurrently, map_concurrently
 from rallylake.gold.method import METHOD_VERSION
 from rallylake.gold.predictions import BASELINE_MODEL, TRAIN, model_metrics
 from rallylake.gold.products import log_model_metrics
@@ -16,27 +16,36 @@ from rallylake.modeling.features import FEATURES
 from rallylake.modeling.learners import Learner, TrainingFacts
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
-from rallylake.sources.scratch import materialize, scratch_scope, small_table
+from rallylake.sources.scratch import scratch_scope, small_table
 
 _PREDICTION_COLUMNS = ("match_id", "split_name", "side_one_won", "probability", "predicted_winner")
 _WEIGHTS_SCHEMA = "feature string, weight double, size double, direction string, size_rank int"
 
 
-def train_and_publish(lake: Lake, learner: Learner, features: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Fit on the training split, score every match, and return the published predictions.
+def train_and_publish(
+    lake: Lake, models: Sequence[Learner], features: DataFrame, baseline: DataFrame, lineage: Lineage
+) -> list[DataFrame]:
+    """Fit each model on the training split, score every match, and return the published predictions.
 
-    ``models/<name>_predictions`` and ``models/<name>_weights`` carry the model's version, settings, features,
-    training cutoff and seed as table properties. Its metrics go to the ``model_metrics`` log beside the baseline's.
+    ``models/<name>_predictions`` and ``models/<name>_weights`` carry a model's version, settings, features, training
+    cutoff and seed as table properties. Its metrics go to the ``model_metrics`` log beside the baseline's. The
+    features are scanned many times, so pass stored rows.
     """
-    lineage = Lineage(learner.name, lake.release)
+
+    def log_metrics(name: str, predictions: DataFrame) -> DataFrame:
+        log_model_metrics(lake, name, model_metrics(predictions), lineage.run_id)
+        return predictions
+
+    def train(learner: Learner) -> DataFrame:
+        return log_metrics(learner.name, _train(lake, learner, features, lineage))
+
     with scratch_scope(lake.spark):
-        predictions, _ = concurrently(
+        published, _ = concurrently(
             lake.spark,
-            lambda: _train(lake, learner, materialize(features, "model-features"), lineage),
-            lambda: log_model_metrics(lake, BASELINE_MODEL, model_metrics(baseline), lineage.run_id),
+            lambda: map_concurrently(lake.spark, train, models),
+            lambda: log_metrics(BASELINE_MODEL, baseline),
         )
-        log_model_metrics(lake, learner.name, model_metrics(predictions), lineage.run_id)
-    return predictions
+    return published
 
 
 def _train(lake: Lake, learner: Learner, matches: DataFrame, lineage: Lineage) -> DataFrame:

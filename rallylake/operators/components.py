@@ -27,9 +27,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
     hash that changes per level, so even one long chain shrinks by a constant factor each time (Łącki, Mirrokni and
     Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    # A node has one root per chunk of links that it appears in, however many links it has there.
+    # Sorting makes a retried task form the same chunks. A node has one root per chunk, however many links it has there.
     roots = materialize(
-        links.mapInPandas(_contraction(level, links_per_task), _ROOTS_SCHEMA)
+        links.sortWithinPartitions("a", "scope", "b")
+        .mapInPandas(_contraction(level, links_per_task), _ROOTS_SCHEMA)
         .groupBy("scope", "node")
         .agg(F.collect_set("root").alias("roots"))
         .selectExpr("scope", "node", "array_min(roots) AS root", "array_remove(roots, array_min(roots)) AS others"),
@@ -44,8 +45,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
         merged = bridges.repartition(1).mapInPandas(_contraction(level + 1, links_per_task), _ROOTS_SCHEMA)
     else:
         # Ranges keep a node's links together, but still split those of a hub.
-        ranges = bridges.repartitionByRange(math.ceil(bridge_count / links_per_task), "scope", "a", "b")
-        merged = connected_components(ranges.sortWithinPartitions("scope", "a"), links_per_task, level + 1)
+        ranges = bridges.repartitionByRange(math.ceil(bridge_count / links_per_task), "a", "scope", "b")
+        merged = connected_components(ranges, links_per_task, level + 1)
     labelled = lookup(roots, merged.toDF("scope", "root", "component"), ["scope", "root"])
     return labelled.selectExpr("scope", "node", "coalesce(component, root) AS component")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -68,6 +68,11 @@ class Run:
             self._tables[table] = TableRun(FAILED, None, started_at, _now(), _describe(error))
             raise
 
+    def publish(self, table: str, rows: DataFrame, key: Sequence[str], comment: str) -> DataFrame:
+        """Build a table from rows whose key must be sound, and return it as stored."""
+        self.build(table, lambda: self.lake.replace_keyed(table, rows, key, comment, **self.lineage.properties()))
+        return self.read(table)
+
     def row_count(self, table: str) -> int | None:
         return self._tables[table].row_count
 

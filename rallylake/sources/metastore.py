@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import StructType
 
-from rallylake.functions.reading import quoted
+from rallylake.functions.reading import quoted, text_literal
 from rallylake.sources.lake import Lake
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "models", "operations")
@@ -30,16 +30,12 @@ def register_tables(lake: Lake, database: str, layers: Sequence[str] = LAYERS) -
             (path,) = lake.paths(version)
             columns = ", ".join(map(quoted, StructType.fromJson(version.schema).names))
             properties = ", ".join(
-                f"{_literal(name)} = {_literal(value if isinstance(value, str) else json.dumps(value))}"
+                f"{text_literal(name)} = {text_literal(value if isinstance(value, str) else json.dumps(value))}"
                 for name, value in {**version.properties, "version": version.number}.items()
             )
             names.append(f"{quoted(database)}.{layer}_{table}")
             spark.sql(
-                f"CREATE OR REPLACE VIEW {names[-1]} COMMENT {_literal(version.comment)} TBLPROPERTIES ({properties}) "
-                f"AS SELECT {columns} FROM parquet.{quoted(path)}"
+                f"CREATE OR REPLACE VIEW {names[-1]} COMMENT {text_literal(version.comment)} "
+                f"TBLPROPERTIES ({properties}) AS SELECT {columns} FROM parquet.{quoted(path)}"
             )
     return names
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -25,7 +25,8 @@ def profile_columns(spark: SparkSession, source_dir: str, lake: Lake | None = No
     raw, lake = RawRelease.from_folder(spark, source_dir), lake or Lake(spark)
 
     def profile(layout: Layout) -> DataFrame:
-        return profile_table(raw.stored(layout.name)).select(F.lit(layout.name).alias("source_table"), "*")
+        columns = profile_table(raw.stored(layout.name), compare_as_text=True)
+        return columns.select(F.lit(layout.name).alias("source_table"), "*")
 
     profiles = union_all(map_concurrently(spark, profile, SOURCES))
     return lake.append_log("source_profiles", profiles, Lineage("profile", lake.release).run_id)

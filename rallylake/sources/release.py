@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylake.concurrency import map_concurrently, once
+from rallylake.errors import DeliveryError
 from rallylake.operators.dedupe import best_rows
 from rallylake.sources.catalog import ENTITIES
 from rallylake.sources.layout import Layout
@@ -34,7 +36,10 @@ class RawRelease:
     @once
     def stored(self, name: str) -> DataFrame:
         """The table with its own columns and types."""
-        return self._load(name)
+        try:
+            return self._load(name)
+        except AnalysisException as error:
+            raise DeliveryError(f"The source {name} cannot be opened: {error.getMessage()}") from error
 
     def open(self, *layouts: Layout) -> list[DataFrame]:
         """Several stored tables, whose files are listed side by side."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rallylake.certification import decision, fitness, snapshots, structure
 from rallylake.certification.decision import RuleResult
-from rallylake.certification.queries import release_drift
+from rallylake.certification.queries import release_drift, schema_contract_check
 from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import Thresholds
 from rallylake.plans.certify import certify
@@ -105,6 +105,28 @@ def test_schemas_may_widen_but_not_lose_or_retype_columns(spark):
     ]
 
 
+def test_the_schema_check_logs_columns_and_reports_other_hashes(spark, lake, small_dir, tmp_path, caplog):
+    peer = tmp_path / "peer.json"
+    peer.write_text(json.dumps({"source_table": "teams", "schema_hash": "another"}))
+
+    results = records(schema_contract_check(spark, small_dir, lake, [str(peer)]))
+
+    row_counts = {row["source_table"]: row["row_count"] for row in stated(small_dir, "primary_key_check")}
+    assert len(results) == 24 and {row["status"] for row in results} == {"PASS"}
+    assert {row["source_table"]: row["row_count"] for row in results} == row_counts
+    logged = lake.read_log("schemas").where("table_name = 'teams'").orderBy("position").collect()
+    assert [row.column_name for row in logged] == TEAMS.columns
+    assert "schema of teams differs" in caplog.text
+
+
+def test_the_mean_rating_weighs_statuses_or_players(spark, tmp_path):
+    ratings = [("ACTIVE", "1000"), ("active", "1000"), (None, "1600"), ("RETIRED", "unrated")]
+    players = [{"player_status": status, "rating": rating} for status, rating in ratings]
+    raw = RawRelease.from_folder(spark, write_release(tmp_path, {"player_master": players}))
+    for over_players, mean in ((False, 1300), (True, 1200)):
+        assert dict(snapshots.release_metrics(raw, over_players).collect())["mean_rating"] == mean
+
+
 def test_drift_is_judged_per_kind_of_metric(spark):
     # The current amount, the prior amount and the expected status. An ellipsis marks a metric that is absent.
     cases = {

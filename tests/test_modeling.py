@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rallylake.gold.analytics import Analytics
-from rallylake.modeling.backtest import rolling_backtest
-from rallylake.modeling.features import FEATURES, pre_match_features
+from rallylake.modeling import queries
+from rallylake.modeling.backtest import BACKTEST_TABLE, rolling_backtest
+from rallylake.modeling.features import FEATURES, features_and_baseline
 from rallylake.modeling.learners import LOGISTIC, TREES
 from rallylake.modeling.training import train_and_publish
 from rallylake.sources.lake import Lake
+from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import materialize
 from tests.support import assert_same_rows, records
@@ -17,9 +18,12 @@ from tests.support import assert_same_rows, records
 
 @pytest.fixture(scope="module")
 def inputs(spark, medium_dir):
-    analytics = Analytics(CleanRelease.from_folder(spark, medium_dir))
-    forecasts = analytics.split_forecasts()
-    return materialize(pre_match_features(forecasts, analytics.player_matches()), "features"), forecasts
+    features, baseline = features_and_baseline(CleanRelease.from_folder(spark, medium_dir))
+    return materialize(features, "features"), baseline
+
+
+def train(lake, learner, features, baseline):
+    return train_and_publish(lake, [learner], features, baseline, Lineage("models", lake.release))[0]
 
 
 def maximum_likelihood_chances(training, scored):
@@ -41,8 +45,8 @@ def validation_metrics(lake):
     return {row["model"]: row for row in records(lake.read_log("model_metrics").where("split_name = 'validation'"))}
 
 
-def test_the_regression_is_the_best_fit_of_the_training_rows(lake, inputs):
-    predictions = train_and_publish(lake, LOGISTIC, *inputs).orderBy("match_id").toArrow().to_pandas()
+def test_the_regression_is_the_best_fit_of_the_training_rows(lake, medium_dir, inputs):
+    predictions = queries.outcome_logistic_model(lake.spark, medium_dir, lake).orderBy("match_id").toArrow().to_pandas()
 
     matches = inputs[0].orderBy("match_id").toArrow().to_pandas()
     training = matches[matches["split_name"] == "train"]
@@ -60,7 +64,7 @@ def test_the_regression_is_the_best_fit_of_the_training_rows(lake, inputs):
 
 def test_the_trees_hold_up_on_later_matches_and_ignore_their_outcomes(spark, lake, inputs):
     features, forecasts = inputs
-    predictions = train_and_publish(lake, TREES, features, forecasts)
+    predictions = train(lake, TREES, features, forecasts)
 
     metrics = validation_metrics(lake)
     assert metrics[TREES.name]["row_count"] >= 1000
@@ -69,24 +73,22 @@ def test_the_trees_hold_up_on_later_matches_and_ignore_their_outcomes(spark, lak
     assert lake.read(f"models/{TREES.name}_weights").agg(F.sum("weight")).first()[0] == pytest.approx(1)
 
     flipped = features.withColumn("side_one_won", F.expr("side_one_won = (split_name = 'train')")).repartition(3)
-    again = train_and_publish(Lake(spark), TREES, flipped, forecasts)
+    again = train(Lake(spark), TREES, flipped, forecasts)
     assert_same_rows(records(again), records(predictions), ignore=["side_one_won"])
 
 
 def test_a_single_training_outcome_is_predicted_throughout(lake, inputs):
     features, forecasts = inputs
-    predictions = train_and_publish(lake, LOGISTIC, features.where("side_one_won OR split_name <> 'train'"), forecasts)
+    predictions = train(lake, LOGISTIC, features.where("side_one_won OR split_name <> 'train'"), forecasts)
     assert predictions.select("probability", "predicted_winner").distinct().collect() == [(1.0, 1)]
 
 
-def test_each_month_is_scored_by_a_fit_of_the_months_before(inputs):
-    features, forecasts = inputs
-    early = features.where("match_date < DATE '2024-09-01'")
-    months = {row["test_month"]: row for row in records(rolling_backtest(early, forecasts))}
+def test_each_month_is_scored_by_a_fit_of_the_months_before(lake, medium_dir, inputs):
+    months = {row["test_month"]: row for row in records(queries.rolling_backtest(lake.spark, medium_dir, lake))}
 
-    matches = early.toArrow().to_pandas()
+    matches = inputs[0].toArrow().to_pandas()
     month_of = matches["match_date"].map(lambda day: day.replace(day=1))
-    overall = months.pop(None)
+    overall = lake.read(BACKTEST_TABLE).where("test_month IS NULL").first()
     assert set(months) == {month for month in month_of if (month_of < month).sum() >= 200} != set()
     assert overall["test_rows"] == sum(row["test_rows"] for row in months.values())
     for month, row in months.items():
@@ -99,5 +101,5 @@ def test_each_month_is_scored_by_a_fit_of_the_months_before(inputs):
 
 def test_no_matches_give_no_predictions(lake, inputs):
     features, forecasts = (rows.where("false") for rows in inputs)
-    assert records(train_and_publish(lake, TREES, features, forecasts)) == []
+    assert records(train(lake, TREES, features, forecasts)) == []
     assert records(rolling_backtest(features, forecasts)) == []

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rallylake import cli
+from rallylake.concurrency import map_concurrently
 from rallylake.errors import DeliveryError, PublishError, UpstreamError
-from rallylake.gold import resolution
-from rallylake.plans import audits, ledger
+from rallylake.gold.analytics import Analytics
+from rallylake.plans import audits, ledger, studies
 from rallylake.plans.bronze import ingest
 from rallylake.plans.gold import build_gold, seated_teams
 from rallylake.plans.queries import refresh_release, restart_stopped_build
@@ -155,8 +156,9 @@ def test_audits_find_damage(refreshed_copy):
 
 
 def test_a_refused_product_stops_its_dependents(refreshed_copy, seated, monkeypatch):
-    lake, resolve = refreshed_copy, resolution.resolve_side_teams
-    monkeypatch.setattr(resolution, "resolve_side_teams", lambda *rows: resolve(*rows).withColumn("side_id", F.lit(1)))
+    lake, product = refreshed_copy, Analytics.resolve_side_teams
+    resolve = product.build
+    monkeypatch.setattr(product, "build", lambda *inputs: resolve(*inputs).withColumn("side_id", F.lit(1)))
 
     with pytest.raises(PublishError):
         build_gold(lake)
@@ -171,6 +173,19 @@ def test_a_refused_product_stops_its_dependents(refreshed_copy, seated, monkeypa
     assert statuses.collect() == [("SUCCEEDED", True), ("FAILED", False)]
 
 
+def test_studies_run_on_the_stored_layers(refreshed_copy, seated):
+    lake = refreshed_copy
+    jobs = studies.train_models, studies.publish_roster, studies.publish_monthly_scorecards
+    metrics, roster, months = map_concurrently(lake.spark, lambda job: records(job(lake)), jobs)
+
+    validated = sorted(row["model"] for row in metrics if row["split_name"] == "validation")
+    assert validated == ["boosted_trees", "logistic_regression", "rating_baseline"]
+    assert max(seated, key=lambda row: row["final_score"])["team_id"] in {row["team_id"] for row in roster}
+    latest = lake.read(studies.REPLAY_TABLE).where(F.col("as_of_date") == max(row["as_of_date"] for row in months))
+    replayed = latest.where("entity_type = 'TEAM' AND cohort_rank <= 6").select("entity_id", "status")
+    assert dict(replayed.collect()) == {row["team_id"]: row["status"] for row in seated}
+
+
 def test_a_stopped_build_is_completed_by_a_rerun(spark, small_dir):
     entities = ("batches", "regions", "players", "assessments")
     counts = [len(stated(small_dir, f"accepted_{entity}")) for entity in entities]

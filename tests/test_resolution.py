@@ -2,13 +2,15 @@ from datetime import date
 
 import pytest
 
-from rallylake.gold.resolution import resolve_side_teams
+from rallylake.gold.resolution import membership_spells, resolve_side_teams
 from rallylake.sources.scratch import small_table
 
 MARCH, MAY, JUNE, JULY = (date(2024, month, 1) for month in (3, 5, 6, 7))
 
 LINEUP_SCHEMA = "side_id long, match_id long, team_id long, player_count long, player_one long, player_two long"
+MEMBERSHIP_SCHEMA = "team_id long, player_id long, joined_date date, left_date date"
 TEAM_SCHEMA = "team_id long, team_type string, team_status string, formation_date date, dissolution_date date"
+
 TEAMS = [
     (1, "COMPETITIVE", "ACTIVE", MARCH, None),
     (2, "AD_HOC", "ACTIVE", None, None),
@@ -56,7 +58,7 @@ def resolved(spark):
         small_table(spark, lineups, LINEUP_SCHEMA),
         small_table(spark, matches, "match_id long, match_date date"),
         small_table(spark, TEAMS, TEAM_SCHEMA),
-        small_table(spark, memberships, "team_id long, player_id long, joined_date date, left_date date"),
+        membership_spells(small_table(spark, memberships, MEMBERSHIP_SCHEMA)),
     )
     return dict(zip(CASES, rows.orderBy("side_id").collect(), strict=True))
 
