@@ -5,7 +5,8 @@ WITH counts (rule, affected) AS (
     FROM (SELECT 1 FROM match_team_players GROUP BY match_team_id HAVING count(DISTINCT player_id) <> 2)
     UNION ALL
     SELECT 'winner', count(*) FROM match_records m
-    WHERE winning_team_id IS NOT NULL AND NOT EXISTS (FROM match_teams WHERE match_id = m.id AND team_id = winning_team_id)
+    WHERE winning_team_id IS NOT NULL
+        AND NOT EXISTS (FROM match_teams WHERE match_id = m.id AND team_id = winning_team_id)
     UNION ALL
     SELECT 'game_sequence', count(*) FROM (
         SELECT 1 FROM match_games GROUP BY match_id, game_number

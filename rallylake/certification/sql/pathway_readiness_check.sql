@@ -6,7 +6,8 @@ WITH countries AS (
 ), measured (rule, observed) AS (
     SELECT 'ranking', count(*) FROM countries WHERE rated BETWEEN 1 AND 24
     UNION ALL SELECT 'player_selection', count(*) FROM countries WHERE selectable BETWEEN 1 AND 6
-    UNION ALL SELECT 'team_selection', count(*) FROM ${candidate_team_depth} WHERE is_target AND candidate_teams IN (1, 2)
+    UNION ALL SELECT 'team_selection', count(*)
+    FROM ${candidate_team_depth} WHERE is_target AND candidate_teams IN (1, 2)
     UNION ALL SELECT 'tournament', count(*) FROM ${candidate_team_depth} WHERE is_target AND active_teams IN (1, 2)
     UNION ALL SELECT 'partnership', count(*) FROM ${complete_teams} WHERE sides >= 2
     UNION ALL SELECT 'development', count(*) FROM ${followed_players}

@@ -1,5 +1,6 @@
 WITH statuses AS (
-    SELECT coalesce(player_status_text, 'UNKNOWN') AS status, sum(copies) / (SELECT count(*) FROM player_master) AS part,
+    SELECT coalesce(player_status_text, 'UNKNOWN') AS status,
+        sum(copies) / (SELECT count(*) FROM player_master) AS part,
         sum(copies * rating) / sum(copies) FILTER (rating IS NOT NULL) AS mean_rating
     FROM ${read_players}
     GROUP BY 1

@@ -45,7 +45,7 @@ class RatingRules:
     ceiling: float = 3000.0
     k_factor: float = 32.0
     experience: tuple[tuple[int, float], ...] = ((0, 1.5), (10, 1.25), (25, 1.0), (75, 0.8))
-    matches_per_task: int = 1_000_000
+    matches_per_task: int = 500_000
 
 
 @dataclass(frozen=True)

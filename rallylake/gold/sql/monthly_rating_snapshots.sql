@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT player_id, unnest(generate_series(first_month, (FROM ${as_of_day}), INTERVAL 1 MONTH))::DATE AS snapshot_month
+    SELECT player_id, unnest(generate_series(first_month, (FROM ${as_of_day}), INTERVAL 1 MONTH))::DATE
+        AS snapshot_month
     FROM (SELECT player_id, date_trunc('month', min(rating_date)) AS first_month FROM ${rating_history} GROUP BY ALL)
 )
 SELECT m.player_id, snapshot_month, rating, match_count, rating_date AS last_match_date,

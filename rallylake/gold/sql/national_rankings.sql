@@ -12,5 +12,6 @@ SELECT ranking_group, player_id, country, score, row_number() OVER ladder AS pla
 FROM entries
 WHERE ranking_group IS NOT NULL
 WINDOW ladder AS (
-    PARTITION BY country, ranking_group ORDER BY round(score, 4) DESC, round(rating, 8) DESC, match_count DESC, player_id
+    PARTITION BY country, ranking_group
+    ORDER BY round(score, 4) DESC, round(rating, 8) DESC, match_count DESC, player_id
 )

@@ -1,7 +1,8 @@
 WITH partnerships AS (
     SELECT coalesce(resolved_team_id::TEXT, s.player_one || ':' || s.player_two) AS partnership_key,
         max(resolved_team_id) AS team_id, max(s.player_one) AS player_one, max(s.player_two) AS player_two,
-        count(*) AS match_count, avg(won::INT) AS win_rate, (sum(won::DOUBLE) + 1.5) / (count(*) + 3) AS shrunk_win_rate,
+        count(*) AS match_count, avg(won::INT) AS win_rate,
+            (sum(won::DOUBLE) + 1.5) / (count(*) + 3) AS shrunk_win_rate,
         win_rate - coalesce(avg(expected), 0) AS above_expectation,
         min(match_date) AS first_match, max(match_date) AS last_match
     FROM ${resolved_sides} s

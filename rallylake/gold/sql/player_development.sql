@@ -9,7 +9,8 @@ WITH progress AS (
     FROM (SELECT *, (FROM ${as_of_day}) - rating_date AS age FROM ${rating_history})
     GROUP BY player_id
 ), tenure AS (
-    SELECT player_id, (FROM ${as_of_day}) - min(registration_month) AS days FROM ${kept_registrations} GROUP BY player_id
+    SELECT player_id, (FROM ${as_of_day}) - min(registration_month) AS days
+    FROM ${kept_registrations} GROUP BY player_id
 )
 SELECT player_id, change_90, change_180, change_total, rating_slope, experience_growth,
     if(days < 0, 0, days)::INT AS days_registered,

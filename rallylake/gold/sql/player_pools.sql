@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT DISTINCT a.player_id, b.player_id AS neighbour FROM ${player_matches} a JOIN ${player_matches} b USING (match_id)
+    SELECT DISTINCT a.player_id, b.player_id AS neighbour
+    FROM ${player_matches} a JOIN ${player_matches} b USING (match_id)
 ), reached (player_id, origin) AS (
     SELECT player_id, player_id FROM links GROUP BY player_id HAVING player_id = min(neighbour)
     UNION

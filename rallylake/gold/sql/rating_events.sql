@@ -10,13 +10,15 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     ) OVER (PARTITION BY match_id) AS k_factor
     FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY event_number) - 1 AS played FROM numbered)
 ), passes (player_id, played, rating, rated_match, pre_rating, expected, delta) AS (
-    SELECT DISTINCT player_id, 0::BIGINT, 1500::DOUBLE, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM seats
+    SELECT DISTINCT player_id, 0::BIGINT, 1500::DOUBLE, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE
+    FROM seats
     UNION ALL
     SELECT player_id, played + due::INT, if(due, least(greatest(rating + change, 1000), 3000), rating),
         if(due, match_id, NULL), rating, chance, change
     FROM (
         SELECT player_id, played, rating, match_id, count(*) OVER court = 4 AS due,
-            avg(if(team_number = 2, rating, NULL)) OVER court - avg(if(team_number = 1, rating, NULL)) OVER court AS gap,
+            avg(if(team_number = 2, rating, NULL)) OVER court - avg(if(team_number = 1, rating, NULL)) OVER court
+                AS gap,
             1 / (1 + pow(10, if(team_number = 1, gap, -gap) / 400)) AS chance,
             k_factor * (won::INT - chance) AS change
         FROM passes JOIN seats USING (player_id, played)

@@ -13,7 +13,8 @@ WITH scenarios AS (
     GROUP BY team_id, country, category, s.confidence, scenario, penalty
 ), ranked AS (
     SELECT team_id, scenario, scenario_score, row_number() OVER (
-        PARTITION BY scenario, country, category ORDER BY round(scenario_score, 4) DESC, round(confidence, 4) DESC, team_id
+        PARTITION BY scenario, country, category
+        ORDER BY round(scenario_score, 4) DESC, round(confidence, 4) DESC, team_id
     ) AS scenario_rank
     FROM scored
 )

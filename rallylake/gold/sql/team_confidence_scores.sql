@@ -22,7 +22,8 @@ WITH facts AS (
 SELECT team_id,
     7.25 * known + if(team_status IS NULL, 0, 1.25)
         + CASE WHEN members = 2 AND tangled THEN 9 WHEN members = 2 THEN 15 WHEN members > 0 THEN 6 ELSE 0 END
-        + if(own > 0, 12, 0) + 10 * scored + 15 * rated + least(2 * n, 10) + if(recent > 0, 8, 0) + 7 * resolved AS score,
+        + if(own > 0, 12, 0) + 10 * scored + 15 * rated + least(2 * n, 10) + if(recent > 0, 8, 0) + 7 * resolved
+            AS score,
     (known < 3)::INT + (coalesce(members, 0) = 0)::INT + (n > 0 AND resolved < 0.5)::INT AS critical_issues,
     CASE
         WHEN critical_issues > 0 OR round(score, 4) < 50 THEN 'CRITICAL'

@@ -1,6 +1,8 @@
 SELECT m.id AS match_id, match_date, match_type,
-    (SELECT team_id FROM ${kept_sides} s WHERE s.match_id = m.id AND team_number = 1 ORDER BY s.id LIMIT 1) AS team_one_id,
-    (SELECT team_id FROM ${kept_sides} s WHERE s.match_id = m.id AND team_number = 2 ORDER BY s.id LIMIT 1) AS team_two_id,
+    (SELECT team_id FROM ${kept_sides} s WHERE s.match_id = m.id AND team_number = 1 ORDER BY s.id LIMIT 1)
+        AS team_one_id,
+    (SELECT team_id FROM ${kept_sides} s WHERE s.match_id = m.id AND team_number = 2 ORDER BY s.id LIMIT 1)
+        AS team_two_id,
     winner, coalesce(games, 0) AS game_count, coalesce(one, 0)::BIGINT AS team_one_points,
     coalesce(two, 0)::BIGINT AS team_two_points, region_name, batch_month AS batch_date
 FROM ${kept_matches} m

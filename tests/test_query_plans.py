@@ -66,3 +66,12 @@ def test_player_facts_unfold_from_matches_without_a_shuffle(spark, small_dir, fi
 def test_joins_are_on_keys_and_force_no_broadcast(spark, small_dir, final_plan, build):
     plan = final_plan(build(CleanRelease.from_folder(spark, small_dir)))
     assert not re.search("Cartesian|Broadcast|EvalPython", plan)
+
+
+@pytest.mark.parametrize(
+    ("wanted", "reads_the_delivery"),
+    [([Analytics.match_sides], True), ([Analytics.match_sides, Analytics.player_matches], False)],
+)
+def test_judged_matches_are_written_only_for_several_readers(spark, small_dir, wanted, reads_the_delivery):
+    files = Analytics(CleanRelease.from_folder(spark, small_dir), wanted=wanted).match_sides().inputFiles()
+    assert {"rallylake-played_matches" not in file for file in files} == {reads_the_delivery}
