@@ -30,6 +30,7 @@ from rallylake.sources.scratch import materialize, scratch_location, small_table
 
 PLAY_ORDER = ["match_date", "batch_sequence", "batch_id", "match_id"]
 
+# A group is cut into at most this many parts at a time. The range of step numbers allows twenty such cuts in a row.
 _CUTS = 8
 _STEP_RANGE = _CUTS**20
 _MATCH_COLUMNS = [*PLAY_ORDER, "winner", "players"]
@@ -134,8 +135,11 @@ def _replay_task(rules: RatingRules):
     newcomer, floor, ceiling, k_factor = (rules.initial, 0), rules.floor, rules.ceiling, rules.k_factor
     levels, multipliers = zip(*sorted(rules.experience))
 
-    def per_player(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 4, dtype=np.int32), values.ravel())
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    def per_player(table: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, 4, dtype=np.int32), table.ravel())
 
     def rate(standings: dict, players: list[int], winner: int) -> list[float]:
         """Update the standings. Returns the chance and the factor, then per player: before, after and count."""
@@ -166,7 +170,7 @@ def _replay_task(rules: RatingRules):
                     player, *standing = next(entries)
                     standings[player] = standing
 
-            table = np.array(results).reshape(-1, 14)
+            table = np.array(results).reshape(-1, 2 + 4 * 3)
             yield pa.RecordBatch.from_pydict(
                 {
                     **{name: matches[name] for name in _MATCH_COLUMNS},
@@ -178,7 +182,4 @@ def _replay_task(rules: RatingRules):
                 }
             )
 
-    def values(column: pa.Array) -> list:
-        return column.to_numpy(zero_copy_only=False).tolist()
-
     return replay

@@ -152,27 +152,30 @@ def _with_lineage(spec: ConformSpec, conformed: Conformed, lineage: Lineage) ->
     return silver.drop("source", "copies", "verdict"), quarantine.drop("source", "copies")
 
 
+def _with_parents(spec: ConformSpec, rows: DataFrame, parents: CleanRelease) -> DataFrame:
+    """Add the values carried from parent rows, and whether the row is an ``_orphan``."""
+    accepted = dict(zip(spec.needs, parents.tables(*spec.needs)))
+    rows = rows.withColumn("_orphan", F.lit(False))
+    for parent in spec.parents:
+        key = f"{ENTITIES[parent.entity].key} AS {parent.column}"
+        known = accepted[parent.entity].selectExpr(key, "true AS _found", *parent.carry)
+        missing = "_found IS NULL" if parent.required else f"_found IS NULL AND {parent.column} IS NOT NULL"
+        rows = lookup(rows, known, parent.column).withColumn("_orphan", F.expr(f"_orphan OR {missing}")).drop("_found")
+    return rows
+
+
 def _judge(spec: ConformSpec, rows: DataFrame, raw: RawRelease, parents: CleanRelease) -> DataFrame:
     """Add parent values and a verdict to tidied rows. Typed values are not kept, so shuffles carry each value once."""
-    parents.tables(*spec.needs)
-    orphan = ["false"]
-    for parent in spec.parents:
-        found = f"_found_{parent.column}"
-        known = parents.table(parent.entity).selectExpr(
-            f"{ENTITIES[parent.entity].key} AS {parent.column}", f"true AS {found}", *parent.carry
-        )
-        rows = lookup(rows, known, parent.column)
-        orphan.append(f"{found} IS NULL" if parent.required else f"({found} IS NULL AND {parent.column} IS NOT NULL)")
-    rows = rows.withColumn("_orphan", F.expr(" OR ".join(orphan)))
+    rows = _with_parents(spec, rows, parents)
     if spec.prepare:
         others = (ENTITIES[entity] for entity in spec.prepare.reads)
         rows = spec.prepare.apply(rows, *(layout.read(raw.tidied(layout)) for layout in others))
     if spec.dated:
         rows = rows.withColumn("_release_date", day_literal(parents.release_date()))
 
-    kept = [name for name in _added_columns(spec, rows) if not name.startswith(("_found_", "_orphan"))]
     rules = (Rule(MISSING_KEY, f"{spec.layout.key} IS NULL"), *spec.rules)
-    return _typed(spec, rows).select("source.*", *kept, verdict(rules).alias("verdict"))
+    judged = _typed(spec, rows).select("source.*", *_added_columns(spec, rows), verdict(rules).alias("verdict"))
+    return judged.drop("_orphan")
 
 
 def _typed(spec: ConformSpec, rows: DataFrame) -> DataFrame:

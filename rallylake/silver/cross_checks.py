@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rallylake.functions.scoring import percent
 from rallylake.operators.joins import attach, lookup, union_all
 from rallylake.operators.keys import count_failures
+from rallylake.silver.enrich import summarize_sides
 from rallylake.silver.views import current_memberships
 from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import small_table
@@ -62,32 +63,23 @@ def competition_checks(release: CleanRelease) -> DataFrame:
     matches, sides, slots, games, teams = release.tables(
         "matches", "match_sides", "match_players", "match_games", "teams"
     )
-    match_id = F.col("match_id").alias("id")
-    entrants = sides.groupBy(match_id, F.col("team_id").alias("winning_team_id")).agg(
-        F.count("*").alias("sides"), F.expr("bit_or(if(team_number IN (1, 2), team_number, 0)) AS stated")
-    )
     game_winners = (
         games.groupBy("match_id", "winning_team_number")
         .count()
-        .groupBy(match_id)
+        .groupBy(F.col("match_id").alias("id"))
         .agg(F.expr("min(struct(winning_team_number IS NULL, -count, winning_team_number)) AS most_games"))
     )
-    described = attach(
-        lookup(matches.select("id", "winning_team_id"), entrants.drop("sides"), ["id", "winning_team_id"]),
-        "id",
-        entrants.groupBy("id").agg(F.sum("sides").alias("sides")),
-        game_winners,
-    )
+    described = attach(matches, "id", summarize_sides(matches, sides), game_winners)
     filled = attach(sides.select("id", "team_id"), "id", slots.groupBy(F.col("side_id").alias("id")).count())
     return _report(
         COMPETITION_SEVERITIES,
         _examine(
             described,
             only="winning_team_id IS NOT NULL OR rule = 'winner_games'",
-            side_count="sides IS DISTINCT FROM 2",
+            side_count="side_count <> 2",
             no_games="most_games IS NULL",
-            winner_absent="stated IS NULL",
-            winner_games="stated IN (1, 2) AND stated <> most_games.winning_team_number",
+            winner_absent="NOT winner_present",
+            winner_games="winner <> most_games.winning_team_number",
         ),
         _examine(
             lookup(filled, teams.selectExpr("id AS team_id", "true AS known"), "team_id"),

@@ -14,6 +14,9 @@ from rallylake.sources.scratch import materialize
 COURT_SIDE = "CASE player_position WHEN 1 THEN 'LEFT' WHEN 2 THEN 'RIGHT' END"
 WARNING_DEDUCTION = 5
 
+# Aggregate: the side numbers that a team holds in a match, as bits. So 0 is neither, and 3 is both.
+_SIDE_NUMBERS = "bit_or(if(team_number IN (1, 2), team_number, 0)) AS numbers"
+
 
 def quality_score(warnings: Column) -> Column:
     """100 less a fixed deduction per warning, never below 0."""
@@ -24,13 +27,36 @@ def with_stated_winner(matches: DataFrame, sides: DataFrame) -> DataFrame:
     """Add ``winner``: the side number held by the match's winning team, null if it holds neither or both."""
     numbers = (
         sides.groupBy(F.col("match_id").alias("id"), F.col("team_id").alias("winning_team_id"))
-        .agg(F.expr("bit_or(if(team_number IN (1, 2), team_number, 0)) AS numbers"))
+        .agg(F.expr(_SIDE_NUMBERS))
         .where("numbers IN (1, 2)")
         .withColumnRenamed("numbers", "winner")
     )
     return lookup(matches, numbers, ["id", "winning_team_id"])
 
 
+def summarize_sides(matches: DataFrame, sides: DataFrame) -> DataFrame:
+    """Per ``id`` of unique matches: ``side_count``, both teams, ``winner_present`` and the stated ``winner``.
+
+    Of several sides with one number, the lowest id counts. Each match's winning team is grouped together with the
+    sides instead of being joined to them, so the wide match rows are never shuffled again.
+    """
+    claims = matches.selectExpr("id AS match_id", "winning_team_id AS team_id", "winning_team_id IS NOT NULL AS won")
+    teams = sides.unionByName(claims, allowMissingColumns=True).groupBy("match_id", "team_id").agg(
+        F.expr("count(id) AS sides"),
+        F.expr("any(won) AS won"),
+        F.expr(_SIDE_NUMBERS),
+        F.expr("min(if(team_number = 1, id, NULL)) AS side_one"),
+        F.expr("min(if(team_number = 2, id, NULL)) AS side_two"),
+    )
+    return teams.groupBy(F.col("match_id").alias("id")).agg(
+        F.expr("sum(sides) AS side_count"),
+        F.expr("min_by(team_id, side_one) AS team_one_id"),
+        F.expr("min_by(team_id, side_two) AS team_two_id"),
+        F.expr("any(won AND sides > 0) IS TRUE AS winner_present"),
+        F.expr("max(if(won AND numbers IN (1, 2), numbers, NULL)) AS winner"),
+    )
+
+
 def with_home_region(players: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``region_name``, and fill a missing ``country`` from the home region."""
     homes = regions.selectExpr("id AS home_region_id", "region_name", "country AS region_country")

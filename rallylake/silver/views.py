@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rallylake.functions.calendar import covers, day_literal
 from rallylake.functions.reading import single_spaced
 from rallylake.operators.joins import attach, lookup
-from rallylake.silver.enrich import COURT_SIDE, flag_team_overlaps, with_home_region, with_stated_winner
+from rallylake.silver.enrich import COURT_SIDE, flag_team_overlaps, summarize_sides, with_home_region
 from rallylake.sources.release import CleanRelease
 
 View = Callable[[CleanRelease], DataFrame]
@@ -61,17 +61,11 @@ def match_results(release: CleanRelease) -> DataFrame:
     matches, sides, games, regions, batches = release.tables(
         "matches", "match_sides", "match_games", "regions", "batches"
     )
-    teams = sides.groupBy("match_id").agg(
-        F.expr("min_by(team_id, id) FILTER (WHERE team_number = 1) AS team_one_id"),
-        F.expr("min_by(team_id, id) FILTER (WHERE team_number = 2) AS team_two_id"),
-    )
     scores = games.groupBy("match_id").agg(
         F.expr("count(*) AS games"), F.expr("sum(team_one_score) AS one"), F.expr("sum(team_two_score) AS two")
     )
-    described = lookup(
-        _described_matches(matches, sides, regions), batches.selectExpr("id AS batch_id", "batch_date"), "batch_id"
-    )
-    return attach(described, "match_id", teams, scores).selectExpr(
+    described = _described_matches(matches, sides, scores, regions)
+    return lookup(described, batches.selectExpr("id AS batch_id", "batch_date"), "batch_id").selectExpr(
         "match_id",
         "match_date",
         "match_type",
@@ -102,7 +96,7 @@ def player_match_history(release: CleanRelease) -> DataFrame:
             F.expr("max(team_id) FILTER (WHERE place = 2) AS second_team_id"),
         )
     )
-    described = _described_matches(matches, sides, regions).join(leading_sides, "match_id")
+    described = _described_matches(matches, sides, leading_sides, regions)
     results = lookup(sides, described, "match_id", "inner").selectExpr(
         "id AS side_id",
         "match_id",
@@ -134,7 +128,7 @@ def publish_views(release: CleanRelease, release_name: str, views: Iterable[View
     return list(names)
 
 
-def _described_matches(matches: DataFrame, sides: DataFrame, regions: DataFrame) -> DataFrame:
-    stated = matches.select("id", "match_date", "match_type", "region_id", "batch_id", "winning_team_id")
-    decided = with_stated_winner(stated, sides).withColumnRenamed("id", "match_id")
-    return lookup(decided, regions.selectExpr("id AS region_id", "region_name"), "region_id")
+def _described_matches(matches: DataFrame, sides: DataFrame, per_match: DataFrame, regions: DataFrame) -> DataFrame:
+    decided = attach(matches, "id", summarize_sides(matches, sides)).withColumnRenamed("id", "match_id")
+    names = regions.selectExpr("id AS region_id", "region_name")
+    return lookup(attach(decided, "match_id", per_match), names, "region_id")

@@ -1,6 +1,7 @@
 """The outcome models against a maximum-likelihood fit in NumPy, and on held-out matches."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,17 +14,45 @@ from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import materialize
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, compute_all, records
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, medium_dir):
+def lake(spark):
+    return Lake(spark)
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, lake):
     features, baseline = features_and_baseline(CleanRelease.from_folder(spark, medium_dir))
-    return materialize(features, "features"), baseline
+    features = materialize(features, "features")
+    flipped = features.withColumn("side_one_won", F.expr("side_one_won = (split_name = 'train')")).repartition(3)
+
+    def train(learner, rows):
+        return train_and_publish(Lake(spark), [learner], rows, baseline, Lineage("models", "spring"))[0]
 
+    return compute_all(
+        {
+            "logistic": lambda: queries.outcome_logistic_model(spark, medium_dir, lake).orderBy("match_id"),
+            "trees": lambda: queries.outcome_tree_challenger(spark, medium_dir, lake),
+            "backtest": lambda: queries.rolling_backtest(spark, medium_dir, lake),
+            "trees, validation flipped": lambda: train(TREES, flipped),
+            "only wins": lambda: train(LOGISTIC, features.where("side_one_won OR split_name <> 'train'")),
+            "no matches": lambda: train(TREES, features.where("false")),
+            "no months": lambda: rolling_backtest(features.where("false"), baseline),
+            "features": lambda: features.orderBy("match_id"),
+        }
+    )
 
-def train(lake, learner, features, baseline):
-    return train_and_publish(lake, [learner], features, baseline, Lineage("models", lake.release))[0]
+
+@pytest.fixture
+def matches(results):
+    return pd.DataFrame(results["features"].result())
+
+
+@pytest.fixture
+def validation(results, lake):
+    return {row["model"]: row for row in records(lake.read_log("model_metrics").where("split_name = 'validation'"))}
 
 
 def maximum_likelihood_chances(training, scored):
@@ -41,55 +70,46 @@ def maximum_likelihood_chances(training, scored):
     return 1 / (1 + np.exp(-design(scored) @ weights))
 
 
-def validation_metrics(lake):
-    return {row["model"]: row for row in records(lake.read_log("model_metrics").where("split_name = 'validation'"))}
-
-
-def test_the_regression_is_the_best_fit_of_the_training_rows(lake, medium_dir, inputs):
-    predictions = queries.outcome_logistic_model(lake.spark, medium_dir, lake).orderBy("match_id").toArrow().to_pandas()
-
-    matches = inputs[0].orderBy("match_id").toArrow().to_pandas()
+def test_the_regression_is_the_best_fit_of_the_training_rows(results, matches):
     training = matches[matches["split_name"] == "train"]
     assert training["rating_diff"].isna().any()
-    best = maximum_likelihood_chances(training, matches)
-    assert predictions["probability"].to_numpy() == pytest.approx(best, abs=2e-3)
+    chances = [row["probability"] for row in results["logistic"].result()]
+    assert chances == pytest.approx(maximum_likelihood_chances(training, matches), abs=2e-3)
+
 
-    metrics = validation_metrics(lake)
-    assert metrics[LOGISTIC.name]["log_loss"] <= metrics["rating_baseline"]["log_loss"] + 0.02
+def test_models_are_published_with_their_weights_and_provenance(lake, matches):
     strongest = lake.read(f"models/{LOGISTIC.name}_weights").where("size_rank = 1").first()
     assert (strongest.feature, strongest.direction) == ("rating_diff", "FAVORS_SIDE_ONE")
-    card = lake.version(f"models/{LOGISTIC.name}_predictions").properties
-    assert (card["training_cutoff"], card["seed"]) == (training["match_date"].max().isoformat(), 42)
+    assert lake.read(f"models/{TREES.name}_weights").agg(F.sum("weight")).first()[0] == pytest.approx(1)
 
+    cutoff = matches.query("split_name == 'train'")["match_date"].max()
+    for learner in (LOGISTIC, TREES):
+        card = lake.version(f"models/{learner.name}_predictions").properties
+        assert (card["training_cutoff"], card["seed"]) == (cutoff.isoformat(), 42)
 
-def test_the_trees_hold_up_on_later_matches_and_ignore_their_outcomes(spark, lake, inputs):
-    features, forecasts = inputs
-    predictions = train(lake, TREES, features, forecasts)
 
-    metrics = validation_metrics(lake)
-    assert metrics[TREES.name]["row_count"] >= 1000
-    assert metrics[TREES.name]["log_loss"] <= metrics["rating_baseline"]["log_loss"] + 0.03
-    assert metrics[TREES.name]["roc_auc"] >= metrics["rating_baseline"]["roc_auc"] - 0.03
-    assert lake.read(f"models/{TREES.name}_weights").agg(F.sum("weight")).first()[0] == pytest.approx(1)
+def test_both_models_hold_up_on_later_matches(validation):
+    baseline = validation["rating_baseline"]
+    assert validation[TREES.name]["row_count"] >= 1000
+    assert validation[LOGISTIC.name]["log_loss"] <= baseline["log_loss"] + 0.02
+    assert validation[TREES.name]["log_loss"] <= baseline["log_loss"] + 0.03
+    assert validation[TREES.name]["roc_auc"] >= baseline["roc_auc"] - 0.03
 
-    flipped = features.withColumn("side_one_won", F.expr("side_one_won = (split_name = 'train')")).repartition(3)
-    again = train(Lake(spark), TREES, flipped, forecasts)
-    assert_same_rows(records(again), records(predictions), ignore=["side_one_won"])
 
+def test_neither_validation_outcomes_nor_row_order_change_the_trees(results):
+    assert_same_rows(results["trees, validation flipped"].result(), results["trees"].result(), ignore=["side_one_won"])
 
-def test_a_single_training_outcome_is_predicted_throughout(lake, inputs):
-    features, forecasts = inputs
-    predictions = train(lake, LOGISTIC, features.where("side_one_won OR split_name <> 'train'"), forecasts)
-    assert predictions.select("probability", "predicted_winner").distinct().collect() == [(1.0, 1)]
 
+def test_a_single_training_outcome_is_predicted_throughout(results):
+    assert {(row["probability"], row["predicted_winner"]) for row in results["only wins"].result()} == {(1.0, 1)}
 
-def test_each_month_is_scored_by_a_fit_of_the_months_before(lake, medium_dir, inputs):
-    months = {row["test_month"]: row for row in records(queries.rolling_backtest(lake.spark, medium_dir, lake))}
 
-    matches = inputs[0].toArrow().to_pandas()
+def test_each_month_is_scored_by_a_fit_of_the_months_before(results, lake, matches):
+    months = {row["test_month"]: row for row in results["backtest"].result()}
     month_of = matches["match_date"].map(lambda day: day.replace(day=1))
     overall = lake.read(BACKTEST_TABLE).where("test_month IS NULL").first()
-    assert set(months) == {month for month in month_of if (month_of < month).sum() >= 200} != set()
+
+    assert set(months) == {month for month in set(month_of) if (month_of < month).sum() >= 200} != set()
     assert overall["test_rows"] == sum(row["test_rows"] for row in months.values())
     for month, row in months.items():
         training, tested = matches[month_of < month], matches[month_of == month]
@@ -99,7 +119,5 @@ def test_each_month_is_scored_by_a_fit_of_the_months_before(lake, medium_dir, in
         assert row["model_brier_score"] == pytest.approx(((chance - won) ** 2).mean(), abs=1e-3)
 
 
-def test_no_matches_give_no_predictions(lake, inputs):
-    features, forecasts = (rows.where("false") for rows in inputs)
-    assert records(train(lake, TREES, features, forecasts)) == []
-    assert records(rolling_backtest(features, forecasts)) == []
+def test_no_matches_give_no_predictions(results):
+    assert results["no matches"].result() == results["no months"].result() == []

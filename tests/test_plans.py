@@ -54,6 +54,10 @@ def logged(lake, name):
     return records(lake.read_log(name).drop("run_id"))
 
 
+def audit_both(lake):
+    return map_concurrently(lake.spark, lambda audit: records(audit(lake)), (audits.audit_silver, audits.audit_gold))
+
+
 def test_a_refresh_seats_teams_from_accepted_rows(seated, refreshed, messy_dir):
     assert seated
     assert_same_rows(seated, stated(messy_dir, "refresh_release", accepted_only=True))
@@ -106,7 +110,9 @@ def test_checks_and_views_see_accepted_rows(spark, refreshed, messy_dir):
 
 
 def test_sound_layers_pass_their_audits(refreshed, messy_dir):
-    audit = {(row["job"], row["column_name"]): row for row in records(audits.audit_silver(refreshed))}
+    silver, gold = audit_both(refreshed)
+
+    audit = {(row["job"], row["column_name"]): row for row in silver}
     for spec in SPECS.values():
         verdicts = stated(messy_dir, spec.job)
         assert_same_rows(records(verdict_report(refreshed, spec)), verdicts)
@@ -117,7 +123,7 @@ def test_sound_layers_pass_their_audits(refreshed, messy_dir):
             assert row["finding"] == ("WARNING" if nulls else "OK")
     assert not audit
 
-    assert_same_rows(records(audits.audit_gold(refreshed)), stated(messy_dir, "audit_gold_layer", accepted_only=True))
+    assert_same_rows(gold, stated(messy_dir, "audit_gold_layer", accepted_only=True))
     assert logged(refreshed, audits.ANOMALIES) == []
     assert len({row["product"] for row in logged(refreshed, "gold_profiles")}) == 22
 
@@ -136,9 +142,9 @@ def test_audits_find_damage(refreshed_copy):
     for table, change in damage.items():
         lake.replace(table, change(lake.read(table)))
 
-    serious = ("EMPTY", "ERROR")
-    silver = {(row.job, row.finding) for row in audits.audit_silver(lake).collect() if row.finding in serious}
-    gold = {row.product for row in audits.audit_gold(lake).where("finding = 'ERROR'").collect()}
+    columns, products = audit_both(lake)
+    silver = {(row["job"], row["finding"]) for row in columns if row["finding"] in ("EMPTY", "ERROR")}
+    gold = {row["product"] for row in products if row["finding"] == "ERROR"}
 
     assert silver == {("conform_regions", "ERROR"), ("conform_teams", "ERROR"), ("conform_batches", "EMPTY")}
     assert gold == {"player_matches", "team_candidates", "current_ratings"}
