@@ -63,9 +63,10 @@ def test_player_facts_unfold_from_matches_without_a_shuffle(spark, small_dir, fi
 
 
 @pytest.mark.parametrize("build", [views.player_match_history, cross_checks.competition_checks])
-def test_joins_are_on_keys_and_force_no_broadcast(spark, small_dir, final_plan, build):
+def test_each_source_is_read_once_and_joined_on_keys_without_a_forced_broadcast(spark, small_dir, final_plan, build):
     plan = final_plan(build(CleanRelease.from_folder(spark, small_dir)))
     assert not re.search("Cartesian|Broadcast|EvalPython", plan)
+    assert plan.count("FileScan") == 5
 
 
 @pytest.mark.parametrize(
