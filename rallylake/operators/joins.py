@@ -13,11 +13,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """Join rows to a dimension that is unique on the key, where one key may hold a large share of the rows.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A dimension that was
-    just grouped by the key would skip its shuffle, so its first key, a number or text, is restated as an expression
-    of the same value. That expression is never null, so Spark infers no new filter that would prevent shuffle reuse.
+    just grouped by the key would skip its shuffle, so its first key, a number, text or bytes, is restated as an
+    expression of the same value. That is never null, so Spark infers no new filter that would prevent shuffle reuse.
     """
     key, *others = [on] if isinstance(on, str) else on
-    restated = F.expr(f"coalesce({key}, CAST(0 AS {dimension.schema[key].dataType.simpleString()}))")
+    restated = F.expr(f"coalesce({key}, CAST('0' AS {dimension.schema[key].dataType.simpleString()}))")
     return rows.join(dimension.where(f"{key} IS NOT NULL").withColumn(key, restated), [key, *others], how)
 
 
