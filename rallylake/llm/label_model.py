@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from rallylake.errors import RallylakeError
+from rallylake.llm.logistic import logistic
 from rallylake.llm.text_signals import BAD, GOOD
 
 # What is assumed of a heuristic before seeing data, and how many documents that assumption is worth. It also settles
@@ -54,9 +55,5 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray) -> LabelModel:
     raise RallylakeError(f"The label model did not converge in {_MAX_STEPS} steps.")
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def _rate(hits, trials, prior: float):
     return (hits + prior * _PRIOR_DOCUMENTS) / (trials + _PRIOR_DOCUMENTS)

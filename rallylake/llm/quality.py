@@ -8,23 +8,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
-from rallylake.errors import RallylakeError
 from rallylake.llm.batches import by_bytes, byte_slices, row_bytes, unpack
-from rallylake.llm.label_model import LabelModel, fit_label_model, logistic
+from rallylake.llm.label_model import LabelModel, fit_label_model
+from rallylake.llm.logistic import SparseRows, fit_logistic, logistic
 from rallylake.llm.text_signals import LABELLERS, Labeller, TextSignals
-from rallylake.llm.workspace import workspace
 
 _TEXT_PER_BATCH = 1 << 20
 _ROWS_PER_TRAINING_TASK = 4_000
 _LEAST_DOUBT = 1e-3
-_REGULARISATION = 0.05
-_MAX_ITERATIONS = 500
+_PENALTY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -63,7 +58,9 @@ def fit_quality_model(
     """Estimate the labellers' accuracies from their votes on all documents, then train the scorer on the posteriors.
 
     Only the count of each pattern of votes is gathered, at most 3 to the power of the number of labellers. The scorer
-    is fitted on about ``training_rows`` documents, chosen by a hash of id and text.
+    is fitted on about ``training_rows`` documents, chosen by a hash of id and text: each task fits a random shard of
+    them to convergence, and the weights are averaged (Mann et al., "Efficient Large-Scale Distributed Training of
+    Conditional Maximum Entropy Models", 2009).
     """
     texts = docs.select(
         F.make_valid_utf8(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("lottery")
@@ -75,17 +72,17 @@ def fit_quality_model(
     if not len(patterns):
         return QualityModel(labellers, labels, np.zeros(features), 0.0)
 
-    sample = texts.where(F.pmod("lottery", F.lit(int(documents.sum()))) < training_rows).select("text")
-    schema = StructType().add("features", VectorUDT()).add("good", DoubleType())
-    examples = sample.mapInArrow(partial(_examples, labellers=labellers, labels=labels, size=features), schema)
-    with workspace(docs.sparkSession) as work:
-        examples = work.store(examples, "examples").coalesce(-(-training_rows // _ROWS_PER_TRAINING_TASK))
-        weighted = examples.selectExpr("features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
-        learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-        fitted = learner.fit(weighted)
-        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-            raise RallylakeError(f"The quality scorer did not converge in {_MAX_ITERATIONS} iterations.")
-    return QualityModel(labellers, labels, fitted.coefficients.toArray(), fitted.intercept)
+    total = int(documents.sum())
+    shards = -(-min(total, training_rows) // _ROWS_PER_TRAINING_TASK)
+    sample = texts.where(F.pmod("lottery", F.lit(total)) < training_rows)
+    fits = sample.groupBy(F.pmod(F.xxhash64("lottery"), F.lit(shards))).applyInArrow(
+        lambda shard: _fit_shard(shard, labellers, labels, features), "feature long, weight double, examples long"
+    )
+    sums = fits.groupBy("feature").agg(F.expr("sum(weight * examples) AS total"), F.expr("sum(examples) AS examples"))
+    feature, total_weight, examples = (column.to_numpy() for column in sums.toArrow().columns)
+    weights = np.zeros(features + 1)
+    weights[feature] = total_weight / examples.max(initial=1)
+    return QualityModel(labellers, labels, weights[:-1], weights[-1])
 
 
 def classify_quality(
@@ -123,21 +120,21 @@ def _ballots(batches: Iterator[pa.RecordBatch], labellers: tuple[Labeller, ...])
         yield pa.record_batch({"votes": row_bytes(signals.votes(labellers)[signals.words > 0])})
 
 
-def _examples(
-    batches: Iterator[pa.RecordBatch], labellers: tuple[Labeller, ...], labels: LabelModel, size: int
-) -> Iterator[pa.RecordBatch]:
-    """Sparse feature vectors, in the layout of Spark's vector type, with the posterior chance of being good."""
-    for batch in by_bytes(batches, "text", _TEXT_PER_BATCH):
+def _fit_shard(shard: pa.Table, labellers: tuple[Labeller, ...], labels: LabelModel, size: int) -> pa.Table:
+    """The weights that fit a shard's posteriors. The feature after the last hashed one is the intercept."""
+    places, amounts, good, first_row = [], [], [], 0
+    for batch in by_bytes(shard.to_batches(), "text", _TEXT_PER_BATCH):
         signals = TextSignals(batch["text"])
+        worded = signals.words > 0
         rows, indexes, values = signals.features(size)
-        places, merged = np.unique(rows * size + indexes, return_inverse=True)
-        offsets = np.searchsorted(places, np.arange(len(batch) + 1) * size).astype(np.int32)
-        fields = {
-            "type": pa.array(np.zeros(len(batch), np.int8)),
-            "size": pa.array(np.full(len(batch), size, np.int32)),
-            "indices": pa.ListArray.from_arrays(offsets, (places % size).astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, np.bincount(merged, values)),
-        }
-        good = np.clip(labels.posterior(signals.votes(labellers)), _LEAST_DOUBT, 1 - _LEAST_DOUBT)
-        vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        yield pa.record_batch({"features": vectors, "good": good}).filter(signals.words > 0)
+        cells = ((first_row + np.cumsum(worded) - 1)[rows] * size + indexes)[worded[rows]]
+        distinct, merged = np.unique(cells, return_inverse=True)
+        places.append(distinct)
+        amounts.append(np.bincount(merged, values[worded[rows]]))
+        good.append(labels.posterior(signals.votes(labellers))[worded])
+        first_row += worded.sum()
+
+    examples = SparseRows(*np.divmod(np.concatenate(places), size), np.concatenate(amounts), (first_row, size))
+    weights = fit_logistic(examples, np.clip(np.concatenate(good), _LEAST_DOUBT, 1 - _LEAST_DOUBT), _PENALTY)
+    used = np.union1d(np.flatnonzero(weights), [size])
+    return pa.table({"feature": used, "weight": weights[used], "examples": np.full(len(used), first_row)})

@@ -23,7 +23,7 @@ _STOP_WORDS = (
 
 # Kinds of bytes, as bits. Every byte beyond ASCII counts as a letter.
 _LOWER, _UPPER, _WIDE, _DIGIT, _MARK, _SYMBOL = (1 << bit for bit in range(6))
-_LETTER = _LOWER | _UPPER | _WIDE
+_ALPHANUMERIC = _LOWER | _UPPER | _WIDE | _DIGIT
 _KINDS = {string.ascii_lowercase: _LOWER, string.ascii_uppercase: _UPPER, string.digits: _DIGIT, ".,;:!?'\"()-": _MARK}
 _BYTE_KINDS = np.array(
     [next((kind for members, kind in _KINDS.items() if chr(byte) in members), _SYMBOL) for byte in range(128)]
@@ -47,12 +47,13 @@ class Labeller(NamedTuple):
 LABELLERS = (
     Labeller("plain_words", 0.6, 1.0, 3),
     Labeller("words_with_symbols", 0.0, 0.25, 3),
-    Labeller("words_without_letters", 0.0, 0.3, 6),
+    Labeller("words_of_signs_only", 0.0, 0.25, 6),
     Labeller("upper_case_words", 0.0, 0.4, 3),
     Labeller("punctuation_runs", 0.0, 0.25, 3),
-    Labeller("letters", 0.75, 1.0, 6),
+    Labeller("letters_and_digits", 0.75, 1.0, 6),
     Labeller("stop_words", 0.04, 0.7, 30),
     Labeller("commonest_word", 0.0, 0.25, 20),
+    Labeller("doubled_words", 0.0, 0.25, 8),
     Labeller("echoed_words", 0.0, 0.3, 8),
     Labeller("repeated_pairs", 0.0, 0.6, 10),
     Labeller("repeated_phrases", 0.0, 0.4, 10),
@@ -68,7 +69,7 @@ class TextSignals:
         data, offsets = raw_bytes(vocabulary)
         kinds, lengths, last = _BYTE_KINDS[data], np.diff(offsets), offsets[1:] - 1
         present = np.bitwise_or.reduceat(kinds, offsets[:-1])
-        letters = np.add.reduceat(kinds & _LETTER > 0, offsets[:-1], dtype=np.int64)
+        letters = np.add.reduceat(kinds & _ALPHANUMERIC > 0, offsets[:-1], dtype=np.int64)
         trailing_run = (lengths > 1) & (data[last] == data[last - 1]) & (kinds[last] & (_MARK | _SYMBOL) > 0)
         upper_case = pc.utf8_is_upper(vocabulary).to_numpy(zero_copy_only=False) & (letters > 1)
         bare = pc.utf8_lower(pc.ascii_trim(vocabulary, ".,;:"))
@@ -77,15 +78,16 @@ class TextSignals:
         self._shape_hashes = mix(present + (kinds[last].astype(np.int64) << 6) + (trailing_run << 12), seed=1)
         tokens = self._word_hashes[self._ids]
         self.shares = {
-            "plain_words": self._share((letters > 0) & (present & (_DIGIT | _SYMBOL) == 0) & ~trailing_run),
+            "plain_words": self._share((letters > 0) & (present & _SYMBOL == 0) & ~trailing_run),
             "words_with_symbols": self._share(present & _SYMBOL > 0),
-            "words_without_letters": self._share(letters == 0),
+            "words_of_signs_only": self._share(letters == 0),
             "upper_case_words": self._share(upper_case),
             "punctuation_runs": self._share(trailing_run),
-            "letters": self._share(letters / lengths),
+            "letters_and_digits": self._share(letters / lengths),
             "stop_words": self._share(pc.is_in(bare, pa.array(_STOP_WORDS)).to_numpy(zero_copy_only=False)),
             "commonest_word": self._commonest(tokens),
-            "echoed_words": self._echoes(tokens),
+            "doubled_words": self._echoes(tokens, 1),
+            "echoed_words": self._echoes(tokens, 2),
             "repeated_pairs": self._repeats(tokens, 2),
             "repeated_phrases": self._repeats(tokens, 5),
         }
@@ -100,14 +102,13 @@ class TextSignals:
 
     def features(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, hashed indexes below ``size`` and values of words, word shapes and signals. Equal places add up."""
-        damped = 1 / (self.words + _DAMPING_WORDS)
         texts = np.arange(len(self.words))
         blocks = [
-            (self._rows, (hashes % np.uint64(size)).astype(np.intp)[self._ids], damped[self._rows])
-            for hashes in (self._word_hashes, self._shape_hashes)
+            (self._rows, (hashes % np.uint64(size)).astype(np.intp)[self._ids], 1 / (self.words + damping)[self._rows])
+            for hashes, damping in ((self._word_hashes, _DAMPING_WORDS), (self._shape_hashes, 0))
         ]
         for name, share in zip(hash_strings(pa.array(list(self.shares))), self.shares.values()):
-            blocks.append((texts, np.full(len(texts), int(name) % size), share * self.words * damped))
+            blocks.append((texts, np.full(len(texts), int(name) % size), share))
         return tuple(np.concatenate(parts) for parts in zip(*blocks))
 
     def _share(self, of_vocabulary: np.ndarray) -> np.ndarray:
@@ -123,14 +124,15 @@ class TextSignals:
         return keys[starts] >> 40, np.diff(starts, append=len(keys))
 
     def _commonest(self, tokens: np.ndarray) -> np.ndarray:
-        most = np.zeros(len(self.words), np.int64)
+        """The repeats of the word that a text has most often."""
+        most = np.ones(len(self.words), np.int64)
         np.maximum.at(most, *self._tally(self._rows, tokens))
-        return most / np.maximum(self.words, 1)
+        return (most - 1) / np.maximum(self.words, 1)
 
-    def _echoes(self, tokens: np.ndarray) -> np.ndarray:
-        """Words that equal one of the two before them."""
+    def _echoes(self, tokens: np.ndarray, reach: int) -> np.ndarray:
+        """Words that equal one at most ``reach`` before them."""
         echoed = np.zeros(len(tokens), bool)
-        for gap in (1, 2):
+        for gap in range(1, reach + 1):
             echoed[gap:] |= (tokens[gap:] == tokens[:-gap]) & (self._rows[gap:] == self._rows[:-gap])
         return self._per_word(self._rows[echoed])
 
