@@ -27,3 +27,11 @@ class UpstreamError(RallylakeError):
 
 class ReconciliationError(RallylakeError):
     """Written rows do not account for the source rows."""
+
+
+class ConvergenceError(RallylakeError):
+    """A fit ran out of steps before it had converged."""
+
+
+class CheckCrashedError(RallylakeError):
+    """A check could not be executed, so nothing is known about the data that it examines."""

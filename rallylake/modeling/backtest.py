@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.functions.calendar import day_literal
 from rallylake.modeling.features import FEATURES
 from rallylake.modeling.folds import fit_folds
-from rallylake.modeling.learners import count_ratings, training_facts
+from rallylake.modeling.learners import TrainingFacts
 from rallylake.operators.metrics import brier_score, log_loss
+from rallylake.operators.percentiles import medians_before
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.scratch import materialize, scratch_scope, small_table
@@ -31,19 +33,7 @@ def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     baseline = forecasts.selectExpr("match_id", "probability AS baseline", "trunc(match_date, 'month') AS month")
     matches = materialize(features.join(baseline, "match_id"), "backtest")
-    months = F.array(*(day_literal(row.month) for row in matches.select("month").distinct().collect()))
-    history = (
-        count_ratings(matches, "month")
-        .withColumn("test_month", F.explode(months.cast("array<date>")))
-        .where("month < test_month")
-        .groupBy("test_month", "rating_diff")
-        .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-    )
-    folds = {
-        month: facts
-        for month, facts in training_facts(history, "test_month").items()
-        if facts.rows >= MIN_TRAINING_MATCHES and 0 < facts.wins < facts.rows
-    }
+    folds = _training_facts(matches)
     weights = fit_folds(matches, {month: facts.rating_fill for month, facts in folds.items()})
     models = small_table(
         features.sparkSession,
@@ -69,3 +59,14 @@ def rolling_backtest(features: DataFrame, forecasts: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("month", "test_month")
     )
+
+
+def _training_facts(matches: DataFrame) -> dict[date, TrainingFacts]:
+    """What the matches before it tell each month that can be tested."""
+    testable, rows, wins = {}, 0, 0
+    for month, played, won in sorted(matches.groupBy("month").agg(F.count("*"), F.count_if("side_one_won")).collect()):
+        if rows >= MIN_TRAINING_MATCHES and 0 < wins < rows:
+            testable[month] = rows, wins
+        rows, wins = rows + played, wins + won
+    medians = medians_before(matches, "month", "rating_diff", list(testable))
+    return {month: TrainingFacts(*counts, medians.get(month, 0.0)) for month, counts in testable.items()}

@@ -1,13 +1,14 @@
 """Fitting one logistic regression per training cutoff, all in the same few scans.
 
 Separate fits would each scan their share of the matches some tens of times. Newton's method needs only a handful of
-scans, and one scan can serve every cutoff: each task sums the gradient and curvature of every fold over its rows, and
-Spark adds up those sums. The result is the same maximum-likelihood fit that a separate regression converges to.
+scans, and one scan can serve every cutoff: each task sums the loss, gradient and curvature of every fold over its rows,
+and Spark adds up those sums. The result is the maximum-likelihood fit that a separate regression converges to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 import numpy as np
@@ -15,40 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.errors import ConvergenceError
 from rallylake.modeling.features import FEATURES
 
 _TERMS = 1 + len(FEATURES)
-_MAX_SCANS = 25
-_LOSS_TOLERANCE = 1e-7
+_MAX_SCANS = 200
+_LOSS_TOLERANCE = 1e-9
 
 
-def fit_folds(matches: DataFrame, rating_fills: Mapping[date, float]) -> dict[date, list[float]]:
+@dataclass
+class _Fit:
+    """The best ``weights`` so far with their mean ``loss``, and the ``step`` from there that the next scan tries."""
+
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(_TERMS))
+    step: np.ndarray = field(default_factory=lambda: np.zeros(_TERMS))
+    loss: float = np.inf
+    converged: bool = False
+
+    def update(self, sums: np.ndarray) -> None:
+        """Halve a step that raised the loss. Otherwise take it, and plan a Newton step from there."""
+        curvature, gradient, row_count = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
+        if not (loss := sums[0, -1] / row_count) <= self.loss:
+            self.step /= 2
+            return
+        self.weights, self.loss = self.weights + self.step, loss
+        # Least squares on unit-scaled terms also copes with features that are constant or equal in a fold.
+        scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+        self.step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=1e-10)[0] / scale
+        self.converged = self.step @ gradient / (2 * row_count) <= _LOSS_TOLERANCE
+
+
+def fit_folds(
+    matches: DataFrame, rating_fills: Mapping[date, float], max_scans: int = _MAX_SCANS
+) -> dict[date, list[float]]:
     """Per cutoff day, the intercept and the coefficients fitted on the matches dated before it.
 
-    ``rating_fills`` gives the cutoffs, each with the value that stands in for a null feature.
+    ``rating_fills`` gives the cutoffs, each with the value that stands in for a null feature. A fold is done when a
+    further step would gain nothing; one that is not done after ``max_scans`` is an error.
     """
     rows = matches.selectExpr("match_date", "double(side_one_won) AS outcome", "1D AS intercept", *FEATURES)
-    weights = {cutoff: np.zeros(_TERMS) for cutoff in rating_fills}
-    moving = list(rating_fills)
-    for _ in range(_MAX_SCANS):
-        if not moving:
-            break
-        task = _summing_task([(cutoff, rating_fills[cutoff], weights[cutoff]) for cutoff in moving])
+    fits = {cutoff: _Fit() for cutoff in rating_fills}
+    scans = 0
+    while moving := {cutoff: fit for cutoff, fit in fits.items() if not fit.converged}:
+        if (scans := scans + 1) > max_scans:
+            raise ConvergenceError(f"No convergence in {max_scans} scans for {', '.join(map(str, sorted(moving)))}")
+        task = _summing_task([(cutoff, rating_fills[cutoff], fit.weights + fit.step) for cutoff, fit in moving.items()])
         totals = np.zeros((len(moving), _TERMS + 1, _TERMS + 1))
         for cell, total in rows.mapInArrow(task, "cell long, part double").groupBy("cell").agg(F.sum("part")).collect():
             totals.flat[cell] = total
-        moving = [cutoff for cutoff, sums in zip(moving, totals) if _improve(weights[cutoff], sums) > _LOSS_TOLERANCE]
-    return {cutoff: fitted.tolist() for cutoff, fitted in weights.items()}
-
-
-def _improve(weights: np.ndarray, sums: np.ndarray) -> float:
-    """Take a Newton step in place, and return by how much it should lower the mean log loss."""
-    curvature, gradient, row_count = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
-    # Least squares on unit-scaled terms also copes with features that are constant or equal in a fold.
-    scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-    step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, rcond=1e-10)[0] / scale
-    weights += step
-    return step @ gradient / (2 * row_count)
+        for fit, sums in zip(moving.values(), totals):
+            fit.update(sums)
+    return {cutoff: fit.weights.tolist() for cutoff, fit in fits.items()}
 
 
 def _summing_task(folds: list[tuple[date, float, np.ndarray]]):
@@ -62,7 +80,9 @@ def _summing_task(folds: list[tuple[date, float, np.ndarray]]):
             for fold_sums, (cutoff, fill, weights) in zip(sums, folds):
                 earlier = days < np.datetime64(cutoff)
                 known = np.nan_to_num(design[earlier], nan=fill)
-                chance = 0.5 + 0.5 * np.tanh(known @ weights / 2)
+                margin = known @ weights
+                chance = 0.5 + 0.5 * np.tanh(margin / 2)
+                fold_sums[0, -1] += (np.logaddexp(0, margin) - outcomes[earlier] * margin).sum()
                 fold_sums[:-1, :-1] += known.T @ (known * (chance * (1 - chance))[:, None])
                 fold_sums[-1, :-1] += known.T @ (outcomes[earlier] - chance)
                 fold_sums[-1, -1] += len(known)

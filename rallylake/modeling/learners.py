@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.errors import ConvergenceError
 from rallylake.modeling.features import FEATURES
 from rallylake.operators.percentiles import weighted_medians
 
@@ -71,11 +72,13 @@ class Learner:
         labelled = _with_vectors(training, facts.rating_fill).selectExpr("features", "double(side_one_won) AS label")
         fitted = self.estimator(**self.settings).fit(labelled)
         if self.linear:
+            if fitted.summary.totalIterations >= fitted.getMaxIter():
+                raise ConvergenceError(f"{self.name} did not converge in {fitted.getMaxIter()} iterations")
             return OutcomeModel(facts, fitted, fitted.coefficients.toArray().tolist(), fitted.intercept)
         return OutcomeModel(facts, fitted, fitted.featureImportances.toArray().tolist())
 
 
-LOGISTIC = Learner("logistic_regression", LogisticRegression, {"regParam": 0.0, "maxIter": 100, "tol": 1e-7})
+LOGISTIC = Learner("logistic_regression", LogisticRegression, {"regParam": 0.0, "maxIter": 1000, "tol": 1e-7})
 TREES = Learner(
     "boosted_trees",
     GBTClassifier,

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import comparable_measure
 from rallylake.operators.ordering import DenseRank, DistinctCount, GroupSum, Rank, SumBefore, ordered_window
+from rallylake.sources.scratch import materialize, small_table
 
 
 def distinct_percentiles(rows: DataFrame, groups: Sequence[str], key: str, measures: Sequence[str]) -> DataFrame:
@@ -50,6 +54,39 @@ def weighted_medians(counts: DataFrame, groups: Sequence[str], value: str, weigh
     return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
+def medians_before(rows: DataFrame, period: str, value: str, cutoffs: Sequence[date]) -> dict[date, float]:
+    """For each cutoff, the median of the non-null values of all earlier periods, if there are any.
+
+    Values are cut into ranges and counted per range and period. Those counts tell in which range a median lies, and
+    only that range is read for it, so rows are not paired with all cutoffs.
+    """
+    counts = rows.groupBy(F.col(value).alias("value"), F.col(period).alias("period")).count().dropna()
+    ranged = materialize(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "ranges")
+    cells = sorted(ranged.groupBy("range", "period").sum("count").collect())
+    wanted = []
+    for cutoff in cutoffs:
+        sizes = Counter()
+        for index, day, count in cells:
+            sizes[index] += count if day < cutoff else 0
+        total = sizes.total()
+        for (index, size), below in zip(sizes.items(), accumulate(sizes.values(), initial=0)):
+            if size and 2 * below <= total <= 2 * (below + size):
+                wanted.append((cutoff, index, below, total))
+
+    ranges = small_table(rows.sparkSession, wanted, "cutoff date, range int, below long, total long")
+    ascending = Window.partitionBy("cutoff", "range").orderBy("value")
+    placed = (
+        ranged.where(F.col("range").isin({index for _, index, _, _ in wanted}))
+        .join(ranges, "range")
+        .where("period < cutoff")
+        .groupBy(*ranges.columns, "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("up_to", F.col("below") + F.sum("count").over(ascending))
+    )
+    middle = placed.where("2 * (up_to - count) <= total AND total <= 2 * up_to")
+    return dict(middle.groupBy("cutoff").avg("value").collect())
+
+
 def _unpivot(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per measure, so that all measures are ranked in a single pass."""
     values = F.posexplode(F.array(*measures)).alias("_measure", "_value")
