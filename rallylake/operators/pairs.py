@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from rallylake.operators.joins import lookup
 from rallylake.sources.scratch import materialize
 
+BLOCK_MEMBERS = 1000
 
-def pairs_sharing_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
+
+def pairs_sharing_groups(rows: DataFrame, group: str, member: str, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Pairs ``low < high`` found together in two or more groups, with ``group_count``, ``first_group``, ``last_group``.
 
     This is an exact overlap join with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Of two shared groups, the
@@ -22,13 +24,11 @@ def pairs_sharing_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
     prefix = lookup(sized, largest, "member", "inner").where("group <> largest.group")
 
-    low = prefix.selectExpr("group", "member AS low", "largest AS low_largest")
-    high = prefix.selectExpr("group", "member AS high", "largest AS high_largest")
     candidates = (
-        low.join(high, "group")
-        .where("low < high")
+        pairs_within_groups(materialize(prefix.drop("size"), "group-prefixes"), block_members)
         # The only shared group that the filter can have hidden is the smaller of the two largest ones.
-        .groupBy("low", "high", F.expr("least(low_largest, high_largest).group AS hidden"))
+        .selectExpr("group", "least(low.largest, high.largest).group AS hidden", "low.member low", "high.member high")
+        .groupBy("low", "high", "hidden")
         .agg(F.count("*").alias("seen"), F.min("group").alias("first_seen"), F.max("group").alias("last_seen"))
     )
     for side in ("low", "high"):
@@ -45,3 +45,20 @@ def pairs_sharing_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
         )
         .where("group_count > 1")
     )
+
+
+def pairs_within_groups(members: DataFrame, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+    """Every two rows of one ``group``, as the structs ``low`` and ``high`` in the order of their ``member``.
+
+    A group is hashed into blocks, and each two blocks meet in a task of their own. The number of tasks is fixed, since
+    adaptive execution would merge them by their small input and not by their output.
+    """
+    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
+    dealt = lookup(members.selectExpr("group", "struct(* EXCEPT (group)) AS row"), blocks, "group", "inner").selectExpr(
+        "group", "row", "pmod(xxhash64(row.member), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    )
+    tile = ["group", "low_block", "high_block"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low = dealt.toDF("group", "low", "low_block", "high_block").repartition(tasks, *tile)
+    high = dealt.toDF("group", "high", "high_block", "low_block").repartition(tasks, *tile)
+    return low.hint("merge").join(high, tile).where("low.member < high.member").select("group", "low", "high")

@@ -14,8 +14,8 @@ from rallylake.operators import keys, ordering, periods
 from rallylake.operators.components import connected_components
 from rallylake.operators.dedupe import best_rows, flag_best_rows
 from rallylake.operators.metrics import classification_metrics
-from rallylake.operators.pairs import pairs_sharing_groups
-from rallylake.operators.percentiles import distinct_percentiles, rank_percentiles, weighted_medians
+from rallylake.operators.pairs import pairs_sharing_groups, pairs_within_groups
+from rallylake.operators.percentiles import distinct_percentiles, medians_before, rank_percentiles, weighted_medians
 from rallylake.sources.scratch import small_table
 from tests.support import assert_same_rows, many_partitions, records
 
@@ -150,6 +150,22 @@ def test_components_of_a_chain_a_hub_and_islands(spark, rng, links_per_task):
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+def test_the_pairs_of_one_large_group_spread_over_tasks(spark):
+    pairs = pairs_within_groups(spark.range(200).selectExpr("0 AS group", "id AS member"), block_members=20)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 199 // 2 and max(per_task) < sum(per_task) / 3
+
+
+def test_each_cutoff_gets_the_median_of_the_periods_before_it(spark, rng):
+    months = [date(2024, month, 1) for month in range(1, 13)]
+    rows = [(month, rng.choice([None, 5.0, rng.random() * month.month])) for month in rng.choices(months, k=300)]
+    medians = medians_before(small_table(spark, rows, "month date, value double"), "month", "value", months)
+    assert medians == {
+        cutoff: statistics.median(value for month, value in rows if month < cutoff and value is not None)
+        for cutoff in months[1:]
+    }
+
+
 def test_shared_pairs_survive_huge_groups(spark, rng):
     rows = [(0, member) for member in range(60)] + [(1, member) for member in range(50, 90)] + [(None, 1), (2, None)]
     rows += [(group, rng.choice([0, rng.randrange(90)])) for group in range(2, 80) for _ in range(3)]
@@ -158,7 +174,8 @@ def test_shared_pairs_survive_huge_groups(spark, rng):
         if group == other:
             holders[a, b].add(group)
 
-    found = pairs_sharing_groups(small_table(spark, rows, "team bigint, player bigint"), "team", "player").collect()
+    memberships = small_table(spark, rows, "team bigint, player bigint")
+    found = pairs_sharing_groups(memberships, "team", "player", block_members=4).collect()
 
     shared = [(*pair, len(held), min(held), max(held)) for pair, held in holders.items() if len(held) > 1]
     assert sorted(found) == sorted(shared)
