@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rallylake.functions.reading import text_literal
+
 ACCEPTED = "ACCEPTED"
 MISSING_KEY = "MISSING_PRIMARY_KEY"
 MISSING_VALUE = "MISSING_REQUIRED_COLUMN"
@@ -19,18 +21,45 @@ BAD_NUMBER = "INVALID_DATA_TYPE"
 OUT_OF_RANGE = "VALUE_OUT_OF_RANGE"
 DUPLICATE = "DUPLICATE_BUSINESS_KEY"
 
+_FAULTS = {
+    MISSING_KEY: "is missing",
+    MISSING_VALUE: "is missing",
+    ORPHAN: "does not name an accepted row",
+    BAD_DATE: "is not a readable date",
+    BAD_CODE: "is not a listed value",
+    BAD_NUMBER: "is not a readable number",
+    DUPLICATE: "also belongs to a better row",
+}
+
 
 class Rule(NamedTuple):
-    """``broken_when`` is a SQL predicate. A null outcome breaks nothing."""
+    """``broken_when`` is a SQL predicate, and a null outcome breaks nothing. ``column`` is the value at fault."""
 
     reason: str
+    column: str
     broken_when: str
+    fault: str | None = None
+
+    @property
+    def detail(self) -> str:
+        return f"{self.column} {self.fault or _FAULTS.get(self.reason, 'is not valid')}"
+
+
+def first_broken(rules: Sequence[Rule], start: int = 0) -> Column:
+    """The number of the first broken rule, counted from ``start``; null if none is broken."""
+    branches = " ".join(f"WHEN {rule.broken_when} THEN {number}" for number, rule in enumerate(rules, start))
+    return F.expr(f"CASE {branches} END")
+
+
+def of_rule(number: Column, values: Iterable[str]) -> Column:
+    """The value that belongs to the rule with this number."""
+    return F.get(F.expr(f"array({', '.join(map(text_literal, values))})"), number)
 
 
-def verdict(rules: Sequence[Rule]) -> Column:
-    """The reason of the first broken rule, else ``ACCEPTED``."""
-    branches = " ".join(f"WHEN {rule.broken_when} THEN '{rule.reason}'" for rule in rules)
-    return F.expr(f"CASE {branches} ELSE '{ACCEPTED}' END")
+def verdict(rules: Sequence[Rule], broken: Column | None = None) -> Column:
+    """The reason of the first broken rule, else ``ACCEPTED``. Pass that rule's number if it is already known."""
+    number = first_broken(rules) if broken is None else broken
+    return F.coalesce(of_rule(number, (rule.reason for rule in rules)), F.lit(ACCEPTED))
 
 
 def is_accepted() -> Column:

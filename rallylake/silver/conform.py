@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.concurrency import concurrently
@@ -14,11 +14,12 @@ from rallylake.functions.calendar import day_literal
 from rallylake.functions.hashing import record_hash, surrogate_key
 from rallylake.operators.dedupe import best_rows, flag_best_rows
 from rallylake.operators.joins import lookup
-from rallylake.operators.rules import ACCEPTED, DUPLICATE, MISSING_KEY, Rule, is_accepted, verdict
+from rallylake.operators.rules import ACCEPTED, DUPLICATE, first_broken, of_rule, verdict
 from rallylake.silver.entities import SPECS
 from rallylake.silver.spec import ConformSpec
 from rallylake.sources.catalog import ENTITIES
 from rallylake.sources.lake import Lake
+from rallylake.sources.layout import Kind
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease, RawRelease
 from rallylake.sources.scratch import materialize, scratch_scope
@@ -40,7 +41,7 @@ SILVER_COLUMNS = (
 
 @dataclass(frozen=True)
 class Conformed:
-    """Both frames have the tidied ``source`` values, the number of raw ``copies`` and the ``verdict``."""
+    """Both frames have the tidied ``source`` values, the number of raw ``copies`` and the ``broken`` rule's index."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -65,17 +66,18 @@ def conform(spec: ConformSpec, raw: RawRelease, parents: CleanRelease) -> Confor
     """Judge an entity's raw rows against the accepted rows in ``parents``. The rules are evaluated once."""
     layout = spec.layout
     distinct = raw.tidied(layout).groupBy(*layout.columns).agg(F.count("*").alias("copies"))
-    ranked = flag_best_rows(_judge(spec, distinct, raw, parents), layout.key, layout.columns[1:], is_accepted(), "best")
-    outranked = F.expr(f"if(verdict = '{ACCEPTED}' AND NOT best, '{DUPLICATE}', verdict)")
-    rows = _typed(spec, materialize(ranked.withColumn("verdict", outranked).drop("best"), spec.job))
+    passes, own_rules = F.isnull("broken"), len(spec.row_rules)
+    ranked = flag_best_rows(_judge(spec, distinct, raw, parents), layout.key, layout.columns[1:], passes, "best")
+    broken = F.coalesce("broken", first_broken([spec.all_rules[own_rules]], own_rules))
+    rows = _typed(spec, materialize(ranked.withColumn("broken", broken).drop("best"), spec.job))
 
-    evidence = [layout.key, "source", "copies", "verdict"]
-    accepted, rejected = _derive(spec, rows.where(is_accepted())), rows.where(~is_accepted()).select(*evidence)
+    evidence = [layout.key, "source", "copies", "broken"]
+    accepted, rejected = _derive(spec, rows.where(passes)), rows.where(~passes).select(*evidence)
     if spec.finish:
         accepted = spec.finish.apply(accepted, *parents.tables(*spec.finish.reads))
     if spec.final_rules:
-        final = accepted.withColumn("verdict", verdict(spec.final_rules))
-        accepted, rejected = final.where(is_accepted()), rejected.union(final.where(~is_accepted()).select(*evidence))
+        final = accepted.withColumn("broken", first_broken(spec.final_rules, own_rules + 1))
+        accepted, rejected = final.where(passes), rejected.union(final.where(~passes).select(*evidence))
     return Conformed(accepted.drop(*(name for name in accepted.columns if name.startswith("_"))), rejected)
 
 
@@ -86,7 +88,7 @@ def accepted_entities(raw: RawRelease) -> CleanRelease:
         spec = SPECS[entity]
         if spec.final_rules:
             raise ValueError(f"{entity} are only accepted by a full conform, because they have final rules")
-        passing = _judge(spec, raw.tidied(spec.layout), raw, parents).where(is_accepted())
+        passing = _judge(spec, raw.tidied(spec.layout), raw, parents).where("broken IS NULL")
         return _derive(spec, _typed(spec, best_rows(passing, spec.layout.key, spec.layout.columns[1:])))
 
     parents = CleanRelease(raw.spark, load)
@@ -147,25 +149,42 @@ def _with_lineage(spec: ConformSpec, conformed: Conformed, lineage: Lineage) ->
         {spec.surrogate_key: surrogate_key(spec.layout.key), **tracing, "_quality_status": status}
     )
     quarantine = conformed.rejected.withColumns(
-        {"source_values": F.to_json("source", {"ignoreNullFields": "false"}), **tracing}
+        {**_rule_columns(spec), "source_values": F.to_json("source", {"ignoreNullFields": "false"}), **tracing}
     )
-    return silver.drop("source", "copies", "verdict"), quarantine.drop("source", "copies")
+    return silver.drop("source", "copies", "broken"), quarantine.drop("source", "copies", "broken")
+
+
+def _rule_columns(spec: ConformSpec) -> dict[str, Column]:
+    """What a quarantined row says about the rule that it broke. A double has no exact text, so its value is null."""
+    rules, broken = spec.all_rules, F.col("broken")
+    values = " ".join(
+        f"WHEN {number} THEN string(source.{rule.column})"
+        for number, rule in enumerate(rules)
+        if spec.layout[rule.column].kind is not Kind.DOUBLE
+    )
+    return {
+        "verdict": verdict(rules, broken),
+        "rule_id": of_rule(broken, map(spec.rule_id, rules)),
+        "rule_column": of_rule(broken, (rule.column for rule in rules)),
+        "rule_value": F.expr(f"CASE broken {values} END"),
+        "severity": of_rule(broken, map(spec.severity, rules)),
+        "detail": of_rule(broken, (rule.detail for rule in rules)),
+    }
 
 
 def _with_parents(spec: ConformSpec, rows: DataFrame, parents: CleanRelease) -> DataFrame:
-    """Add the values carried from parent rows, and whether the row is an ``_orphan``."""
+    """Add the values carried from parent rows, and for each reference whether it is an ``_orphan_<column>``."""
     accepted = dict(zip(spec.needs, parents.tables(*spec.needs)))
-    rows = rows.withColumn("_orphan", F.lit(False))
     for parent in spec.parents:
         key = f"{ENTITIES[parent.entity].key} AS {parent.column}"
         known = accepted[parent.entity].selectExpr(key, "true AS _found", *parent.carry)
         missing = "_found IS NULL" if parent.required else f"_found IS NULL AND {parent.column} IS NOT NULL"
-        rows = lookup(rows, known, parent.column).withColumn("_orphan", F.expr(f"_orphan OR {missing}")).drop("_found")
+        rows = lookup(rows, known, parent.column).withColumn(f"_orphan_{parent.column}", F.expr(missing)).drop("_found")
     return rows
 
 
 def _judge(spec: ConformSpec, rows: DataFrame, raw: RawRelease, parents: CleanRelease) -> DataFrame:
-    """Add parent values and a verdict to tidied rows. Typed values are not kept, so shuffles carry each value once."""
+    """Add parent values and the ``broken`` rule. Typed values are not kept, so shuffles carry each value once."""
     rows = _with_parents(spec, rows, parents)
     if spec.prepare:
         others = (ENTITIES[entity] for entity in spec.prepare.reads)
@@ -173,9 +192,8 @@ def _judge(spec: ConformSpec, rows: DataFrame, raw: RawRelease, parents: CleanRe
     if spec.dated:
         rows = rows.withColumn("_release_date", day_literal(parents.release_date()))
 
-    rules = (Rule(MISSING_KEY, f"{spec.layout.key} IS NULL"), *spec.rules)
-    judged = _typed(spec, rows).select("source.*", *_added_columns(spec, rows), verdict(rules).alias("verdict"))
-    return judged.drop("_orphan")
+    carried = (name for name in _added_columns(spec, rows) if not name.startswith("_orphan_"))
+    return _typed(spec, rows).select("source.*", *carried, first_broken(spec.row_rules).alias("broken"))
 
 
 def _typed(spec: ConformSpec, rows: DataFrame) -> DataFrame:

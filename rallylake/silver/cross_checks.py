@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,29 +32,34 @@ COMPETITION_SEVERITIES = {
 }
 
 
-def roster_checks(release: CleanRelease) -> DataFrame:
-    """Do active teams have two current players of their own, and is every member and participant a known player?"""
-    teams, players, memberships, slots = release.tables("teams", "players", "team_memberships", "match_players")
-    pair = ["player_one", "player_two"]
+def active_rosters(release: CleanRelease) -> DataFrame:
+    """Active teams with the number of their current ``memberships`` and ``players``, and the least and greatest one."""
     rosters = current_memberships(release).groupBy(F.col("team_id").alias("id")).agg(
         F.count("*").alias("memberships"),
         F.count_distinct("player_id").alias("players"),
         F.min("player_id").alias("player_one"),
         F.max("player_id").alias("player_two"),
     )
-    active = attach(teams.where("team_status = 'ACTIVE'").select("id"), "id", rosters)
+    active = release.table("teams").where("team_status = 'ACTIVE'")
+    return attach(active.select("id", "country", "category"), "id", rosters)
+
+
+def roster_checks(release: CleanRelease) -> DataFrame:
+    """Do active teams have two current players of their own, and is every member and participant a known player?"""
+    players, memberships, slots = release.tables("players", "team_memberships", "match_players")
+    pair, active = ["player_one", "player_two"], active_rosters(release)
     holders = active.where("players = 2").groupBy(*pair).agg(F.count("*").alias("holders")).where("holders > 1")
     known = players.selectExpr("player_id", "true AS known")
-    return _report(
+    return report(
         ROSTER_SEVERITIES,
-        _examine(
+        examine(
             lookup(active, holders, pair),
             roster_size="memberships IS DISTINCT FROM 2",
             roster_players="players IS DISTINCT FROM 2",
             shared_pair="players = 2 AND holders > 1",
         ),
-        _examine(lookup(memberships, known, "player_id"), unknown_member="known IS NULL"),
-        _examine(lookup(slots, known, "player_id"), unknown_participant="known IS NULL"),
+        examine(lookup(memberships, known, "player_id"), unknown_member="known IS NULL"),
+        examine(lookup(slots, known, "player_id"), unknown_participant="known IS NULL"),
     )
 
 
@@ -71,9 +76,9 @@ def competition_checks(release: CleanRelease) -> DataFrame:
     )
     described = attach(matches, "id", summarize_sides(matches, sides), game_winners)
     filled = attach(sides.select("id", "team_id"), "id", slots.groupBy(F.col("side_id").alias("id")).count())
-    return _report(
+    return report(
         COMPETITION_SEVERITIES,
-        _examine(
+        examine(
             described,
             only="winning_team_id IS NOT NULL OR rule = 'winner_games'",
             side_count="side_count <> 2",
@@ -81,7 +86,7 @@ def competition_checks(release: CleanRelease) -> DataFrame:
             winner_absent="NOT winner_present",
             winner_games="winner <> most_games.winning_team_number",
         ),
-        _examine(
+        examine(
             lookup(filled, teams.selectExpr("id AS team_id", "true AS known"), "team_id"),
             slot_count="count IS DISTINCT FROM 2",
             unknown_team="team_id IS NOT NULL AND known IS NULL",
@@ -89,26 +94,27 @@ def competition_checks(release: CleanRelease) -> DataFrame:
     )
 
 
-def summarize_rejects(rejects: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Failure counts, rates and sample keys per ``job`` and ``verdict``, given each job's ``source_rows``."""
-    counted = count_failures(rejects.withColumn("failed", F.lit(True)), ["job", "verdict"])
+def summarize_rejects(rejects: DataFrame, source_rows: DataFrame, by: Sequence[str] = ("verdict",)) -> DataFrame:
+    """Failure counts, rates and sample keys per ``job`` and the columns ``by``, given each job's ``source_rows``."""
+    counted = count_failures(rejects.withColumn("failed", F.lit(True)), ["job", *by])
     return counted.join(source_rows, "job").select(
         "job",
-        "verdict",
+        *by,
         F.col("failed").alias("failed_rows"),
         percent("failed", "source_rows").alias("failure_pct"),
         "sample_keys",
     )
 
 
-def _examine(rows: DataFrame, only: str = "true", **fails_when: str) -> DataFrame:
+def examine(rows: DataFrame, only: str = "true", **fails_when: str) -> DataFrame:
     """One row per input row and rule, so that all rules over a table share one pass."""
     outcomes = ", ".join(f"'{rule}', {predicate}" for rule, predicate in fails_when.items())
     examined = rows.selectExpr("*", f"stack({len(fails_when)}, {outcomes}) AS (rule, failed)")
     return examined.where(only).selectExpr("rule", "id AS key", "failed")
 
 
-def _report(severities: Mapping[str, str], *examined: DataFrame) -> DataFrame:
+def report(severities: Mapping[str, str], *examined: DataFrame) -> DataFrame:
+    """One row for every rule, examined or not, with its counts and the smallest failing ids."""
     rules = small_table(examined[0].sparkSession, severities.items(), "rule string, severity string")
     counted = attach(rules, "rule", count_failures(union_all(examined), ["rule"]))
     return counted.fillna({"evaluated": 0, "failed": 0, "sample_keys": ""}).select(

@@ -12,7 +12,7 @@ from rallylake.operators.rules import (
     Rule,
 )
 from rallylake.silver import enrich
-from rallylake.silver.spec import NO_ORPHANS, ConformSpec, Parent, Step, unreadable
+from rallylake.silver.spec import NO_ORPHANS, ConformSpec, Parent, Step, readable, unreadable
 from rallylake.sources import catalog
 
 CLOSE_GAME_MARGIN = 2
@@ -20,14 +20,12 @@ SHARE_TOLERANCE = 0.0001
 
 WINNER_SCORED_MORE = Rule(
     "GAME_SCORE_WINNER_MISMATCH",
+    "winning_team_number",
     "if(winning_team_number = 1, team_one_score <= team_two_score, team_two_score <= team_one_score)",
+    "names a side that did not score more",
 )
 
-_KNOWN_POSITION = Rule(BAD_CODE, "player_position NOT IN (1, 2)")
-_MEMBERSHIP_PERIOD = (
-    Rule(BAD_DATE, unreadable(catalog.TEAM_MEMBERSHIPS, "joined_date", "left_date")),
-    Rule(BAD_DATE_RANGE, "left_date < joined_date"),
-)
+_KNOWN_POSITION = Rule(BAD_CODE, "player_position", "player_position NOT IN (1, 2)")
 _PLAYER = Parent("players", "player_id")
 _TEAM = Parent("teams", "team_id")
 _OPTIONAL_BATCH = Parent("batches", "batch_id", required=False)
@@ -39,16 +37,37 @@ def _covers_release_date(start: str, end: str) -> str:
     return f"(({start} IS NULL OR {start} <= _release_date) AND ({end} IS NULL OR {end} >= _release_date)) IS TRUE"
 
 
+def _present(column: str) -> Rule:
+    return Rule(MISSING_VALUE, column, f"{column} IS NULL")
+
+
+def _within(column: str, valid: str) -> Rule:
+    return Rule(OUT_OF_RANGE, column, f"NOT ({column} {valid})", f"is not {valid.lower()}")
+
+
 def _required(column: str, valid: str) -> tuple[Rule, Rule]:
-    return Rule(MISSING_VALUE, f"{column} IS NULL"), Rule(OUT_OF_RANGE, f"NOT ({column} {valid})")
+    return _present(column), _within(column, valid)
+
 
+def _in_order(start: str, end: str) -> Rule:
+    return Rule(BAD_DATE_RANGE, end, f"{end} < {start}", f"is before {start}")
+
+
+def _by_release_date(column: str) -> Rule:
+    return Rule(BAD_DATE_RANGE, column, f"{column} > _release_date", "is after the release date")
+
+
+_MEMBERSHIP_PERIOD = (
+    *readable(BAD_DATE, catalog.TEAM_MEMBERSHIPS, "joined_date", "left_date"),
+    _in_order("joined_date", "left_date"),
+)
 
 BATCHES = ConformSpec(
     "batches",
     surrogate_key="batch_sk",
     rules=(
-        Rule(BAD_DATE, unreadable(catalog.BATCHES, "batch_month")),
-        Rule(OUT_OF_RANGE, "batch_sequence < 0"),
+        *readable(BAD_DATE, catalog.BATCHES, "batch_month"),
+        _within("batch_sequence", ">= 0"),
     ),
     derived={"batch_year": "year(batch_date)", "batch_quarter": "quarter(batch_date)"},
     headline=("batch_date", "batch_year", "batch_quarter", "batch_sequence", "batch_type", "batch_status"),
@@ -57,7 +76,8 @@ BATCHES = ConformSpec(
 REGIONS = ConformSpec(
     "regions",
     surrogate_key="region_sk",
-    rules=(Rule(MISSING_VALUE, "region_name IS NULL"), Rule(BAD_CODE, "country IS NULL")),
+    rules=(_present("region_name"), Rule(BAD_CODE, "country_code", "country IS NULL")),
+    name_column="region_name",
     headline=("region_sk", "region_name", "province_state", "country"),
 )
 
@@ -67,12 +87,12 @@ PLAYERS = ConformSpec(
     parents=(Parent("regions", "home_region_id", required=False, carry=_REGION_COUNTRY),),
     dated=True,
     rules=(
-        Rule(BAD_DATE, unreadable(catalog.PLAYERS, "birth_date")),
-        Rule(BAD_DATE_RANGE, "birth_date > _release_date"),
+        *readable(BAD_DATE, catalog.PLAYERS, "birth_date"),
+        _by_release_date("birth_date"),
         NO_ORPHANS,
-        Rule(BAD_CODE, unreadable(catalog.PLAYERS, "gender", "dominant_hand")),
-        Rule(BAD_CODE, f"home_region_id IS NULL AND {unreadable(catalog.PLAYERS, 'country_code')}"),
-        Rule(BAD_NUMBER, unreadable(catalog.PLAYERS, "rating")),
+        *readable(BAD_CODE, catalog.PLAYERS, "gender", "dominant_hand"),
+        Rule(BAD_CODE, "country_code", f"home_region_id IS NULL AND {unreadable(catalog.PLAYERS, 'country_code')}"),
+        *readable(BAD_NUMBER, catalog.PLAYERS, "rating"),
     ),
     derived={
         "country": "coalesce(country, _region_country)",
@@ -97,8 +117,8 @@ REGISTRATIONS = ConformSpec(
     dated=True,
     rules=(
         NO_ORPHANS,
-        Rule(BAD_DATE, unreadable(catalog.REGISTRATIONS, "registration_month", "effective_end_date")),
-        Rule(BAD_DATE_RANGE, "end_date < start_date"),
+        *readable(BAD_DATE, catalog.REGISTRATIONS, "registration_month", "effective_end_date"),
+        Rule(BAD_DATE_RANGE, "effective_end_date", "end_date < start_date", "is before registration_month"),
     ),
     derived={
         "status": "if(end_date < _release_date, 'INACTIVE', 'ACTIVE')",
@@ -116,9 +136,9 @@ ASSESSMENTS = ConformSpec(
     dated=True,
     rules=(
         NO_ORPHANS,
-        Rule(BAD_DATE, unreadable(catalog.ASSESSMENTS, "assessment_date")),
-        Rule(BAD_DATE_RANGE, "assessment_date > _release_date"),
-        Rule(BAD_NUMBER, unreadable(catalog.ASSESSMENTS, "assessment_value", "confidence_score")),
+        *readable(BAD_DATE, catalog.ASSESSMENTS, "assessment_date"),
+        _by_release_date("assessment_date"),
+        *readable(BAD_NUMBER, catalog.ASSESSMENTS, "assessment_value", "confidence_score"),
     ),
     headline=("player_id", "batch_id", "assessment_date", "assessment_type", "assessment_value", "confidence_score"),
 )
@@ -128,12 +148,13 @@ CLUBS = ConformSpec(
     surrogate_key="club_sk",
     parents=(Parent("regions", "region_id", carry=_REGION_COUNTRY),),
     rules=(
-        Rule(MISSING_VALUE, "club_name IS NULL"),
+        _present("club_name"),
         NO_ORPHANS,
-        Rule(BAD_CODE, unreadable(catalog.CLUBS, "country_code")),
-        Rule(BAD_DATE, unreadable(catalog.CLUBS, "open_date", "close_date")),
-        Rule(BAD_DATE_RANGE, "close_date < open_date"),
+        *readable(BAD_CODE, catalog.CLUBS, "country_code"),
+        *readable(BAD_DATE, catalog.CLUBS, "open_date", "close_date"),
+        _in_order("open_date", "close_date"),
     ),
+    name_column="club_name",
     derived={"country": "coalesce(country, _region_country)"},
     headline=("club_name", "region_id", "country", "open_date", "close_date"),
 )
@@ -158,10 +179,15 @@ TEAMS = ConformSpec(
     surrogate_key="team_sk",
     dated=True,
     rules=(
-        Rule(BAD_CODE, unreadable(catalog.TEAMS, "team_type", "team_division", "team_status", "country_code")),
-        Rule(BAD_CODE, "team_type IS NOT NULL AND category IS NULL"),
-        Rule(BAD_DATE, unreadable(catalog.TEAMS, "formation_date", "dissolution_date")),
-        Rule(BAD_DATE_RANGE, "dissolution_date < formation_date"),
+        Rule(
+            BAD_CODE,
+            "team_division",
+            "coalesce(source.team_division, source.team_type) IS NOT NULL AND category IS NULL",
+            "gives no category",
+        ),
+        *readable(BAD_CODE, catalog.TEAMS, "team_type", "team_status", "country_code"),
+        *readable(BAD_DATE, catalog.TEAMS, "formation_date", "dissolution_date"),
+        _in_order("formation_date", "dissolution_date"),
     ),
     derived={
         "identity_type": "if(team_type IN ('COMPETITIVE', 'AD_HOC'), team_type, NULL)",
@@ -194,8 +220,8 @@ MATCHES = ConformSpec(
     prepare=Step(enrich.with_stated_winner, reads=("match_sides",)),
     rules=(
         NO_ORPHANS,
-        Rule(BAD_DATE, unreadable(catalog.MATCHES, "match_date")),
-        Rule(OUT_OF_RANGE, "winning_team_id IS NOT NULL AND winner IS NULL"),
+        *readable(BAD_DATE, catalog.MATCHES, "match_date"),
+        Rule(OUT_OF_RANGE, "winning_team_id", "winning_team_id IS NOT NULL AND winner IS NULL", "is not on one side"),
     ),
     derived={"completed": "winner IS NOT NULL"},
     headline=("match_date", "match_type", "region_id", "batch_id", "winner", "completed"),
@@ -204,7 +230,7 @@ MATCHES = ConformSpec(
 MATCH_SIDES = ConformSpec(
     "match_sides",
     surrogate_key="side_sk",
-    parents=(_TEAM, Parent("matches", "match_id", carry=("match_date", "winner AS _winner"))),
+    parents=(Parent("matches", "match_id", carry=("match_date", "winner AS _winner")), _TEAM),
     rules=(NO_ORPHANS, *_required("team_number", "IN (1, 2)")),
     derived={"won": "team_number = _winner"},
     finish=Step(enrich.flag_side_count),
@@ -215,12 +241,12 @@ MATCH_SIDES = ConformSpec(
 MATCH_PLAYERS = ConformSpec(
     "match_players",
     surrogate_key="slot_sk",
-    parents=(_PLAYER, Parent("match_sides", "match_team_id", carry=("match_id", "team_id", "match_date"))),
+    parents=(Parent("match_sides", "match_team_id", carry=("match_id", "team_id", "match_date")), _PLAYER),
     rules=(NO_ORPHANS, _KNOWN_POSITION),
     finish=Step(enrich.check_lineups, reads=("team_memberships",)),
     final_rules=(
-        Rule("INVALID_PARTICIPANT_CARDINALITY", "_slots_on_side > 1"),
-        Rule("PLAYER_ON_BOTH_MATCH_SIDES", "_slots_in_match > 1"),
+        Rule("INVALID_PARTICIPANT_CARDINALITY", "player_id", "_slots_on_side > 1", "is on this side several times"),
+        Rule("PLAYER_ON_BOTH_MATCH_SIDES", "player_id", "_slots_in_match > 1", "is also on another side"),
     ),
     warning="history_warning",
     headline=("player_id", "match_id", "team_id", "history_warning", "quality_score"),
@@ -237,8 +263,14 @@ MATCH_GAMES = ConformSpec(
         *_required("team_two_score", ">= 0"),
         *_required("winning_team_number", "IN (1, 2)"),
         WINNER_SCORED_MORE,
-        Rule(OUT_OF_RANGE, "target_score < 0 OR win_by < 0"),
-        Rule(OUT_OF_RANGE, f"abs(stated_share - try_divide(team_one_score, {_TOTAL_POINTS})) > {SHARE_TOLERANCE}D"),
+        _within("target_score", ">= 0"),
+        _within("win_by", ">= 0"),
+        Rule(
+            OUT_OF_RANGE,
+            "actual_team_one_score_share",
+            f"abs(stated_share - try_divide(team_one_score, {_TOTAL_POINTS})) > {SHARE_TOLERANCE}D",
+            "does not agree with the scores",
+        ),
     ),
     derived={
         "total_points": _TOTAL_POINTS,

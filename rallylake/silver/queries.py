@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.silver import cross_checks, entities, views
+from rallylake.silver import cross_checks, entities, sport_rules, views
 from rallylake.silver.conform import accepted_entities, publish_entity, verdict_report
 from rallylake.silver.spec import ConformSpec
 from rallylake.sources.lake import DEFAULT_RELEASE, Lake
@@ -122,6 +122,12 @@ def competition_cross_checks(spark: SparkSession, source_dir: str, lake: Lake |
     return _log_checks(lake or Lake(spark), results)
 
 
+def sport_rule_checks(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Check registrations, team composition and the endings of games and series, and log the results."""
+    results = sport_rules.sport_checks(CleanRelease.from_folder(spark, source_dir))
+    return _log_checks(lake or Lake(spark), results).drop("severity")
+
+
 def _conform(spark: SparkSession, source_dir: str, lake: Lake | None, spec: ConformSpec) -> DataFrame:
     raw, lake = RawRelease.from_folder(spark, source_dir), lake or Lake(spark)
     publish_entity(lake, spec, raw, accepted_entities(raw), Lineage(spec.job, lake.release))

@@ -7,12 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from rallylake.operators.rules import ORPHAN, Rule
+from rallylake.operators.rules import DUPLICATE, MISSING_KEY, ORPHAN, Rule
 from rallylake.sources.catalog import ENTITIES
 from rallylake.sources.layout import Layout
 
-NO_ORPHANS = Rule(ORPHAN, "_orphan")
-"""Broken when a reference to a :class:`Parent` is not accepted, or is null although it is required."""
+NO_ORPHANS = Rule(ORPHAN, "", "")
+"""Stands for one rule per :class:`Parent`, broken when the reference is not accepted, or is null but required."""
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ class ConformSpec:
         final_rules: rules that can only be judged after ``finish``.
         warning: SQL that marks an accepted row as doubtful.
         headline: the columns that a verdict report shows.
+        name_column: a name that is as much the row's identity as its key.
     """
 
     entity: str
@@ -61,6 +62,7 @@ class ConformSpec:
     finish: Step | None = None
     final_rules: tuple[Rule, ...] = ()
     warning: str = "false"
+    name_column: str | None = None
 
     @property
     def layout(self) -> Layout:
@@ -78,6 +80,25 @@ class ConformSpec:
     def quarantine_table(self) -> str:
         return f"quarantine/{self.entity}"
 
+    @property
+    def row_rules(self) -> list[Rule]:
+        """The rules that judge a row by itself and its parents, from the key on."""
+        key = Rule(MISSING_KEY, self.layout.key, f"{self.layout.key} IS NULL")
+        orphans = [Rule(ORPHAN, parent.column, f"_orphan_{parent.column}") for parent in self.parents]
+        return [key, *(each for rule in self.rules for each in (orphans if rule is NO_ORPHANS else [rule]))]
+
+    @property
+    def all_rules(self) -> list[Rule]:
+        """Every rule in the order in which it applies. A rejected row carries its index in this list."""
+        return [*self.row_rules, Rule(DUPLICATE, self.layout.key, "NOT best"), *self.final_rules]
+
+    def rule_id(self, rule: Rule) -> str:
+        return f"{self.entity}.{rule.column}.{rule.reason.lower()}"
+
+    def severity(self, rule: Rule) -> str:
+        """A row that lacks its identity is critical."""
+        return "CRITICAL" if rule.reason == MISSING_KEY or rule.column == self.name_column else "ERROR"
+
     @property
     def needs(self) -> list[str]:
         """The entities that must be conformed first."""
@@ -85,6 +106,11 @@ class ConformSpec:
         return sorted(needed | {"batches"} if self.dated else needed)
 
 
-def unreadable(layout: Layout, *columns: str) -> str:
-    """SQL: one of the columns holds text that is not in its date, number or code form."""
-    return " OR ".join(f"(source.{name} IS NOT NULL AND {layout[name].read_name} IS NULL)" for name in columns)
+def unreadable(layout: Layout, column: str) -> str:
+    """SQL: the column holds text that is not in its date, number or code form."""
+    return f"(source.{column} IS NOT NULL AND {layout[column].read_name} IS NULL)"
+
+
+def readable(reason: str, layout: Layout, *columns: str) -> list[Rule]:
+    """One rule per column, broken where it is :func:`unreadable`."""
+    return [Rule(reason, column, unreadable(layout, column)) for column in columns]

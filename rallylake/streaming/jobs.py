@@ -14,31 +14,47 @@ from rallylake.sources.catalog import GAMES, MATCHES
 from rallylake.sources.lake import Lake
 from rallylake.sources.layout import Layout
 from rallylake.sources.lineage import Lineage, with_file_lineage
-from rallylake.sources.scratch import materialize
-from rallylake.streaming.buckets import BucketedTable
+from rallylake.sources.scratch import materialize, scratch_scope
 from rallylake.streaming.feeds import Feed
-
-ACCEPTED_GAMES = "streams/games"
-REJECTED_GAMES = "streams/games_quarantine"
-BEST_MATCHES = "streams/matches"
-REJECTED_MATCHES = "streams/matches_quarantine"
-WEEKLY_MATCHES = "streams/weekly_matches"
-WEEKLY_ACTIVITY = "streams/weekly_activity"
-
-IDS_PER_BUCKET = 1_000_000
-DAYS_PER_BUCKET = 56
-
+from rallylake.streaming.increments import IncrementalTable
+
+_WEEK = ["region_id", "week_start"]
+_VALID_GAME_VALUES = {
+    "game_number": ">= 1",
+    "team_one_score": ">= 0",
+    "team_two_score": ">= 0",
+    "winning_team_number": "IN (1, 2)",
+}
 ARRIVING_GAME_RULES = (
-    Rule(MISSING_KEY, "id IS NULL"),
-    Rule(ORPHAN, "match_known IS NULL"),
-    Rule(MISSING_VALUE, "game_number IS NULL OR winning_team_number IS NULL"),
-    Rule(MISSING_VALUE, "team_one_score IS NULL OR team_two_score IS NULL"),
-    Rule(OUT_OF_RANGE, "game_number < 1 OR winning_team_number NOT IN (1, 2)"),
-    Rule(OUT_OF_RANGE, "team_one_score < 0 OR team_two_score < 0"),
+    Rule(MISSING_KEY, "id", "id IS NULL"),
+    Rule(ORPHAN, "match_id", "match_known IS NULL"),
+    *(Rule(MISSING_VALUE, name, f"{name} IS NULL") for name in _VALID_GAME_VALUES),
+    *(Rule(OUT_OF_RANGE, name, f"NOT ({name} {valid})") for name, valid in _VALID_GAME_VALUES.items()),
     WINNER_SCORED_MORE,
 )
 
 
+def _best_with_count(versions: DataFrame) -> DataFrame:
+    return best_rows(versions, "id", MATCHES.columns[1:], summed=["times_seen"])
+
+
+def _once_per_week(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_WEEK, "id").agg(F.bool_or("late").alias("late"))
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    """A week's counts never fall, so the greatest are the latest."""
+    return counts.groupBy(*_WEEK).agg(*(F.max(name).alias(name) for name in ("match_count", "late_matches")))
+
+
+ACCEPTED_GAMES = IncrementalTable("streams/games")
+REJECTED_GAMES = IncrementalTable("streams/games_quarantine")
+BEST_MATCHES = IncrementalTable("streams/matches", _best_with_count)
+REJECTED_MATCHES = IncrementalTable("streams/matches_quarantine")
+WEEKLY_MATCHES = IncrementalTable("streams/weekly_matches", _once_per_week, clustered_by="week_start")
+WEEKLY_ACTIVITY = IncrementalTable("streams/weekly_activity", _latest_counts)
+
+
 def bronze_table(layout: Layout) -> str:
     return f"streams/bronze_{layout.name}"
 
@@ -52,50 +68,48 @@ def ingest_arrivals(feed: Feed, layout: Layout) -> list[StreamingQuery]:
 def quarantine_games(feed: Feed, matches: DataFrame) -> list[StreamingQuery]:
     """Send each arriving game to :data:`ACCEPTED_GAMES` or, with its reason, to :data:`REJECTED_GAMES`.
 
-    A game must belong to one of the ``matches`` as they stand when the stream starts.
+    A game must belong to one of the ``matches`` as they stand when the stream starts. Each delivery is judged once.
     """
     known = materialize(matches.selectExpr("id AS match_id", "true AS match_known").distinct(), "known-matches")
-    judged = lookup(feed.read(GAMES), known, "match_id").withColumn("verdict", verdict(ARRIVING_GAME_RULES))
-    return [
-        feed.append_to(ACCEPTED_GAMES, judged.where(is_accepted()).select(*GAMES.columns)),
-        feed.append_to(REJECTED_GAMES, judged.where(~is_accepted()).select(*GAMES.columns, "verdict")),
-    ]
 
+    def judge(delivery: DataFrame, batch_id: int) -> None:
+        # Narrowing the ids first lets Spark send a small delivery to them, instead of shuffling them all.
+        named = known.join(delivery, "match_id", "left_semi")
+        judged = lookup(delivery, named, "match_id").withColumn("verdict", verdict(ARRIVING_GAME_RULES))
+        with scratch_scope(feed.lake.spark):
+            judged = materialize(judged.select(*GAMES.columns, "verdict"), "judged-games")
+            ACCEPTED_GAMES.add(feed.lake, judged.where(is_accepted()).drop("verdict"), batch_id)
+            REJECTED_GAMES.add(feed.lake, judged.where(~is_accepted()), batch_id)
+
+    return [feed.apply_to(ACCEPTED_GAMES.name, feed.read(GAMES), judge)]
 
-def upsert_matches(feed: Feed, ids_per_bucket: int = IDS_PER_BUCKET) -> list[StreamingQuery]:
+
+def upsert_matches(feed: Feed) -> list[StreamingQuery]:
     """Keep :data:`BEST_MATCHES` at the best known version of every match. Rows without an id are set aside.
 
     The table holds tidied text, because that is what versions are compared on; :func:`current_matches` types it.
     """
-    table = BucketedTable(feed.lake, BEST_MATCHES, "id", ids_per_bucket)
 
-    def best_with_count(versions: DataFrame) -> DataFrame:
-        return best_rows(versions, "id", MATCHES.columns[1:], summed=["times_seen"])
+    def upsert(delivery: DataFrame, batch_id: int) -> None:
+        identified = MATCHES.tidy(delivery.where("id IS NOT NULL")).selectExpr("*", "1L AS times_seen")
+        nameless = delivery.where("id IS NULL").withColumn("verdict", F.lit(MISSING_KEY))
+        BEST_MATCHES.add(feed.lake, identified, batch_id)
+        REJECTED_MATCHES.add(feed.lake, nameless, batch_id)
 
-    arriving = feed.read(MATCHES)
-    identified = MATCHES.tidy(arriving.where("id IS NOT NULL")).selectExpr("*", "1L AS times_seen")
-    return [
-        feed.apply_to(BEST_MATCHES, identified, lambda rows, batch_id: table.merge(rows, best_with_count, batch_id)),
-        feed.append_to(REJECTED_MATCHES, arriving.where("id IS NULL").withColumn("verdict", F.lit(MISSING_KEY))),
-    ]
+    return [feed.apply_to(BEST_MATCHES.name, feed.read(MATCHES), upsert)]
 
 
 def current_matches(lake: Lake) -> DataFrame:
     """The best known version of every streamed match as typed values, and how often its id arrived."""
-    return MATCHES.read(lake.read(BEST_MATCHES), "times_seen")
+    return MATCHES.read(BEST_MATCHES.read(lake), "times_seen")
 
 
 def track_weekly_activity(feed: Feed, batches: DataFrame) -> list[StreamingQuery]:
     """Keep :data:`WEEKLY_ACTIVITY` at the exact number of matches, and of late ones, per region and week.
 
     A match is late if it came in a batch of a later month. No record is ever too late to count, so the ids seen per
-    week live in a table instead of in stream state, and a delivery recounts only the weeks around its own.
+    week live in a table instead of in stream state. A delivery adds its own, and recounts only the weeks that it has.
     """
-    week = ["region_id", "week_start"]
-    seen, activity = (
-        BucketedTable(feed.lake, name, "unix_date(week_start)", DAYS_PER_BUCKET)
-        for name in (WEEKLY_MATCHES, WEEKLY_ACTIVITY)
-    )
     months = materialize(batches.selectExpr("id AS batch_id", "trunc(batch_date, 'month') AS delivered"), "months")
     placed = MATCHES.read(MATCHES.tidy(feed.read(MATCHES))).dropna(subset=["id", "region_id", "match_date"])
     sightings = lookup(placed, months, "batch_id").selectExpr(
@@ -105,14 +119,15 @@ def track_weekly_activity(feed: Feed, batches: DataFrame) -> list[StreamingQuery
         "(delivered > match_date) IS TRUE AS late",
     )
 
-    def once_per_week(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*week, "id").agg(F.bool_or("late").alias("late"))
-
     def recount(delivery: DataFrame, batch_id: int) -> None:
-        buckets = seen.merge(delivery, once_per_week, batch_id)
-        counts = seen.read(buckets).groupBy(*week).agg(
+        WEEKLY_MATCHES.add(feed.lake, delivery, batch_id)
+        mondays = [day for (day,) in delivery.select(F.unix_date("week_start")).distinct().collect()]
+        in_those_weeks = F.col("week_start").isin(*(F.date_from_unix_date(F.lit(day)) for day in mondays))
+        seen = feed.lake.read(WEEKLY_MATCHES.name).where(in_those_weeks)
+        seen = lookup(seen, delivery.select(*_WEEK).distinct(), _WEEK, "left_semi")
+        counts = _once_per_week(seen).groupBy(*_WEEK).agg(
             F.count("*").alias("match_count"), F.count_if("late").alias("late_matches")
         )
-        activity.replace(buckets, counts, batch_id)
+        WEEKLY_ACTIVITY.add(feed.lake, counts, batch_id)
 
-    return [feed.apply_to(WEEKLY_ACTIVITY, sightings, recount)]
+    return [feed.apply_to(WEEKLY_ACTIVITY.name, sightings, recount)]

@@ -5,11 +5,13 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rallylake.sources.catalog import ASSESSMENTS, GAMES, MATCHES
 from rallylake.sources.scratch import small_table
 from rallylake.streaming import jobs
 from rallylake.streaming.feeds import Feed, await_all
+from rallylake.streaming.increments import MERGED_AT_ONCE, IncrementalTable
 from tests.releases import arrow_table
 
 
@@ -66,18 +68,18 @@ def test_every_game_lands_in_one_table(spark, feed, deliver):
 
     deliver(lambda: jobs.quarantine_games(feed, matches), GAMES, [(1, 7, 1, 11, 3, 1)] * 2, list(faults))
 
-    assert feed.appended(jobs.ACCEPTED_GAMES).select("id").collect() == [(1,), (1,)]
-    rejected = feed.appended(jobs.REJECTED_GAMES).orderBy("id").collect()
+    assert jobs.ACCEPTED_GAMES.read(feed.lake).select("id").collect() == [(1,), (1,)]
+    rejected = jobs.REJECTED_GAMES.read(feed.lake).orderBy("id").collect()
     assert [(row[:6], row.verdict) for row in rejected] == list(faults.items())
 
 
 def test_the_better_version_of_a_match_wins_whenever_it_arrives(feed, deliver):
     def start():
-        return jobs.upsert_matches(feed, ids_per_bucket=10)
+        return jobs.upsert_matches(feed)
 
     full, thin = (1, "2024-05-01", 3, "league"), (1, None, 4, None, "indoor")
     deliver(start, MATCHES, [thin, (2, "someday", 3), (50, "2024-06-01"), (None, "2024-05-01")])
-    before = set(feed.lake.version(jobs.BEST_MATCHES).folders)
+    (first_folder,) = feed.lake.version(jobs.BEST_MATCHES.name).folders
     deliver(start, MATCHES, [full, (2, "2024-05-02")], [thin])
 
     stored = jobs.current_matches(feed.lake).orderBy("id")
@@ -86,9 +88,22 @@ def test_the_better_version_of_a_match_wins_whenever_it_arrives(feed, deliver):
         (2, None, None, None, 2),
         (50, date(2024, 6, 1), None, None, 1),
     ]
-    assert feed.appended(jobs.REJECTED_MATCHES).count() == 1
-    (untouched,) = before & set(feed.lake.version(jobs.BEST_MATCHES).folders)
-    assert untouched.endswith("bucket=5")
+    assert jobs.REJECTED_MATCHES.read(feed.lake).count() == 1
+    latest = feed.lake.version(jobs.BEST_MATCHES.name)
+    assert (latest.folders[0], latest.properties["sizes"]) == (first_folder, [3, 2, 1])
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_one(spark, lake):
+    table = IncrementalTable("streams/counts", lambda rows: rows.groupBy("id").agg(F.sum("seen").alias("seen")))
+    table.add(lake, spark.range(100).withColumn("seen", F.lit(1)), batch_id=0)
+    (large,) = lake.version(table.name).folders
+    for batch_id in range(1, MERGED_AT_ONCE + 1):
+        table.add(lake, spark.range(0, 100, 50).withColumn("seen", F.lit(1)), batch_id)
+
+    latest = lake.version(table.name)
+    assert (latest.folders[0], latest.properties["sizes"]) == (large, [100, 2])
+    assert len(table.superseded(lake)) == MERGED_AT_ONCE
+    assert dict(table.read(lake).collect()) == dict.fromkeys(range(100), 1) | dict.fromkeys((0, 50), 1 + MERGED_AT_ONCE)
 
 
 def test_late_and_repeated_matches_update_their_week(spark, feed, deliver):
@@ -101,12 +116,13 @@ def test_late_and_repeated_matches_update_their_week(spark, feed, deliver):
         return {"id": key, "match_date": day, "region_id": region, "batch_id": batch}
 
     deliver(start, MATCHES, [match(None, "2024-01-01", 1), match(8, "soon", 1), match(9, "2024-01-01", 1, None)])
-    assert feed.lake.read(jobs.WEEKLY_ACTIVITY).isEmpty()
+    assert jobs.WEEKLY_ACTIVITY.read(feed.lake).isEmpty()
     deliver(start, MATCHES, [match(1, "2024-01-01", 1), match(2, "2024-01-07", None), match(3, "2024-09-02", 9)])
     deliver(start, MATCHES, [match(1, "2024-01-03", 9), match(2, "2024-01-08", 9), match(4, "2024-01-02", 1)])
 
-    assert feed.lake.read(jobs.WEEKLY_ACTIVITY).orderBy("week_start").collect() == [
+    assert jobs.WEEKLY_ACTIVITY.read(feed.lake).orderBy("week_start").collect() == [
         (1, date(2024, 1, 1), 3, 1),
         (1, date(2024, 1, 8), 1, 1),
         (1, date(2024, 9, 2), 1, 0),
     ]
+    assert feed.lake.version(jobs.WEEKLY_ACTIVITY.name).properties["sizes"] == [2, 2]
