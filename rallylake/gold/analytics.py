@@ -14,17 +14,19 @@ from rallylake.concurrency import map_concurrently, once
 from rallylake.functions.calendar import day_literal
 from rallylake.gold import (
     confidence,
+    continuity,
     facts,
     player_features,
     player_scores,
     predictions,
     ratings,
     resolution,
+    risks,
     selection,
     team_features,
     team_scores,
 )
-from rallylake.gold.as_of import AsOf
+from rallylake.gold.as_of import AsOf, MonthEnds
 from rallylake.gold.method import Method
 from rallylake.silver import views
 from rallylake.silver.enrich import with_home_region
@@ -70,6 +72,10 @@ def _release_date(release: CleanRelease, cutoff: AsOf | None) -> Column:
     return cutoff.latest(release.table("batches"), "batch_date") if cutoff else day_literal(release.release_date())
 
 
+def _is_replay(analytics: Analytics) -> bool:
+    return isinstance(analytics.cutoff, MonthEnds)
+
+
 _RELEASE, _CUTOFF, _METHOD = attrgetter("release"), attrgetter("cutoff"), attrgetter("method")
 _RATING_RULES, _SEATS = attrgetter("method.ratings"), attrgetter("method.seats")
 
@@ -99,7 +105,7 @@ class Analytics:
     match_sides = View(facts.match_sides, played_matches)
     player_matches = View(facts.player_matches, played_matches)
     spells = Stored(resolution.membership_spells, _entity("team_memberships"))
-    resolve_side_teams = Costly(resolution.resolve_side_teams, lineups, matches, teams, spells)
+    resolve_side_teams = Costly(resolution.resolve_side_teams, lineups, matches, teams, spells, _is_replay)
     resolved_sides = Stored(resolution.with_resolved_teams, match_sides, resolve_side_teams)
 
     # Ratings
@@ -124,6 +130,8 @@ class Analytics:
     )
     team_form_features = Costly(team_features.form_features, teams, resolved_sides, as_of)
     team_form = Stored(team_features.career_form, team_form_features, as_of)
+    team_evidence = Stored(team_features.evidence, teams, resolved_sides, as_of)
+    partnership_continuity = Settled(continuity.partnership_continuity, rated_matches, spells, matches)
     partnership_effectiveness = Costly(team_features.partnership_effectiveness, resolved_sides, player_activity, as_of)
     player_data_confidence = Stored(
         confidence.player_confidence,
@@ -135,7 +143,7 @@ class Analytics:
         release_date,
     )
     team_data_confidence = Costly(
-        confidence.team_confidence, teams, resolved_sides, memberships, team_form, as_of, release_date
+        confidence.team_confidence, teams, resolved_sides, memberships, team_evidence, as_of, release_date
     )
 
     # Predictions
@@ -154,26 +162,29 @@ class Analytics:
     player_percentiles = Settled(
         player_scores.percentiles, located_players, standings, player_development, match_measures, as_of
     )
-    player_scorecards = Stored(player_scores.scorecards, player_percentiles, player_data_confidence, as_of, _METHOD)
-    national_rankings = Settled(player_scores.national_rankings, player_scorecards, players, standings, as_of)
+    scored_players = Stored(player_scores.scores, player_percentiles, player_data_confidence, as_of, _METHOD)
+    player_risks = Costly(player_scores.with_risks, scored_players, player_development, assessment_trends, as_of)
+    player_scorecards = View(player_scores.scorecards, player_risks)
+    national_rankings = Settled(player_scores.national_rankings, scored_players, players, standings, as_of)
 
     # Team selection
     team_eligibility = Costly(
-        team_scores.eligibility, teams, memberships, team_form, located_players, rating_reliability, as_of
+        team_scores.eligibility, teams, memberships, team_evidence, located_players, rating_reliability, as_of
     )
     team_signals = Stored(
         team_scores.team_signals,
         team_eligibility,
         partnership_effectiveness,
         forecasts,
-        team_form,
+        team_evidence,
         team_data_confidence,
         resolve_side_teams,
         as_of,
     )
-    placed_teams = Costly(team_scores.place_among_peers, team_signals, player_scorecards, as_of, _METHOD)
+    placed_teams = Costly(team_scores.place_among_peers, team_signals, scored_players, as_of, _METHOD)
     team_score_components = View(team_scores.components, placed_teams, as_of)
     team_scorecards = View(team_scores.scorecards, placed_teams, as_of, _METHOD)
+    scorecard_risks = View(risks.list_risks, player_risks, placed_teams)
     team_candidates = View(selection.candidates, team_scorecards, as_of, _SEATS)
     team_recommendations = Settled(selection.recommendations, team_scorecards, as_of, _SEATS)
     selection_sensitivity = Settled(selection.sensitivity, placed_teams, as_of, _SEATS)

@@ -1,26 +1,56 @@
 """The day, or the days, on which features and scores are taken.
 
-Feature code groups by ``as_of.key(...)`` and measures ages with ``as_of.age(...)``. The same code then serves a normal
-run, where the day is a constant, and a replay of history, where it is a column and all days are computed together.
+Feature code groups by ``as_of.key(...)``, measures ages with ``as_of.age(...)`` and sums facts with
+``as_of.totals(...)``. The same code then serves a normal run, where the day is a constant, and a replay of history,
+where it is a column and all days are computed together.
+
+In a replay, rows may say when they count: from the day in ``known_from`` and before that in ``known_before``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallylake.functions.calendar import day_literal
+from rallylake.functions.calendar import covers, day_literal
 from rallylake.functions.scoring import Value
+from rallylake.operators.joins import lookup, union_all
 
 # Evidence windows and the greatest age in days of a match inside each.
 CAREER = "career"
 RECENT = "trailing_90"
 WINDOWS: Mapping[str, int | None] = {CAREER: None, "trailing_365": 365, "trailing_180": 180, RECENT: 90}
 
+VALIDITY = ("known_from", "known_before")
+
+
+class Total(NamedTuple):
+    """The ``sum``, ``min`` or ``max`` of a SQL value. Totals of parts merge by the same function."""
+
+    value: str
+    function: str = "sum"
+
+    def of(self, value: str) -> Column:
+        return F.expr(f"{self.function}({value})")
+
+
+def count_where(condition: str = "true") -> Total:
+    return Total(f"if({condition}, 1L, 0L)")
+
+
+def mean_parts(name: str) -> dict[str, Total]:
+    """The totals from which :func:`mean` takes the mean of a column's non-null values."""
+    return {f"{name}_sum": Total(name), f"{name}_count": count_where(f"{name} IS NOT NULL")}
+
+
+def mean(name: str) -> Column:
+    return F.try_divide(f"{name}_sum", f"{name}_count")
+
 
 @dataclass(frozen=True)
 class AsOf:
@@ -36,13 +66,31 @@ class AsOf:
         """The grouping key for results that have one row per value of the columns."""
         return list(columns)
 
-    def each(self, rows: DataFrame) -> DataFrame:
-        """The rows once for every as-of day."""
+    def each(self, rows: DataFrame, since: str | None = None) -> DataFrame:
+        """The rows once for every as-of day. Only a replay leaves out the days before the date in ``since``."""
         return rows
 
+    def covering(self, rows: DataFrame, start: Value, end: Value) -> DataFrame:
+        """The rows once for every as-of day within their period."""
+        return rows.where(covers(start, end, self.column))
+
     def known(self, rows: DataFrame, dated_by: str) -> DataFrame:
         """The rows once for every as-of day on or after their date."""
-        return self.each(rows).where(F.col(dated_by) <= self.column)
+        return self.each(rows, dated_by).where(F.col(dated_by) <= self.column)
+
+    def trailing(self, rows: DataFrame, dated_by: str, entity: str, days: int) -> DataFrame:
+        """Of the :meth:`known` rows at least those of the last ``days``, and each entity's first and last older day."""
+        return self.known(rows, dated_by)
+
+    def totals(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **totals: Total) -> DataFrame:
+        """Per key and as-of day, the totals over the rows dated by then."""
+        return _aggregate(self.known(rows, dated_by), self.key(*keys), totals)
+
+    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
+        """Per key, as-of day and ``evidence_window``, the totals over the rows whose ``match_date`` is inside."""
+        inside = F.isnull("window_days") | (self.age("match_date") <= F.col("window_days"))
+        windowed = _each_window(self.known(rows, "match_date")).where(inside)
+        return _aggregate(windowed, self.key(*keys, "evidence_window"), totals)
 
     def age(self, day: Value) -> Column:
         return F.datediff(self.column, day)
@@ -53,10 +101,14 @@ class AsOf:
 
 
 @dataclass(frozen=True)
-class AsOfDays(AsOf):
-    """Several days, held in the column ``as_of_date``. ``day`` is the last of them."""
+class MonthEnds(AsOf):
+    """The end of every calendar month from that of ``first`` on, held in ``as_of_date``. The last ends with ``day``.
+
+    Facts are not paired with all months. Career totals are summed per month and then run on from month to month, and a
+    fact in a trailing window meets only the months that the window can reach.
+    """
 
-    days: tuple[date, ...]
+    first: date | None
 
     @property
     def column(self) -> Column:
@@ -65,24 +117,68 @@ class AsOfDays(AsOf):
     def key(self, *columns: str) -> list[str]:
         return [*columns, "as_of_date"]
 
-    def each(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("as_of_date", F.explode(F.array(*map(day_literal, self.days)).cast("array<date>")))
+    def each(self, rows: DataFrame, since: str | None = None) -> DataFrame:
+        return self.covering(rows, since or day_literal(None), day_literal(None))
+
+    def covering(self, rows: DataFrame, start: Value, end: Value) -> DataFrame:
+        known_from, known_before = _validity(rows)
+        start = F.greatest(start, known_from, day_literal(self.first))
+        end = F.least(end, F.date_sub(known_before, 1), day_literal(self.day))
+        months = F.when(F.lit(self.day is not None) & (start <= end), F.sequence(_month(start), _month(end)))
+        month_end = F.expr("last_day(make_date(int(_month DIV 12), _month % 12 + 1, 1))")
+        return (
+            rows.withColumn("_month", F.explode(months))
+            .withColumn("as_of_date", F.least(month_end, day_literal(self.day)))
+            .where(self.column <= end)
+            .drop("_month", *VALIDITY)
+        )
+
+    def trailing(self, rows: DataFrame, dated_by: str, entity: str, days: int) -> DataFrame:
+        career = Window.partitionBy(entity).orderBy(dated_by)
+        superseded = F.when(F.row_number().over(career) > 1, F.date_add(F.lead(dated_by).over(career), days))
+        spans = rows.select(entity, dated_by).dropna().distinct().withColumn("_until", superseded)
+        return self.covering(lookup(rows, spans, [entity, dated_by], "inner"), dated_by, "_until").drop("_until")
+
+    def totals(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **totals: Total) -> DataFrame:
+        rows = rows.dropna(subset=[dated_by])
+        if not set(VALIDITY) & set(rows.columns):
+            return self._running(rows, dated_by, keys, totals)
+        known_from, known_before = _validity(rows)
+        lasting = known_before.isNull() & covers(known_from, day_literal(None), dated_by)
+        parts = self._running(rows.where(lasting), dated_by, keys, totals).unionByName(
+            super().totals(rows.where(~lasting), dated_by, keys, **totals)
+        )
+        return parts.groupBy(*self.key(*keys)).agg(*(total.of(name).alias(name) for name, total in totals.items()))
+
+    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
+        def within(days: int | None) -> DataFrame:
+            if days is None:
+                return self.totals(rows, "match_date", keys, **totals)
+            reached = self.covering(rows.dropna(subset=["match_date"]), "match_date", F.date_add("match_date", days))
+            return _aggregate(reached, self.key(*keys), totals)
+
+        return union_all(within(days).withColumn("evidence_window", F.lit(name)) for name, days in WINDOWS.items())
 
     def latest(self, rows: DataFrame, dated_by: str) -> Column:
-        pairs = self.known(rows, dated_by).groupBy("as_of_date").agg(F.max(dated_by)).collect()
+        pairs = self.totals(rows, dated_by, [], latest=Total(dated_by, "max")).select("as_of_date", "latest").collect()
         by_day = F.create_map(*(day_literal(day) for pair in pairs for day in pair)).cast("map<date, date>")
         return F.try_element_at(by_day, self.column)
 
-
-def in_windows(matches: DataFrame, as_of: AsOf) -> DataFrame:
-    """Rows with a ``match_date`` once for every ``evidence_window`` that holds them, with their ``age``."""
-    aged = as_of.known(matches, "match_date").withColumn("age", as_of.age("match_date"))
-    return _each_window(aged).where("window_days IS NULL OR age <= window_days").drop("window_days")
+    def _running(self, rows: DataFrame, dated_by: str, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+        dated = rows.where(F.col(dated_by) <= day_literal(self.day)).withColumn("_from", F.trunc(dated_by, "month"))
+        career = Window.partitionBy(*keys).orderBy("_from")
+        running = _aggregate(dated, [*keys, "_from"], totals).select(
+            *keys,
+            "_from",
+            F.date_sub(F.lead("_from").over(career), 1).alias("_until"),
+            *(total.of(name).over(career).alias(name) for name, total in totals.items()),
+        )
+        return self.covering(running, "_from", "_until").drop("_from", "_until")
 
 
 def window_grid(entities: DataFrame, key: str, as_of: AsOf) -> DataFrame:
     """One row per entity and ``evidence_window``, so that entities without matches still get their features."""
-    return _each_window(as_of.each(entities.select(key))).drop("window_days")
+    return _each_window(as_of.each(entities).select(*as_of.key(key))).drop("window_days")
 
 
 def career_with_recent(features: DataFrame, key: list[str]) -> DataFrame:
@@ -96,6 +192,18 @@ def career_with_recent(features: DataFrame, key: list[str]) -> DataFrame:
     return features.where(F.col("evidence_window").isin(CAREER, RECENT)).groupBy(*key).agg(*columns)
 
 
+def _aggregate(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
+
+
 def _each_window(rows: DataFrame) -> DataFrame:
     windows = ", ".join(f"'{name}', int({'NULL' if days is None else days})" for name, days in WINDOWS.items())
     return rows.selectExpr("*", f"stack({len(WINDOWS)}, {windows}) AS (evidence_window, window_days)")
+
+
+def _validity(rows: DataFrame) -> list[Column]:
+    return [F.col(name) if name in rows.columns else day_literal(None) for name in VALIDITY]
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers
 from rallylake.functions.scoring import band, comparable_score, labels_where
-from rallylake.gold.as_of import RECENT, WINDOWS, AsOf
+from rallylake.gold.as_of import RECENT, WINDOWS, AsOf, Total, count_where
 from rallylake.operators.joins import attach
 
 CONFIDENCE_BANDS = {"HIGH": 85, "MODERATE": 70, "LOW": 50}
@@ -54,18 +54,26 @@ def player_confidence(
 ) -> DataFrame:
     """Score each player. An incomplete identity or mostly unresolved sides make the band CRITICAL."""
     key = as_of.key("player_id")
-    appearances = as_of.known(sides, "match_date").selectExpr("*", "explode(array(player_one, player_two)) player_id")
-    evidence = appearances.groupBy(*key).agg(
-        F.expr("count(*) AS match_count"),
-        F.expr("count(point_share) / count(*) AS scored_share"),
-        F.expr("count(resolved_team_id) / count(*) AS resolved_share"),
-        (F.min(as_of.age("match_date")) <= WINDOWS[RECENT]).alias("recently_active"),
+    evidence = as_of.totals(
+        sides.selectExpr("*", "explode(array(player_one, player_two)) AS player_id"),
+        "match_date",
+        ["player_id"],
+        match_count=count_where(),
+        scored=count_where("point_share IS NOT NULL"),
+        resolved=count_where("resolved_team_id IS NOT NULL"),
+        last_match=Total("match_date", "max"),
+    ).withColumns(
+        {
+            "scored_share": F.expr("scored / match_count"),
+            "resolved_share": F.expr("resolved / match_count"),
+            "recently_active": as_of.age("last_match") <= WINDOWS[RECENT],
+        }
     )
-    registered = as_of.each(registrations).groupBy(*key).agg(
+    registered = as_of.each(registrations, "start_date").groupBy(*key).agg(
         F.bool_or(covers("start_date", "end_date", release_date)).alias("registered")
     )
-    identities = players.selectExpr("player_id", "int(name IS NOT NULL) + int(country IS NOT NULL) AS identity")
-    facts = attach(as_of.each(identities), key, evidence, registered).fillna(0).fillna(False)
+    identities = as_of.each(players).selectExpr(*key, "int(name IS NOT NULL) + int(country IS NOT NULL) AS identity")
+    facts = attach(identities, key, evidence, registered).fillna(0).fillna(False)
     return _score(
         attach(facts, key, trends.select(*key, "latest_confidence")),
         key,
@@ -83,30 +91,32 @@ def team_confidence(
     teams: DataFrame,
     sides: DataFrame,
     memberships: DataFrame,
-    team_form: DataFrame,
+    team_evidence: DataFrame,
     as_of: AsOf,
     release_date: Column,
 ) -> DataFrame:
     """Score each team. An incomplete identity, an empty roster or mostly unresolved sides make the band CRITICAL."""
     key = as_of.key("team_id")
-    evidence = as_of.known(sides, "match_date").groupBy(*key).agg(
-        F.expr("count(*) AS own_sides"),
-        F.expr("count(point_share) / count(*) AS scored_share"),
-        F.expr("count(expected) / count(*) AS rated_share"),
-        F.expr("count_if(resolved_team_id = team_id) / count(*) AS resolved_share"),
+    counts = {
+        "scored": count_where("point_share IS NOT NULL"),
+        "rated": count_where("expected IS NOT NULL"),
+        "resolved": count_where("resolved_team_id = team_id"),
+    }
+    evidence = as_of.totals(sides, "match_date", ["team_id"], own_sides=count_where(), **counts).withColumns(
+        {f"{name}_share": F.expr(f"{name} / own_sides") for name in counts}
     )
     current_member = F.when(covers("joined_date", "left_date", release_date), F.col("player_id"))
-    rosters = as_of.each(memberships).groupBy(*key).agg(
+    rosters = as_of.each(memberships, "joined_date").groupBy(*key).agg(
         F.count_distinct(current_member).alias("member_count"), F.bool_or("overlaps_previous").alias("has_overlap")
     )
-    identities = teams.selectExpr(
-        "team_id",
+    identities = as_of.each(teams).selectExpr(
+        *key,
         "team_status",
         "int(category IS NOT NULL) + int(country IS NOT NULL) + int(team_status IS NOT NULL) AS identity",
     )
-    volume = team_form.selectExpr(*key, "match_count", "recent_match_count > 0 AS recently_active")
+    volume = team_evidence.select(*key, "match_count", "recently_active")
     return _score(
-        attach(as_of.each(identities), key, evidence, rosters, volume).fillna(0).fillna(False),
+        attach(identities, key, evidence, rosters, volume).fillna(0).fillna(False),
         key,
         TEAM_POINTS,
         critical={

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import day_literal
 from rallylake.functions.scoring import win_chance
-from rallylake.gold.as_of import AsOf
+from rallylake.gold.as_of import VALIDITY, AsOf
 from rallylake.operators.joins import attach
 from rallylake.silver.entities import CLOSE_GAME_MARGIN
 
@@ -25,15 +25,13 @@ def matches_until(matches: DataFrame, cutoff: AsOf | None) -> DataFrame:
 
 
 def player_attributes(players: DataFrame) -> DataFrame:
-    return players.select(
-        "player_id", "name", "gender", "country", "home_region_id", "rating", "confidence_score", "player_status"
-    )
+    used = "name", "gender", "country", "home_region_id", "rating", "confidence_score", "player_status"
+    return players.select("player_id", *used, *_validity_columns(players))
 
 
 def team_attributes(teams: DataFrame) -> DataFrame:
-    return teams.selectExpr(
-        "id AS team_id", "country", "category", "team_type", "team_status", "formation_date", "dissolution_date"
-    )
+    used = "country", "category", "team_type", "team_status", "formation_date", "dissolution_date"
+    return teams.selectExpr("id AS team_id", *used, *_validity_columns(teams))
 
 
 def side_lineups(sides: DataFrame, slots: DataFrame) -> DataFrame:
@@ -140,6 +138,10 @@ def player_matches(played: DataFrame) -> DataFrame:
     )
 
 
+def _validity_columns(rows: DataFrame) -> list[str]:
+    return [name for name in VALIDITY if name in rows.columns]
+
+
 def _game_totals(games: DataFrame) -> DataFrame:
     """Per match, totals over the games that count: those without a winner, and those whose winner scored more."""
     counted = games.where(

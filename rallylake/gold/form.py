@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallylake.functions.scoring import clamp, share, without_noise
+from rallylake.functions.scoring import clamp, without_noise
+from rallylake.gold.as_of import AsOf, Total, count_where, mean, mean_parts
 
 MIN_MATCHES_FOR_CONSISTENCY = 5
 WIDEST_SPREAD = 0.25
 
-
-def result_measures() -> list[Column]:
-    """Aggregates: ``match_count``, ``wins``, ``win_rate``, ``schedule_strength`` and ``above_expectation``."""
-    return [
-        F.expr("count(*) AS match_count"),
-        F.expr("count_if(won) AS wins"),
-        share("won").alias("win_rate"),
-        F.expr("avg(opponent_rating) AS schedule_strength"),
-        without_noise(share("won") - F.zeroifnull(F.avg("expected"))).alias("above_expectation"),
-    ]
+RESULT_TOTALS = {
+    "match_count": count_where(),
+    "wins": count_where("won"),
+    **mean_parts("opponent_rating"),
+    **mean_parts("expected"),
+    "first_match": Total("match_date", "min"),
+    "last_match": Total("match_date", "max"),
+}
 
 
-def duration_days() -> Column:
-    """Aggregate: the days from the first match to the last, both included."""
-    return F.expr("datediff(max(match_date), min(match_date)) + 1 AS duration_days")
+def result_measures() -> dict[str, Column]:
+    """What :data:`RESULT_TOTALS` give. The duration includes the days of the first and the last match."""
+    win_rate = F.try_divide("wins", "match_count")
+    return {
+        "win_rate": win_rate,
+        "schedule_strength": mean("opponent_rating"),
+        "above_expectation": without_noise(win_rate - F.zeroifnull(mean("expected"))),
+        "duration_days": F.datediff("last_match", "first_match") + 1,
+    }
 
 
-def point_share_spread(matches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key: ``match_count``, ``win_rate``, ``share_stddev`` and the mean share of the ``worst_quartile``.
+def point_share_spread(matches: DataFrame, entity: str, as_of: AsOf) -> DataFrame:
+    """Per entity and window: ``match_count``, ``win_rate``, ``share_stddev`` and the ``worst_quartile``'s mean share.
 
     Matches are first counted per distinct point share. A share is a ratio of two small point totals, so this
     histogram stays short for any number of matches, and only the histogram is sorted.
     """
-    histogram = matches.groupBy(*key, "point_share").agg(
-        F.expr("count(*) AS matches"), F.expr("count(point_share) AS measured"), F.expr("count_if(won) AS wins")
-    )
+    key = as_of.key(entity, "evidence_window")
+    histogram = as_of.window_totals(matches, [entity, "point_share"], matches=count_where(), wins=count_where("won"))
+    histogram = histogram.withColumn("measured", F.expr("if(point_share IS NULL, 0, matches)"))
     ascending = Window.partitionBy(*key).orderBy("point_share")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = histogram.withColumns(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.functions.calendar import day_literal
 from rallylake.functions.scoring import band, clamp, decay, monthly_slope, without_noise
 from rallylake.gold import form
-from rallylake.gold.as_of import AsOf, in_windows, window_grid
+from rallylake.gold.as_of import AsOf, Total, count_where, mean, mean_parts, window_grid
 from rallylake.operators.joins import attach
 
 FORM_HALF_LIFE_DAYS = 60
@@ -18,34 +19,39 @@ PARTNERS_FOR_FULL_CREDIT = 3
 def form_features(players: DataFrame, player_matches: DataFrame, as_of: AsOf) -> DataFrame:
     """Results, opposition and performance against expectation, per player and evidence window."""
     key = as_of.key("player_id", "evidence_window")
-    matches = in_windows(player_matches, as_of).withColumn("weight", decay("age", FORM_HALF_LIFE_DAYS))
-    measured = matches.groupBy(*key).agg(
-        *form.result_measures(),
-        F.expr("try_divide(sum(games_won), sum(games_won + games_lost)) AS game_win_rate"),
-        F.expr("avg(point_share) AS avg_point_share"),
-        F.expr("try_divide(count_if(won AND expected < 0.5), count_if(won)) AS upset_rate"),
-        F.expr("try_divide(count_if(NOT won AND expected > 0.5), count_if(NOT won)) AS favorite_loss_rate"),
-        F.expr("try_divide(sum(if(won, weight, 0)), sum(weight)) AS weighted_win_rate"),
-    )
+    # Only ratios of weights matter, so weights by the age on the last as-of day serve every earlier day too.
+    weight = decay(F.datediff(day_literal(as_of.day), "match_date"), FORM_HALF_LIFE_DAYS)
+    measured = as_of.window_totals(
+        player_matches.withColumn("weight", weight),
+        ["player_id"],
+        **form.RESULT_TOTALS,
+        **mean_parts("point_share"),
+        games_taken=Total("games_won"),
+        games=Total("games_won + games_lost"),
+        upsets=count_where("won AND expected < 0.5"),
+        favorite_losses=count_where("NOT won AND expected > 0.5"),
+        won_weight=Total("if(won, weight, 0)"),
+        all_weight=Total("weight"),
+    ).withColumns(form.result_measures())
     return attach(window_grid(players, "player_id", as_of), key, measured).fillna(0, ["match_count", "wins"]).select(
         *key,
         "match_count",
         "wins",
         "win_rate",
-        "game_win_rate",
-        "avg_point_share",
+        F.expr("try_divide(games_taken, games) AS game_win_rate"),
+        mean("point_share").alias("avg_point_share"),
         "schedule_strength",
         "above_expectation",
-        "upset_rate",
-        "favorite_loss_rate",
-        "weighted_win_rate",
+        F.expr("try_divide(upsets, wins) AS upset_rate"),
+        F.expr("try_divide(favorite_losses, match_count - wins) AS favorite_loss_rate"),
+        F.expr("try_divide(won_weight, all_weight) AS weighted_win_rate"),
     )
 
 
 def consistency(players: DataFrame, player_matches: DataFrame, as_of: AsOf) -> DataFrame:
     """How steady each player's share of the points is, per evidence window."""
     key = as_of.key("player_id", "evidence_window")
-    spread = form.point_share_spread(in_windows(player_matches, as_of), key)
+    spread = form.point_share_spread(player_matches, "player_id", as_of)
     evidence = band("match_count", {"SUFFICIENT": form.MIN_MATCHES_FOR_CONSISTENCY, "LIMITED": 1}, "NONE")
     return attach(window_grid(players, "player_id", as_of), key, spread).fillna(0, ["match_count"]).select(
         *key,
@@ -61,9 +67,7 @@ def partner_context(players: DataFrame, player_matches: DataFrame, as_of: AsOf)
     """Whether a player's results rest on one partner or hold with several, per evidence window."""
     key = as_of.key("player_id", "evidence_window")
     measured = (
-        in_windows(player_matches, as_of)
-        .groupBy(*key, "partner_id")
-        .agg(F.expr("count(*) AS matches"), F.expr("count_if(won) AS wins"))
+        as_of.window_totals(player_matches, ["player_id", "partner_id"], matches=count_where(), wins=count_where("won"))
         .groupBy(*key)
         .agg(
             F.expr("sum(matches) AS match_count"),
@@ -80,7 +84,7 @@ def partner_context(players: DataFrame, player_matches: DataFrame, as_of: AsOf)
 def assessment_trends(players: DataFrame, assessments: DataFrame, as_of: AsOf) -> DataFrame:
     """Each player's latest skill assessment, and how value and confidence moved over the trend period."""
     key = as_of.key("player_id")
-    dated = as_of.known(assessments, "assessment_date").withColumns(
+    dated = as_of.trailing(assessments, "assessment_date", "player_id", TREND_DAYS).withColumns(
         {
             "recent": as_of.age("assessment_date") <= TREND_DAYS,
             "entry": F.struct("assessment_date", "id", "assessment_value", "confidence_score"),
@@ -92,7 +96,7 @@ def assessment_trends(players: DataFrame, assessments: DataFrame, as_of: AsOf) -
         F.expr("min(if(recent, entry, NULL)) AS earliest"),
         monthly_slope(F.expr("if(recent, assessment_value, NULL)"), "assessment_date").alias("value_slope"),
     )
-    return attach(as_of.each(players.select("player_id")), key, measured).select(
+    return attach(as_of.each(players).select(*key), key, measured).select(
         *key,
         F.expr("coalesce(recent_count, 0) AS recent_count"),
         F.expr("latest.assessment_value AS latest_value"),
@@ -111,7 +115,7 @@ def development(trends: DataFrame, history: DataFrame, registrations: DataFrame,
         change = F.expr(f"max_by(rating, rating_date) - min_by(rating, if(age <= {days}, rating_date, NULL))")
         return change.alias(f"change_{days}")
 
-    aged = as_of.known(history, "rating_date").withColumn("age", as_of.age("rating_date"))
+    aged = as_of.trailing(history, "rating_date", "player_id", TREND_DAYS).withColumn("age", as_of.age("rating_date"))
     progress = aged.groupBy(*key).agg(
         change_within(90),
         change_within(TREND_DAYS),

@@ -15,6 +15,7 @@ from rallylake.functions.scoring import (
 )
 from rallylake.gold.as_of import CAREER, AsOf, career_with_recent
 from rallylake.gold.method import PERFORMANCE_WEIGHTS, Method
+from rallylake.gold.risks import PLAYER_RISKS, TOP_PLAYER_RISKS, risk_names
 from rallylake.operators.joins import attach
 from rallylake.operators.ordering import DenseRank, Next, RowNumber, ordered_window
 from rallylake.operators.percentiles import distinct_percentiles
@@ -22,6 +23,8 @@ from rallylake.operators.percentiles import distinct_percentiles
 DEVELOPMENT_CANDIDATE_POTENTIAL = 75
 TOP_LIST = 25
 
+_PERCENTILE_COMPONENTS = ("rating_strength", "consistency", "development")
+
 
 def selectable(players: DataFrame) -> DataFrame:
     """Active players with a country."""
@@ -48,7 +51,7 @@ def percentiles(
     """Rating, momentum and the match measures of every selectable player, as percentiles within their country."""
     key = as_of.key("player_id")
     measured = attach(
-        as_of.each(selectable(players).select("player_id", "country")),
+        as_of.each(selectable(players)).select(*key, "country"),
         key,
         standings.select(*key, "rating"),
         development.select(*key, "momentum"),
@@ -59,7 +62,7 @@ def percentiles(
     return placed.selectExpr(*key, "country", *(f"{name} AS {name}_pct" for name in names))
 
 
-def scorecards(placed: DataFrame, confidence: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
+def scores(placed: DataFrame, confidence: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
     """Each player's current strength, discounted where the data is weak, and their development potential."""
     key = as_of.key("player_id")
     components = attach(placed, key, confidence.selectExpr(*key, "score AS confidence")).withColumns(
@@ -84,14 +87,26 @@ def scorecards(placed: DataFrame, confidence: DataFrame, as_of: AsOf, method: Me
         "potential",
         (comparable_score("potential") >= DEVELOPMENT_CANDIDATE_POTENTIAL).alias("development_candidate"),
         F.array_join(F.slice(best_first, 1, 3), ",").alias("strengths"),
+        *_PERCENTILE_COMPONENTS,
     )
 
 
+def with_risks(scored: DataFrame, development: DataFrame, trends: DataFrame, as_of: AsOf) -> DataFrame:
+    """The scores with all of each player's ``risks``."""
+    key = as_of.key("player_id")
+    evidence = attach(scored, key, development.select(*key, "rating_slope"), trends.select(*key, "recent_count"))
+    return evidence.select(*scored.drop(*_PERCENTILE_COMPONENTS).columns, risk_names(PLAYER_RISKS).alias("risks"))
+
+
+def scorecards(with_all_risks: DataFrame) -> DataFrame:
+    return with_all_risks.withColumn("top_risks", F.substring_index("risks", ",", TOP_PLAYER_RISKS)).drop("risks")
+
+
 def national_rankings(cards: DataFrame, players: DataFrame, standings: DataFrame, as_of: AsOf) -> DataFrame:
     """Rank every scored player in their country, overall and by gender, on strength and on potential."""
     key = as_of.key("player_id")
     described = attach(
-        cards, key, as_of.each(players.select("player_id", "gender")), standings.select(*key, "rating", "match_count")
+        cards, key, as_of.each(players).select(*key, "gender"), standings.select(*key, "rating", "match_count")
     )
     entries = described.selectExpr(
         *key,

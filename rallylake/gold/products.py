@@ -64,19 +64,26 @@ PRODUCTS = _by_name(
 )
 
 ELIGIBILITY = Product("team_eligibility", ("team_id",), "The players and eligibility of each living team")
-"""Published beside the products, so that recommended teams can be traced to their players."""
+COMPANIONS = (
+    ELIGIBILITY,
+    Product("rating_reliability", ("player_id",), "How far each rating can be trusted"),
+    Product("team_score_components", ("team_id",), "The components of each team's score"),
+    Product("scorecard_risks", ("entity_type", "entity_id", "risk"), "The risks behind each scorecard"),
+)
+"""Published beside the products, so that a recommendation can be traced to its players, components and risks."""
 
 DETAILS = (
-    Product("rating_reliability", ("player_id",), "How far each rating can be trusted"),
+    Product("partnership_continuity", ("player_one", "player_two"), "How steadily each pair plays together"),
     Product("player_consistency", ("player_id", "evidence_window"), "Player steadiness per evidence window"),
     Product("player_partner_context", ("player_id", "evidence_window"), "Partner variety per evidence window"),
     Product("assessment_trends", ("player_id",), "Latest skill assessment and its trend"),
     Product("player_percentiles", ("player_id",), "Player measures placed within each country"),
-    Product("team_score_components", ("team_id",), "The components of each team's score"),
     Product("calibration_bands", ("split_name", "band"), "Predicted against observed win rates"),
 )
 """The workings behind the scores, published on request."""
 
+PUBLISHABLE = PRODUCTS | _by_name([*COMPANIONS, *DETAILS])
+
 
 def publish_product(lake: Lake, product: Product, rows: DataFrame, lineage: Lineage, as_of: AsOf, scenario: str) -> int:
     """Stamp and publish a product, refusing null or repeated keys. Returns the row count read back from the table."""

@@ -7,12 +7,14 @@ repeated keys, and return the published rows. To build several products, use one
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.gold import hindsight, monitoring, predictions, registry, resolution, roster
+from rallylake.gold import hindsight, monitoring, predictions, rating_audit, registry, resolution, roster
 from rallylake.gold.analytics import Analytics, View
 from rallylake.gold.as_of import AsOf
-from rallylake.gold.products import PRODUCTS, log_model_metrics, publish_product, read_product
+from rallylake.gold.products import PUBLISHABLE, Product, log_model_metrics, publish_product, read_product
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
@@ -64,6 +66,13 @@ def rating_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir, Analytics.rating_reliability)
 
 
+def validate_ratings(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the rating tables, check their arithmetic, and compare them with the delivered ratings per band."""
+    lake = lake or Lake(spark)
+    _publish(spark, source_dir, lake, *rating_audit.AUDITED)
+    return rating_audit.audit_ratings(lake)
+
+
 def player_pools(spark: SparkSession, source_dir: str) -> DataFrame:
     """The groups of players linked by chains of matches, within which ratings are comparable."""
     return _build(spark, source_dir, Analytics.player_pools)
@@ -109,6 +118,11 @@ def partnership_effectiveness(spark: SparkSession, source_dir: str, lake: Lake |
     return _publish(spark, source_dir, lake, "partnership_effectiveness")
 
 
+def partnership_continuity(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """How long, how regularly and how exclusively each pair has played together, and the rating that it gained."""
+    return _publish(spark, source_dir, lake, "partnership_continuity")
+
+
 def feature_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each player, team and partnership feature means, and how many rows have a value for it."""
     products = _build_all(spark, source_dir, *(getattr(Analytics, name) for name in registry.FEATURES))
@@ -159,7 +173,7 @@ def player_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def player_scorecards(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each active player's current strength and development potential."""
-    return _publish(spark, source_dir, lake, "player_scorecards")
+    return _publish(spark, source_dir, lake, "player_scorecards").drop("top_risks")
 
 
 def national_rankings(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -179,7 +193,12 @@ def team_score_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_scorecards(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each living team's final selection score."""
-    return _publish(spark, source_dir, lake, "team_scorecards")
+    return _publish(spark, source_dir, lake, "team_scorecards").drop("top_risks")
+
+
+def scorecard_risks(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The named risks of every player and team. The scorecards are published beside them, with their top risks."""
+    return _publish(spark, source_dir, lake, "scorecard_risks", "player_scorecards", "team_scorecards")
 
 
 def team_candidates(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -232,15 +251,17 @@ def _build_all(spark: SparkSession, source_dir: str, *products: View) -> list[Da
     return Analytics(CleanRelease.from_folder(spark, source_dir), wanted=products).get_all(*products)
 
 
-def _publish(spark: SparkSession, source_dir: str, lake: Lake | None, name: str) -> DataFrame:
-    """A product that does not depend on the as-of day is stamped with none."""
-    lake, product = lake or Lake(spark), PRODUCTS[name]
+def _publish(spark: SparkSession, source_dir: str, lake: Lake | None, *names: str) -> DataFrame:
+    """Publish products and return the first. If none depends on the as-of day, they are stamped with none."""
+    lake = lake or Lake(spark)
+    lineage = Lineage(names[0], lake.release)
 
-    def publish(rows: DataFrame) -> DataFrame:
+    def publish(product: Product, rows: DataFrame) -> DataFrame:
         as_of = analytics.as_of() if analytics.needs(Analytics.as_of) else AsOf(None)
-        publish_product(lake, product, rows, Lineage(name, lake.release), as_of, analytics.method.scenario)
+        publish_product(lake, product, rows, lineage, as_of, analytics.method.scenario)
         return read_product(lake, product)
 
-    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), sinks={product.source: publish})
+    sinks = {PUBLISHABLE[name].source: partial(publish, PUBLISHABLE[name]) for name in names}
+    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), sinks=sinks)
     with scratch_scope(spark):
-        return analytics.get(product.source)
+        return analytics.get_all(*sinks)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import band, clamp, comparable_measure, decay
-from rallylake.gold.as_of import AsOf
+from rallylake.gold.as_of import AsOf, Total, count_where
 from rallylake.gold.method import RatingRules
 from rallylake.gold.replay import PLAY_ORDER, linked_players, replay_matches
 from rallylake.operators.joins import attach, lookup
@@ -31,17 +31,29 @@ def rate_matches(matches: DataFrame, batches: DataFrame, rules: RatingRules) ->
 def rating_events(rated: DataFrame) -> DataFrame:
     """One row per match and player: the rating before, what was expected, and how the result moved it."""
     numbered, _ = number_rows(rated, PLAY_ORDER, "event_number")
-    return _per_player(numbered).selectExpr(
+    return rating_moves(numbered).select(
         "match_id",
         "player_id",
         "match_date",
         "event_number",
         "won",
-        "pre_ratings[seat] AS pre_rating",
-        "if(seat < 2, expected, 1 - expected) AS expected",
+        "pre_rating",
+        "expected",
         "k_factor",
-        "if(seat < 2, 1, -1) * k_factor * (double(winner = 1) - expected) AS delta",
-        "post_ratings[seat] AS post_rating",
+        "delta",
+        "post_rating",
+    )
+
+
+def rating_moves(rated: DataFrame) -> DataFrame:
+    """Rated matches once per ``seat``, with that player's own ratings, ``expected`` result and ``delta``."""
+    return _per_player(rated).withColumns(
+        {
+            "pre_rating": F.expr("pre_ratings[seat]"),
+            "post_rating": F.expr("post_ratings[seat]"),
+            "delta": F.expr("if(seat < 2, 1, -1) * k_factor * (double(winner = 1) - expected)"),
+            "expected": F.expr("if(seat < 2, expected, 1 - expected)"),
+        }
     )
 
 
@@ -74,12 +86,15 @@ def rating_history(rated: DataFrame) -> DataFrame:
 def player_standings(players: DataFrame, history: DataFrame, as_of: AsOf, rules: RatingRules) -> DataFrame:
     """Every known player's latest computed rating and record, beside the rating that the source delivered."""
     key = as_of.key("player_id")
-    latest = as_of.known(history, "rating_date").groupBy(*key).agg(
-        F.expr("max_by(rating, rating_date) AS rating"),
-        *(F.max(name).alias(name) for name in ("match_count", "wins", "losses")),
-        F.expr("max(rating_date) AS last_match_date"),
-    )
-    delivered = as_of.each(players.selectExpr("player_id", "rating AS source_rating"))
+    latest = as_of.totals(
+        history,
+        "rating_date",
+        ["player_id"],
+        rating=Total("struct(rating_date, rating)", "max"),
+        **{name: Total(name, "max") for name in ("match_count", "wins", "losses")},
+        last_match_date=Total("rating_date", "max"),
+    ).withColumn("rating", F.col("rating.rating"))
+    delivered = as_of.each(players).selectExpr(*key, "rating AS source_rating")
     return (
         attach(delivered, key, latest)
         .fillna({"rating": rules.initial, "match_count": 0, "wins": 0, "losses": 0})
@@ -96,11 +111,9 @@ def current_ratings(standings: DataFrame) -> DataFrame:
 def player_activity(players: DataFrame, player_matches: DataFrame, as_of: AsOf) -> DataFrame:
     """Every known player with ``match_count``, ``wins`` and the ``idle_days`` since their last match."""
     key = as_of.key("player_id")
-    record = as_of.known(player_matches, "match_date").groupBy(*key).agg(
-        F.expr("count(*) AS match_count"),
-        F.expr("count_if(won) AS wins"),
-        F.min(as_of.age("match_date")).alias("idle_days"),
-    )
+    totals = {"match_count": count_where(), "wins": count_where("won"), "last_match": Total("match_date", "max")}
+    record = as_of.totals(player_matches, "match_date", ["player_id"], **totals)
+    record = record.withColumn("idle_days", as_of.age("last_match"))
     return attach(as_of.each(players), key, record).fillna(0, ["match_count", "wins"])
 
 

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallylake.concurrency import concurrently
 from rallylake.functions.scoring import RATING_SCALE
 from rallylake.gold.method import RatingRules
 from rallylake.operators.components import connected_components
@@ -75,18 +74,15 @@ def linked_players(matches: DataFrame) -> DataFrame:
 
 def plan_steps(matches: DataFrame, limit: int) -> tuple[DataFrame, list[int]]:
     """Give each match a ``step`` and a ``group`` of at most ``limit`` matches. Also returns the steps in order."""
-    whole_history = matches.withColumn("step", F.lit(0).cast("long"))
-    grouped, match_count = concurrently(matches.sparkSession, lambda: _with_groups(whole_history), matches.count)
-    if match_count <= limit:
-        return grouped, [0]
-
+    grouped = _with_groups(matches.withColumn("step", F.lit(0).cast("long")))
     ready, width = [], _STEP_RANGE
     while True:
         grouped = materialize(grouped, "match-groups")
         sizes = grouped.groupBy("step", "group").agg(F.count("*").alias("size"))
-        oversized = materialize(sizes.where(F.col("size") > limit), "oversized-groups")
+        oversized = sizes.where(F.col("size") > limit)
         if oversized.isEmpty():
             break
+        oversized = materialize(oversized, "oversized-groups")
         ready.append(lookup(grouped, oversized, ["step", "group"], "left_anti"))
         # A step owns the numbers up to the next one, so its parts stay between the same neighbours.
         width //= _CUTS

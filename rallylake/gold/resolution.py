@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers
+from rallylake.gold.as_of import VALIDITY
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.periods import merge_periods, owners_on_days
 from rallylake.sources.scratch import materialize, small_table
@@ -19,7 +20,7 @@ METHODS = {
     "UNRESOLVED": 0.0,
 }
 
-_PAIR = ["player_one", "player_two"]
+PAIR = ["player_one", "player_two"]
 
 
 def membership_spells(memberships: DataFrame) -> DataFrame:
@@ -27,12 +28,17 @@ def membership_spells(memberships: DataFrame) -> DataFrame:
     return merge_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date")
 
 
-def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame, spells: DataFrame) -> DataFrame:
+def resolve_side_teams(
+    lineups: DataFrame, matches: DataFrame, teams: DataFrame, spells: DataFrame, versioned: bool = False
+) -> DataFrame:
     """The ``resolved_team_id`` of every side of a dated match, and the ``method`` that found it.
 
     A side's own team id counts if that team existed on the day. Otherwise its two players are traced to the only team
     that held both that day or, failing that, the only team that ever did. Results are ``attributable`` to the team
     if it is an active standing team rather than an ad hoc one.
+
+    Which teams ever held a pair changes with time. If ``versioned``, a side that depends on it has a row for each
+    answer, which holds from ``known_from`` and before ``known_before``.
     """
     teams = teams.selectExpr(
         "team_id",
@@ -45,12 +51,12 @@ def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
     dated = (
         lookup(lookup(lineups, dates, "match_id", "inner"), teams, "team_id")
         .withColumn("direct", is_direct)
-        .select("side_id", "match_id", "match_date", "team_id", "direct", "attributable", "player_count", *_PAIR)
+        .select("side_id", "match_id", "match_date", "team_id", "direct", "attributable", "player_count", *PAIR)
     )
     sides = materialize(dated, "dated-sides")
 
     direct = sides.where("direct").selectExpr("*", "'DIRECT_VALID_TEAM_ID' AS method", "team_id AS resolved_team_id")
-    traced = _trace_pairs(sides.where("NOT direct").drop("attributable"), spells, teams)
+    traced = _trace_pairs(sides.where("NOT direct").drop("attributable"), spells, teams, versioned)
     confidence = " ".join(f"WHEN '{method}' THEN {value}D" for method, value in METHODS.items())
     return direct.unionByName(traced, allowMissingColumns=True).selectExpr(
         "side_id",
@@ -60,12 +66,13 @@ def resolve_side_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
         "resolved_team_id",
         "attributable IS TRUE AS attributable",
         "match_date",
+        *(VALIDITY if versioned else ()),
     )
 
 
 def with_resolved_teams(sides: DataFrame, resolved: DataFrame) -> DataFrame:
     """Match sides with their ``resolved_team_id`` and whether they are ``attributable`` to it."""
-    return sides.join(resolved.select("side_id", "resolved_team_id", "attributable"), "side_id")
+    return sides.join(resolved.drop("match_id", "method", "confidence", "match_date"), "side_id")
 
 
 def resolution_summary(resolved: DataFrame) -> DataFrame:
@@ -87,24 +94,29 @@ def resolution_summary(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _trace_pairs(sides: DataFrame, spells: DataFrame, teams: DataFrame) -> DataFrame:
-    sides = sides.withColumns({name: F.expr(f"if(player_count = 2, {name}, NULL)") for name in _PAIR})
-    asked = sides.where("player_count = 2").selectExpr(*_PAIR, "match_date AS day")
-    together = materialize(_spells_together(asked.select(*_PAIR).distinct(), spells), "pair-spells")
+def _trace_pairs(sides: DataFrame, spells: DataFrame, teams: DataFrame, versioned: bool) -> DataFrame:
+    sides = sides.withColumns({name: F.expr(f"if(player_count = 2, {name}, NULL)") for name in PAIR})
+    asked = sides.where("player_count = 2").selectExpr(*PAIR, "match_date AS day")
+    together = materialize(spells_together(asked.select(*PAIR).distinct(), spells), "pair-spells")
 
-    ever = together.groupBy(*_PAIR).agg(F.expr("min(team_id) AS first_team"), F.expr("max(team_id) AS last_team"))
     while_alive = (
         lookup(together, teams, "team_id", "inner")
         .selectExpr(
-            *_PAIR,
+            *PAIR,
             "team_id",
             "greatest(first_day, formation_date) AS first_day",
             "least(last_day, dissolution_date) AS last_day",
         )
         .where("first_day <= last_day")
     )
-    on_the_day = owners_on_days(while_alive, asked, _PAIR, "team_id").withColumnRenamed("day", "match_date")
-    traced = lookup(sides, attach(on_the_day, _PAIR, ever), [*_PAIR, "match_date"]).selectExpr(
+    on_the_day = owners_on_days(while_alive, asked, PAIR, "team_id").withColumnRenamed("day", "match_date")
+    if versioned:
+        unsettled = lookup(on_the_day.where("owner_count <> 1"), _holders_over_time(together), PAIR)
+        holders = on_the_day.where("owner_count = 1").unionByName(unsettled, allowMissingColumns=True)
+    else:
+        ever = together.groupBy(*PAIR).agg(F.expr("min(team_id) AS first_team"), F.expr("max(team_id) AS last_team"))
+        holders = attach(on_the_day, PAIR, ever)
+    traced = lookup(sides, holders, [*PAIR, "match_date"]).selectExpr(
         "*",
         """CASE
             WHEN owner_count = 1 THEN 'ACTIVE_MEMBERSHIP_PAIR'
@@ -117,17 +129,32 @@ def _trace_pairs(sides: DataFrame, spells: DataFrame, teams: DataFrame) -> DataF
     return lookup(traced, teams.selectExpr("team_id AS resolved_team_id", "attributable"), "resolved_team_id")
 
 
-def _spells_together(pairs: DataFrame, spells: DataFrame) -> DataFrame:
+def _holders_over_time(together: DataFrame) -> DataFrame:
+    """Per pair, the times during which no team, one team and several teams had held it."""
+    starts = together.groupBy(*PAIR, "team_id").agg(F.min("first_day").alias("day"))
+    place = F.row_number().over(Window.partitionBy(*PAIR).orderBy("day", "team_id"))
+    earliest = starts.withColumn("place", place).where("place <= 2").groupBy(*PAIR).agg(
+        F.expr("min(struct(day, team_id)) AS one"), F.expr("max(if(place = 2, struct(day, team_id), NULL)) AS two")
+    )
+    versions = """stack(3,
+        NULL, NULL, NULL, one.day,
+        one.team_id, one.team_id, one.day, two.day,
+        one.team_id, two.team_id, two.day, NULL
+    ) AS (first_team, last_team, known_from, known_before)"""
+    return earliest.selectExpr(*PAIR, versions).where("(first_team IS NULL) = (last_team IS NULL)")
+
+
+def spells_together(pairs: DataFrame, spells: DataFrame) -> DataFrame:
     """The spans during which a team held both players of one of the pairs.
 
     Each pair starts from whichever player has fewer spells and looks the other up in those teams. So a team's members
     are never paired with each other, and an account that belongs to very many teams is never fanned out.
     """
     spell_counts = spells.groupBy("player_id").count()
-    for player in _PAIR:
+    for player in PAIR:
         pairs = lookup(pairs, spell_counts.toDF(player, f"{player}_spells"), player, "inner")
     anchored = pairs.selectExpr(
-        *_PAIR,
+        *PAIR,
         "if(player_one_spells <= player_two_spells, player_one, player_two) AS player_id",
         "if(player_one_spells <= player_two_spells, player_two, player_one) AS partner_id",
     )
@@ -136,7 +163,7 @@ def _spells_together(pairs: DataFrame, spells: DataFrame) -> DataFrame:
         anchored.join(spells, "player_id")
         .join(partners, ["team_id", "partner_id"])
         .selectExpr(
-            *_PAIR,
+            *PAIR,
             "team_id",
             "greatest(first_day, partner_first_day) AS first_day",
             "least(last_day, partner_last_day) AS last_day",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import blend, shrunk_win_rate, without_noise
 from rallylake.gold import form
-from rallylake.gold.as_of import AsOf, career_with_recent, in_windows, window_grid
+from rallylake.gold.as_of import RECENT, WINDOWS, AsOf, Total, career_with_recent, count_where, window_grid
+from rallylake.gold.resolution import PAIR
 from rallylake.operators.joins import attach, lookup
 
 MIN_TEAM_MATCHES = 3
@@ -17,18 +18,18 @@ UNATTRIBUTED_DISCOUNT = 0.6
 def form_features(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
     """Results, steadiness and play under pressure, per team and evidence window."""
     key = as_of.key("team_id", "evidence_window")
-    resolved = sides.where("resolved_team_id IS NOT NULL").withColumn("team_id", F.col("resolved_team_id"))
-    matches = in_windows(resolved, as_of)
-    results = matches.groupBy(*key).agg(
-        *form.result_measures(),
-        F.expr("avg(double(won)) FILTER (WHERE close_games > 0) AS close_win_rate"),
-        F.expr("avg(double(won)) FILTER (WHERE deciding_game) AS decider_win_rate"),
-        form.duration_days(),
-        F.expr(
-            f"100 * least(1D, count(*) / {MIN_TEAM_MATCHES}) * if(any(attributable), 1D, {UNATTRIBUTED_DISCOUNT}D)"
-        ).alias("reliability"),
-    )
-    steadiness = form.point_share_spread(matches, key).select(
+    matches = _by_resolved_team(sides)
+    results = as_of.window_totals(
+        matches,
+        ["team_id"],
+        **form.RESULT_TOTALS,
+        close_matches=count_where("close_games > 0"),
+        close_wins=count_where("close_games > 0 AND won"),
+        deciders=count_where("deciding_game"),
+        decider_wins=count_where("deciding_game AND won"),
+        attributable=Total("attributable", "max"),
+    ).withColumns({**form.result_measures(), "reliability": _reliability()})
+    steadiness = form.point_share_spread(matches, "team_id", as_of).select(
         *key, form.consistency(winning=50.0, steadiness=25.0, resilience=25.0)
     )
     measured = attach(window_grid(teams, "team_id", as_of), key, results, steadiness)
@@ -39,14 +40,30 @@ def form_features(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
         "schedule_strength",
         "above_expectation",
         shrunk_win_rate("wins", "match_count").alias("shrunk_win_rate"),
-        "close_win_rate",
-        "decider_win_rate",
+        F.expr("try_divide(close_wins, close_matches) AS close_win_rate"),
+        F.expr("try_divide(decider_wins, deciders) AS decider_win_rate"),
         "consistency",
         "duration_days",
         "reliability",
     )
 
 
+def evidence(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
+    """All that selection needs of a team's form: ``match_count``, ``recently_active`` and ``reliability``."""
+    key = as_of.key("team_id")
+    totals = as_of.totals(
+        _by_resolved_team(sides),
+        "match_date",
+        ["team_id"],
+        match_count=count_where(),
+        last_match=Total("match_date", "max"),
+        attributable=Total("attributable", "max"),
+    )
+    recent = (as_of.age("last_match") <= WINDOWS[RECENT]).alias("recently_active")
+    measured = totals.select(*key, "match_count", recent, _reliability().alias("reliability"))
+    return attach(as_of.each(teams).select(*key), key, measured).fillna(0).fillna(False)
+
+
 def career_form(features: DataFrame, as_of: AsOf) -> DataFrame:
     """One row per team: its career features and its recent record."""
     return career_with_recent(features, as_of.key("team_id"))
@@ -57,20 +74,16 @@ def partnership_effectiveness(sides: DataFrame, activity: DataFrame, as_of: AsOf
 
     A partnership is the side's team or, for a side without one, its pair of players.
     """
-    teamless = (F.expr(f"if(resolved_team_id IS NULL, {name}, NULL)") for name in ("player_one", "player_two"))
-    partnerships = (
-        as_of.known(sides, "match_date")
-        .groupBy(*as_of.key("resolved_team_id"), *teamless)
-        .agg(
-            F.expr("max(player_one) AS player_one"),
-            F.expr("max(player_two) AS player_two"),
-            *form.result_measures(),
-            form.duration_days(),
-            F.min(as_of.age("match_date")).alias("idle_days"),
-        )
-    )
+    teamless = {f"lone_{name}": F.expr(f"if(resolved_team_id IS NULL, {name}, NULL)") for name in PAIR}
+    partnerships = as_of.totals(
+        sides.withColumns(teamless),
+        "match_date",
+        ["resolved_team_id", *teamless],
+        **{name: Total(name, "max") for name in PAIR},
+        **form.RESULT_TOTALS,
+    ).withColumns({**form.result_measures(), "idle_days": as_of.age("last_match")})
     career_rates = activity.selectExpr(*as_of.key("player_id"), "try_divide(wins, match_count) AS rate")
-    for player in ("player_one", "player_two"):
+    for player in PAIR:
         rates = career_rates.withColumnsRenamed({"player_id": player, "rate": f"{player}_rate"})
         partnerships = lookup(partnerships, rates, as_of.key(player))
     own_rate = blend({"player_one_rate": 1.0, "player_two_rate": 1.0})
@@ -88,3 +101,11 @@ def partnership_effectiveness(sides: DataFrame, activity: DataFrame, as_of: AsOf
         "duration_days",
         "idle_days",
     )
+
+
+def _by_resolved_team(sides: DataFrame) -> DataFrame:
+    return sides.where("resolved_team_id IS NOT NULL").withColumn("team_id", F.col("resolved_team_id"))
+
+
+def _reliability() -> Column:
+    return F.expr(f"100 * least(1D, match_count / {MIN_TEAM_MATCHES}) * if(attributable, 1D, {UNATTRIBUTED_DISCOUNT}D)")

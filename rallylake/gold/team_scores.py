@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallylake.functions.calendar import covers
-from rallylake.functions.scoring import blend, clamp, comparable_score, discounted, labels_where, total
-from rallylake.gold.as_of import AsOf
+from rallylake.functions.scoring import blend, clamp, comparable_score, discounted, labels_where
+from rallylake.gold.as_of import AsOf, Total, mean, mean_parts
 from rallylake.gold.method import TEAM_COMPONENTS, Method
 from rallylake.gold.player_scores import selectable
+from rallylake.gold.risks import TEAM_RISKS, risk_names, risk_points
 from rallylake.gold.team_features import MIN_TEAM_MATCHES
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.percentiles import rank_percentiles
@@ -20,7 +20,6 @@ from rallylake.operators.percentiles import rank_percentiles
 CONFIDENCE_WEIGHTS = {"reliability": 0.30, "player_confidence": 0.25, "data_confidence": 0.25, "side_confidence": 0.20}
 
 MAX_PENALTY = 40.0
-LOW_CONFIDENCE = 60
 STRENGTH_FLOOR = 70
 
 _PLAYERS = ("player_one", "player_two")
@@ -29,7 +28,7 @@ _PLAYERS = ("player_one", "player_two")
 def eligibility(
     teams: DataFrame,
     memberships: DataFrame,
-    team_form: DataFrame,
+    team_evidence: DataFrame,
     players: DataFrame,
     reliability: DataFrame,
     as_of: AsOf,
@@ -45,7 +44,7 @@ def eligibility(
         | F.expr("formation_date IS NULL AND dissolution_date IS NULL AND NOT team_status <=> 'ACTIVE'")
     )
     living = as_of.each(teams.dropna(subset=["country", "category"])).where(~gone.eqNullSafe(True))
-    facts = attach(living, key, _rosters(memberships, as_of), team_form.select(*key, "match_count"))
+    facts = attach(living, key, _rosters(memberships, as_of), team_evidence.select(*key, "match_count"))
     facts = facts.fillna({"member_count": 0, "has_overlap": False})
     known = reliability.join(selectable(players), "player_id", "left_semi")
     for player in _PLAYERS:
@@ -87,7 +86,7 @@ def team_signals(
     eligible: DataFrame,
     partnerships: DataFrame,
     forecasts: DataFrame,
-    team_form: DataFrame,
+    team_evidence: DataFrame,
     confidence: DataFrame,
     resolved: DataFrame,
     as_of: AsOf,
@@ -96,24 +95,22 @@ def team_signals(
     key = as_of.key("team_id")
     bond = 50.0 * F.col("shrunk_win_rate") + 30.0 * clamp(0.5 + F.col("synergy"))
     bonds = partnerships.select(*key, (bond + 20.0 * clamp(F.col("duration_days") / 365.0)).alias("partnership"))
-    chances = (
-        as_of.known(forecasts, "match_date")
-        .selectExpr(*as_of.key("stack(2, team_one_id, probability, team_two_id, 1 - probability) AS (team_id, chance)"))
-        .groupBy(*key)
-        .agg(F.expr("avg(chance) AS prediction"))
-    )
-    attribution = (
-        as_of.known(resolved.withColumnRenamed("resolved_team_id", "team_id"), "match_date")
-        .groupBy(*key)
-        .agg(F.expr("avg(confidence) AS side_confidence"), F.expr("any(attributable) AS attributable"))
+    sides = "stack(2, team_one_id, probability, team_two_id, 1 - probability) AS (team_id, chance)"
+    chances = as_of.totals(forecasts.selectExpr("match_date", sides), "match_date", ["team_id"], **mean_parts("chance"))
+    attribution = as_of.totals(
+        resolved.withColumnRenamed("resolved_team_id", "team_id"),
+        "match_date",
+        ["team_id"],
+        **mean_parts("confidence"),
+        attributable=Total("attributable", "max"),
     )
     return attach(
         eligible,
         key,
         bonds,
-        chances,
-        attribution,
-        team_form.select(*key, "reliability"),
+        chances.select(*key, mean("chance").alias("prediction")),
+        attribution.select(*key, mean("confidence").alias("side_confidence"), "attributable"),
+        team_evidence.select(*key, "reliability"),
         confidence.selectExpr(*key, "score AS data_confidence"),
     )
 
@@ -135,7 +132,7 @@ def final_score(weights: Mapping[str, float | Column]) -> Column:
 
 
 def scorecards(placed: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
-    """Every living team's selection score under the method's scenario, and the components that stand out."""
+    """Every living team's selection score under the method's scenario, with its strengths and risks."""
     strengths = labels_where({name: comparable_score(name) >= STRENGTH_FLOOR for name in TEAM_COMPONENTS})
     return placed.select(
         *as_of.key("team_id"),
@@ -147,11 +144,12 @@ def scorecards(placed: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
         "penalty",
         final_score(method.team_weights).alias("final_score"),
         strengths.alias("strengths"),
+        F.col("risks").alias("top_risks"),
     )
 
 
 def _with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:
-    """Add the pair's mean ``player_strength``, the team's blended ``confidence`` and its ``penalty`` for risks."""
+    """Add the pair's mean ``player_strength``, the team's ``confidence``, its ``risks`` and their ``penalty``."""
     for player in _PLAYERS:
         card = player_cards.selectExpr(
             *as_of.key(f"player_id AS {player}"), f"current_score AS {player}_score", f"confidence AS {player}_trust"
@@ -162,12 +160,6 @@ def _with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsO
         "player_strength": blend({f"{player}_score": 1.0 for player in _PLAYERS}),
         "player_confidence": blend({f"{player}_trust": 1.0 for player in _PLAYERS}),
     }
-    penalty = total(
-        F.expr("if(has_overlap, 15D, 0D)"),
-        F.expr("CASE evidence WHEN 'LIMITED' THEN 10 WHEN 'NONE' THEN 20 ELSE 0 END"),
-        F.when(comparable_score("confidence") < LOW_CONFIDENCE, 10).otherwise(0),
-        F.expr("if(member_count = 2 AND NOT has_overlap AND evidence <> 'NONE' AND attributable, 0, 15)"),
-    )
     return (
         signals.withColumns(prepared)
         .withColumn("confidence", blend(CONFIDENCE_WEIGHTS))
@@ -177,7 +169,8 @@ def _with_player_signals(signals: DataFrame, player_cards: DataFrame, as_of: AsO
             "category",
             "eligibility",
             *TEAM_COMPONENTS,
-            F.least(penalty, F.lit(MAX_PENALTY)).alias("penalty"),
+            F.least(risk_points(TEAM_RISKS), F.lit(MAX_PENALTY)).alias("penalty"),
+            risk_names(TEAM_RISKS).alias("risks"),
         )
     )
 
@@ -186,8 +179,7 @@ def _rosters(memberships: DataFrame, as_of: AsOf) -> DataFrame:
     """Per team on the as-of day: its number of members, the two smallest ids, and whether periods overlap."""
     key = as_of.key("team_id")
     members = (
-        as_of.each(memberships)
-        .where(covers("joined_date", "left_date", as_of.column))
+        as_of.covering(memberships, "joined_date", "left_date")
         .groupBy(*key, "player_id")
         .agg(F.bool_or("overlaps_previous").alias("overlaps"))
     )

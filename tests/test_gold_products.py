@@ -1,15 +1,19 @@
 """Every analytical product against its plain SQL statement."""
 
-from collections import defaultdict
+import statistics
+from collections import Counter, defaultdict
 from contextlib import nullcontext
+from datetime import timedelta
 from functools import partial
-from unittest.mock import Mock
+from itertools import pairwise
 
 import pytest
 
 from rallylake import plain_sql
-from rallylake.gold import monitoring, queries
-from rallylake.gold.analytics import Analytics, View
+from rallylake.errors import PublishError
+from rallylake.gold import monitoring, queries, registry
+from rallylake.gold.analytics import Analytics
+from rallylake.gold.products import PUBLISHABLE
 from rallylake.modeling.queries import pre_match_features
 from rallylake.sources.release import CleanRelease
 from tests.support import assert_same_rows, compute_all, records, stated
@@ -27,6 +31,9 @@ STATED = {
 }
 OTHERS = (
     queries.feature_coverage,
+    queries.scorecard_risks,
+    queries.partnership_continuity,
+    queries.validate_ratings,
     queries.approx_rating_quantiles,
     queries.approx_active_players,
     queries.constrained_roster_selection,
@@ -43,9 +50,14 @@ def results(spark, source_dir):
     """Every query's rows. The queries share their intermediate tables here, instead of each building its own."""
     shared = Analytics(CleanRelease.from_folder(spark, source_dir))
     every_query = STATED | {query.__name__: query for query in OTHERS}
-    products = {name: member for name, member in vars(Analytics).items() if isinstance(member, View)}
+
+    class Sharing(Analytics):
+        def get(self, product):
+            rows = shared.get(product)
+            return self.sinks[product](rows) if product in self.sinks else rows
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(queries, "Analytics", Mock(return_value=shared, **products))
+        patch.setattr(queries, "Analytics", Sharing)
         patch.setattr(queries, "scratch_scope", nullcontext)
         return compute_all({name: partial(query, spark, source_dir) for name, query in every_query.items()})
 
@@ -74,7 +86,7 @@ def test_feature_coverage_counts_the_values_of_each_product(results):
         values = [
             entity[row["feature"]]
             for entity in results[row["product"]].result()
-            if entity.get("evidence_window", "career") == row["evidence_window"]
+            if entity.get("evidence_window", row["evidence_window"]) == row["evidence_window"]
         ]
         present = [value for value in values if value is not None]
         assert row["row_count"] == len(values)
@@ -83,6 +95,68 @@ def test_feature_coverage_counts_the_values_of_each_product(results):
         assert row["null_when"] != "never" or present == values
 
 
+def test_the_registry_has_every_numeric_feature(results):
+    for product, features in registry.FEATURES.items():
+        for row in results[product].result()[:1]:
+            descriptive = {*PUBLISHABLE[product].key, "team_id", "player_one", "player_two", "evidence"}
+            assert {feature.name for feature in features} == set(row) - descriptive
+
+
+def test_risks_account_for_every_penalty(results):
+    risks = defaultdict(list)
+    for row in sorted(results["scorecard_risks"].result(), key=lambda row: row["risk_number"]):
+        risks[row["entity_type"], row["entity_id"]].append(row)
+        assert row["risk_number"] == len(risks[row["entity_type"], row["entity_id"]])
+        assert row["top_risk"] == (row["entity_type"] == "TEAM" or row["risk_number"] <= 3)
+    for card in results["team_scorecards"].result():
+        assert card["penalty"] == min(40, sum(row["points"] for row in risks["TEAM", card["team_id"]]))
+    for card in results["player_scorecards"].result():
+        named = {row["risk"] for row in risks["PLAYER", card["player_id"]]}
+        assert ("quality_limitations" in named) == (round(card["confidence"], 4) < 100)
+
+
+def test_continuity_equals_a_count_day_by_day(results, source_dir):
+    deltas = {(row["match_id"], row["player_id"]): row["delta"] for row in results["rating_events"].result()}
+    careers, sides, teams_on_days = Counter(player for _, player in deltas), defaultdict(list), defaultdict(set)
+    for side in results["match_sides"].result():
+        sides[side["player_one"], side["player_two"]].append(side)
+    played = [row["match_date"] for row in stated(source_dir, "kept_matches") if row["match_date"]]
+    calendar = [min(played) + timedelta(n) for n in range((max(played) - min(played)).days + 1)] if played else []
+    for row in stated(source_dir, "kept_team_memberships"):
+        covered = (day for day in calendar if (row["joined_date"] or day) <= day <= (row["left_date"] or day))
+        teams_on_days[row["player_id"]].update((row["team_id"], day) for day in covered if row["team_id"] is not None)
+
+    expected = []
+    for (one, two), together in sides.items():
+        days = sorted({side["match_date"] for side in together})
+        expected.append(
+            {
+                "player_one": one,
+                "player_two": two,
+                "matches_together": len(together),
+                "active_months": len({day.replace(day=1) for day in days}),
+                "longest_break": max(((later - day).days for day, later in pairwise(days)), default=None),
+                "player_one_share": len(together) / careers[one],
+                "player_two_share": len(together) / careers[two],
+                "membership_days": len({day for _, day in teams_on_days[one] & teams_on_days[two]}),
+                "rating_gain": sum(deltas[side["match_id"], one] for side in together),
+            }
+        )
+    assert_same_rows(results["partnership_continuity"].result(), expected)
+
+
+def test_sound_ratings_have_no_faulty_events(results):
+    bands = {row["band"]: row for row in results["validate_ratings"].result()}
+    rated = [row for row in results["current_ratings"].result() if row["match_count"]]
+    rated = [row for row in rated if row["source_rating"] is not None]
+    overall = bands.pop("ALL")
+    assert overall["player_count"] == len(rated) == sum(row["player_count"] for row in bands.values())
+    assert (overall["event_count"], overall["faulty_events"]) == (sum(row["match_count"] for row in rated), 0)
+    assert overall["above_source"] == sum(row["source_difference"] >= 100 for row in rated)
+    columns = ([row[name] for row in rated] for name in ("rating", "source_rating"))
+    assert overall["correlation"] == (pytest.approx(statistics.correlation(*columns)) if rated else None)
+
+
 def test_rating_quantiles_are_within_their_rank_error(results, source_dir):
     months = defaultdict(list)
     for slot in stated(source_dir, "dated_slots"):
@@ -132,3 +206,11 @@ def test_a_single_product_is_published_with_its_provenance(spark, small_dir, lak
     (as_of,) = stated(small_dir, "as_of_day")
     provenance = {"release": "spring", "as_of_date": as_of["as_of_date"].isoformat(), "method_version": "1.0"}
     assert provenance.items() <= lake.version("gold/player_form_features").properties.items()
+
+
+def test_a_single_product_with_repeated_keys_is_not_published(spark, small_dir, lake, monkeypatch):
+    build = Analytics.match_sides.build
+    monkeypatch.setattr(Analytics.match_sides, "build", lambda played: build(played.union(played)))
+    with pytest.raises(PublishError, match="repeated keys"):
+        queries.match_sides(spark, small_dir, lake)
+    assert lake.version("gold/match_sides") is None
