@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylake.modeling.backtest import publish_backtest
+from rallylake.modeling.explanations import publish_explanations
 from rallylake.modeling.features import features_and_baseline
 from rallylake.modeling.learners import LOGISTIC, TREES, Learner
 from rallylake.modeling.training import train_and_publish
@@ -25,6 +26,17 @@ def outcome_logistic_model(spark: SparkSession, source_dir: str, lake: Lake | No
     return _train(lake or Lake(spark), source_dir, LOGISTIC)
 
 
+def prediction_explanations(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every prediction of the logistic model, split into the features that speak for and against side 1."""
+    lake = lake or Lake(spark)
+    lineage = Lineage("prediction_explanations", lake.release)
+    with scratch_scope(spark):
+        features, baseline = features_and_baseline(CleanRelease.from_folder(spark, source_dir))
+        stored = materialize(features, "features")
+        train_and_publish(lake, [LOGISTIC], stored, baseline, lineage)
+        return publish_explanations(lake, stored, baseline, lineage)
+
+
 def outcome_tree_challenger(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every match scored by gradient-boosted trees that were fitted on the earlier matches."""
     return _train(lake or Lake(spark), source_dir, TREES)

@@ -52,8 +52,10 @@ def _train(lake: Lake, learner: Learner, matches: DataFrame, lineage: Lineage) -
     training = matches.where(F.col("split_name") == TRAIN)
     by_split = learners.training_facts(learners.count_ratings(training, "split_name"), "split_name")
     facts = by_split.get(TRAIN, TrainingFacts(rows=0, wins=0, rating_fill=0.0))
-    described = training.fillna(facts.rating_fill, ["rating_diff"]).agg(F.max("match_date"), *map(F.std, FEATURES))
-    model, (cutoff, *spreads) = concurrently(lake.spark, lambda: learner.fit(training, facts), described.first)
+    described = training.fillna(facts.rating_fill, ["rating_diff"]).agg(
+        F.max("match_date"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.std, FEATURES))
+    )
+    model, (cutoff, means, spreads) = concurrently(lake.spark, lambda: learner.fit(training, facts), described.first)
 
     card = {
         **lineage.properties(),
@@ -61,6 +63,8 @@ def _train(lake: Lake, learner: Learner, matches: DataFrame, lineage: Lineage) -
         "settings": dict(learner.settings),
         "features": FEATURES,
         "rating_fill": facts.rating_fill,
+        "feature_means": means,
+        "weights": list(model.weights),
         "intercept": model.intercept,
         "training_rows": facts.rows,
         "training_cutoff": cutoff and cutoff.isoformat(),

@@ -10,6 +10,7 @@ from rallylake.gold import hindsight, roster
 from rallylake.gold.method import Method
 from rallylake.gold.products import ELIGIBILITY, MODEL_METRICS, PRODUCTS, read_product
 from rallylake.modeling.backtest import BACKTEST_TABLE, publish_backtest
+from rallylake.modeling.explanations import publish_explanations
 from rallylake.modeling.features import features_and_baseline
 from rallylake.modeling.learners import LOGISTIC, TREES
 from rallylake.modeling.training import train_and_publish
@@ -25,7 +26,7 @@ REPLAY_TABLE = "gold/monthly_scorecards"
 
 
 def train_models(lake: Lake) -> DataFrame:
-    """Train and backtest the outcome models on the latest silver run, and return their metrics and the baseline's."""
+    """Train, explain and backtest the outcome models on the latest silver run. Returns all models' metrics."""
     upstream = require_successful_run(lake, SILVER_JOB).run_id
     with Run(lake, "models", upstream_run_id=upstream) as run, scratch_scope(lake.spark):
         features, baseline = features_and_baseline(silver_release(lake, upstream))
@@ -35,6 +36,7 @@ def train_models(lake: Lake) -> DataFrame:
             lambda: train_and_publish(lake, [LOGISTIC, TREES], features, baseline, run.lineage),
             lambda: publish_backtest(lake, features, baseline, run.lineage),
         )
+        publish_explanations(lake, features, baseline, run.lineage)
         run.details.update(models=[LOGISTIC.name, TREES.name], backtest=BACKTEST_TABLE)
         return lake.read_log(MODEL_METRICS).where(F.col("run_id") == run.lineage.run_id).drop("run_id")
 

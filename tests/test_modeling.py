@@ -1,14 +1,19 @@
 """The outcome models against a maximum-likelihood fit in NumPy, and on held-out matches."""
 
+from dataclasses import replace
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rallylake.errors import ConvergenceError
 from rallylake.modeling import queries
 from rallylake.modeling.backtest import BACKTEST_TABLE, rolling_backtest
 from rallylake.modeling.features import FEATURES, features_and_baseline
-from rallylake.modeling.learners import LOGISTIC, TREES
+from rallylake.modeling.folds import fit_folds
+from rallylake.modeling.learners import LOGISTIC, TREES, TrainingFacts
 from rallylake.modeling.training import train_and_publish
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
@@ -34,6 +39,7 @@ def results(spark, medium_dir, lake):
     return compute_all(
         {
             "logistic": lambda: queries.outcome_logistic_model(spark, medium_dir, lake).orderBy("match_id"),
+            "explained": lambda: queries.prediction_explanations(spark, medium_dir).orderBy("match_id"),
             "trees": lambda: queries.outcome_tree_challenger(spark, medium_dir, lake),
             "backtest": lambda: queries.rolling_backtest(spark, medium_dir, lake),
             "trees, validation flipped": lambda: train(TREES, flipped),
@@ -121,3 +127,23 @@ def test_each_month_is_scored_by_a_fit_of_the_months_before(results, lake, match
 
 def test_no_matches_give_no_predictions(results):
     assert results["no matches"].result() == results["no months"].result() == []
+
+
+def test_effects_add_up_to_each_prediction(results):
+    rows = pd.DataFrame(results["explained"].result())
+    effects = rows.filter(like="_effect").set_axis(FEATURES, axis=1)
+    chances = 1 / (1 + np.exp(-rows["base_log_odds"] - effects.sum(axis=1)))
+    assert chances.to_numpy() == pytest.approx(rows["model_probability"].to_numpy(), abs=1e-9)
+    assert effects[rows["split_name"] == "train"].mean().to_numpy() == pytest.approx(0, abs=1e-9)
+    for (_, effect), positive, negative in zip(effects[:200].iterrows(), rows.positive_factors, rows.negative_factors):
+        assert positive == ",".join(effect[effect > 0].nlargest(3).index)
+        assert negative == ",".join(effect[effect < 0].nsmallest(3).index)
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark):
+    features = (f"double(id % {3 + number}) AS {name}" for number, name in enumerate(FEATURES))
+    matches = spark.range(300).selectExpr("DATE '2024-01-01' AS match_date", "id % 6 < 2 AS side_one_won", *features)
+    with pytest.raises(ConvergenceError):
+        fit_folds(matches, {date(2024, 2, 1): 0.0}, max_scans=1)
+    with pytest.raises(ConvergenceError):
+        replace(LOGISTIC, settings={"maxIter": 1}).fit(matches, TrainingFacts(300, 100, 0.0))
