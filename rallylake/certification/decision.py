@@ -22,48 +22,75 @@ PILLAR_WEIGHTS = {
 }
 WARNING_CREDIT = 0.75
 
+# What to do about a finding of each pillar.
+ACTIONS = {
+    "INVENTORY": "Ask the sender for a complete delivery with a manifest",
+    "STRUCTURE": "Have the sender mend the named rows, or review their quarantine after conforming",
+    "POPULATION": "Check that the export holds all players, regions and statuses",
+    "TEAMS": "Check that the export holds all teams and memberships",
+    "COMPETITION": "Check that the export holds the whole match history",
+    "RATINGS": "Ask the sender for the missing ratings and confidences",
+    "PATHWAY": "Do not rely on the affected rankings or selections",
+    "REGRESSION": "Supply the missing snapshot, or have the sender explain the drift",
+}
+EXECUTION_FAILED = "EXECUTION_FAILED"
+
 
 class RuleResult(NamedTuple):
-    """``status`` is PASS, WARN or FAIL. A failure rejects the release only if the rule is ``blocking``."""
+    """``status`` is PASS, WARN, FAIL, or ERROR for a rule that crashed. Only a ``blocking`` failure rejects.
+
+    ``affected`` counts the rows, columns or files at fault, where the rule counts any, and ``samples`` names some.
+    """
 
     rule: str
     pillar: str
     status: str
     detail: str = ""
     blocking: bool = True
+    affected: int | None = None
+    samples: str = ""
 
 
-RULE_RESULT_SCHEMA = "rule string, pillar string, status string, detail string, blocking boolean"
+RULE_RESULT_SCHEMA = (
+    "rule string, pillar string, status string, detail string, blocking boolean, affected bigint, samples string"
+)
 
 
 def score_pillars(results: DataFrame, strict: bool = False) -> DataFrame:
     """One row per pillar, each with the release's total score, decision and gate.
 
-    The gate closes for a rejected release and, if ``strict``, also for one that is certified with warnings.
+    The gate closes if a rule crashed or the release is rejected and, if ``strict``, also on warnings.
     """
     weights = small_table(results.sparkSession, PILLAR_WEIGHTS.items(), "pillar string, weight double")
     counts = results.groupBy("pillar").agg(
         F.expr("int(count_if(status = 'PASS')) AS passed"),
         F.expr("int(count_if(status = 'WARN')) AS warned"),
         F.expr("int(count_if(status = 'FAIL')) AS failed"),
+        F.expr("int(count_if(status = 'ERROR')) AS errored"),
         F.expr("any(status = 'FAIL' AND blocking) AS blocked"),
     )
-    score = F.expr(f"weight * (passed + {WARNING_CREDIT}D * warned) / (passed + warned + failed)")
+    score = F.expr(f"weight * (passed + {WARNING_CREDIT}D * warned) / (passed + warned + failed + errored)")
     release = weights.join(counts, "pillar").withColumn("score", score).selectExpr(
-        "collect_list(struct(pillar, weight, passed, warned, failed, score)) AS pillars",
+        "collect_list(struct(pillar, weight, passed, warned, failed, errored, score)) AS pillars",
         "sum(score) AS total_score",
-        """CASE
+        f"""CASE
+            WHEN sum(errored) > 0 THEN '{EXECUTION_FAILED}'
             WHEN any(blocked) THEN 'REJECTED'
             WHEN sum(warned + failed) > 0 THEN 'CERTIFIED_WITH_WARNINGS'
             ELSE 'CERTIFIED'
         END AS decision""",
     )
-    gate = "decision = 'CERTIFIED'" if strict else "decision <> 'REJECTED'"
+    gate = "decision = 'CERTIFIED'" if strict else "decision LIKE 'CERTIFIED%'"
     return release.selectExpr("inline(pillars)", "total_score", "decision", f"{gate} AS gate_open")
 
 
 def findings(results: DataFrame) -> DataFrame:
     """The rules that did not pass. A finding keeps its id from run to run, so it can be tracked until it is fixed."""
+    actions = " ".join(f"WHEN '{pillar}' THEN '{action}'" for pillar, action in ACTIONS.items())
     return results.where("status <> 'PASS'").selectExpr(
-        "left(sha2(concat_ws('|', pillar, rule, status), 256), 16) AS finding_id", "*"
+        "left(sha2(concat_ws('|', pillar, rule, status), 256), 16) AS finding_id",
+        "*",
+        "CASE WHEN status = 'ERROR' THEN 'CRITICAL' WHEN status = 'FAIL' AND blocking THEN 'ERROR' ELSE 'WARNING' END "
+        "AS severity",
+        f"if(status = 'ERROR', 'Run the certification again', CASE pillar {actions} END) AS recommended_action",
     )

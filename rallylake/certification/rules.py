@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,8 @@ from rallylake.certification import fitness, snapshots, structure
 from rallylake.certification.decision import RuleResult
 from rallylake.certification.thresholds import Thresholds
 from rallylake.concurrency import concurrently
-from rallylake.errors import RallylakeError
 from rallylake.sources.catalog import RELATIONS, SOURCES
-from rallylake.sources.inventory import Inventory, read_manifest
+from rallylake.sources.inventory import Inventory, is_delivery_fault, read_manifest
 from rallylake.sources.lake import is_release_name
 from rallylake.sources.release import RawRelease
 
@@ -25,6 +24,16 @@ log = logging.getLogger(__name__)
 
 ADVISORY_RULES = ("confidence_coverage", "quality_signal", "prior_release:active_rate")
 
+STRUCTURE_CHECKS: Mapping[str, Callable[..., DataFrame]] = {
+    "schema": structure.check_schemas,
+    "primary_key": structure.check_primary_keys,
+    "foreign_key": partial(structure.check_foreign_keys, samples=True),
+    "match_structure": structure.check_match_structure,
+}
+
+# The columns in which the checks count what is at fault.
+_AFFECTED = ("affected", "null_key_rows", "duplicate_rows", "orphan_rows")
+
 
 @dataclass(frozen=True)
 class Baselines:
@@ -45,35 +54,39 @@ def inventory_rules(release: str, inventory: Inventory) -> list[RuleResult]:
         "sources_readable": inventory.unreadable,
         "sources_not_empty": inventory.empty,
     }
-    results = [_result(rule, "INVENTORY", not names, ", ".join(names)) for rule, names in offenders.items()]
+    results = [_without_offenders(rule, "INVENTORY", names) for rule, names in offenders.items()]
     return results + _guarded("manifest", ["INVENTORY"], lambda: [_manifest_rule(inventory)])
 
 
-def content_rules(inventory: Inventory, thresholds: Thresholds) -> list[RuleResult]:
+def content_rules(
+    inventory: Inventory, thresholds: Thresholds, checks: Mapping[str, Callable[..., DataFrame]] = STRUCTURE_CHECKS
+) -> list[RuleResult]:
     """Structure, fitness and pathway rules. Checks of single tables skip the sources that could not be read."""
     raw = inventory.raw
     readable = [layout for layout in SOURCES if inventory.row_counts.get(layout.file_name) is not None]
-    relations = [relation for relation in RELATIONS if relation[0] in readable and relation[2] in readable]
+    layouts = readable or SOURCES
+    relations = [each for each in RELATIONS if each[0] in readable and each[2] in readable] or RELATIONS
+    subjects = {
+        "schema": [f"{layout.name}:{rule}" for layout in layouts for rule in structure.SCHEMA_RULES],
+        "primary_key": [layout.name for layout in layouts],
+        "foreign_key": [f"{child.name}:{column}" for child, column, _ in relations],
+        "match_structure": structure.MATCH_RULES,
+    }
 
-    def structural(name: str, check: Callable[[], DataFrame], *subject: str) -> Callable[[], list[RuleResult]]:
+    def structural(name: str, named_by: Sequence[str], *scope: Sequence) -> Callable[[], list[RuleResult]]:
         def evaluate() -> list[RuleResult]:
-            rule = F.concat_ws(":", F.lit(name), *subject)
-            return _collect(check().withColumns({"rule": rule, "pillar": F.lit("STRUCTURE")}))
+            rule = F.concat_ws(":", F.lit(name), *named_by)
+            return _collect(checks[name](raw, *scope).withColumns({"rule": rule, "pillar": F.lit("STRUCTURE")}))
 
-        return lambda: _guarded(name, ["STRUCTURE"], evaluate)
+        return lambda: _guarded(name, ["STRUCTURE"], evaluate, subjects[name])
 
     fitness_pillars = ["POPULATION", "TEAMS", "COMPETITION", "RATINGS"]
     families = concurrently(
         raw.spark,
-        structural("schema", lambda: structure.check_schemas(raw, readable or SOURCES), "source_table", "rule"),
-        structural("primary_key", lambda: structure.check_primary_keys(raw, readable or SOURCES), "source_table"),
-        structural(
-            "foreign_key",
-            lambda: structure.check_foreign_keys(raw, relations or RELATIONS),
-            "child_table",
-            "child_column",
-        ),
-        structural("match_structure", lambda: structure.check_match_structure(raw), "rule"),
+        structural("schema", ["source_table", "rule"], layouts),
+        structural("primary_key", ["source_table"], layouts),
+        structural("foreign_key", ["child_table", "child_column"], relations),
+        structural("match_structure", ["rule"]),
         lambda: _guarded("fitness", fitness_pillars, lambda: _collect(fitness.check_population(raw, thresholds))),
         lambda: _guarded("pathway", ["PATHWAY"], lambda: _collect(fitness.check_pathway(raw, thresholds))),
     )
@@ -108,7 +121,7 @@ def regression_rules(
         if baselines.peers:
             differing = snapshots.differing_schemas(snapshot, snapshots.read_snapshot(raw.spark, *baselines.peers))
             tables = sorted(row.source_table for row in differing.collect())
-            results.append(_result("peer_schemas", "REGRESSION", not tables, ", ".join(tables)))
+            results.append(_without_offenders("peer_schemas", "REGRESSION", tables))
         else:
             results.append(_absent("peer_schemas", "REGRESSION", "snapshot of another release"))
         return results
@@ -121,34 +134,50 @@ def _manifest_rule(inventory: Inventory) -> RuleResult:
     if manifest is None:
         return _absent("manifest", "INVENTORY", "manifest")
     wrong = [name for name, claimed in manifest.items() if inventory.status(name, claimed) == "COUNT_MISMATCH"]
-    return _result("manifest", "INVENTORY", not wrong, ", ".join(wrong))
+    return _without_offenders("manifest", "INVENTORY", wrong)
 
 
-def _quality_signal(results: Iterable[RuleResult], thresholds: Thresholds) -> RuleResult:
+def _quality_signal(results: Sequence[RuleResult], thresholds: Thresholds) -> RuleResult:
     """A release should be dirty enough to exercise the conform rules, but not broken throughout."""
-    outcomes = [result.status == "FAIL" for result in results if result.pillar == "STRUCTURE"]
-    ordinary = 0 < sum(outcomes) <= thresholds.max_structure_failure_rate * len(outcomes)
-    return _result("quality_signal", "PATHWAY", ordinary, f"{sum(outcomes)} of {len(outcomes)} structure rules fail")
+    statuses = [result.status for result in results if result.pillar == "STRUCTURE"]
+    if "ERROR" in statuses:
+        return RuleResult("quality_signal", "PATHWAY", "ERROR", "Some structure rules have no result", False)
+    failed = statuses.count("FAIL")
+    status = "PASS" if 0 < failed <= thresholds.max_structure_failure_rate * len(statuses) else "FAIL"
+    return RuleResult("quality_signal", "PATHWAY", status, f"{failed} of {len(statuses)} structure rules fail", False)
 
 
-def _guarded(name: str, pillars: Sequence[str], evaluate: Callable[[], list[RuleResult]]) -> list[RuleResult]:
-    """A family of rules that cannot run fails its pillars, and the other families still run."""
+def _guarded(
+    name: str, pillars: Sequence[str], evaluate: Callable[[], list[RuleResult]], subjects: Sequence[str] = ()
+) -> list[RuleResult]:
+    """The other families still run if this one cannot. Unreadable input fails its pillars; a crash gives no result."""
     try:
         return evaluate()
-    except (RallylakeError, PySparkException, Py4JJavaError) as error:
+    except Exception as error:
         reason = str(error).partition("\n")[0]
         log.warning("The %s rules could not run: %s", name, reason)
-        return [_result(name, pillar, False, f"Could not run: {reason}") for pillar in pillars]
+        if is_delivery_fault(error):
+            return [RuleResult(name, pillar, "FAIL", f"Could not run: {reason}") for pillar in pillars]
+        rules = [f"{name}:{subject}" for subject in subjects] or [name]
+        message = f"{type(error).__name__}: {reason}"
+        return [RuleResult(rule, pillar, "ERROR", message) for pillar in pillars for rule in rules]
 
 
 def _collect(checked: DataFrame) -> list[RuleResult]:
     """One result per row of a check, with the check's other columns as its detail."""
     rows = checked.selectExpr("rule", "pillar", "status", "to_json(struct(* EXCEPT (rule, pillar, status)))").collect()
-    return [RuleResult(*row, blocking=row.rule not in ADVISORY_RULES) for row in rows]
-
-
-def _result(rule: str, pillar: str, passes: bool, detail: str) -> RuleResult:
-    return RuleResult(rule, pillar, "PASS" if passes else "FAIL", detail, rule not in ADVISORY_RULES)
+    results = []
+    for row in rows:
+        measured = json.loads(row[-1])
+        counts = [measured[name] for name in _AFFECTED if name in measured]
+        evidence = sum(counts) if counts else None, measured.get("sample_keys", "")
+        results.append(RuleResult(*row, row.rule not in ADVISORY_RULES, *evidence))
+    return results
+
+
+def _without_offenders(rule: str, pillar: str, offenders: Sequence[str]) -> RuleResult:
+    names = ", ".join(offenders)
+    return RuleResult(rule, pillar, "FAIL" if offenders else "PASS", names, affected=len(offenders), samples=names)
 
 
 def _absent(rule: str, pillar: str, what: str) -> RuleResult:

@@ -17,6 +17,9 @@ from rallylake.sources.layout import Layout
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
 
+SCHEMA_RULES = ("REQUIRED_COLUMNS", "COLUMN_TYPES")
+MATCH_RULES = ("side_count", "player_count", "game_sequence", "game_score", "pair_identity", "winner")
+
 
 def row_counts(raw: RawRelease, layouts: Sequence[Layout] = SOURCES) -> DataFrame:
     """``row_count`` of every ``source_table``."""
@@ -33,8 +36,8 @@ def check_schemas(raw: RawRelease, layouts: Sequence[Layout] = SOURCES) -> DataF
         types, fingerprint = dict(rows.dtypes), schema_hash(rows.schema)
         present = [item for item in layout.fields if item.name in types]
         mistyped = [item for item in present if types[item.name] not in item.allowed_types]
-        results.append((layout.name, "REQUIRED_COLUMNS", len(layout.fields) - len(present), fingerprint))
-        results.append((layout.name, "COLUMN_TYPES", len(mistyped), fingerprint))
+        faults = len(layout.fields) - len(present), len(mistyped)
+        results += [(layout.name, rule, affected, fingerprint) for rule, affected in zip(SCHEMA_RULES, faults)]
     judged = small_table(raw.spark, results, "source_table string, rule string, affected int, schema_hash string")
     return judged.join(row_counts(raw, layouts), "source_table").select(
         "source_table", "rule", "affected", _status("affected = 0"), "row_count", "schema_hash"
@@ -71,12 +74,14 @@ def check_primary_keys(raw: RawRelease, layouts: Sequence[Layout] = SOURCES) ->
     return report.fillna(0).fillna("").select("*", _status("null_key_rows = 0 AND duplicate_keys = 0"))
 
 
-def check_foreign_keys(raw: RawRelease, relations: Iterable[tuple[Layout, str, Layout]] = RELATIONS) -> DataFrame:
-    """Per declared reference, the child rows that point to no parent row."""
+def check_foreign_keys(
+    raw: RawRelease, relations: Iterable[tuple[Layout, str, Layout]] = RELATIONS, samples: bool = False
+) -> DataFrame:
+    """Per declared reference, the child rows that point to no parent row; with ``samples`` also two of their keys."""
     relations = list(relations)
     raw.open(*{layout for child, _, parent in relations for layout in (child, parent)})
     counts = union_all(
-        orphan_counts(raw.rows(child), [column], raw.rows(parent), [parent.key]).selectExpr(
+        orphan_counts(raw.rows(child), [column], raw.rows(parent), [parent.key], samples=samples).selectExpr(
             f"'{child.name}' AS child_table", f"'{column}' AS child_column", f"'{parent.name}' AS parent_table", "*"
         )
         for child, column, parent in relations

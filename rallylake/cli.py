@@ -14,14 +14,18 @@ from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import PROFILES
 from rallylake.errors import RallylakeError
 from rallylake.gold.method import SCENARIOS, Method
+from rallylake.gold.rating_audit import audit_ratings
+from rallylake.gold.selection import UNSEATED
 from rallylake.plans.audits import audit_gold, audit_silver
 from rallylake.plans.bronze import ingest
 from rallylake.plans.certify import certify
+from rallylake.plans.dashboards import serve_selection
 from rallylake.plans.diagnose import diagnose_team_identity
-from rallylake.plans.gold import build_gold
+from rallylake.plans.gold import build_gold, published_products, verify_gold
+from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.refresh import refresh
 from rallylake.plans.runs import run_statuses
-from rallylake.plans.silver import build_silver
+from rallylake.plans.silver import build_silver, summarize_rules
 from rallylake.plans.studies import publish_monthly_scorecards, publish_roster, train_models
 from rallylake.session import build_session
 from rallylake.sources.inventory import check_inventory
@@ -87,6 +91,10 @@ def _roster(lake: Lake, given: Namespace) -> DataFrame:
     return publish_roster(lake, given.teams_per_player)
 
 
+def _selection(lake: Lake, given: Namespace) -> DataFrame:
+    return serve_selection(lake).where(f"status <> '{UNSEATED}'")
+
+
 def _replay(lake: Lake, given: Namespace) -> DataFrame:
     return publish_monthly_scorecards(lake, Method(given.scenario))
 
@@ -99,7 +107,12 @@ JOBS = {
     "gold": Job("build the analytical products", _gold, _GOLD_OPTIONS),
     "refresh": Job("run bronze, silver and gold", _refresh, ("--source", *_GOLD_OPTIONS)),
     "audit-silver": Job("audit the silver tables", lambda lake, _: audit_silver(lake), fails_when="finding = 'ERROR'"),
-    "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR'"),
+    "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR' OR stale"),
+    "audit-ratings": Job("check the ratings", lambda lake, _: audit_ratings(lake), fails_when="faulty_events > 0"),
+    "verify-gold": Job("judge the stored products", lambda lake, _: verify_gold(lake, published_products(lake))),
+    "rejects": Job("sum the quarantined rows per rule", lambda lake, _: summarize_rules(lake)),
+    "reconcile": Job("follow the delivered rows through all layers", lambda lake, _: reconcile_stored_layers(lake)),
+    "selection": Job("show the seated teams with their risks", _selection),
     "models": Job("train and backtest the outcome models", lambda lake, _: train_models(lake)),
     "roster": Job("fill all seats within a player limit", _roster, ("--teams-per-player",), "NOT roster_complete"),
     "replay": Job("rebuild the scorecards of every month's end", _replay, ("--scenario",)),

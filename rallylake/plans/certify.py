@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 
 from rallylake.certification import decision, rules, snapshots
 from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import Thresholds
 from rallylake.concurrency import concurrently
+from rallylake.errors import CheckCrashedError
 from rallylake.plans.runs import Run
 from rallylake.sources.inventory import take_inventory
 from rallylake.sources.lake import Lake
@@ -15,6 +18,7 @@ from rallylake.sources.scratch import scratch_scope, small_table
 
 CERTIFY_JOB = "certify"
 FINDINGS = "certification_findings"
+SCORES = "certification_scores"
 
 
 def certify(
@@ -23,11 +27,13 @@ def certify(
     baselines: Baselines = Baselines(),
     thresholds: Thresholds = Thresholds(),
     strict: bool = False,
+    checks: Mapping[str, Callable[..., DataFrame]] = rules.STRUCTURE_CHECKS,
 ) -> DataFrame:
     """Run every rule, store the results, and return the pillar scores with the decision and the gate.
 
     Rule results, findings, metrics and scores go to the lake's logs. The JSON snapshot and a CSV of the findings go to
-    ``certification/<run id>``. A rejected release is a successful run: the caller acts on ``gate_open``.
+    ``certification/<run id>``. A rejected release is a successful run: the caller acts on ``gate_open``. If a check
+    crashes, the other rules still finish and are stored with the gate shut, and then the run fails.
     """
     spark = lake.spark
     with Run(lake, CERTIFY_JOB) as run, scratch_scope(spark):
@@ -39,14 +45,14 @@ def certify(
         families = concurrently(
             spark,
             lambda: rules.inventory_rules(lake.release, inventory),
-            lambda: rules.content_rules(inventory, thresholds),
+            lambda: rules.content_rules(inventory, thresholds, checks),
             lambda: rules.regression_rules(inventory.raw, snapshot_path, baselines, thresholds),
         )
         results = small_table(spark, (rule for family in families for rule in family), decision.RULE_RESULT_SCHEMA)
         findings = decision.findings(results)
 
         outputs = [
-            lambda: run.log("certification_scores", decision.score_pillars(results, strict)),
+            lambda: run.log(SCORES, decision.score_pillars(results, strict)),
             lambda: run.log("certification_rules", results),
             lambda: run.log(FINDINGS, findings),
             lambda: _write_csv(findings, lake.folder.child(f"{artifacts}/findings")),
@@ -56,7 +62,9 @@ def certify(
             outputs.append(lambda: run.log("release_metrics", metrics))
         scores = concurrently(spark, *outputs)[0]
         run.details.update(scores.select("decision", "total_score", "gate_open").first().asDict())
-        return scores
+        if crashed := sorted({rule.detail for family in families for rule in family if rule.status == "ERROR"}):
+            raise CheckCrashedError(f"Some rules could not be executed: {'; '.join(crashed)}")
+        return scores.drop("errored")
 
 
 def _write_csv(findings: DataFrame, path: str) -> None:

@@ -1,15 +1,17 @@
-"""A recovery drill: stop a silver build on purpose, run it again, and report what readers could see each time."""
+"""Recovery drills: make a job fail on purpose, run it again, and report what readers could see each time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rallylake.errors import RallylakeError
+from rallylake.certification.rules import STRUCTURE_CHECKS
+from rallylake.errors import CheckCrashedError, RallylakeError
 from rallylake.operators.joins import attach, union_all
+from rallylake.plans.certify import CERTIFY_JOB, SCORES, certify
 from rallylake.plans.ledger import LEDGER, latest_successful_run
 from rallylake.plans.runs import TABLE_RUNS
 from rallylake.plans.silver import SILVER_JOB, build_silver
@@ -49,6 +51,23 @@ def rehearse_recovery(
     return union_all(reports)
 
 
+def rehearse_crashed_check(lake: Lake, source_dir: str, check: str = "foreign_key") -> DataFrame:
+    """Certify twice, the first time with a check whose Spark job fails. One row per stored attempt and pillar."""
+
+    def crashing(*arguments) -> DataFrame:
+        return STRUCTURE_CHECKS[check](*arguments).withColumn("status", F.raise_error("Stopped by the drill"))
+
+    with suppress(CheckCrashedError):
+        certify(lake, source_dir, checks={**STRUCTURE_CHECKS, check: crashing})
+    certify(lake, source_dir)
+
+    attempt = F.row_number().over(Window.partitionBy("job").orderBy("started_at"))
+    runs = lake.read(LEDGER).where(F.col("job") == CERTIFY_JOB).withColumn("attempt", attempt)
+    return lake.read_log(SCORES).join(runs, "run_id").selectExpr(
+        "attempt", "pillar", "passed", "warned", "failed", "errored", "decision", "status AS run_status", "gate_open"
+    )
+
+
 def _stored_state(lake: Lake) -> DataFrame:
     run = lake.read(LEDGER).orderBy(F.desc("started_at")).first()
     visible = [

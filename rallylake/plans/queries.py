@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from rallylake.plans.audits import audit_gold, audit_silver
 from rallylake.plans.bronze import ingest
 from rallylake.plans.certify import FINDINGS, certify
+from rallylake.plans.dashboards import serve_selection
 from rallylake.plans.diagnose import diagnose_team_identity
-from rallylake.plans.drill import rehearse_recovery
+from rallylake.plans.drill import rehearse_crashed_check, rehearse_recovery
 from rallylake.plans.gold import build_gold
 from rallylake.plans.ledger import require_successful_run
+from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.refresh import refresh
 from rallylake.plans.runs import QUALITY_RESULTS
-from rallylake.plans.silver import SILVER_JOB, build_silver
+from rallylake.plans.silver import SILVER_JOB, build_silver, explain_rejects
 from rallylake.sources.catalog import SIDES
 from rallylake.sources.lake import DEFAULT_RELEASE, Lake
 from rallylake.sources.release import RawRelease
@@ -46,6 +48,11 @@ def certification_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.read_log(FINDINGS).drop("run_id")
 
 
+def certification_crash_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rehearse a crashed check in a scratch lake: the first certification fails with the gate shut, a rerun decides."""
+    return rehearse_crashed_check(Lake(spark), source_dir)
+
+
 def build_silver_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:
@@ -62,6 +69,13 @@ def reject_rule_summary(
     return logged.drop("severity", "run_id")
 
 
+def explain_rejected_rows(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Build silver, and name the rule, severity and offending value behind every quarantined row."""
+    return explain_rejects(_with_silver(spark, source_dir, output_dir, release))
+
+
 def audit_silver_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:
@@ -80,9 +94,21 @@ def audit_gold_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:
     """Build silver and gold, and audit the products' keys, stamps and row balances."""
-    lake = _with_silver(spark, source_dir, output_dir, release)
-    build_gold(lake)
-    return audit_gold(lake)
+    return audit_gold(_with_gold(spark, source_dir, output_dir, release)).drop("stale")
+
+
+def reconcile_layers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Build silver and gold, and show where and why delivered matches, sides, participants and teams drop out."""
+    return reconcile_stored_layers(_with_gold(spark, source_dir, output_dir, release))
+
+
+def publish_dashboard_views(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Build silver and gold, publish the selectors' views, and read the selection with its confidence from them."""
+    return serve_selection(_with_gold(spark, source_dir, output_dir, release))
 
 
 def refresh_release(
@@ -109,3 +135,9 @@ def _with_silver(spark: SparkSession, source_dir: str, output_dir: str | None, r
     lake = Lake(spark, output_dir, release)
     build_silver(lake, RawRelease.from_folder(spark, source_dir))
     return lake
+
+
+def _with_gold(spark: SparkSession, source_dir: str, output_dir: str | None, release: str) -> Lake:
+    lake = _with_silver(spark, source_dir, output_dir, release)
+    build_gold(lake)
+    return lake

@@ -45,7 +45,7 @@ class Run:
         self.details: dict[str, object] = {}
         self._upstream_run_id = upstream_run_id
         self._tables = dict.fromkeys(tables, TableRun(SKIPPED))
-        self._started_at = _now()
+        self.started_at = _now()
 
     def __enter__(self) -> Run:
         self._record(STARTED)
@@ -53,7 +53,7 @@ class Run:
 
     def __exit__(self, kind, error, traceback) -> None:
         if self._tables:
-            heading = self.lineage.job, self._started_at, len(self._tables)
+            heading = self.lineage.job, self.started_at, len(self._tables)
             rows = ((*heading, table, *outcome) for table, outcome in self._tables.items())
             self.log(TABLE_RUNS, small_table(self.lake.spark, rows, _TABLE_RUN_SCHEMA))
         row_count = sum(outcome.row_count or 0 for outcome in self._tables.values())
@@ -93,7 +93,7 @@ class Run:
             self.lineage.release,
             self._upstream_run_id,
             status,
-            self._started_at,
+            self.started_at,
             finished_at,
             row_count,
             json.dumps(self.details, default=str),

@@ -10,7 +10,10 @@ from rallylake.certification.decision import RuleResult
 from rallylake.certification.queries import release_drift, schema_contract_check
 from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import Thresholds
-from rallylake.plans.certify import certify
+from rallylake.plans.certify import FINDINGS, certify
+from rallylake.plans.drill import rehearse_crashed_check
+from rallylake.plans.ledger import LEDGER
+from rallylake.plans.queries import certification_findings
 from rallylake.sources.catalog import TEAMS
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
@@ -72,6 +75,29 @@ def test_other_rules_still_run_without_a_source(lake, tmp_path):
     assert [statuses[rule] for rule in ("primary_key:teams", "active_rate")] == ["PASS", "PASS"]
 
 
+def test_a_crashed_check_fails_the_run_and_changes_no_other_result(spark, lake, small_dir):
+    rows = {(row.attempt, row.pillar): row for row in rehearse_crashed_check(lake, small_dir).collect()}
+
+    assert len(rows) == 16 and {(row.attempt, *row[-3:]) for row in rows.values()} == {
+        (1, "EXECUTION_FAILED", "FAILED", False),
+        (2, "REJECTED", "SUCCEEDED", False),
+    }
+    assert {key: row.errored for key, row in rows.items() if row.errored} == {(1, "STRUCTURE"): 11, (1, "PATHWAY"): 1}
+    orphaned = sum(row["status"] == "FAIL" for row in stated(small_dir, "foreign_key_check"))
+    assert rows[1, "STRUCTURE"].failed == rows[2, "STRUCTURE"].failed - orphaned
+    assert rows[1, "TEAMS"][2:6] == rows[2, "TEAMS"][2:6]
+    assert "Stopped by the drill" in lake.read(LEDGER).where("status = 'FAILED'").first().error
+
+    findings = {row["rule"]: row for row in records(certification_findings(spark, small_dir))}
+    earlier = lake.read_log(FINDINGS).where("status <> 'ERROR'").select("rule", "finding_id")
+    assert {rule: row["finding_id"] for rule, row in findings.items()} == dict(earlier.collect())
+    keys = next(row for row in stated(small_dir, "primary_key_check") if row["source_table"] == "match_games")
+    finding = findings["primary_key:match_games"]
+    assert (finding["severity"], finding["samples"]) == ("ERROR", keys["sample_keys"])
+    assert finding["affected"] == keys["null_key_rows"] + keys["duplicate_rows"]
+    assert findings["manifest"]["severity"] == "WARNING" and all(row["recommended_action"] for row in findings.values())
+
+
 @pytest.mark.parametrize(
     ("status", "blocking", "strict", "outcome"),
     [

@@ -2,6 +2,8 @@
 
 import json
 import shutil
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +13,16 @@ from pyspark.sql import functions as F
 
 from rallylake import cli
 from rallylake.concurrency import map_concurrently
-from rallylake.errors import DeliveryError, PublishError, UpstreamError
+from rallylake.errors import DeliveryError, PublishError, ReconciliationError, UpstreamError
 from rallylake.gold.analytics import Analytics
-from rallylake.plans import audits, ledger, studies
+from rallylake.gold.method import Method, RatingRules
+from rallylake.gold.rating_audit import RATING_QUALITY, audit_ratings
+from rallylake.plans import audits, closing, ledger, studies
 from rallylake.plans.bronze import ingest
-from rallylake.plans.gold import build_gold, seated_teams
+from rallylake.plans.dashboards import serve_selection
+from rallylake.plans.gold import VERIFY_JOB, build_gold, published_products, seated_teams, verify_gold
 from rallylake.plans.queries import refresh_release, restart_stopped_build
+from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.runs import QUALITY_RESULTS, TABLE_RUNS, run_statuses
 from rallylake.plans.silver import build_silver
 from rallylake.silver.conform import reconcile, verdict_report
@@ -87,7 +93,8 @@ def test_bronze_holds_the_delivered_values(refreshed, messy_dir):
 
 def test_silver_accounts_for_every_source_row(refreshed, messy_dir):
     assert_same_rows(logged(refreshed, "silver_reconciliation"), stated(messy_dir, "build_silver_layer"))
-    assert_same_rows(logged(refreshed, QUALITY_RESULTS), stated(messy_dir, "reject_rule_summary"), ignore=["severity"])
+    rejects = [row for row in logged(refreshed, QUALITY_RESULTS) if row["job"].startswith("conform_")]
+    assert_same_rows(rejects, stated(messy_dir, "reject_rule_summary"), ignore=["severity"])
 
 
 def test_reconciliation_notices_a_lost_row(refreshed):
@@ -123,7 +130,7 @@ def test_sound_layers_pass_their_audits(refreshed, messy_dir):
             assert row["finding"] == ("WARNING" if nulls else "OK")
     assert not audit
 
-    assert_same_rows(gold, stated(messy_dir, "audit_gold_layer", accepted_only=True))
+    assert_same_rows(gold, stated(messy_dir, "audit_gold_layer", accepted_only=True), ignore=["stale"])
     assert logged(refreshed, audits.ANOMALIES) == []
     assert len({row["product"] for row in logged(refreshed, "gold_profiles")}) == 22
 
@@ -147,7 +154,8 @@ def test_audits_find_damage(refreshed_copy):
     gold = {row["product"] for row in products if row["finding"] == "ERROR"}
 
     assert silver == {("conform_regions", "ERROR"), ("conform_teams", "ERROR"), ("conform_batches", "EMPTY")}
-    assert gold == {"player_matches", "team_candidates", "current_ratings"}
+    assert gold == {"player_matches"}
+    assert {row["product"] for row in products if row["stale"]} == {"team_candidates", "current_ratings"}
     anomalies = {row["table_name"]: row for row in logged(lake, audits.ANOMALIES)}
     assert {table: row["anomaly"] for table, row in anomalies.items()} == {
         "silver/regions": "FAULTY_KEYS",
@@ -179,6 +187,88 @@ def test_a_refused_product_stops_its_dependents(refreshed_copy, seated, monkeypa
     assert statuses.collect() == [("SUCCEEDED", True), ("FAILED", False)]
 
 
+def test_a_build_reports_its_day_and_scenario(refreshed_copy, messy_dir):
+    day, method = date(2025, 6, 30), Method("RATING_HEAVY", RatingRules(matches_per_task=150))
+    built = build_gold(refreshed_copy, day, method).collect()
+    assert len(built) == 22 and {(row.as_of_date, row.scenario) for row in built} == {(day, "RATING_HEAVY")}
+    replayed_in_steps = records(published_products(refreshed_copy)["rating_events"])
+    assert_same_rows(replayed_in_steps, stated(messy_dir, "rating_events", accepted_only=True))
+
+
+def test_an_unbalanced_build_fails(refreshed_copy, monkeypatch):
+    before = ledger.latest_successful_run(refreshed_copy, "gold")
+    monkeypatch.setitem(closing.ROW_BALANCES, "player_matches", (3, "match_sides"))
+    with pytest.raises(ReconciliationError, match="player_matches is unbalanced"):
+        build_gold(refreshed_copy)
+    assert ledger.latest_successful_run(refreshed_copy, "gold").run_id == before.run_id
+
+
+def test_runs_are_closed_on_what_their_products_measure(refreshed_copy, seated):
+    lake, sound = refreshed_copy, published_products(refreshed_copy)
+    verify_gold(lake, sound)
+    damaged = sound | {"match_sides": sound["match_sides"].union(sound["match_sides"])}
+    del damaged["team_candidates"]
+    with pytest.raises(ReconciliationError):
+        verify_gold(lake, damaged)
+
+    primary = sum(row["status"] == "PRIMARY" for row in seated)
+    faults = "match_sides has null or repeated keys; player_matches is unbalanced; team_candidates is missing"
+    summaries = closing.run_summaries(lake, VERIFY_JOB).drop("job", "started_at", "total_rows", "run_id")
+    assert sorted(summaries.collect()) == [
+        (1, 22, 0, 0, primary, "SUCCEEDED", "", 1),
+        (2, 21, 1, 1, primary, "FAILED", faults, 1),
+    ]
+    assert lake.read(ledger.LEDGER).orderBy(F.desc("started_at")).first().status == "FAILED"
+
+
+def test_every_delivered_row_has_one_outcome(spark, refreshed_copy, messy_dir):
+    outcomes = {(row.entity, row.outcome): row.row_count for row in reconcile_stored_layers(refreshed_copy).collect()}
+
+    statuses = Counter(row["status"] for row in stated(messy_dir, "match_eligibility", accepted_only=True))
+    played = statuses.pop("PLAYED")
+    expected = {("MATCH", status): count for status, count in statuses.items()}
+    expected |= {(entity, "CARRIED"): played * each for entity, each in (("MATCH", 1), ("SIDE", 2), ("SLOT", 4))}
+    expected |= Counter(("TEAM", row["eligibility"]) for row in stated(messy_dir, "team_scorecards", True))
+    assert expected.items() <= outcomes.items()
+    assert {("TEAM", "NO_COHORT"), ("TEAM", "NOT_LIVING"), ("SLOT", "EXACT_DUPLICATE")} <= set(outcomes)
+    sides = sum(count for (entity, _), count in outcomes.items() if entity == "SIDE")
+    assert sides == pq.read_metadata(f"{messy_dir}/match_teams.parquet").num_rows
+    assert spark.table("autumn_layer_reconciliation").count() == len(outcomes)
+
+
+def test_dashboards_serve_the_successful_run_only(spark, refreshed_copy, seated, messy_dir):
+    lake = refreshed_copy
+    lake.replace("gold/team_recommendations", lake.read("gold/team_recommendations").where("false"), run_id="failed")
+    served = {row["team_id"]: row for row in records(serve_selection(lake))}
+
+    def column(statement, name, **conditions):
+        rows = stated(messy_dir, statement, accepted_only=True)
+        return {row["player_id"]: row[name] for row in rows if conditions.items() <= row.items()}
+
+    names, reliability = column("accepted_players", "name"), column("rating_reliability", "reliability")
+    ranks = column("national_rankings", "player_rank", ranking_group="OVERALL_CURRENT")
+    for team in seated:
+        row, pair = served[team["team_id"]], (team["player_one"], team["player_two"])
+        assert (row["status"], row["player_names"]) == (team["status"], " / ".join(names[player] for player in pair))
+        assert [row["player_one_rank"], row["player_two_rank"]] == [ranks[player] for player in pair]
+        assert row["lowest_reliability"] == pytest.approx(min(reliability[player] for player in pair))
+    for view in ("team_profiles", "top_players", "primary_teams", "model_performance", "quality_results"):
+        assert spark.table(f"autumn_{view}").first()
+
+
+def test_the_rating_audit_finds_a_changed_event(refreshed_copy):
+    lake, events = refreshed_copy, refreshed_copy.read("gold/rating_events")
+    lake.replace("gold/rating_events", events.withColumn("delta", F.expr("delta + int(event_number = 1 AND won)")))
+    assert audit_ratings(lake).where("band = 'ALL'").first().faulty_events in (3, 4)
+    assert {row["rule"]: row["failed"] for row in logged(lake, RATING_QUALITY)} == {
+        "continues_previous": 0,
+        "applies_delta": 2,
+        "sums_to_zero": 4,
+        "rated_once": 0,
+        "equals_latest_history": 0,
+    }
+
+
 def test_studies_run_on_the_stored_layers(refreshed_copy, seated):
     lake = refreshed_copy
     jobs = studies.train_models, studies.publish_roster, studies.publish_monthly_scorecards
