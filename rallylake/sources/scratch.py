@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,5 +64,5 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RallylakeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rallylake-"))
-    return context.getCheckpointDir()
+    # A local session has one machine, whose temporary folder is shared enough. Only subfolders of it are ever used.
+    return Path(tempfile.gettempdir()).as_uri()

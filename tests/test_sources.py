@@ -72,7 +72,7 @@ def test_registered_tables_follow_the_latest_version(spark, lake):
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(scores(spark, (1, 0.5)), "scores").inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
