@@ -107,7 +107,7 @@ def hash_strings(values: pa.Array) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """All words of some texts in order: ``ids`` index the distinct ``vocabulary``, ``counts`` has one entry per text."""
+    """All words of some texts in order: ``ids`` index the distinct ``vocabulary``, ``counts`` are per text."""
 
     vocabulary: pa.Array
     ids: np.ndarray

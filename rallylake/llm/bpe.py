@@ -98,7 +98,8 @@ def _read_tables(path: str) -> dict:
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(others, 256)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(others, 256)}
     spelling = {number: bytes(map(byte_of.__getitem__, token)) for token, number in vocabulary.items()}
     spelling |= {number: token.encode() for token, number in added.items()}
     return {

@@ -96,7 +96,8 @@ def principal_axes(usable: DataFrame) -> np.ndarray:
             total += units.T @ units
         yield pa.record_batch({"cell": np.arange(width * width), "moment": total.ravel()})
 
-    parts = usable.where(F.col("width") == width).select("vector").mapInArrow(second_moments, "cell long, moment double")
+    commonest = usable.where(F.col("width") == width).select("vector")
+    parts = commonest.mapInArrow(second_moments, "cell long, moment double")
     moments = parts.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")["moment"]
     return np.linalg.eigh(moments.to_numpy().reshape(width, width))[1][:, ::-1]
 

@@ -82,7 +82,7 @@ def exact_duplicates(
 
 
 def _range_key() -> Column:
-    """A short key whose order keeps equal texts together. The hash parts texts that begin alike, the id parts copies."""
+    """A short key that keeps equal texts together. The hash parts texts that begin alike, the id parts copies."""
     return F.struct("prefix", "hash", F.xxhash64("id").alias("copy"))
 
 

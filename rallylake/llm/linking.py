@@ -87,7 +87,7 @@ def with_least(components: DataFrame, column: str) -> DataFrame:
 
 
 def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each bucket's members but its ``leader``, with the number of all ``members``. A bucket's low bits are its band."""
+    """Each bucket's members but its ``leader``, with the count of ``members``. A bucket's low bits are its band."""
     width = similarity.band_bytes
     bands = signatures.selectExpr("node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     bucket = f"xxhash64(substring(signature, band * {width} + 1, {width})) & -{MAX_BANDS} | band"

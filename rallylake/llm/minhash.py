@@ -6,6 +6,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rallylake.llm.batches import Words, by_bytes, counting, hash_strings, mix, row_bytes, run_starts, split_words
 from rallylake.llm.linking import BLOCK_MEMBERS, MAX_BANDS, similar_groups, with_least
-from rallylake.llm.workspace import one_row_per_id, workspace
+from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
 _TEXT_PER_BATCH = 1 << 20
@@ -116,9 +117,8 @@ def near_duplicates(
         distinct = sketches.where("n_shingles > 0").groupBy("digest", "signature").agg(F.min("id").alias("node"))
         distinct = work.store(distinct, "distinct")
 
-        groups = similar_groups(
-            work, distinct, lambda nodes: nodes.join(texts.toDF("node", "text"), "node"), similarity, block_members
-        )
+        with_texts = partial(join_texts, texts.toDF("node", "text"), on="node")
+        groups = similar_groups(work, distinct, with_texts, similarity, block_members)
         classes = distinct.select("digest", "node").join(with_least(groups, "node"), "node", "left")
         component = F.coalesce("least", "node", "id")
         verdicts = lookup(sketches, classes, "digest").select(
@@ -136,7 +136,7 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, one for each group, with all their columns."""
     kept = near_duplicates(docs, similarity, id_column, text_column).where("kept")
     named = one_row_per_id(docs, id_column, text_column)
-    return named.join(kept, named[id_column] == kept[id_column], "left_semi")
+    return join_texts(named, kept, named[id_column] == kept[id_column], "left_semi")
 
 
 def similarity_sketches(elements: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:

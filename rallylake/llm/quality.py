@@ -1,4 +1,4 @@
-"""A quality classifier that needs no labelled documents: heuristics vote, and a linear scorer learns from their consensus."""
+"""A quality classifier without labelled documents: a linear scorer learns from the votes of heuristics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""What the quality classifier sees of a text: surface statistics, the votes of heuristics on them, and hashed features."""
+"""What the quality classifier sees of a text: surface statistics, the votes of heuristics, and hashed features."""
 
 from __future__ import annotations
 

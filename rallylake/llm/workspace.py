@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylake.sources.files import TemporaryFolder
 from rallylake.sources.scratch import scratch_location, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step's shuffle files go as soon as it is written, and texts reach Python a few megabytes at a time.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 # Rows may hold megabytes of packed numbers, and a reader loads a whole row group of them at once.
 _PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -47,15 +51,22 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Open a workspace. While it is open, Spark frees a step's shuffle files as soon as the step is written."""
+    """Open a workspace. The session has the workspace's settings until it closes."""
     results = scratch_location(spark, "results")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
+        for name, value in _SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark):
             yield Workspace(spark, scratch_location(spark, "steps"), results)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def join_texts(texts: DataFrame, notes: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join wide rows to narrow ``notes`` with the same unique ids. The notes are hashed, so no text is sorted."""
+    return texts.join(notes.hint("shuffle_hash"), on, how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

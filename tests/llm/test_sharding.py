@@ -31,7 +31,7 @@ def test_the_curve_visits_every_cell_and_moves_one_step_at_a_time(spark, axes, b
 
 
 def test_shards_are_narrow_in_every_dimension(spark, tmp_path):
-    grid = spark.range(1024).selectExpr("id AS doc_id", "pow(2, id % 32) AS x", "format_string('s%02d', id DIV 32) AS y")
+    grid = spark.range(1024).selectExpr("id AS doc_id", "pow(2, id % 32) AS x", "printf('s%02d', id DIV 32) AS y")
     write_shards(hilbert_shards(grid, ["x", "y"], 16), str(tmp_path / "shards"))
     shards = by_shard(spark.read.parquet(str(tmp_path / "shards")).collect())
     assert len(shards) == 16
