@@ -34,7 +34,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove repeated lines, and documents that had nothing else. One row per id stays, and none without an id."""
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cleaned = remove_repeated_lines(wrapped).where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    return with_current_length(cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
+    rewritten = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
+    return with_current_length(rewritten.select("row.*"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
