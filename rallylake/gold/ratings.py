@@ -10,7 +10,7 @@ from rallylake.gold.as_of import AsOf, Total, count_where
 from rallylake.gold.method import RatingRules
 from rallylake.gold.replay import PLAY_ORDER, linked_players, replay_matches
 from rallylake.operators.joins import attach, lookup
-from rallylake.operators.ordering import RowNumber, number_rows, ordered_window
+from rallylake.operators.ordering import number_rows, number_within
 from rallylake.sources.scratch import materialize
 
 RELIABILITY_BANDS = {"VERY_HIGH": 90, "HIGH": 75, "MODERATE": 50, "LOW": 25}
@@ -177,7 +177,7 @@ def monthly_snapshots(history: DataFrame, as_of: AsOf) -> DataFrame:
         "if(months_later = 0, played, 0) AS matches_in_month",
     )
     order = [comparable_measure("rating").desc(), "player_id"]
-    return ordered_window(months, ["snapshot_month"], order, month_rank=RowNumber())
+    return number_within(months, ["snapshot_month"], order, "month_rank")
 
 
 def _per_player(rated: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rallylake.gold.as_of import AsOf
 from rallylake.gold.method import SCENARIOS, TEAM_COMPONENTS, Seats
 from rallylake.gold.team_scores import final_score
 from rallylake.operators.joins import attach
-from rallylake.operators.ordering import First, GroupSum, Next, Previous, RowNumber, ordered_window
+from rallylake.operators.ordering import First, GroupSum, Next, Previous, RowNumber, number_within, ordered_window
 
 UNSEATED = "RANKED_CANDIDATE"
 EXPLANATION_BANDS = {"HIGH": 80, "MODERATE": 60}
@@ -86,9 +86,7 @@ def sensitivity(placed: DataFrame, as_of: AsOf, seats: Seats) -> DataFrame:
         .withColumn("scenario_score", final_score({name: F.col(weight) for name, weight in weights.items()}))
         .select(*key, *_COHORT, "scenario", "scenario_score", "confidence")
     )
-    ranked = ordered_window(
-        scored, as_of.key("scenario", *_COHORT), _best_first("scenario_score"), scenario_rank=RowNumber()
-    )
+    ranked = number_within(scored, as_of.key("scenario", *_COHORT), _best_first("scenario_score"), "scenario_rank")
     team = Window.partitionBy(*key)
     return ranked.select(
         *key,

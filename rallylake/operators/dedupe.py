@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.operators.joins import lookup
+
 _SALTS_PER_PARTITION = 4
 
 
@@ -25,6 +27,17 @@ def best_rows(rows: DataFrame, key: str, compared: Sequence[str], summed: Sequen
     return grouped.selectExpr(*(name if name in (key, *summed) else f"_best.{name}" for name in rows.columns))
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct row with its number of ``copies``, and whether its key is ``contested``: repeated or null.
+
+    Repeated keys are found on the key alone. Only their rows are compared, and only they need ranking afterwards.
+    """
+    repeated = rows.groupBy(key).agg(F.expr("count(*) > 1 AS contested")).where("contested")
+    flagged = lookup(rows, repeated, key).withColumn("contested", F.coalesce("contested", F.isnull(key)))
+    versions = flagged.where("contested").groupBy(*rows.columns, "contested").agg(F.count("*").alias("copies"))
+    return versions.unionByName(flagged.where("NOT contested").withColumn("copies", F.lit(1)))
+
+
 def flag_best_rows(rows: DataFrame, key: str, compared: Sequence[str], eligible: Column, flag: str) -> DataFrame:
     """Keep all of the (distinct) rows, and set ``flag`` on the best eligible row of each key.
 

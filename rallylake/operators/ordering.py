@@ -269,12 +269,7 @@ def ordered_window(rows: DataFrame, groups: Sequence[str], order: Sequence[Value
 
 def number_rows(rows: DataFrame, order: Sequence[Value], name: str) -> tuple[DataFrame, int]:
     """Number a whole table from 1 in the given total order, with a single shuffle. Also returns the row count."""
-    sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}),
-        "numbered",
-    )
+    sliced = _sorted_slices(rows, order)
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect())
     *starts, end = accumulate((size for _, _, size in slices), initial=1)
     shifts = {index: start - first_position for (index, first_position, _), start in zip(slices, starts)}
@@ -283,6 +278,25 @@ def number_rows(rows: DataFrame, order: Sequence[Value], name: str) -> tuple[Dat
     return numbered.drop(_SLICE, _POSITION), end - 1
 
 
+def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Value], name: str) -> DataFrame:
+    """Number each group's rows from 1 with a single shuffle. Groups must be non-null and few, like cohorts."""
+    part = [*groups, _SLICE]
+    sliced = _sorted_slices(rows, [*groups, *order])
+    runs = sliced.groupBy(*part).agg(F.min(_POSITION).alias("_first"), F.count("*").alias("_rows"))
+    earlier = F.zeroifnull(F.sum("_rows").over(_before(Window.partitionBy(*groups).orderBy(_SLICE))))
+    shifts = runs.select(*part, (earlier + 1 - F.col("_first")).alias("_shift"))
+    return sliced.join(F.broadcast(shifts), part).select(*rows.columns, F.expr(f"{_POSITION} + _shift AS {name}"))
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[Value]) -> DataFrame:
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}),
+        "numbered",
+    )
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

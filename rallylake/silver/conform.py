@@ -12,7 +12,7 @@ from rallylake.concurrency import concurrently
 from rallylake.errors import ReconciliationError
 from rallylake.functions.calendar import day_literal
 from rallylake.functions.hashing import record_hash, surrogate_key
-from rallylake.operators.dedupe import best_rows, flag_best_rows
+from rallylake.operators.dedupe import best_rows, distinct_rows, flag_best_rows
 from rallylake.operators.joins import lookup
 from rallylake.operators.rules import ACCEPTED, DUPLICATE, first_broken, of_rule, verdict
 from rallylake.silver.entities import SPECS
@@ -65,11 +65,12 @@ RECONCILIATION_SCHEMA = "job string, " + ", ".join(f"{name} bigint" for name in
 def conform(spec: ConformSpec, raw: RawRelease, parents: CleanRelease) -> Conformed:
     """Judge an entity's raw rows against the accepted rows in ``parents``. The rules are evaluated once."""
     layout = spec.layout
-    distinct = raw.tidied(layout).groupBy(*layout.columns).agg(F.count("*").alias("copies"))
     passes, own_rules = F.isnull("broken"), len(spec.row_rules)
-    ranked = flag_best_rows(_judge(spec, distinct, raw, parents), layout.key, layout.columns[1:], passes, "best")
+    judged = materialize(_judge(spec, distinct_rows(raw.tidied(layout), layout.key), raw, parents), spec.job)
+    ranked = flag_best_rows(judged.where("contested"), layout.key, layout.columns[1:], passes, "best")
     broken = F.coalesce("broken", first_broken([spec.all_rules[own_rules]], own_rules))
-    rows = _typed(spec, materialize(ranked.withColumn("broken", broken).drop("best"), spec.job))
+    decided = materialize(ranked.withColumn("broken", broken).drop("best"), "contested")
+    rows = _typed(spec, judged.where("NOT contested").unionByName(decided).drop("contested"))
 
     evidence = [layout.key, "source", "copies", "broken"]
     accepted, rejected = _derive(spec, rows.where(passes)), rows.where(~passes).select(*evidence)

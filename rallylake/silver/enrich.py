@@ -90,14 +90,14 @@ def check_lineups(slots: DataFrame, memberships: DataFrame) -> DataFrame:
 
     ``history_warning`` means that the player has periods in the team, but none on the day of the match.
     """
-
-    def repeats(scope: str, name: str) -> DataFrame:
-        return slots.groupBy(scope, "player_id").agg(F.count("*").alias(name)).where(f"{name} > 1")
+    # A side belongs to one match, so the counts per side also give those per match.
+    per_side = slots.groupBy("match_id", "player_id", "side_id").agg(F.count("*").alias("_slots_on_side"))
+    per_match = per_side.groupBy("match_id", "player_id").agg(F.sum("_slots_on_side").alias("_slots_in_match"))
+    repeats = lookup(per_side, per_match.where("_slots_in_match > 1"), ["match_id", "player_id"], "inner")
 
     # The checks shuffle a few columns, and only the slots that they flag are joined back to the full rows.
-    checked = slots.select("id", "side_id", "match_id", "team_id", "player_id", "match_date")
-    checked = lookup(checked, repeats("side_id", "_slots_on_side"), ["side_id", "player_id"])
-    checked = lookup(checked, repeats("match_id", "_slots_in_match"), ["match_id", "player_id"])
+    checked = slots.select("id", "side_id", "team_id", "player_id", "match_date")
+    checked = lookup(checked, repeats.drop("match_id"), ["side_id", "player_id"])
     history = gather_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date")
     member = F.exists("periods", lambda period: covers(period["start"], period["end"], "match_date"))
     flagged = (

@@ -1,11 +1,13 @@
 """Properties of physical plans that results alone cannot show, but that decide whether a job scales."""
 
 import re
+from datetime import date
 
 import pytest
 
 from rallylake.gold.analytics import Analytics
-from rallylake.operators.dedupe import best_rows
+from rallylake.gold.as_of import MonthEnds, count_where
+from rallylake.operators.dedupe import best_rows, distinct_rows
 from rallylake.operators.joins import lookup
 from rallylake.operators.keys import count_failures
 from rallylake.silver import cross_checks, views
@@ -48,6 +50,22 @@ def test_samples_are_cut_before_their_shuffle_and_share_a_scan_with_the_totals(s
     assert re.search(r"WindowGroupLimit.*Partial", plan) and plan.count("Range (") == 1
 
 
+def test_only_the_rows_of_contested_keys_are_shuffled_twice(spark, final_plan):
+    rows = spark.range(5000).selectExpr("nullif(id % 4990, 7) AS key", "id % 4995 AS payload")
+    plan = final_plan(distinct_rows(rows, "key"))
+    assert plan.count("Range (") == 2, "the keys are read once for counting, and the full rows once"
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 3 and "ReusedExchange" in plan
+
+
+def test_career_totals_are_summed_before_they_meet_the_months(spark, final_plan):
+    months = MonthEnds(date(2025, 12, 20), date(2024, 1, 1))
+    matches = spark.range(720).selectExpr("date_add(DATE '2024-01-01', int(id)) AS day", "1 AS player_id")
+    totals = months.totals(matches, "day", ["player_id"], played=count_where())
+    plan = final_plan(totals)
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("HashAggregate")
+    assert sorted(row.played for row in totals.collect())[::23] == [31, 720]
+
+
 def test_records_are_hashed_once(spark, small_dir, final_plan):
     plan = final_plan(record_versions(RawRelease.from_folder(spark, small_dir).rows(ASSESSMENTS), "id"))
     assert "sha2" not in plan, "both sides of the join must read the stored hashes"
