@@ -7,12 +7,12 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from rallylake import plain_sql
-from rallylake.sources.catalog import SOURCES
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -39,8 +39,8 @@ def _shared_database(source_dir: str, accepted_only: bool) -> duckdb.DuckDBPyCon
 
 def _connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect(config={"threads": 1})
-    for layout in SOURCES:
-        database.read_parquet(f"{source_dir}/{layout.file_name}").create_view(layout.name)
+    for path in Path(source_dir).glob("*.parquet"):
+        database.read_parquet(str(path)).create_view(path.stem)
     return database
 
 
