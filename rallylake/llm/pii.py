@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.llm.pii_entities import GIVEN_NAMES, KINDS, WORD_END, Kind, mention_pattern, scramble
+from rallylake.llm.pii_entities import GIVEN_NAMES, KINDS, WORD_END, Kind, has_mention, mention_pattern, scramble
 from rallylake.llm.workspace import Workspace, workspace
 from rallylake.operators.joins import lookup, union_all
 from rallylake.sources.scratch import small_table
@@ -38,8 +38,7 @@ def replace_personal_data(
     if not key:
         raise ValueError("Surrogates need a key.")
     docs = docs.drop(count_column) if count_column else docs
-    text = F.col(text_column)
-    affected = F.coalesce(text.rlike(mention_pattern()), F.lit(False))
+    affected = has_mention(F.col(text_column))
 
     with workspace(docs.sparkSession) as work:
         rows = work.store(_split_at_mentions(docs.where(affected), text_column), "affected")
@@ -68,11 +67,13 @@ def assign_surrogates(work: Workspace, entities: DataFrame, key: str) -> DataFra
     """
     real = work.store(entities.where("kind != 'given_name'"), "entities")
     waiting, assigned = real, [_given_name_cycle(work, key)]
+    drawn_kinds = tuple(kind for kind in KINDS if kind.surrogate)
+    drawn = _by_kind(lambda kind: kind.surrogate(F.col("entity"), F.col("seed")), drawn_kinds)
     for attempt in count():
         taken = [table.select("kind", "surrogate") for table in assigned]
         if attempt < _ATTEMPTS_AVOIDING_REAL_VALUES:
             taken.append(real.selectExpr("kind", "entity AS surrogate"))
-        draws = _draw(waiting, key, attempt).where("surrogate != entity")
+        draws = _draw(waiting, drawn, key, attempt).where("surrogate != entity")
         free = draws.join(union_all(taken), ["kind", "surrogate"], "left_anti")
         assigned.append(work.store(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")), "assigned"))
         waiting = work.store(waiting.join(assigned[-1], ["kind", "entity"], "left_anti"), "waiting")
@@ -140,12 +141,10 @@ def _interleave(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
-def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    entity, seed = F.col("entity"), F.col("seed")
+def _draw(entities: DataFrame, drawn: Column, key: str, attempt: int) -> DataFrame:
     seeded = entities.withColumn("seed", keyed_digest(key, F.concat_ws(":", F.lit(attempt), "kind", "entity")))
-    drawn = _by_kind(lambda kind: kind.surrogate(entity, seed), tuple(kind for kind in KINDS if kind.surrogate))
     if (extra := attempt - _ATTEMPTS_KEEPING_LENGTH + 1) > 0:
-        drawn = F.concat(drawn, scramble(F.repeat(F.right(entity, F.lit(1)), extra), F.reverse(seed)))
+        drawn = F.concat(drawn, scramble(F.repeat(F.right("entity", F.lit(1)), extra), F.reverse("seed")))
     return seeded.select("kind", "entity", drawn.alias("surrogate"))
 
 

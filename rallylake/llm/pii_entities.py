@@ -45,6 +45,11 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _FAMILY_NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_AFTER_NAME_OR_TITLE = (
+    rf"(?=\p{{Lu}})(?:(?<=\p{{Ll}} )(?<={_WORD_START}(?:{_ANY_GIVEN_NAME}|{'|'.join(_TITLES)}) )"
+    rf"|(?<={_WORD_START}(?=\p{{Lu}})(?:{'|'.join(title for title in _TITLES if len(title) <= 4)})\. ))"
+)
+_KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghs_", "sk_live_")
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
 
 
@@ -123,7 +128,7 @@ KINDS = (
         "case",
         after="",
     ),
-    Kind("access_key", "[A-Za-z0-9]{16,255}", scramble, prefix="AKIA|ASIA|gh[pousr]_|sk_live_", after=""),
+    Kind("access_key", "[A-Za-z0-9]{16,255}", scramble, prefix="|".join(_KEY_PREFIXES), after=""),
     Kind("secret", r"(?=[A-Za-z_+/-]{0,255}[0-9])[A-Za-z0-9_+/-]{6,}", _code, prefix=_SECRET_LABEL, after=""),
     Kind("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address, before=r"(?<![0-9]\.)", after=r"(?!\.?[0-9])"),
     Kind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}", _code, "case"),
@@ -144,13 +149,12 @@ KINDS = (
         prefix=r"(?:\+1[ .-]?)?",
     ),
     Kind("foreign_phone", "(?:[ .()-]{0,2}[0-9]){7,13}", scramble, "digits", prefix=r"\+(?:[17]|[2-9][0-9])"),
-    Kind("given_name", _ANY_GIVEN_NAME, None, after=rf"(?= {_FAMILY_NAME}{WORD_END})"),
+    Kind("given_name", _ANY_GIVEN_NAME, None, before=r"(?=\p{Lu})", after=rf"(?= {_FAMILY_NAME}{WORD_END})"),
     Kind(
         "family_name",
         _FAMILY_NAME,
         _scramble_before("|".join(_GENDERED_ENDINGS)),
-        before=rf"(?=\p{{Lu}})(?:(?<=\p{{Ll}} )(?<={_WORD_START}(?:{_ANY_GIVEN_NAME}|{'|'.join(_TITLES)}) )"
-        rf"|(?<={_WORD_START}(?:{'|'.join(title for title in _TITLES if len(title) <= 4)})\. ))",
+        before=_AFTER_NAME_OR_TITLE,
         after=WORD_END,
     ),
 )
@@ -159,3 +163,11 @@ KINDS = (
 def mention_pattern(also: str = "") -> str:
     """A pattern for mentions of any kind. ``also`` is inserted after the last alternative."""
     return f"{_WORD_START}(?:{'|'.join(kind.before + kind.mention + kind.after for kind in KINDS)}{also})"
+
+
+def has_mention(text: Column) -> Column:
+    """Whether a text mentions anything; never null. Most texts lack even the traces that every mention leaves."""
+    trace = text.rlike("[0-9@:]") | text.rlike(f" {_AFTER_NAME_OR_TITLE}")
+    for prefix in _KEY_PREFIXES:
+        trace |= text.contains(prefix)
+    return F.when(trace, text.rlike(mention_pattern())).otherwise(False)
