@@ -23,6 +23,7 @@ from rallylake.llm.queries import (
 )
 from rallylake.llm.word_memo import tokenizer_file
 from rallylake.llm.workspace import workspace
+from rallylake.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        with workspace(spark) as work:
-            docs = work.keep(stage(spark, docs, sf_dir), name)
+    docs, finished = read_documents(spark, sf_dir), []
+    with workspace(spark) as work:
+        for name, stage in STAGES:
+            with scratch_scope(spark):
+                docs = work.keep(stage(spark, docs, sf_dir), name)
+            work.release(*finished)
+            finished = [docs]
     return docs
