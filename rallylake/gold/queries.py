@@ -233,6 +233,12 @@ def monthly_scorecard_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return hindsight.replay_scorecards(release, hindsight.month_ends(release))
 
 
+def status_aware_scorecard_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly replay with each player's and team's status of that day, from the two status histories."""
+    release = CleanRelease.from_folder(spark, source_dir)
+    return hindsight.replay_scorecards(release, hindsight.month_ends(release), status_history=True)
+
+
 def approx_rating_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated monthly quantiles of the delivered player ratings."""
     return monitoring.rating_quantiles(monitoring.dated_slots(CleanRelease.from_folder(spark, source_dir)))

@@ -38,8 +38,11 @@ def resolve_side_teams(
     if it is an active standing team rather than an ad hoc one.
 
     Which teams ever held a pair changes with time. If ``versioned``, a side that depends on it has a row for each
-    answer, which holds from ``known_from`` and before ``known_before``.
+    answer, which holds from ``known_from`` and before ``known_before``. Teams may then have a row per status, and
+    the reader must check that of its own day.
     """
+    if versioned:
+        teams = teams.drop(*VALIDITY).withColumn("team_status", F.lit("ACTIVE")).distinct()
     teams = teams.selectExpr(
         "team_id",
         "formation_date",

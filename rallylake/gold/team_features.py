@@ -49,7 +49,7 @@ def form_features(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
 
 
 def evidence(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
-    """All that selection needs of a team's form: ``match_count``, ``recently_active`` and ``reliability``."""
+    """All that selection needs of a team: ``active``, ``match_count``, ``recently_active`` and ``reliability``."""
     key = as_of.key("team_id")
     totals = as_of.totals(
         _by_resolved_team(sides),
@@ -59,9 +59,13 @@ def evidence(teams: DataFrame, sides: DataFrame, as_of: AsOf) -> DataFrame:
         last_match=Total("match_date", "max"),
         attributable=Total("attributable", "max"),
     )
-    recent = (as_of.age("last_match") <= WINDOWS[RECENT]).alias("recently_active")
-    measured = totals.select(*key, "match_count", recent, _reliability().alias("reliability"))
-    return attach(as_of.each(teams).select(*key), key, measured).fillna(0).fillna(False)
+    return (
+        attach(as_of.each(teams).selectExpr(*key, "team_status <=> 'ACTIVE' AS active"), key, totals)
+        .fillna(0, ["match_count"])
+        .withColumn("attributable", F.expr("attributable AND active"))
+        .withColumn("recently_active", (as_of.age("last_match") <= WINDOWS[RECENT]).eqNullSafe(True))
+        .select(*key, "active", "match_count", "recently_active", _reliability().alias("reliability"))
+    )
 
 
 def career_form(features: DataFrame, as_of: AsOf) -> DataFrame:

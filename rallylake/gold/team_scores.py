@@ -46,7 +46,7 @@ def eligibility(
     living = as_of.each(teams.dropna(subset=["country", "category"])).where(~gone.eqNullSafe(True))
     facts = attach(living, key, _rosters(memberships, as_of), team_evidence.select(*key, "match_count"))
     facts = facts.fillna({"member_count": 0, "has_overlap": False})
-    known = reliability.join(selectable(players), "player_id", "left_semi")
+    known = reliability.join(as_of.each(selectable(players)), as_of.key("player_id"), "left_semi")
     for player in _PLAYERS:
         bands = known.selectExpr(*as_of.key(f"player_id AS {player}"), f"band AS {player}_band")
         facts = lookup(facts, bands, as_of.key(player))
@@ -110,9 +110,9 @@ def team_signals(
         bonds,
         chances.select(*key, mean("chance").alias("prediction")),
         attribution.select(*key, mean("confidence").alias("side_confidence"), "attributable"),
-        team_evidence.select(*key, "reliability"),
+        team_evidence.select(*key, "active", "reliability"),
         confidence.selectExpr(*key, "score AS data_confidence"),
-    )
+    ).withColumn("attributable", F.expr("attributable AND active"))
 
 
 def place_among_peers(signals: DataFrame, player_cards: DataFrame, as_of: AsOf, method: Method) -> DataFrame:

@@ -179,6 +179,11 @@ GAMES = Layout(
     ),
 )
 
+# Dated changes of status. They are kept beside a release and are not among its sources.
+_EFFECTIVE_DATE = Field("effective_date", Kind.DATE)
+PLAYER_STATUS_HISTORY = Layout("player_status_history", (_ID, _PLAYER_ID, _EFFECTIVE_DATE, PLAYERS["player_status"]))
+TEAM_STATUS_HISTORY = Layout("team_status_history", (_ID, _TEAM_ID, _EFFECTIVE_DATE, TEAMS["team_status"]))
+
 SOURCES = (
     REGIONS,
     BATCHES,
@@ -208,6 +213,8 @@ ENTITIES = {
     "match_sides": SIDES,
     "match_players": SLOTS,
     "match_games": GAMES,
+    "player_statuses": PLAYER_STATUS_HISTORY,
+    "team_statuses": TEAM_STATUS_HISTORY,
 }
 
 # Declared references: child table, its column, and the parent table whose key the column holds.
