@@ -23,22 +23,25 @@ _WINDOWS_PER_STEP = 1 << 15
 _ANCHORS_PER_STRETCH = 64
 _LONGEST_STRETCH = 1 << 16
 
+# An entry is a run of windows with one anchor. Its count is negative if the anchor's entries lie in several lanes.
 _ENTRY_TYPES = {"key": np.int32, "id": np.int64, "start": np.int32, "windows": np.int16}
+_ENTRY_SCHEMA = "lane long, key binary, id binary, start binary, windows binary"
 
 
 def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
     """Byte ranges (``id``, ``start``, ``size``) that hold every window of ``length`` bytes found in two documents.
 
-    ``texts`` has a unique bigint ``id`` and binary ``content``. Stretches of like content tend to share their ``key``.
+    ``texts`` has a unique bigint ``id`` and binary ``content``. A window of a ``confined`` stretch can only repeat in
+    confined stretches with the same ``key``. The other stretches tend to share their key if their content is alike.
     """
     lanes = max(total_bytes // _TEXT_PER_LANE, shuffle_partitions(texts.sparkSession))
-    entries = texts.mapInArrow(
-        partial(_deal_anchors, length=length, lanes=lanes),
-        "lane long, key binary, id binary, start binary, windows binary",
+    entries = texts.mapInArrow(partial(_deal_anchors, length=length, lanes=lanes), _ENTRY_SCHEMA)
+    shared = entries.groupBy("lane").applyInArrow(
+        lambda lane: _keep_shared(lane, lanes), f"{_ENTRY_SCHEMA}, home binary"
+    )
+    return shared.groupBy("lane").applyInArrow(
+        lambda lane: _join_neighbours(lane, length), "confined boolean, key long, id long, start int, size int"
     )
-    shared = entries.groupBy("lane").applyInArrow(_keep_shared, "key int, id long, start int, windows short")
-    in_order = shared.repartition("id").sortWithinPartitions("id", "start")
-    return in_order.mapInArrow(partial(_join_neighbours, length=length), "key int, id long, start int, size int")
 
 
 def _deal_anchors(batches: Iterator[pa.RecordBatch], length: int, lanes: int) -> Iterator[pa.RecordBatch]:
@@ -55,6 +58,7 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], length: int, lanes: int) ->
         hashes, rows, starts, windows = map(np.concatenate, zip(*steps))
         ids = batch["id"].to_numpy()
         settled = _in_several_documents(hashes, rows)
+        windows[settled] *= -1
         witnesses = settled[run_starts(hashes[settled])]
         routes = hashes.copy()
         routes[settled] = mix(hashes[settled], seed=int(ids[0]))
@@ -105,21 +109,34 @@ def _in_several_documents(keys: np.ndarray, documents: np.ndarray) -> np.ndarray
     return order[np.repeat(shared, np.diff(starts, append=len(keys)))]
 
 
-def _keep_shared(lane: pa.Table) -> pa.Table:
+def _keep_shared(lane: pa.Table, lanes: int) -> pa.Table:
+    """The entries of shared anchors, dealt by document. An anchor's ``home`` is the least document that has it."""
     entries = {name: unpack(lane[name], dtype) for name, dtype in _ENTRY_TYPES.items()}
     shared = _in_several_documents(entries["key"], entries["id"])
-    return pa.table({name: values[shared] for name, values in entries.items()})
-
-
-def _join_neighbours(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Merge adjacent runs. The content decides where a long stretch is cut, so its copies are cut alike."""
-    for batch in batches:
-        keys, ids, starts, windows = (batch[name].to_numpy() for name in _ENTRY_TYPES)
-        opens = keys % _ANCHORS_PER_STRETCH == 0
-        opens[1:] |= starts[1:] != starts[:-1] + windows[:-1]
-        opens[run_starts(ids, starts // _LONGEST_STRETCH)] = True
-        first = np.flatnonzero(opens)
-        sizes = np.add.reduceat(windows, first, dtype=np.int32) + np.int32(length - 1)
-        yield pa.record_batch(
-            {"key": np.minimum.reduceat(keys, first), "id": ids[first], "start": starts[first], "size": sizes}
-        )
+    entries = {name: values[shared] for name, values in entries.items()}
+    starts = run_starts(entries["key"])
+    sizes = np.diff(starts, append=len(shared))
+    homes, least_count = (np.repeat(np.minimum.reduceat(entries[name], starts), sizes) for name in ("id", "windows"))
+    entries["windows"] = np.abs(entries["windows"]) * np.sign(least_count)
+    return pa.Table.from_batches([pack(mix(entries["id"]) % np.uint64(lanes), **entries, home=homes)])
+
+
+def _join_neighbours(lane: pa.Table, length: int) -> pa.Table:
+    """Merge adjacent runs with one home. The content decides where frequent passages are cut, so their copies agree."""
+    columns = [unpack(lane[name], dtype) for name, dtype in {**_ENTRY_TYPES, "home": np.int64}.items()]
+    order = np.lexsort([columns[2], columns[1]])
+    keys, ids, starts, windows, homes = (values[order] for values in columns)
+    confined, windows = windows > 0, np.abs(windows)
+    opens = ~confined & (keys % _ANCHORS_PER_STRETCH == 0)
+    opens[1:] |= starts[1:] != starts[:-1] + windows[:-1]
+    opens[run_starts(ids, starts // _LONGEST_STRETCH, confined, homes * confined)] = True
+    first = np.flatnonzero(opens)
+    return pa.table(
+        {
+            "confined": confined[first],
+            "key": np.where(confined[first], homes[first], np.minimum.reduceat(keys, first)),
+            "id": ids[first],
+            "start": starts[first],
+            "size": np.add.reduceat(windows, first, dtype=np.int32) + np.int32(length - 1),
+        }
+    )

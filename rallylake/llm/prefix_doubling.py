@@ -5,16 +5,18 @@ stands for the next ``width`` bytes; at first it is those eight bytes themselves
 one up to ``width`` further on, Spark sorts the pairs, and every run of equal pairs gets a new rank: its first position.
 Positions that have become unique leave, and the rounds end when none is left or the width has reached the length.
 
-A lane sends each of its distinct pairs once, so the most frequent string has at most one row per lane in the sort.
+A lane sends each of its distinct pairs once, so the most frequent string has at most one row per lane in the sort. It
+keeps back the pairs that no other lane needs, since their first position within the lane is already their rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from rallylake.llm.batches import (
     by_bytes,
     counting,
     eight_bytes,
+    mix,
     pack,
     raw_bytes,
     row_bytes,
@@ -39,28 +42,27 @@ _OFFSET_BITS = 20
 _LANES_PER_TASK_BITS = 20
 _BATCHES_PER_REPLY = 50
 
-# ``ids``, ``starts`` and ``sizes`` list the lane's stretches. ``back`` has, for each offset, the distance to the lane's
-# first equal pair, or -1 if the position has left. The last four columns are the pairs that go to the sort.
-_LANE_SCHEMA = (
-    "lane long, pairs long, ids binary, starts binary, sizes binary, back binary,"
-    "left binary, right binary, position binary, owner binary"
+# The layout lists a lane's stretches, and which of them are ``linked`` to other lanes. ``back`` has, for each offset,
+# the distance to the lane's first equal pair, or -1 if the position has left. The last four columns go to the sort.
+_LAYOUT = ("ids", "starts", "sizes", "linked")
+_LANE_SCHEMA = "lane long, living long, " + ", ".join(
+    f"{name} binary" for name in (*_LAYOUT, "back", "left", "right", "position", "owner")
 )
-_LAYOUT = ("ids", "starts", "sizes")
 
 
 def repeated_spans(work: Workspace, stretches: DataFrame, length: int) -> DataFrame:
     """Byte ranges (``id``, ``start``, ``end``), which may overlap, of the windows that a smaller id also holds.
 
     ``stretches`` is a table of ``work`` with ``id``, ``start``, binary ``content`` and a ``key`` that brings like
-    content into the same lanes. It is released.
+    content into the same lanes. A ``confined`` stretch is compared only with those of its key. The table is released.
     """
     width = min(2 * SEED_WIDTH, length)
-    order = ["key", "id", "start"]
+    order = ["confined", "key", "id", "start"]
     laid_out = stretches.repartitionByRange(shuffle_partitions(work.spark), *order).sortWithinPartitions(*order)
     lanes = work.store(laid_out.mapInArrow(partial(_seed_lanes, width=width, length=length), _LANE_SCHEMA), "lanes")
     work.release(stretches)
 
-    while width < length and not lanes.where("pairs > 0").isEmpty():
+    while width < length and not lanes.where("living > 0").isEmpty():
         ranks = work.store(_sort_and_rank(lanes, "position"), "ranks")
         offset = min(width, length - width)
         width += offset
@@ -100,7 +102,7 @@ def _sort_and_rank(lanes: DataFrame, label: str) -> DataFrame:
 
 
 def _with_ranks(lanes: DataFrame, ranks: DataFrame, step, schema: str) -> DataFrame:
-    living = lanes.where("pairs > 0").select("lane", *_LAYOUT, "back")
+    living = lanes.where("living > 0").select("lane", *_LAYOUT, "back")
     return living.groupBy("lane").cogroup(ranks.groupBy("lane")).applyInArrow(lambda own, new: step(own, new), schema)
 
 
@@ -109,7 +111,10 @@ def _seed_lanes(batches: Iterator[pa.RecordBatch], width: int, length: int) -> I
     for lane, batch in enumerate(by_bytes(batches, "content", _LANE_BYTES), first_lane):
         data, borders = raw_bytes(batch["content"])
         sizes = np.diff(borders)
-        layout = {"ids": batch["id"].to_numpy(), "starts": batch["start"].to_numpy().astype(np.int64), "sizes": sizes}
+        # Only the first and the last key of a lane can go on in another.
+        keys = batch["key"].to_numpy()
+        linked = ~batch["confined"].to_numpy(zero_copy_only=False) | (keys == keys[0]) | (keys == keys[-1])
+        layout = dict(zip(_LAYOUT, np.array([batch["id"], batch["start"], sizes, linked], np.int64)))
         living = np.repeat(borders[:-1], sizes - width + 1) + counting(sizes - width + 1)
         ranks = eight_bytes(data)
         yield _lane_row(lane, layout, living, ranks[living], ranks[living + width - SEED_WIDTH], width == length)
@@ -136,22 +141,38 @@ def _lane_row(
     lane: int, layout: dict[str, np.ndarray], living: np.ndarray, left: np.ndarray, right: np.ndarray, last: bool
 ) -> pa.RecordBatch:
     """Combine the equal pairs of the ``living`` offsets. In the last round a pair also names its least document."""
-    classes = row_bytes(np.column_stack([left, right])).dictionary_encode().indices.to_numpy()
-    firsts = run_starts(np.maximum.accumulate(classes))
+    classes, firsts = _distinct_pairs(left, right)
     leaders = living[firsts]
     back = np.full(layout["sizes"].sum(), -1, np.int32)
     back[living] = living - leaders[classes]
-    owners = np.full(len(firsts) if last else 0, np.iinfo(np.int64).max)
+    sent = np.zeros(len(firsts), bool)
+    sent[classes[np.repeat(layout["linked"] > 0, layout["sizes"])[living]]] = True
+    owners = np.full(len(firsts), np.iinfo(np.int64).max)
     if last:
         np.minimum.at(owners, classes, np.repeat(layout["ids"], layout["sizes"])[living])
-    pairs = {"left": left[firsts], "right": right[firsts], "position": leaders + (lane << _OFFSET_BITS)}
-    arrays = {**layout, "back": back, **pairs, "owner": owners}
+    arrays = {
+        **layout,
+        "back": back,
+        "left": left[firsts[sent]],
+        "right": right[firsts[sent]],
+        "position": leaders[sent] + (lane << _OFFSET_BITS),
+        "owner": owners[sent & last],
+    }
     packed = {name: row_bytes(values[np.newaxis]) for name, values in arrays.items()}
-    return pa.record_batch({"lane": [lane], "pairs": [len(firsts)], **packed})
+    return pa.record_batch({"lane": [lane], "living": [len(living)], **packed})
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct pairs, and find the first of each. A hash groups them, and another if that one collides."""
+    for seed in count():
+        classes = pd.factorize(mix(left, seed) + right.view(np.uint64))[0]
+        firsts = run_starts(np.maximum.accumulate(classes))
+        if np.array_equal(left[firsts][classes], left):
+            return classes, firsts
 
 
 def _later_windows(state: pa.Table, news: pa.Table, length: int) -> pa.Table:
-    ids, starts, sizes = (unpack(state[name]) for name in _LAYOUT)
+    ids, starts, sizes, _ = (unpack(state[name]) for name in _LAYOUT)
     back = unpack(state["back"], np.int32)
     living = np.flatnonzero(back >= 0)
     leaders = living - back[living]

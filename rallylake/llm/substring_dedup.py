@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rallylake.llm.anchors import shared_stretches
 from rallylake.llm.batches import by_bytes
 from rallylake.llm.prefix_doubling import SEED_WIDTH, repeated_spans
-from rallylake.llm.workspace import one_row_per_id, workspace
+from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
 _MAX_LENGTH = 4096
@@ -48,16 +48,19 @@ def remove_repeated_passages(
         copies = work.store(copies.selectExpr("id", "0L AS start", "size AS end"), "copies")
 
         total_bytes = digests.agg(F.sum("size")).first()[0] or 0
-        ranges = work.store(shared_stretches(texts.join(copies, "id", "left_anti"), length, total_bytes), "ranges")
-        per_document = ranges.groupBy("id").agg(F.collect_list(F.struct("key", "start", "size")).alias("ranges"))
-        cut_out = "transform(ranges, r -> struct(r.key, r.start, substring(content, r.start + 1, r.size)))"
-        stretches = texts.join(per_document, "id").selectExpr("id", f"inline({cut_out}) AS (key, start, content)")
+        searched = join_texts(texts, copies, "id", "left_anti")
+        ranges = work.store(shared_stretches(searched, length, total_bytes), "ranges")
+        wanted = F.collect_list(F.struct("confined", "key", "start", "size")).alias("ranges")
+        cut_out = "transform(ranges, r -> struct(r.confined, r.key, r.start, substring(content, r.start + 1, r.size)))"
+        stretches = join_texts(texts, ranges.groupBy("id").agg(wanted), "id").selectExpr(
+            "id", f"inline({cut_out}) AS (confined, key, start, content)"
+        )
         spans = repeated_spans(work, work.store(stretches, "stretches"), length).unionByName(copies)
         bounds = F.flatten(F.sort_array(F.collect_list(F.array("start", "end"))))
         removals = work.keep(spans.groupBy("id").agg(bounds.alias("bounds")), "removals")
 
     schema = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept_bytes binary"
-    return texts.join(removals, "id", "left").mapInArrow(_cut, schema).withColumnRenamed("id", id_column)
+    return join_texts(texts, removals, "id", "left").mapInArrow(_cut, schema).withColumnRenamed("id", id_column)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
