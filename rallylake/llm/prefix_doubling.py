@@ -21,18 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rallylake.llm.batches import (
-    by_bytes,
-    counting,
-    eight_bytes,
-    mix,
-    pack,
-    raw_bytes,
-    row_bytes,
-    run_starts,
-    unpack,
-    whole_groups,
-)
+from rallylake.llm.batches import by_bytes, counting, eight_bytes, mix, pack, raw_bytes, row_bytes, run_starts, unpack
 from rallylake.llm.workspace import Workspace, shuffle_partitions
 
 SEED_WIDTH = 8
@@ -86,18 +75,20 @@ def _sort_and_rank(lanes: DataFrame, label: str) -> DataFrame:
             yield pa.record_batch({name: unpack(batch[name]) for name in columns})
 
     def rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = whole_groups(batches, "left", "right")
-        while several := list(islice(groups, _BATCHES_PER_REPLY)):
-            pairs = pa.concat_batches(several)
+        # The first row of the last run opens the next piece too, so a run of any length needs no memory.
+        run_head: list[pa.RecordBatch] = []
+        while several := list(islice(batches, _BATCHES_PER_REPLY)):
+            pairs = pa.concat_batches([*run_head, *several])
             starts = run_starts(pairs["left"].to_numpy(), pairs["right"].to_numpy())
+            run_head = [pairs.take(starts[-1:])]
             sizes = np.diff(starts, append=len(pairs))
-            ranks = np.repeat(np.minimum.reduceat(pairs[label].to_numpy(), starts), sizes)
+            ranks = np.repeat(pairs[label].to_numpy()[starts], sizes)
             shared = np.repeat(sizes > 1, sizes)
             lane, offset = np.divmod(pairs["position"].to_numpy()[shared], 1 << _OFFSET_BITS)
             yield pack(lane, offset=offset.astype(np.int32), rank=ranks[shared])
 
     pairs = lanes.select(columns).mapInArrow(as_rows, ", ".join(f"{name} long" for name in columns))
-    in_order = pairs.repartition("left", "right").sortWithinPartitions("left", "right")
+    in_order = pairs.repartition("left", "right").sortWithinPartitions("left", "right", label)
     return in_order.mapInArrow(rank_runs, "lane long, offset binary, rank binary")
 
 

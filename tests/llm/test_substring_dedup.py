@@ -9,6 +9,7 @@ import pytest
 from rallylake.llm import queries
 from rallylake.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import documents, edited, prose
+from tests.support import many_partitions, settings
 
 
 def brute_force(texts: dict, length: int) -> dict:
@@ -28,7 +29,7 @@ def brute_force(texts: dict, length: int) -> dict:
 
 def odd_texts(length: int) -> dict:
     rng = random.Random(length)
-    base, long = prose(rng), prose(rng, lines=1500)
+    base, long = prose(rng), prose(rng, lines=450)
     texts = [base, edited(rng, base, 4), base, None, "", "short", "short", long, long[70_001:] + long[:70_001]]
     texts += [f"<{base[100 : 100 + size]}>" for size in (length - 1, length, length + 1)]
     texts += ["ab" * 200, "ba" * 90, "\0" * 80, "\0" * 81, "é€😀" * 30, "😁€😀" + "é€😀" * 10 + "è"]
@@ -44,7 +45,8 @@ def test_removed_bytes_equal_brute_force(spark, length):
     texts = odd_texts(length)
     first = next(iter(texts))
     rows = [*texts.items(), (None, texts[first]), (first, texts[first]), (first, "")]
-    result = remove_repeated_passages(documents(spark, rows, clashing=True), length).collect()
+    with many_partitions(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        result = remove_repeated_passages(documents(spark, rows, clashing=True), length).collect()
     assert len(result) == len(texts)
     found = {row.doc_id: (row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in result}
     assert found == brute_force(texts, length)
