@@ -90,6 +90,12 @@ def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged:
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    return {byte: chr(byte) for byte in _PRINTABLE_BYTES} | {byte: chr(code) for code, byte in enumerate(others, 256)}
+
+
 def _read_tables(path: str) -> dict:
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     _check_supported(spec, path)
@@ -97,9 +103,7 @@ def _read_tables(path: str) -> dict:
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-    byte_of |= {chr(code): byte for code, byte in enumerate(others, 256)}
+    byte_of = {letter: byte for byte, letter in byte_letters().items()}
     spelling = {number: bytes(map(byte_of.__getitem__, token)) for token, number in vocabulary.items()}
     spelling |= {number: token.encode() for token, number in added.items()}
     return {

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import os
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, raw_bytes
-from rallylake.llm.word_memo import encode_by_words, new_memo
-from rallylake.llm.workspace import one_row_per_id, workspace
+from rallylake.llm.library_tokens import library_encoder
+from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import union_all
 
 _TEXT_PER_BATCH = 4 << 20
@@ -48,7 +44,7 @@ def token_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Tokenize each document, append ``end_id``, and cut only those longer than ``capacity`` into full pieces and a rest.
+    """Tokenize each document, append ``end_id``, and cut those longer than ``capacity`` into full pieces and a rest.
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``token_ids`` as
     little-endian unsigned 32-bit numbers. The tokenizer is any JSON file of the ``tokenizers`` library.
@@ -56,21 +52,11 @@ def token_pieces(
     A null or empty text is one piece of just ``end_id``. A row without an id is left out, and of rows that share one
     the greatest text counts. Other columns are ignored, and an empty table gives no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_words = _splits_at_white_space(tokenizer)
-    shared, memo = docs.sparkSession.sparkContext.broadcast(tokenizer), new_memo(docs.sparkSession)
+    encode = library_encoder(docs.sparkSession, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_token_ids, tokenizer=shared.value)
         for batch in by_bytes(batches, "text", _TEXT_PER_BATCH):
-            if by_words:
-                encoded = encode_by_words(batch["text"], encode, memo.value)
-            else:
-                encoded = pa.array(encode(batch["text"].cast(pa.binary()).to_pylist()), pa.binary())
-            yield _cut_pieces(batch["id"], encoded, capacity, end_id)
+            yield _cut_pieces(batch["id"], encode(batch["text"]), capacity, end_id)
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, token_ids binary"
@@ -126,9 +112,8 @@ def pack_pieces(
             moving = placed.where(movable)
 
     places = union_all(settled).select("item", "sequence_id", "offset")
-    return Packing(
-        items.join(places, "item").select("row.*", "sequence_id", "offset"), union_all(certificates).distinct()
-    )
+    packed = join_texts(items, places, "item").select("row.*", "sequence_id", "offset")
+    return Packing(packed, union_all(certificates).distinct())
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -202,20 +187,6 @@ def _repack(rows: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def _token_ids(texts: list[bytes], tokenizer: Tokenizer) -> Iterator[bytes]:
-    for first in range(0, len(texts), 1024):
-        some = [text.decode(errors="replace") for text in texts[first : first + 1024]]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-
-def _splits_at_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether words can be encoded one by one, which fails if tokens span words or mark the start of a text."""
-    words = ["One", " of", " the", "  12", "\twords,", "\n\nÉtés.", "\r\nin", " a", "\n"]
-    apart = [token for word in words for token in tokenizer.encode(word, add_special_tokens=False).ids]
-    return tokenizer.pre_tokenizer is not None and apart == tokenizer.encode("".join(words), add_special_tokens=False).ids
-
-
 def _cut_pieces(ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     data, offsets = raw_bytes(encoded)
     tokens = np.insert(data.view("<u4"), offsets[1:] // 4, end_id)
