@@ -2,7 +2,8 @@
 
 A match needs the ratings that its four players' earlier matches left them with, so the work is only parallel between
 matches that share no player, directly or through others. Matches are therefore put into *groups* linked by players,
-and each group is replayed in order by one task while the other groups run beside it.
+and each group is replayed by one task while the other groups run beside it. The task rates, across all its groups, a
+whole *wave* of matches that share no player at a time.
 
 Over a long history most players end up linked. A group that is too large for one task is cut into consecutive
 stretches of time, called *steps*. Within a short stretch play is local and falls apart into many small groups again.
@@ -12,8 +13,6 @@ work is cut, the result is the same as that of one sequential pass.
 
 from __future__ import annotations
 
-from bisect import bisect
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -128,53 +127,69 @@ def _replay_step(due: DataFrame, standings: DataFrame, rules: RatingRules) -> Da
 
 def _replay_task(rules: RatingRules):
     """The task function. It is a closure over plain values so that executors do not need this package installed."""
-    newcomer, floor, ceiling, k_factor = (rules.initial, 0), rules.floor, rules.ceiling, rules.k_factor
-    levels, multipliers = zip(*sorted(rules.experience))
-
-    def values(column: pa.Array) -> list:
-        return column.to_numpy(zero_copy_only=False).tolist()
+    newcomer, floor, ceiling = (float(rules.initial), 0), rules.floor, rules.ceiling
+    levels, multipliers = map(np.array, zip(*sorted(rules.experience)))
+    k_shares, sides = rules.k_factor * multipliers / 4, np.array([1.0, 1.0, -1.0, -1.0])
 
     def per_player(table: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(0, table.size + 1, 4, dtype=np.int32), table.ravel())
 
-    def rate(standings: dict, players: list[int], winner: int) -> list[float]:
-        """Update the standings. Returns the chance and the factor, then per player: before, after and count."""
-        (a, _), (b, _), (c, _), (d, _) = before = [standings.get(player, newcomer) for player in players]
-        chance = 1 / (1 + 10 ** (((c + d) / 2 - (a + b) / 2) / RATING_SCALE))
-        factor = k_factor * sum([multipliers[bisect(levels, count) - 1] for _, count in before]) / 4
-        gain = factor * ((winner == 1) - chance)
-        result = [chance, factor]
-        for player, (rating, count), delta in zip(players, before, (gain, gain, -gain, -gain)):
-            standings[player] = after = min(max(rating + delta, floor), ceiling), count + 1
-            result += rating, *after
-        return result
+    def earlier_matches(lineups: np.ndarray) -> np.ndarray:
+        """For each seat, how many of these matches its player has had before."""
+        order = np.argsort(lineups, axis=None, kind="stable")
+        players, earlier = lineups.ravel()[order], np.empty(lineups.size, np.int64)
+        earlier[order] = np.arange(lineups.size) - np.searchsorted(players, players)
+        return earlier.reshape(-1, 4)
+
+    def waves(lineups: np.ndarray, players: int) -> list[np.ndarray]:
+        """Put each match in the wave after the last one of any of its players. A wave's matches share no player."""
+        reached, numbers = [0] * players, []
+        for a, b, c, d in lineups.tolist():
+            numbers.append(wave := max(reached[a], reached[b], reached[c], reached[d]))
+            reached[a] = reached[b] = reached[c] = reached[d] = wave + 1
+        return np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers))[:-1])
+
+    def rate(lineups: np.ndarray, side_one_won: np.ndarray, factors: np.ndarray, ratings: np.ndarray):
+        """Update ``ratings`` a wave at a time. Returns side 1's chances, and the ratings before and after."""
+        chances, before, after = np.empty(len(lineups)), np.empty(lineups.shape), np.empty(lineups.shape)
+        for wave in waves(lineups, len(ratings)):
+            seats = lineups[wave]
+            before[wave] = held = ratings[seats]
+            a, b, c, d = held.T
+            chances[wave] = chance = 1 / (1 + 10 ** ((c + d - (a + b)) / (2 * RATING_SCALE)))
+            moved = held + (factors[wave] * (side_one_won[wave] - chance))[:, None] * sides
+            ratings[seats] = after[wave] = np.minimum(np.maximum(moved, floor), ceiling)
+        return chances, before, after
 
     def replay(batches):
-        standings, current_group = {}, None
+        standings, last_group = {}, None
         for batch in batches:
-            is_match = batch["players"].is_valid()
+            is_match, groups = batch["players"].is_valid(), batch["group"].to_numpy()
             matches, entrants = batch.filter(is_match), batch.filter(batch["players"].is_null())
-            lineups = zip(matches["players"].flatten().to_numpy().reshape(-1, 4).tolist(), values(matches["winner"]))
-            entries = zip(*(values(entrants[name]) for name in ("player_id", "rating", "match_count")))
-            results = []
-            for group, played in zip(values(batch["group"]), values(is_match)):
-                if group != current_group:
-                    standings, current_group = {}, group
-                if played:
-                    results += rate(standings, *next(lineups))
-                else:
-                    player, *standing = next(entries)
-                    standings[player] = standing
-
-            table = np.array(results).reshape(-1, 2 + 4 * 3)
+            entering = (entrants[name].to_numpy().tolist() for name in ("player_id", "rating", "match_count"))
+            entered = {player: standing for player, *standing in zip(*entering)}
+            standings.update(entered)
+
+            players, lineups = np.unique(matches["players"].flatten().to_numpy(), return_inverse=True)
+            lineups = lineups.reshape(-1, 4)
+            ratings, counts = np.array([standings.get(each, newcomer) for each in players.tolist()]).reshape(-1, 2).T
+            played = counts.astype(np.int64)[lineups] + earlier_matches(lineups)
+            factors = k_shares[np.searchsorted(levels, played, side="right") - 1].sum(axis=1)
+            chances, before, after = rate(lineups, matches["winner"].to_numpy() == 1, factors, ratings)
+
+            # Only the last group can go on in the next batch.
+            if groups[-1] != last_group:
+                standings, last_group = entered, groups[-1]
+            counts = counts + np.bincount(lineups.ravel())
+            standings.update(zip(players.tolist(), zip(ratings.tolist(), counts.tolist())))
             yield pa.RecordBatch.from_pydict(
                 {
                     **{name: matches[name] for name in _MATCH_COLUMNS},
-                    "expected": table[:, 0],
-                    "k_factor": table[:, 1],
-                    "pre_ratings": per_player(table[:, 2::3]),
-                    "post_ratings": per_player(table[:, 3::3]),
-                    "match_counts": per_player(table[:, 4::3].astype(np.int64)),
+                    "expected": chances,
+                    "k_factor": factors,
+                    "pre_ratings": per_player(before),
+                    "post_ratings": per_player(after),
+                    "match_counts": per_player(played + 1),
                 }
             )
 
