@@ -35,7 +35,9 @@ def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFra
     confined stretches with the same ``key``. The other stretches tend to share their key if their content is alike.
     """
     lanes = max(total_bytes // _TEXT_PER_LANE, shuffle_partitions(texts.sparkSession))
-    entries = texts.mapInArrow(partial(_deal_anchors, length=length, lanes=lanes), _ENTRY_SCHEMA)
+    # Where an entry goes depends on its batch. Sorting makes a task that is run again form the same batches.
+    in_order = texts.sortWithinPartitions("id")
+    entries = in_order.mapInArrow(partial(_deal_anchors, length=length, lanes=lanes), _ENTRY_SCHEMA)
     shared = entries.groupBy("lane").applyInArrow(
         lambda lane: _keep_shared(lane, lanes), f"{_ENTRY_SCHEMA}, home binary"
     )
