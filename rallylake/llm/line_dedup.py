@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, hash_strings, mix, raw_bytes, row_bytes, split_words
 from rallylake.llm.linking import BLOCK_MEMBERS, similar_groups, with_least
-from rallylake.llm.workspace import one_row_per_id, workspace
+from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
 FINGERPRINT_BYTES = 32
@@ -38,7 +38,7 @@ class LineSimilarity:
 
     Candidates come from a 256-bit SimHash cut into ``blocks`` (4, 8, 16 or 32). Two lines are compared if they agree
     on a whole block, which by the pigeonhole principle all lines less than ``blocks`` bits apart do, and differ in at
-    most ``max_bits``. More blocks find more edits of short lines, but narrow blocks collide by chance in a large corpus.
+    most ``max_bits``. More blocks find more edits of short lines, but they collide by chance in a large corpus.
     """
 
     def __init__(self, threshold: float = 0.85, blocks: int = 8, max_bits: int = 64):
@@ -96,9 +96,9 @@ def remove_repeated_lines(
         removals = copies.union(variants).groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
         removals = work.keep(removals, "removals")
 
-    wrapped = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row")).join(removals, "id", "left")
+    wrapped = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     text, changed = F.col("row")[text_column], F.col("removed").isNotNull()
-    split = wrapped.withColumn("lines", F.when(changed, F.split(text, "\n")))
+    split = join_texts(wrapped, removals, "id", "left").withColumn("lines", F.when(changed, F.split(text, "\n")))
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
     rewritten = F.when(changed, F.array_join(F.expr(remaining), "\n")).otherwise(text)
     return split.select(
@@ -193,7 +193,7 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _with_line_texts(forms: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("node", "signature", "first.line")).alias("wanted")
-    joined = texts.join(forms.groupBy(F.col("first.id").alias("id")).agg(wanted), "id")
+    joined = join_texts(texts, forms.groupBy(F.col("first.id").alias("id")).agg(wanted), "id")
     # The outer transform only names the split text, so that it is split once and not once per wanted line.
-    picked = "transform(array(split(text, '\\n')), lines -> transform(wanted, w -> (w.node, w.signature, lines[w.line])))"
-    return joined.selectExpr(f"inline({picked}[0]) AS (node, signature, text)")
+    pick = "lines -> transform(wanted, form -> (form.node, form.signature, lines[form.line]))"
+    return joined.selectExpr(f"inline(transform(array(split(text, '\\n')), {pick})[0]) AS (node, signature, text)")
