@@ -79,7 +79,7 @@ def remove_repeated_lines(
     """
     with workspace(docs.sparkSession) as work:
         docs = one_row_per_id(docs.drop("removed_lines"), id_column, text_column)
-        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
         schema = f"id {texts.schema['id'].dataType.simpleString()}, line int, digest binary, signature binary"
         lines = texts.mapInArrow(_fingerprint_lines, schema)
         lines = work.store(lines, "lines").select(F.struct("id", "line").alias("place"), "digest", "signature")
