@@ -31,7 +31,7 @@ from rallylake.operators.joins import lookup
 BLOCK_MEMBERS = 1024
 MAX_BANDS = 1024
 
-_TEXT_PER_CELL = 8 << 20
+_TEXT_PER_CELL = 4 << 20
 _PAIRS_PER_ROW = 1 << 16
 _PAIRS_SCHEMA = "pairs long, left binary, right binary"
 _TILE = ("bucket", "low_block", "high_block")
@@ -73,7 +73,7 @@ def similar_groups(
 
     tiles = _open_tiles(work, members, first, texts, block_members).repartition(*_TILE).sortWithinPartitions(*_TILE)
     bridges = confirm(tiles.mapInArrow(partial(_pairs_in_tiles, similarity=similarity), _PAIRS_SCHEMA))
-    return components_of(work, bridges.unionByName(first.toDF("a", "b")))
+    return first if bridges.isEmpty() else components_of(work, bridges.unionByName(first.toDF("a", "b")))
 
 
 def components_of(work: Workspace, links: DataFrame) -> DataFrame:
@@ -201,4 +201,4 @@ def _confirm(
 
     cells = candidates.mapInArrow(deal, "lane long, left binary, right binary").groupBy("lane")
     needed = lookup(cells.applyInArrow(ends, "cell long, node long"), texts.drop("size"), "node", "inner")
-    return cells.cogroup(needed.groupBy("cell")).applyInArrow(links, "a long, b long")
+    return work.store(cells.cogroup(needed.groupBy("cell")).applyInArrow(links, "a long, b long"), "links")
