@@ -168,13 +168,24 @@ def _pairs_row(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _cells(left: np.ndarray, right: np.ndarray, side: int) -> np.ndarray:
+    """Each pair's cell in a square grid, so that a text is neither copied for each partner nor compared in one task.
+
+    One end picks the row and the other the column. A hub's pairs would crowd its row, so they follow the other end.
+    """
+    _, ends, partners = np.unique([left, right], return_inverse=True, return_counts=True)
+    of_left, of_right = partners[ends.reshape(2, -1)]
+    by_left, by_right = mix(left) % side**2, mix(right) % side**2
+    by_both = by_left % side * side + by_right % side
+    return np.select([of_left > side * of_right, of_right > side * of_left], [by_right, by_left], by_both)
+
+
 def _confirm(
     work: Workspace, texts: DataFrame, mean_size: float, similarity: Similarity, candidates: DataFrame
 ) -> DataFrame:
     """The candidates that are similar, as links from ``a`` to ``b``.
 
-    Pairs are hashed by both ends onto a square grid, and a text travels once to each cell that needs it. A text with
-    very many partners is thus neither copied for each of them nor compared in one task.
+    Pairs are dealt to cells of about equal size, and a text travels once to each cell that needs it.
     """
     candidates = work.store(candidates, "candidates")
     pairs = candidates.agg(F.sum("pairs")).first()[0] or 0
@@ -183,7 +194,7 @@ def _confirm(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = unpack(batch["left"]), unpack(batch["right"])
-            yield pack(mix(left) % side * side + mix(right) % side, left=left, right=right)
+            yield pack(_cells(left, right, side), left=left, right=right)
 
     def ends(cell: pa.Table) -> pa.Table:
         nodes = np.union1d(unpack(cell["left"]), unpack(cell["right"]))
