@@ -64,14 +64,11 @@ class Lake:
         self.release = release
         self.folder = Folder(spark, f"{location or scratch_location(spark, 'lake')}/{release}")
 
-    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write rows where no reader looks yet. With ``partition_by``, that column only splits them into folders."""
+    def stage(self, table: str, rows: DataFrame) -> Version:
+        """Write rows where no reader looks yet."""
         name = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.child(f"{table}/{name}"), partitionBy=partition_by)
-        if partition_by is None:
-            return Version(table, [name], rows.schema.jsonValue())
-        folders = [f"{name}/{part}" for part in self.folder.names(f"{table}/{name}")]
-        return Version(table, folders, rows.drop(partition_by).schema.jsonValue())
+        rows.write.parquet(self.folder.child(f"{table}/{name}"))
+        return Version(table, [name], rows.schema.jsonValue())
 
     def publish(self, staged: Version, comment: str = "", after: int | None = None, **properties) -> Version:
         """Make staged rows the table's content.
