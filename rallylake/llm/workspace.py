@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
+_own_settings: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 # Rows may hold megabytes of packed numbers, and a reader loads a whole row group of them at once.
 _PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -51,17 +55,25 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Open a workspace. The session has the workspace's settings until it closes."""
     results = scratch_location(spark, "results")
-    before = {name: spark.conf.get(name) for name in _SETTINGS}
-    try:
+    with _tuned(spark), scratch_scope(spark):
+        yield Workspace(spark, scratch_location(spark, "steps"), results)
+
+
+@contextmanager
+def _tuned(spark: SparkSession) -> Iterator[None]:
+    """Hold :data:`_SETTINGS`, and give the session its own back when its last open workspace closes."""
+    with _lock:
+        holders = _own_settings.setdefault(spark, [])
+        holders.append({name: spark.conf.get(name) for name in _SETTINGS})
         for name, value in _SETTINGS.items():
             spark.conf.set(name, value)
-        with scratch_scope(spark):
-            yield Workspace(spark, scratch_location(spark, "steps"), results)
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _lock:
+            for name, value in holders.pop().items():
+                spark.conf.set(name, value)
 
 
 def join_texts(texts: DataFrame, notes: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:

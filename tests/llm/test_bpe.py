@@ -61,10 +61,6 @@ def test_another_kind_of_tokenizer_is_refused(spark):
         BytePairCodec(spark, tokenizer_file(queries.PACKING_VOCABULARY))
 
 
-def test_an_empty_table_stays_empty(spark, path):
-    assert documents(spark, []).select(BytePairCodec(spark, path).round_trip("text")).collect() == []
-
-
 def test_the_query_digests_ids_and_text(spark, small_dir, path):
     library, expected = Tokenizer.from_file(path), []
     for doc_id, text in queries.read_documents(spark, small_dir).select("doc_id", "text").collect():

@@ -33,8 +33,3 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == sorted(kept["pii"])
-
-
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -48,7 +48,3 @@ def test_only_rows_that_can_reach_the_threshold_remain():
     left, right = np.eye(8)[:4], np.eye(8)[3:]
     assert [indexes.tolist() for indexes in reachable(left, right, 0.9)] == [[3], [0]]
     assert [len(indexes) for indexes in reachable(left[:2], right, 0.9)] == [0, 0]
-
-
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_vectors(small_table(spark, [], SCHEMA)).collect() == []

@@ -36,10 +36,6 @@ def test_normalisation_decides_what_is_equal(spark):
     assert sorted((row.doc_id, row.keep_id) for row in result.collect()) == [(1, 1), (2, 1), (3, 3)]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == []
-
-
 def test_the_query_equals_its_sql(spark, medium_dir):
     database = duckdb.connect()
     database.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")

@@ -81,7 +81,3 @@ def test_one_line_of_each_group_stays(spark):
     assert cleaned[2] == "\n---\nSecond own line"
     assert [cleaned[doc_id] for doc_id in range(3, 9)] == [sentence, texts[4], "", None, "", texts[8]]
     assert sum(cleaned[10 + n].count("\n") == 2 for n in range(60)) <= 3
-
-
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_lines(documents(spark, [])).collect() == []

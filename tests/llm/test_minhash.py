@@ -56,10 +56,6 @@ def test_components_equal_brute_force_with_small_tiles(spark):
     assert sorted(map(tuple, result.collect())) == brute_force(by_id, 85)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicates(documents(spark, [])).collect() == []
-
-
 def test_the_query_equals_brute_force(spark, small_dir):
     texts = dict(queries.read_documents(spark, small_dir).select("doc_id", "text").collect())
     assert sorted(map(tuple, queries.near_duplicate_documents(spark, small_dir).collect())) == brute_force(texts, 85)

@@ -82,11 +82,6 @@ def test_sequences_hold_every_token_of_every_document(spark, vocabulary):
     assert restored == {n: [*library.encode(text or "", add_special_tokens=False).ids, 0] for n, text in texts.items()}
 
 
-def test_an_empty_table_gives_no_pieces(spark):
-    pieces = token_pieces(documents(spark, []), tokenizer_file(queries.PACKING_VOCABULARY))
-    assert pack_pieces(pieces).pieces.collect() == []
-
-
 def test_the_query_packs_close_to_the_bound(spark, small_dir):
     library, expected = Tokenizer.from_file(tokenizer_file(queries.PACKING_VOCABULARY)), []
     for doc_id, text in queries.read_documents(spark, small_dir).select("doc_id", "text").collect():

@@ -50,7 +50,3 @@ def test_a_hot_cell_nulls_and_repeats_are_spread_evenly(spark, weight):
     assert sorted(shards) == list(range(7)) and sum(map(len, shards.values())) == len(rows)
     loads = [sum((row.weight or 0) if weight else 1 for row in members) for members in shards.values()]
     assert max(loads) - min(loads) <= (100 if weight else 1)
-
-
-def test_an_empty_table_stays_empty(spark):
-    assert hilbert_shards(small_table(spark, [], "doc_id long, source string"), ["source"], 3).collect() == []

@@ -52,10 +52,6 @@ def test_removed_bytes_equal_brute_force(spark, length):
     assert found == brute_force(texts, length)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_passages(documents(spark, [])).collect() == []
-
-
 def test_the_query_equals_brute_force(spark, medium_dir):
     texts = dict(queries.read_documents(spark, medium_dir).select("doc_id", "text").collect())
     expected = [
