@@ -8,6 +8,11 @@ from rallylake.sources.scratch import small_table
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 _FUNCTION_WORDS = "the of and to in is that with".split()
+_FRAGMENTS = [
+    *"ab Z'09.é€😀ßİΣ中\0",
+    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u0301", "—"),
+    *("'s", "'ll", " the", "<|endoftext|>", "<|startoftext|>", "<|endof"),
+]
 
 # Names that the operators use for their own working columns.
 CLASHING_COLUMNS = ("id", "row", "count", "kept", "size", "node", "lines", "number", "weight", "removed", "content")
@@ -44,6 +49,12 @@ def junk(rng: random.Random) -> str:
     )
 
 
+def awkward_texts() -> list[str]:
+    rng = random.Random(3)
+    mixed = ["".join(rng.choices(_FRAGMENTS, k=rng.randint(1, 30))) for _ in range(3000)]
+    return [*mixed, "", "ab" * 50_000, " " * 5_000, "word " * 100_000]
+
+
 def documents(spark, rows, clashing: bool = False):
     """A table of (doc_id, text) pairs, optionally with extra columns named like the operators' own."""
     table = small_table(spark, rows, "doc_id long, text string").coalesce(3)

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import hashlib
-import random
 
 import pytest
 from tokenizers import Tokenizer
@@ -10,19 +9,7 @@ from rallylake.llm import queries
 from rallylake.llm.bpe import BytePairCodec, merge_symbols
 from rallylake.llm.word_memo import tokenizer_file
 from rallylake.sources.scratch import small_table
-from tests.llm.corpora import documents
-
-FRAGMENTS = [
-    *"ab Z'09.é€😀ßİΣ中\0",
-    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "　", "́", "—"),
-    *("'s", "'ll", " the", "<|endoftext|>", "<|startoftext|>", "<|endof"),
-]
-
-
-def awkward_texts() -> list[str]:
-    rng = random.Random(3)
-    mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 30))) for _ in range(3000)]
-    return [*mixed, "", "ab" * 50_000, " " * 5_000, "word " * 100_000]
+from tests.llm.corpora import awkward_texts, documents
 
 
 @pytest.fixture(scope="module")

@@ -12,8 +12,7 @@ from rallylake.llm import queries
 from rallylake.llm.packing import assemble_sequences, best_fit, lower_bound, pack_pieces, token_pieces
 from rallylake.llm.word_memo import tokenizer_file
 from rallylake.sources.scratch import small_table
-from tests.llm.corpora import documents
-from tests.llm.test_bpe import awkward_texts
+from tests.llm.corpora import awkward_texts, documents
 
 
 def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
