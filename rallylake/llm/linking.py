@@ -208,6 +208,7 @@ def _confirm(
         order = np.argsort(left)
         order = order[similarity.plausible(signatures[left[order]], signatures[right[order]])]
         order = order[similarity.confirm(needed["text"].combine_chunks(), left[order], right[order])]
+        pa.default_memory_pool().release_unused()
         return pa.table({"a": nodes[left[order]], "b": nodes[right[order]]})
 
     cells = candidates.mapInArrow(deal, "lane long, left binary, right binary").groupBy("lane")
