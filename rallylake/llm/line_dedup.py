@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, hash_strings, mix, raw_bytes, row_bytes, split_words
-from rallylake.llm.linking import BLOCK_MEMBERS, similar_groups, with_least
+from rallylake.llm.edit_join import edit_links
+from rallylake.llm.linking import BLOCK_MEMBERS, components_of, similar_groups, with_least
 from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
@@ -36,9 +37,9 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 class LineSimilarity:
     """Normalised lines whose edit similarity, 1 - distance / longer length, is at least ``threshold``.
 
-    Candidates come from a 256-bit SimHash cut into ``blocks`` (4, 8, 16 or 32). Two lines are compared if they agree
-    on a whole block, which by the pigeonhole principle all lines less than ``blocks`` bits apart do, and differ in at
-    most ``max_bits``. More blocks find more edits of short lines, but they collide by chance in a large corpus.
+    The closest copies are linked first, by a 256-bit SimHash cut into ``blocks`` (4, 8, 16 or 32): lines are compared
+    if they agree on a whole block and differ in at most ``max_bits``. Similar lines can have any fingerprints, so
+    :mod:`edit_join` then finds all remaining links, and only ``threshold`` affects the result.
     """
 
     def __init__(self, threshold: float = 0.85, blocks: int = 8, max_bits: int = 64):
@@ -58,7 +59,13 @@ class LineSimilarity:
 
     def similar(self, one: str, other: str) -> bool:
         allowed = int((1 - self.threshold) * max(len(one), len(other)))
-        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+        if abs(len(one) - len(other)) > allowed:
+            return False
+        # Cutting as much from the end of both never adds to the distance, so their heads rule most strangers out.
+        cut = max(len(one), len(other)) - 3 * allowed // 2 - 8
+        if cut > 0 and edit_distance(one[:-cut], other[:-cut]) > allowed:
+            return False
+        return edit_distance(one, other) <= allowed
 
 
 def remove_repeated_lines(
@@ -77,6 +84,7 @@ def remove_repeated_lines(
     A null text stays null, and a document that loses every line has an empty text. A row without an id is left out,
     and of rows that share one that with the greatest text stays. An empty table stays empty.
     """
+    similarity = similarity or LineSimilarity()
     with workspace(docs.sparkSession) as work:
         docs = one_row_per_id(docs.drop("removed_lines"), id_column, text_column)
         texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
@@ -86,9 +94,11 @@ def remove_repeated_lines(
         forms = lines.groupBy("digest", "signature").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         forms = work.store(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
 
-        groups = similar_groups(
-            work, forms, lambda some: _with_line_texts(some, texts), similarity or LineSimilarity(), block_members
-        )
+        close = similar_groups(work, forms, lambda some: _with_line_texts(some, texts), similarity, block_members)
+        merged = forms.join(close, "node", "left").withColumn("node", F.coalesce("component", "node"))
+        merged = _with_line_texts(merged, texts).drop("signature").mapInArrow(_normalise, "node long, text string")
+        links = edit_links(work, merged, similarity.threshold, similarity.similar)
+        groups = components_of(work, links.union(close.select("node", "component")))
         grouped = work.store(forms.select("node", "first").join(groups, "node"), "grouped")
         variants = with_least(grouped, "first").where("first > least").select("first.*")
         repeated = forms.where("copies > 1").select("digest", "first")
@@ -191,6 +201,11 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
+def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text", _TEXT_PER_BATCH):
+        yield pa.record_batch({"node": batch["node"], "text": normalise_lines(batch["text"])})
+
+
 def _with_line_texts(forms: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("node", "signature", "first.line")).alias("wanted")
     joined = join_texts(texts, forms.groupBy(F.col("first.id").alias("id")).agg(wanted), "id")

@@ -5,7 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from rallylake.llm.edit_join import possible_pairs
 from rallylake.llm.line_dedup import LineSimilarity, edit_distance, normalise_lines, remove_repeated_lines, simhashes
 from tests.llm.corpora import CLASHING_COLUMNS, documents, edited, least_reachable, prose
 
@@ -19,18 +21,28 @@ def table_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def within(one: str, other: str, similarity: LineSimilarity) -> bool:
+    allowed = (1 - similarity.threshold) * max(len(one), len(other))
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
+def mistyped(rng: random.Random, line: str, edits: int) -> str:
+    """A line with typing errors that are made up for the test: spread evenly, or moving it as far as they can."""
+    if rng.random() < 0.4:
+        front = rng.choice([0, edits // 2, edits])
+        back = edits - front
+        return rng.choice(["ж" * front + line[: len(line) - back], line[front:] + "ж" * back])
+    letters, kinds = list(line), rng.choice([["ж"], [""], ["{}ж"], ["ж", "", "{}ж"]])
+    for place in (number * len(line) // edits for number in range(edits)):
+        letters[place] = rng.choice(kinds).format(line[place])
+    return "".join(letters)
+
+
 def brute_force(texts: dict, similarity: LineSimilarity) -> dict:
     places = [(doc_id, number) for doc_id in sorted(texts) for number in range((texts[doc_id] or "").count("\n") + 1)]
     lines = normalise_lines(pa.array([line for doc_id in sorted(texts) for line in (texts[doc_id] or "").split("\n")]))
     forms = {place: line for place, line in zip(places, lines.to_pylist()) if line}
-    prints = dict(zip(forms, simhashes(pa.array(list(forms.values()))).reshape(len(forms), similarity.bands, -1)))
-    links = [
-        (one, other)
-        for one, other in combinations(forms, 2)
-        if (prints[one] == prints[other]).all(axis=1).any()
-        and np.unpackbits(prints[one] ^ prints[other]).sum() <= similarity.max_bits
-        and similarity.similar(forms[one], forms[other])
-    ]
+    links = [pair for pair in combinations(forms, 2) if within(*map(forms.get, pair), similarity)]
     removed = [place for place, first in least_reachable(forms, links).items() if place != first]
     return {doc_id: [number for owner, number in removed if owner == doc_id] for doc_id in texts}
 
@@ -81,3 +93,31 @@ def test_one_line_of_each_group_stays(spark):
     assert cleaned[2] == "\n---\nSecond own line"
     assert [cleaned[doc_id] for doc_id in range(3, 9)] == [sentence, texts[4], "", None, "", texts[8]]
     assert sum(cleaned[10 + n].count("\n") == 2 for n in range(60)) <= 3
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 0.85, 0.95, 1])
+def test_no_similar_pair_is_ruled_out(threshold):
+    rng, similarity, lines = random.Random(11), LineSimilarity(threshold), []
+    for length in (*range(1, 30), 40, 41, 71, 80, 99, 200, 233, 700):
+        line = prose(rng, 1, length)[:length]
+        edits = int((1 - similarity.threshold) * length)
+        lines += [line, *(mistyped(rng, line, edits + extra) for extra in (0, 0, 0, 0, 0, 1))]
+    everything = np.arange(len(lines))
+    batches = possible_pairs(lines, everything, everything, similarity.threshold)
+    pairs = [pair for ends in batches for pair in zip(*ends)]
+
+    found = {(min(one, other), max(one, other)) for one, other in pairs if similarity.similar(lines[one], lines[other])}
+    assert found == {pair for pair in combinations(everything, 2) if within(lines[pair[0]], lines[pair[1]], similarity)}
+
+
+@pytest.mark.parametrize("word_counts", [(2, 5, 9, 14, 30, 70), (12,)])
+def test_variants_go_however_far_apart_their_fingerprints_are(spark, word_counts):
+    rng = random.Random(12)
+    lines = [prose(rng, 1, rng.choice(word_counts)) for _ in range(50)]
+    lines += [mistyped(rng, line, len(line) * rng.randint(10, 17) // 100) for line in lines * 2]
+    lines += [edited(rng, line, 1) for line in lines[:90]]
+    rng.shuffle(lines)
+    texts = {number: "\n".join(lines[number::40]) for number in range(40)}
+
+    result = remove_repeated_lines(documents(spark, list(texts.items()))).select("doc_id", "removed_lines")
+    assert dict(result.collect()) == brute_force(texts, LineSimilarity())
