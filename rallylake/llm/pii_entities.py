@@ -49,7 +49,7 @@ _AFTER_NAME_OR_TITLE = (
     rf"(?=\p{{Lu}})(?:(?<=\p{{Ll}} )(?<={_WORD_START}(?:{_ANY_GIVEN_NAME}|{'|'.join(_TITLES)}) )"
     rf"|(?<={_WORD_START}(?=\p{{Lu}})(?:{'|'.join(title for title in _TITLES if len(title) <= 4)})\. ))"
 )
-_KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghs_", "sk_live_")
+_KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk_live_")
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
 
 
