@@ -12,9 +12,11 @@ from rallylake.llm.line_dedup import remove_repeated_lines
 from rallylake.llm.minhash import ShingleSimilarity, near_duplicates
 from rallylake.llm.packing import pack_pieces, token_pieces
 from rallylake.llm.pii import replace_personal_data
+from rallylake.llm.plain_tokens import ByteLevelTokenizer, SentencePieceTokenizer
 from rallylake.llm.quality import classify_quality
 from rallylake.llm.sharding import hilbert_shards
 from rallylake.llm.substring_dedup import remove_repeated_passages
+from rallylake.llm.token_alignment import TokenAligner
 from rallylake.llm.word_memo import tokenizer_file
 from rallylake.sources.scratch import materialize
 
@@ -22,6 +24,7 @@ SHARDS = 24
 SEQUENCE_TOKENS = 2048
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARY = "piece_bpe_32k.model"
 
 SURROGATE_KEY_SETTING = "spark.rallylake.surrogate.secret"
 _DEMONSTRATION_KEY = "for demonstration only"
@@ -126,3 +129,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts, of which the document with the largest id stays."""
     return exact_duplicates(read_documents(spark, folder), keep="largest")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    a = ByteLevelTokenizer(tokenizer_file(ENCODING_VOCABULARY))
+    b = SentencePieceTokenizer(tokenizer_file(ALIGNED_VOCABULARY))
+    aligner = TokenAligner(spark, a, b)
+    aligned = aligner.align(read_documents(spark, folder), groups_as_text=True)
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return aligner.score_links(digested).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")

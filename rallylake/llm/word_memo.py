@@ -32,21 +32,26 @@ def new_memo(spark: SparkSession) -> Broadcast:
 
 
 def encode_by_words(
-    texts: pa.Array, encode_words: Callable[[list[bytes]], Iterable[bytes]], memo: dict[bytes, bytes]
+    texts: pa.Array,
+    encode_words: Callable[[list[bytes]], Iterable[bytes]],
+    memo: dict[bytes, bytes],
+    only_at_spaces: bool = False,
 ) -> pa.Array:
     """The token ids of each text as one binary value of little-endian 32-bit numbers. A null text has none.
 
     Texts are cut where ASCII white space follows any other character, and ``encode_words`` sees only the words that
-    the bounded ``memo`` lacks. The result is exact for a tokenizer that always splits at those places.
+    the bounded ``memo`` lacks. The result is exact for a tokenizer that always splits at those places. For one that
+    may join a word with a line break or tab, cut ``only_at_spaces``.
     """
     texts = texts.fill_null("")
-    steps = [_encode_step(texts[rows], encode_words, memo) for rows in byte_slices(texts, _TEXT_PER_STEP)]
+    slices = byte_slices(texts, _TEXT_PER_STEP)
+    steps = [_encode_step(texts[rows], encode_words, memo, only_at_spaces) for rows in slices]
     return pa.chunked_array(steps, pa.binary()).combine_chunks()
 
 
-def _encode_step(texts: pa.Array, encode_words, memo: dict[bytes, bytes]) -> pa.Array:
+def _encode_step(texts: pa.Array, encode_words, memo: dict[bytes, bytes], only_at_spaces: bool) -> pa.Array:
     data, offsets = raw_bytes(texts)
-    cuts = _word_cuts(data, offsets)
+    cuts = _word_cuts(data, offsets, only_at_spaces)
     words = cut_bytes(data, cuts).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
     encoded = np.fromiter(map(memo.get, distinct), object, len(distinct))
@@ -59,9 +64,9 @@ def _encode_step(texts: pa.Array, encode_words, memo: dict[bytes, bytes]) -> pa.
     return cut_bytes(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, only_at_spaces: bool) -> np.ndarray:
     space = (data == 0x20) | (data - np.uint8(0x09) <= 4)
-    ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    ends = np.flatnonzero((data == 0x20 if only_at_spaces else space)[1:] & ~space[:-1]) + 1
     wide = ends[data[ends - 1] >= 0x80]
     cut = np.zeros(len(data) + 1, bool)
     cut[ends] = True

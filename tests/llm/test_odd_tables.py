@@ -31,6 +31,7 @@ OF_NULL_ROWS = {
     queries.token_round_trip: {"n_tokens": 0, "ids_sha256": NOTHING, "decoded_sha256": NOTHING},
     queries.packed_pieces: {"piece": 0, "length": 1},
     queries.exact_duplicate_groups: {"keep_id": 1, "group_size": 2, "text_sha256": NOTHING},
+    queries.tokenizer_alignment: {"n_a": 0, "n_links": 0, "n_best": 0, "count_sum": 0, "groups_sha256": ""},
 }
 
 
