@@ -1,8 +1,15 @@
-"""Pairs of members that share several groups."""
+"""Pairs of members that share several groups.
+
+Two members in two common groups are a cycle of four in the graph of groups and members. Nodes are ranked by their
+degree, and a *wedge* is a path from a ``start`` over a ``middle`` to an ``end`` that both rank lower. Every cycle is
+two wedges from its highest node to the same end, and a graph has no more wedges than the sum, over its edges, of the
+lesser degree (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). A large group is thus crossed
+through its members' other groups, and never by pairing its members.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylake.operators.joins import lookup
@@ -14,37 +21,50 @@ BLOCK_MEMBERS = 1000
 def pairs_sharing_groups(rows: DataFrame, group: str, member: str, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Pairs ``low < high`` found together in two or more groups, with ``group_count``, ``first_group``, ``last_group``.
 
-    This is an exact overlap join with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Of two shared groups, the
-    smaller cannot be the largest group of either member, so each member's largest group is left out when candidates
-    are sought and only looked up afterwards. A huge group therefore yields no pairs by itself.
+    Rows with a null and repeated rows change nothing. Members are only paired where two groups overlap in them.
     """
-    links = rows.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna().distinct()
-    sizes = links.groupBy("group").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(links, sizes, "group", "inner"), "group-members")
-    largest = sized.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
-    prefix = lookup(sized, largest, "member", "inner").where("group <> largest.group")
-
-    candidates = (
-        pairs_within_groups(materialize(prefix.drop("size"), "group-prefixes"), block_members)
-        # The only shared group that the filter can have hidden is the smaller of the two largest ones.
-        .selectExpr("group", "least(low.largest, high.largest).group AS hidden", "low.member low", "high.member high")
-        .groupBy("low", "high", "hidden")
-        .agg(F.count("*").alias("seen"), F.min("group").alias("first_seen"), F.max("group").alias("last_seen"))
+    edges = materialize(_edges(rows, group, member), "group-members")
+    candidates = _candidates(materialize(closing_wedges(edges, block_members**2), "wedges"), block_members)
+
+    # The groups of the member who has fewer are looked up among those of the other.
+    held = candidates.join(edges.selectExpr("member.id AS rare", "group.id AS group"), "rare")
+    shared = held.join(edges.selectExpr("member.id AS busy", "group.id AS group"), ["busy", "group"], "left_semi")
+    counts = shared.groupBy(F.least("rare", "busy").alias("low"), F.greatest("rare", "busy").alias("high")).agg(
+        F.count("*").alias("group_count"), F.min("group").alias("first_group"), F.max("group").alias("last_group")
     )
-    for side in ("low", "high"):
-        members = sized.selectExpr("group AS hidden", f"member AS {side}", f"true AS holds_{side}")
-        candidates = lookup(candidates, members, ["hidden", side])
-    return (
-        candidates.withColumn("shared", F.expr("if(holds_low AND holds_high, hidden, NULL)"))
-        .selectExpr(
-            "low",
-            "high",
-            "seen + int(shared IS NOT NULL) AS group_count",
-            "least(first_seen, shared) AS first_group",
-            "greatest(last_seen, shared) AS last_group",
-        )
-        .where("group_count > 1")
+    return counts.where("group_count > 1")
+
+
+def closing_wedges(edges: DataFrame, hub_degree: int) -> DataFrame:
+    """The wedges that share their ``start`` and ``end`` with another. ``between_groups`` tells what those two are.
+
+    Each end receives, once per neighbour, the list of that neighbour's higher neighbours; by their ranks, a list is no
+    longer than the square root of the number of edges. The wedges are then formed and counted one end at a time, and
+    those that close no cycle never leave the task. An end of more than ``hub_degree`` edges is spread over tasks and
+    keeps all its wedges, which can only come from the few other hubs.
+    """
+    # Of a group and a member with equal degrees, the group ranks higher.
+    directed = edges.selectExpr(
+        """stack(
+            2,
+            true, member, group, group.degree >= member.degree,
+            false, group, member, member.degree > group.degree
+        ) AS (between_groups, middle, node, outranks_middle)"""
+    ).withColumn("via", F.col("middle.id"))
+    key = ["via", "between_groups"]
+    higher = directed.where("outranks_middle").groupBy(*key).agg(F.collect_list("node").alias("higher"))
+    ends = lookup(directed, higher, key, "inner").selectExpr(
+        "between_groups",
+        "middle",
+        "node.id AS end",
+        f"if(node.degree > {hub_degree}, pmod(xxhash64(via), ceil(node.degree / {hub_degree})), NULL) AS hub_part",
+        "filter(higher, start -> start > node).id AS starts",
     )
+    task = ["between_groups", "end", "hub_part"]
+    gathered = ends.where("size(starts) > 0").repartition(*task)
+    wedges = gathered.select(*task, "middle", F.explode("starts").alias("start"))
+    counted = wedges.withColumn("paths", F.count("*").over(Window.partitionBy(*task, "start")))
+    return counted.where("paths > 1 OR hub_part IS NOT NULL").select("between_groups", "start", "middle", "end")
 
 
 def pairs_within_groups(members: DataFrame, block_members: int = BLOCK_MEMBERS) -> DataFrame:
@@ -62,3 +82,30 @@ def pairs_within_groups(members: DataFrame, block_members: int = BLOCK_MEMBERS)
     low = dealt.toDF("group", "low", "low_block", "high_block").repartition(tasks, *tile)
     high = dealt.toDF("group", "high", "high_block", "low_block").repartition(tasks, *tile)
     return low.hint("merge").join(high, tile).where("low.member < high.member").select("group", "low", "high")
+
+
+def _edges(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Both nodes of each edge as a struct of ``degree`` and ``id``. A node with one edge is on no cycle."""
+    edges = rows.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna().distinct()
+    nodes, ranked = edges.columns, edges
+    for node in nodes:
+        degrees = edges.groupBy(node).agg(F.count("*").alias(f"{node}_degree")).where(f"{node}_degree > 1")
+        ranked = lookup(ranked, degrees, node, "inner")
+    return ranked.selectExpr(*(f"struct({node}_degree AS degree, {node} AS id) AS {node}" for node in nodes))
+
+
+def _candidates(wedges: DataFrame, block_members: int) -> DataFrame:
+    """Distinct pairs of a ``rare`` and a ``busy`` member, among them all that lie on a cycle.
+
+    The middles between two groups are their overlap, and any two of them share both. A group with many large overlaps
+    would repeat its pairs in each, so it pairs all their members once if that makes fewer.
+    """
+    overlaps = wedges.where("between_groups")
+    apart = overlaps.groupBy("start", "end").count().groupBy("start").agg(F.expr("sum(pow(count, 2)) AS apart"))
+    pooled = overlaps.groupBy("start").agg(F.expr("pow(count(DISTINCT middle.id), 2) AS pooled"))
+    members = lookup(overlaps, apart.join(pooled, "start"), "start", "inner").selectExpr(
+        "xxhash64(start, if(pooled < apart, start, end)) AS group", "middle AS member"
+    )
+    paired = pairs_within_groups(materialize(members.distinct(), "overlaps"), block_members)
+    opposite = wedges.where("NOT between_groups").select("end", "start")
+    return paired.select("low.member.id", "high.member.id").union(opposite).toDF("rare", "busy").distinct()

@@ -54,6 +54,24 @@ def weighted_medians(counts: DataFrame, groups: Sequence[str], value: str, weigh
     return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
+def interpolated_percentiles(rows: DataFrame, value: str, **shares: float) -> DataFrame:
+    """One row: the ``value_count`` of non-null values, and the exact percentile at each of the named shares.
+
+    A percentile between two neighbouring values is interpolated linearly. Only distinct values are sorted.
+    """
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(F.lit(0).alias("_table"), value).count()
+    placed = ordered_window(counts, ["_table"], [value], _below=SumBefore("count"), _all=GroupSum("count"))
+
+    def percentile(share: float) -> str:
+        place = f"{share}D * (_all - 1)"
+        low, high = (f"max({value}) FILTER (WHERE _below <= {end}({place}))" for end in ("floor", "ceil"))
+        return f"{low} + max({place} - floor({place})) * ({high} - {low})"
+
+    return placed.selectExpr(
+        "coalesce(max(_all), 0) AS value_count", *(f"{percentile(share)} AS {name}" for name, share in shares.items())
+    )
+
+
 def medians_before(rows: DataFrame, period: str, value: str, cutoffs: Sequence[date]) -> dict[date, float]:
     """For each cutoff, the median of the non-null values of all earlier periods, if there are any.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -90,3 +91,24 @@ def many_partitions(spark: SparkSession, count: int = 7):
     return settings(
         spark, {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[object, int, int]:
+    """An action's result, and the rows and bytes that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids]
+    return result, sum(stage.shuffleWriteRecords() for stage in stages), sum(s.shuffleWriteBytes() for s in stages)

@@ -6,18 +6,19 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rallylake.operators import keys, ordering, periods
+from rallylake.operators import id_sets, keys, ordering, percentiles, periods
 from rallylake.operators.components import connected_components
 from rallylake.operators.dedupe import best_rows, flag_best_rows
 from rallylake.operators.metrics import classification_metrics
 from rallylake.operators.pairs import pairs_sharing_groups, pairs_within_groups
 from rallylake.operators.percentiles import distinct_percentiles, medians_before, rank_percentiles, weighted_medians
 from rallylake.sources.scratch import small_table
-from tests.support import assert_same_rows, many_partitions, records
+from tests.support import assert_same_rows, many_partitions, records, settings, shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -181,6 +182,64 @@ def test_shared_pairs_survive_huge_groups(spark, rng):
     assert sorted(found) == sorted(shared)
 
 
+@pytest.mark.parametrize(
+    "teams, players, density, block_members",
+    [(40, 40, 0.08, 1000), (12, 12, 0.9, 1000), (60, 9, 0.3, 2), (7, 70, 0.4, 3)],
+)
+def test_shared_pairs_equal_brute_force(spark, rng, teams, players, density, block_members):
+    rosters = {team: [player for player in range(-3, players) if rng.random() < density] for team in range(-3, teams)}
+    holders = defaultdict(list)
+    for team, roster in rosters.items():
+        for pair in combinations(roster, 2):
+            holders[pair].append(team)
+
+    memberships = [(team, player) for team, roster in rosters.items() for player in roster]
+    rows = small_table(spark, memberships * 2, "team long, player long")
+    found = pairs_sharing_groups(rows, "team", "player", block_members).collect()
+    assert sorted(found) == sorted((*pair, len(held), held[0], held[-1]) for pair, held in holders.items() if held[1:])
+
+
+def test_a_grid_of_teams_has_no_shared_pair_and_its_pairs_are_never_shuffled(spark):
+    grid = spark.range(200 * 200).selectExpr("id AS player", "explode(array(id DIV 200, 200 + id % 200)) AS team")
+    found, rows, _ = shuffled(spark, lambda: pairs_sharing_groups(grid, "team", "player").collect())
+    assert found == [] and rows < 8 * 80_000, "the teams hold 8 million pairs, but only 80,000 memberships"
+
+
+def test_bitmaps_count_negative_extreme_and_repeated_ids_exactly(spark, rng):
+    edges = [None, 0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63)]
+    rows = [(rng.randrange(3), rng.choice([*edges, rng.randint(-200, 200), rng.getrandbits(62)])) for _ in range(2000)]
+    ids, others = (
+        id_sets.id_set(small_table(spark, some, "part int, id long"), "id", ["part"]) for some in (rows, rows[:40])
+    )
+    expected = {part: {key for own, key in rows if own == part} - {None} for part in range(3)}
+    assert dict(id_sets.set_sizes(ids, ["part"]).collect()) == {part: len(held) for part, held in expected.items()}
+    assert dict(id_sets.set_sizes(id_sets.set_difference(ids, others, ["part"]), ["part"]).collect()) == {
+        part: len(held - {key for own, key in rows[:40] if own == part}) for part, held in expected.items()
+    }
+
+
+@pytest.mark.parametrize("broadcast_words", [id_sets.BROADCAST_WORDS, 0])
+def test_bitmaps_find_the_same_orphans_as_a_join_of_ids(spark, broadcast_words):
+    reference = "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN -1000 ELSE id DIV 2 - 50000 END AS id"
+    references = spark.range(300_000).selectExpr("0 AS relation", "0 AS parent", reference)
+    parents = spark.range(-50_000, 100_000).selectExpr("0 AS parent", "if(id % 1000 = 0, NULL, id) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined, _, join_bytes = shuffled(spark, keys.orphan_counts(references, ["id"], parents, ["id"]).first)
+        found, _, own_bytes = shuffled(
+            spark, lambda: id_sets.count_orphans(references, parents, broadcast_words).first()
+        )
+    assert found[1:4] == joined and joined.orphan_keys > 100 and found.least_key < 0 < found.greatest_key
+    assert own_bytes < (join_bytes / 10 if broadcast_words else 2 * join_bytes)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 301])
+def test_percentiles_are_interpolated_between_neighbours(spark, rng, size):
+    values = [rng.choice([1.0, 1.0, rng.uniform(-5, 5)]) for _ in range(size)]
+    rows = small_table(spark, [(value,) for value in (*values, None)], "value double")
+    found = percentiles.interpolated_percentiles(rows, "value", low=0.0, middle=0.5, high=0.99, top=1.0).first()
+    assert found == pytest.approx((size, *np.quantile(values, [0, 0.5, 0.99, 1])) if size else (0, *[None] * 4))
+
+
 def test_owners_of_each_day(spark, rng):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(30)]
     rows = [(rng.randrange(4), rng.randint(-1, 2), *rng.choices([None, *days], k=2)) for _ in range(40)]
