@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers, day_literal
-from rallylake.functions.scoring import Value
-from rallylake.operators.joins import lookup, union_all
+from rallylake.functions.scoring import Value, decay
+from rallylake.operators.joins import lookup
 
 # Evidence windows and the greatest age in days of a match inside each.
 CAREER = "career"
@@ -28,15 +28,30 @@ WINDOWS: Mapping[str, int | None] = {CAREER: None, "trailing_365": 365, "trailin
 
 VALIDITY = ("known_from", "known_before")
 
+# A double can hold weights that are this many half-lives apart. Older facts weigh nothing in it.
+_HALF_LIVES_IN_RANGE = 900
+
 
 class Total(NamedTuple):
-    """The ``sum``, ``min`` or ``max`` of a SQL value. Totals of parts merge by the same function."""
+    """The ``sum``, ``min`` or ``max`` of a SQL value. Totals of parts merge by the same function.
+
+    In a sum over evidence windows, ``half_life_days`` weighs each value by its age on the as-of day.
+    """
 
     value: str
     function: str = "sum"
+    half_life_days: int | None = None
+
+    def of(self, value: Value) -> Column:
+        return getattr(F, self.function)(F.expr(value) if isinstance(value, str) else value)
+
+    def merge(self, one: Column, other: Column) -> Column:
+        if self.function == "sum":
+            return F.coalesce(one + other, one, other)
+        return F.least(one, other) if self.function == "min" else F.greatest(one, other)
 
-    def of(self, value: str) -> Column:
-        return F.expr(f"{self.function}({value})")
+    def aged(self, value: Column, days: Column) -> Column:
+        return value * decay(days, self.half_life_days) if self.half_life_days else value
 
 
 def count_where(condition: str = "true") -> Total:
@@ -86,11 +101,19 @@ class AsOf:
         """Per key and as-of day, the totals over the rows dated by then."""
         return _aggregate(self.known(rows, dated_by), self.key(*keys), totals)
 
-    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
-        """Per key, as-of day and ``evidence_window``, the totals over the rows whose ``match_date`` is inside."""
-        inside = F.isnull("window_days") | (self.age("match_date") <= F.col("window_days"))
+    def window_totals(
+        self, rows: DataFrame, keys: Sequence[str], bins: Sequence[str] = (), **totals: Total
+    ) -> DataFrame:
+        """Per key, as-of day and ``evidence_window``, the totals over the rows whose ``match_date`` is inside.
+
+        ``bins`` are further grouping columns of which a key has only a bounded number of values.
+        """
+        age = self.age("match_date")
+        inside = F.isnull("window_days") | (age <= F.col("window_days"))
         windowed = _each_window(self.known(rows, "match_date")).where(inside)
-        return _aggregate(windowed, self.key(*keys, "evidence_window"), totals)
+        return windowed.groupBy(*self.key(*keys, *bins, "evidence_window")).agg(
+            *(total.of(total.aged(F.expr(total.value), age)).alias(name) for name, total in totals.items())
+        )
 
     def age(self, day: Value) -> Column:
         return F.datediff(self.column, day)
@@ -100,12 +123,19 @@ class AsOf:
         return day_literal(self.known(rows, dated_by).agg(F.max(dated_by)).first()[0])
 
 
+class MatchCutoff(AsOf):
+    """A day that only leaves out later matches. The release date stays that of the whole release."""
+
+    def latest(self, rows: DataFrame, dated_by: str) -> Column:
+        return day_literal(rows.agg(F.max(dated_by)).first()[0])
+
+
 @dataclass(frozen=True)
 class MonthEnds(AsOf):
     """The end of every calendar month from that of ``first`` on, held in ``as_of_date``. The last ends with ``day``.
 
-    Facts are not paired with all months. Career totals are summed per month and then run on from month to month, and a
-    fact in a trailing window meets only the months that the window can reach.
+    Facts are not paired with months. Totals change only where a fact enters or leaves a window, and only finished
+    totals are repeated for the months that they hold.
     """
 
     first: date | None
@@ -150,14 +180,41 @@ class MonthEnds(AsOf):
         )
         return parts.groupBy(*self.key(*keys)).agg(*(total.of(name).alias(name) for name, total in totals.items()))
 
-    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
-        def within(days: int | None) -> DataFrame:
-            if days is None:
-                return self.totals(rows, "match_date", keys, **totals)
-            reached = self.covering(rows.dropna(subset=["match_date"]), "match_date", F.date_add("match_date", days))
-            return _aggregate(reached, self.key(*keys), totals)
+    def window_totals(
+        self, rows: DataFrame, keys: Sequence[str], bins: Sequence[str] = (), **totals: Total
+    ) -> DataFrame:
+        """Facts are reduced to one row per key and day, which the calendar bounds. Nothing is shuffled after that."""
+        dated = rows.where(F.col("match_date") <= day_literal(self.day))
+        daily = _aggregate(dated, [*keys, *bins, "match_date"], totals).repartition(*keys)
+        series = [*keys, *bins, "evidence_window"]
+        sliding = _sliding_totals(self.window_changes(daily, totals), series, totals)
+        since_era = self.age("_era_start")
+        return self.covering(sliding, "_from", "_until").select(
+            *self.key(*series), *(total.aged(F.col(name), since_era).alias(name) for name, total in totals.items())
+        )
 
-        return union_all(within(days).withColumn("evidence_window", F.lit(name)) for name, days in WINDOWS.items())
+    def window_changes(self, daily: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """Each day's totals at most twice per window: ``_from`` the day they enter, and ``_leaving`` it again.
+
+        Time is cut into *eras* as long as the window, so a fact leaves in the era after the one in which it entered.
+        Weights are taken from the start of the era, which keeps them in range whatever other dates there are. Only
+        weighted values ever leave a career, once they weigh nothing.
+        """
+        half_lives = [total.half_life_days for total in totals.values() if total.half_life_days]
+        lasting = _HALF_LIVES_IN_RANGE * min(half_lives) if half_lives else (date.max - date.min).days + 1
+        changes = _each_window(daily).selectExpr("*", "explode(array(false, true)) AS _leaving").selectExpr(
+            "*",
+            f"coalesce(window_days + 1, {lasting}) AS _length",
+            "date_add(match_date, int(_leaving) * _length) AS _from",
+            "date_sub(_from, pmod(unix_date(_from), _length)) AS _era_start",
+        )
+        age, lasts = F.datediff("_era_start", "match_date"), F.col("_leaving") & F.isnull("window_days")
+        return changes.where(F.col("_era_start") <= day_literal(self.day)).withColumns(
+            {
+                name: total.aged(F.col(name), age) if total.half_life_days else F.when(~lasts, F.col(name))
+                for name, total in totals.items()
+            }
+        )
 
     def latest(self, rows: DataFrame, dated_by: str) -> Column:
         pairs = self.totals(rows, dated_by, [], latest=Total(dated_by, "max")).select("as_of_date", "latest").collect()
@@ -196,6 +253,37 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
     return rows.groupBy(*keys).agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
 
 
+def _sliding_totals(changes: DataFrame, series: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """The totals that hold ``_from`` each change ``_until`` the next, where the window is not empty.
+
+    A window holds what has entered in this era, and what has yet to leave in it. Those are a running total forward and
+    one backward. Nothing is subtracted, so a value that has left leaves no rounding error behind, and minima and maxima
+    slide as well as sums.
+    """
+    # In a career only weighted totals start afresh with each era.
+    changes = changes.withColumn("_era", F.expr("nvl2(window_days, _era_start, NULL)"))
+    sort = ["_era", "_era_start", "_from", "_leaving"]
+
+    def forward(restarts: int) -> WindowSpec:
+        """A window that starts afresh with the first ``restarts`` sort columns. All of these share one sort."""
+        return Window.partitionBy(*series, *sort[:restarts]).orderBy(*sort[restarts:])
+
+    def so_far(restarts: int) -> WindowSpec:
+        return forward(restarts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    later = forward(2).orderBy(*map(F.desc, sort[2:])).rowsBetween(Window.unboundedPreceding, -1)
+    parts = {"_until": F.date_sub(F.lead("_from").over(forward(0)), 1)}
+    parts["_inside"] = F.expr("sum(if(_leaving, -int(window_days IS NOT NULL), 1))").over(so_far(0))
+    staying, merged = {}, []
+    for name, total in totals.items():
+        entered = so_far(2 if total.half_life_days else 1)
+        parts[f"_entered_{name}"] = total.of(f"if(_leaving, NULL, {name})").over(entered)
+        staying[f"_staying_{name}"] = total.of(f"if(_leaving, {name}, NULL)").over(later)
+        merged.append(total.merge(F.col(f"_entered_{name}"), F.col(f"_staying_{name}")).alias(name))
+    states = changes.withColumns(parts).withColumns(staying).where("_inside > 0")
+    return states.select(*series, "_from", "_until", "_era_start", *merged)
+
+
 def _each_window(rows: DataFrame) -> DataFrame:
     windows = ", ".join(f"'{name}', int({'NULL' if days is None else days})" for name, days in WINDOWS.items())
     return rows.selectExpr("*", f"stack({len(WINDOWS)}, {windows}) AS (evidence_window, window_days)")

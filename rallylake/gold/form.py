@@ -39,7 +39,7 @@ def point_share_spread(matches: DataFrame, entity: str, as_of: AsOf) -> DataFram
     histogram stays short for any number of matches, and only the histogram is sorted.
     """
     key = as_of.key(entity, "evidence_window")
-    histogram = as_of.window_totals(matches, [entity, "point_share"], matches=count_where(), wins=count_where("won"))
+    histogram = as_of.window_totals(matches, [entity], ["point_share"], matches=count_where(), wins=count_where("won"))
     histogram = histogram.withColumn("measured", F.expr("if(point_share IS NULL, 0, matches)"))
     ascending = Window.partitionBy(*key).orderBy("point_share")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.functions.calendar import day_literal
-from rallylake.functions.scoring import band, clamp, decay, monthly_slope, without_noise
+from rallylake.functions.scoring import band, clamp, monthly_slope, without_noise
 from rallylake.gold import form
 from rallylake.gold.as_of import AsOf, Total, count_where, mean, mean_parts, window_grid
 from rallylake.operators.joins import attach
@@ -19,10 +18,8 @@ PARTNERS_FOR_FULL_CREDIT = 3
 def form_features(players: DataFrame, player_matches: DataFrame, as_of: AsOf) -> DataFrame:
     """Results, opposition and performance against expectation, per player and evidence window."""
     key = as_of.key("player_id", "evidence_window")
-    # Only ratios of weights matter, so weights by the age on the last as-of day serve every earlier day too.
-    weight = decay(F.datediff(day_literal(as_of.day), "match_date"), FORM_HALF_LIFE_DAYS)
     measured = as_of.window_totals(
-        player_matches.withColumn("weight", weight),
+        player_matches,
         ["player_id"],
         **form.RESULT_TOTALS,
         **mean_parts("point_share"),
@@ -30,8 +27,8 @@ def form_features(players: DataFrame, player_matches: DataFrame, as_of: AsOf) ->
         games=Total("games_won + games_lost"),
         upsets=count_where("won AND expected < 0.5"),
         favorite_losses=count_where("NOT won AND expected > 0.5"),
-        won_weight=Total("if(won, weight, 0)"),
-        all_weight=Total("weight"),
+        won_weight=Total("if(won, 1D, 0D)", half_life_days=FORM_HALF_LIFE_DAYS),
+        all_weight=Total("1D", half_life_days=FORM_HALF_LIFE_DAYS),
     ).withColumns(form.result_measures())
     return attach(window_grid(players, "player_id", as_of), key, measured).fillna(0, ["match_count", "wins"]).select(
         *key,
