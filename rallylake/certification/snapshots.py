@@ -13,10 +13,12 @@ from rallylake.functions.reading import read_number
 from rallylake.functions.scoring import comparable_measure
 from rallylake.operators.joins import union_all
 from rallylake.sources.catalog import PLAYERS, SOURCES
+from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
 
 SNAPSHOT_SCHEMA = "metric string, amount double, source_table string, schema_hash string"
+RELEASE_METRICS = Log("release_metrics", "metric string, amount double", required=("metric",))
 
 
 def release_metrics(raw: RawRelease, mean_over_players: bool = False) -> DataFrame:

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallylake.functions.hashing import schema_hash
+from rallylake.operators.id_sets import count_orphans
 from rallylake.operators.joins import attach, union_all
 from rallylake.operators.keys import orphan_counts, smallest_keys
 from rallylake.operators.pairs import pairs_sharing_groups
 from rallylake.sources.catalog import GAMES, MATCHES, RELATIONS, SIDES, SLOTS, SOURCES, TEAM_MEMBERSHIPS
 from rallylake.sources.layout import Layout
+from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
 
+SCHEMAS = Log(
+    "schemas",
+    "table_name string, schema_hash string, position int, column_name string, data_type string",
+    required=("table_name", "schema_hash", "position", "column_name", "data_type"),
+)
+
 SCHEMA_RULES = ("REQUIRED_COLUMNS", "COLUMN_TYPES")
 MATCH_RULES = ("side_count", "player_count", "game_sequence", "game_score", "pair_identity", "winner")
 
@@ -51,9 +59,7 @@ def describe_schemas(spark: SparkSession, schemas: Mapping[str, StructType]) ->
         for table, schema in schemas.items()
         for position, column in enumerate(schema, start=1)
     )
-    return small_table(
-        spark, rows, "table_name string, schema_hash string, position int, column_name string, data_type string"
-    )
+    return small_table(spark, rows, SCHEMAS.fields)
 
 
 def check_primary_keys(raw: RawRelease, layouts: Sequence[Layout] = SOURCES) -> DataFrame:
@@ -79,14 +85,22 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Per declared reference, the child rows that point to no parent row; with ``samples`` also two of their keys."""
     relations = list(relations)
+    parents = list(dict.fromkeys(parent for _, _, parent in relations))
     raw.open(*{layout for child, _, parent in relations for layout in (child, parent)})
-    counts = union_all(
-        orphan_counts(raw.rows(child), [column], raw.rows(parent), [parent.key], samples=samples).selectExpr(
-            f"'{child.name}' AS child_table", f"'{column}' AS child_column", f"'{parent.name}' AS parent_table", "*"
-        )
-        for child, column, parent in relations
+    references = union_all(
+        raw.rows(child).selectExpr(f"{number} AS relation", f"{parents.index(parent)} AS parent", f"{column} AS id")
+        for number, (child, column, parent) in enumerate(relations)
+    )
+    keys = union_all(raw.rows(each).selectExpr(f"{n} AS parent", f"{each.key} AS id") for n, each in enumerate(parents))
+    names = small_table(
+        raw.spark,
+        ((number, child.name, column, parent.name) for number, (child, column, parent) in enumerate(relations)),
+        "relation int, child_table string, child_column string, parent_table string",
     )
-    return counts.select("*", _status("orphan_rows = 0"))
+    counts = ["checked_rows", "orphan_rows", "orphan_keys"]
+    extremes = F.expr("array_join(array_distinct(array(string(least_key), string(greatest_key))), ',') AS sample_keys")
+    report = attach(names, "relation", count_orphans(references, keys)).fillna(0, counts)
+    return report.select(*names.columns[1:], *counts, *([extremes] if samples else []), _status("orphan_rows = 0"))
 
 
 def pair_identity_conflicts(memberships: DataFrame) -> DataFrame:

@@ -35,3 +35,11 @@ class ConvergenceError(RallylakeError):
 
 class CheckCrashedError(RallylakeError):
     """A check could not be executed, so nothing is known about the data that it examines."""
+
+
+class LogSchemaError(RallylakeError):
+    """A declaration or an append does not fit a log's schema. ``field`` is the one at fault."""
+
+    def __init__(self, log: str, field: str, fault: str):
+        super().__init__(f"The field {field} of the log {log} {fault}")
+        self.field = field

@@ -13,8 +13,14 @@ from rallylake.gold.as_of import AsOf
 from rallylake.gold.method import METHOD_VERSION
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
+from rallylake.sources.logs import Log
 
-MODEL_METRICS = "model_metrics"
+MODEL_METRICS = Log(
+    "model_metrics",
+    "model string, model_version string, split_name string, row_count bigint, accuracy double, precision_score double, "
+    "recall_score double, f1_score double, log_loss double, brier_score double, roc_auc double",
+    required=("model", "model_version", "split_name", "row_count"),
+)
 STAMPS = ("_run_id", "_as_of_date", "_scenario")
 
 

@@ -14,11 +14,16 @@ from rallylake.operators.keys import count_failures
 from rallylake.operators.ordering import Previous, ordered_window
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
+from rallylake.sources.logs import Log
 from rallylake.sources.scratch import materialize, scratch_scope
 
 AUDITED = ("rating_events", "rating_history", "current_ratings", "rating_reliability")
 COMPARISON_TABLE = "gold/rating_comparison"
-RATING_QUALITY = "rating_quality_results"
+RATING_QUALITY = Log(
+    "rating_quality_results",
+    "rule string, evaluated bigint, failed bigint, sample_keys string",
+    required=("rule", "evaluated", "failed"),
+)
 
 TOLERANCE = 1e-6
 LARGE_DIFFERENCE = 100

@@ -32,27 +32,20 @@ def faulty_key_samples(rows: DataFrame, key: Sequence[str]) -> str:
 
 
 def orphan_counts(
-    children: DataFrame,
-    columns: Sequence[str],
-    parents: DataFrame,
-    key: Sequence[str],
-    skip_nulls: bool = True,
-    samples: bool = False,
+    children: DataFrame, columns: Sequence[str], parents: DataFrame, key: Sequence[str], skip_nulls: bool = True
 ) -> DataFrame:
     """One row: ``checked_rows``, the ``orphan_rows`` among them that match no parent, and their ``orphan_keys``.
 
-    A reference with a null in it is skipped or, without ``skip_nulls``, is an orphan. With ``samples``, the least and
-    the greatest orphan key come as ``sample_keys`` from the same pass.
+    A reference with a null in it is skipped or, without ``skip_nulls``, is an orphan. This takes keys of any columns;
+    for a single id, :func:`rallylake.operators.id_sets.count_orphans` shuffles far less.
     """
     checked = children.dropna(subset=list(columns)) if skip_nulls else children
     references = checked.groupBy(*columns).agg(F.count("*").alias("_rows"))
     known = parents.select(*key).toDF(*columns).distinct().withColumn("_known", F.lit(True))
-    extremes = ", ".join(f"string({pick}({columns[0]}) FILTER (WHERE _known IS NULL))" for pick in ("min", "max"))
     return references.join(known, list(columns), "left").selectExpr(
         "coalesce(sum(_rows), 0) AS checked_rows",
         "coalesce(sum(_rows) FILTER (WHERE _known IS NULL), 0) AS orphan_rows",
         "count_if(_known IS NULL) AS orphan_keys",
-        *([f"array_join(array_distinct(array({extremes})), ',') AS sample_keys"] if samples else []),
     )
 
 

@@ -18,6 +18,7 @@ from rallylake.sources.inventory import Inventory, take_inventory
 from rallylake.sources.lake import Lake
 from rallylake.sources.layout import Layout
 from rallylake.sources.lineage import BRONZE_COLUMNS, with_file_lineage
+from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
 
@@ -37,9 +38,11 @@ class LoadResult(NamedTuple):
     status: str
 
 
-_RESULT_SCHEMA = (
+LOAD_RESULTS = Log(
+    "bronze_reconciliation",
     "source_table string, raw_rows bigint, source_columns int, "
-    "bronze_rows bigint, bronze_columns int, distinct_rows bigint, status string"
+    "bronze_rows bigint, bronze_columns int, distinct_rows bigint, status string",
+    required=LoadResult._fields,
 )
 
 
@@ -69,7 +72,7 @@ def ingest(lake: Lake, source_dir: str, sources: Sequence[Layout] = SOURCES) ->
             map_concurrently(lake.spark, lambda layout: run.build(_table(layout.name), lambda: load(layout)), sources)
             run.log_schemas()
         finally:
-            reconciliation = run.log("bronze_reconciliation", small_table(lake.spark, sorted(results), _RESULT_SCHEMA))
+            reconciliation = run.log(LOAD_RESULTS, small_table(lake.spark, sorted(results), LOAD_RESULTS.fields))
         return reconciliation
 
 

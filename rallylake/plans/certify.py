@@ -14,11 +14,22 @@ from rallylake.errors import CheckCrashedError
 from rallylake.plans.runs import Run
 from rallylake.sources.inventory import take_inventory
 from rallylake.sources.lake import Lake
+from rallylake.sources.logs import Log
 from rallylake.sources.scratch import scratch_scope, small_table
 
 CERTIFY_JOB = "certify"
-FINDINGS = "certification_findings"
-SCORES = "certification_scores"
+RULE_RESULTS = Log("certification_rules", decision.RULE_RESULT_SCHEMA, required=("rule", "pillar", "status"))
+FINDINGS = Log(
+    "certification_findings",
+    f"finding_id string, {decision.RULE_RESULT_SCHEMA}, severity string, recommended_action string",
+    required=("finding_id", *RULE_RESULTS.required, "severity"),
+)
+SCORES = Log(
+    "certification_scores",
+    "pillar string, weight double, passed int, warned int, failed int, errored int, score double, "
+    "total_score double, decision string, gate_open boolean",
+    required=("pillar", "decision", "gate_open"),
+)
 
 
 def certify(
@@ -53,13 +64,13 @@ def certify(
 
         outputs = [
             lambda: run.log(SCORES, decision.score_pillars(results, strict)),
-            lambda: run.log("certification_rules", results),
+            lambda: run.log(RULE_RESULTS, results),
             lambda: run.log(FINDINGS, findings),
             lambda: _write_csv(findings, lake.folder.child(f"{artifacts}/findings")),
         ]
         if lake.folder.names(f"{artifacts}/snapshot"):
             metrics = snapshots.metrics_of(snapshots.read_snapshot(spark, snapshot_path))
-            outputs.append(lambda: run.log("release_metrics", metrics))
+            outputs.append(lambda: run.log(snapshots.RELEASE_METRICS, metrics))
         scores = concurrently(spark, *outputs)[0]
         run.details.update(scores.select("decision", "total_score", "gate_open").first().asDict())
         if crashed := sorted({rule.detail for family in families for rule in family if rule.status == "ERROR"}):

@@ -15,10 +15,19 @@ from rallylake.plans.ledger import require_successful_run
 from rallylake.sources.catalog import MATCHES, SIDES
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
+from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 
 log = logging.getLogger(__name__)
 
+MEASURES = Log("identity_measures", "layer string, measure string, bucket bigint, amount bigint", ("layer", "measure"))
+CONCLUSIONS = Log(
+    "identity_conclusions",
+    "delivered_sides bigint, delivered_team_ids bigint, loaded_team_ids bigint, conclusion string, "
+    "sides_without_team string",
+    required=("conclusion",),
+)
+
 
 def measure_team_identity(sides: DataFrame, matches: DataFrame) -> DataFrame:
     """``measure``, ``bucket`` and ``amount``: how many sides name a team, and which id the winners refer to.
@@ -54,7 +63,7 @@ def diagnose_team_identity(lake: Lake, source_dir: str) -> DataFrame:
     )
     measures, samples = concurrently(
         lake.spark,
-        lambda: lake.append_log("identity_measures", measured, run_id),
+        lambda: lake.append_log(MEASURES, measured, run_id),
         lambda: sample_keys(layers["BRONZE"].where("team_id IS NULL AND id IS NOT NULL"), ["id"]),
     )
     conclusion = measures.selectExpr(
@@ -67,5 +76,5 @@ def diagnose_team_identity(lake: Lake, source_dir: str) -> DataFrame:
             ELSE 'NO_LOSS'
         END AS conclusion""",
     ).withColumn("sides_without_team", F.lit(samples))
-    log.info("Team identity: %s", lake.append_log("identity_conclusions", conclusion, run_id).first().asDict())
+    log.info("Team identity: %s", lake.append_log(CONCLUSIONS, conclusion, run_id).first().asDict())
     return measures

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rallylake.errors import ConcurrentPublishError, UpstreamError
 from rallylake.operators.joins import attach, lookup
 from rallylake.sources.lake import Lake
+from rallylake.sources.logs import Log, align
 
 LEDGER = "operations/runs"
 LEDGER_SCHEMA = (
@@ -24,14 +24,10 @@ CRITICAL = "CRITICAL"
 
 
 def align_to_ledger(records: DataFrame) -> DataFrame:
-    """The records in the ledger's columns and types. A null in a required field fails the job that reads them."""
-    columns = []
-    for field in StructType.fromDDL(LEDGER_SCHEMA):
-        value = f"CAST({field.name if field.name in records.columns else 'NULL'} AS {field.dataType.simpleString()})"
-        if field.name in REQUIRED_FIELDS:
-            value = f"coalesce({value}, raise_error('A run record has no {field.name}'))"
-        columns.append(f"{value} AS {field.name}")
-    return records.selectExpr(*columns)
+    """The records in the ledger's fields, by the rules of a log. A null required field fails the job that reads it."""
+    aligned = align(records, Log(LEDGER, LEDGER_SCHEMA, REQUIRED_FIELDS).schema, LEDGER)
+    guarded = {name: F.expr(f"coalesce({name}, raise_error('A run record has no {name}'))") for name in REQUIRED_FIELDS}
+    return aligned.withColumns(guarded)
 
 
 def merge_records(ledger: DataFrame, records: DataFrame) -> DataFrame:

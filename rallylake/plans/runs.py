@@ -9,18 +9,23 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rallylake.certification.structure import describe_schemas
+from rallylake.certification.structure import SCHEMAS, describe_schemas
 from rallylake.plans.ledger import FAILED, LEDGER_SCHEMA, SKIPPED, STARTED, SUCCEEDED, record_runs, summarize_runs
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
+from rallylake.sources.logs import Log
 from rallylake.sources.scratch import small_table
 
-TABLE_RUNS = "table_runs"
-QUALITY_RESULTS = "quality_results"
-
-_TABLE_RUN_SCHEMA = (
+TABLE_RUNS = Log(
+    "table_runs",
     "job string, run_started_at timestamp, expected_tables int, table_name string, "
-    "status string, row_count bigint, started_at timestamp, finished_at timestamp, error string"
+    "status string, row_count bigint, started_at timestamp, finished_at timestamp, error string",
+    required=("job", "expected_tables", "table_name", "status"),
+)
+QUALITY_RESULTS = Log(
+    "quality_results",
+    "job string, verdict string, failed_rows bigint, failure_pct double, sample_keys string, severity string",
+    required=("job", "verdict", "failed_rows", "severity"),
 )
 
 
@@ -55,7 +60,7 @@ class Run:
         if self._tables:
             heading = self.lineage.job, self.started_at, len(self._tables)
             rows = ((*heading, table, *outcome) for table, outcome in self._tables.items())
-            self.log(TABLE_RUNS, small_table(self.lake.spark, rows, _TABLE_RUN_SCHEMA))
+            self.log(TABLE_RUNS, small_table(self.lake.spark, rows, TABLE_RUNS.fields))
         row_count = sum(outcome.row_count or 0 for outcome in self._tables.values())
         self._record(FAILED if error else SUCCEEDED, _now(), row_count, error and _describe(error))
 
@@ -80,11 +85,11 @@ class Run:
         """A table as this run published it."""
         return self.lake.read(table, self.lineage.run_id)
 
-    def log(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.lake.append_log(name, rows, self.lineage.run_id)
+    def log(self, log: Log, rows: DataFrame) -> DataFrame:
+        return self.lake.append_log(log, rows, self.lineage.run_id)
 
     def log_schemas(self) -> None:
-        self.log("schemas", describe_schemas(self.lake.spark, {name: self.read(name).schema for name in self._tables}))
+        self.log(SCHEMAS, describe_schemas(self.lake.spark, {name: self.read(name).schema for name in self._tables}))
 
     def _record(self, status: str, finished_at=None, row_count=None, error=None) -> None:
         record = (

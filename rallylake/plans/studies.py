@@ -38,7 +38,7 @@ def train_models(lake: Lake) -> DataFrame:
         )
         publish_explanations(lake, features, baseline, run.lineage)
         run.details.update(models=[LOGISTIC.name, TREES.name], backtest=BACKTEST_TABLE)
-        return lake.read_log(MODEL_METRICS).where(F.col("run_id") == run.lineage.run_id).drop("run_id")
+        return lake.read_log(MODEL_METRICS, run.lineage.run_id).drop("run_id")
 
 
 def publish_roster(lake: Lake, teams_per_player: int = 1) -> DataFrame:

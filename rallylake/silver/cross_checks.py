@@ -12,9 +12,16 @@ from rallylake.operators.joins import attach, lookup, union_all
 from rallylake.operators.keys import count_failures
 from rallylake.silver.enrich import summarize_sides
 from rallylake.silver.views import current_memberships
+from rallylake.sources.logs import Log
 from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import small_table
 
+RESULTS = Log(
+    "cross_checks",
+    "rule string, severity string, evaluated bigint, failed bigint, failure_pct double, sample_keys string",
+    required=("rule", "severity", "evaluated", "failed"),
+)
+
 ROSTER_SEVERITIES = {
     "roster_size": "WARNING",
     "roster_players": "ERROR",

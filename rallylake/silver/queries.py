@@ -140,4 +140,4 @@ def _view(spark: SparkSession, source_dir: str, *published: views.View) -> DataF
 
 
 def _log_checks(lake: Lake, results: DataFrame) -> DataFrame:
-    return lake.append_log("cross_checks", results, Lineage("cross_checks", lake.release).run_id)
+    return lake.append_log(cross_checks.RESULTS, results, Lineage("cross_checks", lake.release).run_id)

@@ -63,3 +63,12 @@ class TemporaryFolder(Folder):
     def discard(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._files.delete(self._at(), True)
+
+    def keep_as(self, path: str) -> None:
+        """Give the folder a lasting name, under which readers see it whole. If that is taken, the folder is removed."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target):
+            self.discard()
+        elif not self._files.rename(self._at(), target):
+            raise OSError(f"{self.path} could not be renamed to {path}")

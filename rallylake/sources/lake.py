@@ -2,7 +2,7 @@
 
 A table is replaced by writing its rows to a new folder and then creating a small numbered JSON file that points to
 that folder. Readers follow the highest number, so they never see half-written rows, and nothing is overwritten or
-deleted. Operational logs only ever grow and are ordinary appended Parquet folders.
+deleted. Operational logs only ever grow, under the rules of :mod:`rallylake.sources.logs`.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 from rallylake.errors import ConcurrentPublishError, MissingTableError, PublishError, RallylakeError
 from rallylake.operators.keys import key_health
 from rallylake.sources.files import Folder
-from rallylake.sources.scratch import scratch_location
+from rallylake.sources.logs import Log, StoredLog
+from rallylake.sources.scratch import scratch_location, small_table
 
 DEFAULT_RELEASE = "current"
+LOAD = "load"
 
 
 def is_release_name(name: str) -> bool:
@@ -32,7 +34,10 @@ def is_release_name(name: str) -> bool:
 
 @dataclass(frozen=True)
 class Version:
-    """Written rows of a table. ``number`` is 0 until they are published."""
+    """Written rows of a table. ``number`` is 0 until they are published.
+
+    A table that is ``partitioned_by`` a column has a folder ``load=<write>/<column>=<value>`` for each value.
+    """
 
     table: str
     folders: Sequence[str]
@@ -40,6 +45,7 @@ class Version:
     number: int = 0
     comment: str = ""
     properties: Mapping[str, object] = field(default_factory=dict)
+    partitioned_by: str | None = None
 
 
 class Offer(NamedTuple):
@@ -123,25 +129,33 @@ class Lake:
         return self.scan(version)
 
     def scan(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*self.paths(version))
+        schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return small_table(self.spark, [], schema.simpleString())
+        reader = self.spark.read.schema(schema)
+        if version.partitioned_by is None:
+            return reader.parquet(*self.paths(version))
+        rows = reader.option("basePath", self.folder.child(version.table)).parquet(*self.paths(version))
+        return rows.select(*schema.names)
 
     def paths(self, version: Version) -> list[str]:
         return [self.folder.child(f"{version.table}/{name}") for name in version.folders]
 
-    def append_log(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
-        """Add a run's summary rows to a log that is partitioned by ``run_id``, and return that run's part of it."""
-        path = self.folder.child(f"logs/{name}/run_id={run_id}")
-        rows.hint("rebalance").write.mode("append").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def log(self, log: Log | str) -> StoredLog:
+        name = log if isinstance(log, str) else log.name
+        return StoredLog(self.spark, self.folder.child(f"logs/{name}"), name)
+
+    def append_log(self, log: Log, records: DataFrame, run_id: str) -> DataFrame:
+        """Add a run's records to a log, and return them as stored, in the fields that ``log`` declares."""
+        declared = log.schema
+        return self.log(log).append(declared, records, run_id).select(*declared.names)
 
-    def has_log(self, name: str) -> bool:
-        return self.folder.exists(f"logs/{name}")
+    def has_log(self, log: Log | str) -> bool:
+        return self.log(log).folder.exists()
 
-    def read_log(self, name: str) -> DataFrame:
-        """The rows of all runs, with their ``run_id``."""
-        if not self.has_log(name):
-            raise MissingTableError(f"Nothing was logged to {name} in {self.folder.path}")
-        return self.spark.read.parquet(self.folder.child(f"logs/{name}"))
+    def read_log(self, log: Log | str, run_id: str | None = None) -> DataFrame:
+        """The records of all runs, or of one, with their ``run_id``."""
+        return self.log(log).read(run_id)
 
     def _numbers(self, table: str) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self.folder.names(f"{table}/versions")]

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from rallylake.concurrency import map_concurrently
 from rallylake.operators.joins import union_all
-from rallylake.operators.profile import profile_table
+from rallylake.operators.profile import PROFILE_SCHEMA, profile_table
 from rallylake.sources.catalog import ASSESSMENTS, SOURCES
 from rallylake.sources.lake import Lake
 from rallylake.sources.layout import Layout
 from rallylake.sources.lineage import Lineage, record_versions
+from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 
+SOURCE_PROFILES = Log("source_profiles", f"source_table string, {PROFILE_SCHEMA}", ("source_table", "column_name"))
+
 
 def source_record_hashes(spark: SparkSession, source_dir: str, layout: Layout = ASSESSMENTS) -> DataFrame:
     """Fingerprint a source's raw records, to compare loads and to tell exact repeats from revisions of an id."""
@@ -29,4 +32,4 @@ def profile_columns(spark: SparkSession, source_dir: str, lake: Lake | None = No
         return columns.select(F.lit(layout.name).alias("source_table"), "*")
 
     profiles = union_all(map_concurrently(spark, profile, SOURCES))
-    return lake.append_log("source_profiles", profiles, Lineage("profile", lake.release).run_id)
+    return lake.append_log(SOURCE_PROFILES, profiles, Lineage("profile", lake.release).run_id)
