@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.certification import fitness, snapshots, structure
+from rallylake.certification import fitness, plausibility, snapshots, structure, turnover
+from rallylake.gold.analytics import Analytics
 from rallylake.sources.catalog import SOURCES, TEAM_MEMBERSHIPS
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
-from rallylake.sources.release import RawRelease
-from rallylake.sources.scratch import scratch_location
+from rallylake.sources.release import CleanRelease, RawRelease
+from rallylake.sources.scratch import scratch_location, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,8 @@ def schema_contract_check(
     """Check columns and types against the agreed schema, log the schemas, and warn where other releases differ."""
     raw, lake = RawRelease.from_folder(spark, source_dir), lake or Lake(spark)
     schemas = {layout.name: rows.schema for layout, rows in zip(SOURCES, raw.open(*SOURCES))}
-    lake.append_log("schemas", structure.describe_schemas(spark, schemas), Lineage("schemas", lake.release).run_id)
+    described = structure.describe_schemas(spark, schemas)
+    lake.append_log(structure.SCHEMAS, described, Lineage("schemas", lake.release).run_id)
     if peer_snapshots:
         peers = snapshots.read_snapshot(spark, *peer_snapshots)
         for row in snapshots.differing_schemas(snapshots.schema_hashes(raw), peers).collect():
@@ -73,6 +75,24 @@ def release_snapshot_metrics(spark: SparkSession, source_dir: str, snapshot_path
     return snapshots.metrics_of(snapshots.write_snapshot(RawRelease.from_folder(spark, source_dir), path))
 
 
+def snapshot_player_turnover(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store a snapshot of each delivery, and estimate from those alone how its players and ratings changed."""
+    store = turnover.snapshot_store(lake or Lake(spark))
+    store.restate(turnover.take_snapshots(turnover.delivered_slots(CleanRelease.from_folder(spark, source_dir))))
+    return turnover.compare_snapshots(store.read())
+
+
+def evidence_plausibility_profile(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Nine measures of whether the matches and players look credible. They are added to the release's metrics."""
+    release, lake = CleanRelease.from_folder(spark, source_dir), lake or Lake(spark)
+    with scratch_scope(spark):
+        played = Analytics(release, wanted=[Analytics.played_matches]).played_matches()
+        measures = plausibility.measure_plausibility(played, *release.tables("matches", "players"))
+        metrics, run_id = measures.withColumnRenamed("observed", "amount"), Lineage("plausibility", lake.release).run_id
+        logged = lake.append_log(plausibility.PLAUSIBILITY_METRICS, metrics, run_id)
+    return logged.selectExpr("metric", "evaluated", "amount AS observed")
+
+
 def release_drift(spark: SparkSession, source_dir: str, prior_snapshot: str | None) -> DataFrame:
     """Compare a delivery with the snapshot of an earlier release; without one, every metric only warns."""
     prior = snapshots.read_snapshot(spark, prior_snapshot) if prior_snapshot else None
