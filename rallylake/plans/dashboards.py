@@ -1,26 +1,125 @@
-"""Views that serve the latest successful gold run to selectors."""
+"""Views that serve the latest successful gold run to selectors.
+
+They are written as SQL so that the catalog can store them. In a query, ``{name}`` stands for an earlier view, for a
+product as that run published it, or for one of the parts that several views share.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rallylake.concurrency import map_concurrently, once
-from rallylake.gold.as_of import CAREER, career_with_recent
+from rallylake.functions.reading import quoted
+from rallylake.gold.as_of import CAREER, RECENT
 from rallylake.gold.player_scores import TOP_LIST
-from rallylake.gold.products import PUBLISHABLE, read_product
-from rallylake.gold.resolution import PAIR
-from rallylake.operators.joins import attach, lookup
+from rallylake.gold.products import PUBLISHABLE, STAMPS
 from rallylake.plans.gold import GOLD_JOB
 from rallylake.plans.ledger import require_successful_run
 from rallylake.plans.runs import QUALITY_RESULTS
-from rallylake.plans.silver import silver_release
+from rallylake.silver.entities import PLAYERS
 from rallylake.sources.lake import Lake
-
-
-def serve_selection(lake: Lake) -> DataFrame:
-    """Publish all views, and read the selection overview with its confidence measures from them."""
-    views = Dashboards(lake).publish()
+from rallylake.sources.metastore import Namespace
+
+_PARTS = {
+    # Restating the key gives these rows a shuffle of their own, without which a hot player could not be split.
+    "ranked_players": """
+        SELECT coalesce(player_id, 0) AS player_id, name, player_rank AS national_rank, reliability
+        FROM {players}
+        LEFT JOIN (SELECT * FROM {national_rankings} WHERE ranking_group = 'OVERALL_CURRENT') USING (player_id)
+        LEFT JOIN {rating_reliability} USING (player_id)
+    """,
+    "lineups": """
+        SELECT team_id, player_one, player_two,
+            concat_ws(' / ', coalesce(one.name, string(player_one)), coalesce(two.name, string(player_two)))
+                AS player_names,
+            one.national_rank AS player_one_rank, two.national_rank AS player_two_rank,
+            least(one.reliability, two.reliability) AS lowest_reliability
+        FROM {team_eligibility}
+        LEFT JOIN {ranked_players} one ON one.player_id = player_one
+        LEFT JOIN {ranked_players} two ON two.player_id = player_two
+    """,
+    "team_careers": f"""
+        SELECT * EXCEPT (evidence_window) FROM {{team_form_features}} WHERE evidence_window = '{CAREER}'
+    """,
+}
+
+VIEWS = {
+    "selection_overview": (
+        "Every recommended team with its seat, its players and their ranks, its strengths and its risks",
+        """
+        SELECT team_id, country, category, status, team_rank, final_score, player_names, player_one_rank,
+            player_two_rank, confidence_band, strengths, key_risks
+        FROM {team_recommendations}
+        LEFT JOIN {lineups} USING (team_id)
+        LEFT JOIN (SELECT team_id, confidence_band FROM {recommendation_explanations}) USING (team_id)
+        LEFT JOIN (SELECT team_id, strengths, top_risks AS key_risks FROM {team_scorecards}) USING (team_id)
+        """,
+    ),
+    "recommendation_confidence": (
+        "How much evidence each recommendation rests on, and how many of the pair's sides no team got credit for",
+        """
+        WITH unresolved AS (
+            SELECT player_one, player_two, count(*) AS sides
+            FROM {match_sides}
+            SEMI JOIN (SELECT side_id FROM {resolve_side_teams} WHERE resolved_team_id IS NULL) USING (side_id)
+            GROUP BY player_one, player_two
+        )
+        SELECT team_id, stability, match_count, lowest_reliability, coalesce(sides, 0) AS unresolved_sides
+        FROM {recommendation_explanations}
+        LEFT JOIN {lineups} USING (team_id)
+        LEFT JOIN {team_careers} USING (team_id)
+        LEFT JOIN unresolved USING (player_one, player_two)
+        """,
+    ),
+    "player_profiles": (
+        "Every player with both ratings, national rank, scores, volume, form, and trust in the data",
+        f"""
+        SELECT *
+        FROM {{ranked_players}}
+        LEFT JOIN (SELECT player_id, rating, source_rating, match_count FROM {{current_ratings}}) USING (player_id)
+        LEFT JOIN (SELECT * EXCEPT (confidence) FROM {{player_scorecards}}) USING (player_id)
+        LEFT JOIN (
+            SELECT player_id, max(win_rate) FILTER (WHERE evidence_window = '{CAREER}') AS win_rate,
+                max(match_count) FILTER (WHERE evidence_window = '{RECENT}') AS recent_match_count,
+                max(win_rate) FILTER (WHERE evidence_window = '{RECENT}') AS recent_win_rate,
+                max(above_expectation) FILTER (WHERE evidence_window = '{CAREER}') AS above_expectation
+            FROM {{player_form_features}}
+            GROUP BY player_id
+        ) USING (player_id)
+        LEFT JOIN (
+            SELECT player_id, score AS confidence, band AS confidence_band, limitations FROM {{player_data_confidence}}
+        ) USING (player_id)
+        """,
+    ),
+    "team_profiles": (
+        "Every living team with its players, performance, continuity, consistency, components and sensitivity",
+        """
+        SELECT *
+        FROM {team_scorecards}
+        LEFT JOIN {lineups} USING (team_id)
+        LEFT JOIN {team_careers} USING (team_id)
+        LEFT JOIN (SELECT team_id, synergy, idle_days FROM {partnership_effectiveness}) USING (team_id)
+        LEFT JOIN (SELECT * EXCEPT (confidence) FROM {team_score_components}) USING (team_id)
+        LEFT JOIN (
+            SELECT team_id, min(scenario_rank) AS best_scenario_rank, max(scenario_rank) AS worst_scenario_rank,
+                max(stability) AS stability
+            FROM {selection_sensitivity}
+            GROUP BY team_id
+        ) USING (team_id)
+        """,
+    ),
+    "top_players": ("The best of each country", f"SELECT * FROM {{player_profiles}} WHERE national_rank <= {TOP_LIST}"),
+    "development_candidates": ("Players on the rise", "SELECT * FROM {player_profiles} WHERE development_candidate"),
+    "primary_teams": ("The first choices", "SELECT * FROM {selection_overview} WHERE status = 'PRIMARY'"),
+    "alternate_teams": ("The reserves", "SELECT * FROM {selection_overview} WHERE status = 'ALTERNATE'"),
+    "model_performance": ("How well the delivered ratings predict matches", "SELECT * FROM {model_metrics}"),
+    "quality_results": ("What the gold run, and the silver run under it, found", "SELECT * FROM {findings}"),
+}
+
+
+def serve_selection(lake: Lake, database: str | None = None) -> DataFrame:
+    """Publish all views in the catalog, and read the selection overview with its confidence measures from them."""
+    views = Dashboards(lake).publish(Namespace(lake, database))
     overview = lake.spark.table(views["selection_overview"])
     return overview.join(lake.spark.table(views["recommendation_confidence"]), "team_id")
 
@@ -31,132 +130,29 @@ class Dashboards:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.run = require_successful_run(lake, GOLD_JOB)
-
-    def publish(self) -> dict[str, str]:
-        """Make every view available to SQL in this session, and return the name ``<release>_<view>`` of each."""
-        views = (
-            self.selection_overview,
-            self.recommendation_confidence,
-            self.player_profiles,
-            self.team_profiles,
-            self.top_players,
-            self.development_candidates,
-            self.primary_teams,
-            self.alternate_teams,
-            self.model_performance,
-            self.quality_results,
-        )
-        names = {view.__name__: f"`{self.lake.release}_{view.__name__}`" for view in views}
-        map_concurrently(self.lake.spark, lambda view: view().createOrReplaceTempView(names[view.__name__]), views)
-        return names
-
-    @once
-    def selection_overview(self) -> DataFrame:
-        """Every recommended team with its seat, its players and their ranks, its strengths and its risks."""
-        teams = attach(
-            self._product("team_recommendations"),
-            "team_id",
-            self._lineups(),
-            self._product("recommendation_explanations").select("team_id", "confidence_band"),
-            self._product("team_scorecards").selectExpr("team_id", "strengths", "top_risks AS key_risks"),
-        )
-        standing = "team_id", "country", "category", "status", "team_rank", "final_score"
-        players = "player_names", "player_one_rank", "player_two_rank"
-        return teams.select(*standing, *players, "confidence_band", "strengths", "key_risks")
-
-    def recommendation_confidence(self) -> DataFrame:
-        """How much evidence each recommendation rests on, and how many of the pair's sides no team got credit for."""
-        teamless = self._product("resolve_side_teams").where("resolved_team_id IS NULL")
-        unresolved = self._product("match_sides").join(teamless, "side_id", "left_semi").groupBy(*PAIR).count()
-        teams = attach(
-            self._product("recommendation_explanations"),
-            "team_id",
-            self._lineups(),
-            self._career("team_form_features").select("team_id", "match_count"),
-        )
-        return lookup(teams, unresolved, PAIR).selectExpr(
-            "team_id", "stability", "match_count", "lowest_reliability", "coalesce(count, 0) AS unresolved_sides"
-        )
-
-    @once
-    def player_profiles(self) -> DataFrame:
-        """Every player with both ratings, national rank, scores, volume, form, and trust in the data."""
-        form = career_with_recent(self._product("player_form_features"), ["player_id"])
-        return attach(
-            self._players(),
-            "player_id",
-            self._product("current_ratings").select("player_id", "rating", "source_rating", "match_count"),
-            self._product("player_scorecards").drop("confidence"),
-            form.select("player_id", "win_rate", "recent_match_count", "recent_win_rate", "above_expectation"),
-            self._product("player_data_confidence").selectExpr(
-                "player_id", "score AS confidence", "band AS confidence_band", "limitations"
-            ),
-        )
-
-    def team_profiles(self) -> DataFrame:
-        """Every living team with its players, performance, continuity, consistency, components and sensitivity."""
-        sensitivity = self._product("selection_sensitivity").groupBy("team_id").agg(
-            F.min("scenario_rank").alias("best_scenario_rank"),
-            F.max("scenario_rank").alias("worst_scenario_rank"),
-            F.max("stability").alias("stability"),
-        )
-        return attach(
-            self._product("team_scorecards"),
-            "team_id",
-            self._lineups(),
-            self._career("team_form_features"),
-            self._product("partnership_effectiveness").select("team_id", "synergy", "idle_days"),
-            self._product("team_score_components").drop("confidence"),
-            sensitivity,
-        )
-
-    def top_players(self) -> DataFrame:
-        return self.player_profiles().where(F.col("national_rank") <= TOP_LIST)
-
-    def development_candidates(self) -> DataFrame:
-        return self.player_profiles().where("development_candidate")
-
-    def primary_teams(self) -> DataFrame:
-        return self.selection_overview().where("status = 'PRIMARY'")
-
-    def alternate_teams(self) -> DataFrame:
-        return self.selection_overview().where("status = 'ALTERNATE'")
-
-    def model_performance(self) -> DataFrame:
-        return self._product("model_metrics")
-
-    def quality_results(self) -> DataFrame:
-        """What the run, and the silver run under it, found."""
-        runs = self.run.run_id, self.run.upstream_run_id
-        return self.lake.read_log(QUALITY_RESULTS).where(F.col("run_id").isin(*runs))
-
-    def _product(self, name: str) -> DataFrame:
-        return read_product(self.lake, PUBLISHABLE[name], self.run.run_id)
-
-    def _career(self, name: str) -> DataFrame:
-        return self._product(name).where(F.col("evidence_window") == CAREER).drop("evidence_window")
-
-    @once
-    def _players(self) -> DataFrame:
-        ranks = self._product("national_rankings").where("ranking_group = 'OVERALL_CURRENT'")
-        return attach(
-            silver_release(self.lake, self.run.upstream_run_id).table("players").select("player_id", "name"),
-            "player_id",
-            ranks.selectExpr("player_id", "player_rank AS national_rank"),
-            self._product("rating_reliability").select("player_id", "reliability"),
-        )
-
-    @once
-    def _lineups(self) -> DataFrame:
-        teams = self._product("team_eligibility")
-        for player, seat in zip(PAIR, ("one", "two")):
-            teams = lookup(teams, self._players().selectExpr(f"player_id AS {player}", f"struct(*) AS {seat}"), player)
-        names = "coalesce(one.name, string(player_one)), coalesce(two.name, string(player_two))"
-        return teams.selectExpr(
-            "team_id",
-            *PAIR,
-            f"concat_ws(' / ', {names}) AS player_names",
-            "one.national_rank AS player_one_rank",
-            "two.national_rank AS player_two_rank",
-            "least(one.reliability, two.reliability) AS lowest_reliability",
-        )
+        self._published: dict[str, str] = {}
+
+    def publish(self, namespace: Namespace) -> dict[str, str]:
+        """Replace every view in the catalog, and return the full name of each."""
+        for name, (comment, query) in VIEWS.items():
+            resolved = query.format_map(self)
+            self._published[name] = namespace.replace_view(name, resolved, comment, run_id=self.run.run_id)
+        return dict(self._published)
+
+    def __getitem__(self, name: str) -> str:
+        """The SQL that a name in braces stands for."""
+        if name in VIEWS:
+            return self._published[name]
+        if name in _PARTS:
+            return f"({_PARTS[name].format_map(self)})"
+        if name == "findings":
+            return f"({self.lake.log(QUALITY_RESULTS).query(self.run.run_id, self.run.upstream_run_id)})"
+        if name == "players":
+            return self._stored(PLAYERS.silver_table, self.run.upstream_run_id)
+        return self._stored(PUBLISHABLE[name].table, self.run.run_id)
+
+    def _stored(self, table: str, run_id: str) -> str:
+        version = self.lake.version(table, run_id)
+        columns = (quoted(name) for name in StructType.fromJson(version.schema).names if name not in STAMPS)
+        (path,) = self.lake.paths(version)
+        return f"(SELECT {', '.join(columns)} FROM parquet.{quoted(path)})"

@@ -7,11 +7,11 @@ are already stored, use the functions of the other modules in this package, or t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rallylake.plans.audits import audit_gold, audit_silver
 from rallylake.plans.bronze import ingest
 from rallylake.plans.certify import FINDINGS, certify
+from rallylake.plans.compare import compare_with_month_before
 from rallylake.plans.dashboards import serve_selection
 from rallylake.plans.diagnose import diagnose_team_identity
 from rallylake.plans.drill import rehearse_crashed_check, rehearse_recovery
@@ -19,10 +19,13 @@ from rallylake.plans.gold import build_gold
 from rallylake.plans.ledger import require_successful_run
 from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.refresh import refresh
+from rallylake.plans.release_catalog import measure_silver_objects, publish_silver
 from rallylake.plans.runs import QUALITY_RESULTS
 from rallylake.plans.silver import SILVER_JOB, build_silver, explain_rejects
+from rallylake.silver.catalog_views import MATCH_RESULTS
 from rallylake.sources.catalog import SIDES
 from rallylake.sources.lake import DEFAULT_RELEASE, Lake
+from rallylake.sources.metastore import Namespace
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import scratch_location
 
@@ -65,7 +68,7 @@ def reject_rule_summary(
 ) -> DataFrame:
     """Build silver, and summarize its quarantines by entity and reason."""
     lake = _with_silver(spark, source_dir, output_dir, release)
-    logged = lake.read_log(QUALITY_RESULTS).where(F.col("run_id") == require_successful_run(lake, SILVER_JOB).run_id)
+    logged = lake.read_log(QUALITY_RESULTS, require_successful_run(lake, SILVER_JOB).run_id)
     return logged.drop("severity", "run_id")
 
 
@@ -83,6 +86,27 @@ def audit_silver_layer(
     return audit_silver(_with_silver(spark, source_dir, output_dir, release))
 
 
+def publish_release_catalog(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Build silver, publish it in the catalog and replace that publication, then measure it from a fresh session."""
+    namespace = Namespace(_with_silver(spark, source_dir, output_dir, release))
+    for _ in ("publication", "replacement"):
+        publish_silver(namespace)
+    return spark.createDataFrame(measure_silver_objects(spark.newSession(), namespace.database).toArrow())
+
+
+def stored_match_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = "matches"
+) -> DataFrame:
+    """Store the accepted matches, sides and games in the same buckets, and join them there without a shuffle."""
+    lake, entities = Lake(spark, output_dir, release), ["regions", "batches", "matches", "match_sides", "match_games"]
+    build_silver(lake, RawRelease.from_folder(spark, source_dir), entities)
+    namespace = Namespace(lake)
+    publish_silver(namespace, entities, [MATCH_RESULTS])
+    return spark.table(namespace.name_of(MATCH_RESULTS.name))
+
+
 def build_gold_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:
@@ -90,6 +114,13 @@ def build_gold_layer(
     return build_gold(_with_silver(spark, source_dir, output_dir, release))
 
 
+def compare_gold_runs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
+) -> DataFrame:
+    """Build silver, then gold without and with the latest month's matches, and show what that month changed."""
+    return compare_with_month_before(_with_silver(spark, source_dir, output_dir, release))
+
+
 def audit_gold_layer(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, release: str = DEFAULT_RELEASE
 ) -> DataFrame:

@@ -1,41 +1,144 @@
-"""Making published tables visible to SQL users through Spark's catalog."""
+"""Making published tables and views available to other sessions through Spark's catalog.
+
+Every table is external: it points to files in the lake, so no catalog command can remove data. A replacement is
+created, described and analysed under a name of its own, and takes over the table's name only when it is complete.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rallylake.concurrency import map_concurrently
+from rallylake.errors import PublishError
 from rallylake.functions.reading import quoted, text_literal
-from rallylake.sources.lake import Lake
+from rallylake.sources.lake import Lake, Version
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "models", "operations")
+ROWS_PER_BUCKET = 4_000_000
+
+_LEAST_BUCKETS = 8
+_CROWDED_BUCKET = 4
+_ORIGIN = "lake_version"
+
+
+class Buckets(NamedTuple):
+    """Tables that have the same ``count`` of buckets on their join key join and group on it without a shuffle."""
+
+    key: str
+    count: int
+    rows_per_bucket: int = ROWS_PER_BUCKET
+
+    @staticmethod
+    def needed_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+        """A power of two, so that the counts of a smaller and a larger release divide each other."""
+        return max(_LEAST_BUCKETS, 1 << (max(rows - 1, 0) // rows_per_bucket).bit_length())
 
 
-def register_tables(lake: Lake, database: str, layers: Sequence[str] = LAYERS) -> list[str]:
-    """Point ``<database>.<layer>_<table>`` at the latest version of every table, with its comment and properties.
+class Namespace:
+    """The catalog database of one release, by default ``release_<name>``.
 
-    Each name is a view on that version's folder, so registering again switches readers over in one step and no
-    catalog command can remove data. Returns the names.
+    With ``keep_current``, a table that already shows the given version of the lake's table is left alone.
     """
-    spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    names = []
-    for layer in layers:
-        for table in lake.folder.names(layer):
-            version = lake.version(f"{layer}/{table}")
-            if version is None:
-                continue
-            (path,) = lake.paths(version)
-            columns = ", ".join(map(quoted, StructType.fromJson(version.schema).names))
-            properties = ", ".join(
-                f"{text_literal(name)} = {text_literal(value if isinstance(value, str) else json.dumps(value))}"
-                for name, value in {**version.properties, "version": version.number}.items()
-            )
-            names.append(f"{quoted(database)}.{layer}_{table}")
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {names[-1]} COMMENT {text_literal(version.comment)} "
-                f"TBLPROPERTIES ({properties}) AS SELECT {columns} FROM parquet.{quoted(path)}"
-            )
-    return names
+
+    def __init__(self, lake: Lake, database: str | None = None, keep_current: bool = False):
+        self.lake, self.spark, self.keep_current = lake, lake.spark, keep_current
+        self.database = database or f"release_{lake.release}"
+        location = text_literal(lake.folder.child("catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
+
+    def name_of(self, name: str) -> str:
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def replace_table(
+        self, name: str, version: Version, keys: Sequence[str] = (), buckets: Buckets | None = None, **properties
+    ) -> None:
+        """Publish a version with its comment, properties, size and row count, and the statistics of its ``keys``.
+
+        Without ``buckets`` no row is copied. They are also left out where one would be crowded by a hot key: a bucket
+        is read by a single task, whereas adaptive execution can split a shuffle.
+        """
+        origin = f"{self.lake.folder.child(version.table)}@{version.number}"
+        before = describe(self.spark, self.name_of(name))
+        if before and before["type"] == "MANAGED":
+            raise PublishError(f"{self.name_of(name)} is a managed table, which would lose its data if replaced")
+        if before and self.keep_current and before.get("table_properties", {}).get(_ORIGIN) == origin:
+            return
+
+        staged = self.name_of(f"{name}_{uuid.uuid4().hex}")
+        described = {"comment": version.comment, **version.properties, **properties, _ORIGIN: origin}
+        try:
+            if buckets and not self._is_crowded(version, buckets):
+                self._copy_in_buckets(staged, name, version, buckets)
+            else:
+                self._attach(staged, version)
+            self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({_assignments(described)})")
+            columns = f"FOR COLUMNS {', '.join(map(quoted, keys))}" if keys else ""
+            self.spark.sql(f"ANALYZE TABLE {staged} COMPUTE STATISTICS {columns}")
+            if before:
+                self.spark.sql(f"DROP {'VIEW' if before['type'] == 'VIEW' else 'TABLE'} {self.name_of(name)}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name_of(name)}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+
+    def replace_view(self, name: str, query: str, comment: str = "", **properties) -> str:
+        """Store a view's definition in the catalog, where it outlives the session. Returns its full name."""
+        assignments = _assignments({"release": self.lake.release, **properties})
+        described = f"COMMENT {text_literal(comment)} TBLPROPERTIES ({assignments})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} {described} AS {query}")
+        return self.name_of(name)
+
+    def _attach(self, staged: str, version: Version) -> None:
+        fields = StructType.fromJson(version.schema)
+        columns = ", ".join(f"{quoted(item.name)} {item.dataType.simpleString()}" for item in fields)
+        create, paths = f"CREATE TABLE {staged} ({columns}) USING parquet", self.lake.paths(version)
+        if version.partitioned_by is None:
+            (path,) = paths
+            self.spark.sql(f"{create} LOCATION {text_literal(path)}")
+            return
+        column, root = quoted(version.partitioned_by), self.lake.folder.child(version.table)
+        self.spark.sql(f"{create} PARTITIONED BY ({column}) LOCATION {text_literal(root)}")
+        values = {text_literal(path.rpartition("=")[2]): text_literal(path) for path in paths}
+        if partitions := " ".join(f"PARTITION ({column} = {value}) LOCATION {at}" for value, at in values.items()):
+            self.spark.sql(f"ALTER TABLE {staged} ADD {partitions}")
+
+    def _copy_in_buckets(self, staged: str, name: str, version: Version, buckets: Buckets) -> None:
+        # Gathering each bucket first gives it one file, instead of one per task.
+        rows = self.lake.scan(version).withColumn("_bucket", _bucket_of(buckets)).hint("rebalance", "_bucket")
+        writer = rows.drop("_bucket").write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
+        writer.saveAsTable(staged, "parquet", path=self.lake.folder.child(f"catalog/{name}/rows-{uuid.uuid4().hex}"))
+
+    def _is_crowded(self, version: Version, buckets: Buckets) -> bool:
+        sizes = self.lake.scan(version).groupBy(_bucket_of(buckets)).count()
+        return not sizes.where(F.col("count") > _CROWDED_BUCKET * buckets.rows_per_bucket).isEmpty()
+
+
+def describe(spark: SparkSession, name: str) -> dict | None:
+    """What the catalog holds about a table or view: ``type``, ``comment``, ``table_properties``, ``statistics``."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
+def register_tables(lake: Lake, database: str | None = None, layers: Sequence[str] = LAYERS) -> list[str]:
+    """Make ``<database>.<layer>_<table>`` show the latest version of every table. Returns the names."""
+    namespace = Namespace(lake, database, keep_current=True)
+    latest = (lake.version(f"{layer}/{table}") for layer in layers for table in lake.folder.names(layer))
+    versions = {version.table.replace("/", "_"): version for version in latest if version}
+    map_concurrently(lake.spark, lambda name: namespace.replace_table(name, versions[name]), versions)
+    return list(map(namespace.name_of, versions))
+
+
+def _bucket_of(buckets: Buckets) -> Column:
+    return F.pmod(F.hash(buckets.key), F.lit(buckets.count))
+
+
+def _assignments(properties: Mapping[str, object]) -> str:
+    texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in properties.items()}
+    return ", ".join(f"{text_literal(name)} = {text_literal(text)}" for name, text in texts.items())
