@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rallylake.certification.queries import evidence_plausibility_profile
 from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import PROFILES
+from rallylake.certification.turnover import compare_snapshots, snapshot_store
 from rallylake.errors import RallylakeError
 from rallylake.gold.method import SCENARIOS, Method
 from rallylake.gold.rating_audit import audit_ratings
@@ -19,18 +21,21 @@ from rallylake.gold.selection import UNSEATED
 from rallylake.plans.audits import audit_gold, audit_silver
 from rallylake.plans.bronze import ingest
 from rallylake.plans.certify import certify
+from rallylake.plans.compare import compare_runs, compare_with_month_before
 from rallylake.plans.dashboards import serve_selection
+from rallylake.plans.deliveries import apply_delivery
 from rallylake.plans.diagnose import diagnose_team_identity
 from rallylake.plans.gold import build_gold, published_products, verify_gold
 from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.refresh import refresh
+from rallylake.plans.release_catalog import measure_silver_objects, publish_catalog
 from rallylake.plans.runs import run_statuses
 from rallylake.plans.silver import build_silver, summarize_rules
 from rallylake.plans.studies import publish_monthly_scorecards, publish_roster, train_models
 from rallylake.session import build_session
 from rallylake.sources.inventory import check_inventory
 from rallylake.sources.lake import DEFAULT_RELEASE, Lake
-from rallylake.sources.metastore import register_tables
+from rallylake.sources.release import CleanRelease
 
 log = logging.getLogger("rallylake")
 
@@ -40,12 +45,13 @@ _SHOWN_ROWS = 200
 _OPTIONS = {
     "--output": {"required": True, "help": "folder or URI that holds the tables of all releases"},
     "--release": {"default": DEFAULT_RELEASE, "help": "name of the release (default: %(default)s)"},
-    "--database": {"help": "afterwards, register the release's tables in this catalog database"},
+    "--database": {"help": "afterwards, publish the release's tables and views in this catalog database"},
     "--source": {"required": True, "help": "folder with the delivered Parquet files"},
     "--as-of": {"type": date.fromisoformat, "help": "leave out matches after this day"},
     "--scenario": {"choices": SCENARIOS, "default": Method().scenario, "help": "weights of the team components"},
     "--details": {"action": "store_true", "help": "also publish the workings behind the scores"},
     "--teams-per-player": {"type": int, "default": 1, "help": "how many seated teams one player may be in"},
+    "--earlier-run": {"help": "id of a gold run; by default one is built without the latest month"},
     "--profile": {"choices": PROFILES, "default": "development", "help": "which thresholds apply"},
     "--source-snapshot": {"help": "the sender's own snapshot of this release"},
     "--prior-snapshot": {"help": "snapshot of the release before"},
@@ -92,13 +98,37 @@ def _roster(lake: Lake, given: Namespace) -> DataFrame:
 
 
 def _selection(lake: Lake, given: Namespace) -> DataFrame:
-    return serve_selection(lake).where(f"status <> '{UNSEATED}'")
+    return serve_selection(lake, given.database).where(f"status <> '{UNSEATED}'")
 
 
 def _replay(lake: Lake, given: Namespace) -> DataFrame:
     return publish_monthly_scorecards(lake, Method(given.scenario))
 
 
+def _reconcile(lake: Lake, given: Namespace) -> DataFrame:
+    return reconcile_stored_layers(lake, given.database)
+
+
+def _catalog(lake: Lake, given: Namespace) -> DataFrame:
+    return measure_silver_objects(lake.spark.newSession(), publish_catalog(lake, given.database).database)
+
+
+def _compare(lake: Lake, given: Namespace) -> DataFrame:
+    return compare_runs(lake, given.earlier_run) if given.earlier_run else compare_with_month_before(lake)
+
+
+def _deliver(lake: Lake, given: Namespace) -> DataFrame:
+    return apply_delivery(lake, CleanRelease.from_folder(lake.spark, given.source))
+
+
+def _turnover(lake: Lake, given: Namespace) -> DataFrame:
+    return compare_snapshots(snapshot_store(lake).read())
+
+
+def _plausibility(lake: Lake, given: Namespace) -> DataFrame:
+    return evidence_plausibility_profile(lake.spark, given.source, lake)
+
+
 JOBS = {
     "inventory": Job("check a delivery's files", _inventory, ("--source",), "status NOT IN ('OK', 'UNEXPECTED')"),
     "certify": Job("judge a delivery and apply the gate", _certify, ("--source", *_RULE_OPTIONS), "NOT gate_open"),
@@ -106,12 +136,17 @@ JOBS = {
     "silver": Job("conform the loaded tables", lambda lake, _: build_silver(lake)),
     "gold": Job("build the analytical products", _gold, _GOLD_OPTIONS),
     "refresh": Job("run bronze, silver and gold", _refresh, ("--source", *_GOLD_OPTIONS)),
+    "catalog": Job("publish the tables and views in Spark's catalog", _catalog),
+    "deliver": Job("add the latest delivery to the monthly facts, ratings and snapshots", _deliver, ("--source",)),
+    "turnover": Job("compare the deliveries' snapshots", _turnover),
+    "compare": Job("compare the latest gold run with an earlier one", _compare, ("--earlier-run",)),
+    "plausibility": Job("measure whether a delivery looks credible", _plausibility, ("--source",)),
     "audit-silver": Job("audit the silver tables", lambda lake, _: audit_silver(lake), fails_when="finding = 'ERROR'"),
     "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR' OR stale"),
     "audit-ratings": Job("check the ratings", lambda lake, _: audit_ratings(lake), fails_when="faulty_events > 0"),
     "verify-gold": Job("judge the stored products", lambda lake, _: verify_gold(lake, published_products(lake))),
     "rejects": Job("sum the quarantined rows per rule", lambda lake, _: summarize_rules(lake)),
-    "reconcile": Job("follow the delivered rows through all layers", lambda lake, _: reconcile_stored_layers(lake)),
+    "reconcile": Job("follow the delivered rows through all layers", _reconcile),
     "selection": Job("show the seated teams with their risks", _selection),
     "models": Job("train and backtest the outcome models", lambda lake, _: train_models(lake)),
     "roster": Job("fill all seats within a player limit", _roster, ("--teams-per-player",), "NOT roster_complete"),
@@ -130,11 +165,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         lake = Lake(build_session(), given.output, given.release)
         summary = job.run(lake, given)
+        if given.database:
+            publish_catalog(lake, given.database)
     except RallylakeError as error:
         log.error("%s", error)
         return JOB_FAILED
-    if given.database:
-        register_tables(lake, given.database)
     summary.orderBy(*summary.columns).show(_SHOWN_ROWS, truncate=False)
     return 0 if summary.where(job.fails_when).isEmpty() else CHECK_FAILED
 

@@ -7,14 +7,28 @@ repeated keys, and return the published rows. To build several products, use one
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallylake.gold import hindsight, monitoring, predictions, rating_audit, registry, resolution, roster
+from rallylake.gold import (
+    deliveries,
+    facts,
+    hindsight,
+    monitoring,
+    predictions,
+    rating_audit,
+    ratings,
+    registry,
+    resolution,
+    roster,
+)
 from rallylake.gold.analytics import Analytics, View
 from rallylake.gold.as_of import AsOf
 from rallylake.gold.products import PUBLISHABLE, Product, log_model_metrics, publish_product, read_product
+from rallylake.gold.rerating import RatingStore
+from rallylake.operators.joins import attach
 from rallylake.sources.lake import Lake
 from rallylake.sources.lineage import Lineage
 from rallylake.sources.release import CleanRelease
@@ -239,6 +253,31 @@ def status_aware_scorecard_replay(spark: SparkSession, source_dir: str) -> DataF
     return hindsight.replay_scorecards(release, hindsight.month_ends(release), status_history=True)
 
 
+def rerate_late_delivery(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the ratings from before the latest delivery, apply it, and show every rating that it affected."""
+    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), wanted=[Analytics.foursomes])
+    matches = ratings.in_play_order(analytics.foursomes(), analytics.release.table("batches"))
+    earlier, delivered = deliveries.split_latest_delivery(matches, analytics.release)
+    store = RatingStore(lake or Lake(spark))
+    with scratch_scope(spark):
+        store.apply(earlier)
+    return store.apply(delivered)
+
+
+def restate_monthly_facts(
+    spark: SparkSession, source_dir: str, lake: Lake | None = None, days_back: int = 90
+) -> DataFrame:
+    """Store the match sides by month, add the latest delivery, and read them as of some days before the last match."""
+    analytics = Analytics(CleanRelease.from_folder(spark, source_dir), wanted=[Analytics.lineups])
+    played, as_of = analytics.get_all(Analytics.played_matches, Analytics.as_of)
+    earlier, delivered = map(facts.match_sides, deliveries.split_latest_delivery(played, analytics.release))
+    store = deliveries.side_store(lake or Lake(spark))
+    store.restate(earlier)
+    months = deliveries.restate_sides(store, delivered)
+    cutoff = date.fromordinal(max((as_of.day or date.min).toordinal() - days_back, 1))
+    return attach(months, deliveries.MONTH, deliveries.monthly_totals(store, cutoff)).fillna(0)
+
+
 def approx_rating_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated monthly quantiles of the delivered player ratings."""
     return monitoring.rating_quantiles(monitoring.dated_slots(CleanRelease.from_folder(spark, source_dir)))

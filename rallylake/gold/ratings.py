@@ -22,10 +22,15 @@ def foursomes(played: DataFrame) -> DataFrame:
     return played.selectExpr("match_id", "match_date", "batch_id", "winner", players)
 
 
+def in_play_order(matches: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add the ``batch_sequence`` that orders the matches of one day."""
+    sequences = batches.selectExpr("id AS batch_id", "batch_sequence")
+    return lookup(matches, sequences, "batch_id").fillna(0, ["batch_sequence"])
+
+
 def rate_matches(matches: DataFrame, batches: DataFrame, rules: RatingRules) -> DataFrame:
     """Replay the foursomes by date and, within a day, in the order of their delivery."""
-    sequenced = lookup(matches, batches.selectExpr("id AS batch_id", "batch_sequence"), "batch_id")
-    return replay_matches(sequenced.fillna(0, ["batch_sequence"]), rules)
+    return replay_matches(in_play_order(matches, batches), rules)
 
 
 def rating_events(rated: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ work is cut, the result is the same as that of one sequential pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,27 +30,64 @@ from rallylake.sources.files import Folder
 from rallylake.sources.scratch import materialize, scratch_location, small_table
 
 PLAY_ORDER = ["match_date", "batch_sequence", "batch_id", "match_id"]
+MATCH_COLUMNS = [*PLAY_ORDER, "winner", "players"]
+MATCH_SCHEMA = "match_date date, batch_sequence int, batch_id long, match_id long, winner int, players array<long>"
 
 # A group is cut into at most this many parts at a time. The range of step numbers allows twenty such cuts in a row.
 _CUTS = 8
 _STEP_RANGE = _CUTS**20
-_MATCH_COLUMNS = [*PLAY_ORDER, "winner", "players"]
-_STANDING_SCHEMA = "group long, player_id long, rating double, match_count long"
-_MATCH_SCHEMA = "match_date date, batch_sequence int, batch_id long, match_id long, winner int, players array<long>"
+_STANDING_SCHEMA = "player_id long, rating double, match_count long"
 _RATED_SCHEMA = (
-    f"{_MATCH_SCHEMA}, expected double, k_factor double, "
+    f"{MATCH_SCHEMA}, expected double, k_factor double, "
     "pre_ratings array<double>, post_ratings array<double>, match_counts array<long>"
 )
 
 
+class Sweep(NamedTuple):
+    """A pass over matches in the order of play, in which each player carries a state.
+
+    For each ``group``, the ``task`` first gets a row per player who arrives with a state, and then the ``columns`` of
+    its matches. ``states_after`` takes the task's results of a step to the states that its players leave with.
+    """
+
+    columns: Sequence[str]
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    result_schema: str
+    states_after: Callable[[DataFrame], DataFrame]
+    state_schema: str
+
+
 def replay_matches(matches: DataFrame, rules: RatingRules) -> DataFrame:
     """Rate matches given by the :data:`PLAY_ORDER` columns, a ``winner`` and four distinct ``players``, side 1 first.
 
     Adds side 1's ``expected`` result, the ``k_factor``, and per player the ``pre_ratings``, the ``post_ratings`` and
     the ``match_counts`` including this match.
     """
-    spark = matches.sparkSession
-    grouped, steps = plan_steps(matches, rules.matches_per_task)
+    return replay_planned(*plan_steps(matches, rules.matches_per_task), rules)
+
+
+def replay_planned(
+    grouped: DataFrame, steps: Sequence[int], rules: RatingRules, standings: DataFrame | None = None
+) -> DataFrame:
+    """Rate matches that have their steps and groups. Players resume from their ``standings``, or else are new."""
+    sweep = Sweep(MATCH_COLUMNS, _replay_task(rules), _RATED_SCHEMA, final_standings, _STANDING_SCHEMA)
+    return run_steps(grouped, steps, sweep, standings)
+
+
+def final_standings(rated: DataFrame) -> DataFrame:
+    """Each player's ``rating`` and ``match_count`` after the last of these rated matches."""
+    results = rated.selectExpr("inline(arrays_zip(players, post_ratings, match_counts)) AS (player_id, after, played)")
+    return results.groupBy("player_id").agg(
+        F.max_by("after", "played").alias("rating"), F.max("played").alias("match_count")
+    )
+
+
+def run_steps(grouped: DataFrame, steps: Sequence[int], sweep: Sweep, opening: DataFrame | None = None) -> DataFrame:
+    """Run a sweep step by step, from the players' ``opening`` states if they have any, and return all its results.
+
+    A state is addressed to the step and group in which its player plays next, so no step reads idle players.
+    """
+    spark = grouped.sparkSession
     folder = Folder(spark, scratch_location(spark, "ratings"))
     routes = materialize(_routes(grouped), "rating-routes", partition_by="step") if len(steps) > 1 else None
 
@@ -55,14 +95,23 @@ def replay_matches(matches: DataFrame, rules: RatingRules) -> DataFrame:
         paths = [folder.child(name) for name in names if folder.exists(name)]
         return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
+    def hand_over(states: DataFrame, addresses: DataFrame) -> None:
+        addressed = states.join(addresses.drop("step"), "player_id").hint("rebalance", "next_step")
+        addressed.write.partitionBy("next_step").mode("append").parquet(folder.child("states"))
+
+    if opening is not None:
+        debuts = _visits(grouped).groupBy("player_id")
+        hand_over(opening, debuts.agg(F.min("step").alias("next_step"), F.min_by("group", "step").alias("group")))
     for step in steps:
         is_due = F.col("step") == step
-        standings = read(_STANDING_SCHEMA, f"standings/next_step={step}")
-        _replay_step(grouped.where(is_due), standings, rules).write.parquet(folder.child(f"step-{step}"))
+        states = read(f"group long, {sweep.state_schema}", f"states/next_step={step}")
+        rows = grouped.where(is_due).select("group", *sweep.columns).unionByName(states, allowMissingColumns=True)
+        # States have no date, and so sort before the matches of their group.
+        ordered = rows.repartition("group").sortWithinPartitions("group", *PLAY_ORDER)
+        ordered.mapInArrow(sweep.task, sweep.result_schema).write.parquet(folder.child(f"step-{step}"))
         if step != steps[-1]:
-            handed_over = _hand_over(read(_RATED_SCHEMA, f"step-{step}"), routes.where(is_due))
-            handed_over.write.partitionBy("next_step").mode("append").parquet(folder.child("standings"))
-    return read(_RATED_SCHEMA, *(f"step-{step}" for step in steps))
+            hand_over(sweep.states_after(read(sweep.result_schema, f"step-{step}")), routes.where(is_due))
+    return read(sweep.result_schema, *(f"step-{step}" for step in steps))
 
 
 def linked_players(matches: DataFrame) -> DataFrame:
@@ -101,28 +150,15 @@ def _with_groups(matches: DataFrame) -> DataFrame:
     return lookup(keyed, linked_players(matches), ["player_id", "step"], "inner").drop("player_id")
 
 
+def _visits(grouped: DataFrame) -> DataFrame:
+    return grouped.select("step", "group", F.explode("players").alias("player_id"))
+
+
 def _routes(grouped: DataFrame) -> DataFrame:
     """For each player and step, the step and group in which they play next."""
-    visits = grouped.select("step", "group", F.explode("players").alias("player_id")).distinct()
     career = Window.partitionBy("player_id").orderBy("step")
-    onward = visits.withColumns({"next_step": F.lead("step").over(career), "group": F.lead("group").over(career)})
-    return onward.where("next_step IS NOT NULL")
-
-
-def _hand_over(rated: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each player's standing after a step, addressed to where they play next. No step reads idle players."""
-    results = rated.selectExpr("inline(arrays_zip(players, post_ratings, match_counts)) AS (player_id, after, played)")
-    standings = results.groupBy("player_id").agg(
-        F.max_by("after", "played").alias("rating"), F.max("played").alias("match_count")
-    )
-    return standings.join(routes.drop("step"), "player_id").hint("rebalance", "next_step")
-
-
-def _replay_step(due: DataFrame, standings: DataFrame, rules: RatingRules) -> DataFrame:
-    """Send each group to one task: first the standings of its players, which have no date, then its matches."""
-    rows = due.select("group", *_MATCH_COLUMNS).unionByName(standings, allowMissingColumns=True)
-    ordered = rows.repartition("group").sortWithinPartitions("group", *PLAY_ORDER)
-    return ordered.mapInArrow(_replay_task(rules), _RATED_SCHEMA)
+    following = {"next_step": F.lead("step").over(career), "group": F.lead("group").over(career)}
+    return _visits(grouped).distinct().withColumns(following).where("next_step IS NOT NULL")
 
 
 def _replay_task(rules: RatingRules):
@@ -184,7 +220,7 @@ def _replay_task(rules: RatingRules):
             standings.update(zip(players.tolist(), zip(ratings.tolist(), counts.tolist())))
             yield pa.RecordBatch.from_pydict(
                 {
-                    **{name: matches[name] for name in _MATCH_COLUMNS},
+                    **{name: matches[name] for name in MATCH_COLUMNS},
                     "expected": chances,
                     "k_factor": factors,
                     "pre_ratings": per_player(before),

@@ -233,7 +233,7 @@ def test_every_delivered_row_has_one_outcome(spark, refreshed_copy, messy_dir):
     assert {("TEAM", "NO_COHORT"), ("TEAM", "NOT_LIVING"), ("SLOT", "EXACT_DUPLICATE")} <= set(outcomes)
     sides = sum(count for (entity, _), count in outcomes.items() if entity == "SIDE")
     assert sides == pq.read_metadata(f"{messy_dir}/match_teams.parquet").num_rows
-    assert spark.table("autumn_layer_reconciliation").count() == len(outcomes)
+    assert spark.newSession().table("release_autumn.layer_reconciliation").count() == len(outcomes)
 
 
 def test_dashboards_serve_the_successful_run_only(spark, refreshed_copy, seated, messy_dir):
@@ -252,8 +252,31 @@ def test_dashboards_serve_the_successful_run_only(spark, refreshed_copy, seated,
         assert (row["status"], row["player_names"]) == (team["status"], " / ".join(names[player] for player in pair))
         assert [row["player_one_rank"], row["player_two_rank"]] == [ranks[player] for player in pair]
         assert row["lowest_reliability"] == pytest.approx(min(reliability[player] for player in pair))
+
+    def per_team(statement, name, **conditions):
+        rows = stated(messy_dir, statement, accepted_only=True)
+        return {row["team_id"]: row[name] for row in rows if conditions.items() <= row.items()}
+
+    stability = per_team("explanation_facts", "stability")
+    match_count = per_team("team_form_features", "match_count", evidence_window="career")
+    one, two = (per_team("team_eligibility", player) for player in ("player_one", "player_two"))
+    sides = stated(messy_dir, "resolved_sides", accepted_only=True)
+    unresolved = Counter((row["player_one"], row["player_two"]) for row in sides if row["resolved_team_id"] is None)
+    risks = lake.read("gold/scorecard_risks").where("entity_type = 'TEAM'").orderBy("risk_number").collect()
+    for team, row in served.items():
+        assert row["key_risks"] == ",".join(risk.risk for risk in risks if risk.entity_id == team)
+        assert (row["stability"], row["match_count"]) == (pytest.approx(stability[team]), match_count[team])
+        assert row["unresolved_sides"] == unresolved[one[team], two[team]]
     for view in ("team_profiles", "top_players", "primary_teams", "model_performance", "quality_results"):
-        assert spark.table(f"autumn_{view}").first()
+        assert spark.newSession().table(f"release_autumn.{view}").first()
+
+
+def test_a_database_gets_every_table_and_view_for_other_sessions(spark, refreshed_copy, tmp_path, seated):
+    assert cli.main(["status", "--output", str(tmp_path / "copy"), "--release", "autumn", "--database", "fall"]) == 0
+    other = spark.newSession()
+    assert other.table("fall.primary_teams").count() == sum(row["status"] == "PRIMARY" for row in seated)
+    assert other.table("fall.match_results").count() == other.table("fall.silver_matches").count() > 0
+    assert other.catalog.getTable("fall.gold_match_sides").tableType == "EXTERNAL"
 
 
 def test_the_rating_audit_finds_a_changed_event(refreshed_copy):
