@@ -1,7 +1,7 @@
 """How delivered values are tidied and read.
 
 *Tidying* removes differences that carry no meaning: padding, the case of codes, NaN. *Reading* turns tidied text into
-a date, number or listed code, and gives null for text in any other form instead of failing the job.
+a date, instant, number, exact decimal or listed code, and gives null for text in any other form instead of failing.
 
 These functions take and return SQL text, so that a whole table is tidied or read by one ``selectExpr`` and the same
 expressions can be used in conform rules.
@@ -17,6 +17,8 @@ Domain = Mapping[str, tuple[str, ...]]
 
 _DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER_FORM = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
+_OFFSET = r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)"
+_TIME_FORM = rf"\A.{{10}}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{{1,6}})?{_OFFSET}?\z"
 
 
 def quoted(column: str) -> str:
@@ -66,7 +68,49 @@ def read_month(value: str) -> str:
 
 def read_number(value: str) -> str:
     """A plain decimal number: no exponent, plus sign or thousands separator."""
-    return f"if({value} RLIKE r'{_NUMBER_FORM}', try_cast({value} AS double), NULL)"
+    return f"if({is_number(value)}, try_cast({value} AS double), NULL)"
+
+
+def is_number(value: str) -> str:
+    return f"({value} RLIKE r'{_NUMBER_FORM}')"
+
+
+def overflows(number: str, precision: int, scale: int) -> str:
+    """Whether a number has more whole digits than a decimal type holds. Leading zeros do not count."""
+    return rf"({number} RLIKE r'\A-?0*[1-9][0-9]{{{precision - scale}}}')"
+
+
+def loses_digits(number: str, scale: int) -> str:
+    """Whether a number has a digit other than zero beyond ``scale`` decimals."""
+    return rf"({number} RLIKE r'\.[0-9]{{{scale}}}0*+[1-9]')"
+
+
+def read_decimal(value: str, precision: int, scale: int) -> str:
+    """A plain number as an exact decimal; null if it does not fit, where a cast would round."""
+    fits = f"{is_number(value)} AND NOT {loses_digits(value, scale)}"
+    digits = rf"regexp_extract({value}, r'\A[^.]*(?:\.[0-9]{{0,{scale}}})?', 0)"
+    return f"if({fits}, try_cast({digits} AS decimal({precision}, {scale})), NULL)"
+
+
+def is_timestamp(value: str) -> str:
+    """A real day, ``T`` or a space, ``HH:mm:ss``, up to six decimals, and maybe ``Z`` or an offset like ``-03:30``."""
+    return f"nvl2({value}, {value} RLIKE r'{_TIME_FORM}' AND {read_date(f'left({value}, 10)')} IS NOT NULL, NULL)"
+
+
+def is_skipped_time(timestamp: str, zone: str) -> str:
+    """Whether a timestamp without an offset names a time that the zone's clocks jumped over."""
+    local, zone = f"try_cast({timestamp} AS timestamp_ntz)", text_literal(zone)
+    there_and_back = f"convert_timezone('UTC', {zone}, convert_timezone({zone}, 'UTC', {local}))"
+    return f"(NOT {_has_offset(timestamp)} AND {there_and_back} <> {local})"
+
+
+def read_instant(value: str, zone: str) -> str:
+    """The instant of a timestamp, which is meant in ``zone`` unless it has an offset. The session's zone has no say.
+
+    A time that occurred twice is the earlier instant, and one that never occurred is null.
+    """
+    zoned = f"if({_has_offset(value)}, {value}, concat({value}, ' ', {text_literal(zone)}))"
+    return f"if({is_timestamp(value)} AND NOT {is_skipped_time(value, zone)}, try_cast({zoned} AS timestamp_ltz), NULL)"
 
 
 def read_code(value: str, domain: Domain) -> str:
@@ -76,3 +120,7 @@ def read_code(value: str, domain: Domain) -> str:
         for code, synonyms in domain.items()
     )
     return f"CASE {' '.join(branches)} END"
+
+
+def _has_offset(timestamp: str) -> str:
+    return rf"({timestamp} RLIKE r'{_OFFSET}\z')"
