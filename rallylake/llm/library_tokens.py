@@ -7,15 +7,17 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
-import regex
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from rallylake.llm.bpe import byte_letters
 from rallylake.llm.word_memo import encode_by_words, new_memo
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # A common normaliser. On Latin-1 words all that it does is to lower their case.
 _LOWER_CASING = [
     {"type": "NFC"},
@@ -27,6 +29,8 @@ _LATIN_1_BYTES = bytes([*b"\t\n\r", *range(0x20, 0x7F), *range(0x80, 0xC0), 0xC3
 
 def library_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Array]:
     """A task function from non-null texts to their ids, without added tokens, as little-endian 32-bit numbers."""
+    from tokenizers import Tokenizer
+
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -71,6 +75,8 @@ def _piece_pattern(spec: dict) -> str | None:
 
 def _encode_by_pieces(tokenizer: Tokenizer, pattern: str, memo: dict, words: list[bytes]) -> Iterator[bytes]:
     """Hand the pieces of Latin-1 words straight to the library's model; its normaliser costs three times as much."""
+    import regex
+
     added = {token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()}
     plain = bytes(byte for byte in _LATIN_1_BYTES if byte not in added)
     pieces_of, tokenize, letters = regex.compile(pattern).findall, tokenizer.model.tokenize, byte_letters()
