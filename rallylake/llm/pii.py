@@ -4,81 +4,97 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import logging
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.llm.pii_entities import GIVEN_NAMES, KINDS, WORD_END, Kind, has_mention, mention_pattern, scramble
+from rallylake.llm.pii_entities import KINDS, Kind, has_mention, mention_pattern, scramble
+from rallylake.llm.pii_names import GIVEN_NAMES, own_names_pattern
 from rallylake.llm.workspace import Workspace, workspace
 from rallylake.operators.joins import lookup, union_all
 from rallylake.sources.scratch import small_table
 
-_ATTEMPTS_AVOIDING_REAL_VALUES = 4
-_ATTEMPTS_KEEPING_LENGTH = 8
+log = logging.getLogger(__name__)
+
+# A format counts as used up for an entity when this many draws in a row are all taken.
+_DRAWS_BEFORE_LENGTHENING = 256
 
 
 def replace_personal_data(
-    docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = None
+    docs: DataFrame,
+    key: str,
+    text_column: str = "text",
+    count_column: str | None = None,
+    lengthened_column: str | None = None,
 ) -> DataFrame:
     """Rewrite the text of every row, and with ``count_column`` add or replace the number of replaced mentions.
 
-    E-mail addresses, phone, card and social security numbers, IP addresses, credentials and names are detected
-    (:mod:`pii_entities`). A name is a listed given name or a title with the capitalised word after it; within that
-    document its parts are then also replaced where they stand alone.
+    E-mail addresses, phone, card, account and social security numbers, IP addresses and credentials are detected by
+    :mod:`pii_entities`, and names by :mod:`pii_names`. Within a document, the parts of a name are also replaced where
+    they stand alone.
 
     A surrogate keeps the kind, format and script of its entity, and the gender of a name. Throughout the table one
-    entity has one surrogate, however it is spaced or cased, and two entities never share one. Surrogates follow from
-    ``key`` by HMAC-SHA256, so a run can be repeated. Keep the key secret, and the query plans that hold it.
+    entity has one surrogate, however it is spaced or cased, two entities never share one, and none but a common given
+    name is another entity's real value. If a format has no free value left, surrogates get longer: that is logged, and
+    ``lengthened_column`` counts those mentions. Surrogates follow from ``key`` by HMAC-SHA256, so a run can be
+    repeated. Keep the key secret, and the query plans that hold it.
 
     Every row is returned with all its columns, repeated or not; no id is needed. A null text stays null, a text without
-    mentions is untouched and never shuffled, and an empty table stays empty.
+    mentions is untouched and never shuffled, and an empty table stays empty. Texts and secrets of any length are
+    rewritten whole.
     """
     if not key:
         raise ValueError("Surrogates need a key.")
-    docs = docs.drop(count_column) if count_column else docs
+    counts = {name: tally for name, tally in ((count_column, "replaced"), (lengthened_column, "lengthened")) if name}
+    docs = docs.drop(*counts) if counts else docs
     affected = has_mention(F.col(text_column))
 
     with workspace(docs.sparkSession) as work:
         rows = work.store(_split_at_mentions(docs.where(affected), text_column), "affected")
-        mentions = work.store(_parse(rows.selectExpr("number", "posexplode(mentions) AS (place, mention)")), "mentions")
-        surrogates = assign_surrogates(work, mentions.select("kind", "entity").distinct(), key)
-        replacements = (
-            lookup(mentions, surrogates, ["entity", "kind"], "inner")
-            .groupBy("number")
-            .agg(F.sort_array(F.collect_list(F.struct("place", _render().alias("text"))))["text"].alias("new"))
+        mentions = _parse(rows.selectExpr("number", "posexplode_outer(mentions) AS (place, mention)"))
+        mentions = work.store(mentions, "mentions")
+        surrogates = assign_surrogates(work, mentions.where("confirmed").select("kind", "entity").distinct(), key)
+        replacements = lookup(mentions, surrogates, ["entity", "kind"]).groupBy("number").agg(
+            F.sort_array(F.collect_list(F.struct("place", _render().alias("text"))))["text"].alias("new"),
+            F.count("surrogate").cast("int").alias("replaced"),
+            F.count_if(F.col("extra") > 0).cast("int").alias("lengthened"),
         )
         woven = _interleave(F.col("gaps"), F.col("new"))
         columns = [(woven if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns]
-        counts = [F.size("new").alias(count_column)] if count_column else []
-        rewritten = work.keep(rows.join(replacements, "number").select(*columns, *counts), "rewritten")
+        columns += [F.col(tally).alias(name) for name, tally in counts.items()]
+        rewritten = work.keep(rows.join(replacements, "number").select(*columns), "rewritten")
 
-    untouched = docs.where(~affected)
-    return (untouched.withColumn(count_column, F.lit(0)) if count_column else untouched).union(rewritten)
+    return docs.where(~affected).withColumns(dict.fromkeys(counts, F.lit(0))).union(rewritten)
 
 
 def assign_surrogates(work: Workspace, entities: DataFrame, key: str) -> DataFrame:
-    """Give each distinct ``kind`` and ``entity`` a ``surrogate`` of its own.
+    """Give each distinct ``kind`` and ``entity`` a ``surrogate`` of its own, which is ``extra`` characters longer.
 
     A draw is rejected if it is a real value of the table or is taken, and of entities with the same draw one wins; the
-    rest draw again. If a format is nearly used up, later draws may equal another real value, and at last they get
-    longer, so every entity is served. Given names move one step along a keyed cycle through their list.
+    rest draw again, many values at a time. Given names move one step along a keyed cycle through their list.
     """
     real = work.store(entities.where("kind != 'given_name'"), "entities")
-    waiting, assigned = real, [_given_name_cycle(work, key)]
-    drawn_kinds = tuple(kind for kind in KINDS if kind.surrogate)
-    drawn = _by_kind(lambda kind: kind.surrogate(F.col("entity"), F.col("seed")), drawn_kinds)
+    waiting, assigned = real.withColumn("extra", F.lit(0)), [_given_name_cycle(work, key)]
     for attempt in count():
-        taken = [table.select("kind", "surrogate") for table in assigned]
-        if attempt < _ATTEMPTS_AVOIDING_REAL_VALUES:
-            taken.append(real.selectExpr("kind", "entity AS surrogate"))
-        draws = _draw(waiting, drawn, key, attempt).where("surrogate != entity")
+        taken = [table.select("kind", "surrogate") for table in (real.toDF("kind", "surrogate"), *assigned)]
+        draws = _draw(waiting, key, attempt, _DRAWS_BEFORE_LENGTHENING if attempt else 1)
         free = draws.join(union_all(taken), ["kind", "surrogate"], "left_anti")
-        assigned.append(work.store(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")), "assigned"))
-        waiting = work.store(waiting.join(assigned[-1], ["kind", "entity"], "left_anti"), "waiting")
-        if waiting.isEmpty():
+        claims = free.groupBy(*waiting.columns).agg(F.min_by("surrogate", "draw").alias("surrogate"))
+        claims = work.store(claims, "claims")
+        winners = claims.groupBy("kind", "surrogate").agg(F.min(F.struct("entity", "extra")).alias("winner"))
+        assigned.append(work.store(winners.select("kind", "surrogate", "winner.*"), "assigned"))
+
+        losers = waiting.join(assigned[-1], ["kind", "entity"], "left_anti").join(claims, waiting.columns, "left")
+        extra = f"extra + int(surrogate IS NULL AND {attempt} > 0) AS extra"
+        waiting = work.store(losers.selectExpr("kind", "entity", extra), "waiting")
+        entities_left, lengthened = waiting.agg(F.count("*"), F.count_if(F.col("extra") > 0)).first()
+        if not entities_left:
             return union_all(assigned)
+        if lengthened:
+            log.warning("The formats of %d entities are used up, so their surrogates get longer.", lengthened)
 
 
 def keyed_digest(key: str, message: Column) -> Column:
@@ -92,14 +108,11 @@ def keyed_digest(key: str, message: Column) -> Column:
 def _split_at_mentions(docs: DataFrame, text_column: str) -> DataFrame:
     """Number the rows and cut their texts into ``mentions`` and the ``gaps`` around them."""
     head, tail = mention_pattern(also="\0").split("\0")
-    name = "|".join(kind.value for kind in KINDS if kind.name.endswith("_name"))
-    found = F.regexp_extract_all(text_column, F.lit(mention_pattern()), 0)
-    names = F.array_join(F.array_distinct(F.filter(found, lambda mention: mention.rlike(f"^(?:{name})$"))), "|")
-    standing_alone = F.concat(F.lit("|(?:"), F.nullif(names, F.lit("")), F.lit(f"){WORD_END}"))
+    names = F.concat(F.lit("|"), own_names_pattern(text_column))
     rows = docs.select(
         F.struct("*").withField(text_column, F.lit("")).alias("row"),
         F.col(text_column).alias("text"),
-        F.concat_ws("", F.lit(head), standing_alone, F.lit(tail)).alias("pattern"),
+        F.concat_ws("", F.lit(head), names, F.lit(tail)).alias("pattern"),
     )
     return rows.selectExpr(
         "monotonically_increasing_id() AS number",
@@ -114,43 +127,56 @@ def _by_kind(value: Callable[[Kind], Column], kinds: tuple[Kind, ...] = KINDS) -
 
 
 def _parse(mentions: DataFrame) -> DataFrame:
-    """Add the ``kind``, the ``prefix`` that stays, the ``value`` as written and the ``entity`` that it spells."""
+    """Add the ``kind``, the ``prefix`` that stays, the ``value`` as written and the ``entity`` that it spells.
+
+    An entity is replaced everywhere if one of its mentions is ``confirmed``.
+    """
     mention, value = F.col("mention"), F.col("value")
-    kind = F.coalesce(*(F.when(mention.rlike(f"^{kind.mention}$"), kind.name) for kind in KINDS))
-    spellings = {"exact": value, "case": F.lower(value), "digits": F.regexp_replace(value, "[^0-9]", "")}
+    kind = F.coalesce(*(F.when(mention.rlike(rf"^{kind.mention}\z"), kind.name) for kind in KINDS))
+    spellings = {
+        "exact": value,
+        "case": F.lower(value),
+        "name": F.when(value == F.upper(value), F.initcap(value)).otherwise(value),
+        "digits": F.regexp_replace(value, "[^0-9A-Z]", ""),
+    }
+    doubtful = tuple(kind for kind in KINDS if kind.confirmed)
+    confirmed = _by_kind(lambda kind: kind.confirmed(F.col("entity"), F.col("prefix")), doubtful)
     return (
         mentions.withColumn("kind", kind)
         .withColumn("prefix", _by_kind(lambda kind: F.regexp_extract(mention, f"^({kind.prefix})(?:{kind.value})$", 1)))
         .withColumn("value", F.substr(mention, F.length("prefix") + 1))
         .withColumn("entity", _by_kind(lambda kind: spellings[kind.spelling]))
+        .withColumn("confirmed", F.coalesce(confirmed, F.isnotnull("kind")))
     )
 
 
 def _render() -> Column:
-    """A surrogate, written the way in which this mention wrote its entity."""
+    """A surrogate, written the way in which this mention wrote its entity; without one, the mention as it is."""
     value, surrogate = F.col("value"), F.col("surrogate")
-    spellings = {
-        "exact": surrogate,
-        "case": F.when(value == F.upper(value), F.upper(surrogate)).otherwise(surrogate),
-        "digits": _interleave(F.split(value, "[0-9]"), F.split(surrogate, "")),
-    }
-    return F.concat("prefix", _by_kind(lambda kind: spellings[kind.spelling]))
+    cased = F.when(value == F.upper(value), F.upper(surrogate)).otherwise(surrogate)
+    spaced = _interleave(F.split(value, "[0-9A-Z]"), F.split(surrogate, ""))
+    spellings = {"exact": surrogate, "case": cased, "name": cased, "digits": spaced}
+    written = F.concat("prefix", _by_kind(lambda kind: spellings[kind.spelling]))
+    return F.when(surrogate.isNull(), F.col("mention")).otherwise(written)
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
-def _draw(entities: DataFrame, drawn: Column, key: str, attempt: int) -> DataFrame:
-    seeded = entities.withColumn("seed", keyed_digest(key, F.concat_ws(":", F.lit(attempt), "kind", "entity")))
-    if (extra := attempt - _ATTEMPTS_KEEPING_LENGTH + 1) > 0:
-        drawn = F.concat(drawn, scramble(F.repeat(F.right("entity", F.lit(1)), extra), F.reverse("seed")))
-    return seeded.select("kind", "entity", drawn.alias("surrogate"))
+def _draw(entities: DataFrame, key: str, attempt: int, draws: int) -> DataFrame:
+    numbered = entities.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    seeded = numbered.withColumn("seed", keyed_digest(key, F.concat_ws(":", F.lit(attempt), "draw", "kind", "entity")))
+    drawn_kinds = tuple(kind for kind in KINDS if kind.surrogate)
+    drawn = _by_kind(lambda kind: kind.surrogate(F.col("entity"), F.col("seed")), drawn_kinds)
+    last_letter = F.regexp_extract(F.reverse("entity"), r"[\p{L}0-9]", 0)
+    addition = scramble(F.repeat(last_letter, F.col("extra")), F.reverse("seed"))
+    return seeded.select(*numbered.columns, F.concat(drawn, addition).alias("surrogate"))
 
 
 def _given_name_cycle(work: Workspace, key: str) -> DataFrame:
     steps = []
     for names in GIVEN_NAMES.values():
         cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        steps += [("given_name", name, following) for name, following in zip(cycle, cycle[1:] + cycle[:1])]
-    return small_table(work.spark, steps, "kind string, entity string, surrogate string")
+        steps += [("given_name", name, following, 0) for name, following in zip(cycle, cycle[1:] + cycle[:1])]
+    return small_table(work.spark, steps, "kind string, entity string, surrogate string, extra int")

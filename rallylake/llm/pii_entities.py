@@ -8,21 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. A name is only ever replaced by another from its own list.
-GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
-    "Jennifer Julia Laura Linda Lucía Maria Marie Mary Olivia Petra Sarah Sophie Susan".split(),
-    ("Latin", "male"): "Andreas Antonio Bob Carlos Daniel David Hans Jacques James Javier John José Juan Klaus Luis "
-    "Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William".split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("Greek", "female"): "Αγγελική Βασιλική Ελένη Κατερίνα Μαρία Σοφία".split(),
-    ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
-}
-
-# Titles before a family name, and the endings of family names that show gender.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
-_GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ova eva ska ov ev ski ου ος ης ας".split()
+from rallylake.llm.pii_names import GIVEN_NAME, NAME, NAME_PART
+
+# The endings of names that show gender.
+_GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский а я ova eva ska ov ev ski a o ου ος ης ας α η ة".split()
 
 # Letters are replaced within their class: a pattern for the lower-case letter, and the letters to choose from.
 _LETTER_CLASSES = (
@@ -33,32 +22,32 @@ _LETTER_CLASSES = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхш"),
     ("[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνξπρτφχ"),
+    (r"\p{IsHan}", "安波超成春东芳飞峰刚光国海红华辉佳建杰静娟军兰磊丽亮林玲龙梅敏明娜宁平强青涛文霞新秀燕阳英勇宇玉云志"),
+    (r"[\p{IsArabic}&&\p{L}]", "بتجحدرزسشصطعفقكلمنهوي"),
     (r"\p{L}", "bcdfghjklmnpqrstvwxz"),
 )
 _HEX_CLASSES = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
+_SECRET_CLASSES = (*_LETTER_CLASSES, ("[!#$%&*?@^~]", "!#$%&*?@^~"))
 
 _CASED = r"\p{Lu}\p{Ll}"
 _WORD_START = rf"(?<![{_CASED}0-9])"
-WORD_END = r"(?![\p{L}0-9])"
 _NOT_DECIMALS = r"(?<![0-9][.,])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
-_ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_FAMILY_NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-_AFTER_NAME_OR_TITLE = (
-    rf"(?=\p{{Lu}})(?:(?<=\p{{Ll}} )(?<={_WORD_START}(?:{_ANY_GIVEN_NAME}|{'|'.join(_TITLES)}) )"
-    rf"|(?<={_WORD_START}(?=\p{{Lu}})(?:{'|'.join(title for title in _TITLES if len(title) <= 4)})\. ))"
-)
 _KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk_live_")
-_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
+_SECRET_LABEL = r"""(?i:password|passwd|passphrase|secret|token|api[_-]?key)["']? {0,3}[:=] {0,3}+["']?+"""
+_CARD_LABEL = r"(?i:card|visa|mastercard|amex)(?i: number| no\.?)?:? "
+# The first digits and the lengths of the major networks' card numbers.
+_ISSUED_CARD = "^(?:4[0-9]{12}(?:[0-9]{3}){0,2}|(?:2[2-7]|5[1-5])[0-9]{14}|3[0-9]{13,15}|6[0245][0-9]{14,17})$"
 
 
 @dataclass(frozen=True)
 class Kind:
     """A mention is a ``prefix`` that stays and a ``value`` that is replaced, where ``before`` and ``after`` hold.
 
-    ``spelling`` tells which mentions are one entity: those with the same ``digits``, those equal but for ``case``, or
-    only ``exact`` ones. ``surrogate`` makes a stand-in from an entity and a secret seed.
+    ``spelling`` tells which mentions are one entity: those with the same ``digits`` and capitals, those equal but for
+    ``case``, a ``name`` and its form in capitals, or only ``exact`` ones. ``surrogate`` makes a stand-in from an entity
+    and a secret seed. Where a pattern is not evidence enough, ``confirmed`` judges the entity and its prefix.
     """
 
     name: str
@@ -68,6 +57,7 @@ class Kind:
     prefix: str = ""
     before: str = ""
     after: str = "(?![0-9])"
+    confirmed: Callable[[Column, Column], Column] | None = None
 
     @property
     def mention(self) -> str:
@@ -100,7 +90,7 @@ def _scramble_before(ending: str) -> Callable[[Column, Column], Column]:
 
 def _code(value: Column, seed: Column) -> Column:
     hexadecimal = value.rlike("^[0-9A-Fa-f:-]+$")
-    return F.when(hexadecimal, scramble(value, seed, _HEX_CLASSES)).otherwise(scramble(value, seed))
+    return F.when(hexadecimal, scramble(value, seed, _HEX_CLASSES)).otherwise(scramble(value, seed, _SECRET_CLASSES))
 
 
 def _ip_address(value: Column, seed: Column) -> Column:
@@ -114,31 +104,85 @@ def _ip_address(value: Column, seed: Column) -> Column:
 def _card_number(value: Column, seed: Column) -> Column:
     """Keep the first digit, which names the network, and end in a valid Luhn check digit."""
     body = F.concat(F.left(value, F.lit(1)), scramble(F.substr(value, F.lit(2), F.length(value) - 2), seed))
+    return F.concat(body, _luhn_digit(body))
+
+
+def _luhn_digit(body: Column) -> Column:
     doubled = F.transform(F.split(F.reverse(body), ""), lambda digit, place: digit.cast("int") * (2 - place % 2))
     total = F.aggregate(doubled, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.pmod(-total, F.lit(10)).cast("string")
+
+
+def _is_card(digits: Column, prefix: Column) -> Column:
+    checked = digits.endswith(_luhn_digit(F.left(digits, F.length(digits) - 1)))
+    return (prefix != "") | (digits.rlike(_ISSUED_CARD) & checked)
+
+
+def _iban(value: Column, seed: Column) -> Column:
+    """Keep the country, and give the new account valid check digits."""
+    return _with_check_digits(F.left(value, F.lit(2)), scramble(F.substr(value, F.lit(5)), seed))
+
+
+def _is_iban(value: Column, prefix: Column) -> Column:
+    return value == _with_check_digits(F.left(value, F.lit(2)), F.substr(value, F.lit(5)))
+
+
+def _with_check_digits(country: Column, account: Column) -> Column:
+    numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda sign: F.conv(sign, 36, 10))
+    remainder = F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest, number).cast("int") % 97)
+    return F.concat(country, F.lpad(98 - remainder, 2, "0"), account)
+
+
+def _is_secret(value: Column, prefix: Column) -> Column:
+    """In prose, "secret:" and "token:" are also followed by ordinary words."""
+    return value.rlike(r"\p{L}|[0-9]") & (prefix.rlike("(?i)^pass|[=\"']") | value.rlike("[0-9]"))
 
 
 # Where two kinds match at one place, the earlier wins.
-KINDS = (
+PATTERN_KINDS = (
     Kind(
         "email",
-        rf"[{_CASED}0-9][{_CASED}0-9._%+-]{{0,63}}+@(?:[{_CASED}0-9-]{{1,63}}\.){{1,8}}[{_CASED}]{{2,24}}",
+        rf"(?:[{_CASED}0-9][{_CASED}0-9._%+-]{{0,63}}+|\p{{IsHan}}{{1,4}}+|[\p{{Lo}}\p{{M}}&&\P{{IsHan}}]{{1,64}}+)"
+        rf"@(?:[{_CASED}0-9-]{{1,63}}\.){{1,8}}[{_CASED}]{{2,24}}",
         _scramble_before(r"\.[^.]+"),
         "case",
         after="",
     ),
-    Kind("access_key", "[A-Za-z0-9]{16,255}", scramble, prefix="|".join(_KEY_PREFIXES), after=""),
-    Kind("secret", r"(?=[A-Za-z_+/-]{0,255}[0-9])[A-Za-z0-9_+/-]{6,}", _code, prefix=_SECRET_LABEL, after=""),
+    Kind("access_key", "[A-Za-z0-9]{16,}+", scramble, prefix="|".join(_KEY_PREFIXES), after=""),
+    Kind(
+        "secret",
+        r"""(?<=")[^"\r\n]++|(?<=')[^'\r\n]++|(?<!["'])\S{3,}[^\s.,;:)"']""",
+        _code,
+        prefix=_SECRET_LABEL,
+        after="",
+        confirmed=_is_secret,
+    ),
     Kind("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address, before=r"(?<![0-9]\.)", after=r"(?!\.?[0-9])"),
-    Kind("ipv6", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}", _code, "case"),
+    Kind(
+        "ipv6",
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
+        _code,
+        "case",
+        after="(?![0-9A-Za-z])",
+        confirmed=lambda address, _: address.rlike("[0-9].*::") & address.rlike("[0-9a-f]{3}"),
+    ),
+    Kind(
+        "iban",
+        "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,7}(?: ?[A-Z0-9]{0,2}[0-9])?",
+        _iban,
+        "digits",
+        after="(?![0-9A-Za-z])",
+        confirmed=_is_iban,
+    ),
     Kind(
         "card",
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
         _card_number,
         "digits",
+        prefix=f"(?:{_CARD_LABEL})?",
         before=_NOT_DECIMALS,
         after="(?![A-Za-z]{0,8}[0-9])",
+        confirmed=_is_card,
     ),
     Kind("social_security", "[0-9]{3}-[0-9]{2}-[0-9]{4}", scramble, "digits"),
     Kind(
@@ -149,25 +193,32 @@ KINDS = (
         prefix=r"(?:\+1[ .-]?)?",
     ),
     Kind("foreign_phone", "(?:[ .()-]{0,2}[0-9]){7,13}", scramble, "digits", prefix=r"\+(?:[17]|[2-9][0-9])"),
-    Kind("given_name", _ANY_GIVEN_NAME, None, before=r"(?=\p{Lu})", after=rf"(?= {_FAMILY_NAME}{WORD_END})"),
     Kind(
-        "family_name",
-        _FAMILY_NAME,
-        _scramble_before("|".join(_GENDERED_ENDINGS)),
-        before=_AFTER_NAME_OR_TITLE,
-        after=WORD_END,
+        "national_phone",
+        "(?=[1-9][0-9]{0,3} )(?:[0-9] ?){8,9}[0-9]",
+        scramble,
+        "digits",
+        prefix="0",
+        before="(?<![0-9][ .,:-])",
+        after="(?! ?[0-9])",
     ),
 )
+# These are only looked for in a text that has them as part of a name.
+NAME_KINDS = (
+    Kind("given_name", GIVEN_NAME, None, "name"),
+    Kind("family_name", NAME_PART, _scramble_before("|".join(_GENDERED_ENDINGS)), "name"),
+)
+KINDS = PATTERN_KINDS + NAME_KINDS
 
 
 def mention_pattern(also: str = "") -> str:
-    """A pattern for mentions of any kind. ``also`` is inserted after the last alternative."""
-    return f"{_WORD_START}(?:{'|'.join(kind.before + kind.mention + kind.after for kind in KINDS)}{also})"
+    """A pattern for mentions of any kind but names. ``also`` is inserted after the last alternative."""
+    return f"{_WORD_START}(?:{'|'.join(kind.before + kind.mention + kind.after for kind in PATTERN_KINDS)}{also})"
 
 
 def has_mention(text: Column) -> Column:
-    """Whether a text mentions anything; never null. Most texts lack even the traces that every mention leaves."""
-    trace = text.rlike("[0-9@:]") | text.rlike(f" {_AFTER_NAME_OR_TITLE}")
+    """Whether a text may mention anything; never null. Most texts lack even the traces that every pattern leaves."""
+    trace = text.rlike("[0-9@:=]")
     for prefix in _KEY_PREFIXES:
         trace |= text.contains(prefix)
-    return F.when(trace, text.rlike(mention_pattern())).otherwise(False)
+    return F.when((trace & text.rlike(mention_pattern())) | text.rlike(NAME), True).otherwise(False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from rallylake.llm.token_alignment import TokenAligner
 from rallylake.llm.word_memo import tokenizer_file
 from rallylake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
@@ -43,7 +47,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's secret for surrogates. Without one, a public key is used, which protects nothing from guessing."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _DEMONSTRATION_KEY)
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so surrogates use a public key and can be traced back.", SURROGATE_KEY_SETTING)
+    return _DEMONSTRATION_KEY
 
 
 def with_current_length(docs: DataFrame) -> DataFrame:
@@ -82,9 +89,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of its personal data, and the number of mentions replaced."""
-    docs = read_documents(spark, folder)
-    return with_current_length(replace_personal_data(docs, surrogate_key(spark), count_column="n_replaced"))
+    """Every document with surrogates in place of its personal data, their number, and whether the key was public."""
+    key = surrogate_key(spark)
+    docs = replace_personal_data(read_documents(spark, folder), key, "text", "n_replaced", "n_lengthened")
+    return with_current_length(docs).withColumn("public_key", F.lit(key == _DEMONSTRATION_KEY))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
