@@ -8,23 +8,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.llm.batches import by_bytes, byte_slices, row_bytes, unpack
 from rallylake.llm.label_model import LabelModel, fit_label_model
 from rallylake.llm.logistic import SparseRows, fit_logistic, logistic
-from rallylake.llm.text_signals import LABELLERS, Labeller, TextSignals
+from rallylake.llm.text_signals import BAD, LABELLERS, Labeller, TextSignals
 
 _TEXT_PER_BATCH = 1 << 20
 _ROWS_PER_TRAINING_TASK = 4_000
+_BYTES_PER_TRAINING_TASK = 32 << 20
+_DECISIVE_WEIGHT = -30.0
 _LEAST_DOUBT = 1e-3
 _PENALTY = 1e-5
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic scorer over hashed features, and the label model of the ``labellers`` that taught it."""
+    """A logistic scorer over hashed features, and the label model of the ``labellers`` that taught it.
+
+    A corpus may hold no example of what a decisive labeller flags, so that flag is a feature with a fixed weight.
+    """
 
     labellers: tuple[Labeller, ...]
     labels: LabelModel
@@ -33,7 +39,8 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text is good; 0 if it is null or has no words. Rows are scored one by one."""
-        weights, intercept = self.weights, self.intercept
+        weights, intercept, labellers = self.weights, self.intercept, self.labellers
+        flag_weights = _DECISIVE_WEIGHT * np.array([labeller.decisive for labeller in labellers])
 
         def chances(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
@@ -41,6 +48,7 @@ class QualityModel:
                 signals = TextSignals(texts[some])
                 rows, indexes, values = signals.features(len(weights))
                 log_odds = intercept + np.bincount(rows, weights[indexes] * values, len(signals.words))
+                log_odds += (signals.votes(labellers) == BAD) @ flag_weights
                 scores[some] = np.where(signals.words > 0, logistic(log_odds), 0)
             return pa.array(scores)
 
@@ -65,15 +73,17 @@ def fit_quality_model(
     texts = docs.select(
         F.make_valid_utf8(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("lottery")
     )
-    ballots = texts.select("text").mapInArrow(partial(_ballots, labellers=labellers), "votes binary")
-    patterns = ballots.groupBy("votes").count().toArrow().sort_by("votes")
+    ballots = texts.select("text").mapInArrow(partial(_ballots, labellers=labellers), "votes binary, size int")
+    patterns = ballots.groupBy("votes").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    patterns = patterns.toArrow().sort_by("votes")
     documents = patterns["count"].to_numpy()
     labels = fit_label_model(unpack(patterns["votes"], np.int8).reshape(-1, len(labellers)), documents)
     if not len(patterns):
         return QualityModel(labellers, labels, np.zeros(features), 0.0)
 
     total = int(documents.sum())
-    shards = -(-min(total, training_rows) // _ROWS_PER_TRAINING_TASK)
+    rows_per_task = min(_ROWS_PER_TRAINING_TASK, _BYTES_PER_TRAINING_TASK * total // sum(patterns["size"].to_pylist()))
+    shards = -(-min(total, training_rows) // max(rows_per_task, 1))
     sample = texts.where(F.pmod("lottery", F.lit(total)) < training_rows)
     fits = sample.groupBy(F.pmod(F.xxhash64("lottery"), F.lit(shards))).applyInArrow(
         lambda shard: _fit_shard(shard, labellers, labels, features), "feature long, weight double, examples long"
@@ -95,7 +105,7 @@ def classify_quality(
     """Add ``quality_score`` and ``kept`` (the score reaches ``threshold``), by ``model`` or one fitted on these rows.
 
     Every row is returned, repeated or without an id. A null text, or one without words, scores 0. Columns named like
-    the two new ones are replaced, and an empty table stays empty.
+    the two new ones are replaced, and an empty table stays empty. Texts of any length are scored whole.
     """
     model = model or fit_quality_model(docs, id_column=id_column, text_column=text_column)
     scored = docs.withColumn("quality_score", model.score(text_column))
@@ -117,7 +127,8 @@ def drop_low_quality(
 def _ballots(batches: Iterator[pa.RecordBatch], labellers: tuple[Labeller, ...]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _TEXT_PER_BATCH):
         signals = TextSignals(batch["text"])
-        yield pa.record_batch({"votes": row_bytes(signals.votes(labellers)[signals.words > 0])})
+        ballots = {"votes": row_bytes(signals.votes(labellers)), "size": pc.binary_length(batch["text"]).cast("int32")}
+        yield pa.record_batch(ballots).filter(signals.words > 0)
 
 
 def _fit_shard(shard: pa.Table, labellers: tuple[Labeller, ...], labels: LabelModel, size: int) -> pa.Table:

@@ -31,17 +31,29 @@ _BYTE_KINDS = np.array(
     np.uint8,
 )
 
+_VOWELS = np.isin(np.arange(256), list(b"aeiouyAEIOUY"))
+_FIRST_NON_LATIN_BYTE = 0xCD
+# The usual share of function words, which is assumed for scripts that have none in the list.
+_USUAL_STOP_WORDS = 0.3
+# A run of one character, however many bytes it has, repeats itself after twelve bytes.
+_RUN_PERIOD = 12
+_LONGEST_WORD = 100
+
 # Word features count as their share of the text plus this many words, so that a very short text says little.
 _DAMPING_WORDS = 10
 
 
 class Labeller(NamedTuple):
-    """Votes good if a signal lies within its bounds, else bad. It abstains on texts below ``least_words``."""
+    """Votes good if a signal lies within its bounds, else bad. It abstains on texts below ``least_words``.
+
+    A ``decisive`` one flags only what is no language at all.
+    """
 
     signal: str
     low: float
     high: float
     least_words: int
+    decisive: bool = False
 
 
 LABELLERS = (
@@ -57,6 +69,10 @@ LABELLERS = (
     Labeller("echoed_words", 0.0, 0.3, 8),
     Labeller("repeated_pairs", 0.0, 0.6, 10),
     Labeller("repeated_phrases", 0.0, 0.4, 10),
+    Labeller("vowelless_words", 0.0, 0.5, 8, decisive=True),
+    Labeller("numbers", 0.0, 0.8, 20, decisive=True),
+    Labeller("bytes_in_runs", 0.0, 0.5, 1, decisive=True),
+    Labeller("bytes_in_blobs", 0.0, 0.8, 1, decisive=True),
 )
 
 
@@ -74,9 +90,14 @@ class TextSignals:
         upper_case = pc.utf8_is_upper(vocabulary).to_numpy(zero_copy_only=False) & (letters > 1)
         bare = pc.utf8_lower(pc.ascii_trim(vocabulary, ".,;:"))
 
+        stop_word = pc.is_in(bare, pa.array(_STOP_WORDS)).to_numpy(zero_copy_only=False)
+        non_latin = (data[offsets[:-1]] >= _FIRST_NON_LATIN_BYTE) & (present & (_LOWER | _UPPER) == 0)
+        unvoiced = (present & (_WIDE | _DIGIT) == 0) & ~np.logical_or.reduceat(_VOWELS[data], offsets[:-1])
+
         self._word_hashes = hash_strings(bare)
         self._shape_hashes = mix(present + (kinds[last].astype(np.int64) << 6) + (trailing_run << 12), seed=1)
         tokens = self._word_hashes[self._ids]
+        mean_length = np.maximum(self._share(lengths), 1)
         self.shares = {
             "plain_words": self._share((letters > 0) & (present & _SYMBOL == 0) & ~trailing_run),
             "words_with_symbols": self._share(present & _SYMBOL > 0),
@@ -84,18 +105,22 @@ class TextSignals:
             "upper_case_words": self._share(upper_case),
             "punctuation_runs": self._share(trailing_run),
             "letters_and_digits": self._share(letters / lengths),
-            "stop_words": self._share(pc.is_in(bare, pa.array(_STOP_WORDS)).to_numpy(zero_copy_only=False)),
+            "stop_words": self._share(stop_word + _USUAL_STOP_WORDS * non_latin),
             "commonest_word": self._commonest(tokens),
             "doubled_words": self._echoes(tokens, 1),
             "echoed_words": self._echoes(tokens, 2),
             "repeated_pairs": self._repeats(tokens, 2),
             "repeated_phrases": self._repeats(tokens, 5),
+            "vowelless_words": self._share(unvoiced & (letters > 2)),
+            "numbers": self._share(present & _ALPHANUMERIC == _DIGIT),
+            "bytes_in_runs": self._share(_run_bytes(data, offsets)) / mean_length,
+            "bytes_in_blobs": self._share(lengths * ((lengths > _LONGEST_WORD) & (present & _WIDE == 0))) / mean_length,
         }
 
     def votes(self, labellers: tuple[Labeller, ...]) -> np.ndarray:
         """A row per text with each labeller's vote."""
         columns = []
-        for signal, low, high, least_words in labellers:
+        for signal, low, high, least_words, _ in labellers:
             vote = np.where((low <= self.shares[signal]) & (self.shares[signal] <= high), GOOD, BAD)
             columns.append(np.where(self.words >= least_words, vote, ABSTAIN))
         return np.column_stack(columns).astype(np.int8)
@@ -145,3 +170,10 @@ class TextSignals:
         whole = self._rows[:count] == self._rows[length - 1 :]
         rows, occurrences = self._tally(self._rows[:count][whole], hashes[whole])
         return self._per_word(rows, occurrences - 1)
+
+
+def _run_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each word, its bytes that repeat the byte one period before them."""
+    echoes = np.flatnonzero(data[_RUN_PERIOD:] == data[:-_RUN_PERIOD])
+    words = np.searchsorted(offsets, echoes, "right") - 1
+    return np.bincount(words[echoes + _RUN_PERIOD < offsets[words + 1]], minlength=len(offsets) - 1)

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rallylake.llm import queries
 from rallylake.llm.label_model import fit_label_model
 from rallylake.llm.quality import classify_quality, drop_low_quality, fit_quality_model
-from rallylake.llm.text_signals import ABSTAIN, BAD, GOOD
+from rallylake.llm.text_signals import ABSTAIN, BAD, GOOD, TextSignals
 from tests.llm.corpora import documents, junk, prose
 
 
@@ -51,3 +54,41 @@ def test_the_query_agrees_with_labels_that_it_never_saw(spark, medium_dir):
     judged = queries.document_quality(spark, medium_dir).join(labels, "doc_id").collect()
     assert np.mean([row.kept for row in judged if row.quality == 1]) >= 0.99
     assert np.mean([not row.kept for row in judged if row.quality == 0]) >= 0.9
+
+
+def test_junk_that_the_corpus_never_showed_is_rejected_and_other_scripts_are_kept(spark, medium_dir):
+    rng, model = random.Random(6), fit_quality_model(queries.read_documents(spark, medium_dir))
+    # All of these texts are made up for the test.
+    rejected = [
+        " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9))) for _ in range(200)),
+        "a" * 5000,
+        "的" * 3000,
+        " ".join(str(rng.randrange(10**6)) for _ in range(200)),
+        rng.randbytes(2000).hex(),
+    ]
+    clean = [
+        "今天早上俱乐部举行了一场双打比赛。四位选手都发挥得很好，观众也看得非常开心。比赛结束以后，大家一起讨论了下个月的训练计划。",
+        "Сегодня утром в клубе прошёл парный турнир. Все четыре игрока выступили хорошо, и зрители остались довольны. "
+        "После матча участники обсудили план тренировок на следующий месяц и решили встретиться снова в субботу, "
+        "если погода будет тёплой и сухой.",
+    ]
+    verdicts = classify_quality(documents(spark, list(enumerate(rejected + clean))), model).collect()
+    assert {row.doc_id: row.kept for row in verdicts} == dict(enumerate([False] * 5 + [True] * 2))
+
+
+def test_signals_equal_counting_the_words_of_each_text():
+    rng = random.Random(7)
+    texts = [*(rng.choice([prose, junk])(rng) for _ in range(60)), "", "12 3.5 x7 pfft", "ab" * 40 + " cd"]
+    shares = TextSignals(pa.array(texts)).shares
+    for number, words in enumerate(map(str.split, texts)):
+        bare, size = [word.strip(".,;:").lower() for word in words], max(len(words), 1)
+        expected = {
+            "upper_case_words": sum(word.isupper() and len(word) > 1 for word in words) / size,
+            "commonest_word": (max(Counter(bare).values(), default=1) - 1) / size,
+            "doubled_words": sum(one == other for one, other in pairwise(bare)) / size,
+            "repeated_pairs": (len(bare[1:]) - len(set(pairwise(bare)))) / size,
+            "numbers": sum(word.replace(".", "").isdigit() for word in words) / size,
+            "vowelless_words": sum(word[2:].isalpha() and not set(word) & set("aeiouy") for word in bare) / size,
+            "bytes_in_runs": sum(x == y for w in words for x, y in zip(w, w[12:])) / max(sum(map(len, words)), 1),
+        }
+        assert {name: shares[name][number] for name in expected} == pytest.approx(expected)
