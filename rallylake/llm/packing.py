@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,18 @@ _SEQUENCE_BITS = 24
 _ROUNDING_FUNCTIONS = 20
 
 _PLACED_SCHEMA = (
-    "item long, length long, sequence_id long, offset long, room long, partition long, sequences long, lower_bound long"
+    "item long, length long, sequence_id long, offset long, room long, "
+    "partition long, sequences long, full_sequences long, lower_bound long"
 )
+_PLACE = ("sequence_id", "offset", "partition", "lower_bound", "gap")
 
 
 @dataclass(frozen=True)
 class Packing:
-    """``pieces`` are the input rows with ``sequence_id`` and ``offset``.
+    """``pieces`` are the input rows with ``sequence_id`` and ``offset``, and the certificate of their ``partition``.
 
-    ``certificates`` has a row per ``exchange`` (0 is the first packing) and ``partition``: its ``sequences`` and their
-    ``lower_bound``. Where the two are equal, no packing of that partition's pieces has fewer sequences.
+    No packing of a partition's pieces has fewer sequences than its ``lower_bound``, and this one has ``gap`` more.
+    ``certificates`` has the ``sequences`` and bound of every partition at each ``exchange``; 0 is the first packing.
     """
 
     pieces: DataFrame
@@ -63,22 +66,20 @@ def token_pieces(
     return one_row_per_id(texts, "id", "text").mapInArrow(tokenize, schema).withColumnRenamed("id", id_column)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, pieces_per_partition: int = 16_384, exchanges: int = 3
-) -> Packing:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_partition: int = 16_384) -> Packing:
     """Give each row a ``sequence_id`` and a gapless ``offset`` there, by its ``length`` of 1 to ``capacity``.
 
     Pieces are dealt to partitions by a hash, so no source or length is hot. Each partition runs best-fit decreasing
     and computes a lower bound. One that meets its bound is final. The others keep their full sequences, exchange the
     rest among each other and pack again, keeping the old sequences unless the new ones are fewer. That is repeated
-    until no gap is left, an exchange saves nothing, or ``exchanges`` have run; every piece is placed in any case.
+    until no two partitions have a gap or an exchange saves nothing; every piece is placed in any case.
 
-    Only lengths take part; other columns are carried along, and those named like the two new ones are replaced.
+    Only lengths take part; other columns are carried along, and those named like the new ones are replaced.
     Repeated rows are separate pieces, and equal lengths go in the order of the rows. A null length or one out of range
     is an error.
     """
     with workspace(pieces.sparkSession) as work:
-        wrapped = pieces.drop("sequence_id", "offset").select(
+        wrapped = pieces.drop(*_PLACE).select(
             F.struct("*").alias("row"), F.col("length").cast("long"), F.monotonically_increasing_id().alias("item")
         )
         items = work.keep(wrapped, "pieces")
@@ -89,7 +90,7 @@ def pack_pieces(
         movable = F.expr("sequences > lower_bound AND room > 0")
         moving = items.selectExpr("item", "length", "item AS sequence_id", "0L AS offset")
         open_sequences, first_partition, settled, certificates = open_pieces, 0, [], []
-        for exchange in range(exchanges + 1):
+        for exchange in count():
             partitions = max(1, -(-open_pieces // pieces_per_partition))
             partition = first_partition + F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions))
             dealt = moving.select("item", "length", "sequence_id", "offset", partition.alias("partition"))
@@ -105,14 +106,16 @@ def pack_pieces(
                 F.count_if(movable),
                 F.count_if(movable & opens),
             ).first()
-            if not (several_gaps and (saved or exchange == 0)) or exchange == exchanges:
-                settled.append(placed)
+            if not (several_gaps and (saved or exchange == 0)):
+                settled.append(placed.withColumn("gap", F.expr("sequences - lower_bound")))
                 break
-            settled.append(placed.where(~movable))
+            # What stays of a partition with a gap are its full sequences, which no packing can beat.
+            bound = F.expr("if(sequences > lower_bound, full_sequences, lower_bound)")
+            settled.append(placed.where(~movable).withColumns({"lower_bound": bound, "gap": F.lit(0)}))
             moving = placed.where(movable)
 
-    places = union_all(settled).select("item", "sequence_id", "offset")
-    packed = join_texts(items, places, "item").select("row.*", "sequence_id", "offset")
+    places = union_all(settled).select("item", *_PLACE)
+    packed = join_texts(items, places, "item").select("row.*", *_PLACE)
     return Packing(packed, union_all(certificates).distinct())
 
 
@@ -173,15 +176,17 @@ def _repack(rows: pa.Table, capacity: int) -> pa.Table:
     old_bins = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)[1]
     if old_bins.max() <= bins.max():
         bins, offsets = old_bins, rows["offset"].to_numpy()
+    rooms = capacity - np.bincount(bins, lengths).astype(np.int64)
     return pa.table(
         {
             "item": rows["item"],
             "length": lengths,
             "sequence_id": (partition << _SEQUENCE_BITS) + bins,
             "offset": offsets,
-            "room": capacity - np.bincount(bins, lengths).astype(np.int64)[bins],
+            "room": rooms[bins],
             "partition": partition,
             "sequences": np.full(len(rows), bins.max() + 1),
+            "full_sequences": np.full(len(rows), np.count_nonzero(rooms == 0)),
             "lower_bound": np.full(len(rows), lower_bound(lengths, capacity)),
         }
     )

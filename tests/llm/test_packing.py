@@ -36,6 +36,18 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([7, 5, 4, 2, 1, 1], 10) == ([0, 1, 1, 0, 0, 1], [0, 0, 5, 7, 9, 9])
 
 
+def test_a_partition_is_packed_like_plain_best_fit_decreasing(spark):
+    rng, loads = random.Random(10), []
+    lengths = [rng.choice([100, rng.randint(1, 100), rng.randint(20, 40)]) for _ in range(800)]
+    for length in sorted(lengths, reverse=True):
+        if fullest := max((load for load in loads if load + length <= 100), default=0):
+            loads.remove(fullest)
+        loads.append(fullest + length)
+
+    pieces = pack_pieces(small_table(spark, [(length,) for length in lengths], "length long"), 100).pieces.collect()
+    assert sorted(sum(piece.length for piece in held) for held in sequences_of(pieces, 100).values()) == sorted(loads)
+
+
 def test_the_bound_never_exceeds_the_optimum_and_beats_the_total():
     rng = random.Random(11)
     for _ in range(400):
@@ -58,6 +70,9 @@ def test_partitions_with_gaps_exchange_pieces_and_never_get_worse(spark):
     assert all(row.sequences >= row.lower_bound for row in certificates)
     assert max(row.exchange for row in certificates) >= 1
     assert len(sequences_of(pieces, 100)) < sum(row.sequences for row in certificates if row.exchange == 0)
+    for partition, bound, gap in {(piece.partition, piece.lower_bound, piece.gap) for piece in pieces}:
+        own = [piece for piece in pieces if piece.partition == partition]
+        assert len(sequences_of(own, 100)) - gap == bound == lower_bound(np.array([piece.length for piece in own]), 100)
 
 
 @pytest.mark.parametrize("length", [None, 0, 101])
