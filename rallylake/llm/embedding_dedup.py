@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.llm.linking import components_of, with_least
-from rallylake.llm.workspace import one_row_per_id, shuffle_partitions, workspace
+from rallylake.llm.sharding import with_hilbert_index
+from rallylake.llm.workspace import Workspace, one_row_per_id, shuffle_partitions, workspace
 from rallylake.operators.joins import lookup
 from rallylake.operators.ordering import RowNumber, ordered_window
 
 _PATCH_ROWS = 256
 _STAGES = 4
+_BOX_AXES = 4
+_CELL_BITS = 7
 # Bounds are loosened by far more than the rounding error of the rotation, so they never reject a true link.
 _SLACK = 1e-9
 _SCOPE = ["group", "width"]
@@ -35,9 +38,9 @@ def near_duplicate_vectors(
     """Per vector: its integer id, ``n_links``, ``component_id`` (the least id it is connected to) and ``kept``.
 
     Two vectors of one group and length are linked if their cosine in double precision is at least ``threshold``. No
-    link is missed. Each group is sorted along the first principal axis and cut into blocks of ``block_rows``, and two
-    blocks form a tile unless that axis alone sets them too far apart. A tile reports link counts and a spanning forest,
-    never its pairs. Where vectors spread evenly in all directions, the number of tiles is quadratic in the group.
+    link is missed. Each group is cut into compact blocks of ``block_rows``, and two blocks form a tile unless their
+    bounding boxes lie too far apart. A tile reports link counts and a spanning forest, never its pairs.
+    Where vectors spread evenly in all directions, the number of tiles is quadratic in the group.
 
     A vector that is null, zero, has a null or non-finite component, or has a null group is linked with nothing. A row
     without an id is left out, and of rows that share one the greatest vector counts. Other columns are ignored, and an
@@ -56,19 +59,12 @@ def near_duplicate_vectors(
         usable = work.store(usable, "usable")
         axes = rows.sparkSession.sparkContext.broadcast(principal_axes(usable))
 
-        lead = F.arrow_udf(lambda lists: _leading_coordinates(lists, axes.value), "double")
-        led = work.store(usable.withColumn("lead", lead("vector")), "led")
-        blocks = (
-            ordered_window(led, _SCOPE, ["lead", "id"], number=RowNumber())
-            .groupBy(*_SCOPE, F.expr(f"(number - 1) DIV {block_rows}").alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("lead", "id", "vector"))).alias("members"))
-            .withColumns({"least": F.expr("members[0].lead"), "most": F.expr("element_at(members, -1).lead")})
-        )
-        blocks = work.store(blocks, "blocks")
-        work.release(usable, led)
+        blocks = boxed_blocks(work, usable, axes, block_rows)
+        work.release(usable)
 
         tile = [*_SCOPE, "low", "high"]
-        sides = lookup(_tile_sides(blocks, threshold), blocks, ["block", *_SCOPE], "inner")
+        sides = near_tiles(blocks, threshold).selectExpr(*tile, "explode(array_distinct(array(low, high))) AS block")
+        sides = lookup(sides, blocks, ["block", *_SCOPE], "inner")
         tiles = sides.select(*tile, "members").repartition(shuffle_partitions(work.spark), *tile).groupBy(*tile)
         schema = "node long, root long, links long"
         found = work.store(tiles.applyInArrow(lambda pair: _link_tile(pair, axes.value, threshold), schema), "found")
@@ -123,13 +119,34 @@ def reachable(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np
     return rows, columns
 
 
-def _tile_sides(blocks: DataFrame, threshold: float) -> DataFrame:
-    """A row for each ``block`` of each tile. Linked unit vectors are at most ``reach`` apart along any axis."""
-    reach = math.sqrt(2 - 2 * threshold + _SLACK)
-    later = blocks.selectExpr(*_SCOPE, "block AS high", "least", "explode(sequence(0, block)) AS low")
-    tiles = lookup(later, blocks.selectExpr(*_SCOPE, "block AS low", "most"), ["low", *_SCOPE], "inner")
-    near = tiles.where(F.col("least") - F.col("most") <= reach)
-    return near.selectExpr(*_SCOPE, "low", "high", "explode(array_distinct(array(low, high))) AS block")
+def boxed_blocks(work: Workspace, usable: DataFrame, axes: Broadcast, block_rows: int) -> DataFrame:
+    """Runs of a Hilbert curve through the leading axes, each with its ``members`` and a box from ``least`` to ``most``.
+
+    A box bounds the leading coordinates, and as one more the norm of all the others.
+    """
+    place = F.arrow_udf(lambda lists: _box_coordinates(lists, axes.value), "array<double>")
+    placed = work.store(usable.withColumn("place", place("vector")), "placed")
+    cells = {f"cell_{axis}": F.expr(f"int((place[{axis}] + 1) / 2 * {2**_CELL_BITS - 1})") for axis in range(_BOX_AXES)}
+    curved = with_hilbert_index(placed.withColumns(cells), list(cells), _CELL_BITS)
+    numbered = ordered_window(curved, _SCOPE, ["curve_index", "id"], number=RowNumber())
+    least, most = (F.array(*(end(F.col("place")[axis]) for axis in range(_BOX_AXES + 1))) for end in (F.min, F.max))
+    blocks = numbered.groupBy(*_SCOPE, F.expr(f"(number - 1) DIV {block_rows}").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("number", "id", "vector"))).alias("members"),
+        least.alias("least"),
+        most.alias("most"),
+    )
+    blocks = work.store(blocks, "blocks")
+    work.release(placed)
+    return blocks
+
+
+def near_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a ``low`` and a ``high`` block whose boxes are no further apart than two linked unit vectors."""
+    later = blocks.selectExpr(*_SCOPE, "block AS high", "least", "most", "explode(sequence(0, block)) AS low")
+    earlier = blocks.selectExpr(*_SCOPE, "block AS low", "least AS low_least", "most AS low_most")
+    gaps = (f"greatest(least[{n}] - low_most[{n}], low_least[{n}] - most[{n}], 0)" for n in range(_BOX_AXES + 1))
+    squared_distance = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+    return lookup(later, earlier, ["low", *_SCOPE], "inner").where(squared_distance <= 2 - 2 * threshold + _SLACK)
 
 
 def _link_tile(blocks: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
@@ -163,12 +180,14 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _leading_coordinates(lists: pa.Array, axes: np.ndarray) -> pa.Array:
+def _box_coordinates(lists: pa.Array, axes: np.ndarray) -> pa.Array:
     widths = pc.list_value_length(lists).to_numpy()
-    leads = np.zeros(len(lists))
+    places = np.zeros((len(lists), _BOX_AXES + 1))
     for width in np.unique(widths):
-        leads[widths == width] = _rotate(_matrix(lists.filter(widths == width), width), axes[:, :1])[:, 0]
-    return pa.array(leads)
+        rotated = _rotate(_matrix(lists.filter(widths == width), width), axes)
+        places[widths == width, : min(width, _BOX_AXES)] = rotated[:, :_BOX_AXES]
+        places[widths == width, _BOX_AXES] = np.linalg.norm(rotated[:, _BOX_AXES:], axis=1)
+    return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * (_BOX_AXES + 1), places.ravel())
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -5,7 +5,9 @@ from itertools import combinations
 
 import numpy as np
 
-from rallylake.llm.embedding_dedup import near_duplicate_vectors, reachable
+from rallylake.llm.embedding_dedup import boxed_blocks, near_duplicate_vectors, near_tiles, principal_axes, reachable
+from rallylake.llm.queries import near_duplicate_embeddings
+from rallylake.llm.workspace import workspace
 from rallylake.sources.scratch import small_table
 from tests.llm.corpora import least_reachable
 
@@ -48,3 +50,23 @@ def test_only_rows_that_can_reach_the_threshold_remain():
     left, right = np.eye(8)[:4], np.eye(8)[3:]
     assert [indexes.tolist() for indexes in reachable(left, right, 0.9)] == [[3], [0]]
     assert [len(indexes) for indexes in reachable(left[:2], right, 0.9)] == [0, 0]
+
+
+def test_boxes_rule_out_most_tiles_where_a_few_axes_carry_the_spread(spark):
+    vectors = np.random.default_rng(8).normal(size=(8000, 16)) * [*[1] * 4, *[0.05] * 12]
+    usable = small_table(spark, enumerate(vectors.tolist()), "id long, vector array<float>")
+    usable = usable.selectExpr("*", "0 AS group", "16 AS width")
+    with workspace(spark) as work:
+        blocks = boxed_blocks(work, usable, spark.sparkContext.broadcast(principal_axes(usable)), block_rows=40)
+        tiles = near_tiles(blocks, 0.93).count()
+    slabs = np.sort(vectors[:, 0] / np.linalg.norm(vectors, axis=1)).reshape(200, 40)
+    by_one_axis = np.triu(slabs[:, 0] - slabs[:, -1:] <= np.sqrt(2 - 2 * 0.93)).sum()
+    assert tiles < by_one_axis < 200 * 201 / 4
+
+
+def test_the_query_equals_brute_force_on_a_table_with_near_copies(spark, small_dir, tmp_path):
+    given = spark.read.parquet(f"{small_dir}/embeddings.parquet").where("vec_id < 150")
+    copies = given.selectExpr("-1 - vec_id", "transform(embedding, x -> float(x + vec_id / 2000))", "label")
+    given.union(copies).write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = sorted(map(tuple, near_duplicate_embeddings(spark, str(tmp_path)).collect()))
+    assert result == brute_force(given.union(copies).collect(), 0.93) and 150 < sum(row[3] for row in result) < 300
