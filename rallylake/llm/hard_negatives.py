@@ -53,7 +53,7 @@ def mine_hard_negatives(
     with workspace(vectors.sparkSession) as work:
         given = vectors.select(id_column, vector_column, F.col(label_column).cast("string"), is_anchor)
         given = one_row_per_id(given.toDF("id", "vector", "label", "anchor"), "id", "vector")
-        rows = work.store(_quantised(given, rules.scale), "vectors")
+        rows = work.store(_quantised(given, rules.scale).withColumn("corpus", F.lit(0)), "vectors")
         anchors = work.store(rows.where("anchor"), "anchors")
 
         any_score = f"array(named_struct('floor', -{SCORE_LIMIT}, 'ceiling', {SCORE_LIMIT})) AS windows"
@@ -63,7 +63,7 @@ def mine_hard_negatives(
         )
         searches = work.store(anchors.join(_windows_per_anchor(positives, rules), "id"), "searches")
 
-        other_label = "id", "vector", "0 AS scope", "label AS tag"
+        other_label = "id", "vector", "corpus AS scope", "label AS tag"
         negatives = best_in_windows(
             rows.selectExpr(*other_label),
             searches.selectExpr(*other_label, "positives.window AS windows"),
