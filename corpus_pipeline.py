@@ -27,12 +27,18 @@ from rallylake.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from these documents rejects, and texts that are null or have no words."""
+    """Drop what a classifier learned from these documents rejects, and texts that are null or have no words.
+
+    Repeated rows and rows without an id are judged like any other, and texts of any length are scored whole.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and documents that had nothing else. One row per id stays, and none without an id."""
+    """Remove repeated lines, and documents that had nothing else. Lines of any length are compared whole.
+
+    Null and empty texts stay as they are. Of rows that share an id the greatest text stays, and none without an id.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cleaned = remove_repeated_lines(wrapped).where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rewritten = cleaned.select(F.col("row").withField("text", F.col("text")).alias("row"))
@@ -40,17 +46,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. One row per id stays, and none without an id."""
+    """Keep the least id of each group of near copies. Texts of any length are compared whole.
+
+    Null and empty texts always stay. Of rows that share an id the greatest text stays, and none without an id.
+    """
     return drop_near_duplicates(docs, ShingleSimilarity(threshold=0.8, shingle_words=5))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates under the session's key. Every row stays."""
+    """Replace personal data by surrogates under the session's key, in whole texts of any length.
+
+    Every row stays, repeated or without an id, and null and empty texts stay as they are.
+    """
     return with_current_length(replace_personal_data(docs, surrogate_key(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A long text is cut into full pieces and a rest, and a null or empty one is a piece of just the end id. Of rows that
+    share an id the greatest text counts, and none without an id. Other columns are ignored.
+    """
     pieces = token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS).pieces
 

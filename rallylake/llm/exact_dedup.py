@@ -35,6 +35,7 @@ def exact_duplicates(
 
     A null text equals the empty text. A null id loses to every other id. Repeated rows all count and are all returned,
     and exactly one row of each group is kept. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are compared whole.
     """
     order, choose = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}[keep]
     text = F.coalesce(F.col(text_column), F.lit(""))

@@ -107,6 +107,7 @@ def near_duplicates(
 
     A null text, or one without words, has no shingles and is linked with nothing. A row without an id is left out, and
     of rows that share one the greatest text counts. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are sketched and compared whole.
     """
     similarity = similarity or ShingleSimilarity()
     with workspace(docs.sparkSession) as work:

@@ -33,6 +33,7 @@ def remove_repeated_passages(
 
     A null text is empty, and a text shorter than ``length`` is never changed. A row without an id is left out, and of
     rows that share one the greatest text counts. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are searched whole.
     """
     if not SEED_WIDTH <= length <= _MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be {SEED_WIDTH} to {_MAX_LENGTH} bytes.")

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from functools import partial
+
+import pytest
 
 import corpus_pipeline
 from rallylake.sources.scratch import materialize
-from tests.llm.corpora import documents, edited, junk, prose
+from tests.llm.corpora import CLASHING_COLUMNS, documents, edited, junk, prose
+from tests.support import compute_all
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -33,3 +38,38 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == sorted(kept["pii"])
+
+
+@pytest.fixture(scope="module")
+def odd_texts():
+    rng = random.Random(14)
+    return {1: None, 2: "", 3: prose(rng, lines=3000), **{10 + n: prose(rng) for n in range(30)}}
+
+
+@pytest.fixture(scope="module")
+def each_stage_alone(spark, odd_texts):
+    rows = [*odd_texts.items(), (10, odd_texts[10]), (None, prose(random.Random(15)))]
+    tables = {"odd": documents(spark, rows, clashing=True), "empty": documents(spark, [], clashing=True)}
+    stages = dict(corpus_pipeline.STAGES)
+    return compute_all({(name, of): partial(stages[name], spark, tables[of], "") for name in stages for of in tables})
+
+
+@pytest.mark.parametrize(
+    "stage, dropped, extra",
+    [("quality", [1, 2], [10, None]), ("line_dedup", [], []), ("near_dedup", [], []), ("pii", [], [10, None])],
+)
+def test_a_stage_alone_leaves_odd_but_clean_rows_as_it_says(each_stage_alone, odd_texts, stage, dropped, extra):
+    rows = each_stage_alone[stage, "odd"].result()
+    assert Counter(row["doc_id"] for row in rows) == Counter([*odd_texts, *extra]) - Counter(dropped)
+    for row in rows:
+        assert row["text"] == odd_texts.get(row["doc_id"], row["text"])
+        assert list(row.items())[2:] == [(name, "extra") for name in CLASHING_COLUMNS]
+    assert each_stage_alone[stage, "empty"].result() == []
+
+
+def test_packing_alone_gives_every_odd_document_its_pieces(each_stage_alone, odd_texts):
+    pieces = each_stage_alone["packing", "odd"].result()
+    assert sorted(piece["doc_id"] for piece in pieces if piece["piece"] == 0) == sorted(odd_texts)
+    assert [piece["length"] for piece in pieces if piece["doc_id"] < 3] == [1, 1]
+    assert sum(piece["length"] == 2048 for piece in pieces) > 50
+    assert each_stage_alone["packing", "empty"].result() == []

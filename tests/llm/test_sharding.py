@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import defaultdict
 from itertools import pairwise, product
 
 import pytest
 
+from rallylake.llm.queries import document_shards, read_documents
 from rallylake.llm.sharding import hilbert_shards, with_hilbert_index, write_shards
 from rallylake.sources.scratch import small_table
 
@@ -50,3 +52,13 @@ def test_a_hot_cell_nulls_and_repeats_are_spread_evenly(spark, weight):
     assert sorted(shards) == list(range(7)) and sum(map(len, shards.values())) == len(rows)
     loads = [sum((row.weight or 0) if weight else 1 for row in members) for members in shards.values()]
     assert max(loads) - min(loads) <= (100 if weight else 1)
+
+
+def test_the_query_equals_sorting_and_cutting_by_hand(spark, small_dir):
+    texts = {row.doc_id: row.text.encode() for row in read_documents(spark, small_dir).collect()}
+    rows = sorted(document_shards(spark, small_dir).collect(), key=lambda r: (r.curve_index, r.text_crc32, r.doc_id))
+    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
+        doc_id: (len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()
+    }
+    shards = [place * 24 // len(rows) for place in range(len(rows))]
+    assert [(row.shard, row.slot) for row in rows] == [(own, n - shards.index(own)) for n, own in enumerate(shards)]
