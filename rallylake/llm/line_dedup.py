@@ -6,6 +6,7 @@ import hashlib
 import string
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -14,41 +15,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.llm.batches import by_bytes, counting, cut_bytes, hash_strings, mix, raw_bytes, row_bytes, split_words
+from rallylake.llm.batches import by_bytes, counting, cut_bytes, eight_bytes, mix, raw_bytes, row_bytes
 from rallylake.llm.edit_join import edit_links
 from rallylake.llm.linking import BLOCK_MEMBERS, components_of, similar_groups, with_least
 from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
-FINGERPRINT_BYTES = 32
+BLOCK_BYTES = 6
 
 _TEXT_PER_BATCH = 1 << 19
-_SHORT_WORD_BYTES = 4
+_FEATURE_BYTES = 6
+_FIRST_BAND = 1024
 _ASCII_SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _TO_ZEROS = bytes.maketrans(b"123456789", b"0" * 9)
 
 # Spaces and punctuation beyond ASCII: Latin-1 marks, general punctuation, and the CJK space, comma and full stop.
 _WIDE_SEPARATORS = r"[\x{A0}¡«·»¿\x{2000}-\x{206F}\x{3000}-\x{3002}]"
-# Scripts that are written without spaces. Each of their characters counts as a word.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+# The first bytes of Thai and CJK characters in UTF-8. These scripts have no spaces, so each character starts a word.
+_UNSPACED_FIRST_BYTES = [0xE0, *range(0xE3, 0xEA)]
 
 
 class LineSimilarity:
     """Normalised lines whose edit similarity, 1 - distance / longer length, is at least ``threshold``.
 
-    The closest copies are linked first, by a 256-bit SimHash cut into ``blocks`` (4, 8, 16 or 32): lines are compared
-    if they agree on a whole block and differ in at most ``max_bits``. Similar lines can have any fingerprints, so
-    :mod:`edit_join` then finds all remaining links, and only ``threshold`` affects the result.
+    Two lines are compared if their SimHash fingerprints agree on one of the ``blocks``, a multiple of four, and differ
+    in at most the share ``max_distance`` of their bits. By the pigeonhole principle that includes all that differ in
+    fewer bits than there are blocks. It finds nearly all variants in which words were changed, added or dropped, but
+    can miss those of under six words and those with typing errors in most words. With ``exhaustive``,
+    :mod:`edit_join` then finds every remaining link, at a cost that is quadratic in the lines of like length.
     """
 
-    def __init__(self, threshold: float = 0.85, blocks: int = 8, max_bits: int = 64):
-        if not 0 < threshold <= 1 or blocks not in (4, 8, 16, 32):
-            raise ValueError("The threshold must lie between 0 and 1, and there must be 4, 8, 16 or 32 blocks.")
+    band_bytes = BLOCK_BYTES
+
+    def __init__(self, threshold: float = 0.85, blocks: int = 12, max_distance: float = 0.28, exhaustive: bool = False):
+        if not 0 < threshold <= 1 or blocks < 4 or blocks % 4:
+            raise ValueError("The threshold must lie between 0 and 1, and the blocks must be a multiple of four.")
         self.threshold = Fraction(str(threshold))
         self.bands = blocks
-        self.band_bytes = FINGERPRINT_BYTES // blocks
-        self.max_bits = max_bits
+        self.max_bits = int(max_distance * blocks * BLOCK_BYTES * 8)
+        self.exhaustive = exhaustive
 
     def plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1) <= self.max_bits
@@ -63,9 +69,7 @@ class LineSimilarity:
             return False
         # Cutting as much from the end of both never adds to the distance, so their heads rule most strangers out.
         cut = max(len(one), len(other)) - 3 * allowed // 2 - 8
-        if cut > 0 and edit_distance(one[:-cut], other[:-cut]) > allowed:
-            return False
-        return edit_distance(one, other) <= allowed
+        return (cut <= 0 or within_distance(one[:-cut], other[:-cut], allowed)) and within_distance(one, other, allowed)
 
 
 def remove_repeated_lines(
@@ -82,27 +86,31 @@ def remove_repeated_lines(
     without punctuation, and those that stay are not changed. A line of only spaces and punctuation always stays.
 
     A null text stays null, and a document that loses every line has an empty text. A row without an id is left out,
-    and of rows that share one that with the greatest text stays. An empty table stays empty.
+    and of rows that share one that with the greatest text stays. An empty table stays empty. Texts and lines of any
+    length are compared whole, in a time that grows with their length times their distance.
     """
     similarity = similarity or LineSimilarity()
     with workspace(docs.sparkSession) as work:
         docs = one_row_per_id(docs.drop("removed_lines"), id_column, text_column)
         texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
         schema = f"id {texts.schema['id'].dataType.simpleString()}, line int, digest binary, signature binary"
-        lines = texts.mapInArrow(_fingerprint_lines, schema)
-        lines = work.store(lines, "lines").select(F.struct("id", "line").alias("place"), "digest", "signature")
+        stored = work.store(texts.mapInArrow(partial(_fingerprint_lines, blocks=similarity.bands), schema), "lines")
+        lines = stored.select(F.struct("id", "line").alias("place"), "digest", "signature")
         forms = lines.groupBy("digest", "signature").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         forms = work.store(forms.withColumn("node", F.monotonically_increasing_id()), "forms")
-
-        close = similar_groups(work, forms, lambda some: _with_line_texts(some, texts), similarity, block_members)
-        merged = forms.join(close, "node", "left").withColumn("node", F.coalesce("component", "node"))
-        merged = _with_line_texts(merged, texts).drop("signature").mapInArrow(_normalise, "node long, text string")
-        links = edit_links(work, merged, similarity.threshold, similarity.similar)
-        groups = components_of(work, links.union(close.select("node", "component")))
+        repeated = work.store(forms.where("copies > 1").select("digest", "first"), "repeated")
+        copies = lookup(lines, repeated, "digest", "inner").where("place > first")
+        copies = work.store(copies.select("place.*"), "copies")
+        work.release(stored)
+
+        groups = similar_groups(work, forms, lambda some: _with_line_texts(some, texts), similarity, block_members)
+        if similarity.exhaustive:
+            merged = forms.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
+            merged = _with_line_texts(merged, texts).drop("signature").mapInArrow(_normalise, "node long, text string")
+            links = edit_links(work, merged, similarity.threshold, similarity.similar)
+            groups = components_of(work, links.union(groups.select("node", "component")))
         grouped = work.store(forms.select("node", "first").join(groups, "node"), "grouped")
         variants = with_least(grouped, "first").where("first > least").select("first.*")
-        repeated = forms.where("copies > 1").select("digest", "first")
-        copies = lookup(lines, repeated, "digest", "inner").where("place > first").select("place.*")
         removals = copies.union(variants).groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
         removals = work.keep(removals, "removals")
 
@@ -128,57 +136,92 @@ def normalise_lines(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(squeezed.view(pa.string()))
 
 
-def simhashes(lines: pa.Array) -> np.ndarray:
-    """A row of fingerprint bytes for each normalised, non-empty line: the majority of its features' hash bits.
+def simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
+    """A row of fingerprint bytes for each normalised, non-empty line. Each bit is a majority of features' hash bits.
 
-    Features are words, with all digits alike so that dates and counters do not matter. A short word counts together
-    with the next one, or the commonest words would make all long lines of a language look the same.
+    The projection is sparse: every block ranks the features by a hash of its own, and only a line's first five vote in
+    it. If all voted everywhere, one changed word would flip a few bits of every block; this way it changes a few blocks
+    and leaves the others whole, however long the line is.
+    """
+    features, counts = _features(lines)
+    firsts = np.cumsum(counts) - counts
+    majorities = np.zeros((blocks, len(lines)), "<u8")
+    for block, factor in enumerate(mix(np.arange(blocks)) | np.uint64(1)):
+        ranks = (features * factor >> np.uint64(32)).astype(np.uint32)
+        voter, once, twice = np.zeros((3, len(lines)), np.uint64)
+        for _ in range(5):
+            # Ranks are counted on from the last voter, which wraps round to the end.
+            onward = np.minimum.reduceat(ranks, firsts) + np.uint32(1)
+            ranks -= np.repeat(onward, counts)
+            voter += onward
+            votes = mix(voter, seed=block)
+            majorities[block] |= twice & votes
+            twice |= once & votes
+            once |= votes
+    return majorities.T.copy().view(np.uint8).reshape(len(lines), blocks, 8)[:, :, :BLOCK_BYTES].reshape(len(lines), -1)
+
+
+def within_distance(one: str, other: str, allowed: int) -> bool:
+    """Whether the edit distance is at most ``allowed``. The band is widened only while that is in doubt."""
+    band = _FIRST_BAND
+    while edit_distance(one, other, band) > allowed:
+        if band >= allowed:
+            return False
+        band = min(4 * band, allowed)
+    return True
+
+
+def edit_distance(one: str, other: str, band: int | None = None) -> int:
+    """Levenshtein distance, a column of the table at a time in the bits of an integer (Myers, 1999).
+
+    With a ``band``, only the rows that near to the diagonal are kept. A result above the band may then be too high.
     """
-    words = split_words(pc.replace_substring_regex(lines, _UNSPACED, r" \0 "))
-    spelling, offsets = raw_bytes(words.vocabulary)
-    undated = cut_bytes(np.frombuffer(spelling.tobytes().translate(_TO_ZEROS), np.uint8), offsets)
-    features = hash_strings(undated)[words.ids]
-    line_ends = np.cumsum(words.counts)
-    leans = (np.diff(offsets) <= _SHORT_WORD_BYTES)[words.ids]
-    leans[line_ends - 1] = False
-    features[:-1] += features[1:] * np.uint64(3) * leans[:-1]
-
-    # Eight bit positions are counted at once in the bytes of one number, so a line is summed 255 features at a time.
-    chunks = -(-words.counts // 255)
-    line_of, chunk = np.repeat(np.arange(len(lines)), chunks), counting(chunks)
-    starts = (line_ends - words.counts)[line_of] + chunk * 255
-    tallies = np.empty((len(starts), FINGERPRINT_BYTES), np.uint64)
-    for part in range(FINGERPRINT_BYTES // 8):
-        bits = mix(features, seed=part)
-        for shift in range(8):
-            lowest = bits >> np.uint64(shift) & np.uint64(0x0101010101010101)
-            tallies[:, part * 8 + shift] = np.add.reduceat(lowest, starts)
-    ones = tallies[chunk == 0].view(np.uint8).astype(np.int32)
-    np.add.at(ones, line_of[chunk > 0], tallies[chunk > 0].view(np.uint8))
-    return np.packbits(ones > (words.counts // 2).astype(np.int32)[:, np.newaxis], axis=1)
-
-
-def edit_distance(one: str, other: str) -> int:
-    """Levenshtein distance, a column of the table at a time in the bits of an integer (Myers, 1999)."""
     for _ in ("front", "back"):
         same = len(commonprefix([one, other]))
         one, other = one[same:][::-1], other[same:][::-1]
-    places: dict[str, int] = {}
-    for place, letter in enumerate(one):
-        places[letter] = places.get(letter, 0) | 1 << place
-    rises = column = (1 << len(one)) - 1
-    falls = 0
-    for letter in other:
-        equal = places.get(letter, 0)
-        level = ((equal & rises) + rises) ^ rises | equal | falls
-        grows = (falls | (level | rises) ^ column) << 1 | 1
-        shrinks = (rises & level) << 1
-        rises = (shrinks | (level | grows) ^ column) & column
-        falls = grows & level & column
-    return len(other) + rises.bit_count() - falls.bit_count()
-
-
-def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    band = band or max(len(one), len(other), 1)
+    top = bottom = passed = rises = falls = 0
+    for start in range(0, len(other), band):
+        dropped = min(max(start - band, 0), len(one)) - top
+        passed += (rises % (1 << dropped)).bit_count() - (falls % (1 << dropped)).bit_count()
+        top += dropped
+        kept, bottom = bottom - top, min(start + 2 * band, len(one))
+        column = (1 << bottom - top) - 1
+        rises, falls = rises >> dropped | column >> kept << kept, falls >> dropped
+
+        places: dict[str, int] = {}
+        for place, letter in enumerate(one[top:bottom]):
+            places[letter] = places.get(letter, 0) | 1 << place
+        for letter in other[start : start + band]:
+            equal = places.get(letter, 0)
+            level = ((equal & rises) + rises) ^ rises | equal | falls
+            grows = (falls | (level | rises) ^ column) << 1 | 1
+            shrinks = (rises & level) << 1
+            rises = (shrinks | (level | grows) ^ column) & column
+            falls = grows & level & column
+    return len(other) + passed + rises.bit_count() - falls.bit_count() + len(one) - bottom
+
+
+def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the first bytes from the start of each word, and how many words each line has.
+
+    A short word thus counts together with the next, or the commonest words would make all lines of a language look
+    alike. All digits are the same, so that dates and counters do not matter.
+    """
+    data, offsets = raw_bytes(lines)
+    starts = np.zeros(len(data), bool)
+    starts[1:] = data[:-1] == 0x20
+    wide = np.flatnonzero(data >= 0xE0)
+    starts[offsets[:-1]] = starts[wide[np.isin(data[wide], _UNSPACED_FIRST_BYTES)]] = True
+    starts = np.flatnonzero(starts)
+    counts = np.diff(np.searchsorted(starts, offsets))
+
+    undated = np.frombuffer(data.tobytes().translate(_TO_ZEROS) + bytes(8), np.uint8)
+    unused_bytes = 8 - np.minimum(np.repeat(offsets[1:], counts) - starts, _FEATURE_BYTES)
+    return mix(eight_bytes(undated)[starts] << (8 * unused_bytes).astype(np.uint64)), counts
+
+
+def _fingerprint_lines(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, "text", _TEXT_PER_BATCH):
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
         counts = pc.list_value_length(split).to_numpy()
@@ -196,7 +239,7 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     "id": some["id"],
                     "line": some["line"],
                     "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in encoded], pa.binary()),
-                    "signature": row_bytes(simhashes(some["text"])),
+                    "signature": row_bytes(simhashes(some["text"], blocks)),
                 }
             )
 

@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rallylake.llm import line_dedup
 from rallylake.llm.edit_join import possible_pairs
 from rallylake.llm.line_dedup import LineSimilarity, edit_distance, normalise_lines, remove_repeated_lines, simhashes
+from rallylake.llm.queries import deduplicated_lines, read_documents
 from tests.llm.corpora import CLASHING_COLUMNS, documents, edited, least_reachable, prose
 
 
@@ -54,6 +56,36 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance(one, other) == table_distance(one, other)
 
 
+def test_a_band_is_exact_within_itself_and_never_too_low(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FIRST_BAND", 1)
+    rng = random.Random(8)
+    for _ in range(3000):
+        one = "".join(rng.choices("abé", k=rng.randint(1, 40)))
+        other = rng.choice([mistyped(rng, one, rng.randint(1, len(one))), one[::-1][: rng.randint(0, 40)]])
+        band, exact = rng.randint(1, 9), table_distance(one, other)
+        for found in (edit_distance(one, other, band), edit_distance(other, one, band)):
+            assert found == exact if exact <= band else found >= exact
+        assert line_dedup.within_distance(one, other, 2 * band) == (exact <= 2 * band)
+
+
+def test_near_equal_lines_of_a_million_characters_are_linked(spark):
+    rng = random.Random(13)
+    line = prose(rng, 1, 200_000)[:1_000_000]
+    texts = [(1, f"start {line} end"), (2, f"another {edited(rng, line, 50)} finish")]
+    result = remove_repeated_lines(documents(spark, texts)).select("doc_id", "removed_lines")
+    assert dict(result.collect()) == {1: [], 2: [0]}
+
+
+def test_the_blocks_find_nine_in_ten_of_the_variants_in_a_corpus(spark, medium_dir):
+    def removed(result) -> set:
+        return set(result.selectExpr("doc_id", "explode(removed_lines)").collect())
+
+    docs, found = read_documents(spark, medium_dir), removed(deduplicated_lines(spark, medium_dir))
+    copies = removed(remove_repeated_lines(docs, LineSimilarity(threshold=1)))
+    every = removed(remove_repeated_lines(docs, LineSimilarity(exhaustive=True)))
+    assert copies <= found <= every and len(found - copies) >= 0.9 * len(every - copies) > 100
+
+
 def test_normalisation_drops_case_punctuation_and_extra_space():
     lines = pa.array(["  Été,   2024 — FIN!\r", "---", "", " a", "a ", " b"])
     assert normalise_lines(lines).to_pylist() == ["été 2024 fin", "", "", "a", "a", "b"]
@@ -63,8 +95,8 @@ def test_fingerprints_are_close_only_for_close_lines():
     rng = random.Random(9)
     long, unspaced = prose(rng, 1, 700), "".join(map(chr, range(0x4E00, 0x4E80)))
     lines = normalise_lines(pa.array([long, edited(rng, long, 2), prose(rng, 1, 700), unspaced, unspaced[1:]]))
-    bits = np.unpackbits(simhashes(lines), axis=1)
-    assert (bits[0] != bits[1]).sum() < 20 and (bits[3] != bits[4]).sum() < 20 and (bits[0] != bits[2]).sum() > 80
+    bits = np.unpackbits(simhashes(lines, blocks=12), axis=1)
+    assert (bits[0] != bits[1]).sum() < 20 and (bits[3] != bits[4]).sum() < 20 and (bits[0] != bits[2]).sum() > 180
 
 
 def test_one_line_of_each_group_stays(spark):
@@ -111,7 +143,7 @@ def test_no_similar_pair_is_ruled_out(threshold):
 
 
 @pytest.mark.parametrize("word_counts", [(2, 5, 9, 14, 30, 70), (12,)])
-def test_variants_go_however_far_apart_their_fingerprints_are(spark, word_counts):
+def test_with_the_exhaustive_join_variants_go_however_far_apart_their_fingerprints_are(spark, word_counts):
     rng = random.Random(12)
     lines = [prose(rng, 1, rng.choice(word_counts)) for _ in range(50)]
     lines += [mistyped(rng, line, len(line) * rng.randint(10, 17) // 100) for line in lines * 2]
@@ -119,5 +151,5 @@ def test_variants_go_however_far_apart_their_fingerprints_are(spark, word_counts
     rng.shuffle(lines)
     texts = {number: "\n".join(lines[number::40]) for number in range(40)}
 
-    result = remove_repeated_lines(documents(spark, list(texts.items()))).select("doc_id", "removed_lines")
-    assert dict(result.collect()) == brute_force(texts, LineSimilarity())
+    result = remove_repeated_lines(documents(spark, list(texts.items())), LineSimilarity(exhaustive=True))
+    assert dict(result.select("doc_id", "removed_lines").collect()) == brute_force(texts, LineSimilarity())
