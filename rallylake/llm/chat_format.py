@@ -12,15 +12,17 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, raw_bytes, run_starts
 from rallylake.llm.plain_tokens import ByteLevelTokenizer, joined_bytes
@@ -33,6 +35,7 @@ PART_BYTES = 4 << 20
 _TURN_BYTES = 32
 _TEXT_PER_BATCH = 2 << 20
 _TOKENS_PER_BATCH = 1 << 20
+_DIGESTS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -110,7 +113,7 @@ class ChatFormatter:
         order = [F.asc_nulls_last("turn"), "role", "text"]
         opens = F.row_number().over(Window.partitionBy("id", "part").orderBy(*order)) == 1
         ordered = _in_parts(rows, order, part_bytes).withColumn("opens", opens).drop("turn")
-        schema = f"{_key_schema(rows, 'id')}, input_ids array<int>, loss_mask array<boolean>"
+        schema = f"{_key_schema(rows)}, input_ids array<int>, loss_mask array<boolean>"
         task = partial(_assemble_batches, codec=self._codec, memo=self._memo)
         return ordered.mapInArrow(task, schema).withColumnRenamed("id", id_column)
 
@@ -123,7 +126,7 @@ class ChatFormatter:
         rows = formatted.select(F.col(id_column).alias("id"), "part", "whole", "input_ids", "loss_mask")
         decoded = "formatted string, turns array<struct<role: string, text: string>>, loss_text string"
         task = partial(_decode_batches, codec=self._codec)
-        return rows.mapInArrow(task, f"{_key_schema(rows, 'id')}, {decoded}").withColumnRenamed("id", id_column)
+        return rows.mapInArrow(task, f"{_key_schema(rows)}, {decoded}").withColumnRenamed("id", id_column)
 
 
 def conversation_digests(decoded: DataFrame, id_column: str = "conv_id") -> DataFrame:
@@ -142,12 +145,13 @@ def conversation_digests(decoded: DataFrame, id_column: str = "conv_id") -> Data
         F.array(F.size("turns"), F.length("loss_text"), F.length("formatted")).alias("sizes"),
         *(F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items()),
     )
-    schema = (
+    schema = StructType.fromDDL(
         f"id {parts.schema['id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
         "loss_chars long, loss_sha256 string, formatted_chars long"
     )
     ordered = parts.repartition("id").sortWithinPartitions("id", "part")
-    return ordered.mapInArrow(_fold_parts, schema).withColumnRenamed("id", id_column)
+    task = partial(_fold_parts, schema=to_arrow_schema(schema))
+    return ordered.mapInArrow(task, schema).withColumnRenamed("id", id_column)
 
 
 class _TurnCodec:
@@ -213,7 +217,7 @@ class _TurnCodec:
         return data.view(np.int32), np.diff(offsets) // 4
 
 
-def _in_parts(rows: DataFrame, order: list, part_bytes: int) -> DataFrame:
+def _in_parts(rows: DataFrame, order: list[Column | str], part_bytes: int) -> DataFrame:
     """Add ``part`` and ``whole``. Only long conversations need the running size of their turns."""
     size = F.expr(f"bigint(octet_length(role)) + octet_length(text) + {_TURN_BYTES}")
     long = rows.groupBy(F.col("id").alias("long_id")).agg(F.sum(size).alias("size")).where(f"size > {part_bytes}")
@@ -227,8 +231,8 @@ def _in_parts(rows: DataFrame, order: list, part_bytes: int) -> DataFrame:
     )
 
 
-def _key_schema(rows: DataFrame, id_column: str) -> str:
-    return f"id {rows.schema[id_column].dataType.simpleString()}, part long, whole boolean"
+def _key_schema(rows: DataFrame) -> str:
+    return f"id {rows.schema['id'].dataType.simpleString()}, part long, whole boolean"
 
 
 def _positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -239,11 +243,13 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches so that each begins with a turn that ``opens`` a part. Parts are bounded, and so are these."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for last in pc.indices_nonzero(batch["opens"])[-1:].to_pylist():
-            if held or last:
-                yield pa.concat_batches([*held, batch[:last]])
-            held, batch = [], batch[last:]
-        held.append(batch)
+        openings = pc.indices_nonzero(batch["opens"])
+        if held and len(openings):
+            last = openings[-1].as_py()
+            yield pa.concat_batches([*held, batch[:last]])
+            held = [batch[last:]]
+        else:
+            held.append(batch)
     if held:
         yield pa.concat_batches(held)
 
@@ -266,12 +272,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], codec: Broadcast) -> Iter
     for batch in batches:
         tokens = np.cumsum(pc.list_value_length(batch["input_ids"]).fill_null(0))
         cuts = [*run_starts(tokens // _TOKENS_PER_BATCH).tolist(), len(batch)]
-        for rows in (batch[start:end] for start, end in zip(cuts, cuts[1:])):
+        for rows in (batch[start:end] for start, end in pairwise(cuts)):
             decoded = codec.value.decode(rows["input_ids"], rows["loss_mask"])
             yield pa.record_batch({**{name: rows[name] for name in ("id", "part", "whole")}, **decoded})
 
 
-def _fold_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     def fold(key, parts: Iterator[dict]) -> tuple:
         sizes, hashes = [0, 0, 0], {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
         for part in parts:
@@ -281,10 +287,7 @@ def _fold_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns, loss = (part[name] if part["whole"] else state.hexdigest() for name, state in hashes.items())
         return key, sizes[0], turns, sizes[1], loss, sizes[2]
 
-    for first in islice(batches := iter(batches), 1):
-        rows = chain.from_iterable(some.to_pylist() for some in by_bytes(chain([first], batches), "turns", PART_BYTES))
-        folded = (fold(key, parts) for key, parts in groupby(rows, itemgetter("id")))
-        while some := list(islice(folded, 10_000)):
-            keys, *figures = zip(*some)
-            names = ["id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            yield pa.record_batch([pa.array(keys, first["id"].type), *map(pa.array, figures)], names)
+    rows = (row for batch in by_bytes(batches, "turns", PART_BYTES) for row in batch.to_pylist())
+    folded = (fold(key, parts) for key, parts in groupby(rows, itemgetter("id")))
+    while some := list(islice(folded, _DIGESTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema)
