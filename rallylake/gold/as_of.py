@@ -135,10 +135,11 @@ class MonthEnds(AsOf):
     """The end of every calendar month from that of ``first`` on, held in ``as_of_date``. The last ends with ``day``.
 
     Facts are not paired with months. Totals change only where a fact enters or leaves a window, and only finished
-    totals are repeated for the months that they hold.
+    totals are repeated for the months that they hold. ``only`` lists the months by their first days if not all count.
     """
 
     first: date | None
+    only: tuple[date, ...] | None = None
 
     @property
     def column(self) -> Column:
@@ -154,7 +155,7 @@ class MonthEnds(AsOf):
         known_from, known_before = _validity(rows)
         start = F.greatest(start, known_from, day_literal(self.first))
         end = F.least(end, F.date_sub(known_before, 1), day_literal(self.day))
-        months = F.when(F.lit(self.day is not None) & (start <= end), F.sequence(_month(start), _month(end)))
+        months = F.when(F.lit(self.day is not None) & (start <= end), self._between(_month(start), _month(end)))
         month_end = F.expr("last_day(make_date(int(_month DIV 12), _month % 12 + 1, 1))")
         return (
             rows.withColumn("_month", F.explode(months))
@@ -170,28 +171,27 @@ class MonthEnds(AsOf):
         return self.covering(lookup(rows, spans, [entity, dated_by], "inner"), dated_by, "_until").drop("_until")
 
     def totals(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **totals: Total) -> DataFrame:
-        rows = rows.dropna(subset=[dated_by])
-        if not set(VALIDITY) & set(rows.columns):
-            return self._running(rows, dated_by, keys, totals)
-        known_from, known_before = _validity(rows)
-        lasting = known_before.isNull() & covers(known_from, day_literal(None), dated_by)
-        parts = self._running(rows.where(lasting), dated_by, keys, totals).unionByName(
-            super().totals(rows.where(~lasting), dated_by, keys, **totals)
-        )
-        return parts.groupBy(*self.key(*keys)).agg(*(total.of(name).alias(name) for name, total in totals.items()))
+        lasting, passing = _split_by_validity(rows, dated_by)
+        running = self._running(lasting, dated_by, keys, totals)
+        if passing is None:
+            return running
+        return _merged(running, super().totals(passing, dated_by, keys, **totals), totals)
 
     def window_totals(
         self, rows: DataFrame, keys: Sequence[str], bins: Sequence[str] = (), **totals: Total
     ) -> DataFrame:
         """Facts are reduced to one row per key and day, which the calendar bounds. Nothing is shuffled after that."""
-        dated = rows.where(F.col("match_date") <= day_literal(self.day))
-        daily = _aggregate(dated, [*keys, *bins, "match_date"], totals).repartition(*keys)
+        lasting, passing = _split_by_validity(rows.where(F.col("match_date") <= day_literal(self.day)), "match_date")
+        daily = _aggregate(lasting, [*keys, *bins, "match_date"], totals).repartition(*keys)
         series = [*keys, *bins, "evidence_window"]
         sliding = _sliding_totals(self.window_changes(daily, totals), series, totals)
         since_era = self.age("_era_start")
-        return self.covering(sliding, "_from", "_until").select(
+        monthly = self.covering(sliding, "_from", "_until").select(
             *self.key(*series), *(total.aged(F.col(name), since_era).alias(name) for name, total in totals.items())
         )
+        if passing is None:
+            return monthly
+        return _merged(monthly, super().window_totals(passing, keys, bins, **totals), totals)
 
     def window_changes(self, daily: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Each day's totals at most twice per window: ``_from`` the day they enter, and ``_leaving`` it again.
@@ -221,6 +221,12 @@ class MonthEnds(AsOf):
         by_day = F.create_map(*(day_literal(day) for pair in pairs for day in pair)).cast("map<date, date>")
         return F.try_element_at(by_day, self.column)
 
+    def _between(self, first: Column, last: Column) -> Column:
+        if self.only is None:
+            return F.sequence(first, last)
+        listed = F.expr(f"array({', '.join(str(month.year * 12 + month.month - 1) for month in self.only)})")
+        return F.filter(listed, lambda month: month.between(first, last))
+
     def _running(self, rows: DataFrame, dated_by: str, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
         dated = rows.where(F.col(dated_by) <= day_literal(self.day)).withColumn("_from", F.trunc(dated_by, "month"))
         career = Window.partitionBy(*keys).orderBy("_from")
@@ -253,6 +259,21 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
     return rows.groupBy(*keys).agg(*(total.of(total.value).alias(name) for name, total in totals.items()))
 
 
+def _split_by_validity(rows: DataFrame, dated_by: str) -> tuple[DataFrame, DataFrame | None]:
+    """The dated rows that count from their date for good, and those that count on other days, if rows can say so."""
+    rows = rows.dropna(subset=[dated_by])
+    if not set(VALIDITY) & set(rows.columns):
+        return rows, None
+    known_from, known_before = _validity(rows)
+    lasting = known_before.isNull() & covers(known_from, day_literal(None), dated_by)
+    return rows.where(lasting), rows.where(~lasting)
+
+
+def _merged(one: DataFrame, other: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    parts = one.unionByName(other).groupBy(*(name for name in one.columns if name not in totals))
+    return parts.agg(*(total.of(name).alias(name) for name, total in totals.items()))
+
+
 def _sliding_totals(changes: DataFrame, series: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     """The totals that hold ``_from`` each change ``_until`` the next, where the window is not empty.
 

@@ -64,6 +64,15 @@ def test_every_window_of_every_month_equals_its_own_sum(spark, first):
     assert_same_rows(records(found), brute_force(rows, ends))
 
 
+def test_a_version_of_a_fact_counts_only_while_it_is_known(spark):
+    revised = date(2024, 3, 10)
+    versions = [(1, FIRST, 1.0, None, revised), (1, FIRST, 10.0, revised, None), (1, FIRST, 100.0, None, None)]
+    facts = small_table(spark, versions, f"{SCHEMA}, known_from date, known_before date")
+    totals = MonthEnds(date(2024, 4, 30), FIRST).window_totals(facts, ["player_id"], total=Total("points"))
+    recent = totals.where("evidence_window = 'trailing_90'").selectExpr("month(as_of_date)", "total")
+    assert dict(recent.collect()) == {1: 101, 2: 101, 3: 110}
+
+
 def test_a_fact_makes_two_rows_per_window_and_is_shuffled_as_one(spark):
     months = MonthEnds(LAST, FIRST)
     facts = spark.range(1000).selectExpr("id AS player_id", "DATE '2024-02-01' AS match_date", "1D AS points")
