@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers
 from rallylake.gold.as_of import VALIDITY
+from rallylake.operators.id_sets import id_set, set_sizes
 from rallylake.operators.joins import attach, lookup
 from rallylake.operators.periods import merge_periods, owners_on_days
 from rallylake.sources.scratch import materialize, small_table
@@ -81,12 +82,15 @@ def with_resolved_teams(sides: DataFrame, resolved: DataFrame) -> DataFrame:
 def resolution_summary(resolved: DataFrame) -> DataFrame:
     """Sides and teams per method, and the share of all sides that have a team."""
     methods = small_table(resolved.sparkSession, [(method,) for method in METHODS], "method string")
-    counts = resolved.groupBy("method").agg(
-        F.expr("count(*) AS side_count"),
-        F.expr("count_if(attributable) AS attributable_sides"),
-        F.expr("count(DISTINCT resolved_team_id) AS team_count"),
-        F.expr("count(resolved_team_id) AS resolved_sides"),
+    teams = id_set(
+        resolved,
+        "resolved_team_id",
+        ["method"],
+        side_count=F.count("*"),
+        attributable_sides=F.count_if("attributable"),
+        resolved_sides=F.count("resolved_team_id"),
     )
+    counts = set_sizes(teams, ["method"], "team_count")
     totals = attach(methods, "method", counts).fillna(0).selectExpr(
         "collect_list(struct(method, side_count, attributable_sides, team_count)) AS methods",
         "greatest(sum(side_count), 1) AS sides",

@@ -19,15 +19,16 @@ from rallylake.sources.scratch import materialize
 BROADCAST_WORDS = 1_000_000
 
 
-def id_set(rows: DataFrame, id_column: str, groups: Sequence[str] = ()) -> DataFrame:
-    """The non-null ids of each group."""
-    located = rows.where(f"{id_column} IS NOT NULL").selectExpr(*groups, *_word_and_bit(id_column))
-    return located.groupBy(*groups, "word").agg(F.bit_or("bit").alias("bits"))
+def id_set(rows: DataFrame, id_column: str, groups: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """The ids of each group. Null ids fall into a word without bits, so that ``sums`` of the same pass miss no row."""
+    located = rows.selectExpr("*", *_word_and_bit(id_column)).groupBy(*groups, "word")
+    return located.agg(F.bit_or("bit").alias("bits"), *(total.alias(name) for name, total in sums.items()))
 
 
 def set_sizes(ids: DataFrame, groups: Sequence[str] = (), name: str = "ids") -> DataFrame:
-    """The exact number of different ids in each group that has any."""
-    return ids.groupBy(*groups).agg(F.expr(f"coalesce(sum(bit_count(bits)), 0) AS {name}"))
+    """The exact number of different ids in each group, and the totals of the sums that the set carries."""
+    sums = (F.sum(other).alias(other) for other in ids.drop(*groups, "word", "bits").columns)
+    return ids.groupBy(*groups).agg(F.expr(f"coalesce(sum(bit_count(bits)), 0) AS {name}"), *sums)
 
 
 def set_difference(ids: DataFrame, others: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
