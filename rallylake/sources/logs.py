@@ -163,7 +163,8 @@ class StoredLog:
         return hashlib.sha256(content.encode()).hexdigest()[:32]
 
     def _latest_schema(self) -> tuple[int, StructType | None]:
-        for name in self.folder.names("_schema")[-1:]:
-            schema = StructType.fromJson(json.loads(self.folder.read_text(f"_schema/{name}")))
-            return int(name.removesuffix(".json")), schema
-        return 0, None
+        latest = max(self.folder.names("_schema"), default=None)
+        if latest is None:
+            return 0, None
+        stored = json.loads(self.folder.read_text(f"_schema/{latest}"))
+        return int(latest.removesuffix(".json")), StructType.fromJson(stored)
