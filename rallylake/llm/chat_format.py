@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, raw_bytes, run_starts
-from rallylake.llm.plain_tokens import ByteLevelTokenizer, joined_bytes
+from rallylake.llm.plain_tokens import ByteLevelTokenizer, broadcast_with_code, joined_bytes
 from rallylake.llm.word_memo import encode_by_words, new_memo
 from rallylake.operators.ordering import SumBefore, ordered_window
 from rallylake.sources.scratch import materialize
@@ -88,7 +88,7 @@ class ChatFormatter:
     def __init__(self, spark: SparkSession, tokenizer: ByteLevelTokenizer, template: ChatTemplate = ChatTemplate()):
         codec = _TurnCodec(tokenizer, template)
         self.start_id, self.end_id = codec.start_id, codec.end_id
-        self._codec, self._memo = spark.sparkContext.broadcast(codec), new_memo(spark)
+        self._codec, self._memo = broadcast_with_code(spark, codec), new_memo(spark)
 
     def format(
         self,

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 from rallylake.llm.batches import cut_bytes, raw_bytes
 from rallylake.llm.bpe import byte_letters
@@ -78,6 +81,18 @@ class SentencePieceTokenizer:
         return (ids or self._lone_space for ids in chain.from_iterable(encoded))
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its classes, which executors may not have installed."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    """Bytes that arrive as the object which they hold."""
+
+    def __reduce_ex__(self, protocol: int):
+        return pickle.loads, (bytes(self),)
+
+
 def joined_bytes(tokens: pa.Array, offsets: pa.Array) -> pa.Array:
     """The bytes of the tokens between each two neighbouring offsets, as one value each and without copying."""
     data, token_offsets = raw_bytes(tokens)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallylake.llm.batches import by_bytes, byte_slices, cut_bytes, raw_bytes, unpack
-from rallylake.llm.plain_tokens import PlainTokenizer, joined_bytes
+from rallylake.llm.plain_tokens import PlainTokenizer, broadcast_with_code, joined_bytes
 from rallylake.llm.word_memo import encode_by_words, new_memo
 from rallylake.llm.workspace import join_texts, workspace
 from rallylake.operators.joins import lookup
@@ -51,7 +51,7 @@ class TokenAligner:
     def __init__(self, spark: SparkSession, a: PlainTokenizer, b: PlainTokenizer):
         both = _Vocabularies(a, b)
         self._b_size, self._pair_type = len(b.spellings), both.pair_type
-        self._both, self._memo = spark.sparkContext.broadcast(both), new_memo(spark)
+        self._both, self._memo = broadcast_with_code(spark, both), new_memo(spark)
 
     def align(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups_as_text: bool = False

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import subprocess
+import sys
 from collections import Counter
 from functools import cache
 from itertools import accumulate
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from rallylake.llm import queries
 from rallylake.llm.bpe import byte_letters
-from rallylake.llm.plain_tokens import ByteLevelTokenizer, SentencePieceTokenizer
+from rallylake.llm.plain_tokens import ByteLevelTokenizer, SentencePieceTokenizer, broadcast_with_code
 from rallylake.llm.token_alignment import TokenAligner
 from rallylake.llm.word_memo import tokenizer_file
 from tests.llm.corpora import awkward_texts, documents, plan_of, prose
@@ -111,6 +113,13 @@ def test_a_tokenizer_that_loses_bytes_is_refused():
         ByteLevelTokenizer(tokenizer_file(queries.PACKING_VOCABULARY))
 
 
+def test_a_broadcast_tokenizer_works_where_this_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_with_code(spark, ByteLevelTokenizer(tokenizer_file(queries.ENCODING_VOCABULARY)))
+    script = "import pickle, sys; print(*pickle.load(open(sys.argv[1], 'rb')).encode_words([' the']))"
+    worker = subprocess.run([sys.executable, "-I", "-c", script, shared._path], cwd=tmp_path, capture_output=True)
+    assert worker.stdout == b"[262]\n", worker.stderr
+
+
 def test_the_corpus_query_equals_brute_force(spark, small_dir):
     expected = brute_force(queries.read_documents(spark, small_dir).select("doc_id", "text").collect())
     for row in expected:
