@@ -45,10 +45,11 @@ def mine_hard_negatives(
     Scores are inner products with the anchor, and ties go to the smaller id. The search is exact: every anchor is
     held against all rows, so the work grows with their product.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its scaled
-    length reaches 2**26, beyond which scores would not be exact. Shorter vectors are filled with zeros. Of rows that
-    share an id the greatest vector counts. Other columns are ignored. An anchor without positives, a positive without
-    negatives in its window, and an empty table give no rows.
+    A row takes no part if its id, label or vector is null, or if a component is null or not finite. Scaled components
+    and scores are 64-bit integers: a greater component counts as infinite, and two rows with a greater score do not
+    see each other. Shorter vectors are filled with zeros. Of rows that share an id the greatest vector counts. Other
+    columns are ignored. An anchor without positives, a positive without negatives in its window, and an empty table
+    give no rows.
     """
     with workspace(vectors.sparkSession) as work:
         given = vectors.select(id_column, vector_column, F.col(label_column).cast("string"), is_anchor)
@@ -82,10 +83,9 @@ def mine_hard_negatives(
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    """The rows that take part. The sum of squares is null, NaN or infinite if any component is."""
-    squares = f"aggregate(vector, 0D, (total, x) -> total + pow(abs({scale}D * x) + 1, 2))"
-    usable = rows.where(f"label IS NOT NULL AND {squares} < {SCORE_LIMIT}")
-    return usable.withColumn("vector", F.expr(f"transform(vector, x -> int(floor({scale}D * x)))"))
+    """The rows that take part. Spark orders NaN after every number, so it fails the same test as infinity."""
+    usable = rows.where(f"label IS NOT NULL AND forall(vector, x -> abs({scale}D * x) < {SCORE_LIMIT}D)")
+    return usable.withColumn("vector", F.expr(f"transform(vector, x -> floor({scale}D * x))"))
 
 
 def _windows_per_anchor(positives: DataFrame, rules: MiningRules) -> DataFrame:
@@ -93,9 +93,10 @@ def _windows_per_anchor(positives: DataFrame, rules: MiningRules) -> DataFrame:
     share = "CAST(score AS decimal(20)) * {} / 100".format
     windows = positives.selectExpr(
         "*",
-        f"bigint(ceil({share(rules.floor_percent)})) AS floor",
-        f"bigint(floor({share(rules.ceiling_percent)})) AS ceiling",
+        f"greatest(ceil({share(rules.floor_percent)}), -{SCORE_LIMIT}) AS floor",
+        f"least(floor({share(rules.ceiling_percent)}), {SCORE_LIMIT}) AS ceiling",
     )
-    positive = F.expr("struct(rank, row_id AS id, score, struct(floor, ceiling) AS window)")
+    window = "struct(bigint(floor) AS floor, bigint(ceiling) AS ceiling)"
+    positive = F.expr(f"struct(rank, row_id AS id, score, {window} AS window)")
     anchors = windows.where("floor <= ceiling").groupBy(F.col("query_id").alias("id"))
     return anchors.agg(F.sort_array(F.collect_list(positive)).alias("positives"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +23,26 @@ from rallylake.operators.joins import lookup
 from rallylake.sources.scratch import materialize
 
 BLOCK_COMPONENTS = 1 << 22
-SCORE_LIMIT = 1 << 52
-"""Squared norms must stay below this. Every partial score then does too, and is exact in double precision."""
+SCORE_LIMIT = (1 << 63) - 1
 
+# Between two vectors shorter than this, every partial score is exact in double precision.
+_ORDINARY_LENGTH = 1 << 26
 # Candidates are weeded each time that the doubt about their scores has halved, once it is less than their spread.
 _CHECKPOINTS = 2.0 ** -np.arange(1, 6)
 
 
 class VerticalBlock:
-    """Integer vectors as one array per dimension, with that dimension's range."""
+    """Integer vectors as one array per dimension, with that dimension's range.
+
+    The arrays have the fastest type that keeps every score exact: single or double precision, or Python's integers.
+    """
 
     def __init__(self, vectors: np.ndarray, longest_query: float):
-        exact_in_single = np.linalg.norm(vectors, axis=1).max(initial=1) * max(longest_query, 1) < 1 << 23
-        self.columns = np.ascontiguousarray(vectors.T, np.float32 if exact_in_single else np.float64)
-        self.ranges = np.array([vectors.min(axis=0), vectors.max(axis=0)], np.int64)
+        reach = np.linalg.norm(vectors, axis=1).max(initial=1) * max(longest_query, 1)
+        exact = np.float32 if reach < 1 << 23 else np.float64 if reach < _ORDINARY_LENGTH**2 else object
+        self.columns = np.ascontiguousarray(vectors.T, exact)
+        ranges = np.array([vectors.min(axis=0), vectors.max(axis=0)])
+        self.ranges = ranges.astype(object if exact is object else np.int64)
         self.components_read = 0
 
     def search(
@@ -48,7 +54,8 @@ class VerticalBlock:
         """
         order = np.argsort(-np.abs(query), kind="stable")[: np.count_nonzero(query)]
         gains = np.sort(self.ranges[:, order] * query[order], axis=0)
-        least_rest, most_rest = np.cumsum(np.pad(gains, [(0, 0), (0, 1)])[:, ::-1], axis=1)[:, ::-1]
+        gains = np.hstack([gains, np.zeros((2, 1), gains.dtype)])
+        least_rest, most_rest = np.cumsum(gains[:, ::-1], axis=1)[:, ::-1]
         doubt = most_rest - least_rest
         stops = sorted({0, *np.searchsorted(-doubt, -doubt[0] * _CHECKPOINTS).tolist(), len(order)})
 
@@ -60,7 +67,7 @@ class VerticalBlock:
             if 4 * remaining < len(rows):
                 rows, scores, candidates = rows[candidates], scores[candidates], candidates[candidates]
             scores += query[order[begin:end]].astype(scores.dtype) @ self._read(order[begin:end], rows)
-            if doubt[end] <= np.ptp(scores):
+            if doubt[end] <= scores.max() - scores.min():
                 least, most = int(least_rest[end]), int(most_rest[end])
                 candidates = _still_possible(scores, candidates, least, most, floors, ceilings, k)
 
@@ -146,23 +153,32 @@ def _scan_tile(k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     rows = rows.sort_by("id")
     if len(rows) and len(queries):
         row_vectors, query_vectors = _matrices([rows["vector"], queries["vector"]])
-        block = VerticalBlock(row_vectors, np.linalg.norm(query_vectors, axis=1).max())
         tags = pc.unique(rows["tag"])
         row_tags, query_tags = (pc.index_in(side["tag"], tags).fill_null(-1).to_numpy() for side in (rows, queries))
         windows = np.column_stack(pc.list_flatten(queries["windows"]).flatten())
         windows = np.split(windows, np.cumsum(pc.list_value_length(queries["windows"]))[:-1])
-        for query, vector in enumerate(query_vectors):
-            results = block.search(vector, windows[query], k, row_tags != query_tags[query])
-            found += (np.broadcast_arrays(query, window, *result) for window, result in enumerate(results))
+        for some_rows, some_queries in product(_by_length(row_vectors), _by_length(query_vectors)):
+            block = VerticalBlock(row_vectors[some_rows], np.linalg.norm(query_vectors[some_queries], axis=1).max())
+            block_tags = row_tags[some_rows]
+            for query in some_queries:
+                results = block.search(query_vectors[query], windows[query], k, block_tags != query_tags[query])
+                for window, (best, scores) in enumerate(results):
+                    found.append(np.broadcast_arrays(query, window, some_rows[best], scores))
     query, window, row, score = np.concatenate(found, axis=1)
     ids = {"query_id": queries["id"].take(query), "row_id": rows["id"].take(row)}
     return pa.table({**ids, "window": window.astype(np.int32), "score": score})
 
 
+def _by_length(vectors: np.ndarray) -> list[np.ndarray]:
+    """The indexes of the ordinary vectors and of the very long ones, whose slow arithmetic is kept from the rest."""
+    ordinary = np.linalg.norm(vectors, axis=1) < _ORDINARY_LENGTH
+    return [np.flatnonzero(kind) for kind in (ordinary, ~ordinary) if kind.any()]
+
+
 def _matrices(columns: Sequence[pa.ChunkedArray]) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    matrices = [np.zeros((len(column), max(map(np.max, lengths))), np.int32) for column in columns]
+    matrices = [np.zeros((len(column), max(map(np.max, lengths))), np.int64) for column in columns]
     for matrix, column, length in zip(matrices, columns, lengths):
         matrix[np.repeat(np.arange(len(column)), length), counting(length)] = pc.list_flatten(column)
     return matrices

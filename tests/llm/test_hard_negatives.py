@@ -21,12 +21,12 @@ def brute_force(rows, is_anchor, rules: MiningRules = MiningRules()) -> list[tup
     usable = [
         (key, [math.floor(rules.scale * x) for x in vector], label)
         for key, vector, label in rows
-        if None not in (key, vector, label) and all(x is not None and abs(x) < 1e30 for x in vector)
+        if None not in (key, vector, label) and all(x is not None and abs(rules.scale * x) < 2**63 for x in vector)
     ]
     triples = []
     for anchor, query, own in (row for row in usable if is_anchor(row[0])):
         scored = [(sum(x * y for x, y in zip(query, vector)), key, label) for key, vector, label in usable]
-        scored.sort(key=lambda row: (-row[0], row[1]))
+        scored = sorted((row for row in scored if abs(row[0]) < 2**63), key=lambda row: (-row[0], row[1]))
         for top, positive, _ in [row for row in scored if row[2] == own and row[1] != anchor][: rules.positives]:
             low, high = rules.floor_percent * top, rules.ceiling_percent * top
             inside = [row for row in scored if row[2] != own and low <= 100 * row[0] <= high][: rules.negatives]
@@ -34,7 +34,7 @@ def brute_force(rows, is_anchor, rules: MiningRules = MiningRules()) -> list[tup
     return sorted(triples)
 
 
-@pytest.mark.parametrize("largest", [2, 100, 3_000_000])
+@pytest.mark.parametrize("largest", [2, 100, 3_000_000, 800_000_000])
 def test_the_scan_equals_sorting_all_scores(largest):
     rng = np.random.default_rng(largest)
     vectors = rng.integers(-largest, largest + 1, (600, 12)).astype(np.int32)
@@ -72,6 +72,16 @@ def test_triples_equal_brute_force_with_ties_odd_rows_and_a_hot_label(spark, blo
     assert sorted(map(tuple, mined.collect())) == brute_force(rows, lambda key: key % 5 == 0)
 
 
+@pytest.mark.parametrize("rules", [MiningRules(), MiningRules(floor_percent=0, ceiling_percent=400)])
+def test_very_long_vectors_take_part_with_exact_scores(spark, rules):
+    rng = random.Random(7)
+    magnitudes = rng.choices([1, 1, 3e6, 1e13, 2e16], k=300)
+    rows = [(key, [rng.gauss(0, magnitude) for _ in range(4)], key % 3) for key, magnitude in enumerate(magnitudes)]
+    mined = sorted(map(tuple, mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 5 == 0, rules).collect()))
+    assert mined == brute_force(rows, lambda key: key % 5 == 0, rules)
+    assert any(float(score) != score for *_, score in mined)
+
+
 def test_both_ends_of_the_window_are_included(spark):
     scores = {1: 200, 2: 191, 3: 190, 4: 100, 5: 99}
     rows = [(0, [1.0], 0), *((key, [float(score)], int(key > 1)) for key, score in scores.items())]
