@@ -97,3 +97,8 @@ def release_drift(spark: SparkSession, source_dir: str, prior_snapshot: str | No
     """Compare a delivery with the snapshot of an earlier release; without one, every metric only warns."""
     prior = snapshots.read_snapshot(spark, prior_snapshot) if prior_snapshot else None
     return snapshots.measure_drift(snapshots.release_metrics(RawRelease.from_folder(spark, source_dir)), prior)
+
+
+def release_turnover(spark: SparkSession, snapshot: str, prior_snapshot: str) -> DataFrame:
+    """Estimate from two releases' snapshots alone which keys each source gained and lost, and how ratings shifted."""
+    return snapshots.measure_turnover(*(snapshots.read_snapshot(spark, path) for path in (snapshot, prior_snapshot)))

@@ -22,7 +22,7 @@ from rallylake.sources.release import RawRelease
 
 log = logging.getLogger(__name__)
 
-ADVISORY_RULES = ("confidence_coverage", "quality_signal", "prior_release:active_rate")
+ADVISORY_RULES = ("confidence_coverage", "quality_signal", "prior_release:active_rate", "prior_release:ratings")
 
 STRUCTURE_CHECKS: Mapping[str, Callable[..., DataFrame]] = {
     "schema": structure.check_schemas,
@@ -101,12 +101,15 @@ def regression_rules(
 
     def drift(name: str, snapshot: DataFrame, path: str, kinds: Sequence[str]) -> list[RuleResult]:
         measured = snapshots.measure_drift(snapshot, snapshots.read_snapshot(raw.spark, path), thresholds)
-        worst = "CASE WHEN any(status = 'FAIL') THEN 'FAIL' WHEN any(status = 'WARN') THEN 'WARN' ELSE 'PASS' END"
-        per_kind = measured.groupBy(F.substring_index("metric", ":", 1).alias("kind")).agg(
-            F.expr(f"{worst} AS status"), F.expr("max(drift) AS drift")
-        )
-        named = per_kind.selectExpr(f"concat('{name}:', kind) AS rule", "'REGRESSION' AS pillar", "*")
-        return _collect(named.where(F.col("kind").isin(*kinds)).drop("kind"))
+        kind = F.substring_index("metric", ":", 1)
+        return _worst_per_kind(name, measured.withColumn("kind", kind).where(kind.isin(*kinds)))
+
+    def turnover(name: str, snapshot: DataFrame, path: str) -> list[RuleResult]:
+        measured = snapshots.measure_turnover(snapshot, snapshots.read_snapshot(raw.spark, path), thresholds)
+        kinds = "stack(2, 'lost_keys', key_status, lost_rate, 'ratings', rating_status, largest_shift)"
+        failing = "array_join(sort_array(collect_list(source_table) FILTER (WHERE status = 'FAIL')), ',')"
+        per_source = measured.selectExpr("source_table", f"{kinds} AS (kind, status, drift)")
+        return _worst_per_kind(name, per_source, f"{failing} AS sample_keys")
 
     def evaluate() -> list[RuleResult]:
         snapshot = snapshots.write_snapshot(raw, snapshot_path)
@@ -116,6 +119,7 @@ def regression_rules(
             results = [_absent(f"source:{kind}", "REGRESSION", "source snapshot") for kind in ("rows", "status")]
         if baselines.prior:
             results += drift("prior_release", snapshot, baselines.prior, ("active_rate", "candidate_teams"))
+            results += turnover("prior_release", snapshot, baselines.prior)
         else:
             results.append(_absent("prior_release", "REGRESSION", "snapshot of the prior release"))
         if baselines.peers:
@@ -129,6 +133,14 @@ def regression_rules(
     return _guarded("snapshot", ["REGRESSION"], evaluate)
 
 
+def _worst_per_kind(name: str, measured: DataFrame, *evidence: str) -> list[RuleResult]:
+    """One regression rule for each ``kind`` of measure, with the worst ``status`` and the greatest ``drift``."""
+    worst = "CASE WHEN any(status = 'FAIL') THEN 'FAIL' WHEN any(status = 'WARN') THEN 'WARN' ELSE 'PASS' END"
+    per_kind = measured.groupBy("kind").agg(*map(F.expr, [f"{worst} AS status", "max(drift) AS drift", *evidence]))
+    named = per_kind.selectExpr(f"concat('{name}:', kind) AS rule", "'REGRESSION' AS pillar", "* EXCEPT (kind)")
+    return _collect(named)
+
+
 def _manifest_rule(inventory: Inventory) -> RuleResult:
     manifest = read_manifest(inventory.folder)
     if manifest is None:

@@ -1,25 +1,29 @@
-"""Headline figures of a release, stored as JSON so that later releases can be compared with them."""
+"""Headline figures and sketches of a release, stored as JSON so that later releases can be compared with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylake.certification.fitness import active_teams
+from rallylake.certification.sketches import SHIFTS, SKETCH_SCHEMA, changes, sketches_of
 from rallylake.certification.structure import row_counts
 from rallylake.certification.thresholds import Thresholds
 from rallylake.functions.hashing import schema_hash
 from rallylake.functions.reading import read_number
 from rallylake.functions.scoring import comparable_measure
-from rallylake.operators.joins import union_all
-from rallylake.sources.catalog import PLAYERS, SOURCES
+from rallylake.operators.joins import attach, union_all
+from rallylake.sources.catalog import PLAYERS, SIDES, SLOTS, SOURCES
+from rallylake.sources.layout import Layout
 from rallylake.sources.logs import Log
 from rallylake.sources.release import RawRelease
 from rallylake.sources.scratch import small_table
 
-SNAPSHOT_SCHEMA = "metric string, amount double, source_table string, schema_hash string"
+SNAPSHOT_SCHEMA = f"metric string, amount double, source_table string, schema_hash string, {SKETCH_SCHEMA}"
 RELEASE_METRICS = Log("release_metrics", "metric string, amount double", required=("metric",))
 
+_RATING_COLUMNS = {PLAYERS: "rating", SIDES: "average_team_rating", SLOTS: "player_rating_at_match"}
+
 
 def release_metrics(raw: RawRelease, mean_over_players: bool = False) -> DataFrame:
     """``metric`` and ``amount``: row counts, player status shares, rating level and size of the candidate pool.
@@ -58,9 +62,24 @@ def schema_hashes(raw: RawRelease) -> DataFrame:
     return small_table(raw.spark, hashes, "source_table string, schema_hash string")
 
 
+def source_sketches(raw: RawRelease) -> DataFrame:
+    """Sketches of the keys of every ``source_table`` and, where it has them, of its readable ratings."""
+
+    def values(layout: Layout) -> DataFrame:
+        rating = layout[_RATING_COLUMNS[layout]].read_sql if layout in _RATING_COLUMNS else "NULL"
+        columns = f"'{layout.name}' AS source_table", f"{layout.key} AS key", f"double({rating}) AS rating"
+        return raw.tidied(layout).selectExpr(*columns)
+
+    # A row of nulls gives even an empty source its sketches.
+    blanks = ((layout.name, None, None) for layout in SOURCES)
+    blanks = small_table(raw.spark, blanks, "source_table string, key bigint, rating double")
+    return union_all([blanks, *map(values, SOURCES)]).groupBy("source_table").agg(*sketches_of("key", "rating"))
+
+
 def write_snapshot(raw: RawRelease, path: str) -> DataFrame:
-    """Write the release's metrics and schema hashes as JSON lines to a new folder, and return them as stored."""
-    snapshot = release_metrics(raw).unionByName(schema_hashes(raw), allowMissingColumns=True)
+    """Write the metrics, schema hashes and sketches as JSON lines to a new folder, and return them as stored."""
+    sources = schema_hashes(raw).join(source_sketches(raw), "source_table")
+    snapshot = release_metrics(raw).unionByName(sources, allowMissingColumns=True)
     snapshot.hint("rebalance").write.json(path)
     return read_snapshot(raw.spark, path)
 
@@ -107,5 +126,34 @@ def measure_drift(current: DataFrame, prior: DataFrame | None, thresholds: Thres
         .when(kind == "mean_rating", judged <= thresholds.max_rating_drift)
         .when(kind == "candidate_teams", judged >= thresholds.min_candidate_ratio)
     )
-    status = F.when(passes, "PASS").when(~passes, "FAIL").otherwise("WARN")
-    return amounts.withColumn("drift", drift).withColumn("status", status)
+    return amounts.withColumn("drift", drift).withColumn("status", _status(passes))
+
+
+def measure_turnover(current: DataFrame, prior: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Per source, the keys gained, lost and retained between two snapshots, and how far its rating quantiles shifted.
+
+    Row counts miss a loss that new rows make up for, and a mean misses ratings that spread. ``key_status`` judges the
+    ``lost_rate`` of the prior keys, and ``rating_status`` the ``largest_shift``; it is null for a source without
+    ratings. What cannot be compared, as with a prior snapshot that has no sketches, only warns.
+    """
+    now, before = (
+        snapshot.where("ids IS NOT NULL").selectExpr("source_table", f"struct(rating_count, ids, ratings) AS {name}")
+        for name, snapshot in (("now", current), ("before", prior))
+    )
+    measured = attach(now, "source_table", before).selectExpr("source_table", *changes("now", "before")).withColumns(
+        {
+            "lost_rate": F.expr("lost / greatest(lost + retained, 1)"),
+            "largest_shift": F.greatest(*map(F.abs, SHIFTS)),
+        }
+    )
+    rated = F.col("source_table").isin(*(layout.name for layout in _RATING_COLUMNS))
+    return measured.withColumns(
+        {
+            "key_status": _status(comparable_measure("lost_rate") <= thresholds.max_lost_key_rate),
+            "rating_status": F.when(rated, _status(F.col("largest_shift") <= thresholds.max_quantile_shift)),
+        }
+    )
+
+
+def _status(passes: Column) -> Column:
+    return F.when(passes, "PASS").when(~passes, "FAIL").otherwise("WARN")

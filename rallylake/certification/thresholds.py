@@ -36,6 +36,8 @@ class Thresholds:
     max_active_rate_drift: float = 0.2
     max_rating_drift: float = 0.25
     min_candidate_ratio: float = 0.5
+    max_lost_key_rate: float = 0.01
+    max_quantile_shift: float = 25.0
 
 
 PROFILES = {

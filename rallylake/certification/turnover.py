@@ -1,8 +1,7 @@
 """How the players and their ratings change from one delivery to the next, estimated from small stored snapshots.
 
-A snapshot holds a Theta sketch of a delivery's players and a KLL sketch of their ratings. Both are built in tasks and
-merged, and take under 200 KB however large the delivery is. Any two snapshots can be compared after their sources are
-gone.
+A snapshot holds the :mod:`sketches` of a delivery's players and of their ratings, so its size is bounded however large
+the delivery is. Any two snapshots can be compared after their sources are gone.
 """
 
 from __future__ import annotations
@@ -10,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallylake.certification.sketches import changes, sketches_of
 from rallylake.operators.joins import lookup
 from rallylake.sources.lake import Lake
 from rallylake.sources.monthly import MonthlyTable
 from rallylake.sources.release import CleanRelease
 
-# Up to 2^14 players are counted exactly. Beyond that the standard error is at most 0.8% of both deliveries' players.
-PLAYER_SKETCH_BITS = 14
-# With 99% confidence, a quantile is then off by less than 0.4% of the ratings.
-RATING_SKETCH_SIZE = 800
-
-QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-
 
 def snapshot_store(lake: Lake) -> MonthlyTable:
     """One snapshot per delivery. Adding one leaves the others as they are."""
@@ -41,34 +34,18 @@ def delivered_slots(release: CleanRelease) -> DataFrame:
 
 def take_snapshots(slots: DataFrame) -> DataFrame:
     """Reduce the slots of each ``batch_month`` to one row, which depends on no other month."""
-    return slots.groupBy("batch_month").agg(
-        F.count("*").alias("slot_count"),
-        F.count("player_rating").alias("rating_count"),
-        F.theta_sketch_agg("player_id", PLAYER_SKETCH_BITS).alias("players"),
-        F.kll_sketch_agg_double("player_rating", RATING_SKETCH_SIZE).alias("ratings"),
-    )
+    months = slots.groupBy("batch_month")
+    return months.agg(F.count("*").alias("slot_count"), *sketches_of("player_id", "player_rating"))
 
 
 def compare_snapshots(snapshots: DataFrame) -> DataFrame:
     """For each snapshot but the earliest, the players gained, lost and retained since the one before it.
 
-    Also how far each of the :data:`QUANTILES` of the ratings shifted; null if either delivery has no rating.
+    Also how far three quantiles of the ratings shifted; null if either delivery has no rating.
     """
     # Only the months pass through this window, not their sketches.
     months = snapshots.selectExpr("batch_month", "lag(batch_month) OVER (ORDER BY batch_month) AS prior_month")
     pairs = months.join(snapshots.selectExpr("batch_month", "struct(*) AS now"), "batch_month").join(
         snapshots.selectExpr("batch_month AS prior_month", "struct(*) AS before"), "prior_month"
     )
-
-    def quantile(side: str, share: float) -> str:
-        return f"if({side}.rating_count > 0, kll_sketch_get_quantile_double({side}.ratings, {share}D), NULL)"
-
-    return pairs.selectExpr(
-        "batch_month",
-        "prior_month",
-        "now.slot_count",
-        "theta_sketch_estimate(theta_difference(now.players, before.players)) AS gained",
-        "theta_sketch_estimate(theta_difference(before.players, now.players)) AS lost",
-        "theta_sketch_estimate(theta_intersection(now.players, before.players)) AS retained",
-        *(f"{quantile('now', at)} - {quantile('before', at)} AS {name}_shift" for name, at in QUANTILES.items()),
-    )
+    return pairs.selectExpr("batch_month", "prior_month", "now.slot_count", *changes("now", "before"))
