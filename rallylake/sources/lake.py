@@ -145,6 +145,9 @@ class Lake:
         name = log if isinstance(log, str) else log.name
         return StoredLog(self.spark, self.folder.child(f"logs/{name}"), name)
 
+    def logs(self) -> list[StoredLog]:
+        return [self.log(name) for name in self.folder.names("logs")]
+
     def append_log(self, log: Log, records: DataFrame, run_id: str) -> DataFrame:
         """Add a run's records to a log, and return them as stored, in the fields that ``log`` declares."""
         declared = log.schema

@@ -25,6 +25,8 @@ from rallylake.sources.files import Folder, TemporaryFolder
 from rallylake.sources.scratch import materialize, scratch_scope
 
 RUN_ID = "run_id"
+# A record's run is the folder that it lies in, so a filter on the run opens no other run's files.
+RUN_OF_RECORD = f"regexp_extract(_metadata.file_path, '.*/{RUN_ID}=([^/]+)/', 1)"
 
 # JSON that loses no digit and does not depend on the session's settings.
 _EXACT_JSON = {
@@ -133,7 +135,7 @@ class StoredLog:
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
         own = f"{RUN_ID}={run_id}"
         records = reader.parquet(self.folder.child(own) if run_id and self.folder.exists(own) else self.folder.path)
-        records = records.withColumn(RUN_ID, F.regexp_extract("_metadata.file_path", f".*/{RUN_ID}=([^/]+)/", 1))
+        records = records.withColumn(RUN_ID, F.expr(RUN_OF_RECORD))
         return records if run_id is None else records.where(F.col(RUN_ID) == run_id)
 
     def query(self, *run_ids: str) -> str:

@@ -1,4 +1,4 @@
-"""Making published tables and views available to other sessions through Spark's catalog.
+"""Making published tables, logs and views available to other sessions through Spark's catalog.
 
 Every table is external: it points to files in the lake, so no catalog command can remove data. A replacement is
 created, described and analysed under a name of its own, and takes over the table's name only when it is complete.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from rallylake.concurrency import map_concurrently
 from rallylake.errors import PublishError
+from rallylake.functions.hashing import schema_hash
 from rallylake.functions.reading import quoted, text_literal
 from rallylake.sources.lake import Lake, Version
+from rallylake.sources.logs import RUN_ID, RUN_OF_RECORD, StoredLog
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "models", "operations")
 ROWS_PER_BUCKET = 4_000_000
@@ -64,28 +66,34 @@ class Namespace:
         Without ``buckets`` no row is copied. They are also left out where one would be crowded by a hot key: a bucket
         is read by a single task, whereas adaptive execution can split a shuffle.
         """
-        origin = f"{self.lake.folder.child(version.table)}@{version.number}"
-        before = describe(self.spark, self.name_of(name))
-        if before and before["type"] == "MANAGED":
-            raise PublishError(f"{self.name_of(name)} is a managed table, which would lose its data if replaced")
-        if before and self.keep_current and before.get("table_properties", {}).get(_ORIGIN) == origin:
-            return
 
-        staged = self.name_of(f"{name}_{uuid.uuid4().hex}")
-        described = {"comment": version.comment, **version.properties, **properties, _ORIGIN: origin}
-        try:
+        def create(staged: str) -> None:
             if buckets and not self._is_crowded(version, buckets):
                 self._copy_in_buckets(staged, name, version, buckets)
             else:
                 self._attach(staged, version)
-            self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({_assignments(described)})")
             columns = f"FOR COLUMNS {', '.join(map(quoted, keys))}" if keys else ""
             self.spark.sql(f"ANALYZE TABLE {staged} COMPUTE STATISTICS {columns}")
-            if before:
-                self.spark.sql(f"DROP {'VIEW' if before['type'] == 'VIEW' else 'TABLE'} {self.name_of(name)}")
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name_of(name)}")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+
+        origin = f"{self.lake.folder.child(version.table)}@{version.number}"
+        self._replace(name, create, {"comment": version.comment, **version.properties, **properties, _ORIGIN: origin})
+
+    def replace_log(self, log: StoredLog) -> str:
+        """Publish the records of all runs as the view ``log_<name>``, and return its full name.
+
+        The view reads the log's own folder, through the table ``log_<name>_files``. Later appends therefore show
+        without another publication, though a session that has read the log before must ``REFRESH`` that table. Only
+        newly declared fields need one. No statistics are stored, since the next append would make them wrong.
+        """
+        name, schema = f"log_{log.name}", log.read().drop(RUN_ID).schema
+        source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {text_literal(log.folder.path)}"
+        self._replace(
+            f"{name}_files",
+            lambda staged: self.spark.sql(f"CREATE TABLE {staged} ({_columns(schema)}) {source}"),
+            {"comment": f"The files behind {name}", _ORIGIN: f"{log.folder.path}@{schema_hash(schema)}"},
+        )
+        records = f"SELECT *, {RUN_OF_RECORD} AS {RUN_ID} FROM {self.name_of(f'{name}_files')}"
+        return self.replace_view(name, records, f"What every run logged as {log.name}")
 
     def replace_view(self, name: str, query: str, comment: str = "", **properties) -> str:
         """Store a view's definition in the catalog, where it outlives the session. Returns its full name."""
@@ -94,9 +102,25 @@ class Namespace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(name)} {described} AS {query}")
         return self.name_of(name)
 
+    def _replace(self, name: str, create: Callable[[str], object], properties: Mapping[str, object]) -> None:
+        before = describe(self.spark, self.name_of(name))
+        if before and before["type"] == "MANAGED":
+            raise PublishError(f"{self.name_of(name)} is a managed table, which would lose its data if replaced")
+        if before and self.keep_current and before.get("table_properties", {}).get(_ORIGIN) == properties[_ORIGIN]:
+            return
+
+        staged = self.name_of(f"{name}_{uuid.uuid4().hex}")
+        try:
+            create(staged)
+            self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({_assignments(properties)})")
+            if before:
+                self.spark.sql(f"DROP {'VIEW' if before['type'] == 'VIEW' else 'TABLE'} {self.name_of(name)}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name_of(name)}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+
     def _attach(self, staged: str, version: Version) -> None:
-        fields = StructType.fromJson(version.schema)
-        columns = ", ".join(f"{quoted(item.name)} {item.dataType.simpleString()}" for item in fields)
+        columns = _columns(StructType.fromJson(version.schema))
         create, paths = f"CREATE TABLE {staged} ({columns}) USING parquet", self.lake.paths(version)
         if version.partitioned_by is None:
             (path,) = paths
@@ -135,6 +159,10 @@ def register_tables(lake: Lake, database: str | None = None, layers: Sequence[st
     return list(map(namespace.name_of, versions))
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{quoted(item.name)} {item.dataType.simpleString()}" for item in schema)
+
+
 def _bucket_of(buckets: Buckets) -> Column:
     return F.pmod(F.hash(buckets.key), F.lit(buckets.count))
 
