@@ -11,6 +11,7 @@ from rallylake.errors import MissingTableError
 from rallylake.functions.reading import quoted
 from rallylake.plans.dashboards import Dashboards
 from rallylake.plans.gold import GOLD_JOB
+from rallylake.plans.history import publish_logs
 from rallylake.plans.ledger import latest_successful_run, require_successful_run
 from rallylake.plans.reconcile import RECONCILE_JOB, publish_balances
 from rallylake.plans.silver import SILVER_JOB
@@ -21,8 +22,8 @@ from rallylake.sources.lake import Lake
 from rallylake.sources.metastore import ROWS_PER_BUCKET, Buckets, Namespace, describe, register_tables
 from rallylake.sources.scratch import small_table
 
-# Most questions join these three by match, so they are stored in the same buckets of its id.
-_MATCH_KEYS = {"matches": "id", "match_sides": "match_id", "match_games": "match_id"}
+# Most questions join these four by match, so they are stored in the same buckets of its id.
+_MATCH_KEYS = {"matches": "id", "match_sides": "match_id", "match_players": "match_id", "match_games": "match_id"}
 
 _OBJECTS_SCHEMA = (
     "object_name string, object_type string, row_count bigint, min_key bigint, max_key bigint, catalog_rows bigint"
@@ -30,9 +31,10 @@ _OBJECTS_SCHEMA = (
 
 
 def publish_catalog(lake: Lake, database: str | None = None) -> Namespace:
-    """Bring the catalog up to date with all that the lake holds: tables, silver views, dashboards and balances."""
+    """Bring the catalog up to date with all that the lake holds: tables, logs, views, dashboards and balances."""
     namespace = Namespace(lake, database, keep_current=True)
     register_tables(lake, namespace.database)
+    publish_logs(namespace)
     if latest_successful_run(lake, SILVER_JOB):
         publish_silver(namespace)
     if latest_successful_run(lake, GOLD_JOB):

@@ -98,15 +98,18 @@ PLAYER_MATCH_HISTORY = CatalogView(
         FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY id) AS place FROM {conform_match_sides})
         WHERE place <= 2
         GROUP BY match_id
-    ), results AS (
-        SELECT id AS side_id, match_id, sides.match_date, region_name, team_id,
-            if(id = first_side_id, second_team_id, first_team_id) AS opponent_team_id,
-            CASE WHEN team_number = winner THEN 'WIN' WHEN team_number <> winner THEN 'LOSS' END AS result
-        FROM {conform_match_sides} sides JOIN leading_sides USING (match_id) JOIN {match_results} USING (match_id)
+    ), outcomes AS (
+        SELECT match_id, region_id, bit_or(if(team_id = winning_team_id, team_number, 0)) AS winning_sides
+        FROM {conform_match_sides} JOIN {conform_matches} matches ON matches.id = match_id
+        GROUP BY match_id, region_id
     )
-    SELECT id AS slot_id, player_id, name, results.* EXCEPT (side_id)
-    FROM (SELECT id, side_id AS own_side_id, player_id FROM {conform_match_players})
-    JOIN results ON side_id = own_side_id
+    SELECT slots.id AS slot_id, player_id, name, match_id, match_date, regions.region_name, team_id,
+        if(side_id = first_side_id, second_team_id, first_team_id) AS opponent_team_id,
+        CASE winning_sides WHEN team_number THEN 'WIN' WHEN 3 - team_number THEN 'LOSS' END AS result
+    FROM {conform_match_players} slots
+    JOIN leading_sides USING (match_id)
+    JOIN outcomes USING (match_id)
+    LEFT JOIN {conform_regions} regions ON regions.id = region_id
     LEFT JOIN {conform_players} USING (player_id)
     """,
 )

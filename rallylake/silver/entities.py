@@ -241,7 +241,10 @@ MATCH_SIDES = ConformSpec(
 MATCH_PLAYERS = ConformSpec(
     "match_players",
     surrogate_key="slot_sk",
-    parents=(Parent("match_sides", "match_team_id", carry=("match_id", "team_id", "match_date")), _PLAYER),
+    parents=(
+        Parent("match_sides", "match_team_id", carry=("match_id", "team_id", "team_number", "match_date")),
+        _PLAYER,
+    ),
     rules=(NO_ORPHANS, _KNOWN_POSITION),
     finish=Step(enrich.check_lineups, reads=("team_memberships",)),
     final_rules=(

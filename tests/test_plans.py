@@ -277,6 +277,9 @@ def test_a_database_gets_every_table_and_view_for_other_sessions(spark, refreshe
     assert other.table("fall.primary_teams").count() == sum(row["status"] == "PRIMARY" for row in seated)
     assert other.table("fall.match_results").count() == other.table("fall.silver_matches").count() > 0
     assert other.catalog.getTable("fall.gold_match_sides").tableType == "EXTERNAL"
+    assert other.table("fall.log_silver_reconciliation").count() == len(SPECS)
+    built = dict(other.table("fall.table_history").select("table_name", "row_count").collect())
+    assert built["gold/match_sides"] == other.table("fall.gold_match_sides").count()
 
 
 def test_the_rating_audit_finds_a_changed_event(refreshed_copy):

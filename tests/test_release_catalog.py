@@ -51,6 +51,15 @@ def test_current_memberships_cover_the_release_date(reader, source_dir):
     assert_same_rows(records(current), stated(source_dir, "current_team_memberships", accepted_only=True))
 
 
+def test_participants_meet_their_matches_and_sides_without_a_shuffle(reader):
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reader.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = executed_plan(reader.table("player_match_history"))
+    shuffled_by = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+    # Only the joins that fetch the names of regions and players are left to shuffle.
+    assert plan.count("Bucketed: true") == 4 and shuffled_by == ["id", "player_id", "player_id", "region_id"]
+
+
 def test_stored_matches_sides_and_games_join_without_a_shuffle(spark, small_dir):
     results = stored_match_results(spark, small_dir)
     assert_same_rows(records(results), stated(small_dir, "stored_match_results", accepted_only=True))
