@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rallylake.certification.queries import evidence_plausibility_profile
+from rallylake.certification.queries import evidence_plausibility_profile, release_turnover
 from rallylake.certification.rules import Baselines
 from rallylake.certification.thresholds import PROFILES
 from rallylake.certification.turnover import compare_snapshots, snapshot_store
@@ -26,6 +26,7 @@ from rallylake.plans.dashboards import serve_selection
 from rallylake.plans.deliveries import apply_delivery
 from rallylake.plans.diagnose import diagnose_team_identity
 from rallylake.plans.gold import build_gold, published_products, verify_gold
+from rallylake.plans.history import table_history
 from rallylake.plans.reconcile import reconcile_stored_layers
 from rallylake.plans.refresh import refresh
 from rallylake.plans.release_catalog import measure_silver_objects, publish_catalog
@@ -56,6 +57,7 @@ _OPTIONS = {
     "--source-snapshot": {"help": "the sender's own snapshot of this release"},
     "--prior-snapshot": {"help": "snapshot of the release before"},
     "--peer-snapshot": {"action": "append", "default": [], "help": "a snapshot whose schemas must match"},
+    "--snapshots": {"nargs": 2, "required": True, "metavar": ("LATER", "EARLIER"), "help": "snapshots of two releases"},
     "--strict": {"action": "store_true", "help": "close the gate on warnings too"},
 }
 _LAKE_OPTIONS = ("--output", "--release", "--database")
@@ -125,6 +127,14 @@ def _turnover(lake: Lake, given: Namespace) -> DataFrame:
     return compare_snapshots(snapshot_store(lake).read())
 
 
+def _compare_snapshots(lake: Lake, given: Namespace) -> DataFrame:
+    return release_turnover(lake.spark, *given.snapshots)
+
+
+def _history(lake: Lake, given: Namespace) -> DataFrame:
+    return table_history(lake, given.database)
+
+
 def _plausibility(lake: Lake, given: Namespace) -> DataFrame:
     return evidence_plausibility_profile(lake.spark, given.source, lake)
 
@@ -136,10 +146,11 @@ JOBS = {
     "silver": Job("conform the loaded tables", lambda lake, _: build_silver(lake)),
     "gold": Job("build the analytical products", _gold, _GOLD_OPTIONS),
     "refresh": Job("run bronze, silver and gold", _refresh, ("--source", *_GOLD_OPTIONS)),
-    "catalog": Job("publish the tables and views in Spark's catalog", _catalog),
+    "catalog": Job("publish the tables, logs and views in Spark's catalog", _catalog),
     "deliver": Job("add the latest delivery to the monthly facts, ratings and snapshots", _deliver, ("--source",)),
     "turnover": Job("compare the deliveries' snapshots", _turnover),
     "compare": Job("compare the latest gold run with an earlier one", _compare, ("--earlier-run",)),
+    "compare-snapshots": Job("find lost keys", _compare_snapshots, ("--snapshots",), "key_status = 'FAIL'"),
     "plausibility": Job("measure whether a delivery looks credible", _plausibility, ("--source",)),
     "audit-silver": Job("audit the silver tables", lambda lake, _: audit_silver(lake), fails_when="finding = 'ERROR'"),
     "audit-gold": Job("audit the products", lambda lake, _: audit_gold(lake), fails_when="finding = 'ERROR' OR stale"),
@@ -152,6 +163,7 @@ JOBS = {
     "roster": Job("fill all seats within a player limit", _roster, ("--teams-per-player",), "NOT roster_complete"),
     "replay": Job("rebuild the scorecards of every month's end", _replay, ("--scenario",)),
     "diagnose": Job("trace lost team ids", _diagnose, ("--source",)),
+    "history": Job("show how each table's rows and columns changed from build to build", _history),
     "status": Job("list the finished runs", lambda lake, _: run_statuses(lake)),
 }
 

@@ -6,8 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from rallylake.certification import turnover
-from rallylake.certification.queries import snapshot_player_turnover
+from rallylake import cli
+from rallylake.certification import sketches, snapshots, turnover
+from rallylake.certification.queries import release_turnover, snapshot_player_turnover
+from rallylake.certification.rules import Baselines, regression_rules
+from rallylake.certification.thresholds import Thresholds
+from rallylake.sources.catalog import SLOTS, SOURCES
+from rallylake.sources.release import RawRelease
+from tests.releases import sound_release, write_release
 from tests.support import records, stated
 
 
@@ -31,7 +37,7 @@ def assert_within_bounds(estimates: list[dict], slots: list[dict], set_error: fl
         exact = len(now - before), len(before - now), len(now & before)
         assert row["slot_count"] == len(players[month])
         assert (row["gained"], row["lost"], row["retained"]) == pytest.approx(exact, abs=set_error * sum(exact))
-        for name, share in turnover.QUANTILES.items():
+        for name, share in sketches.QUANTILES.items():
             if ratings[month] and ratings[prior]:
                 least, most = allowed(month, share) - allowed(prior, share)[::-1]
                 assert least <= row[f"{name}_shift"] <= most
@@ -57,6 +63,75 @@ def test_large_deliveries_have_small_snapshots_and_bounded_errors(spark, lake):
     store.restate(turnover.take_snapshots(slots.where("month(batch_month) < 5")))
     store.restate(turnover.take_snapshots(slots.where("month(batch_month) = 5")))
 
-    assert store.read().selectExpr("max(length(players) + length(ratings))").first()[0] < 200_000
+    assert store.read().selectExpr("max(length(ids) + length(ratings))").first()[0] < 200_000
     estimates = records(turnover.compare_snapshots(store.read()))
     assert_within_bounds(estimates, records(slots), set_error=0.025, rank_error=0.01)
+
+
+@pytest.fixture(scope="module")
+def two_releases(spark, tmp_path_factory):
+    """The later one has as many games, but a hundred under new ids. Its clubs are gone and its ratings have spread."""
+    folder, tables = tmp_path_factory.mktemp("releases"), sound_release(seed=4)
+    changed = tables | {
+        "match_games": [(-game[0], *game[1:]) for game in tables["match_games"][:100]] + tables["match_games"][100:],
+        "match_team_players": [(*slot[:4], 2 * slot[4] - 1500) for slot in tables["match_team_players"]],
+        "club_memberships": [],
+        "regions": [*tables["regions"], *tables["regions"], (None, "Without an id")],
+    }
+    earlier, later = (
+        RawRelease.from_folder(spark, write_release(folder / name, rows))
+        for name, rows in (("earlier_release", tables), ("later_release", changed))
+    )
+    paths = str(folder / "later"), str(folder / "earlier")
+    snapshots.write_snapshot(earlier, paths[1])
+    rules = regression_rules(later, paths[0], Baselines(prior=paths[1]), Thresholds())
+    return paths, {result.rule: result for result in rules}, len(tables["match_games"])
+
+
+def test_keys_that_new_rows_replace_are_found_lost(spark, two_releases):
+    paths, _, games = two_releases
+    found = {row.source_table: row for row in release_turnover(spark, *paths).collect()}
+    assert len(found) == len(SOURCES)
+    assert {name: row[1:4] for name, row in found.items() if row.gained or row.lost} == {
+        "match_games": (100, 100, games - 100),
+        "club_memberships": (0, 120, 0),
+    }
+    assert (found["match_games"].lost_rate, found["regions"].retained) == (100 / games, 12)
+    assert [found["match_team_players"][shift] for shift in sketches.SHIFTS] == pytest.approx([-160, 0, 160], abs=20)
+    assert {name: row.rating_status for name, row in found.items() if row.rating_status} == {
+        "player_master": "PASS",
+        "match_teams": "PASS",
+        "match_team_players": "FAIL",
+    }
+
+
+def test_lost_keys_block_a_release_and_shifted_ratings_only_advise(two_releases, tmp_path):
+    paths, rules, _ = two_releases
+    keys, ratings = rules["prior_release:lost_keys"], rules["prior_release:ratings"]
+    assert (keys.status, keys.blocking, keys.samples) == ("FAIL", True, "club_memberships,match_games")
+    assert (ratings.status, ratings.blocking, ratings.samples) == ("FAIL", False, "match_team_players")
+    assert cli.main(["compare-snapshots", "--output", str(tmp_path), "--snapshots", *paths]) == cli.CHECK_FAILED
+
+
+def test_a_prior_snapshot_without_sketches_only_warns(spark, two_releases, tmp_path):
+    (later, _), _, _ = two_releases
+    figures = tmp_path / "figures.json"
+    figures.write_text('{"source_table": "teams", "schema_hash": "any"}')
+    found = release_turnover(spark, later, str(figures)).select("lost", "key_status", "rating_status")
+    assert set(found.collect()) == {(None, "WARN", None), (None, "WARN", "WARN")}
+
+
+def test_a_large_source_shows_no_loss_unless_it_has_one(spark, blank_dir):
+    blank = RawRelease.from_folder(spark, blank_dir)
+
+    def sketched(first: int, last: int):
+        slots = spark.range(first, last, numPartitions=6)
+        raw = RawRelease(spark, lambda name: slots if name == SLOTS.name else blank.stored(name))
+        return snapshots.source_sketches(raw)
+
+    def compared(first: int, last: int):
+        found = snapshots.measure_turnover(sketched(first, last), sketched(0, 1_000_000))
+        return found.where(f"source_table = '{SLOTS.name}'").select("gained", "lost", "key_status").first()
+
+    assert compared(0, 1_200_000) == (pytest.approx(200_000, rel=0.1), 0, "PASS")
+    assert compared(30_000, 1_030_000) == (*[pytest.approx(30_000, rel=0.2)] * 2, "FAIL")
