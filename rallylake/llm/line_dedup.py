@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rallylake.llm.batches import by_bytes, counting, cut_bytes, eight_bytes, mix, raw_bytes, row_bytes
 from rallylake.llm.edit_join import edit_links
+from rallylake.llm.edit_wavefront import edit_distances, like_lengths
 from rallylake.llm.linking import BLOCK_MEMBERS, components_of, similar_groups, with_least
 from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
@@ -26,6 +27,7 @@ BLOCK_BYTES = 6
 _TEXT_PER_BATCH = 1 << 19
 _FEATURE_BYTES = 6
 _FIRST_BAND = 1024
+_PAIRS_WORTH_ARRAYS = 32
 _ASCII_SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _TO_ZEROS = bytes.maketrans(b"123456789", b"0" * 9)
@@ -60,17 +62,34 @@ class LineSimilarity:
         return np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1) <= self.max_bits
 
     def confirm(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        lines = normalise_lines(texts).to_pylist()
-        return np.array([self.similar(lines[one], lines[other]) for one, other in zip(left, right)], bool)
+        lines = normalise_lines(texts)
+        lengths, lines = pc.utf8_length(lines).to_numpy(), lines.to_numpy(zero_copy_only=False)
+        longer = np.maximum(lengths[left], lengths[right])
+        allowed, tails = np.array(list(map(self._limits, longer.tolist())), np.int64).reshape(-1, 2).T
+        similar = np.abs(lengths[left] - lengths[right]) <= allowed
+        for cuts, wanted in ((tails, tails > 0), (np.zeros_like(tails), True)):
+            undecided = np.flatnonzero(similar & wanted)
+            for run in like_lengths((longer - cuts)[undecided]):
+                pairs = undecided[run]
+                ones, others = (_without_tails(lines[end[pairs]], cuts[pairs]) for end in (left, right))
+                similar[pairs] = within_distances(ones, others, allowed[pairs])
+        return similar
 
     def similar(self, one: str, other: str) -> bool:
-        allowed = int((1 - self.threshold) * max(len(one), len(other)))
+        allowed, cut = self._limits(max(len(one), len(other)))
         if abs(len(one) - len(other)) > allowed:
             return False
-        # Cutting as much from the end of both never adds to the distance, so their heads rule most strangers out.
-        cut = max(len(one), len(other)) - 3 * allowed // 2 - 8
         return (cut <= 0 or within_distance(one[:-cut], other[:-cut], allowed)) and within_distance(one, other, allowed)
 
+    def _limits(self, longer: int) -> tuple[int, int]:
+        """The distance that is allowed, and the tail that a first comparison leaves out.
+
+        Cutting as much from the end of both never adds to the distance, so their heads rule most strangers out.
+        """
+        kept, whole = self.threshold.as_integer_ratio()
+        allowed = longer * (whole - kept) // whole
+        return allowed, longer - 3 * allowed // 2 - 8
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -161,6 +180,13 @@ def simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
     return majorities.T.copy().view(np.uint8).reshape(len(lines), blocks, 8)[:, :, :BLOCK_BYTES].reshape(len(lines), -1)
 
 
+def within_distances(ones: list[str], others: list[str], allowed: np.ndarray) -> np.ndarray:
+    """:func:`within_distance` for pairs of like length, side by side if there are enough of them to gain by it."""
+    if len(ones) >= _PAIRS_WORTH_ARRAYS:
+        return edit_distances(ones, others) <= allowed
+    return np.fromiter(map(within_distance, ones, others, allowed.tolist()), bool, len(ones))
+
+
 def within_distance(one: str, other: str, allowed: int) -> bool:
     """Whether the edit distance is at most ``allowed``. The band is widened only while that is in doubt."""
     band = _FIRST_BAND
@@ -202,6 +228,10 @@ def edit_distance(one: str, other: str, band: int | None = None) -> int:
     return len(other) + passed + rises.bit_count() - falls.bit_count() + len(one) - bottom
 
 
+def _without_tails(lines: np.ndarray, cuts: np.ndarray) -> list[str]:
+    return [line[: -cut or None] for line, cut in zip(lines, cuts.tolist())]
+
+
 def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of the first bytes from the start of each word, and how many words each line has.
 
