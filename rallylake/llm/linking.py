@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.llm.batches import mix, pack, row_bytes, run_starts, unpack, whole_groups
+from rallylake.llm.buckets import MAX_BANDS, shared_buckets
 from rallylake.llm.workspace import Workspace, shuffle_partitions
 from rallylake.operators.components import connected_components
 from rallylake.operators.joins import lookup
 
 BLOCK_MEMBERS = 1024
-MAX_BANDS = 1024
 
 _TEXT_PER_CELL = 4 << 20
 _PAIRS_PER_ROW = 1 << 16
@@ -62,7 +62,7 @@ def similar_groups(
     ``signatures`` has a unique bigint ``node`` and a binary ``signature``. ``with_texts`` adds ``text`` to some of its
     rows; it is called once, for the nodes that share a bucket.
     """
-    members = work.store(_shared_buckets(signatures, similarity), "members")
+    members = work.store(shared_buckets(work, signatures, similarity.bands, similarity.band_bytes), "members")
     involved = members.selectExpr("explode(array(node, leader)) AS node").distinct()
     texts = with_texts(signatures.join(involved, "node", "left_semi"))
     texts = work.store(texts.selectExpr("node", "signature", "text", "octet_length(text) AS size"), "texts")
@@ -86,16 +86,6 @@ def with_least(components: DataFrame, column: str) -> DataFrame:
     return lookup(components, components.groupBy("component").agg(F.min(column).alias("least")), "component", "inner")
 
 
-def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each bucket's members but its ``leader``, with the count of ``members``. A bucket's low bits are its band."""
-    width = similarity.band_bytes
-    bands = signatures.selectExpr("node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
-    bucket = f"xxhash64(substring(signature, band * {width} + 1, {width})) & -{MAX_BANDS} | band"
-    entries = bands.selectExpr(f"{bucket} AS bucket", "node")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    return lookup(entries, buckets.where("members > 1"), "bucket", "inner").where("node > leader")
-
-
 def _open_tiles(
     work: Workspace, members: DataFrame, components: DataFrame, texts: DataFrame, block_members: int
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.llm.batches import Words, by_bytes, counting, hash_strings, mix, row_bytes, run_starts, split_words
-from rallylake.llm.linking import BLOCK_MEMBERS, MAX_BANDS, similar_groups, with_least
+from rallylake.llm.buckets import MAX_BANDS
+from rallylake.llm.linking import BLOCK_MEMBERS, similar_groups, with_least
 from rallylake.llm.workspace import join_texts, one_row_per_id, workspace
 from rallylake.operators.joins import lookup
 
