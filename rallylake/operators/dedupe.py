@@ -31,8 +31,9 @@ def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct row with its number of ``copies``, and whether its key is ``contested``: repeated or null.
 
     Repeated keys are found on the key alone. Only their rows are compared, and only they need ranking afterwards.
+    The repeated keys of a partition are hashed, so the full rows are never sorted.
     """
-    repeated = rows.groupBy(key).agg(F.expr("count(*) > 1 AS contested")).where("contested")
+    repeated = rows.groupBy(key).agg(F.expr("count(*) > 1 AS contested")).where("contested").hint("shuffle_hash")
     flagged = lookup(rows, repeated, key).withColumn("contested", F.coalesce("contested", F.isnull(key)))
     versions = flagged.where("contested").groupBy(*rows.columns, "contested").agg(F.count("*").alias("copies"))
     return versions.unionByName(flagged.where("NOT contested").withColumn("copies", F.lit(1)))

@@ -69,7 +69,10 @@ def conform(spec: ConformSpec, raw: RawRelease, parents: CleanRelease) -> Confor
     judged = materialize(_judge(spec, distinct_rows(raw.tidied(layout), layout.key), raw, parents), spec.job)
     ranked = flag_best_rows(judged.where("contested"), layout.key, layout.columns[1:], passes, "best")
     broken = F.coalesce("broken", first_broken([spec.all_rules[own_rules]], own_rules))
-    decided = materialize(ranked.withColumn("broken", broken).drop("best"), "contested")
+    decided = ranked.withColumn("broken", broken).drop("best")
+    if spec.finish:
+        # A finishing step reads the accepted rows several times.
+        decided = materialize(decided, "contested")
     rows = _typed(spec, judged.where("NOT contested").unionByName(decided).drop("contested"))
 
     evidence = [layout.key, "source", "copies", "broken"]

@@ -55,6 +55,7 @@ def test_only_the_rows_of_contested_keys_are_shuffled_twice(spark, final_plan):
     plan = final_plan(distinct_rows(rows, "key"))
     assert plan.count("Range (") == 2, "the keys are read once for counting, and the full rows once"
     assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 3 and "ReusedExchange" in plan
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
 def test_career_totals_are_summed_before_they_meet_the_months(spark, final_plan):
