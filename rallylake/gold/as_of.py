@@ -101,20 +101,24 @@ class AsOf:
         """Per key and as-of day, the totals over the rows dated by then."""
         return _aggregate(self.known(rows, dated_by), self.key(*keys), totals)
 
-    def window_totals(
-        self, rows: DataFrame, keys: Sequence[str], bins: Sequence[str] = (), **totals: Total
-    ) -> DataFrame:
-        """Per key, as-of day and ``evidence_window``, the totals over the rows whose ``match_date`` is inside.
-
-        ``bins`` are further grouping columns of which a key has only a bounded number of values.
-        """
+    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
+        """Per key, as-of day and ``evidence_window``, the totals over the rows whose ``match_date`` is inside."""
         age = self.age("match_date")
         inside = F.isnull("window_days") | (age <= F.col("window_days"))
         windowed = _each_window(self.known(rows, "match_date")).where(inside)
-        return windowed.groupBy(*self.key(*keys, *bins, "evidence_window")).agg(
+        return windowed.groupBy(*self.key(*keys, "evidence_window")).agg(
             *(total.of(total.aged(F.expr(total.value), age)).alias(name) for name, total in totals.items())
         )
 
+    def window_histograms(self, rows: DataFrame, keys: Sequence[str], value: str, **totals: Total) -> DataFrame:
+        """Like :meth:`window_totals`, as a ``histogram``: an array of bins with the totals of one ``value`` each.
+
+        A key must have a bounded number of values. Bins ascend, null first. In a replay a value may have several bins,
+        and a window without facts may have an empty histogram instead of no row.
+        """
+        bins = self.window_totals(rows, [*keys, value], **totals).groupBy(*self.key(*keys, "evidence_window"))
+        return bins.agg(F.sort_array(F.collect_list(F.struct(value, *totals))).alias("histogram"))
+
     def age(self, day: Value) -> Column:
         return F.datediff(self.column, day)
 
@@ -177,13 +181,11 @@ class MonthEnds(AsOf):
             return running
         return _merged(running, super().totals(passing, dated_by, keys, **totals), totals)
 
-    def window_totals(
-        self, rows: DataFrame, keys: Sequence[str], bins: Sequence[str] = (), **totals: Total
-    ) -> DataFrame:
+    def window_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
         """Facts are reduced to one row per key and day, which the calendar bounds. Nothing is shuffled after that."""
         lasting, passing = _split_by_validity(rows.where(F.col("match_date") <= day_literal(self.day)), "match_date")
-        daily = _aggregate(lasting, [*keys, *bins, "match_date"], totals).repartition(*keys)
-        series = [*keys, *bins, "evidence_window"]
+        daily = _aggregate(lasting, [*keys, "match_date"], totals).repartition(*keys)
+        series = [*keys, "evidence_window"]
         sliding = _sliding_totals(self.window_changes(daily, totals), series, totals)
         since_era = self.age("_era_start")
         monthly = self.covering(sliding, "_from", "_until").select(
@@ -191,7 +193,26 @@ class MonthEnds(AsOf):
         )
         if passing is None:
             return monthly
-        return _merged(monthly, super().window_totals(passing, keys, bins, **totals), totals)
+        return _merged(monthly, super().window_totals(passing, keys, **totals), totals)
+
+    def window_histograms(self, rows: DataFrame, keys: Sequence[str], value: str, **totals: Total) -> DataFrame:
+        """A key's bins are sorted once, each with its first and last as-of day, and every month picks its own."""
+        known_from, known_before = _validity(rows)
+        final, start = day_literal(self.day), F.greatest("match_date", known_from)
+        gone = F.least(F.expr("date_add(match_date, window_days + 1)"), known_before)
+        span = {
+            "_from": F.least(F.last_day(start), final),
+            "_until": F.when(gone <= final, F.date_sub(F.trunc(gone, "month"), 1)).otherwise(final),
+        }
+        facts = _each_window(rows.where(F.isnotnull("match_date") & (start <= final))).withColumns(span)
+        series = [*keys, "evidence_window"]
+        gathered = _aggregate(facts.where("_from <= _until"), [*series, value, *span], totals).groupBy(*series).agg(
+            F.min("_from").alias("_first"),
+            F.max("_until").alias("_last"),
+            F.sort_array(F.collect_list(F.struct(value, *totals, *span))).alias("_bins"),
+        )
+        histogram = "filter(_bins, bin -> bin._from <= as_of_date AND as_of_date <= bin._until) AS histogram"
+        return self.covering(gathered, "_first", "_last").selectExpr(*self.key(*series), histogram)
 
     def window_changes(self, daily: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Each day's totals at most twice per window: ``_from`` the day they enter, and ``_leaving`` it again.

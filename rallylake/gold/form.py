@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import clamp, without_noise
@@ -20,6 +20,18 @@ RESULT_TOTALS = {
     "last_match": Total("match_date", "max"),
 }
 
+# Folds over ascending ``bins`` of point shares: Welford's running mean and squared deviations, and the sum of as many
+# of the lowest shares as make a ``quarter``.
+_MOMENTS = """aggregate(bins, (0L AS n, 0D AS mean, 0D AS squares), (seen, bin) -> (
+    seen.n + bin.matches AS n,
+    seen.mean + (bin.point_share - seen.mean) * (bin.matches / (seen.n + bin.matches)) AS mean,
+    seen.squares + pow(bin.point_share - seen.mean, 2) * seen.n * (bin.matches / (seen.n + bin.matches)) AS squares
+))"""
+_WORST_TOTAL = """aggregate(bins, (quarter AS wanted, 0D AS total), (seen, bin) -> (
+    greatest(seen.wanted - bin.matches, 0L) AS wanted,
+    seen.total + least(seen.wanted, bin.matches) * bin.point_share AS total
+)).total"""
+
 
 def result_measures() -> dict[str, Column]:
     """What :data:`RESULT_TOTALS` give. The duration includes the days of the first and the last match."""
@@ -39,23 +51,18 @@ def point_share_spread(matches: DataFrame, entity: str, as_of: AsOf) -> DataFram
     histogram stays short for any number of matches, and only the histogram is sorted.
     """
     key = as_of.key(entity, "evidence_window")
-    histogram = as_of.window_totals(matches, [entity], ["point_share"], matches=count_where(), wins=count_where("won"))
-    histogram = histogram.withColumn("measured", F.expr("if(point_share IS NULL, 0, matches)"))
-    ascending = Window.partitionBy(*key).orderBy("point_share")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = histogram.withColumns(
-        {
-            "up_to": F.sum("measured").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "n": F.sum("measured").over(whole),
-            "total": F.sum(F.expr("measured * point_share")).over(whole),
-        }
-    ).selectExpr("*", "greatest(least(up_to, (n + 3) DIV 4) - (up_to - measured), 0) AS in_worst")
-    variance = F.expr("try_divide(sum(measured * pow(point_share - try_divide(total, n), 2)), sum(measured))")
-    return placed.groupBy(*key).agg(
-        F.expr("sum(matches) AS match_count"),
-        F.expr("sum(wins) / sum(matches) AS win_rate"),
-        without_noise(F.sqrt(variance)).alias("share_stddev"),
-        F.expr("try_divide(sum(in_worst * point_share), sum(in_worst)) AS worst_quartile"),
+    counts = {"matches": count_where(), "wins": count_where("won")}
+    counted = as_of.window_histograms(matches, [entity], "point_share", **counts).selectExpr(
+        *key,
+        *(f"aggregate(histogram.{name}, 0L, (total, more) -> total + more) AS {name}" for name in counts),
+        "filter(histogram, bin -> bin.point_share IS NOT NULL) AS bins",
+    )
+    return counted.withColumn("moments", F.expr(_MOMENTS)).selectExpr("*", "(moments.n + 3) DIV 4 AS quarter").select(
+        *key,
+        F.expr("matches AS match_count"),
+        F.expr("try_divide(wins, matches) AS win_rate"),
+        without_noise(F.expr("sqrt(try_divide(moments.squares, moments.n))")).alias("share_stddev"),
+        F.expr(f"try_divide({_WORST_TOTAL}, quarter) AS worst_quartile"),
     )
 
 

@@ -4,10 +4,12 @@ import random
 import re
 from collections import defaultdict
 from datetime import date, timedelta
+from statistics import fmean, pstdev
 
 import pytest
 
 from rallylake.gold.as_of import WINDOWS, AsOf, MonthEnds, Total, count_where
+from rallylake.gold.form import point_share_spread
 from rallylake.gold.player_features import form_features
 from rallylake.sources.scratch import small_table
 from tests.support import assert_same_rows, executed_plan, records, shuffled
@@ -84,6 +86,53 @@ def test_a_fact_makes_two_rows_per_window_and_is_shuffled_as_one(spark):
     assert rows <= 2 * 1000 and len(re.findall(r"\bSort \[", plan)) == 2
 
 
+def plain_spreads(rows, days):
+    inside = defaultdict(list)
+    for player, played, share, won, known_from, known_before in rows:
+        for day in days:
+            known = played and max(played, known_from or played) <= day < (known_before or date.max)
+            for window, reach in WINDOWS.items():
+                if known and (reach is None or (day - played).days <= reach):
+                    inside[player, window, day].append((share, won))
+    for (player, window, day), facts in inside.items():
+        shares = sorted(share for share, _ in facts if share is not None)
+        yield {
+            "player_id": player,
+            "evidence_window": window,
+            "as_of_date": day,
+            "match_count": len(facts),
+            "win_rate": fmean(won for _, won in facts),
+            "share_stddev": pstdev(shares) if shares else None,
+            "worst_quartile": fmean(shares[: (len(shares) + 3) // 4]) if shares else None,
+        }
+
+
+def test_the_spread_of_every_month_equals_that_of_its_own_matches(spark):
+    rng, ends = random.Random(6), month_ends(FIRST, LAST)
+    edges = [end - timedelta(reach + extra) for end in ends[13:] for reach in (0, 90, 180, 365) for extra in (-1, 0, 1)]
+    days = [None, *edges, *(FIRST + timedelta(rng.randrange(960)) for _ in range(100))]
+    players, shares = [*[0] * 30, *range(60)], [None, *(points / 12 for points in range(13))]
+    limits = [*[None] * 900, *days]
+    choices = players, days, shares, [True, False], limits, limits
+    rows = [tuple(map(rng.choice, choices)) for _ in range(500)]
+    schema = "player_id long, match_date date, point_share double, won boolean, known_from date, known_before date"
+    matches = small_table(spark, rows, schema)
+
+    monthly = point_share_spread(matches, "player_id", MonthEnds(LAST, FIRST)).where("match_count > 0")
+    assert_same_rows(records(monthly), plain_spreads(rows, ends))
+    last = point_share_spread(matches, "player_id", AsOf(LAST))
+    assert_same_rows(records(last), plain_spreads([(*row[:4], None, None) for row in rows], [LAST]), ["as_of_date"])
+
+
+def test_bins_are_gathered_before_they_meet_the_months(spark):
+    matches = spark.range(1000).selectExpr(
+        "id % 10 AS player_id", "date_add(DATE '2024-01-01', int(id % 700)) AS match_date", "id / 1000 AS point_share"
+    )
+    spread = point_share_spread(matches.selectExpr("*", "true AS won"), "player_id", MonthEnds(LAST, FIRST))
+    plan, rows, _ = shuffled(spark, lambda: executed_plan(spread))
+    assert rows <= 2 * len(WINDOWS) * 1000 and "Window" not in plan
+
+
 def test_a_mistyped_year_changes_no_earlier_month(spark):
     def features(rows, as_of):
         matches = small_table(spark, rows, "player_id long, match_date date, won boolean").selectExpr(
