@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +59,14 @@ class Log:
 def align(records: DataFrame, schema: StructType, log: str) -> DataFrame:
     """The records in the schema's fields and order. Undeclared columns are dropped, and lacking optional ones are null.
 
-    Nothing is cast: another type, or a required field that is lacking, is an error. No record is read.
+    Nothing is cast: another type, a field given twice or a lacking required one is an error. No record is read.
     """
     given = {item.name.lower(): item for item in records.schema}
+    times_given = Counter(map(str.lower, records.columns))
     values = []
     for item in schema:
+        if times_given[item.name.lower()] > 1:
+            raise LogSchemaError(log, item.name, "is given more than once")
         found, wanted = given.get(item.name.lower()), item.dataType.simpleString()
         if found is None or found.dataType == NullType():
             if not item.nullable:
@@ -75,8 +79,15 @@ def align(records: DataFrame, schema: StructType, log: str) -> DataFrame:
     return records.selectExpr(*values)
 
 
-def evolve(stored: StructType, declared: StructType, log: str) -> StructType:
-    """The stored schema followed by the newly declared fields. A field that is no longer declared stays."""
+def evolve(stored: StructType | None, declared: StructType, log: str) -> StructType:
+    """The stored schema, if any, followed by the newly declared fields. A field that is no longer declared stays."""
+    for name, times in Counter(map(str.lower, declared.names)).items():
+        if name == RUN_ID:
+            raise LogSchemaError(log, name, "is added by the log itself")
+        if times > 1:
+            raise LogSchemaError(log, name, "is declared more than once")
+    if stored is None:
+        return declared
     known = {item.name.lower(): item for item in stored}
     for item in declared:
         before = known.get(item.name.lower())
@@ -98,11 +109,9 @@ class StoredLog:
 
     def declare(self, declared: StructType) -> StructType:
         """Store what is new in a declaration, and return the schema that now holds."""
-        if RUN_ID in map(str.lower, declared.names):
-            raise LogSchemaError(self.name, RUN_ID, "is added by the log itself")
         while True:
             number, stored = self._latest_schema()
-            schema = declared if stored is None else evolve(stored, declared, self.name)
+            schema = evolve(stored, declared, self.name)
             if schema == stored:
                 return schema
             try:
@@ -112,15 +121,22 @@ class StoredLog:
                     raise
 
     def append(self, declared: StructType, records: DataFrame, run_id: str) -> DataFrame:
-        """Add a run's records and return them as stored. A refusal names the field at fault and leaves no record."""
+        """Add a run's records and return them as stored.
+
+        A refusal names the field at fault. It leaves neither a record nor the declaration, so a field that was declared
+        by mistake can still be declared rightly.
+        """
         if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
             raise RallylakeError(f"Run id {run_id!r} may hold only letters, digits, hyphens and underscores.")
-        schema = self.declare(declared)
+        schema = evolve(self.schema(), declared, self.name)
         aligned = align(records, schema, self.name)
         with scratch_scope(self.spark):
             # Computed once, so that the records which are checked are the ones that are stored.
             aligned = aligned.coalesce(1) if records.isLocal() else materialize(aligned.hint("rebalance"), "log")
             part = f"{RUN_ID}={run_id}/{self._check(aligned, schema)}"
+            if self.declare(declared) != schema:
+                # Another run has declared something in the meantime, which these records must meet too.
+                return self.append(declared, records, run_id)
             if not self.folder.exists(part):
                 draft = TemporaryFolder(self.spark, self.folder.path, "_draft")
                 aligned.write.mode("append").parquet(draft.path)

@@ -9,7 +9,7 @@ from rallylake.errors import LogSchemaError, MissingTableError, RallylakeError
 from rallylake.plans import ledger
 from rallylake.plans.runs import QUALITY_RESULTS, Run
 from rallylake.sources.lake import Lake
-from rallylake.sources.logs import Log
+from rallylake.sources.logs import Log, StoredLog
 from rallylake.sources.scratch import small_table
 from tests.support import settings
 
@@ -72,6 +72,7 @@ def test_a_faulty_append_is_refused_whole_and_writes_nothing(spark, lake, tmp_pa
         (Log("checks", "rule string, owner string", ("owner",)), "owner"),
         (Log("checks", "rule string", ("owner",)), "owner"),
         (CHECKS.with_optional("run_id string"), "run_id"),
+        (CHECKS.with_optional("note string, NOTE int"), "note"),
     ],
 )
 def test_a_declaration_may_not_break_earlier_records(spark, lake, declared, field):
@@ -81,6 +82,38 @@ def test_a_declaration_may_not_break_earlier_records(spark, lake, declared, fiel
     assert lake.log(CHECKS).schema() == CHECKS.schema
 
 
+@pytest.mark.parametrize("row", [("b", 2, 20), (None, 2, "20")], ids=["another type", "a null rule"])
+def test_a_refused_append_leaves_no_declaration_behind(spark, lake, tmp_path, row):
+    lake.append_log(CHECKS, checks(spark, ("a", 1)), "old")
+    mistaken, meant = CHECKS.with_optional("evaluated string"), CHECKS.with_optional("evaluated bigint")
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(LogSchemaError):
+        lake.append_log(mistaken, checks(spark, row, schema=(meant if row[0] else mistaken).fields), "new")
+    assert set(tmp_path.rglob("*")) == files
+
+    lake.append_log(meant, checks(spark, ("b", 2, 20), schema=meant.fields), "new")
+    assert stored(lake) == [("a", 1, None, "old"), ("b", 2, 20, "new")]
+
+
+def test_a_field_given_twice_is_refused_by_name(spark, lake):
+    with pytest.raises(LogSchemaError, match="failed"):
+        lake.append_log(CHECKS, spark.sql("SELECT 'a' AS rule, 1L AS failed, 2L AS FAILED"), "one")
+    assert lake.log(CHECKS).schema() is None
+
+
+def test_records_also_meet_what_was_declared_while_they_were_checked(spark, lake, monkeypatch):
+    log = lake.log(CHECKS)
+
+    def declare_second(declared):
+        StoredLog.declare(log, CHECKS.schema)
+        return StoredLog.declare(log, declared)
+
+    monkeypatch.setattr(log, "declare", declare_second)
+    with pytest.raises(LogSchemaError, match="rule"):
+        log.append(Log("checks", CHECKS.fields).schema, checks(spark, (None, 1)), "lenient")
+    assert stored(lake) == []
+
+
 def test_a_repeated_append_adds_nothing_but_another_run_may_say_the_same(spark, lake):
     rows = [("a", 1), ("a", 1), ("b", None)]
     lake.append_log(CHECKS, checks(spark, *rows), "one")
