@@ -15,6 +15,7 @@ Value = Column | str
 SCORE_DECIMALS = 4
 MEASURE_DECIMALS = 8
 RATING_SCALE = 400.0
+SLOPE_DAYS = 30.0
 
 
 def column(value: Value) -> Column:
@@ -113,4 +114,4 @@ def shrunk_win_rate(wins: Value, matches: Value, prior_matches: float = 3.0) ->
 def monthly_slope(value: Column, day: Value) -> Column:
     """Aggregate: least-squares change per 30 days over the non-null values; null unless they span two days."""
     days = F.when(value.isNotNull(), F.unix_date(day))
-    return F.when(F.max(days) > F.min(days), without_noise(F.regr_slope(value, days) * 30.0))
+    return F.when(F.max(days) > F.min(days), without_noise(F.regr_slope(value, days) * SLOPE_DAYS))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers, day_literal
 from rallylake.functions.scoring import Value, decay
-from rallylake.operators.joins import lookup
+from rallylake.gold.trends import Measure, slide_measures
 
 # Evidence windows and the greatest age in days of a match inside each.
 CAREER = "career"
@@ -93,9 +93,10 @@ class AsOf:
         """The rows once for every as-of day on or after their date."""
         return self.each(rows, dated_by).where(F.col(dated_by) <= self.column)
 
-    def trailing(self, rows: DataFrame, dated_by: str, entity: str, days: int) -> DataFrame:
-        """Of the :meth:`known` rows at least those of the last ``days``, and each entity's first and last older day."""
-        return self.known(rows, dated_by)
+    def measures(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **measures: Measure) -> DataFrame:
+        """Per key with a row by the as-of day, and per such day, measures that each have their own range of ages."""
+        taken = (measure.at_age(self.age(dated_by), dated_by).alias(name) for name, measure in measures.items())
+        return self.known(rows, dated_by).groupBy(*self.key(*keys)).agg(*taken)
 
     def totals(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **totals: Total) -> DataFrame:
         """Per key and as-of day, the totals over the rows dated by then."""
@@ -157,22 +158,17 @@ class MonthEnds(AsOf):
 
     def covering(self, rows: DataFrame, start: Value, end: Value) -> DataFrame:
         known_from, known_before = _validity(rows)
-        start = F.greatest(start, known_from, day_literal(self.first))
         end = F.least(end, F.date_sub(known_before, 1), day_literal(self.day))
-        months = F.when(F.lit(self.day is not None) & (start <= end), self._between(_month(start), _month(end)))
-        month_end = F.expr("last_day(make_date(int(_month DIV 12), _month % 12 + 1, 1))")
         return (
-            rows.withColumn("_month", F.explode(months))
-            .withColumn("as_of_date", F.least(month_end, day_literal(self.day)))
+            rows.withColumn("_month", F.explode(self._months_touched(F.greatest(start, known_from), end)))
+            .withColumn("as_of_date", self._last_day(F.col("_month")))
             .where(self.column <= end)
             .drop("_month", *VALIDITY)
         )
 
-    def trailing(self, rows: DataFrame, dated_by: str, entity: str, days: int) -> DataFrame:
-        career = Window.partitionBy(entity).orderBy(dated_by)
-        superseded = F.when(F.row_number().over(career) > 1, F.date_add(F.lead(dated_by).over(career), days))
-        spans = rows.select(entity, dated_by).dropna().distinct().withColumn("_until", superseded)
-        return self.covering(lookup(rows, spans, [entity, dated_by], "inner"), dated_by, "_until").drop("_until")
+    def measures(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **measures: Measure) -> DataFrame:
+        dated = rows.where(F.col(dated_by) <= day_literal(self.day))
+        return slide_measures(dated, dated_by, keys, measures, self._days_between)
 
     def totals(self, rows: DataFrame, dated_by: str, keys: Sequence[str], **totals: Total) -> DataFrame:
         lasting, passing = _split_by_validity(rows, dated_by)
@@ -242,6 +238,18 @@ class MonthEnds(AsOf):
         by_day = F.create_map(*(day_literal(day) for pair in pairs for day in pair)).cast("map<date, date>")
         return F.try_element_at(by_day, self.column)
 
+    def _days_between(self, start: Column, end: Column) -> Column:
+        end = F.least(end, day_literal(self.day))
+        return F.filter(F.transform(self._months_touched(start, end), self._last_day), lambda day: day <= end)
+
+    def _months_touched(self, start: Column, end: Column) -> Column:
+        start = F.greatest(start, day_literal(self.first))
+        return F.when(F.lit(self.day is not None) & (start <= end), self._between(_month(start), _month(end)))
+
+    def _last_day(self, month: Column) -> Column:
+        first_day = F.make_date((month / 12).cast("int"), month % 12 + 1, F.lit(1))
+        return F.least(F.last_day(first_day), day_literal(self.day))
+
     def _between(self, first: Column, last: Column) -> Column:
         if self.only is None:
             return F.sequence(first, last)

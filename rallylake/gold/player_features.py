@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallylake.functions.scoring import band, clamp, monthly_slope, without_noise
+from rallylake.functions.scoring import band, clamp, without_noise
 from rallylake.gold import form
 from rallylake.gold.as_of import AsOf, Total, count_where, mean, mean_parts, window_grid
+from rallylake.gold.trends import Measure
 from rallylake.operators.joins import attach
 
 FORM_HALF_LIFE_DAYS = 60
@@ -81,17 +82,15 @@ def partner_context(players: DataFrame, player_matches: DataFrame, as_of: AsOf)
 def assessment_trends(players: DataFrame, assessments: DataFrame, as_of: AsOf) -> DataFrame:
     """Each player's latest skill assessment, and how value and confidence moved over the trend period."""
     key = as_of.key("player_id")
-    dated = as_of.trailing(assessments, "assessment_date", "player_id", TREND_DAYS).withColumns(
-        {
-            "recent": as_of.age("assessment_date") <= TREND_DAYS,
-            "entry": F.struct("assessment_date", "id", "assessment_value", "confidence_score"),
-        }
-    )
-    measured = dated.groupBy(*key).agg(
-        F.expr("count_if(recent) AS recent_count"),
-        F.expr("max(entry) AS latest"),
-        F.expr("min(if(recent, entry, NULL)) AS earliest"),
-        monthly_slope(F.expr("if(recent, assessment_value, NULL)"), "assessment_date").alias("value_slope"),
+    entry = "struct(assessment_date, id, assessment_value, confidence_score)"
+    measured = as_of.measures(
+        assessments,
+        "assessment_date",
+        ["player_id"],
+        recent_count=Measure("1L", "sum", TREND_DAYS),
+        latest=Measure(entry, "max"),
+        earliest=Measure(entry, "min", TREND_DAYS),
+        value_slope=Measure("assessment_value", "slope", TREND_DAYS),
     )
     return attach(as_of.each(players).select(*key), key, measured).select(
         *key,
@@ -107,18 +106,26 @@ def assessment_trends(players: DataFrame, assessments: DataFrame, as_of: AsOf) -
 def development(trends: DataFrame, history: DataFrame, registrations: DataFrame, as_of: AsOf) -> DataFrame:
     """How each player is developing. ``momentum`` rewards gains in rating, assessments and experience, 0 to 100."""
     key = as_of.key("player_id")
-
-    def change_within(days: int) -> Column:
-        change = F.expr(f"max_by(rating, rating_date) - min_by(rating, if(age <= {days}, rating_date, NULL))")
-        return change.alias(f"change_{days}")
-
-    aged = as_of.trailing(history, "rating_date", "player_id", TREND_DAYS).withColumn("age", as_of.age("rating_date"))
-    progress = aged.groupBy(*key).agg(
-        change_within(90),
-        change_within(TREND_DAYS),
-        F.expr("if(count(*) > 1, max_by(rating, rating_date) - min_by(rating, rating_date), NULL) AS change_total"),
-        monthly_slope(F.expr(f"if(age <= {TREND_DAYS}, rating, NULL)"), "rating_date").alias("rating_slope"),
-        F.expr(f"max(match_count) - max(if(age >= {TREND_DAYS}, match_count, NULL)) AS experience_growth"),
+    measured = as_of.measures(
+        history,
+        "rating_date",
+        ["player_id"],
+        days_played=Measure("1L"),
+        latest=Measure("rating", "max_by"),
+        earliest=Measure("rating", "min_by"),
+        earliest_90=Measure("rating", "min_by", 90),
+        earliest_180=Measure("rating", "min_by", TREND_DAYS),
+        rating_slope=Measure("rating", "slope", TREND_DAYS),
+        matches=Measure("match_count", "max"),
+        matches_before=Measure("match_count", "max", min_age=TREND_DAYS),
+    )
+    progress = measured.selectExpr(
+        *key,
+        "latest - earliest_90 AS change_90",
+        "latest - earliest_180 AS change_180",
+        "if(days_played > 1, latest - earliest, NULL) AS change_total",
+        "rating_slope",
+        "matches - matches_before AS experience_growth",
     )
     tenure = as_of.each(registrations.groupBy("player_id").agg(F.min("start_date").alias("since")).dropna())
     tenure = tenure.select(*key, F.greatest(as_of.age("since"), F.lit(0)).alias("days_registered"))
