@@ -8,7 +8,7 @@ Vertically Decomposed Data", 2002). Here a query asks for the best rows within e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise, product
 
@@ -29,6 +29,7 @@ SCORE_LIMIT = (1 << 63) - 1
 _ORDINARY_LENGTH = 1 << 26
 # Candidates are weeded each time that the doubt about their scores has halved, once it is less than their spread.
 _CHECKPOINTS = 2.0 ** -np.arange(1, 6)
+_WAVE_GROWTH = 8
 
 
 class VerticalBlock:
@@ -93,7 +94,9 @@ def best_in_windows(rows: DataFrame, queries: DataFrame, k: int, block_component
     ``ceiling`` scores. Higher scores come first, and then smaller ids. Shorter vectors are filled with zeros.
 
     Rows and queries of a scope are hashed into blocks of about ``block_components`` numbers, and each block of queries
-    meets each block of rows in a task of its own. Only the ``k`` best of every meeting are merged.
+    meets each block of rows in a tile of its own. The blocks of rows are searched in growing waves, and after each the
+    ``k``-th best score of a window becomes its floor. Later tiles thus weed their candidates sooner and mostly return
+    nothing: apart from ties, the rows to merge per query grow with the logarithm of the blocks, not with their number.
     """
     sizes = [
         table.groupBy("scope").agg(F.sum(F.size("vector") + 1).alias(name))
@@ -108,25 +111,59 @@ def best_in_windows(rows: DataFrame, queries: DataFrame, k: int, block_component
         f"ceil(row_size / {row_components}) AS row_blocks",
         f"ceil(query_size / {block_components}) AS query_blocks",
     )
-    tiles = scopes.agg(F.sum(F.col("row_blocks") * F.col("query_blocks"))).first()[0] or 1
+    totals = scopes.selectExpr("max(row_blocks)", "sum(query_blocks)", "sum(row_blocks * query_blocks)").first()
+    row_blocks, query_blocks, tiles = (total or 1 for total in totals)
     # A fixed number, since adaptive execution would merge tasks by their input, which says little about their work.
     tasks = min(4 * tiles, max(4 * cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
-    def dealt(table: DataFrame, own: str, other: str):
-        placed = lookup(table, scopes, "scope", "inner").select(
-            *table.columns,
-            F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-        )
-        tile = "scope", "row_block", "query_block"
-        return placed.repartition(tasks, *tile).groupBy(*tile)
-
-    id_type = rows.schema["id"].dataType.simpleString()
-    found = (
-        dealt(rows, "row_block", "query_block")
-        .cogroup(dealt(queries, "query_block", "row_block"))
-        .applyInArrow(partial(_scan_tile, k), f"query_id {id_type}, window int, row_id {id_type}, score long")
+    first, *later = _waves(row_blocks, max(_WAVE_GROWTH, cores // query_blocks))
+    best = _first_ranks(_scan_wave(rows, queries, scopes, first, k, tasks), k)
+    for wave in later:
+        best = materialize(best, "best-so-far")
+        found = _scan_wave(rows, with_raised_floors(queries, best, k), scopes, wave, k, tasks)
+        best = _first_ranks(found.unionByName(best.drop("rank")), k)
+    return best
+
+
+def with_raised_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Let each window that has ``k`` results start at the last of their scores, which a smaller id may still tie."""
+    last = best.where(F.col("rank") == k).groupBy(F.col("query_id").alias("id"))
+    reached = last.agg(F.expr("map_from_entries(collect_list(struct(window, score))) AS reached"))
+    raised = "struct(greatest(bounds.floor, try_element_at(reached, number)) AS floor, bounds.ceiling AS ceiling)"
+    windows = F.expr(f"transform(windows, (bounds, number) -> {raised})")
+    return queries.join(reached, "id", "left").withColumn("windows", windows).drop("reached")
+
+
+def _waves(blocks: int, first: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < blocks:
+        yield range(start, stop)
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _scan_wave(rows: DataFrame, queries: DataFrame, scopes: DataFrame, wave: range, k: int, tasks: int) -> DataFrame:
+    """The ``k`` best of every tile whose block of rows has its number in the ``wave``."""
+    scopes, tile = scopes.where(f"row_blocks > {wave.start}"), ("scope", "row_block", "query_block")
+    placed_rows = (
+        lookup(rows, scopes, "scope", "inner")
+        .withColumn("row_block", F.expr("pmod(xxhash64(id), row_blocks)"))
+        .where(F.col("row_block").between(wave[0], wave[-1]))
+        .selectExpr(*rows.columns, "row_block", "explode(sequence(0, query_blocks - 1)) AS query_block")
+    )
+    placed_queries = lookup(queries, scopes, "scope", "inner").selectExpr(
+        *queries.columns,
+        f"explode(sequence({wave.start}, least(row_blocks, {wave.stop}) - 1)) AS row_block",
+        "pmod(xxhash64(id), query_blocks) AS query_block",
     )
+    # Fresh columns, since the queries may be taken from the same frame as the rows.
+    placed_queries = placed_queries.toDF(*placed_queries.columns)
+    row_tiles, query_tiles = (side.repartition(tasks, *tile).groupBy(*tile) for side in (placed_rows, placed_queries))
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"query_id {id_type}, window int, row_id {id_type}, score long"
+    return row_tiles.cogroup(query_tiles).applyInArrow(partial(_scan_tile, k), schema)
+
+
+def _first_ranks(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "row_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 

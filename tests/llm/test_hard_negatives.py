@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallylake.llm.hard_negatives import MiningRules, mine_hard_negatives
-from rallylake.llm.vertical_scan import SCORE_LIMIT, VerticalBlock
+from rallylake.llm.vertical_scan import SCORE_LIMIT, VerticalBlock, best_in_windows, with_raised_floors
 from rallylake.sources.scratch import small_table
 
 
@@ -17,6 +17,10 @@ def embeddings(spark, rows):
     return table.selectExpr("*", *(f"'extra' AS {name}" for name in ("id", "vector", "anchor", "scope", "rank")))
 
 
+def window_array(windows):
+    return F.array(*(F.expr(f"struct({floor}L AS floor, {ceiling}L AS ceiling)") for floor, ceiling in windows))
+
+
 def brute_force(rows, is_anchor, rules: MiningRules = MiningRules()) -> list[tuple]:
     usable = [
         (key, [math.floor(rules.scale * x) for x in vector], label)
@@ -58,6 +62,32 @@ def test_a_skewed_query_reads_few_components():
     assert block.components_read < 0.3 * 5000 * np.count_nonzero(vectors[:20])
 
 
+@pytest.mark.parametrize("largest", [1, 50], ids=["mostly ties", "few ties"])
+def test_several_waves_of_blocks_equal_sorting_all_scores(spark, largest):
+    rng = random.Random(largest)
+    vectors = [[rng.randint(-largest, largest) for _ in range(3)] for _ in range(760)]
+    rows = [(key, vector, int(key % 10 == 0), key % 3) for key, vector in enumerate(vectors)]
+    windows = [(-SCORE_LIMIT, SCORE_LIMIT), (-largest, largest), (7, 7), (1, 0)]
+    table = small_table(spark, rows, "id long, vector array<long>, scope int, tag int")
+    queries = table.where("id < 8").withColumn("windows", window_array(windows))
+
+    expected = []
+    for key, query, scope, tag in rows[:8]:
+        seen = sorted((-np.dot(query, row[1]), row[0]) for row in rows if row[2] == scope and row[3] != tag)
+        for number, (floor, ceiling) in enumerate(windows):
+            inside = [(other, -score) for score, other in seen if floor <= -score <= ceiling][:3]
+            expected += [(key, number, *found, rank) for rank, found in enumerate(inside, 1)]
+    assert sorted(map(tuple, best_in_windows(table, queries, 3, block_components=40).collect())) == sorted(expected)
+
+
+def test_only_a_window_that_is_full_gets_a_higher_floor(spark):
+    queries = spark.range(2).withColumn("windows", window_array([(0, 90), (10, 50)]))
+    best = small_table(
+        spark, [(0, 0, 80, 1), (0, 0, 70, 2), (0, 1, 40, 1)], "query_id long, window int, score long, rank int"
+    )
+    assert dict(with_raised_floors(queries, best, 2).collect()) == {0: [(70, 90), (10, 50)], 1: [(0, 90), (10, 50)]}
+
+
 @pytest.mark.parametrize("block_components", [1 << 22, 300])
 def test_triples_equal_brute_force_with_ties_odd_rows_and_a_hot_label(spark, block_components):
     rng = random.Random(6)
