@@ -37,6 +37,12 @@ def set_difference(ids: DataFrame, others: DataFrame, groups: Sequence[str] = ()
     return words.selectExpr(*groups, "word", "bits & ~zeroifnull(taken) AS bits").where("bits <> 0")
 
 
+def flag_members(rows: DataFrame, id_column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's id is in the set. A null id is in none."""
+    placed = lookup(rows.selectExpr("*", *_word_and_bit(id_column)), ids, "word")
+    return placed.select(*rows.columns, F.expr("(bits & bit <> 0) IS TRUE").alias(flag))
+
+
 def count_orphans(references: DataFrame, keys: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """Per ``relation``, the references whose ``id`` is not among the ``keys`` of the same ``parent``.
 

@@ -109,6 +109,10 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[object,
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids]
+    jobs = tracker.getJobIdsForGroup(group)
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first. They wrote nothing, but every stage that ran must be counted.
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed >= sum(store.job(job).numCompletedStages() for job in jobs), "a stage that ran was forgotten"
     return result, sum(stage.shuffleWriteRecords() for stage in stages), sum(s.shuffleWriteBytes() for s in stages)
