@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.calendar import covers
-from rallylake.operators.joins import attach, lookup
+from rallylake.operators.id_sets import id_set
+from rallylake.operators.joins import lookup
 from rallylake.operators.ordering import RowNumber, ordered_window
 from rallylake.operators.periods import flag_overlaps, gather_periods
+from rallylake.operators.sieve import sift
 from rallylake.sources.scratch import materialize
 
 COURT_SIDE = "CASE player_position WHEN 1 THEN 'LEFT' WHEN 2 THEN 'RIGHT' END"
@@ -90,23 +92,21 @@ def check_lineups(slots: DataFrame, memberships: DataFrame) -> DataFrame:
 
     ``history_warning`` means that the player has periods in the team, but none on the day of the match.
     """
-    # A side belongs to one match, so the counts per side also give those per match.
-    per_side = slots.groupBy("match_id", "player_id", "side_id").agg(F.count("*").alias("_slots_on_side"))
-    per_match = per_side.groupBy("match_id", "player_id").agg(F.sum("_slots_on_side").alias("_slots_in_match"))
-    repeats = lookup(per_side, per_match.where("_slots_in_match > 1"), ["match_id", "player_id"], "inner")
-
-    # The checks shuffle a few columns, and only the slots that they flag are joined back to the full rows.
-    checked = slots.select("id", "side_id", "team_id", "player_id", "match_date")
-    checked = lookup(checked, repeats.drop("match_id"), ["side_id", "player_id"])
-    history = gather_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date")
+    in_match, on_side = ["match_id", "player_id"], ["side_id", "player_id"]
+    repeats = slots.groupBy(*in_match).agg(F.count("*").alias("_slots_in_match")).where("_slots_in_match > 1")
+    repeats = materialize(repeats, "repeated-players")
+
+    # A side belongs to one match, so the slots of the matches with a repeat also give the counts per side.
+    doubtful, sound = sift(slots, {"match_id": id_set(repeats, "match_id")})
+    doubtful = materialize(lookup(doubtful, repeats, in_match), "doubtful-slots")
+    per_side = doubtful.groupBy(*on_side).agg(F.count("*").alias("_slots_on_side")).where("_slots_on_side > 1")
+    counted = lookup(doubtful, per_side, on_side).unionByName(sound, allowMissingColumns=True)
+
+    # The periods of a partition are hashed, so the full rows are never sorted.
+    history = gather_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date").hint("shuffle_hash")
     member = F.exists("periods", lambda period: covers(period["start"], period["end"], "match_date"))
-    flagged = (
-        lookup(checked, history, ["team_id", "player_id"])
-        .select("id", "_slots_on_side", "_slots_in_match", (~member).alias("history_warning"))
-        .where("_slots_in_match > 1 OR history_warning")
-    )
     return (
-        attach(slots, "id", materialize(flagged, "flagged-slots"))
-        .fillna({"history_warning": False})
+        lookup(counted, history, ["team_id", "player_id"])
+        .select(*slots.columns, "_slots_on_side", "_slots_in_match", member.eqNullSafe(False).alias("history_warning"))
         .withColumn("quality_score", quality_score(F.col("history_warning").cast("int")))
     )
