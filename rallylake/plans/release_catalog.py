@@ -23,7 +23,7 @@ from rallylake.sources.metastore import ROWS_PER_BUCKET, Buckets, Namespace, des
 from rallylake.sources.scratch import small_table
 
 # Most questions join these four by match, so they are stored in the same buckets of its id.
-_MATCH_KEYS = {"matches": "id", "match_sides": "match_id", "match_players": "match_id", "match_games": "match_id"}
+MATCH_KEYS = {"matches": "id", "match_sides": "match_id", "match_players": "match_id", "match_games": "match_id"}
 
 _OBJECTS_SCHEMA = (
     "object_name string, object_type string, row_count bigint, min_key bigint, max_key bigint, catalog_rows bigint"
@@ -56,12 +56,13 @@ def publish_silver(
     versions = {entity: lake.version(SPECS[entity].silver_table, run_id) for entity in entities}
     if missing := [entity for entity, version in versions.items() if version is None]:
         raise MissingTableError(f"The latest silver run did not build {', '.join(missing)}")
-    sizes = [versions[name].properties["reconciliation"]["accepted_rows"] for name in _MATCH_KEYS if name in versions]
-    bucket_count = Buckets.needed_for(max(sizes, default=0), rows_per_bucket)
+    joined = [versions[name] for name in MATCH_KEYS if name in versions]
+    most_rows = max((version.properties["reconciliation"]["accepted_rows"] for version in joined), default=0)
+    bucket_count = max([Buckets.needed_for(most_rows, rows_per_bucket), *(version.bucket_count for version in joined)])
 
     def publish(spec: ConformSpec) -> None:
         keys = [spec.layout.key, *(spec.layout[parent.column].read_name for parent in spec.parents)]
-        buckets = Buckets(key, bucket_count, rows_per_bucket) if (key := _MATCH_KEYS.get(spec.entity)) else None
+        buckets = Buckets(key, bucket_count, rows_per_bucket) if (key := MATCH_KEYS.get(spec.entity)) else None
         namespace.replace_table(spec.job, versions[spec.entity], keys, buckets, source=spec.layout.name)
 
     map_concurrently(lake.spark, publish, (SPECS[entity] for entity in entities))

@@ -41,6 +41,11 @@ def test_a_second_publication_leaves_exactly_the_lasting_objects(reader, measure
         assert (properties["release"], properties["source"]) == ("summer", spec.layout.name)
 
 
+def test_neither_publication_copies_a_silver_table(reader):
+    for spec in SPECS.values():
+        assert f"/summer/{spec.silver_table}/rows-" in describe(reader, spec.job)["location"]
+
+
 @pytest.mark.parametrize("view", ["active_player_directory", "team_rosters", "match_results", "player_match_history"])
 def test_another_session_reads_the_views(reader, source_dir, view):
     assert_same_rows(records(reader.table(view)), stated(source_dir, view, accepted_only=True))
