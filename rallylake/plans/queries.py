@@ -103,7 +103,7 @@ def stored_match_results(
 ) -> DataFrame:
     """Store the accepted matches, sides and games in the same buckets, and join them there without a shuffle."""
     lake, entities = Lake(spark, output_dir, release), ["regions", "batches", "matches", "match_sides", "match_games"]
-    build_silver(lake, RawRelease.from_folder(spark, source_dir), entities)
+    build_silver(lake, RawRelease.from_folder(spark, source_dir), entities, MATCH_KEYS)
     namespace = Namespace(lake)
     publish_silver(namespace, entities, [MATCH_RESULTS])
     return spark.table(namespace.name_of(MATCH_RESULTS.name))

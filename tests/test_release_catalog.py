@@ -69,6 +69,7 @@ def test_stored_matches_sides_and_games_join_without_a_shuffle(spark, small_dir)
     results = stored_match_results(spark, small_dir)
     assert_same_rows(records(results), stated(small_dir, "stored_match_results", accepted_only=True))
     assert "Exchange hashpartitioning" not in executed_plan(results)
+    assert {"/matches/silver/" in file for file in results.inputFiles()} == {True}
 
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
