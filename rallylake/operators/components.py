@@ -15,6 +15,7 @@ from rallylake.sources.scratch import materialize
 LINKS_PER_TASK = 2_000_000
 
 _ROOTS_SCHEMA = "scope long, node long, root long"
+_LINKS_PER_FOLD = 100_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0) -> DataFrame:
@@ -52,16 +53,32 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK,
 
 
 def _contraction(level: int, chunk_size: int):
-    """The task function. It is a closure so that executors do not need this package installed."""
+    """The task function. It is a closure so that executors do not need this package installed.
 
-    def local_roots(links: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.DataFrame({"scope": np.tile(links["scope"], 2), "node": np.concatenate([links["a"], links["b"]])})
-        ends["priority"] = pd.util.hash_array(ends["node"].to_numpy() ^ (level * 0x9E3779B9))
-        index = ends.groupby(["scope", "priority", "node"], sort=True).ngroup().to_numpy()
-        first_end = np.empty(index.max() + 1, dtype=np.int64)
-        first_end[index] = np.arange(len(index))
-
-        parent = np.arange(len(first_end))
+    A chunk is not gathered. As its links arrive they are folded into one link per node, from that node to its root.
+    """
+    fold_size = _LINKS_PER_FOLD
+
+    def numbered(scopes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scopes and nodes of the distinct ends by priority, and the place of every end among them."""
+        scope_codes, scopes = pd.factorize(scopes)
+        codes, nodes = pd.factorize(ends)
+        codes += np.tile(scope_codes * len(nodes), 2)
+        codes, pairs = pd.factorize(codes)
+        scopes, nodes = scopes[pairs // len(nodes)], nodes[pairs % len(nodes)]
+        order = np.argsort(pd.util.hash_array(nodes ^ (level * 0x9E3779B9)))
+        places = np.empty(len(order), dtype=np.int32)
+        places[order] = np.arange(len(order), dtype=np.int32)
+        return scopes[order], nodes[order], places[codes]
+
+    def fold(held: list[np.ndarray]) -> None:
+        """Replace arrays of scopes and both ends by a single one of scopes, nodes and roots."""
+        links = np.concatenate(held, axis=1)
+        held.clear()
+        scopes, nodes, index = numbered(links[0], links[1:].ravel())
+        del links
+
+        parent = np.arange(len(nodes), dtype=np.int32)
         left, right = np.split(index, 2)
         while (apart := left != right).any():
             left, right = left[apart], right[apart]
@@ -69,19 +86,25 @@ def _contraction(level: int, chunk_size: int):
             while not np.array_equal(grandparent := parent[parent], parent):
                 parent = grandparent
             left, right = parent[left], parent[right]
+        held.append(np.stack([scopes, nodes, nodes[parent]]))
 
-        nodes = ends.iloc[first_end][["scope", "node"]]
-        return nodes.assign(root=nodes["node"].to_numpy()[parent])
+    def local_roots(held: list[np.ndarray]) -> pd.DataFrame:
+        fold(held)
+        return pd.DataFrame(held.pop().T, columns=["scope", "node", "root"], copy=False)
 
     def contract(batches):
-        chunk, size = [], 0
+        held, size, fold_at = [], 0, fold_size
         for batch in batches:
-            chunk.append(batch)
+            held.append(np.stack([batch[name].to_numpy() for name in ("scope", "a", "b")], dtype=np.int64))
             size += len(batch)
             if size >= chunk_size:
-                yield local_roots(pd.concat(chunk))
-                chunk, size = [], 0
+                yield local_roots(held)
+                size, fold_at = 0, fold_size
+            elif size >= fold_at:
+                fold(held)
+                # Waiting for as many links as there are nodes keeps the work of all folds linear.
+                fold_at = size + max(fold_size, held[0].shape[1])
         if size:
-            yield local_roots(pd.concat(chunk))
+            yield local_roots(held)
 
     return contract
