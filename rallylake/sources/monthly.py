@@ -14,7 +14,7 @@ from rallylake.errors import MissingTableError, PublishError
 from rallylake.functions.calendar import day_literal
 from rallylake.operators.joins import union_all
 from rallylake.operators.keys import key_health
-from rallylake.sources.lake import LOAD, Lake, Version
+from rallylake.sources.lake import LOAD, PARQUET_OPTIONS, Lake, Version
 from rallylake.sources.scratch import materialize, scratch_scope
 
 
@@ -89,7 +89,7 @@ class MonthlyTable:
     def _stage(self, rows: DataFrame) -> Version:
         load = f"{LOAD}=rows-{uuid.uuid4().hex}"
         # Rebalancing gives a small month one file, and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month)
+        writer = rows.hint("rebalance", self.month).write.options(**PARQUET_OPTIONS).partitionBy(self.month)
         writer.parquet(self.lake.folder.child(f"{self.table}/{load}"))
         folders = [f"{load}/{name}" for name in self.lake.folder.names(f"{self.table}/{load}")]
         staged = Version(self.table, folders, rows.schema.jsonValue(), partitioned_by=self.month)

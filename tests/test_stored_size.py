@@ -1,8 +1,15 @@
 """What stored tables cost on disk."""
 
 from rallylake.functions.hashing import surrogate_key
+from rallylake.sources.monthly import MonthlyTable
 
 
 def test_a_fingerprint_is_stored_in_little_more_than_its_32_bytes(spark, lake, tmp_path):
     lake.replace("silver/keys", spark.range(20_000, numPartitions=1).select(surrogate_key("id").alias("key")))
     assert 32 * 20_000 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 20_000
+
+
+def test_monthly_tables_are_as_compact(spark, lake, tmp_path):
+    rows = spark.range(20_000).selectExpr("sha2(string(id), 256) AS key", "DATE '2024-05-06' AS day")
+    MonthlyTable(lake, "gold/keys", ["key"], "day", "month", "Keys").restate(rows)
+    assert 32 * 20_000 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 20_000
