@@ -1,6 +1,8 @@
 """What attributing sides to teams stores and shuffles."""
 
 from rallylake.gold import resolution
+from rallylake.gold.analytics import Analytics
+from rallylake.sources.release import CleanRelease
 from rallylake.sources.scratch import small_table
 
 
@@ -22,3 +24,10 @@ def test_players_are_stored_only_for_sides_that_must_be_traced(spark):
     assert sorted(row.side_id for row in resolved.where("resolved_team_id = 5").collect()) == [5, 97, 98, 99]
     stored = spark.read.parquet(*(file for file in resolved.inputFiles() if "dated-sides" in file))
     assert stored.count() == 100 and stored.where("player_one IS NOT NULL").count() == 3
+
+
+def test_resolved_sides_are_stored_without_the_columns_that_no_feature_reads(spark, small_dir):
+    analytics = Analytics(CleanRelease.from_folder(spark, small_dir))
+    stored = spark.read.parquet(*analytics.resolved_sides().inputFiles())
+    assert stored.count() == analytics.match_sides().count() > 0
+    assert not {"match_id", "side_id", "opponent_team_id", "games_won", "points_for"} & set(stored.columns)
