@@ -76,3 +76,8 @@ def test_groups_are_bounded_independent_and_in_time_order(spark, matches):
             step, group = places.get(player, (-1, None))
             assert step < row["step"] or (step, group) == (row["step"], row["group"])
             places[player] = row["step"], row["group"]
+
+
+def test_events_are_numbered_without_the_match_counts_that_they_do_not_show(spark, matches):
+    events = rating_events(replay_matches(small_table(spark, matches, SCHEMA), RatingRules()))
+    assert "match_counts" not in spark.read.parquet(*events.inputFiles()).columns
