@@ -14,8 +14,8 @@ from rallylake.errors import MissingTableError, PublishError
 from rallylake.functions.calendar import day_literal
 from rallylake.operators.joins import union_all
 from rallylake.operators.keys import key_health
-from rallylake.sources.lake import LOAD, PARQUET_OPTIONS, Lake, Version
-from rallylake.sources.scratch import materialize, scratch_scope
+from rallylake.sources.lake import LOAD, Lake, Version
+from rallylake.sources.scratch import PARQUET_OPTIONS, materialize, scratch_scope
 
 
 @dataclass(frozen=True)

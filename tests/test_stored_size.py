@@ -2,6 +2,7 @@
 
 from rallylake.functions.hashing import surrogate_key
 from rallylake.sources.monthly import MonthlyTable
+from rallylake.sources.scratch import materialize
 
 
 def test_a_fingerprint_is_stored_in_little_more_than_its_32_bytes(spark, lake, tmp_path):
@@ -13,3 +14,10 @@ def test_monthly_tables_are_as_compact(spark, lake, tmp_path):
     rows = spark.range(20_000).selectExpr("sha2(string(id), 256) AS key", "DATE '2024-05-06' AS day")
     MonthlyTable(lake, "gold/keys", ["key"], "day", "month", "Keys").restate(rows)
     assert 32 * 20_000 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 20_000
+
+
+def test_ascending_ids_cost_less_than_a_byte_in_tables_and_in_scratch_space(spark, lake):
+    ids = spark.range(100_000, numPartitions=1).selectExpr("10000000000 + 4 * id + pmod(hash(id), 4) AS id")
+    for stored in (lake.replace("gold/ids", ids), materialize(ids, "ids")):
+        assert stored.select("_metadata.file_size").first()[0] < 50_000
+        assert stored.toArrow()["id"].equals(ids.toArrow()["id"])
