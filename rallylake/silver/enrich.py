@@ -18,6 +18,7 @@ WARNING_DEDUCTION = 5
 
 # Aggregate: the side numbers that a team holds in a match, as bits. So 0 is neither, and 3 is both.
 _SIDE_NUMBERS = "bit_or(if(team_number IN (1, 2), team_number, 0)) AS numbers"
+_TEAM_DAY = "xxhash64(team_id, match_date) AS _team_day"
 
 
 def quality_score(warnings: Column) -> Column:
@@ -98,15 +99,25 @@ def check_lineups(slots: DataFrame, memberships: DataFrame) -> DataFrame:
 
     # A side belongs to one match, so the slots of the matches with a repeat also give the counts per side.
     doubtful, sound = sift(slots, {"match_id": id_set(repeats, "match_id")})
-    doubtful = materialize(lookup(doubtful, repeats, in_match), "doubtful-slots")
     per_side = doubtful.groupBy(*on_side).agg(F.count("*").alias("_slots_on_side")).where("_slots_on_side > 1")
-    counted = lookup(doubtful, per_side, on_side).unionByName(sound, allowMissingColumns=True)
+    doubtful = materialize(lookup(lookup(doubtful, repeats, in_match), per_side, on_side), "doubtful-slots")
+    counted = doubtful.unionByName(sound, allowMissingColumns=True).selectExpr("*", _TEAM_DAY)
 
+    unsure, covered = sift(counted, {"_team_day": _days_outside_a_period(slots, memberships)})
     # The periods of a partition are hashed, so the full rows are never sorted.
     history = gather_periods(memberships, ["team_id", "player_id"], "joined_date", "left_date").hint("shuffle_hash")
     member = F.exists("periods", lambda period: covers(period["start"], period["end"], "match_date"))
+    compared = lookup(unsure, history, ["team_id", "player_id"]).withColumn("history_warning", member.eqNullSafe(False))
     return (
-        lookup(counted, history, ["team_id", "player_id"])
-        .select(*slots.columns, "_slots_on_side", "_slots_in_match", member.eqNullSafe(False).alias("history_warning"))
+        compared.drop("periods")
+        .unionByName(covered.withColumn("history_warning", F.lit(False)))
+        .select(*slots.columns, "_slots_on_side", "_slots_in_match", "history_warning")
         .withColumn("quality_score", quality_score(F.col("history_warning").cast("int")))
     )
+
+
+def _days_outside_a_period(slots: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The set of ``_team_day`` values on which a team played outside at least one of its members' periods."""
+    shared = memberships.groupBy("team_id").agg(F.max("joined_date").alias("start"), F.min("left_date").alias("end"))
+    played = lookup(slots.select("team_id", "match_date"), shared.hint("shuffle_hash"), "team_id", "inner")
+    return id_set(played.where(~covers("start", "end", "match_date")).selectExpr(_TEAM_DAY), "_team_day")

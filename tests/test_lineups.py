@@ -1,6 +1,9 @@
 """What it costs to check line-ups. All rows are made up for the test."""
 
+from datetime import date
+
 from rallylake.silver.enrich import check_lineups
+from rallylake.sources.scratch import small_table
 from tests.support import records, settings, shuffled
 
 
@@ -25,3 +28,33 @@ def test_slots_move_once_to_be_counted_and_once_to_meet_their_team_history(spark
     assert len(checked) == 8000 and rows < 2.1 * 8000
     assert ids_above(1, "_slots_on_side") == [0, 1] and ids_above(1, "_slots_in_match") == [0, 1, 4, 6]
     assert ids_above(0, "history_warning") == [20]
+
+
+def test_whole_slots_move_only_on_days_outside_a_period_of_their_team(spark):
+    slots = spark.range(8000).selectExpr(
+        "id",
+        "id DIV 4 AS match_id",
+        "id DIV 2 AS side_id",
+        "nullif(id DIV 2, 5) AS team_id",
+        "id AS player_id",
+        "if(id IN (6, 7), NULL, DATE '2024-06-01') AS match_date",
+        "sha2(string(id), 512) AS payload",
+    )
+    may, june, july = (date(2024, month, 1) for month in (5, 6, 7))
+    periods = [
+        (0, 0, july, None),
+        (0, 1, june, june),
+        (1, 2, None, may),
+        (1, 2, june, None),
+        (2, 4, july, may),
+        (3, 6, may, None),
+        (3, 7, None, None),
+        (None, 10, july, None),
+        *((team, 2 * team, may, None) for team in range(6, 200)),
+    ]
+    memberships = small_table(spark, periods, "team_id long, player_id long, joined_date date, left_date date")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked, _, size = shuffled(spark, lambda: records(check_lineups(slots, memberships)))
+
+    assert len(checked) == 8000 and sorted(row["id"] for row in checked if row["history_warning"]) == [0, 4, 6]
+    assert size < 64 * 8000
