@@ -74,17 +74,18 @@ def number_registrations(registrations: DataFrame) -> DataFrame:
 
 
 def flag_club_overlaps(memberships: DataFrame) -> DataFrame:
-    return flag_overlaps(memberships, ["club_id", "player_id"], "joined_date", "left_date", "id")
+    return _flag_membership_overlaps(memberships, ["club_id", "player_id"])
 
 
 def flag_team_overlaps(memberships: DataFrame) -> DataFrame:
-    return flag_overlaps(memberships, ["team_id", "player_id"], "joined_date", "left_date", "id")
+    return _flag_membership_overlaps(memberships, ["team_id", "player_id"])
 
 
 def flag_side_count(sides: DataFrame) -> DataFrame:
     """Add ``side_count_warning`` for the sides of a match that does not have exactly two."""
-    uneven = sides.groupBy("match_id").count().where("count <> 2")
-    flagged = lookup(sides, uneven, "match_id")
+    uneven = materialize(sides.groupBy("match_id").count().where("count <> 2"), "uneven-matches")
+    doubtful, sound = sift(sides, {"match_id": id_set(uneven, "match_id")})
+    flagged = lookup(doubtful, uneven, "match_id").unionByName(sound, allowMissingColumns=True)
     return flagged.withColumn("side_count_warning", F.col("count").isNotNull()).drop("count")
 
 
@@ -121,3 +122,12 @@ def _days_outside_a_period(slots: DataFrame, memberships: DataFrame) -> DataFram
     shared = memberships.groupBy("team_id").agg(F.max("joined_date").alias("start"), F.min("left_date").alias("end"))
     played = lookup(slots.select("team_id", "match_date"), shared.hint("shuffle_hash"), "team_id", "inner")
     return id_set(played.where(~covers("start", "end", "match_date")).selectExpr(_TEAM_DAY), "_team_day")
+
+
+def _flag_membership_overlaps(memberships: DataFrame, groups: list[str]) -> DataFrame:
+    """A group's only period overlaps nothing, so it is not sorted."""
+    rows = memberships.withColumn("_group", F.xxhash64(*groups))
+    several, alone = sift(rows, {"_group": id_set(rows.groupBy("_group").count().where("count > 1"), "_group")})
+    flagged = flag_overlaps(several.drop("_group"), groups, "joined_date", "left_date", "id")
+    no_overlap = dict.fromkeys(("overlaps_previous", "overlaps_earlier"), F.lit(False))
+    return flagged.unionByName(alone.drop("_group").withColumns(no_overlap))
