@@ -37,6 +37,32 @@ def set_difference(ids: DataFrame, others: DataFrame, groups: Sequence[str] = ()
     return words.selectExpr(*groups, "word", "bits & ~zeroifnull(taken) AS bits").where("bits <> 0")
 
 
+def possibly_repeated(rows: DataFrame, id_column: str) -> DataFrame:
+    """A set with every id that occurs more than once, found without a row per id.
+
+    An id with an even number of rows cancels out of its word's parity. If two rows for each of those and one for every
+    other id account for all rows of a quarter of a word, they are its only repeats. Otherwise all its ids are taken.
+    """
+    located = rows.where(f"{id_column} IS NOT NULL").selectExpr(*_word_and_bit(id_column))
+    quarters = {f"rows_{shift}": f"shiftleft(65535L, {shift})" for shift in range(0, 64, 16)}
+    words = located.groupBy("word").agg(
+        F.expr("bit_or(bit) AS seen"),
+        F.expr("bit_or(bit) & ~bit_xor(bit) AS even"),
+        *(F.expr(f"count_if(bit & {mask} <> 0) AS {name}") for name, mask in quarters.items()),
+    )
+    unexplained = (
+        f"if({name} > bit_count(seen & {mask}) + bit_count(even & {mask}), seen & {mask}, 0)"
+        for name, mask in quarters.items()
+    )
+    return words.selectExpr("word", f"even | {' | '.join(unexplained)} AS bits").where("bits <> 0")
+
+
+def stored_set(ids: DataFrame, label: str) -> DataFrame:
+    """The set, computed once. Up to :data:`BROADCAST_WORDS` it is broadcast, so that rows pass it where they lie."""
+    ids = materialize(ids, label)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_WORDS else ids
+
+
 def flag_members(rows: DataFrame, id_column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether a row's id is in the set. A null id is in none."""
     placed = lookup(rows.selectExpr("*", *_word_and_bit(id_column)), ids, "word")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylake.functions.scoring import percent
+from rallylake.operators.id_sets import flag_members, id_set, stored_set
 from rallylake.operators.joins import attach, lookup, union_all
 from rallylake.operators.keys import count_failures
 from rallylake.silver.enrich import summarize_sides
@@ -56,7 +57,7 @@ def roster_checks(release: CleanRelease) -> DataFrame:
     players, memberships, slots = release.tables("players", "team_memberships", "match_players")
     pair, active = ["player_one", "player_two"], active_rosters(release)
     holders = active.where("players = 2").groupBy(*pair).agg(F.count("*").alias("holders")).where("holders > 1")
-    known = players.selectExpr("player_id", "true AS known")
+    known = stored_set(id_set(players, "player_id"), "known-players")
     return report(
         ROSTER_SEVERITIES,
         examine(
@@ -65,8 +66,8 @@ def roster_checks(release: CleanRelease) -> DataFrame:
             roster_players="players IS DISTINCT FROM 2",
             shared_pair="players = 2 AND holders > 1",
         ),
-        examine(lookup(memberships, known, "player_id"), unknown_member="known IS NULL"),
-        examine(lookup(slots, known, "player_id"), unknown_participant="known IS NULL"),
+        examine(flag_members(memberships, "player_id", known, "known"), unknown_member="NOT known"),
+        examine(flag_members(slots, "player_id", known, "known"), unknown_participant="NOT known"),
     )
 
 
