@@ -5,7 +5,8 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
-from rallylake.operators.components import LINKS_PER_TASK, _contraction
+from rallylake.operators.components import LINKS_PER_TASK, NODES_PER_TASK, _contraction, connected_components
+from tests.support import settings
 
 
 def test_a_task_holds_the_nodes_of_a_chunk_and_not_its_links():
@@ -24,3 +25,25 @@ def test_a_task_holds_the_nodes_of_a_chunk_and_not_its_links():
     assert len(roots) == 40_000 and (roots["node"] // 200 == roots["root"] // 200).all()
     assert len(roots.drop_duplicates(["scope", "root"])) == 200
     assert peak < LINKS_PER_TASK * 3 * 8
+
+
+def test_the_memory_of_a_task_does_not_grow_with_its_nodes():
+    def peak(links: int) -> int:
+        starts = (np.arange(first, first + 10_000) * 2 for first in range(0, links, 10_000))
+        batches = (pd.DataFrame({"scope": 0, "a": a, "b": a + 1}) for a in starts)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, _contraction(0, LINKS_PER_TASK, NODES_PER_TASK)(batches))) == 2 * links
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(2_000_000) < 1.2 * peak(200_000)
+
+
+def test_components_with_more_nodes_than_a_task_holds_stay_whole(spark):
+    chains = spark.range(597, numPartitions=2).selectExpr("0L AS scope", "id AS a", "id + 3 AS b")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        labels = connected_components(chains, nodes_per_task=20).collect()
+    assert sorted(row.node for row in labels) == list(range(600))
+    assert len({row.component for row in labels}) == len({(row.node % 3, row.component) for row in labels}) == 3
