@@ -198,27 +198,33 @@ def _replay_task(rules: RatingRules):
             ratings[seats] = after[wave] = np.minimum(np.maximum(moved, floor), ceiling)
         return chances, before, after
 
+    def admit(known: np.ndarray, standings: np.ndarray, players: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the players who are not yet ``known``, as newcomers. Ids ascend, and each has a row of ``standings``."""
+        places = np.searchsorted(known, players)
+        new = places == np.searchsorted(known, players, side="right")
+        return np.insert(known, places[new], players[new]), np.insert(standings, places[new], newcomer, axis=0)
+
     def replay(batches):
-        standings, last_group = {}, None
+        known, standings, last_group = np.empty(0, np.int64), np.empty((0, 2)), None
         for batch in batches:
             is_match, groups = batch["players"].is_valid(), batch["group"].to_numpy()
             matches, entrants = batch.filter(is_match), batch.filter(batch["players"].is_null())
-            entering = (entrants[name].to_numpy().tolist() for name in ("player_id", "rating", "match_count"))
-            entered = {player: standing for player, *standing in zip(*entering)}
-            standings.update(entered)
-
+            entering, *brought = (entrants[name].to_numpy() for name in ("player_id", "rating", "match_count"))
             players, lineups = np.unique(matches["players"].flatten().to_numpy(), return_inverse=True)
-            lineups = lineups.reshape(-1, 4)
-            ratings, counts = np.array([standings.get(each, newcomer) for each in players.tolist()]).reshape(-1, 2).T
+            present = np.union1d(players, entering)
+            known, standings = admit(known, standings, present)
+            standings[np.searchsorted(known, entering)] = np.column_stack(brought)
+
+            lineups, places = lineups.reshape(-1, 4), np.searchsorted(known, players)
+            ratings, counts = standings[places].T
             played = counts.astype(np.int64)[lineups] + earlier_matches(lineups)
             factors = k_shares[np.searchsorted(levels, played, side="right") - 1].sum(axis=1)
             chances, before, after = rate(lineups, matches["winner"].to_numpy() == 1, factors, ratings)
+            standings[places] = np.column_stack([ratings, counts + np.bincount(lineups.ravel())])
 
             # Only the last group can go on in the next batch.
             if groups[-1] != last_group:
-                standings, last_group = entered, groups[-1]
-            counts = counts + np.bincount(lineups.ravel())
-            standings.update(zip(players.tolist(), zip(ratings.tolist(), counts.tolist())))
+                known, standings, last_group = present, standings[np.searchsorted(known, present)], groups[-1]
             yield pa.RecordBatch.from_pydict(
                 {
                     **{name: matches[name] for name in MATCH_COLUMNS},

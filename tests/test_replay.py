@@ -1,15 +1,18 @@
 """The distributed rating replay against one sequential pass."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rallylake.gold.method import RatingRules
 from rallylake.gold.ratings import rating_events
-from rallylake.gold.replay import PLAY_ORDER, plan_steps, replay_matches
+from rallylake.gold.replay import PLAY_ORDER, _replay_task, plan_steps, replay_matches
 from rallylake.sources.scratch import small_table
 from tests.support import assert_same_rows, records, settings
 
@@ -81,3 +84,22 @@ def test_groups_are_bounded_independent_and_in_time_order(spark, matches):
 def test_events_are_numbered_without_the_match_counts_that_they_do_not_show(spark, matches):
     events = rating_events(replay_matches(small_table(spark, matches, SCHEMA), RatingRules()))
     assert "match_counts" not in spark.read.parquet(*events.inputFiles()).columns
+
+
+def test_the_standings_of_a_large_group_take_a_few_numbers_per_player():
+    size, players = 2000, 400_000
+
+    def batches():
+        constant = dict.fromkeys(("group", "winner", *PLAY_ORDER), np.ones(size, np.int64))
+        no_state = dict.fromkeys(("player_id", "rating", "match_count"), pa.nulls(size, pa.int64()))
+        for first in range(0, players, 4 * size):
+            lineups = pa.ListArray.from_arrays(np.arange(0, 4 * size + 1, 4), np.arange(first, first + 4 * size))
+            yield pa.RecordBatch.from_pydict({**constant, **no_state, "players": lineups})
+
+    tracemalloc.start()
+    try:
+        assert sum(map(len, _replay_task(RatingRules())(batches()))) == players // 4
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * players
