@@ -116,8 +116,14 @@ def run_steps(grouped: DataFrame, steps: Sequence[int], sweep: Sweep, opening: D
 
 
 def linked_players(matches: DataFrame) -> DataFrame:
-    """The ``group`` of every ``player_id`` within each ``step`` of the matches."""
-    links = matches.selectExpr("step AS scope", "players[0] AS a", "explode(slice(players, 2, 3)) AS b")
+    """The ``group`` of every ``player_id`` within each ``step`` of the matches.
+
+    Matches are dealt to tasks by their first player, whose regular partners and opponents then meet in one task
+    instead of in all. The ranges still split the matches of a very busy player.
+    """
+    lineups = matches.select("step", *(F.col("players")[seat].alias(name) for seat, name in enumerate("abcd")))
+    ranges = lineups.repartitionByRange(*lineups.columns)
+    links = ranges.selectExpr("step AS scope", "a", "explode(array(b, c, d)) AS b")
     return connected_components(links).toDF("step", "player_id", "group")
 
 
